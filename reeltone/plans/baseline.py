@@ -1,0 +1,25 @@
+"""The baseline classifier, which needs nothing but the review folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.models.presence_bayes import PresenceBayes, count_tokens
+from reeltone.registry import job
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import LABELLED_FOLDERS, TEST_FOLDER, read_corpus, review_name
+
+
+@job
+def baseline_bayes_classify(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Classify every test review by naive Bayes on which words it holds.
+
+    Writes the model's ``token_counts``, the ``scores``, and the text file ``classifications`` with a
+    line of name, tab and class per review.
+    """
+    out = open_output(spark, source, output, "baseline_bayes_classify")
+    corpus = read_corpus(spark, source)
+    counts = out.table("token_counts", count_tokens(corpus.where(F.col("folder").isin(*LABELLED_FOLDERS))))
+    unlabelled = corpus.where(F.col("folder") == TEST_FOLDER).select("review_id", review_name().alias("name"), "text")
+    scores = out.table("scores", PresenceBayes.from_counts(counts).classify(unlabelled))
+    out.lines("classifications", scores, F.concat_ws("\t", "name", "prediction"), "review_id")
+    return scores

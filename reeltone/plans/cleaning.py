@@ -1,0 +1,70 @@
+"""Each stage of text preparation as a table of its own, with one row per delivered review."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions import casual, cleaning
+from reeltone.functions import text as T
+from reeltone.functions.stemming import porter2_stems, porter_stems
+from reeltone.registry import job
+from reeltone.sources.lexicons import read_stop_words, read_symbols_by_category
+from reeltone.sources.reviews import read_reviews
+
+
+@job
+def strip_markup(spark: SparkSession, source: str) -> DataFrame:
+    """The text that a reader would see: no comments, scripts or tags, and entities decoded."""
+    return read_reviews(spark, source).select("review_id", T.visible_text(F.col("text")).alias("text"))
+
+
+@job
+def normalise_reviews(spark: SparkSession, source: str) -> DataFrame:
+    """Lower-case visible text with contractions written out, from which all TF-IDF jobs start."""
+    return read_reviews(spark, source).select("review_id", T.normalised(F.col("text")).alias("text"))
+
+
+@job
+def clean_reviews_fully(spark: SparkSession, source: str) -> DataFrame:
+    """The normalised text without punctuation and stop words, both as it is and stemmed."""
+    words = cleaning.content_words(F.col("text"), read_stop_words(spark, source))
+    return read_reviews(spark, source).withColumn("words", words).select(
+        "review_id",
+        T.joined(F.col("words")).alias("plain_text"),
+        T.joined(porter_stems(F.col("words"))).alias("stemmed_text"),
+        F.size("words").alias("n_words"),
+    )
+
+
+@job
+def clean_for_word_graphs(spark: SparkSession, source: str) -> DataFrame:
+    """The words that the joint and the separate TW-IDF job see; only the latter drops ``<br />``."""
+    text, stop_words = F.col("text"), read_stop_words(spark, source)
+    return read_reviews(spark, source).select(
+        "review_id",
+        T.joined(cleaning.graph_words(text, stop_words)).alias("joint_text"),
+        T.joined(cleaning.graph_words(T.without_line_breaks(text), stop_words)).alias("separate_text"),
+    )
+
+
+@job
+def letters_only_words(spark: SparkSession, source: str) -> DataFrame:
+    """The lower-case ASCII words of the visible text, those that are not stop words, and Porter2 stems."""
+    words = F.col("letters")
+    return read_reviews(spark, source).withColumn("letters", T.letter_words(T.visible_text(F.col("text")))).select(
+        "review_id",
+        T.joined(words).alias("words"),
+        T.joined(T.without(words, read_stop_words(spark, source))).alias("content_words"),
+        T.joined(porter2_stems(words)).alias("stems"),
+    )
+
+
+@job
+def casual_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Tokens that keep emoticons and ellipses whole, with the ellipses counted and the categories used."""
+    symbols, tokens = read_symbols_by_category(spark, source), F.col("tokens")
+    return read_reviews(spark, source).withColumn("tokens", casual.tokenise(F.col("text"), symbols)).select(
+        "review_id",
+        "tokens",
+        casual.ellipsis_count(tokens).alias("susp"),
+        casual.emoticon_categories(tokens, symbols).alias("categories"),
+    )

@@ -1,0 +1,102 @@
+"""Loading the reviews and keeping stored copies of them current."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.operators.merging import TermCounts, corpus_table, in_arrival_order
+from reeltone.operators.ordering import number_rows
+from reeltone.registry import job
+from reeltone.sources import storage
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import (
+    CORPUS_FOLDERS,
+    LABELLED_FOLDERS,
+    TEST_FOLDER,
+    as_reviews,
+    folder_label,
+    read_deliveries,
+    review_name,
+)
+
+_FILE_COLUMNS = ("review_id", "folder", "file_name")
+
+
+def _unreadable(deliveries: DataFrame, *folders: str) -> DataFrame:
+    return deliveries.where(F.col("folder").isin(*folders) & F.col("text").isNull()).select(*_FILE_COLUMNS)
+
+
+@job
+def load_labelled_corpus(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Gather the ``pos`` and ``neg`` folders into one table of texts and labels.
+
+    ``position`` lines the reviews up, positive ones first. Writes ``labelled``, and lists what could
+    not be used in ``unreadable_files`` and ``unknown_folders``.
+    """
+    out = open_output(spark, source, output, "load_labelled_corpus")
+    deliveries = read_deliveries(spark, source)
+    reviews = as_reviews(deliveries, LABELLED_FOLDERS)
+    places = number_rows(reviews.select("review_id", "label"), [F.desc("label"), "review_id"], "position")
+    labelled, _, _ = out.tables(
+        labelled=places.drop("label").join(reviews.select("review_id", "file_name", "label", "text"), "review_id"),
+        unreadable_files=_unreadable(deliveries, *LABELLED_FOLDERS),
+        unknown_folders=deliveries.where(~F.col("folder").isin(*CORPUS_FOLDERS)).select(*_FILE_COLUMNS),
+    )
+    return labelled
+
+
+@job
+def load_unlabelled_corpus(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Gather the ``test`` folder into a table, naming each review after its file.
+
+    ``position`` lines these reviews up, and ``joint_position`` continues the labelled corpus's
+    numbering. Writes ``unlabelled`` and ``unreadable_files``.
+    """
+    out = open_output(spark, source, output, "load_unlabelled_corpus")
+    deliveries = read_deliveries(spark, source)
+    reviews = as_reviews(deliveries, (TEST_FOLDER,))
+    n_labelled = as_reviews(deliveries, LABELLED_FOLDERS).agg(F.count("*")).scalar()
+    places = number_rows(reviews.select("review_id"), ["review_id"], "position")
+    unlabelled, _ = out.tables(
+        unlabelled=places.join(reviews, "review_id").select(
+            "review_id",
+            "position",
+            (F.col("position") + n_labelled).alias("joint_position"),
+            review_name().alias("name"),
+            "text",
+        ),
+        unreadable_files=_unreadable(deliveries, TEST_FOLDER),
+    )
+    return unlabelled
+
+
+def _increments(spark: SparkSession, source: str, parts: int) -> list[DataFrame]:
+    return in_arrival_order(read_deliveries(spark, source).where(F.col("folder").isin(*CORPUS_FOLDERS)), parts)
+
+
+@job
+def upsert_review_deliveries(
+    spark: SparkSession, source: str, store: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Merge the deliveries into the corpus kept in ``store`` and return it: the newest version of each file.
+
+    The deliveries are committed in ``increments`` steps. The same store can be given further input
+    folders later; repeated and late deliveries do no harm.
+    """
+    corpus = corpus_table(spark, store or storage.scratch_path(spark, "corpus"))
+    for arrived in _increments(spark, source, increments):
+        corpus.merge(corpus.next_number(), arrived.withColumn("label", folder_label()))
+    return corpus.read()
+
+
+@job
+def merge_term_statistics(
+    spark: SparkSession, source: str, store: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Merge the deliveries into the word counts kept in ``store`` and return those counts.
+
+    Only the newest version of each file counts: when a text is replaced, its words are taken back.
+    """
+    counts = TermCounts(spark, store or storage.scratch_path(spark, "term-counts"))
+    for arrived in _increments(spark, source, increments):
+        counts.merge(arrived)
+    return counts.read()

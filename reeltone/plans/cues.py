@@ -1,0 +1,69 @@
+"""The hand-made cues of each review, one by one and as the blocks that join the matrices."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions import grades
+from reeltone.operators import cues
+from reeltone.registry import job
+from reeltone.schema import COUNTED_CUES
+from reeltone.sources.lexicons import read_emoticons, read_movies, read_symbols_by_category
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import read_corpus, read_reviews
+
+
+@job
+def punctuation_counts(spark: SparkSession, source: str) -> DataFrame:
+    """The numbers of exclamation marks, question marks, characters, words and ellipses in the raw text."""
+    counted = read_reviews(spark, source).withColumns(cues.counted_cues(F.col("text")))
+    return counted.select("review_id", *COUNTED_CUES)
+
+
+@job
+def emoticon_counts(spark: SparkSession, source: str) -> DataFrame:
+    """How often each review uses each emoticon category, and whether ever as a word of its own."""
+    return cues.count_emoticons(read_reviews(spark, source), read_emoticons(spark, source))
+
+
+@job
+def grade_mentions(spark: SparkSession, source: str) -> DataFrame:
+    """Everything that reviews put before "/10" or "over ten", numbered from 1 within each review."""
+    found = F.posexplode(grades.mentions(F.col("text"))).alias("place", "mention")
+    mentions = read_reviews(spark, source).select("review_id", found)
+    return mentions.select("review_id", (F.col("place") + 1).alias("mention_no"), "mention")
+
+
+@job
+def review_grades(spark: SparkSession, source: str) -> DataFrame:
+    """The one grade that each review's mentions amount to, and whether it is high or low."""
+    graded = cues.with_grade(read_reviews(spark, source))
+    return graded.select("review_id", "mentions", "grade", "good_grade", "bad_grade")
+
+
+@job
+def movie_mentions(spark: SparkSession, source: str) -> DataFrame:
+    """The rated films whose titles each review contains."""
+    named = cues.with_movies(read_reviews(spark, source), read_movies(spark, source))
+    return named.select("review_id", F.inline_outer("movies")).where(F.col("title").isNotNull())
+
+
+@job
+def movie_flags(spark: SparkSession, source: str) -> DataFrame:
+    """How many films each review names, and whether any of them is rated well or badly."""
+    named = cues.with_movies(read_reviews(spark, source), read_movies(spark, source))
+    return named.select("review_id", F.size("movies").alias("n_titles"), "good_movie", "bad_movie")
+
+
+@job
+def cue_block(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The 27 cues that accompany the TF-IDF matrix, for every review of the corpus. Writes ``cues``."""
+    out = open_output(spark, source, output, "cue_block")
+    reviews = read_corpus(spark, source).select("review_id", "text")
+    return out.table("cues", cues.tfidf_cues(reviews, read_emoticons(spark, source), read_movies(spark, source)))
+
+
+@job
+def cue_block_for_graphs(spark: SparkSession, source: str) -> DataFrame:
+    """The 25 cues that accompany the TW-IDF matrices, for every review of the corpus."""
+    reviews = read_corpus(spark, source).select("review_id", "text")
+    return cues.graph_cues(reviews, read_symbols_by_category(spark, source))

@@ -1,0 +1,74 @@
+"""How the cues are distributed and how they relate to sentiment."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions import casual
+from reeltone.functions.text import without_line_breaks
+from reeltone.operators import cues, exploration, sketches
+from reeltone.registry import job
+from reeltone.schema import COUNTED_CUES, GRADE_CUES, MOVIE_CUES
+from reeltone.sources.lexicons import read_movies, read_symbols_by_category
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import LABELLED_FOLDERS, read_corpus, read_reviews
+from reeltone.sources.storage import materialize
+from reeltone.sources.tables import read_table
+
+EXPLORED_CUES = (*COUNTED_CUES, *GRADE_CUES, *MOVIE_CUES)
+LENGTH_PERCENTS = (1, 25, 50, 75, 90, 99)
+
+
+@job
+def cue_exploration_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The number of labelled reviews and their share of positives at every value of nine cues.
+
+    Writes ``report``, ``histograms`` of the five counted cues, and ``emoticon_support``.
+    """
+    out = open_output(spark, source, output, "cue_exploration_report")
+    symbols, text, tokens = read_symbols_by_category(spark, source), F.col("text"), F.col("tokens")
+    reviews = cues.with_grade(cues.with_movies(read_reviews(spark, source, LABELLED_FOLDERS), read_movies(spark, source)))
+    measured = materialize(
+        reviews.withColumn("tokens", casual.tokenise(text, symbols))
+        .withColumns(cues.counted_cues(without_line_breaks(text)) | {"susp": casual.ellipsis_count(tokens)})
+        .select("label", *EXPLORED_CUES, casual.emoticon_categories(tokens, symbols).alias("categories"))
+    )
+    report, _ = out.tables(
+        report=exploration.mean_label_by_value(measured, EXPLORED_CUES),
+        emoticon_support=exploration.category_support(measured, list(symbols)),
+    )
+    out.table("histograms", exploration.histograms(report))
+    return report
+
+
+@job
+def cue_histograms(spark: SparkSession, source: str) -> DataFrame:
+    """Equal-width histograms of the five counted cues over the labelled matrix rows."""
+    labelled = read_table(spark, source, "matrix_rows").where(F.col("label").isNotNull())
+    return exploration.histograms(exploration.mean_label_by_value(labelled, COUNTED_CUES))
+
+
+@job
+def emoticon_support(spark: SparkSession, source: str) -> DataFrame:
+    """For every emoticon category, how many labelled reviews use it and how positive they are."""
+    symbols = read_symbols_by_category(spark, source)
+    categories = casual.emoticon_categories(casual.tokenise(F.col("text"), symbols), symbols)
+    labelled = read_reviews(spark, source, LABELLED_FOLDERS).withColumn("categories", categories)
+    return exploration.category_support(labelled, list(symbols))
+
+
+@job
+def movie_mention_sentiment(spark: SparkSession, source: str) -> DataFrame:
+    """Every film's rating beside the number and the mean label of the labelled reviews that name it."""
+    movies = read_movies(spark, source)
+    named = cues.with_movies(read_reviews(spark, source, LABELLED_FOLDERS), movies)
+    return exploration.mean_label_by_entry(named.select("label", F.inline_outer("movies")), movies, "title")
+
+
+@job
+def approx_length_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate quantiles of review length, in characters and in words, for each folder."""
+    counted = read_corpus(spark, source).withColumns(cues.counted_cues(F.col("text")))
+    lengths = counted.unpivot("folder", ["n_chars", "wordcount"], "measure", "value")
+    return sketches.quantiles(lengths, ["folder", "measure"], LENGTH_PERCENTS).select(
+        "folder", "measure", "percent", F.col("n_rows").alias("reviews"), F.col("quantile").cast("bigint")
+    )

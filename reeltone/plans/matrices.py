@@ -1,0 +1,125 @@
+"""Indexing, compressing, scaling and joining the stored matrices."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.frames import small_frame
+from reeltone.operators import matrix, scaling
+from reeltone.operators.ordering import number_rows
+from reeltone.operators.splits import labelled_in
+from reeltone.registry import job
+from reeltone.schema import CUES, MATRIX_KEY, MODEL_MATRIX
+from reeltone.session import concurrently
+from reeltone.sources.line_files import write_feature_names
+from reeltone.sources.outputs import open_output
+from reeltone.sources.storage import materialize
+from reeltone.sources.tables import read_table
+
+
+def _known_tw_cells(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
+    return matrix.sum_entries(read_table(spark, source, "tw_cells")).join(rows, "row_id", "left_semi")
+
+
+@job
+def feature_name_index(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Position, name and number of non-zero rows of every TF-IDF and cue column.
+
+    Writes the text file ``feature_names``, with each name on the line of its position.
+    """
+    out = open_output(spark, source, output, "feature_name_index")
+    rows = read_table(spark, source, "matrix_rows")
+    term_cells = read_table(spark, source, "tf_cells").where(F.col("weight") != 0).join(rows, "row_id", "left_semi")
+    cue_names = small_frame(spark, enumerate(CUES), "col_id bigint, feature string")
+
+    def described(names: DataFrame, cells: DataFrame, is_cue: bool) -> DataFrame:
+        uses = cells.groupBy("col_id").agg(F.count("*").alias("nonzero_rows"))
+        return names.join(uses, "col_id", "left").fillna(0, "nonzero_rows").withColumn("is_cue", F.lit(is_cue))
+
+    columns = described(read_table(spark, source, "feature_names"), term_cells, False).unionByName(
+        described(cue_names, matrix.dense_cells(rows, CUES), True)
+    )
+    index = number_rows(materialize(columns), ["is_cue", "col_id"], "position").select(
+        "position", F.when(~F.col("is_cue"), F.col("col_id")).alias("col_id"), "feature", "nonzero_rows"
+    )
+    write_feature_names(out, "feature_names", index, "position")
+    return index
+
+
+@job
+def compress_matrix_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The TW-IDF matrices in compressed-row form, with repeated entries added up and zeros dropped.
+
+    Writes ``matrices``, with a folder per matrix and split, and their ``shapes``.
+    ``operators.matrix.expand_rows`` turns the stored rows back into cells.
+    """
+    out = open_output(spark, source, output, "compress_matrix_rows")
+    entries = read_table(spark, source, "tw_cells")
+    rows = read_table(spark, source, "matrix_rows").select("row_id", "split_name")
+    compressed = matrix.compress_rows(entries, rows, matrix.matrix_names(entries))
+    widths = entries.groupBy(*MATRIX_KEY).agg(F.try_add(F.max("col_id"), F.lit(1)).alias("n_cols"))
+    heights = compressed.groupBy(*MATRIX_KEY, "split_name").agg(F.count("*").alias("n_rows"))
+    stored, _ = concurrently(
+        spark,
+        lambda: out.table("matrices", compressed, [*MATRIX_KEY, "split_name"]),
+        lambda: out.table("shapes", heights.join(widths, list(MATRIX_KEY))),
+    )
+    return stored.select(*MATRIX_KEY, "row_id", "row_start", "col_ids", "weights")
+
+
+@job
+def concat_feature_blocks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The TF-IDF, TW-IDF and cue columns side by side under one numbering.
+
+    Writes ``matrix`` and, in ``blocks``, the first and last position of each block.
+    """
+    out = open_output(spark, source, output, "concat_feature_blocks")
+    rows = read_table(spark, source, "matrix_rows")
+    blocks = {
+        "tf": read_table(spark, source, "tf_cells"),
+        "tw": matrix.one_matrix(read_table(spark, source, "tw_cells"), *MODEL_MATRIX),
+        "cue": matrix.dense_cells(rows, CUES),
+    }
+    cue_columns = small_frame(spark, [("cue", place) for place in range(len(CUES))], "block string, col_id bigint")
+    cells, columns = matrix.side_by_side(blocks, cue_columns)
+    filled = cells.where(F.col("weight") != 0).join(rows, "row_id", "left_semi")
+    combined, _ = out.tables(
+        matrix=filled.select("row_id", "position", "block", "weight"),
+        blocks=columns.groupBy("block").agg(
+            F.min("position").alias("first_position"), F.max("position").alias("last_position")
+        ),
+    )
+    return combined
+
+
+@job
+def max_abs_scale(spark: SparkSession, source: str) -> DataFrame:
+    """Every TW-IDF cell divided by the largest magnitude that its column has among the fit rows."""
+    rows = read_table(spark, source, "matrix_rows")
+    cells = _known_tw_cells(spark, source, rows)
+    divisors = materialize(scaling.max_abs_divisors(cells, rows.where(labelled_in("fit"))))
+    return scaling.divide_columns(cells, divisors).select(*MATRIX_KEY, "row_id", "col_id", F.col("weight").alias("scaled"))
+
+
+@job
+def standardise_cues(spark: SparkSession, source: str) -> DataFrame:
+    """Each row's z-score for each of the 27 cues; a constant cue scores 0."""
+    values = read_table(spark, source, "matrix_rows").unpivot("row_id", list(CUES), "cue", "value")
+    moments = values.groupBy("cue").agg(
+        F.avg("value").alias("mean"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("deviation")
+    )
+    one_row_per_cue = F.broadcast(moments)
+    return values.join(one_row_per_cue, "cue").select("row_id", "cue", scaling.z_score(F.col("value")).alias("z"))
+
+
+@job
+def standardise_sparse_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The mean, deviation and range of z-scores of every TW-IDF column, with absent cells counted as 0.
+
+    Writes them as ``columns``, and the z-score of every stored cell as ``cells``.
+    """
+    out = open_output(spark, source, output, "standardise_sparse_columns")
+    rows = read_table(spark, source, "matrix_rows")
+    cells = _known_tw_cells(spark, source, rows)
+    columns = out.table("columns", scaling.column_moments(cells, rows.count()))
+    out.table("cells", scaling.standardise(cells, columns))
+    return columns.drop("n_cells")

@@ -1,0 +1,29 @@
+"""Making tables out of hand-kept sheets of accuracies by model and preparation stage."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.registry import job
+from reeltone.sources.outputs import open_output
+from reeltone.sources.score_sheets import read_sheets, sheet_cells
+
+
+@job
+def unpivot_score_sheets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """One row per sheet, model and stage. Cells that hold something else go to ``rejected_cells``."""
+    out = open_output(spark, source, output, "unpivot_score_sheets")
+    cells = sheet_cells(read_sheets(spark, source))
+    out.table("rejected_cells", cells.where(F.col("accuracy").isNull() & (F.col("cell") != "")).drop("accuracy"))
+    return cells.drop("cell")
+
+
+@job
+def best_stage_per_model(spark: SparkSession, source: str) -> DataFrame:
+    """The earliest stage at which each model of each sheet reached its highest accuracy."""
+    scored = sheet_cells(read_sheets(spark, source)).where(F.col("accuracy").isNotNull() & (F.col("model") != ""))
+    best = F.max_by(F.struct("stage_no", "stage"), F.struct("accuracy", -F.col("stage_no")))
+    return (
+        scored.groupBy("sheet_id", "model")
+        .agg(best.alias("best"), F.max("accuracy").alias("best_accuracy"), F.count("*").alias("scores"))
+        .select("sheet_id", "model", "best.*", "best_accuracy", "scores")
+    )

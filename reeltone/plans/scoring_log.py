@@ -1,0 +1,133 @@
+"""Reports and ensembles from the log of earlier models' predictions."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.operators import ensembles, evaluation
+from reeltone.operators.ordering import mark_best
+from reeltone.operators.scoring_log import MODEL_OUTPUTS, current_predictions, current_probabilities, pivot_outputs
+from reeltone.registry import job
+from reeltone.schema import CUES
+from reeltone.session import concurrently, map_concurrently
+from reeltone.sources import line_files
+from reeltone.sources.outputs import open_output
+from reeltone.sources.tables import read_table
+
+STACKED_MODELS = ("stack_lr", "stack_rf")
+# The voters and their weights.
+HARD_VOTERS = {"lr_tf": 1, "sgd_tf": 1, "svc_tf": 1, "mnb_tf": 0}
+SOFT_VOTERS = {"lr_tf": 1, "sgd_tf": 1}
+
+
+def _predictions(spark: SparkSession, source: str) -> DataFrame:
+    return current_predictions(read_table(spark, source, "model_predictions"))
+
+
+def _probabilities(spark: SparkSession, source: str) -> DataFrame:
+    return current_probabilities(read_table(spark, source, "model_predictions"))
+
+
+def stack_inputs(spark: SparkSession, source: str) -> DataFrame:
+    """Each document with cues: its ``label``, the 43 inputs, and the names of the outputs ``missing``."""
+    outputs = pivot_outputs(_predictions(spark, source), "doc_id", MODEL_OUTPUTS)
+    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in MODEL_OUTPUTS)))
+    return (
+        read_table(spark, source, "scored_cues")
+        .join(outputs, "doc_id", "left")
+        .join(line_files.read_labels(spark, source), "doc_id", "left")
+        .select("doc_id", "label", *MODEL_OUTPUTS, *CUES, missing.alias("missing"))
+    )
+
+
+def complete(inputs: DataFrame) -> DataFrame:
+    """The rows of ``stack_inputs`` that have every model output."""
+    return inputs.drop("missing").dropna(subset=list(MODEL_OUTPUTS))
+
+
+@job
+def load_label_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Each raw label line as a label and a status.
+
+    Writes the valid ones to the delimited file ``labels`` and the others to ``rejected_lines``.
+    """
+    out = open_output(spark, source, output, "load_label_lines")
+    parsed = line_files.parse_label_lines(read_table(spark, source, "label_lines"))
+    is_valid = F.col("status") == "ok"
+    concurrently(
+        spark,
+        lambda: line_files.write_label_file(out, "labels", parsed.where(is_valid)),
+        lambda: out.table("rejected_lines", parsed.where(~is_valid).drop("label")),
+    )
+    return parsed.drop("raw_line")
+
+
+@job
+def write_submissions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The two stacked models' current predictions as numbered lines. Writes a text file per model."""
+    out = open_output(spark, source, output, "write_submissions")
+    current = _predictions(spark, source).where(F.col("model").isin(*STACKED_MODELS))
+    lines = line_files.submission_lines(current.select("model", "doc_id", "prediction"), "doc_id", ("model",))
+    map_concurrently(
+        spark, lambda model: line_files.write_submission(out, model, lines.where(F.col("model") == model)), STACKED_MODELS
+    )
+    return lines.drop("prediction")
+
+
+@job
+def model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each model's share of positive predictions and its accuracy, with the best model marked."""
+    judged = _predictions(spark, source).join(line_files.read_labels(spark, source), "doc_id", "left")
+    return mark_best(evaluation.accuracy_by(judged, "model"), "accuracy", "model")
+
+
+@job
+def model_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """How often each pair of models predicts the same class, which needs no labels."""
+    return evaluation.agreement(_predictions(spark, source), "doc_id")
+
+
+@job
+def error_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each model's errors that each other model makes too; low values suggest combining them."""
+    judged = _predictions(spark, source).join(line_files.read_labels(spark, source), "doc_id")
+    return evaluation.shared_errors(judged, "doc_id")
+
+
+@job
+def first_disagreements(spark: SparkSession, source: str) -> DataFrame:
+    """The first 100 documents that the logistic stack calls negative and the forest stack positive."""
+    return evaluation.disagreements(_predictions(spark, source), "doc_id", *STACKED_MODELS)
+
+
+@job
+def hard_vote(spark: SparkSession, source: str) -> DataFrame:
+    """The weighted majority of four TF-IDF models' current predictions."""
+    return ensembles.majority(_predictions(spark, source), "doc_id", HARD_VOTERS)
+
+
+@job
+def soft_vote(spark: SparkSession, source: str) -> DataFrame:
+    """The mean of two TF-IDF models' current probabilities, and the class that it favours."""
+    return ensembles.mean_probability(_probabilities(spark, source), "doc_id", SOFT_VOTERS)
+
+
+@job
+def blend_weight_sweep(spark: SparkSession, source: str) -> DataFrame:
+    """The accuracy of blending ``lr_tf`` with ``sgd_tf`` when the first counts 0, 0.1, ..., 10 times."""
+    both = pivot_outputs(_probabilities(spark, source), "doc_id", ["lr_tf_p0", "sgd_tf_p0"]).dropna()
+    labelled = both.join(line_files.read_labels(spark, source), "doc_id")
+    return ensembles.sweep_blend(labelled, 1 - F.col("lr_tf_p0"), 1 - F.col("sgd_tf_p0"))
+
+
+@job
+def stack_input_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """A second layer's inputs per document: 16 logged model outputs and 27 cues.
+
+    Writes ``stack``, and lists in ``incomplete_documents`` those left out and what they lack.
+    """
+    out = open_output(spark, source, output, "stack_input_table")
+    inputs = stack_inputs(spark, source)
+    stack, _ = out.tables(
+        stack=complete(inputs), incomplete_documents=inputs.select("doc_id", "missing").where(F.size("missing") > 0)
+    )
+    return stack

@@ -1,0 +1,59 @@
+"""Choosing the informative columns of the stored matrices from the fit rows alone."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reeltone.operators import matrix, selection
+from reeltone.operators.ordering import number_rows
+from reeltone.operators.splits import class_sizes, labelled_in
+from reeltone.registry import job
+from reeltone.schema import MATRIX_KEY
+from reeltone.sources.outputs import open_output
+from reeltone.sources.storage import materialize
+from reeltone.sources.tables import read_table
+
+SELECTED_COLUMNS = 10_000
+
+
+@job
+def chi2_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How strongly each TF-IDF column depends on the class: its sums per class and their chi-square."""
+    fit = read_table(spark, source, "matrix_rows").where(labelled_in("fit"))
+    scores = selection.chi_square(selection.with_labels(read_table(spark, source, "tf_cells"), fit), class_sizes(fit))
+    named = scores.join(read_table(spark, source, "feature_names"), "col_id", "left")
+    return named.select("col_id", "feature", "sum_0", "sum_1", "chi2")
+
+
+@job
+def chi2_select_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The TF-IDF matrix cut to its 10,000 best columns by chi-square, renumbered as ``new_col``.
+
+    Writes ``columns`` and ``matrix``, the latter with a folder per split.
+    """
+    out = open_output(spark, source, output, "chi2_select_matrix")
+    rows, cells = read_table(spark, source, "matrix_rows"), read_table(spark, source, "tf_cells")
+    fit = rows.where(labelled_in("fit"))
+    best = selection.best_by_chi_square(selection.with_labels(cells, fit), class_sizes(fit), SELECTED_COLUMNS)
+    kept = out.table("columns", best.withColumn("new_col", F.row_number().over(Window.orderBy("col_id")) - 1))
+    cut = matrix.with_split(matrix.keep_columns(cells.where(F.col("weight") != 0), kept, "new_col"), rows)
+    return out.table("matrix", cut.select("row_id", "col_id", "split_name", "new_col", "weight"), ["split_name"])
+
+
+@job
+def anova_f_selection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The best hundredth of each TW-IDF matrix's columns by the ANOVA F score.
+
+    Writes them as ``columns``, and the cut ``matrices`` with a folder per matrix and split.
+    """
+    out = open_output(spark, source, output, "anova_f_selection")
+    rows, entries = read_table(spark, source, "matrix_rows"), read_table(spark, source, "tw_cells")
+    fit = rows.where(labelled_in("fit"))
+    scores = materialize(selection.anova_f(selection.with_labels(matrix.sum_entries(entries), fit), class_sizes(fit)))
+    ranked = number_rows(scores, [F.round("f_score", 6).desc(), F.desc("col_id")], "place", MATRIX_KEY)
+    quotas = entries.groupBy(*MATRIX_KEY).agg(F.expr("count(DISTINCT col_id) DIV 100").alias("quota"))
+    best = ranked.join(quotas, list(MATRIX_KEY)).where(F.col("place") < F.col("quota"))
+    rank = (F.col("place") + 1).cast("int").alias("rank")
+    kept = out.table("columns", best.select(*MATRIX_KEY, "col_id", "f_score", rank, "n_cells"))
+    cut = matrix.with_split(matrix.sum_entries(matrix.keep_columns(entries, kept)), rows)
+    out.table("matrices", cut, [*MATRIX_KEY, "split_name"])
+    return kept.drop("n_cells")

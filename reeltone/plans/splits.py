@@ -1,0 +1,29 @@
+"""The divisions of the labelled data that all training jobs share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltone.operators.splits import assign_folds, labelled_in, stacking_layers, with_split_name
+from reeltone.registry import job
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import LABELLED_FOLDERS, as_reviews, read_deliveries
+from reeltone.sources.tables import read_table
+
+
+@job
+def holdout_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Hold out about a quarter of the labelled reviews by a hash of their id. Writes ``labels`` per split."""
+    out = open_output(spark, source, output, "holdout_split")
+    labelled = with_split_name(as_reviews(read_deliveries(spark, source), LABELLED_FOLDERS))
+    return out.table("labels", labelled.select("review_id", "label", "split_name"), ["split_name"])
+
+
+@job
+def positional_split(spark: SparkSession, source: str) -> DataFrame:
+    """Line up the labelled matrix rows and reserve the last fifth for training a stack's second layer."""
+    return stacking_layers(read_table(spark, source, "matrix_rows"))
+
+
+@job
+def stratified_folds(spark: SparkSession, source: str) -> DataFrame:
+    """Each fit row's fold in 3-, 5- and 10-fold cross-validation; every fold keeps the class balance."""
+    return assign_folds(read_table(spark, source, "matrix_rows").where(labelled_in("fit")))

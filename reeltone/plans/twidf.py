@@ -1,0 +1,84 @@
+"""The graph-of-words feature jobs: TW-IDF matrices for windows 1 to 5.
+
+See ``sources.twidf_store`` for the layout of their output and for reading a single matrix.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.frames import union_all
+from reeltone.functions.cleaning import graph_words
+from reeltone.functions.text import without_line_breaks
+from reeltone.operators.cues import graph_cues
+from reeltone.operators.splits import with_split_name
+from reeltone.operators.word_graph import word_statistics
+from reeltone.registry import job
+from reeltone.session import concurrently, map_concurrently
+from reeltone.sources import twidf_store
+from reeltone.sources.lexicons import read_stop_words, read_symbols_by_category
+from reeltone.sources.outputs import OutputFolder, open_output
+from reeltone.sources.reviews import read_corpus
+from reeltone.sources.storage import materialize
+
+# For each separate fit: the matrix whose reviews give the word statistics, and the one predicted.
+SEPARATE_FITS = {"final": ("labelled", "test"), "trial": ("fit", "holdout")}
+
+
+def _prepare(spark: SparkSession, source: str, text: Column) -> tuple[DataFrame, DataFrame, int]:
+    """The corpus's words and its cues, both stored, and its number of labelled reviews."""
+    corpus = with_split_name(read_corpus(spark, source))
+    words = graph_words(text, read_stop_words(spark, source))
+    texts = corpus.select("review_id", "split_name", "label", "text")
+    return concurrently(
+        spark,
+        lambda: materialize(corpus.select("review_id", "split_name", words.alias("words"))),
+        lambda: materialize(graph_cues(texts, read_symbols_by_category(spark, source))),
+        corpus.where(F.col("label").isNotNull()).count,
+    )
+
+
+def _export(out: OutputFolder, parts: tuple[str, ...], kinds: Sequence[str]) -> None:
+    for kind in kinds:
+        twidf_store.export_matrices(out, parts, {"plain": False, "standardised": True}[kind])
+
+
+@job
+def twidf_features_joint(
+    spark: SparkSession, source: str, output: str | None = None, export: Sequence[str] = ()
+) -> DataFrame:
+    """TW-IDF weights with word statistics from the labelled and the test reviews together.
+
+    Writes the labelled, test, fit and holdout matrix of every window, with cues and column names.
+    ``export`` may name ``plain`` and ``standardised`` to get each matrix as a separate table too.
+    """
+    out = open_output(spark, source, output, "twidf_features_joint")
+    documents, cues, n_labelled = _prepare(spark, source, F.col("text"))
+    weights = twidf_store.write_matrices(out, documents, word_statistics(documents, n_labelled), cues)
+    _export(out, tuple(twidf_store.PARTS), export)
+    return weights
+
+
+@job
+def twidf_features_separate(
+    spark: SparkSession, source: str, output: str | None = None, export: Sequence[str] = ()
+) -> DataFrame:
+    """TW-IDF weights with word statistics that never see the reviews to be predicted.
+
+    The ``final`` fit learns from the labelled reviews and also weighs the test reviews; the ``trial``
+    fit learns from the fit reviews and also weighs the holdout. Each writes its two matrices per
+    window to a subfolder of its name. ``export`` is as in ``twidf_features_joint``.
+    """
+    out = open_output(spark, source, output, "twidf_features_separate")
+    documents, cues, n_labelled = _prepare(spark, source, without_line_breaks(F.col("text")))
+
+    def run_fit(name: str) -> DataFrame:
+        is_seen, is_predicted = (F.col("split_name").isin(*twidf_store.PARTS[part]) for part in SEPARATE_FITS[name])
+        folder, is_weighed = OutputFolder(spark, out.path(name)), is_seen | is_predicted
+        statistics = word_statistics(documents.where(is_seen), n_labelled)
+        weights = twidf_store.write_matrices(folder, documents.where(is_weighed), statistics, cues.where(is_weighed))
+        _export(folder, SEPARATE_FITS[name], export)
+        return weights.select(F.lit(name).alias("fit_name"), "*")
+
+    return union_all(map_concurrently(spark, run_fit, SEPARATE_FITS))

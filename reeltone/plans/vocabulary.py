@@ -1,0 +1,82 @@
+"""What words and phrases the corpus holds: exact vocabularies and quick estimates."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.frames import small_frame
+from reeltone.functions import text as T
+from reeltone.functions.stemming import porter_stems
+from reeltone.operators import sketches, word_graph
+from reeltone.operators.ordering import number_rows
+from reeltone.operators.tfidf import VocabularyLimits, fit_vocabulary
+from reeltone.registry import job
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import read_corpus
+from reeltone.sources.storage import materialize
+
+COMMON_NGRAMS = VocabularyLimits(max_terms=200_000, min_reviews=5, max_share=Fraction("0.85"))
+
+
+def _with_words(corpus: DataFrame) -> DataFrame:
+    return corpus.withColumn("words", T.bare_words(F.lower("text")))
+
+
+def _with_tokens(corpus: DataFrame) -> DataFrame:
+    return corpus.withColumn("tokens", T.word_tokens(F.lower("text")))
+
+
+@job
+def word_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Every word with its number, its counts and the IDF that TW-IDF uses. Writes ``vocabulary``."""
+    out = open_output(spark, source, output, "word_vocabulary")
+    corpus = read_corpus(spark, source)
+    n_labelled = corpus.where(F.col("label").isNotNull()).count()
+    statistics = materialize(word_graph.word_statistics(_with_words(corpus), n_labelled))
+    numbered = number_rows(statistics, ["term"], "term_id")
+    return out.table("vocabulary", numbered.select("term", "term_id", "cf", "df", "idf"))
+
+
+@job
+def stem_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Every word with its Porter stem and its number of occurrences. Writes ``stems``."""
+    out = open_output(spark, source, output, "stem_vocabulary")
+    words = read_corpus(spark, source).select(F.explode(T.bare_words(F.lower("text"))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
+    return out.table("stems", counts.select("word", porter_stems(F.array("word"))[0].alias("stem"), "occurrences"))
+
+
+@job
+def ngram_vocabulary(spark: SparkSession, source: str) -> DataFrame:
+    """The 200,000 commonest 1- to 4-grams among those in at least 5 reviews and at most 85% of them."""
+    documents = materialize(_with_tokens(read_corpus(spark, source)).select("tokens"))
+    vocabulary = fit_vocabulary(documents, COMMON_NGRAMS)
+    return vocabulary.select("term", F.size(F.split("term", " ")).alias("n_tokens"), "cf", "df", "idf")
+
+
+@job
+def word_graph_edges(spark: SparkSession, source: str) -> DataFrame:
+    """The links of each review's graph of words, each with the smallest window, 2 to 5, that makes it."""
+    return word_graph.edges(_with_words(read_corpus(spark, source)))
+
+
+@job
+def approx_ngram_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated numbers of distinct 1- to 4-grams, to size a vocabulary before building it."""
+    part = F.when(F.col("label").isNull(), "test").otherwise("labelled")
+    by_part = sketches.ngram_sketches(_with_tokens(read_corpus(spark, source)).withColumn("part", part), "part")
+    counted = by_part.withColumn("corpus", F.explode(F.array("part", F.lit("all"))))
+    every_row = small_frame(
+        spark,
+        [(corpus, length) for corpus in ("labelled", "test", "all") for length in sketches.NGRAM_LENGTHS],
+        "corpus string, n_tokens int",
+    )
+    estimates = sketches.merge_sketches(counted, "corpus", "n_tokens")
+    return every_row.join(estimates, ["corpus", "n_tokens"], "left").fillna(0)
+
+
+@job
+def approx_frequent_ngrams(spark: SparkSession, source: str) -> DataFrame:
+    """The n-grams that make up more than one in 5,000 of their length, with estimated counts."""
+    return sketches.frequent_ngrams(_with_tokens(read_corpus(spark, source)))

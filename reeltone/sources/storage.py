@@ -1,0 +1,147 @@
+"""File operations on any Hadoop file system, and the session's shared scratch space."""
+
+import functools
+import re
+import tempfile
+import threading
+import uuid
+from collections.abc import Callable
+from typing import TypeVar
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def once_per_application(function: Callable[[SparkSession], T]) -> Callable[[SparkSession], T]:
+    """Call ``function`` once per Spark application, whichever thread asks first."""
+    results: dict[str, T] = {}
+    lock = threading.Lock()
+
+    @functools.wraps(function)
+    def remembered(spark: SparkSession) -> T:
+        application = spark.sparkContext.applicationId
+        with lock:
+            if application not in results:
+                results[application] = function(spark)
+            return results[application]
+
+    return remembered
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI on the file system that Spark would take it to mean."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small new file."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Create ``path`` completely or not at all; if it is there already, leave it as it is.
+
+    ``write`` fills a hidden sibling folder, which is renamed when it returns. So whatever exists
+    under its final name is complete, and nothing is ever overwritten.
+    """
+    system, target = _resolve(spark, path)
+    if system.exists(target):
+        return
+    draft_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    _, draft = _resolve(spark, draft_path)
+    try:
+        write(draft_path)
+        if system.exists(target) or not system.rename(draft, target):
+            raise OSError(f"could not publish {path}; is another run writing to the same place?")
+    except Exception:
+        system.delete(draft, True)
+        raise
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltone-"))
+    return context.getCheckpointDir()
+
+
+@once_per_application
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = f"{_checkpoint_folder(spark).rstrip('/')}/reeltone-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in this application's own subfolder of the shared checkpoint folder.
+
+    That subfolder is removed when the application ends.
+    """
+    return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into shared scratch space and read it from there.
+
+    Unlike a cache, the copy survives the loss of executors, holds no memory, lets later steps read
+    single columns, and has a known size.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def is_smaller_than(stored: DataFrame, limit: int) -> bool:
+    """Whether the files behind a stored table add up to fewer than ``limit`` bytes."""
+    total = 0
+    for uri in stored.inputFiles():
+        total += size_in_bytes(stored.sparkSession, unquote(uri))
+        if total >= limit:
+            return False
+    return True
