@@ -1,0 +1,77 @@
+"""Sparse rows as trees want them: by column, with values cut down to a few significant bits.
+
+Such codes order like the values, keep 0 and small counts exact, and need no pass to find quantiles.
+Only stored cells are ever visited; what the absent ones add up to follows from the totals. Spark
+ML's trees instead expand each row to one bin per column, which a vocabulary makes too large.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from reeltone.models.blocks import Block, ranges
+
+# A code has a sign, a float's 8 exponent bits and this many of its 23 fraction bits.
+FRACTION_BITS = 5
+
+_CODE_BITS = 1 + 8 + FRACTION_BITS
+_CODE_OFFSET = 2 ** (_CODE_BITS - 1)
+
+
+def encode(values: np.ndarray, fraction_bits: int = FRACTION_BITS) -> np.ndarray:
+    """Cut values towards 0 after ``fraction_bits`` bits."""
+    magnitudes = np.minimum(np.abs(values), np.finfo(np.float32).max).astype(np.float32).view(np.int32)
+    codes = magnitudes >> (23 - fraction_bits) << (FRACTION_BITS - fraction_bits)
+    return np.where(values < 0, -codes, codes).astype(np.int16)
+
+
+def decode(codes: np.ndarray) -> np.ndarray:
+    return np.sign(codes) * (np.abs(codes).astype(np.int32) << (23 - FRACTION_BITS)).view(np.float32).astype(float)
+
+
+def bin_keys(groups: np.ndarray, codes: np.ndarray | int) -> np.ndarray:
+    """Whole numbers that sort by group and then by code."""
+    return (groups.astype(np.int64) << _CODE_BITS) + _CODE_OFFSET + codes
+
+
+def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups and codes of ``bin_keys``."""
+    return keys >> _CODE_BITS, (keys & (2**_CODE_BITS - 1)) - _CODE_OFFSET
+
+
+def leaves_zero(codes: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Whether the test ``code <= threshold`` sends a code the other way than it sends 0."""
+    return (codes > thresholds) == (thresholds >= 0)
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """The places where a new value begins in a sorted array of non-negative numbers."""
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+@dataclass(frozen=True)
+class BinnedBlock:
+    """The non-zero cells of a block, sorted by column; those of column c begin at ``starts[c]``."""
+
+    row_ids: np.ndarray
+    signs: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, fraction_bits: int = FRACTION_BITS) -> "BinnedBlock":
+        codes = encode(block.values, fraction_bits)
+        cells = np.argsort(block.columns, kind="stable")
+        cells = cells[codes[cells] != 0]
+        starts = np.searchsorted(block.columns[cells], np.arange(block.n_columns + 1)).astype(np.int32)
+        return cls(block.row_ids, block.signs, starts, block.rows[cells], codes[cells])
+
+    def __len__(self) -> int:
+        return len(self.row_ids)
+
+    def cells_in(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every cell of the listed columns: its column's place in the list, its row and its code."""
+        lengths = self.starts[columns + 1] - self.starts[columns]
+        cells = ranges(self.starts[columns], lengths)
+        return np.repeat(np.arange(len(columns)), lengths), self.rows[cells], self.codes[cells]

@@ -1,0 +1,123 @@
+"""Which classifier and which matrix do best on the holdout."""
+
+import functools
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.frames import small_frame
+from reeltone.models.base import GridSearch, Learner, fit_all, log_grid, predict_all
+from reeltone.models.bayes import NaiveBayes
+from reeltone.models.dataset import Dataset
+from reeltone.models.features import Examples
+from reeltone.models.linear import LinearClassifier
+from reeltone.models.sgd import SgdClassifier
+from reeltone.operators.matrix import matrix_names
+from reeltone.plans import inputs
+from reeltone.plans.bayes import SMOOTHING_GRID
+from reeltone.plans.linear_models import PENALTIES, SVM_GRID
+from reeltone.plans.nonlinear_models import RANDOM_FOREST
+from reeltone.registry import job
+from reeltone.session import concurrently, map_concurrently
+from reeltone.sources.outputs import OutputFolder, open_output
+from reeltone.sources.tables import read_table
+
+
+def _machines(costs: tuple[float, ...]) -> dict[str, Learner]:
+    return {f"svm_{penalty}": GridSearch(LinearClassifier("squared_hinge", penalty), costs) for penalty in PENALTIES}
+
+
+UNTUNED = {
+    "lr_l1": LinearClassifier("logistic", "l1"),
+    "lr_l2": LinearClassifier("logistic", "l2"),
+    "forest": RANDOM_FOREST,
+}
+BERNOULLI = {"bernoulli_bayes": GridSearch(NaiveBayes("bernoulli"), SMOOTHING_GRID, k=10)}
+MULTINOMIAL = {"multinomial_bayes": GridSearch(NaiveBayes("multinomial"), SMOOTHING_GRID, k=10)}
+SGD = {
+    f"sgd_{loss}": GridSearch(SgdClassifier(loss), log_grid(0.000001, 1, 10), k=10)
+    for loss in ("squared_hinge", "modified_huber")
+}
+
+TFIDF_LEARNERS = UNTUNED | _machines(SVM_GRID) | MULTINOMIAL | BERNOULLI | SGD
+TWIDF_LEARNERS = {"separate": UNTUNED, "joint": UNTUNED | _machines(log_grid(0.01, 100, 30)) | BERNOULLI | SGD}
+COMBINED_LEARNERS = {"lr_l2": GridSearch(LinearClassifier("logistic", "l2"), log_grid(0.1, 1000, 20))} | BERNOULLI | SGD
+
+_PAIR = "model string, fit_mode string, sliding_window int, strength double, holdout_rows bigint, accuracy double"
+
+
+def compare(learners: Mapping[str, Learner], data: Callable[[str], Dataset]) -> DataFrame:
+    """Fit each named learner on ``data(name)`` and judge it on the holdout rows."""
+    models = fit_all(learners, data)
+    return inputs.comparison_table(models, predict_all(models, lambda name: inputs.holdout_of(data(name))))
+
+
+@job
+def algorithm_comparison_tfidf(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The holdout accuracy of nine classifiers, six of them tuned, on the best TF-IDF columns.
+
+    Writes ``comparison``.
+    """
+    out = open_output(spark, source, output, "algorithm_comparison_tfidf")
+    examples = inputs.trial_examples(spark, source, folds=True)
+    data = Dataset.build(examples, inputs.best_tf_features(spark, source, examples))
+    return out.stage("comparison", lambda: compare(TFIDF_LEARNERS, lambda _: data).drop("correct"))
+
+
+@job
+def combined_features_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The holdout accuracy of four tuned classifiers on TF-IDF, TW-IDF and cue columns together.
+
+    Writes ``comparison``.
+    """
+    out = open_output(spark, source, output, "combined_features_models")
+    examples = inputs.trial_examples(spark, source, folds=True)
+    words = inputs.best_tf_features(spark, source, examples)
+    others = inputs.tw_features(spark, source).beside(inputs.cue_features(spark, source, inputs.CUES_WITHOUT_MOVIES))
+    data = Dataset.build(examples, words.beside(others.max_abs_scaled(examples)))
+    return out.stage("comparison", lambda: compare(COMBINED_LEARNERS, lambda _: data).drop("correct"))
+
+
+def _compare_on_matrix(out: OutputFolder, source: str, examples: Examples, matrix: tuple[str, int]) -> list[str]:
+    """Store the result of each classifier that has none yet on one TW-IDF matrix; return all their paths."""
+    spark, (fit_mode, window) = out.spark, matrix
+    learners = TWIDF_LEARNERS[fit_mode]
+    pieces = {name: f"pairs/{fit_mode}_{window}_{name}" for name in learners}
+    missing = {name for name in learners if not out.has(pieces[name])}
+    cues = inputs.cue_features(spark, source, inputs.CUES_WITHOUT_MOVIES)
+    features = inputs.tw_features(spark, source, matrix).beside(cues).max_abs_scaled(examples)
+
+    def run_pair(data: Dataset, name: str) -> None:
+        result = compare({name: learners[name]}, lambda _: data)
+        out.table(pieces[name], result.withColumns({"fit_mode": F.lit(fit_mode), "sliding_window": F.lit(window)}))
+
+    def run_pairs(names: set[str], data: Callable[[], Dataset]) -> None:
+        if names:
+            map_concurrently(spark, functools.partial(run_pair, data()), names)
+
+    if missing:
+        whole = Dataset.build(examples, features)
+        n_best = whole.n_columns // 100
+        concurrently(
+            spark,
+            lambda: run_pairs(missing - set(SGD), lambda: whole),
+            lambda: run_pairs(missing & set(SGD), lambda: Dataset.build(examples, features.best_by_anova(examples, n_best))),
+        )
+    return [out.path(piece) for piece in pieces.values()]
+
+
+@job
+def algorithm_comparison_twidf(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The holdout accuracy of each classifier on each TW-IDF matrix with its cues, to choose a window.
+
+    The tuned classifiers run on the joint matrices only, the two SGD models on the best hundredth of
+    the columns. Each result is stored under ``pairs`` as soon as it is known, and a restart skips
+    those. Writes ``comparison``.
+    """
+    out = open_output(spark, source, output, "algorithm_comparison_twidf")
+    examples = inputs.trial_examples(spark, source, folds=True)
+    matrices = matrix_names(read_table(spark, source, "tw_cells"))
+    stored = map_concurrently(spark, functools.partial(_compare_on_matrix, out, source, examples), matrices)
+    paths = [path for of_matrix in stored for path in of_matrix]
+    return out.table("comparison", spark.read.schema(_PAIR).parquet(*paths) if paths else small_frame(spark, [], _PAIR))

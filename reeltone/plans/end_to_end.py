@@ -1,0 +1,70 @@
+"""The whole way from review files to a submission."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions import cleaning
+from reeltone.models.features import Examples, Features
+from reeltone.operators import word_graph
+from reeltone.operators.cues import tfidf_cues
+from reeltone.operators.joins import look_up
+from reeltone.operators.ordering import number_rows
+from reeltone.operators.splits import labelled_in, with_split_name
+from reeltone.operators.tfidf import fit_vocabulary, weigh
+from reeltone.plans.stacking import Stack, submit
+from reeltone.plans.tfidf import STEMMED
+from reeltone.registry import job
+from reeltone.schema import MODEL_MATRIX
+from reeltone.session import concurrently
+from reeltone.sources.lexicons import read_emoticons, read_movies, read_stop_words
+from reeltone.sources.outputs import OutputFolder, open_output
+from reeltone.sources.reviews import read_corpus
+from reeltone.sources.storage import materialize
+
+
+def _tfidf_cells(out: OutputFolder, corpus: DataFrame) -> DataFrame:
+    documents = materialize(corpus.select("review_id", cleaning.stemmed_tokens(F.col("text")).alias("tokens")))
+    return weigh(documents, out.stage("tf_columns", lambda: fit_vocabulary(documents, STEMMED))).drop("term")
+
+
+def _twidf_cells(out: OutputFolder, corpus: DataFrame, stop_words: list[str]) -> DataFrame:
+    _, window = MODEL_MATRIX
+    documents = materialize(corpus.select("review_id", cleaning.graph_words(F.col("text"), stop_words).alias("words")))
+    statistics = word_graph.word_statistics(documents, corpus.where(F.col("label").isNotNull()).count())
+    columns = out.stage("tw_columns", lambda: number_rows(materialize(statistics), ["term"], "col_id"))
+    nodes = look_up(word_graph.degrees(documents, (window,)), columns, ["term"], ["col_id", "idf"], uses="cf")
+    return nodes.select("review_id", "col_id", word_graph.twidf_weight(window).alias("weight"))
+
+
+def require_same_reviews(labels: DataFrame, cues: DataFrame) -> None:
+    """Fail unless both tables have exactly one row for each of the same reviews."""
+    sides = labels.select("review_id", F.lit(1).alias("side")).union(cues.select("review_id", F.lit(-1)))
+    tallies = sides.groupBy("review_id").agg(F.count("*").alias("n_rows"), F.sum("side").alias("surplus"))
+    unmatched = tallies.where((F.col("n_rows") != 2) | (F.col("surplus") != 0)).first()
+    if unmatched:
+        raise ValueError(f"the cues and the labels cover different reviews, for example {unmatched.review_id}")
+
+
+@job
+def reviews_to_submission(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Build both matrices and the cues, train the stack on all labelled reviews, and classify the others.
+
+    Every stage is stored (``tf_cells``, ``tw_cells``, ``cues``, ``labels``, ``first_layer``,
+    ``second_layer``, ``submission``), and a restart goes on after the finished ones.
+    """
+    out = open_output(spark, source, output, "reviews_to_submission")
+    corpus = with_split_name(read_corpus(spark, source))
+    texts = corpus.select("review_id", "text")
+    stages = concurrently(
+        spark,
+        lambda: out.stage("labels", lambda: corpus.select("review_id", "split_name", "label")),
+        lambda: out.stage("cues", lambda: tfidf_cues(texts, read_emoticons(spark, source), read_movies(spark, source))),
+        lambda: out.stage("tf_cells", lambda: _tfidf_cells(out, corpus)),
+        lambda: out.stage("tw_cells", lambda: _twidf_cells(out, corpus, read_stop_words(spark, source))),
+    )
+    require_same_reviews(*stages[:2])
+    labels, cues, tf, tw = (stage.withColumnRenamed("review_id", "row_id") for stage in stages)
+    examples = Examples.of(labels, labelled_in("fit", "holdout"), folds=True)
+    stack = Stack.for_submission(cues, Features.sparse(tf), Features.sparse(tw), examples)
+    lines = submit(out, stack, examples).withColumnRenamed("row_id", "review_id")
+    return lines.select("review_id", "line_no", "p1", "prediction", "line")

@@ -1,0 +1,108 @@
+"""Training a few classifiers and combining them without a second layer."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions.cleaning import letter_stem_tokens
+from reeltone.models.base import Learner, fit_all, predict_all
+from reeltone.models.bayes import NaiveBayes
+from reeltone.models.dataset import Dataset
+from reeltone.models.features import Examples, Features
+from reeltone.models.linear import LinearClassifier
+from reeltone.models.sgd import SgdClassifier
+from reeltone.operators import ensembles
+from reeltone.operators.splits import labelled_in, with_split_name
+from reeltone.operators.tfidf import fit_vocabulary, weigh
+from reeltone.plans import inputs
+from reeltone.plans.tfidf import TRAINING_ONLY
+from reeltone.registry import job
+from reeltone.session import concurrently
+from reeltone.sources.outputs import open_output
+from reeltone.sources.reviews import LABELLED_FOLDERS, read_reviews
+from reeltone.sources.storage import materialize
+
+# The two models whose probabilities are blended or averaged.
+PROBABILISTIC: dict[str, Learner] = {
+    "logistic": LinearClassifier("logistic", "l2", 1.0),
+    "huber": SgdClassifier("modified_huber", 0.0001),
+}
+# The voters, two of them with strengths found by earlier searches, and their weights.
+VOTERS = PROBABILISTIC | {
+    "svm": LinearClassifier("squared_hinge", "l2", 0.4832930238571752),
+    "bayes": NaiveBayes("multinomial", 0.008286427728546842),
+}
+VOTE_WEIGHTS = {"logistic": 1, "huber": 1, "svm": 1, "bayes": 0}
+
+BLEND_COLUMNS = 70_000
+
+
+def _one_row_each(predictions: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
+    """``row_id, split_name, label`` and a column for each wanted (model, field)."""
+    return predictions.groupBy("row_id", "split_name", "label").agg(
+        *(F.max(F.when(F.col("model") == model, F.col(field))).alias(name) for name, (model, field) in wanted.items())
+    )
+
+
+@job
+def voting_ensemble(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Four classifiers on the best TF-IDF columns, their weighted majority, and the mean probability of two.
+
+    Writes ``votes`` and the fit and holdout ``accuracy`` of each model and of both votes.
+    """
+    out = open_output(spark, source, output, "voting_ensemble")
+    examples = inputs.trial_examples(spark, source)
+    data = Dataset.build(examples, inputs.best_tf_features(spark, source, examples))
+    predictions = materialize(predict_all(fit_all(VOTERS, lambda _: data), lambda _: data))
+    majority = ensembles.majority(predictions, "row_id", VOTE_WEIGHTS)
+    outputs = _one_row_each(
+        predictions,
+        p_logistic=("logistic", "p1"),
+        p_huber=("huber", "p1"),
+        svm=("svm", "prediction"),
+        bayes=("bayes", "prediction"),
+    ).join(majority.select("row_id", F.col("prediction").alias("hard_vote")), "row_id")
+    soft_vote = ensembles.blend(F.col("p_logistic"), F.col("p_huber"), F.lit(1.0))
+    votes = out.table("votes", outputs.withColumn("soft_vote", soft_vote))
+    classes = votes.withColumns({name: (F.col(f"p_{name}") > 0.5).cast("int") for name in PROBABILISTIC})
+    judged = classes.unpivot(["split_name", "label"], [*VOTERS, "hard_vote", "soft_vote"], "model", "prediction")
+    out.table("accuracy", inputs.accuracy_report(judged))
+    return votes
+
+
+@job
+def blend_from_text(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Two linear models trained from the raw fit reviews, and their best blend on the holdout reviews.
+
+    The holdout labels choose the blend's weight and nothing else. Writes ``report``: that weight,
+    the blend's accuracy and the Huber model's on its own.
+    """
+    out = open_output(spark, source, output, "blend_from_text")
+    reviews = with_split_name(read_reviews(spark, source, LABELLED_FOLDERS))
+    tokens = letter_stem_tokens(F.col("text")).alias("tokens")
+    documents = materialize(reviews.select("review_id", "split_name", "label", tokens))
+    vocabulary, examples = concurrently(
+        spark,
+        lambda: materialize(fit_vocabulary(documents.where(labelled_in("fit")), TRAINING_ONLY)),
+        lambda: Examples.of(documents.withColumnRenamed("review_id", "row_id"), labelled_in("fit")),
+    )
+    weights = weigh(documents.select("review_id", "tokens"), vocabulary)
+    cells = materialize(weights.select(F.col("review_id").alias("row_id"), "col_id", "weight"))
+    data = Dataset.build(examples, Features.sparse(cells).best_by_chi_square(examples, BLEND_COLUMNS))
+    predictions = predict_all(fit_all(PROBABILISTIC, lambda _: data), lambda _: inputs.holdout_of(data))
+    both = materialize(_one_row_each(predictions, p_logistic=("logistic", "p1"), p_huber=("huber", "p1")))
+
+    sweep = ensembles.sweep_blend(both, F.col("p_logistic"), F.col("p_huber"))
+    report = out.table("report", sweep.agg(
+        F.max(F.when(F.col("is_best"), F.col("weight"))).alias("blend_weight"),
+        F.max("accuracy").alias("blend_accuracy"),
+        F.min_by("accuracy", "weight").alias("huber_accuracy"),
+    ))
+    weight = F.lit(report.first().blend_weight)
+    return both.select(
+        F.col("row_id").alias("review_id"),
+        "label",
+        "p_logistic",
+        "p_huber",
+        weight.alias("blend_weight"),
+        ensembles.blend(F.col("p_logistic"), F.col("p_huber"), weight).alias("prediction"),
+    )

@@ -1,0 +1,97 @@
+"""The stored matrices as model inputs, and the reports that the model jobs have in common."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.frames import small_frame
+from reeltone.models.base import Model, TunedModel
+from reeltone.models.dataset import Dataset
+from reeltone.models.features import Examples, Features
+from reeltone.operators.evaluation import accuracy_by
+from reeltone.operators.matrix import one_matrix
+from reeltone.operators.splits import labelled_in
+from reeltone.schema import CUES, MODEL_MATRIX, MOVIE_CUES
+from reeltone.sources.tables import read_table
+
+# How many TF-IDF columns the comparisons and stacks keep.
+BEST_TF_COLUMNS = 80_000
+
+CUES_WITHOUT_MOVIES = tuple(cue for cue in CUES if cue not in MOVIE_CUES)
+
+
+def fit_examples(spark: SparkSession, source: str, folds: bool = False) -> Examples:
+    """All matrix rows, of which the labelled fit rows train."""
+    return Examples.of(read_table(spark, source, "matrix_rows"), labelled_in("fit"), folds)
+
+
+def trial_examples(spark: SparkSession, source: str, folds: bool = False) -> Examples:
+    """The labelled fit rows, which train, and the labelled holdout rows."""
+    rows = read_table(spark, source, "matrix_rows").where(labelled_in("fit", "holdout"))
+    return Examples.of(rows, labelled_in("fit"), folds)
+
+
+def tf_features(spark: SparkSession, source: str) -> Features:
+    return Features.sparse(read_table(spark, source, "tf_cells"))
+
+
+def best_tf_features(spark: SparkSession, source: str, examples: Examples) -> Features:
+    return tf_features(spark, source).best_by_chi_square(examples, BEST_TF_COLUMNS)
+
+
+def tw_features(spark: SparkSession, source: str, matrix: tuple[str, int] = MODEL_MATRIX) -> Features:
+    return Features.sparse(one_matrix(read_table(spark, source, "tw_cells"), *matrix))
+
+
+def cue_features(spark: SparkSession, source: str, cues: Sequence[str] = CUES) -> Features:
+    return Features.dense(read_table(spark, source, "matrix_rows"), cues)
+
+
+def tf_dataset(spark: SparkSession, source: str, folds: bool = False) -> Dataset:
+    """The whole TF-IDF matrix, of which the labelled fit rows train."""
+    return Dataset.build(fit_examples(spark, source, folds), tf_features(spark, source))
+
+
+def holdout_of(data: Dataset) -> Dataset:
+    return data.where(labelled_in("holdout"))
+
+
+def accuracy_report(predictions: DataFrame, cross_validated: Mapping[str, float | None] | None = None) -> DataFrame:
+    """``model, measured_on, accuracy``: on the fit rows, on the holdout and, where given, across folds."""
+    by_split = accuracy_by(predictions.where(labelled_in("fit", "holdout")), "model", "split_name")
+    across_folds = small_frame(
+        predictions.sparkSession,
+        [(model, "folds", accuracy) for model, accuracy in (cross_validated or {}).items()],
+        "model string, measured_on string, accuracy double",
+    )
+    return across_folds.union(by_split.select("model", "split_name", "accuracy"))
+
+
+def chosen_strengths(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
+    """``model, strength, cv_accuracy``; the last two are null for a model that was not tuned."""
+    rows = [
+        (name, model.strength, model.cv_accuracy) if isinstance(model, TunedModel) else (name, None, None)
+        for name, model in models.items()
+    ]
+    return small_frame(spark, rows, "model string, strength double, cv_accuracy double")
+
+
+def search_table(spark: SparkSession, models: Mapping[str, TunedModel]) -> DataFrame:
+    """``model, step, strength, cv_accuracy, is_best`` for every value of every model's grid."""
+    rows = [
+        (name, step, strength, model.folds.pooled_accuracy(step), step == model.folds.best_step)
+        for name, model in models.items()
+        for step, strength in enumerate(model.strengths)
+    ]
+    return small_frame(spark, rows, "model string, step int, strength double, cv_accuracy double, is_best boolean")
+
+
+def comparison_table(models: Mapping[str, Model], predictions: DataFrame) -> DataFrame:
+    """``chosen_strengths`` with each model's ``holdout_rows, correct, accuracy``."""
+    judged = accuracy_by(predictions.where(labelled_in("holdout")), "model")
+    return (
+        chosen_strengths(predictions.sparkSession, models)
+        .join(judged.select("model", F.col("labelled").alias("holdout_rows"), "correct", "accuracy"), "model", "left")
+        .fillna(0, ["holdout_rows", "correct"])
+    )

@@ -1,0 +1,119 @@
+"""Studies of the stack on the holdout: which first-layer models, second layer and columns help."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.frames import small_frame
+from reeltone.models.base import GridSearch, count_correct, even_grid
+from reeltone.models.bayes import NaiveBayes
+from reeltone.models.boosting import AdaBoost, GradientBoosting
+from reeltone.models.dataset import Dataset
+from reeltone.models.features import Examples, Features
+from reeltone.models.forest import Forest
+from reeltone.models.linear import DenseLogistic, fit_dense
+from reeltone.operators import evaluation
+from reeltone.operators.scoring_log import MODEL_OUTPUTS
+from reeltone.operators.splits import hashed_split, labelled_in
+from reeltone.plans import inputs
+from reeltone.plans.comparisons import compare
+from reeltone.plans.scoring_log import complete, stack_inputs
+from reeltone.plans.stacking import HUBER, LOGISTIC, SVM, Stack, tree_learners
+from reeltone.registry import job
+from reeltone.schema import CUES
+from reeltone.session import map_concurrently
+from reeltone.sources.outputs import open_output
+from reeltone.sources.storage import materialize
+from reeltone.sources.tables import read_table
+
+FIRST_LAYER = {
+    "lr_tf": GridSearch(LOGISTIC, even_grid(1000, 1500, 10)),
+    "lr_tw": GridSearch(LOGISTIC, even_grid(0.4, 1, 20)),
+    "svc_tf": GridSearch(SVM, even_grid(3, 5, 10)),
+    "svc_tw": GridSearch(SVM, even_grid(0.01, 0.1, 5)),
+    "mnb_tf": GridSearch(NaiveBayes("multinomial"), even_grid(0.0001, 0.001, 10)),
+    "sgd_tf": HUBER,
+    "sgd_tw": HUBER,
+    **tree_learners(40),
+}
+
+# Second layers that see the 43 stack columns, and those that see the TF-IDF columns as well.
+NARROW_LEARNERS = {"logistic": DenseLogistic(0.001), "huber": HUBER}
+WIDE_LEARNERS = {
+    "forest": Forest(100),
+    "extra_trees": Forest.extra_trees(40),
+    "tree": Forest.single_tree(),
+    "adaboost": AdaBoost(40),
+    "boosting": GradientBoosting(100),
+}
+
+STACK_COLUMNS = (*MODEL_OUTPUTS, *CUES)
+
+
+def _trial_stack(spark: SparkSession, source: str) -> tuple[Stack, Examples]:
+    examples = inputs.trial_examples(spark, source, folds=True)
+    tf = inputs.best_tf_features(spark, source, examples)
+    tw = inputs.tw_features(spark, source).max_abs_scaled(examples)
+    return Stack(read_table(spark, source, "matrix_rows"), tf, tw), examples
+
+
+@job
+def first_layer_predictions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """What eleven models trained on the fit rows predict for the fit and the holdout rows.
+
+    ``p0`` is null for the SVM and SGD models. Writes ``first_layer``, the chosen strengths, each
+    model's ``accuracy``, and the ``error_overlap`` of every pair of models on the holdout.
+    """
+    out = open_output(spark, source, output, "first_layer_predictions")
+    stack, examples = _trial_stack(spark, source)
+    predictions = stack.store_first_layer(out, examples, FIRST_LAYER)
+    out.tables(
+        accuracy=inputs.accuracy_report(predictions),
+        error_overlap=evaluation.shared_errors(predictions.where(labelled_in("holdout")), "row_id"),
+    )
+    return predictions.withColumn("p0", F.when(~F.col("model").startswith("sgd"), F.col("p0")))
+
+
+@job
+def second_layer_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The holdout accuracy of seven second layers over the eleven first-layer models. Writes ``comparison``."""
+    out = open_output(spark, source, output, "second_layer_comparison")
+    stack, examples = _trial_stack(spark, source)
+    outputs = stack.second_layer_inputs(stack.store_first_layer(out, examples, FIRST_LAYER), MODEL_OUTPUTS)
+    narrow, wide = map_concurrently(spark, lambda one: Dataset.build(examples, one), [outputs, outputs.beside(stack.tf)])
+    results = compare(NARROW_LEARNERS | WIDE_LEARNERS, lambda name: narrow if name in NARROW_LEARNERS else wide)
+    return out.table("comparison", results.drop("strength", "cv_accuracy").withColumnRenamed("model", "learner"))
+
+
+def _refit_on_subsets(spark: SparkSession, source: str, cost: float, subsets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``model, objective, holdout_docs, accuracy`` of a logistic second layer per named set of logged columns."""
+    documents = complete(stack_inputs(spark, source)).where(F.col("label").isNotNull())
+    rows = materialize(documents.withColumn("split_name", hashed_split("doc_id")).withColumnRenamed("doc_id", "row_id"))
+    examples = Examples.of(rows, labelled_in("fit"))
+    results = []
+    if examples.has_both_classes:
+        data = Dataset.build(examples, Features.dense(rows, STACK_COLUMNS))
+        learners = [DenseLogistic(cost, tuple(map(STACK_COLUMNS.index, names))) for names in subsets.values()]
+        models = fit_dense(data, [(learner, None) for learner in learners])
+        n_docs, correct = count_correct(models, inputs.holdout_of(data))
+        results = [
+            (name, model.objective, n_docs, right / n_docs if n_docs else None)
+            for name, model, right in zip(subsets, models, correct)
+        ]
+    return small_frame(spark, results, "model string, objective double, holdout_docs bigint, accuracy double")
+
+
+@job
+def stack_column_ablation(spark: SparkSession, source: str) -> DataFrame:
+    """How the logistic second layer over the scoring log fares without each of its 43 columns."""
+    subsets = {dropped: [name for name in STACK_COLUMNS if name != dropped] for dropped in ("none", *STACK_COLUMNS)}
+    return _refit_on_subsets(spark, source, 0.001, subsets).withColumnRenamed("model", "dropped")
+
+
+@job
+def stack_column_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """How that second layer fares on its first column and one other: the start of a forward selection."""
+    first, *others = STACK_COLUMNS
+    subsets = {added: [first, added] for added in others}
+    return _refit_on_subsets(spark, source, 0.01, subsets).withColumnRenamed("model", "added")

@@ -1,0 +1,209 @@
+"""The two-layer classifier that makes the submissions.
+
+The first layer is a set of models on the TF-IDF and the TW-IDF matrix, named with the suffix ``_tf``
+or ``_tw``. Their outputs and the cues are the inputs of the second layer.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.models.base import GridSearch, Learner, Model, even_grid, fit_all, log_grid, predict_all
+from reeltone.models.bayes import NaiveBayes
+from reeltone.models.boosting import AdaBoost
+from reeltone.models.dataset import Dataset
+from reeltone.models.features import Examples, Features
+from reeltone.models.forest import Forest
+from reeltone.models.linear import DenseLogistic, LinearClassifier
+from reeltone.models.sgd import SgdClassifier
+from reeltone.operators import evaluation
+from reeltone.operators.scoring_log import pivot_outputs
+from reeltone.operators.splits import labelled_in, stacking_layers
+from reeltone.plans import inputs
+from reeltone.registry import job
+from reeltone.schema import CUES, GRADE_CUES
+from reeltone.session import concurrently, map_concurrently
+from reeltone.sources.line_files import submission_lines, write_submission
+from reeltone.sources.outputs import OutputFolder, open_output
+from reeltone.sources.tables import read_table
+
+LOGISTIC = LinearClassifier("logistic", "l2")
+SVM = LinearClassifier("squared_hinge", "l2")
+HUBER = SgdClassifier("modified_huber")
+
+
+def tree_learners(size: int) -> dict[str, Learner]:
+    """Extra trees and AdaBoost stumps, ``size`` of each, on both matrices."""
+    return {
+        "trees_tf": Forest.extra_trees(size),
+        "trees_tw": Forest.extra_trees(size),
+        "ada_tf": AdaBoost(size),
+        "ada_tw": AdaBoost(size),
+    }
+
+
+SEARCHES = {
+    "lr_tf": GridSearch(LOGISTIC, even_grid(1000, 1500, 10)),
+    "lr_tw": GridSearch(LOGISTIC, log_grid(1, 100, 20)),
+    "sgd_tw": GridSearch(HUBER, log_grid(0.00001, 1, 15), k=10),
+    "svc_tw": GridSearch(SVM, log_grid(0.001, 1, 30)),
+    "mnb_tf": GridSearch(NaiveBayes("multinomial"), log_grid(0.0001, 10, 80)),
+    "bnb_tw": GridSearch(NaiveBayes("bernoulli"), log_grid(0.01, 10_000, 80)),
+}
+
+# The stack whose two layers train on the same rows.
+FIRST_LAYER = {name: search for name, search in SEARCHES.items() if name != "lr_tw"} | tree_learners(300)
+SECOND_LAYER = GridSearch(DenseLogistic(), even_grid(0.001, 0.6, 15))
+
+# The stack whose second layer trains on rows of its own.
+SPLIT_FIRST_LAYER = {
+    "lr_tf": GridSearch(LOGISTIC, log_grid(100, 100_000, 20)),
+    "sgd_tw": SgdClassifier("modified_huber", 0.0016681005372000592),
+    "svc_tw": GridSearch(SVM, log_grid(0.001, 1, 20)),
+    "mnb_tf": GridSearch(NaiveBayes("multinomial"), log_grid(0.0001, 10, 50)),
+    "bnb_tw": GridSearch(NaiveBayes("bernoulli"), log_grid(0.1, 10_000, 50)),
+    **tree_learners(50),
+}
+SPLIT_SECOND_LAYER = {"logistic": GridSearch(DenseLogistic(), log_grid(0.01, 100, 30)), "forest": Forest(1000)}
+
+# What either first layer hands on: a model's class, or with ``_p0`` its probability of class 0.
+OUTPUTS = (
+    "lr_tf_p0", "sgd_tw", "svc_tw", "mnb_tf", "mnb_tf_p0", "bnb_tw", "bnb_tw_p0",
+    "trees_tf", "trees_tf_p0", "trees_tw", "trees_tw_p0", "ada_tf", "ada_tf_p0", "ada_tw", "ada_tw_p0",
+)
+
+
+@dataclass(frozen=True)
+class Stack:
+    """The ``cues`` of every row, and the first layer's inputs on either matrix."""
+
+    cues: DataFrame
+    tf: Features
+    tw: Features
+
+    @classmethod
+    def for_submission(cls, cues: DataFrame, tf: Features, tw: Features, examples: Examples) -> "Stack":
+        """The best columns among TF-IDF and the two grade flags, and the scaled TW-IDF columns."""
+        words = tf.beside(Features.dense(cues, GRADE_CUES)).best_by_chi_square(examples, inputs.BEST_TF_COLUMNS)
+        return cls(cues, words, tw.max_abs_scaled(examples))
+
+    def train_first_layer(
+        self, examples: Examples, learners: Mapping[str, Learner]
+    ) -> tuple[dict[str, Model], DataFrame]:
+        """The fitted models, and their ``prediction`` and ``p0`` for every row of ``examples``."""
+        tf, tw = map_concurrently(self.cues.sparkSession, lambda one: Dataset.build(examples, one), [self.tf, self.tw])
+
+        def data(name: str) -> Dataset:
+            return tf if name.endswith("_tf") else tw
+
+        models = fit_all(learners, data)
+        return models, predict_all(models, data).select(
+            "row_id", "model", "split_name", "label", "prediction", (1 - F.col("p1")).alias("p0")
+        )
+
+    def store_first_layer(self, out: OutputFolder, examples: Examples, learners: Mapping[str, Learner]) -> DataFrame:
+        """Write the chosen ``first_layer_strengths`` and the layer's predictions, ``first_layer``."""
+
+        def train() -> DataFrame:
+            models, predictions = self.train_first_layer(examples, learners)
+            out.table("first_layer_strengths", inputs.chosen_strengths(out.spark, models))
+            return predictions
+
+        return out.stage("first_layer", train)
+
+    def second_layer_inputs(self, predictions: DataFrame, outputs: Sequence[str]) -> Features:
+        """The named first-layer outputs followed by the unscaled cues."""
+        rows = pivot_outputs(predictions, "row_id", outputs).join(self.cues, "row_id")
+        return Features.dense(rows, [*outputs, *CUES])
+
+
+def _test_rows(data: Dataset) -> Dataset:
+    return data.where(F.col("split_name") == "test")
+
+
+def _stored_stack(spark: SparkSession, source: str, folds: bool) -> tuple[Stack, Examples]:
+    rows = read_table(spark, source, "matrix_rows")
+    examples = Examples.of(rows, labelled_in("fit", "holdout"), folds)
+    tf, tw = inputs.tf_features(spark, source), inputs.tw_features(spark, source)
+    return Stack.for_submission(rows, tf, tw, examples), examples
+
+
+def submit(out: OutputFolder, stack: Stack, examples: Examples) -> DataFrame:
+    """Train both layers on the training rows and write the test rows' ``submission``.
+
+    Returns ``row_id, p1, prediction, line_no, line``.
+    """
+
+    def train_second_layer() -> DataFrame:
+        first_layer = stack.store_first_layer(out, examples, FIRST_LAYER)
+        data = Dataset.build(examples, stack.second_layer_inputs(first_layer, OUTPUTS))
+        model = SECOND_LAYER.fit(data)
+        out.table("second_layer_strengths", inputs.chosen_strengths(out.spark, {"logistic": model}))
+        return model.predict(_test_rows(data)).select("row_id", "p1", "prediction")
+
+    lines = submission_lines(out.stage("second_layer", train_second_layer), "row_id")
+    write_submission(out, "submission", lines)
+    return lines
+
+
+@job
+def first_layer_tuning(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The cross-validated accuracy of the stack's linear and Bayes models at every value of their grids.
+
+    Each model is refitted with its best value, and its ``predictions`` for all rows are written.
+    """
+    out = open_output(spark, source, output, "first_layer_tuning")
+    stack, examples = _stored_stack(spark, source, folds=True)
+    models, predictions = stack.train_first_layer(examples, SEARCHES)
+    out.table("predictions", predictions)
+    return inputs.search_table(spark, models)
+
+
+@job
+def stacked_submission(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Classify the test rows with nine first-layer models under a logistic regression.
+
+    Both layers train on all labelled fit and holdout rows. Writes each layer's predictions and chosen
+    strengths, and the text file ``submission``.
+    """
+    out = open_output(spark, source, output, "stacked_submission")
+    return submit(out, *_stored_stack(spark, source, folds=True)).select("row_id", "p1", "prediction")
+
+
+@job
+def stacked_submission_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Classify the test rows with second layers trained on a fifth of the rows that the first never saw.
+
+    Writes each layer's predictions and chosen strengths, a submission for the logistic regression and
+    one for the forest, and their ``agreement``, ``positive_rates`` and first ``disagreements``.
+    """
+    out = open_output(spark, source, output, "stacked_submission_holdout")
+    stack, _ = _stored_stack(spark, source, folds=False)
+    rows = read_table(spark, source, "matrix_rows")
+    rows = rows.join(stacking_layers(rows).select("row_id", "layer"), "row_id", "left")
+    first, second = map_concurrently(spark, lambda n: Examples.of(rows, F.col("layer") == n, folds=True), (1, 2))
+
+    def train_second_layer() -> DataFrame:
+        narrow = stack.second_layer_inputs(stack.store_first_layer(out, first, SPLIT_FIRST_LAYER), OUTPUTS)
+        features = {"logistic": narrow, "forest": narrow.beside(stack.tf)}
+        data = dict(zip(features, map_concurrently(spark, lambda one: Dataset.build(second, one), features.values())))
+        models = fit_all(SPLIT_SECOND_LAYER, data.get)
+        out.table("second_layer_strengths", inputs.chosen_strengths(spark, models))
+        return predict_all(models, lambda name: _test_rows(data[name])).select("row_id", "model", "prediction")
+
+    predictions = out.stage("second_layer", train_second_layer)
+    lines = submission_lines(predictions, "row_id", ("model",))
+    concurrently(
+        spark,
+        lambda: write_submission(out, "submission_logistic", lines.where(F.col("model") == "logistic")),
+        lambda: write_submission(out, "submission_forest", lines.where(F.col("model") == "forest")),
+        lambda: out.tables(
+            agreement=evaluation.agreement(predictions, "row_id"),
+            positive_rates=predictions.groupBy("model").agg(F.avg("prediction").alias("positive_rate")),
+            disagreements=evaluation.disagreements(predictions, "row_id", "logistic", "forest"),
+        ),
+    )
+    classes = pivot_outputs(predictions, "row_id", list(SPLIT_SECOND_LAYER))
+    return classes.withColumnsRenamed({name: f"{name}_prediction" for name in SPLIT_SECOND_LAYER})

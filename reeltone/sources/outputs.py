@@ -23,6 +23,10 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether this piece is finished."""
+        return storage.exists(self.spark, self.path(name))
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, with one subfolder per value of ``partition_by``, and read it back."""
         storage.publish(self.spark, self.path(name), frame.write.partitionBy(*partition_by).parquet)
@@ -49,19 +53,21 @@ class OutputFolder:
         return self.path(name)
 
 
-def open_output(spark: SparkSession, source: str, location: str | None, job: str) -> OutputFolder:
+def open_output(
+    spark: SparkSession, source: str, location: str | None, job: str, settings: object = None
+) -> OutputFolder:
     """Claim ``location`` for a run of ``job`` on ``source``; without one, use scratch space.
 
-    The location must be new, empty, or left by the same job on the same input files. In the last
-    case the run goes on where the earlier one stopped. Anything else is refused, so results of
-    different inputs are never mixed and nobody's files are replaced.
+    The location must be new, empty, or left by the same job with the same input files and
+    ``settings``. In the last case the run goes on where the earlier one stopped. Anything else is
+    refused, so results of different inputs are never mixed and nobody's files are replaced.
     """
     if location is None:
         return OutputFolder(spark, storage.scratch_path(spark, job))
     location = str(location).rstrip("/")
     if f"{storage.as_uri(spark, location)}/".startswith(f"{storage.as_uri(spark, source)}/"):
         raise ValueError("the output location must lie outside the input folder")
-    owner = f"{_OWNER_PREFIX}{job}-{_fingerprint(spark, source)}"
+    owner = f"{_OWNER_PREFIX}{job}-{_fingerprint(spark, source, settings)}"
     present = storage.child_names(spark, location)
     if not present:
         storage.write_bytes(spark, f"{location}/{owner}", b"")
@@ -70,8 +76,8 @@ def open_output(spark: SparkSession, source: str, location: str | None, job: str
     return OutputFolder(spark, location)
 
 
-def _fingerprint(spark: SparkSession, source: str) -> str:
+def _fingerprint(spark: SparkSession, source: str, settings: object) -> str:
     """A digest of the names, sizes and times of the input files; their contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((*summary, settings)).encode()).hexdigest()[:16]
