@@ -2,27 +2,39 @@
 
 import functools
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class TooLargeError(ValueError):
     """Something that has to fit in one process's memory exceeds its limit."""
 
 
-def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_if_small(frame: DataFrame, limit: int) -> pa.Table | None:
+    """All rows of ``frame``, or None if it has more than ``limit``."""
+    rows = frame.limit(limit + 1).toArrow()
+    return rows if len(rows) <= limit else None
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> pa.Table:
     """All rows of ``frame``; more than ``limit`` is an error and never a truncated result."""
-    rows = frame.take(limit + 1)
-    if len(rows) > limit:
+    rows = collect_if_small(frame, limit)
+    if rows is None:
         raise TooLargeError(f"more than {limit:,} {what}")
     return rows
 
 
+def as_tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -43,3 +55,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def columns_except(frame: DataFrame, *names: str) -> list[str]:
     """The columns of ``frame`` other than ``names``, in their order."""
     return [name for name in frame.columns if name not in names]
+
+
+def with_fields(frame: DataFrame, added: str) -> StructType:
+    """The schema of ``frame`` followed by the fields that ``added`` declares."""
+    return StructType([*frame.schema.toNullable(), *StructType.fromDDL(added)])

@@ -9,6 +9,16 @@ from reeltone.functions import text as T
 from reeltone.functions.stemming import porter2_stems, porter_stems
 
 
+def raw_tokens(text: Column) -> Column:
+    """The tokens of the lower-cased text, markup included."""
+    return T.word_tokens(F.lower(text))
+
+
+def normalised_tokens(text: Column) -> Column:
+    """The tokens of the normalised text."""
+    return T.word_tokens(T.normalised(text))
+
+
 def content_words(text: Column, stop_words: Sequence[str]) -> Column:
     """The words of the normalised text without ASCII punctuation and stop words."""
     return T.without(T.bare_words(T.normalised(text)), stop_words)
@@ -16,20 +26,19 @@ def content_words(text: Column, stop_words: Sequence[str]) -> Column:
 
 def stemmed_tokens(text: Column) -> Column:
     """The tokens of the normalised text after stemming its words with their punctuation attached."""
-    return T.alphanumeric_tokens(T.joined(porter_stems(T.words(T.normalised(text)))))
+    return T.alphanumeric_tokens(porter_stems(T.normalised(text)))
 
 
 def stemmed_content_tokens(text: Column, stop_words: Sequence[str]) -> Column:
     """The tokens among the stems of ``content_words``."""
-    return T.alphanumeric_tokens(T.joined(porter_stems(content_words(text, stop_words))))
+    return T.alphanumeric_tokens(porter_stems(T.without_punctuation(T.normalised(text)), stop_words))
 
 
 def letter_stem_tokens(text: Column) -> Column:
     """The Porter2 stems, of two letters or more, of the ASCII words in the visible text."""
-    return F.filter(porter2_stems(T.letter_words(T.visible_text(text))), lambda stem: F.length(stem) > 1)
+    return T.alphanumeric_tokens(porter2_stems(T.letters_only(T.visible_text(text))))
 
 
 def graph_words(text: Column, stop_words: Sequence[str]) -> Column:
     """The words for a graph of words: stop words go and stems are taken before punctuation is cut."""
-    expanded = T.replace_in_order(F.lower(text), T.GRAPH_CONTRACTIONS)
-    return T.bare_words(T.joined(porter_stems(T.without(T.words(expanded), stop_words))))
+    return T.bare_words(porter_stems(T.replace_in_order(F.lower(text), T.GRAPH_CONTRACTIONS), stop_words))

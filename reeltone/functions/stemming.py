@@ -1,14 +1,15 @@
-"""Stemming arrays of words.
+"""Stemming the words of a text.
 
-Each Arrow batch is dictionary-encoded, so Python sees a word once per batch, and a bounded cache
-carries stems from batch to batch. Joining a word-to-stem table instead would shuffle every token of
-the corpus twice, with the commonest words as hot keys.
+Each Arrow batch is split into words and dictionary-encoded, so Python sees a word once per batch, and
+a bounded cache carries stems from batch to batch. Joining a word-to-stem table instead would shuffle
+every token of the corpus twice, with the commonest words as hot keys.
 """
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +17,36 @@ from reeltone.functions import porter, porter2
 from reeltone.session import ship_package
 
 _CACHED_WORDS = 2**18
+# Unicode white space other than the blank, in the syntax of Arrow's regular expressions.
+_OTHER_SPACE = r"[\t-\r\x{85}]|[^\P{Z} ]"
 
 
 @functools.cache
 def _cached(stem: Callable[[str], str]) -> Callable[[str], str]:
-    return functools.lru_cache(_CACHED_WORDS)(stem)
+    return functools.lru_cache(_CACHED_WORDS)(lambda word: f"{stem(word)} ")
 
 
-def _stemmed(words: Column, stem: Callable[[str], str]) -> Column:
+def _stemmed(text: Column, stem: Callable[[str], str], stop_words: Collection[str]) -> Column:
     ship_package(SparkSession.active())
+    dropped = {"", *stop_words}
 
-    @F.arrow_udf("array<string>")
-    def stems(lists: pa.Array) -> pa.Array:
-        encoded = lists.values.dictionary_encode()
-        distinct = pa.array(map(_cached(stem), encoded.dictionary.to_pylist()), lists.type.value_type)
-        return pa.ListArray.from_arrays(lists.offsets, distinct.take(encoded.indices))
+    @F.arrow_udf("string")
+    def stems(texts: pa.Array) -> pa.Array:
+        words = pc.split_pattern(pc.replace_substring_regex(texts, _OTHER_SPACE, " "), " ")
+        encoded, stem_and_blank = words.values.dictionary_encode(), _cached(stem)
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        pieces = pa.array(["" if word in dropped else stem_and_blank(word) for word in distinct], texts.type)
+        lists = pa.ListArray.from_arrays(words.offsets, pieces.take(encoded.indices))
+        return pc.ascii_rtrim(pc.binary_join(lists, pa.scalar("", texts.type)), " ")
 
-    return stems(words)
+    return stems(text)
 
 
-def porter_stems(words: Column) -> Column:
-    """The 1980 Porter stem of each lower-case word; a null array counts as empty."""
-    return _stemmed(words, porter.stem)
+def porter_stems(text: Column, stop_words: Collection[str] = ()) -> Column:
+    """The 1980 Porter stems of a lower-case text's words, except ``stop_words``, joined by blanks."""
+    return _stemmed(text, porter.stem, stop_words)
 
 
-def porter2_stems(words: Column) -> Column:
-    """The Porter2 stem of each word of lower-case ASCII letters; a null array counts as empty."""
-    return _stemmed(words, porter2.stem)
+def porter2_stems(text: Column) -> Column:
+    """The Porter2 stems of words of lower-case ASCII letters, joined by blanks."""
+    return _stemmed(text, porter2.stem, ())

@@ -94,9 +94,14 @@ def bare_words(text: Column) -> Column:
     return matches(text, rf"[^{SPACE}\p{{Punct}}]+")
 
 
-def letter_words(text: Column) -> Column:
-    """The runs of ASCII letters, in lower case."""
-    return F.transform(matches(text, "[A-Za-z]+"), F.lower)
+def without_punctuation(text: Column) -> Column:
+    """Turn each of the 32 ASCII punctuation characters into a blank."""
+    return F.regexp_replace(text, r"\p{Punct}", " ")
+
+
+def letters_only(text: Column) -> Column:
+    """The runs of ASCII letters, in lower case and joined by blanks."""
+    return F.lower(joined(matches(text, "[A-Za-z]+")))
 
 
 def word_tokens(text: Column) -> Column:
@@ -121,18 +126,3 @@ def without(tokens: Column, unwanted: Sequence[str]) -> Column:
 
 def joined(tokens: Column) -> Column:
     return F.concat_ws(" ", tokens)
-
-
-def sliding(tokens: Column, length: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` applied to every ``length`` consecutive tokens."""
-
-    def over(bound: Column) -> Column:
-        starts = F.slice(bound, 1, F.greatest(F.size(bound) - length + 1, F.lit(0)))
-        return F.transform(starts, lambda first, at: combine(first, *(bound[at + k] for k in range(1, length))))
-
-    return bind(tokens, over)
-
-
-def ngrams(tokens: Column, length: int) -> Column:
-    """Every ``length`` consecutive tokens, joined by blanks."""
-    return tokens if length == 1 else sliding(tokens, length, lambda *parts: F.concat_ws(" ", *parts))

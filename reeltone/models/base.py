@@ -1,44 +1,26 @@
-"""What all classifiers have in common: fitting, predicting, cross-validation and grid search."""
+"""What all classifiers have in common: fitting, scoring, cross-validation and grid search."""
 
 import dataclasses
-import functools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reeltone.frames import union_all
 from reeltone.models.blocks import Block, sigmoid
 from reeltone.models.dataset import Dataset
-from reeltone.session import map_concurrently
 
 
 class Model:
     """A fitted classifier. A subclass gives ``score``, which is positive for class 1."""
 
-    has_probability = True
-
     def score(self, block: Block) -> np.ndarray:
         raise NotImplementedError
 
-    def probability(self, scores: np.ndarray) -> np.ndarray:
-        """The probability of class 1; by default the scores are log odds."""
+    def probability(self, scores: np.ndarray) -> np.ndarray | None:
+        """The probability of class 1, if the model has one; by default the scores are log odds."""
         return sigmoid(scores)
 
-    def predict(self, data: Dataset) -> DataFrame:
-        """``row_id, split_name, label, score, p1, prediction``; ``p1`` is null if the model has none."""
-        scored = data.score(self._score_and_probability, ["score", "p1"])
-        if self.has_probability:
-            return scored.withColumn("prediction", (F.col("p1") > 0.5).cast("int"))
-        return scored.withColumns({"p1": F.lit(None).cast("double"), "prediction": (F.col("score") > 0).cast("int")})
-
-    def _score_and_probability(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        scores = self.score(block)
-        return scores, self.probability(scores)
-
 
 class Learner(Protocol):
     def fit(self, data: Dataset) -> Model:
@@ -84,20 +66,7 @@ def judge_folds(data: Dataset, k: int, held_out_scores: Callable[[Block, int], n
         right = [((score(part, fold) > 0) == (part.signs[:, None] > 0)).sum(axis=0) for fold, part in enumerate(parts)]
         return np.column_stack(right), np.array([len(part) for part in parts])
 
-    with data.passes() as passes:
-        return FoldScores(*passes.sum(count, held_out_scores))
-
-
-def _all_scores(models: Sequence[Model], block: Block) -> list[np.ndarray]:
-    return [model.score(block) for model in models]
-
-
-def count_correct(models: Sequence[Model], data: Dataset) -> tuple[int, list[int]]:
-    """The number of labelled rows, and how many of them each model predicts right; in one scan."""
-    names = [f"score_{place}" for place in range(len(models))]
-    counts = ["count(label)", *(f"count_if(({name} > 0) = (label = 1))" for name in names)]
-    n_rows, *correct = data.score(functools.partial(_all_scores, models), names).selectExpr(*counts).first()
-    return n_rows, correct
+    return FoldScores(*data.training.once().sum(count, held_out_scores))
 
 
 @dataclass(frozen=True)
@@ -119,8 +88,8 @@ class TunedModel(Model):
     def score(self, block: Block) -> np.ndarray:
         return self.model.score(block)
 
-    def predict(self, data: Dataset) -> DataFrame:
-        return self.model.predict(data)
+    def probability(self, scores: np.ndarray) -> np.ndarray | None:
+        return self.model.probability(scores)
 
 
 @dataclass(frozen=True)
@@ -131,10 +100,13 @@ class GridSearch:
     strengths: Sequence[float]
     k: int = 3
 
+    def candidate(self, step: int) -> TunableLearner:
+        return dataclasses.replace(self.learner, strength=self.strengths[step])
+
     def fit(self, data: Dataset) -> TunedModel:
-        folds = self.learner.cross_validate(data, self.strengths, self.k)
-        best = dataclasses.replace(self.learner, strength=self.strengths[folds.best_step])
-        return TunedModel(best.fit(data), self.strengths, folds)
+        with data.training.kept():
+            folds = self.learner.cross_validate(data, self.strengths, self.k)
+            return TunedModel(self.candidate(folds.best_step).fit(data), self.strengths, folds)
 
 
 def log_grid(first: float, last: float, count: int) -> tuple[float, ...]:
@@ -143,14 +115,3 @@ def log_grid(first: float, last: float, count: int) -> tuple[float, ...]:
 
 def even_grid(first: float, last: float, count: int) -> tuple[float, ...]:
     return tuple(np.linspace(first, last, count).tolist())
-
-
-def fit_all(learners: Mapping[str, Learner], inputs: Callable[[str], Dataset]) -> dict[str, Model]:
-    """Fit each named learner on ``inputs(name)``, all side by side."""
-    spark = inputs(next(iter(learners))).spark
-    return dict(zip(learners, map_concurrently(spark, lambda name: learners[name].fit(inputs(name)), learners)))
-
-
-def predict_all(models: Mapping[str, Model], inputs: Callable[[str], Dataset]) -> DataFrame:
-    """Each named model's predictions for ``inputs(name)``, with the name in the column ``model``."""
-    return union_all(model.predict(inputs(name)).withColumn("model", F.lit(name)) for name, model in models.items())

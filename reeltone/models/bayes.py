@@ -1,4 +1,4 @@
-"""Naive Bayes on a sparse matrix. One aggregation gives the sums for every smoothing and every fold."""
+"""Naive Bayes on a sparse matrix. One pass gives the sums for every smoothing and every fold."""
 
 import dataclasses
 import functools
@@ -59,11 +59,11 @@ class BayesModel(Model):
 
     def class_scores(self, data: Dataset) -> DataFrame:
         """``row_id, split_name, label``, the joint log likelihoods ``score_0, score_1``, and ``prediction``."""
-        scored = data.score(self._both_scores, ["score_0", "score_1"])
+        scored = data.score(self._both_scores, "score_0 double, score_1 double")
         return scored.withColumn("prediction", (F.col("score_1") > F.col("score_0")).cast("int"))
 
-    def _both_scores(self, block: Block) -> list[np.ndarray]:
-        return [scorer(block)[:, 0] for scorer in self.classes]
+    def _both_scores(self, block: Block) -> list[dict]:
+        return [{f"score_{label}": scorer(block)[:, 0] for label, scorer in enumerate(self.classes)}]
 
 
 def _held_out_odds(models: Sequence[BayesModel], block: Block, fold: int) -> np.ndarray:
@@ -96,15 +96,16 @@ class NaiveBayes:
         return BayesModel(tuple(_ClassScorer.of(self._on_presence, row[:-1], row[-1], n_rows, smoothings) for row in sums))
 
     def _sums(self, data: Dataset, k: int | None) -> np.ndarray:
-        """Sums by fold, class and column. An extra last column, 1 in every row, counts the rows."""
-        one = F.struct(F.lit(data.n_columns).alias("column"), F.lit(1.0).alias("value"))
-        fold = F.col(f"fold_{k}") if k else F.lit(0)
-        cells = data.table.where("trains").select(fold.alias("fold"), "label", F.inline(F.array_append("cells", one)))
-        amount = (F.col("value") > 0).cast("double") if self._on_presence else F.col("value")
-        found = cells.groupBy("fold", "label", "column").agg(F.sum(amount), F.min(amount)).toArrow()
-        *place, total, lowest = (column.to_numpy() for column in found.columns)
-        if (lowest < 0).any():
+        """Sums by fold, class and column. An extra last column counts the rows."""
+        sums, n_negative = data.training.once().sum(self._sum_block, k)
+        if n_negative:
             raise ValueError("multinomial naive Bayes needs weights of at least 0")
-        sums = np.zeros((k or 1, 2, data.n_columns + 1))
-        sums[tuple(place)] = total
         return sums
+
+    def _sum_block(self, block: Block, k: int | None) -> tuple[np.ndarray, int]:
+        amounts = block.values > 0 if self._on_presence else block.values
+        sums = np.zeros((k or 1, 2, block.n_columns + 1))
+        firsts = (2 * (block.folds[k] if k else 0) + (block.signs > 0)) * sums.shape[2]
+        np.add.at(sums.ravel(), firsts[block.rows] + block.columns, amounts.astype(float))
+        np.add.at(sums.ravel(), firsts + block.n_columns, 1.0)
+        return sums, np.count_nonzero(amounts < 0)

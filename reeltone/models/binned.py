@@ -18,10 +18,10 @@ _CODE_BITS = 1 + 8 + FRACTION_BITS
 _CODE_OFFSET = 2 ** (_CODE_BITS - 1)
 
 
-def encode(values: np.ndarray, fraction_bits: int = FRACTION_BITS) -> np.ndarray:
-    """Cut values towards 0 after ``fraction_bits`` bits."""
+def encode(values: np.ndarray) -> np.ndarray:
+    """Cut values towards 0 after ``FRACTION_BITS`` bits."""
     magnitudes = np.minimum(np.abs(values), np.finfo(np.float32).max).astype(np.float32).view(np.int32)
-    codes = magnitudes >> (23 - fraction_bits) << (FRACTION_BITS - fraction_bits)
+    codes = magnitudes >> (23 - FRACTION_BITS)
     return np.where(values < 0, -codes, codes).astype(np.int16)
 
 
@@ -44,11 +44,6 @@ def leaves_zero(codes: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (codes > thresholds) == (thresholds >= 0)
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """The places where a new value begins in a sorted array of non-negative numbers."""
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
-
-
 @dataclass(frozen=True)
 class BinnedBlock:
     """The non-zero cells of a block, sorted by column; those of column c begin at ``starts[c]``."""
@@ -60,8 +55,8 @@ class BinnedBlock:
     codes: np.ndarray
 
     @classmethod
-    def of(cls, block: Block, fraction_bits: int = FRACTION_BITS) -> "BinnedBlock":
-        codes = encode(block.values, fraction_bits)
+    def of(cls, block: Block) -> "BinnedBlock":
+        codes = encode(block.values)
         cells = np.argsort(block.columns, kind="stable")
         cells = cells[codes[cells] != 0]
         starts = np.searchsorted(block.columns[cells], np.arange(block.n_columns + 1)).astype(np.int32)
@@ -70,8 +65,12 @@ class BinnedBlock:
     def __len__(self) -> int:
         return len(self.row_ids)
 
+    @property
+    def n_columns(self) -> int:
+        return len(self.starts) - 1
+
     def cells_in(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every cell of the listed columns: its column's place in the list, its row and its code."""
         lengths = self.starts[columns + 1] - self.starts[columns]
         cells = ranges(self.starts[columns], lengths)
-        return np.repeat(np.arange(len(columns)), lengths), self.rows[cells], self.codes[cells]
+        return np.repeat(np.arange(len(columns)), lengths), self.rows.take(cells), self.codes.take(cells)

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -13,6 +12,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """The places where a new value begins in a sorted array."""
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_new)
+
+
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 
@@ -32,24 +38,6 @@ class Block:
     values: np.ndarray
     n_columns: int
 
-    @classmethod
-    def from_batch(cls, batch: pa.RecordBatch, n_columns: int) -> "Block":
-        """The block for a batch of a dataset's table."""
-        cells = batch["cells"].flatten()
-        return cls(
-            row_ids=batch["row_id"].to_numpy(),
-            signs=2.0 * batch["label"].fill_null(0).to_numpy() - 1,
-            folds={
-                int(name.removeprefix("fold_")): batch[name].fill_null(-1).to_numpy()
-                for name in batch.schema.names
-                if name.startswith("fold_")
-            },
-            rows=batch["cells"].value_parent_indices().to_numpy().astype(np.int32),
-            columns=cells.field("column").to_numpy(),
-            values=cells.field("value").to_numpy(),
-            n_columns=n_columns,
-        )
-
     def __len__(self) -> int:
         return len(self.row_ids)
 

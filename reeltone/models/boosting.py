@@ -4,23 +4,17 @@ Each stump takes one pass. Partitions sum the first and second derivatives of th
 value, the sums are added up in a tree, and the best cut over all columns is read off them.
 """
 
-import functools
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
 
-from reeltone.frames import TooLargeError
-from reeltone.models import binned
 from reeltone.models.base import Model
-from reeltone.models.binned import BinnedBlock
-from reeltone.models.blocks import Block, sigmoid
+from reeltone.models.binned import BinnedBlock, leaves_zero
+from reeltone.models.blocks import Block, ranges, sigmoid
 from reeltone.models.dataset import Dataset
 
-# The most (column, value) bins that a pass sums up.
-MAX_BINS = 2**24
-
-_FRACTION_BITS = 3
+# Beyond one bin each, the columns share this many in proportion to their numbers of cells.
+_SHARED_BINS = 2**16
 
 
 @dataclass(frozen=True)
@@ -33,11 +27,11 @@ class StumpsModel(Model):
     lifts: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     def score(self, block: Block) -> np.ndarray:
-        return self.log_odds(BinnedBlock.of(block, _FRACTION_BITS))
+        return self.log_odds(BinnedBlock.of(block))
 
     def log_odds(self, block: BinnedBlock) -> np.ndarray:
         stumps, rows, codes = block.cells_in(self.columns)
-        lifts = self.lifts[stumps] * binned.leaves_zero(codes, self.thresholds[stumps])
+        lifts = self.lifts[stumps] * leaves_zero(codes, self.thresholds[stumps])
         return self.base + np.bincount(rows, lifts, len(block))
 
     def with_stump(self, column: int, threshold: int, at_zero: float, otherwise: float) -> "StumpsModel":
@@ -49,19 +43,55 @@ class StumpsModel(Model):
         )
 
 
-def _cell_keys(block: BinnedBlock) -> np.ndarray:
-    return binned.bin_keys(np.repeat(np.arange(len(block.starts) - 1), np.diff(block.starts)), block.codes)
+def _sides(block: BinnedBlock) -> np.ndarray:
+    """For each cell of column c, 2c if it is positive and 2c + 1 if it is negative."""
+    return 2 * np.repeat(np.arange(block.n_columns), np.diff(block.starts)) + (block.codes < 0)
+
+
+def _measure_sides(block: Block, _) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each side's number of cells, and its smallest and largest magnitude."""
+    coded = BinnedBlock.of(block)
+    sides, n_sides = _sides(coded), 2 * block.n_columns
+    smallest, largest = np.full(n_sides, np.iinfo(np.int16).max, np.int16), np.zeros(n_sides, np.int16)
+    np.minimum.at(smallest, sides, np.abs(coded.codes))
+    np.maximum.at(largest, sides, np.abs(coded.codes))
+    return np.bincount(sides, minlength=n_sides), smallest, largest
+
+
+def _merge_measures(one: tuple, other: tuple) -> tuple:
+    return one[0] + other[0], np.minimum(one[1], other[1]), np.maximum(one[2], other[2])
+
+
+@dataclass(frozen=True)
+class _Bins:
+    """Side s has ``counts[s]`` bins of ``widths[s]`` codes each, starting at magnitude ``smallest[s]``."""
+
+    counts: np.ndarray
+    smallest: np.ndarray
+    widths: np.ndarray
 
+    @classmethod
+    def of(cls, data: Dataset) -> "_Bins":
+        n_cells, smallest, largest = data.training.once().sum(_measure_sides, combine=_merge_measures)
+        n_codes = np.maximum(largest - smallest + 1, 0)
+        allowed = 1 + np.floor(n_cells * (_SHARED_BINS / max(n_cells.sum(), 1)))
+        widths = np.maximum(np.ceil(n_codes / allowed), 1).astype(np.int16)
+        return cls(np.ceil(n_codes / widths).astype(np.int16), smallest, widths)
 
-def _union(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    keys = np.union1d(left, right)
-    if len(keys) > MAX_BINS:
-        raise TooLargeError(f"more than {MAX_BINS:,} distinct values to split on; select the best columns first")
-    return keys
+    def assign(self, block: Block) -> tuple[BinnedBlock, np.ndarray]:
+        """The block by column, and the bin of each of its cells."""
+        coded = BinnedBlock.of(block)
+        sides, firsts = _sides(coded), np.cumsum(self.counts, dtype=np.int32) - self.counts
+        return coded, firsts[sides] + (np.abs(coded.codes) - self.smallest[sides]) // self.widths[sides]
 
+    def cuts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each bin offers the cut that parts it, and the bins farther from 0, from the rest of its column.
 
-def _bins_in(blocks: Iterable[BinnedBlock], _) -> np.ndarray:
-    return functools.reduce(_union, map(_cell_keys, blocks), np.empty(0, np.int64))
+        Returns that cut's column and threshold, and where those bins end.
+        """
+        sides = np.repeat(np.arange(len(self.counts)), self.counts)
+        magnitudes = self.smallest[sides] + ranges(np.zeros_like(self.counts), self.counts) * self.widths[sides]
+        return sides // 2, np.where(sides % 2, -magnitudes, magnitudes - 1), np.cumsum(self.counts)[sides]
 
 
 class _Boosting:
@@ -83,29 +113,14 @@ class _Boosting:
         negatives, positives = data.examples.class_sizes
         if not data.examples.has_both_classes:
             return StumpsModel(float(np.log((positives + 1) / (negatives + 1))))
-        model = StumpsModel(self._initial_odds(data.examples.class_sizes))
-        prepare = functools.partial(BinnedBlock.of, fraction_bits=_FRACTION_BITS)
-        with data.passes(prepare) as passes:
-            keys = passes.reduce(_bins_in, combine=_union)
-        if not len(keys):
-            return model
-
-        # Each bin offers the cut that parts it, and the bins farther from 0, from the rest of its column.
-        columns, codes = binned.split_keys(keys)
-        places = np.arange(len(keys))
-        firsts = np.where(codes > 0, places, np.searchsorted(columns, columns, "left"))
-        ends = np.where(codes > 0, np.searchsorted(columns, columns, "right"), places + 1)
-        thresholds = np.where(codes > 0, codes - 1, codes)
-
-        def with_bins(block: Block) -> tuple[BinnedBlock, np.ndarray]:
-            prepared = prepare(block)
-            return prepared, np.searchsorted(keys, _cell_keys(prepared)).astype(np.int32)
-
-        with data.passes(with_bins) as passes:
-            for _ in range(self.n_stumps):
-                by_bin, totals = passes.sum(self._sum_by_bin, (model, len(keys)))
-                running = np.pad(np.cumsum(by_bin, axis=1), ((0, 0), (1, 0)))
-                parted = running[:, ends] - running[:, firsts]
+        model, bins = StumpsModel(self._initial_odds(data.examples.class_sizes)), _Bins.of(data)
+        columns, thresholds, ends = bins.cuts()
+        shared_bins = data.spark.sparkContext.broadcast(bins)
+        with data.training.passes(lambda block: shared_bins.value.assign(block)) as passes:
+            for _ in range(self.n_stumps if len(columns) else 0):
+                by_bin, totals = passes.sum(self._sum_by_bin, (model, len(columns)))
+                running = np.pad(np.cumsum(by_bin, axis=1, dtype=float), ((0, 0), (1, 0)))
+                parted = running.take(ends, axis=1) - running[:, :-1]
                 sides = totals[:, None] - parted, parted
                 best = np.argmax(sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in sides))
                 leaves = (self._leaf(*side[:, best], totals[1] / data.examples.n_training) for side in sides)
@@ -115,7 +130,7 @@ class _Boosting:
     def _sum_by_bin(self, prepared: tuple[BinnedBlock, np.ndarray], state: tuple[StumpsModel, int]):
         (block, bins), (model, n_bins) = prepared, state
         derivatives = self._derivatives(model.log_odds(block), block.signs)
-        by_bin = np.array([np.bincount(bins, one[block.rows], n_bins) for one in derivatives])
+        by_bin = np.array([np.bincount(bins, one.take(block.rows), n_bins) for one in derivatives], np.float32)
         return by_bin, np.sum(derivatives, axis=1)
 
 
@@ -129,7 +144,7 @@ class AdaBoost(_Boosting):
         return 0.0
 
     def _derivatives(self, odds: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = np.exp(np.clip(-signs * odds / 2, -200, 200))
+        weights = np.exp(np.clip(-signs * odds / 2, -60, 60))
         return signs * weights, weights
 
     def _leaf(self, pull: float, weight: float, mean_weight: float) -> float:
@@ -152,4 +167,4 @@ class GradientBoosting(_Boosting):
         return signs * wrong, wrong * (1 - wrong)
 
     def _leaf(self, pull: float, weight: float, mean_weight: float) -> float:
-        return self.learning_rate * pull / (weight + 1e-3 * mean_weight)
+        return self.learning_rate * pull / (max(weight, 0) + 1e-3 * mean_weight)

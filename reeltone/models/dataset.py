@@ -1,165 +1,109 @@
-"""A model's inputs as a stored table of sparse rows, and the ways to go over it.
+"""A model's inputs with their columns numbered, ready to be scored or trained on block by block."""
 
-Rows stay on the executors. What travels is the model, whose size is bounded by ``MAX_COLUMNS``, and
-sums over rows of that same size. Scoring is a DataFrame transformation. Training needs up to
-hundreds of passes, each folding partitions into arrays and adding those up in a tree, and for that
-it keeps an RDD of prepared blocks, as Spark's own estimators do.
-"""
-
-import dataclasses
 import functools
-import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark import RDD, Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reeltone.frames import TooLargeError
-from reeltone.models.blocks import Block
-from reeltone.models.features import COLUMN_KEY, Examples, Features
-from reeltone.operators.matrix import keep_columns
+from reeltone.frames import with_fields
+from reeltone.models.blocks import Block, run_starts
+from reeltone.models.features import Examples, Features
+from reeltone.models.numbering import Numbering, number_columns
+from reeltone.models.passes import TrainingRows
+from reeltone.operators.splits import FOLD_COLUMNS, FOLD_COUNTS
 from reeltone.session import ship_package
-from reeltone.sources.storage import materialize
-
-MAX_COLUMNS = 2**21
 
-_MIN_ROWS_PER_TASK = 1_500
-_MAX_ROWS_PER_TASK = 200_000
-_TREE_FAN_IN = 16
-
-Sums = tuple[np.ndarray | float, ...]
+_ROW_COLUMNS = ("row_id", "split_name", "label")
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """``table`` has the columns of ``examples.rows`` and ``cells``, an array of ``column, value``.
-
-    ``columns`` says which ``block, col_id`` each ``column``, from 0 to ``n_columns`` - 1, stands for.
-    """
+    """``columns`` says which ``matrix, col_id`` each ``column``, from 0 to ``n_columns`` - 1, stands for."""
 
     examples: Examples
-    table: DataFrame
     columns: DataFrame
     n_columns: int
+    training: TrainingRows
+    _table: DataFrame
+    _numbering: Broadcast
 
     @classmethod
-    def build(cls, examples: Examples, features: Features) -> "Dataset":
-        """Select, scale and number the columns and gather each row's cells, in one shuffle."""
-        spark = examples.rows.sparkSession
+    def of(cls, features: Features) -> "Dataset":
+        examples, spark = features.examples, features.columns.sparkSession
         ship_package(spark)
-        place = F.row_number().over(Window.orderBy(*COLUMN_KEY)) - 1
-        columns = materialize(features.columns.limit(MAX_COLUMNS + 1).withColumn("column", place))
-        n_columns = columns.count()
-        if n_columns > MAX_COLUMNS:
-            raise TooLargeError(f"a model takes at most {MAX_COLUMNS:,} columns; select the best ones first")
-
-        busy = min(spark.sparkContext.defaultParallelism, examples.n_rows // _MIN_ROWS_PER_TASK)
-        tasks = max(2, busy, examples.n_rows // _MAX_ROWS_PER_TASK)
-        cell = F.struct("column", (F.col("weight") / F.col("divisor")).alias("value"))
-        gathered = (
-            keep_columns(features.cells.where(F.col("weight") != 0), columns, "column", "divisor")
-            .select("row_id", cell.alias("cell"))
-            .repartition(tasks, "row_id")
-            .groupBy("row_id")
-            .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        numbering = number_columns(features.columns)
+        shared = spark.sparkContext.broadcast(numbering)
+        matrices = [matrix.alias(f"matrix_{place}") for place, matrix in enumerate(features.matrices)]
+        folds = [name for name in FOLD_COLUMNS if name in examples.rows.columns]
+        training = examples.rows.where("trains").select("row_id", "label", *folds, *matrices)
+        return cls(
+            examples,
+            features.columns.withColumn("column", numbering.place()),
+            len(numbering.divisors),
+            TrainingRows(functools.partial(_read_blocks if examples.n_training else _no_blocks, training, shared)),
+            examples.rows.select(*_ROW_COLUMNS, *matrices),
+            shared,
         )
-        table = (
-            examples.rows.repartition(tasks, "row_id")
-            .join(gathered.hint("merge"), "row_id", "left")
-            .withColumn("cells", F.coalesce("cells", F.array()))
-            .sortWithinPartitions(F.xxhash64("row_id"), "row_id")  # Ids often run class by class.
-        )
-        return cls(examples, materialize(table), columns, n_columns)
 
     @property
     def spark(self) -> SparkSession:
-        return self.table.sparkSession
+        return self._table.sparkSession
 
     def where(self, condition: Column) -> "Dataset":
-        """The same inputs for scoring only some rows; the filter reaches the stored table."""
-        return dataclasses.replace(self, table=self.table.where(condition))
+        """The same inputs for scoring only some rows; the filter reaches the stored examples."""
+        return replace(self, _table=self._table.where(condition))
 
-    def score(self, scorer: Callable[[Block], Sequence[np.ndarray]], names: Sequence[str]) -> DataFrame:
-        """``row_id, split_name, label`` and the numbers ``names`` that ``scorer`` gives each row."""
-        shared, n_columns = self.spark.sparkContext.broadcast(scorer), self.n_columns
+    def score(self, scorer: Callable[[Block], Iterable[dict]], fields: str) -> DataFrame:
+        """``row_id, split_name, label`` and ``fields``; a block's rows once for each dict that ``scorer`` yields."""
+        shared, numbering = self.spark.sparkContext.broadcast(scorer), self._numbering
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = dict(zip(names, shared.value(Block.from_batch(batch, n_columns)), strict=True))
-                yield pa.record_batch({name: batch[name] for name in ("row_id", "split_name", "label")} | scores)
-
-        schema = "row_id bigint, split_name string, label int, " + ", ".join(f"{name} double" for name in names)
-        return self.table.mapInArrow(score_batches, schema)
-
-    @contextmanager
-    def passes(self, prepare: Callable[[Block], Any] = lambda block: block) -> Iterator["Passes"]:
-        """Keep ``prepare(block)`` of all training rows on the executors while a model is fitted.
-
-        A lost partition is prepared again from the stored table.
-        """
-        n_columns = self.n_columns
-
-        def prepare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"block": [pickle.dumps(prepare(Block.from_batch(batch, n_columns)))]})
-
-        if self.examples.n_training:
-            packed = self.table.where("trains").mapInArrow(prepare_batches, "block binary")
-            blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-        else:  # One empty block gives every sum its shape.
-            no_rows = pa.RecordBatch.from_pylist([], to_arrow_schema(self.table.schema))
-            blocks = self.spark.sparkContext.parallelize([prepare(Block.from_batch(no_rows, n_columns))], 1)
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            yield Passes(blocks)
-        finally:
-            blocks.unpersist()
-
-
-def _add(left: Sums | None, right: Sums | None) -> Sums | None:
-    if left is None or right is None:
-        return left or right
-    return tuple(one + other for one, other in zip(left, right))
-
-
-@dataclass(frozen=True)
-class Passes:
-    """Prepared training blocks. Passes keep no state on the executors, so any task can be retried."""
-
-    blocks: RDD
-
-    @functools.cached_property
-    def n_partitions(self) -> int:
-        return self.blocks.getNumPartitions()
-
-    def sum(self, per_block: Callable[[Any, Any], Sums], state: Any = None) -> Sums:
-        """The element-wise sum of ``per_block(block, state)`` over all blocks."""
-
-        def per_partition(blocks: Iterable, value: Any) -> Sums | None:
-            return functools.reduce(_add, (per_block(block, value) for block in blocks), None)
-
-        return self.reduce(per_partition, state)
-
-    def reduce(self, per_partition: Callable[[Iterable, Any], Any], state: Any = None, combine: Callable = _add) -> Any:
-        """``per_partition(blocks, state)`` of every partition, combined in a tree; by default added up."""
-        depth = max(math.ceil(math.log(self.n_partitions, _TREE_FAN_IN)), 1)
-        with self.sharing(state) as shared:
-            results = self.blocks.mapPartitions(lambda blocks: [per_partition(blocks, shared.value)])
-            return results.treeReduce(combine, depth)
-
-    @contextmanager
-    def sharing(self, state: Any) -> Iterator[Broadcast]:
-        """Broadcast ``state`` for the length of one pass."""
-        shared = self.blocks.context.broadcast(state)
-        try:
-            yield shared
-        finally:
-            shared.destroy()
+                for scores in shared.value(_as_block(batch, numbering.value)):
+                    yield pa.record_batch({name: batch[name] for name in _ROW_COLUMNS} | scores)
+
+        return self._table.mapInArrow(score_batches, with_fields(self._table.select(*_ROW_COLUMNS), fields))
+
+
+def _read_blocks(rows: DataFrame, numbering: Broadcast) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [pickle.dumps(_as_block(batch, numbering.value))]})
+
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _no_blocks(rows: DataFrame, numbering: Broadcast) -> RDD:
+    """One empty block, which gives every sum its shape."""
+    empty = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
+    return rows.sparkSession.sparkContext.parallelize([_as_block(empty, numbering.value)], 1)
+
+
+def _as_block(batch: pa.RecordBatch, numbering: Numbering) -> Block:
+    """Select, renumber and scale a batch's cells; those that share a place are added up."""
+    width, names, keys, weights = len(numbering.divisors), batch.schema.names, [], []
+    for place, matrix in enumerate(batch[name] for name in names if name.startswith("matrix_")):
+        col_ids, values = matrix.flatten().flatten()
+        columns = numbering.places(place, col_ids)
+        is_read = (columns >= 0) & (values.to_numpy() != 0)
+        keys.append((matrix.value_parent_indices().to_numpy() * width + columns)[is_read])
+        weights.append(values.to_numpy()[is_read])
+    keys, weights = np.concatenate(keys), np.concatenate(weights)
+    order = np.argsort(keys, kind="stable")
+    firsts = run_starts(keys[order])
+    rows, columns = np.divmod(keys[order[firsts]], width)
+    return Block(
+        row_ids=batch["row_id"].to_numpy(),
+        signs=2.0 * batch["label"].fill_null(0).to_numpy() - 1,
+        folds={k: batch[name].to_numpy() for k, name in zip(FOLD_COUNTS, FOLD_COLUMNS) if name in names},
+        rows=rows.astype(np.int32),
+        columns=columns.astype(np.int32),
+        values=np.add.reduceat(weights[order], firsts) / numbering.divisors[columns],
+        n_columns=width,
+    )

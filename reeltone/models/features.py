@@ -1,47 +1,71 @@
-"""Declaring a model's inputs: which columns of which matrices it reads, and how they are scaled."""
+"""Declaring a model's inputs: its rows, which columns of which matrices it reads, and how they are scaled.
+
+Cells are shuffled once, to lie beside their row's label. After that, scoring, scaling and selecting
+columns are aggregations by column, and any number of models can read the same stored rows.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.frames import small_frame
+from reeltone.frames import Transform, small_frame, union_all
 from reeltone.operators import selection
-from reeltone.operators.matrix import dense_cells
+from reeltone.operators.matrix import dense_row
 from reeltone.operators.ordering import top_rows
 from reeltone.operators.scaling import max_abs_divisors
-from reeltone.operators.splits import assign_folds
+from reeltone.operators.splits import FOLD_COLUMNS, assign_folds
 from reeltone.session import concurrently
 from reeltone.sources.storage import materialize
 
-COLUMN_KEY = ["block", "col_id"]
+COLUMN_KEY = ["matrix", "col_id"]
+
+# With fewer rows than this, a training task would be mostly overhead.
+_MIN_ROWS_PER_TASK = 2_500
 
 
 @dataclass(frozen=True)
 class Examples:
-    """The rows that a model scores. Only those marked ``trains`` have any effect on it.
+    """The stored rows that a model scores. Only those marked ``trains`` have any effect on it.
 
-    ``rows`` has ``row_id, split_name, label, trains`` and, if asked for, the training rows' folds.
+    ``rows`` has ``row_id, split_name, label, trains``, the training rows' folds if they were asked
+    for, and the inputs: numeric columns and sparse rows.
     """
 
     rows: DataFrame
-    training: DataFrame
     n_rows: int
     class_sizes: tuple[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, trains: Column, folds: bool = False) -> "Examples":
-        """Mark the rows for which ``trains`` holds; all of these must have a label."""
-        marked = rows.select("row_id", "split_name", "label", F.coalesce(trains, F.lit(False)).alias("trains"))
-        training = rows.where(trains).select("row_id", "label")
-        sizes = marked.agg(F.count("*"), *(F.count_if(F.col("trains") & (F.col("label") == c)) for c in (0, 1)))
-        (n_rows, *class_sizes), with_folds = concurrently(
-            rows.sparkSession,
-            sizes.first,
-            lambda: marked.join(assign_folds(training).drop("label"), "row_id", "left") if folds else marked,
-        )
-        return cls(with_folds, training, n_rows, tuple(class_sizes))
+    def gather(cls, rows: DataFrame, trains: Column, *additions: Transform, folds: bool = False) -> "Examples":
+        """Store ``rows`` with the columns that ``additions`` give them. Rows that train must have a label."""
+        spark, rows = rows.sparkSession, rows.drop(*FOLD_COLUMNS)
+        if not folds:
+            return cls._marked(rows, trains).extended(*additions)
+        marked, folded = concurrently(spark, lambda: cls._marked(rows, trains), lambda: assign_folds(rows.where(trains)))
+        return marked.extended(lambda plain: plain.join(folded.drop("label"), "row_id", "left"), *additions)
+
+    @classmethod
+    def _marked(cls, rows: DataFrame, trains: Column) -> "Examples":
+        marked = rows.withColumn("trains", F.coalesce(trains, F.lit(False)))
+        in_classes = (F.count_if(F.col("trains") & (F.col("label") == label)) for label in (0, 1))
+        n_rows, *class_sizes = marked.agg(F.count("*"), *in_classes).first()
+        return cls(marked, n_rows, tuple(class_sizes))
+
+    def extended(self, *additions: Transform) -> "Examples":
+        """The same examples stored with other columns, and mixed, since ids often run class by class."""
+        rows = self.rows
+        for add in additions:
+            rows = add(rows)
+        tasks = max(self.n_rows // _MIN_ROWS_PER_TASK, 2)
+        is_small = tasks < rows.sparkSession.sparkContext.defaultParallelism
+        dealt = rows.repartition(tasks, "row_id") if is_small else rows.repartition("row_id")
+        return replace(self, rows=materialize(dealt.sortWithinPartitions(F.xxhash64("row_id"), "row_id")))
+
+    def trained_on(self, trains: Column) -> "Examples":
+        """The same stored rows with other training rows, and without folds."""
+        return self._marked(self.rows.drop(*FOLD_COLUMNS), trains)
 
     @property
     def n_training(self) -> int:
@@ -54,54 +78,63 @@ class Examples:
 
 @dataclass(frozen=True)
 class Features:
-    """Matrices side by side. No cell is selected or scaled until a ``Dataset`` is built from them.
+    """Matrices side by side, each an expression that gives a sparse row for every one of the examples.
 
-    ``cells`` has ``row_id, block, col_id, weight``, where ``block`` numbers the matrices. ``columns``
-    lists the columns in use as ``block, col_id, divisor, n_cells``.
+    ``columns`` lists the columns in use as ``matrix, col_id, divisor, n_cells``, where ``matrix`` is
+    a place in ``matrices``.
     """
 
-    cells: DataFrame
+    examples: Examples
+    matrices: tuple[Column, ...]
     columns: DataFrame
-    n_blocks: int = 1
 
     @classmethod
-    def sparse(cls, cells: DataFrame) -> "Features":
-        """Every column that has a cell in ``row_id, col_id, weight``."""
-        cells = cells.select("row_id", F.lit(0).alias("block"), "col_id", "weight")
-        return cls(cells, cells.groupBy(*COLUMN_KEY).agg(F.lit(1.0).alias("divisor"), F.count("*").alias("n_cells")))
+    def sparse(cls, examples: Examples, name: str, cells: DataFrame | None = None) -> "Features":
+        """The sparse row ``name``, with every column that occurs in it or, if they are given, in ``cells``."""
+        cells = examples.rows.select(F.inline(name)) if cells is None else cells
+        by_column = cells.groupBy(F.lit(0).alias("matrix"), "col_id")
+        return cls(examples, (F.col(name),), by_column.agg(F.lit(1.0).alias("divisor"), F.count("*").alias("n_cells")))
 
     @classmethod
-    def dense(cls, rows: DataFrame, names: Sequence[str]) -> "Features":
-        """The numeric columns ``names`` of a table with one row per ``row_id``."""
+    def dense(cls, examples: Examples, names: Sequence[str]) -> "Features":
+        """The numeric columns ``names``."""
         columns = small_frame(
-            rows.sparkSession,
-            [(0, place, 1.0, 0) for place in range(len(names))],
-            "block int, col_id bigint, divisor double, n_cells bigint",
+            examples.rows.sparkSession,
+            [(0, place, 1.0, examples.n_rows) for place in range(len(names))],
+            "matrix int, col_id bigint, divisor double, n_cells bigint",
         )
-        return cls(dense_cells(rows, names).withColumn("block", F.lit(0)), columns)
+        return cls(examples, (dense_row(names),), columns)
+
+    def of(self, examples: Examples) -> "Features":
+        """The same columns, selected and scaled as they are now, of other examples."""
+        return replace(self, examples=examples)
 
     def beside(self, other: "Features") -> "Features":
-        """These columns followed by those of ``other``."""
-        later = F.col("block") + self.n_blocks
-        return Features(
-            self.cells.unionByName(other.cells.withColumn("block", later)),
-            self.columns.unionByName(other.columns.withColumn("block", later)),
-            self.n_blocks + other.n_blocks,
-        )
+        """These columns followed by those of ``other``, all read from these examples."""
+        later = other.columns.withColumn("matrix", F.col("matrix") + len(self.matrices))
+        return Features(self.examples, self.matrices + other.matrices, self.columns.unionByName(later))
 
-    def max_abs_scaled(self, examples: Examples) -> "Features":
+    def max_abs_scaled(self) -> "Features":
         """All columns, each divided by its largest magnitude among the training rows if that is positive."""
-        return Features(self.cells, max_abs_divisors(self.cells, examples.training), self.n_blocks)
+        return replace(self, columns=max_abs_divisors(self._cells(self.examples.rows, "trains")))
 
-    def best_by_chi_square(self, examples: Examples, count: int) -> "Features":
+    def best_by_chi_square(self, count: int) -> "Features":
         """The ``count`` columns, unscaled, that score highest on the training rows."""
-        labelled = selection.with_labels(self.cells, examples.training)
-        best = selection.best_by_chi_square(labelled, examples.class_sizes, count)
-        return Features(self.cells, best.select(*COLUMN_KEY, F.lit(1.0).alias("divisor"), "n_cells"), self.n_blocks)
+        best = selection.best_by_chi_square(self._training_cells(), self.examples.class_sizes, count)
+        return replace(self, columns=best.select(*COLUMN_KEY, F.lit(1.0).alias("divisor"), "n_cells"))
 
-    def best_by_anova(self, examples: Examples, count: int) -> "Features":
+    def best_by_anova(self, count: int) -> "Features":
         """The ``count`` columns with the highest F score on the training rows, ties to the later column."""
-        scores = selection.anova_f(selection.with_labels(self.cells, examples.training), examples.class_sizes)
+        scores = selection.anova_f(self._training_cells(), self.examples.class_sizes).dropna()
         scored = self.columns.join(scores.select(*COLUMN_KEY, F.round("f_score", 6).alias("f_score")), COLUMN_KEY)
         best = top_rows(materialize(scored), count, "f_score", [F.desc(name) for name in COLUMN_KEY])
-        return Features(self.cells, best.drop("f_score"), self.n_blocks)
+        return replace(self, columns=best.drop("f_score"))
+
+    def _training_cells(self) -> DataFrame:
+        return self._cells(self.examples.rows.where("trains"), "label")
+
+    def _cells(self, rows: DataFrame, kept: str) -> DataFrame:
+        return union_all(
+            rows.select(kept, F.lit(place).alias("matrix"), F.inline(matrix))
+            for place, matrix in enumerate(self.matrices)
+        )

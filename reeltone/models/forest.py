@@ -8,49 +8,49 @@ has to read only the drawn columns.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from reeltone.frames import TooLargeError
 from reeltone.models import binned
-from reeltone.models.base import Model
 from reeltone.models.binned import BinnedBlock
-from reeltone.models.blocks import Block
-from reeltone.models.dataset import MAX_COLUMNS, Dataset, Passes
+from reeltone.models.blocks import run_starts
+from reeltone.models.dataset import Dataset
+from reeltone.models.passes import Passes
+from reeltone.models.trees import ForestModel, Grove, Level, route
+from reeltone.sources.storage import share_with_tasks
 
-# The largest forest that is broadcast.
-MAX_LEAVES = 2**25
+# The most leaves that a pass carries. Beyond that, the branches are halved and grown one half at a time.
+MAX_LEAVES = 2**22
 
 _MERGE_AFTER_BINS = 2**22
 # The distribution function of how often a bootstrap sample holds a row: Poisson with mean 1.
 _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
-class _Splits(NamedTuple):
-    """Splits, each sending the rows that ``leaves_zero`` picks from its ``node`` to a new one."""
-
-    node: np.ndarray
-    column: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-    moved: np.ndarray
+class _Frontier(NamedTuple):
+    """What a pass needs: the splits so far, the open nodes' class counts, and the drawn ``trees, columns``."""
 
+    levels: tuple[Level, ...]
+    open_counts: np.ndarray
+    trees: np.ndarray
+    columns: np.ndarray
+    n_shards: int
 
-class _Level(NamedTuple):
-    """The splits made on one level. The i-th creates node ``first_new + i``."""
 
-    tree: np.ndarray
+class _Splits(NamedTuple):
     node: np.ndarray
     column: np.ndarray
     threshold: np.ndarray
-    first_new: int
+    moved: np.ndarray
+    gain: np.ndarray
 
 
 class _Histogram(NamedTuple):
-    """Per distinct ``bin_keys`` of (node, column) and code, the number of rows of either class."""
+    """Rows per class for ``bin_keys`` of a code and a group: node * number of draws + draw."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -67,9 +67,9 @@ class _Histogram(NamedTuple):
     @classmethod
     def _add_up(cls, parts: list["_Histogram"]) -> "_Histogram":
         keys, counts = map(np.concatenate, zip(*parts))
-        distinct, place = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(place, of_class, len(distinct)) for of_class in counts.T]
-        return cls(distinct, np.column_stack(sums).astype(np.int64))
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        return cls(keys[order[starts]], np.add.reduceat(counts.take(order, axis=0), starts))
 
 
 def _uniform(seed: int, *numbers: np.ndarray) -> np.ndarray:
@@ -82,30 +82,13 @@ def _uniform(seed: int, *numbers: np.ndarray) -> np.ndarray:
     return (state >> np.uint64(11)) / 2.0**53
 
 
-def _route(block: BinnedBlock, n_trees: int, levels: Iterable[_Level]) -> np.ndarray:
-    """The node that each tree has put each row in. Node t is the root of tree t."""
-    node_of = np.repeat(np.arange(n_trees, dtype=np.int32), len(block))
-    for level in levels:
-        column_of, split_of = np.full((2, level.first_new), -1, np.int32)
-        column_of[level.node], split_of[level.node] = level.column, np.arange(len(level.node))
-        trees, columns = np.divmod(np.unique(level.tree.astype(np.int64) * MAX_COLUMNS + level.column), MAX_COLUMNS)
-        tested, rows, codes = block.cells_in(columns)
-        places = (trees * len(block))[tested] + rows
-        nodes = node_of[places]
-        hits = np.flatnonzero(column_of[nodes] == columns[tested])
-        splits = split_of[nodes[hits]]
-        moves = binned.leaves_zero(codes[hits], level.threshold[splits])
-        node_of[places[hits[moves]]] = level.first_new + splits[moves]
-    return node_of.reshape(n_trees, len(block))
-
-
 def _best_per_node(splits: _Splits) -> _Splits:
+    """Each node's split with the highest gain, ties to the first column."""
     order = np.argsort(splits.node, kind="stable")
-    starts, gains = binned.run_starts(splits.node[order]), splits.gain[order]
-    highest = np.repeat(np.maximum.reduceat(gains, starts), np.diff(starts, append=len(order)))
-    winners = order[gains == highest]
-    winners = winners[binned.run_starts(splits.node[winners])]
-    return _Splits(*(field[winners] for field in splits))
+    starts, gains = run_starts(splits.node[order]), splits.gain[order]
+    winners = order[gains == np.repeat(np.maximum.reduceat(gains, starts), np.diff(starts, append=len(order)))]
+    winners = winners[np.lexsort((splits.column[winners], splits.node[winners]))]
+    return _Splits(*(field[winners[run_starts(splits.node[winners])]] for field in splits))
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
@@ -114,29 +97,12 @@ def _purity(counts: np.ndarray) -> np.ndarray:
     return (negative * negative + positive * positive) / (negative + positive)
 
 
-@dataclass(frozen=True)
-class ForestModel(Model):
-    """``leaf_shares`` is each node's share of class 1; ``importances`` each column's of the Gini decrease."""
-
-    n_trees: int
-    levels: list[_Level]
-    leaf_shares: np.ndarray
-    importances: np.ndarray
-
-    def score(self, block: Block) -> np.ndarray:
-        leaves = _route(BinnedBlock.of(block), self.n_trees, self.levels)
-        return sum(self.leaf_shares[of_tree] for of_tree in leaves) / self.n_trees - 0.5
-
-    def probability(self, scores: np.ndarray) -> np.ndarray:
-        return scores + 0.5
-
-
 @dataclass(frozen=True)
 class Forest:
     """Trees that split by Gini impurity until their leaves are pure or ``max_depth`` levels are grown.
 
-    A node that none of a level's columns can split gets another try on the next. Raise
-    ``min_split_rows`` to keep a forest over very many rows within ``MAX_LEAVES``.
+    A node that none of a level's columns can split gets another try on the next. Such trees grow
+    with the data; over very many rows a higher ``min_split_rows`` saves most of the passes.
     """
 
     n_trees: int
@@ -157,29 +123,24 @@ class Forest:
         return cls(1, bootstrap=False, all_columns=True)
 
     def fit(self, data: Dataset) -> ForestModel:
-        random = np.random.default_rng(self.seed)
-        n_drawn = data.n_columns if self.all_columns else math.isqrt(data.n_columns)
-        levels, tree_of, decrease = [], np.arange(self.n_trees, dtype=np.int32), np.zeros(data.n_columns)
-        with data.passes(BinnedBlock.of) as passes:
-            (counts,) = passes.sum(self._root_counts)
-            for depth in range(self.max_depth):
-                is_open = counts.all(axis=1) & (counts.sum(axis=1) >= self.min_split_rows)
-                growing = np.unique(tree_of[is_open])
-                if not len(growing) or not n_drawn:
-                    break
-                drawn = np.concatenate([random.choice(data.n_columns, n_drawn, replace=False) for _ in growing])
-                splits = self._choose_splits(
-                    passes, depth, levels, counts * is_open[:, None], (np.repeat(growing, n_drawn), drawn)
-                )
-                if len(counts) + len(splits.node) > MAX_LEAVES:
-                    raise TooLargeError(f"more than {MAX_LEAVES:,} leaves; raise min_split_rows or lower max_depth")
-                levels.append(_Level(tree_of[splits.node], splits.node, splits.column, splits.threshold, len(counts)))
-                counts[splits.node] -= splits.moved
-                counts, tree_of = np.vstack([counts, splits.moved]), np.append(tree_of, tree_of[splits.node])
-                decrease += np.bincount(splits.column, splits.gain, data.n_columns)
-        sizes = counts.sum(axis=1)
-        shares = np.divide(counts[:, 1], sizes, out=np.full(len(sizes), 0.5), where=sizes > 0)
-        return ForestModel(self.n_trees, levels, shares, decrease / (decrease.sum() or 1))
+        parts, decrease = [], np.zeros(data.n_columns)
+        with data.training.passes(BinnedBlock.of) as passes:
+            (root_counts,) = passes.sum(self._root_counts)
+            growing = [Grove.of_roots(root_counts)]
+            while growing:
+                grove = growing.pop()
+                is_open = grove.counts.all(axis=1) & (grove.counts.sum(axis=1) >= self.min_split_rows)
+                if len(grove.levels) == self.max_depth or not is_open.any() or not data.n_columns:
+                    part = grove.finished()
+                    parts.append(share_with_tasks(data.spark, pickle.dumps(part)) if growing else part)
+                elif np.count_nonzero(grove.counts.any(axis=1)) > MAX_LEAVES:
+                    growing += grove.halves()
+                else:
+                    splits = self._choose_splits(passes, grove, is_open, data.n_columns)
+                    decrease += np.bincount(splits.column, splits.gain, data.n_columns)
+                    growing.append(grove.split(splits.node, splits.column, splits.threshold, splits.moved))
+        n_voters = np.count_nonzero(root_counts.any(axis=1))
+        return ForestModel(self.n_trees, n_voters, parts, decrease / (decrease.sum() or 1))
 
     def _class_counts(self, block: BinnedBlock, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """How often each row counts in its tree, in the column of its class."""
@@ -193,68 +154,72 @@ class Forest:
         trees, rows = np.arange(self.n_trees)[:, None], np.arange(len(block))
         return (np.array([self._class_counts(block, tree, rows).sum(axis=0) for tree in trees]),)
 
-    def _choose_splits(
-        self, passes: Passes, depth: int, levels: list[_Level], open_counts: np.ndarray, candidates: tuple
-    ) -> _Splits:
+    def _choose_splits(self, passes: Passes, grove: Grove, is_open: np.ndarray, n_columns: int) -> _Splits:
         """One pass: the best split of every open node among its tree's candidate columns."""
-        n_shards = passes.n_partitions
-        # While the nodes are few, as at the roots, each one's columns are spread over several shards.
-        spread = max(n_shards // np.count_nonzero(open_counts[:, 0]), 1)
-
-        with passes.sharing((levels, open_counts, candidates)) as shared:
-
-            def count(blocks: Iterable[BinnedBlock]) -> Iterator[tuple[int, _Histogram]]:
-                histogram = _Histogram.merge(self._count(block, *shared.value) for block in blocks)
-                nodes, columns = np.divmod(binned.split_keys(histogram.keys)[0], MAX_COLUMNS)
-                shards = (nodes * spread + columns % spread) % n_shards
-                order = np.argsort(shards, kind="stable")
-                for bins in np.split(order, binned.run_starts(shards[order]))[1:]:
-                    yield int(shards[bins[0]]), _Histogram(histogram.keys[bins], histogram.counts[bins])
-
-            def choose(parts: Iterable[tuple[int, _Histogram]]) -> list[_Splits]:
-                return [self._best_cuts(_Histogram.merge(part for _, part in parts), shared.value[1], depth)]
-
-            found = passes.blocks.mapPartitions(count).partitionBy(n_shards, int).mapPartitions(choose).collect()
+        n_drawn = n_columns if self.all_columns else math.isqrt(n_columns)
+        trees = np.flatnonzero(np.bincount(grove.trees_of(is_open)))
+        chances = (np.random.default_rng([self.seed, len(grove.levels), tree]) for tree in trees)
+        columns = np.concatenate([chance.choice(n_columns, n_drawn, replace=False) for chance in chances])
+        open_counts = grove.counts * is_open[:, None]
+        frontier = _Frontier(grove.levels, open_counts, np.repeat(trees, n_drawn), columns, passes.n_partitions)
+        found = passes.shuffle(self._scatter, self._best_cuts, frontier)
         return _best_per_node(_Splits(*map(np.concatenate, zip(*found))))
 
-    def _count(self, block: BinnedBlock, levels: list[_Level], open_counts: np.ndarray, candidates: tuple) -> _Histogram:
-        trees, columns = candidates
-        drawn, rows, codes = block.cells_in(columns)
-        nodes = _route(block, self.n_trees, levels)[trees[drawn], rows]
-        live = np.flatnonzero(open_counts[nodes, 0])
-        counts = self._class_counts(block, trees[drawn[live]], rows[live])
-        keys = binned.bin_keys(nodes[live].astype(np.int64) * MAX_COLUMNS + columns[drawn[live]], codes[live])
-        sampled = counts.any(axis=1)
-        return _Histogram(keys[sampled], counts[sampled])
-
-    def _best_cuts(self, histogram: _Histogram, node_counts: np.ndarray, depth: int) -> _Splits:
+    def _scatter(self, blocks: Iterable[BinnedBlock], frontier: _Frontier) -> Iterator[tuple[int, _Histogram]]:
+        histogram = _Histogram.merge(self._count(block, frontier) for block in blocks)
+        nodes, draws = np.divmod(binned.split_keys(histogram.keys)[0], len(frontier.columns))
+        # A node that holds a large share of the rows, as a root does, has its columns spread over all shards.
+        sizes = frontier.open_counts.sum(axis=1)
+        is_large = sizes * (4 * frontier.n_shards) > sizes.sum()
+        shards = ((nodes + draws * is_large[nodes]) % frontier.n_shards).astype(np.min_scalar_type(frontier.n_shards))
+        order = np.argsort(shards, kind="stable")
+        counts = histogram.counts.astype(np.min_scalar_type(histogram.counts.max(initial=0)))
+        for bins in np.split(order, run_starts(shards[order]))[1:]:
+            yield int(shards[bins[0]]), _Histogram(histogram.keys[bins], counts.take(bins, axis=0))
+
+    def _count(self, block: BinnedBlock, frontier: _Frontier) -> _Histogram:
+        draws, rows, codes = block.cells_in(frontier.columns)
+        trees = frontier.trees[draws]
+        nodes = route(block, self.n_trees, frontier.levels)[trees, rows]
+        live = np.flatnonzero(frontier.open_counts[nodes, 0])
+        counts = self._class_counts(block, trees[live], rows[live])
+        keys = binned.bin_keys(nodes[live].astype(np.int64) * len(frontier.columns) + draws[live], codes[live])
+        sampled = np.flatnonzero(counts[:, 0] + counts[:, 1])
+        return _Histogram(keys[sampled], counts.take(sampled, axis=0))
+
+    def _best_cuts(self, parts: Iterable[_Histogram], frontier: _Frontier) -> _Splits:
         """Each node's best split among the complete (node, column) histograms of one shard."""
-        groups = binned.split_keys(histogram.keys)[0]
-        starts = binned.run_starts(groups)
-        absent = node_counts[groups[starts] // MAX_COLUMNS] - np.add.reduceat(histogram.counts, starts)
-        zero_keys = binned.bin_keys(groups[starts], 0)[absent.any(axis=1)]
-        places = np.searchsorted(histogram.keys, zero_keys)
-        groups, codes = binned.split_keys(np.insert(histogram.keys, places, zero_keys))
-        counts = np.insert(histogram.counts, places, absent[absent.any(axis=1)], axis=0)
-
-        starts = binned.run_starts(groups)
+        groups, codes, counts = _with_absent_cells(_Histogram.merge(parts), frontier)
+        nodes, draws = np.divmod(groups, len(frontier.columns))
+        starts, values = run_starts(groups), binned.decode(codes)
         lengths = np.diff(starts, append=len(groups))
-        first, values = np.repeat(starts, lengths), binned.decode(codes)
         below = np.flatnonzero(groups[:-1] == groups[1:])  # The bins that a cut can lie just above.
         if self.random_cuts:
             lowest, highest = values[starts], values[starts + lengths - 1]
-            chance = _uniform(self.seed, np.array([depth]), groups[starts])
+            drawn = frontier.trees[draws[starts]], frontier.columns[draws[starts]]
+            chance = _uniform(self.seed, np.array([len(frontier.levels)]), *drawn)
             cuts = np.repeat(lowest + chance * (highest - lowest), lengths)[below]
             is_drawn = (values[below] <= cuts) & (cuts < values[below + 1])
             below, cuts = below[is_drawn], cuts[is_drawn]
         else:
             cuts = (values[below] + values[below + 1]) / 2
 
-        nodes, columns = np.divmod(groups[below], MAX_COLUMNS)
-        through = np.cumsum(counts, axis=0)
-        left = through[below] - (through - counts)[first[below]]
-        right = node_counts[nodes] - left
+        whole, through = frontier.open_counts[nodes[below]], np.cumsum(counts, axis=0)
+        left = through[below] - (through - counts)[np.repeat(starts, lengths)[below]]
         thresholds = np.clip(binned.encode(cuts), codes[below], codes[below + 1] - 1).astype(np.int16)
-        gains = np.maximum(_purity(left) + _purity(right) - _purity(node_counts[nodes]), 0)
-        moved = np.where(thresholds[:, None] >= 0, right, left)
-        return _best_per_node(_Splits(nodes.astype(np.int32), columns.astype(np.int32), thresholds, gains, moved))
+        moved = np.where(thresholds[:, None] >= 0, whole - left, left)
+        gains = np.maximum(_purity(left) + _purity(whole - left) - _purity(whole), 0)
+        columns = frontier.columns[draws[below]].astype(np.int32)
+        return _best_per_node(_Splits(nodes[below].astype(np.int32), columns, thresholds, moved, gains))
+
+
+def _with_absent_cells(histogram: _Histogram, frontier: _Frontier) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups, codes and counts, with a bin at 0 for the rows of a node that have no cell in the column."""
+    groups = binned.split_keys(histogram.keys)[0]
+    starts = run_starts(groups)
+    absent = frontier.open_counts[groups[starts] // len(frontier.columns)] - np.add.reduceat(histogram.counts, starts)
+    has_absent = np.flatnonzero(absent[:, 0] + absent[:, 1])
+    zero_keys = binned.bin_keys(groups[starts[has_absent]], 0)
+    places = np.searchsorted(histogram.keys, zero_keys)
+    groups, codes = binned.split_keys(np.insert(histogram.keys, places, zero_keys))
+    return groups, codes, np.insert(histogram.counts, places, absent[has_absent], axis=0)

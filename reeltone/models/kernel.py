@@ -53,11 +53,12 @@ class KernelModel(Model):
     mapping: FourierMap
     weights: np.ndarray
 
-    has_probability = False
-
     def score(self, block: Block) -> np.ndarray:
         return (self.mapping.features(self.mapping.restrict(block)) * self.weights[:-1]).sum(axis=1) + self.weights[-1]
 
+    def probability(self, scores: np.ndarray) -> None:
+        return None
+
 
 class _Restricted(NamedTuple):
     """A block's rows in the columns of each machine."""
@@ -96,7 +97,7 @@ def fit_kernel_machines(data: Dataset, fits: Sequence[tuple[FourierMap, Fold]],
     def restrict(block: Block) -> _Restricted:
         return _Restricted(block.signs, block.folds, [mapping.restrict(block) for mapping, _ in fits])
 
-    with data.passes(restrict) as passes:
+    with data.training.passes(restrict) as passes:
 
         def evaluate(chosen: list[int], points: list[np.ndarray]) -> list[LossSums]:
             state = [(with_columns[one], *fits[with_columns[one]], point) for one, point in zip(chosen, points)]
@@ -118,7 +119,7 @@ def _held_out_scores(models: Sequence[Sequence[KernelModel]], block: Block, fold
 def select_and_fit(data: Dataset, selection_costs: Sequence[float], k: int) -> tuple[list[KernelModel], FoldScores]:
     """One machine per cost of the selecting L1 machine, and their k-fold scores with selection redone per fold."""
     folds = [*((k, fold) for fold in range(k)), None]
-    selectors = [(LinearClassifier("squared_hinge", "l1", cost), fold) for cost in selection_costs for fold in folds]
+    selectors = [(LinearClassifier.selector(cost), fold) for cost in selection_costs for fold in folds]
     maps = [FourierMap(model.selected_columns) for model in fit_linear(data, selectors)]
     machines = list(itertools.batched(fit_kernel_machines(data, list(zip(maps, itertools.cycle(folds)))), len(folds)))
     return [by_fold[-1] for by_fold in machines], judge_folds(data, k, functools.partial(_held_out_scores, machines))

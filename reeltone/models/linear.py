@@ -7,14 +7,14 @@ hundreds of fits of a grid search as separate sequences of jobs. Here they share
 import functools
 import itertools
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from reeltone.models.base import FoldScores, Model, judge_folds
 from reeltone.models.blocks import Block, SparseOperator, sigmoid
 from reeltone.models.dataset import Dataset
-from reeltone.models.solvers import EXACT, RANKING, LossSums, Precision, newton, quasi_newton, solve_together
+from reeltone.models.solvers import EXACT, RANKING, USUAL, LossSums, Precision, newton, quasi_newton, solve_together
 
 # The most weights that one pass carries; a larger search is run in several groups.
 MAX_WEIGHTS_PER_PASS = 2**23
@@ -46,10 +46,6 @@ class LinearModel(Model):
     loss: str
     objective: float | None = None
 
-    @property
-    def has_probability(self) -> bool:
-        return self.loss in ("logistic", "modified_huber")
-
     @property
     def selected_columns(self) -> np.ndarray:
         """The columns whose weight is not negligible."""
@@ -58,8 +54,10 @@ class LinearModel(Model):
     def score(self, block: Block) -> np.ndarray:
         return linear_scores(block, self.weights[:, None])[:, 0]
 
-    def probability(self, scores: np.ndarray) -> np.ndarray:
-        return sigmoid(scores) if self.loss == "logistic" else (np.clip(scores, -1, 1) + 1) / 2
+    def probability(self, scores: np.ndarray) -> np.ndarray | None:
+        if self.loss == "modified_huber":
+            return (np.clip(scores, -1, 1) + 1) / 2
+        return sigmoid(scores) if self.loss == "logistic" else None
 
 
 def linear_scores(block: Block, weights: np.ndarray) -> np.ndarray:
@@ -83,12 +81,11 @@ def judge_linear_folds(data: Dataset, k: int, weights: Sequence[np.ndarray]) ->
     return judge_folds(data, k, functools.partial(_fold_model_scores, by_fold))
 
 
-def in_groups(
-    data: Dataset, strengths: Sequence[float], k: int, validate: Callable[[Sequence[float]], FoldScores]
-) -> FoldScores:
-    """Validate as many strengths at a time as one pass can carry."""
+def in_groups(data: Dataset, candidates: Sequence, k: int, validate: Callable[[Sequence], FoldScores]) -> FoldScores:
+    """Validate as many candidates at a time as one pass can carry."""
     size = max(MAX_WEIGHTS_PER_PASS // ((data.n_columns + 1) * k), 1)
-    parts = [validate(group) for group in itertools.batched(strengths, size)]
+    with data.training.kept():
+        parts = [validate(group) for group in itertools.batched(candidates, size)]
     return FoldScores(np.concatenate([part.correct for part in parts]), parts[0].rows)
 
 
@@ -102,16 +99,28 @@ class LinearClassifier:
     loss: str = "logistic"
     penalty: str = "l2"
     strength: float = 1.0
+    precision: Precision = USUAL
+
+    @classmethod
+    def selector(cls, cost: float) -> "LinearClassifier":
+        """The L1 machine whose non-zero weights select columns; a lower ``cost`` keeps fewer."""
+        return cls("squared_hinge", "l1", cost, EXACT)
 
     def fit(self, data: Dataset) -> LinearModel:
         return fit_linear(data, [(self, None)])[0]
 
     def cross_validate(self, data: Dataset, strengths: Sequence[float], k: int) -> FoldScores:
-        def validate(costs: Sequence[float]) -> FoldScores:
-            fits = [(LinearClassifier(self.loss, self.penalty, cost), (k, fold)) for cost in costs for fold in range(k)]
-            return judge_linear_folds(data, k, [model.weights for model in fit_linear(data, fits, RANKING)])
+        return cross_validate_linear(data, [replace(self, strength=cost) for cost in strengths], k)
+
+
+def cross_validate_linear(data: Dataset, candidates: Sequence[LinearClassifier], k: int) -> FoldScores:
+    """One step of fold scores for each candidate."""
+
+    def validate(some: Sequence[LinearClassifier]) -> FoldScores:
+        models = fit_linear(data, [(replace(one, precision=RANKING), (k, fold)) for one in some for fold in range(k)])
+        return judge_linear_folds(data, k, [model.weights for model in models])
 
-        return in_groups(data, strengths, k, validate)
+    return in_groups(data, candidates, k, validate)
 
 
 class _Design:
@@ -139,12 +148,12 @@ def _loss_sums(design: _Design, state: tuple[np.ndarray, list[str], list[Fold]])
     return values.sum(axis=0), gradients.T.copy(), curvatures.sum(axis=0)
 
 
-def fit_linear(
-    data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]], precision: Precision = EXACT
-) -> list[LinearModel]:
+def fit_linear(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> list[LinearModel]:
     """Fit each classifier on the training rows outside its fold, all in the same passes."""
+    if not fits:
+        return []
     n_rows = max(data.examples.n_training, 1)
-    with data.passes(_Design) as passes:
+    with data.training.passes(_Design) as passes:
         (squares,) = passes.sum(lambda design, _: (design.backward.squared_lengths(),))
 
         def evaluate(places: list[int], points: list[np.ndarray]) -> list[LossSums]:
@@ -155,7 +164,7 @@ def fit_linear(
                 for value, gradient, curvature in zip(*passes.sum(_loss_sums, state))
             ]
 
-        solvers = [quasi_newton(data.n_columns + 1, one.strength, one.penalty, precision) for one, _ in fits]
+        solvers = [quasi_newton(data.n_columns + 1, one.strength, one.penalty, one.precision) for one, _ in fits]
         solutions = solve_together(solvers, evaluate)
     return [LinearModel(found.weights, one.loss, found.objective) for (one, _), found in zip(fits, solutions)]
 
@@ -190,7 +199,7 @@ def fit_dense(data: Dataset, fits: Sequence[tuple[DenseLogistic, Fold]]) -> list
     """Like ``fit_linear``, by Newton's method."""
     intercept = data.n_columns
     used = [np.array([*(range(intercept) if one.columns is None else one.columns), intercept]) for one, _ in fits]
-    with data.passes() as passes:
+    with data.training.passes() as passes:
 
         def evaluate(places: list[int], points: list[np.ndarray]) -> list[LossSums]:
             state = [(point, used[place], fits[place][1]) for place, point in zip(places, points)]

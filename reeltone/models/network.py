@@ -47,9 +47,9 @@ class Network:
         random = np.random.default_rng(self.seed)
         hidden = random.normal(0, 0.05, (data.n_columns + 1, self.n_units)).astype(np.float32)
         output = random.normal(0, 1.5 / np.sqrt(self.n_units), self.n_units + 1).astype(np.float32)
-        with data.passes() as passes:
+        with data.training.passes() as passes:
             for number in range(self.n_passes if data.examples.n_training else 0):
-                *totals, n_rows = passes.reduce(self._improve, (hidden, output, number))
+                *totals, n_rows = passes.sum_partitions(self._improve, (hidden, output, number))
                 hidden, output = (total / n_rows for total in totals)
         return NetworkModel(hidden.astype(float), output.astype(float))
 

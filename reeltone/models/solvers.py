@@ -37,8 +37,10 @@ class Precision(NamedTuple):
     max_passes: int
 
 
-# For models whose probabilities or weights are reported.
-EXACT = Precision(tolerance=1e-9, max_passes=500)
+# For models whose optimum is itself the result.
+EXACT = Precision(tolerance=1e-10, max_passes=1000)
+# For models that are judged by their accuracy or feed another model.
+USUAL = Precision(tolerance=1e-6, max_passes=200)
 # For the fold models of a grid search, of which only the predicted classes matter.
 RANKING = Precision(tolerance=1e-5, max_passes=100)
 
@@ -67,9 +69,9 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
 
 
 def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The L-BFGS two-loop recursion, starting from the inverse of ``diagonal``."""
+    """The L-BFGS two-loop recursion from the inverse of ``diagonal``; a direction needs only single precision."""
     pairs = [(moved, changed, agreement) for moved, changed in history if (agreement := _dot(moved, changed)) > 0]
-    step, shares = -slope, []
+    step, diagonal, shares = -slope.astype(np.float32), diagonal.astype(np.float32), []
     for moved, changed, agreement in reversed(pairs):
         shares.append(_dot(moved, step) / agreement)
         step -= shares[-1] * changed
@@ -79,7 +81,7 @@ def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: list[tuple[np
         step *= agreement / _dot(changed, changed / diagonal)
     for (moved, changed, agreement), share in zip(pairs, reversed(shares)):
         step += (share - _dot(changed, step) / agreement) * moved
-    return step
+    return step.astype(float)
 
 
 def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) -> Solver:
@@ -118,7 +120,7 @@ def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) ->
             if there.value < here.value + _SUFFICIENT_DECREASE * min(_dot(slope, (trial - weights)[free]), 0):
                 break
             length *= _SHRINK
-        history.append((trial - weights, there.gradient - here.gradient))
+        history.append(((trial - weights).astype(np.float32), (there.gradient - here.gradient).astype(np.float32)))
         weights, here = trial, there
 
 

@@ -1,8 +1,8 @@
-"""Sparse matrices in long form.
+"""Sparse matrices.
 
 A matrix is a DataFrame of cells: ``row_id``, ``weight``, and one or more further columns that
 together name the matrix column, such as ``col_id`` or ``fit_mode, sliding_window, col_id``. An
-absent cell is 0.
+absent cell is 0. Where whole rows are needed, a row's cells are packed into one ``SPARSE_ROW`` array.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.frames import collect_at_most, columns_except, constant, union_all
+from reeltone.frames import as_tuples, collect_at_most, columns_except, constant, union_all
 from reeltone.operators.joins import look_up
 from reeltone.operators.ordering import number_rows, total_before
-from reeltone.schema import MATRIX_KEY
+from reeltone.schema import MATRIX_KEY, SPARSE_ROW
 
 MAX_MATRICES = 1_000
 
@@ -38,7 +38,7 @@ def one_matrix(entries: DataFrame, fit_mode: str, sliding_window: int) -> DataFr
 
 def matrix_names(entries: DataFrame) -> list[tuple[str, int]]:
     """The ``fit_mode, sliding_window`` pairs that have entries."""
-    return sorted(map(tuple, collect_at_most(entries.select(*MATRIX_KEY).distinct(), MAX_MATRICES, "matrices")))
+    return sorted(as_tuples(collect_at_most(entries.select(*MATRIX_KEY).distinct(), MAX_MATRICES, "matrices")))
 
 
 def dense_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -48,6 +48,37 @@ def dense_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ("r
     return cells.where(F.col("weight") != 0).withColumn("col_id", F.col("col_id").cast("bigint"))
 
 
+def dense_row(names: Sequence[str], first: int = 0) -> Column:
+    """The non-zero values in the columns ``names`` as a sparse row whose ``col_id`` counts from ``first``."""
+    cells = ", ".join(f"({col_id}L, CAST({name} AS double))" for col_id, name in enumerate(names, first))
+    return F.expr(f"filter(CAST(array({cells}) AS {SPARSE_ROW}), cell -> cell.weight != 0)")
+
+
+def row_cells(rows: DataFrame, name: str = "cells") -> DataFrame:
+    """Replace the sparse row ``name`` by one row of ``col_id, weight`` for each of its cells."""
+    return rows.select(*columns_except(rows, name), F.inline(name))
+
+
+def with_sparse_rows(
+    rows: DataFrame, cells: DataFrame, parts: Mapping[str, Column], key: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Add to ``rows`` a sparse row for each named condition in ``parts``, of the ``cells`` that meet it.
+
+    No list outgrows the matrix's width. Combining lists would not shrink them, so the cells are
+    shuffled first and packed only once.
+    """
+    cell = F.struct("col_id", "weight")
+    lists = (F.sort_array(F.collect_list(F.when(belongs, cell))).alias(name) for name, belongs in parts.items())
+    packed = cells.repartition(*key).groupBy(*key).agg(*lists)
+    joined = rows.join(packed.hint("merge"), list(key), "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in parts})
+
+
+def with_sparse_row(rows: DataFrame, cells: DataFrame, name: str, key: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Add to each of ``rows`` all its ``cells`` as the sparse row ``name``."""
+    return with_sparse_rows(rows, cells, {name: F.lit(True)}, key)
+
+
 def keep_columns(cells: DataFrame, kept: DataFrame, *values: str) -> DataFrame:
     """The cells in the columns that the stored table ``kept`` lists, with ``values`` taken from it."""
     return look_up(cells, kept, column_key(cells), values, uses="n_cells")
@@ -81,23 +112,14 @@ def compress_rows(entries: DataFrame, rows: DataFrame, names: Sequence[tuple[str
 
     ``row_start`` counts the matrix's cells in earlier rows, as the row pointers of the CSR format do.
     """
-    cells = sum_entries(entries).where(F.col("weight") != 0)
-    packed = cells.groupBy(*MATRIX_KEY, "row_id").agg(
-        F.sort_array(F.collect_list(F.struct("col_id", "weight"))).alias("cells")
-    )
+    is_stored = F.col("weight") != 0
+    cells = sum_entries(entries.where(is_stored)).where(is_stored)
     matrices = constant(
         [dict(zip(MATRIX_KEY, name)) for name in names], "array<struct<fit_mode:string,sliding_window:int>>"
     )
-    compressed = (
-        rows.select("*", F.inline(matrices))
-        .join(packed, [*MATRIX_KEY, "row_id"], "left")
-        .withColumns({
-            "col_ids": F.coalesce("cells.col_id", F.array()),
-            "weights": F.coalesce("cells.weight", F.array()),
-        })
-        .drop("cells")
-    )
-    return total_before(compressed, ["row_id"], F.size("col_ids"), "row_start", MATRIX_KEY)
+    packed = with_sparse_row(rows.select("*", F.inline(matrices)), cells, "cells", [*MATRIX_KEY, "row_id"])
+    compressed = packed.withColumns({"col_ids": F.col("cells.col_id"), "weights": F.col("cells.weight")})
+    return total_before(compressed.drop("cells"), ["row_id"], F.size("col_ids"), "row_start", MATRIX_KEY)
 
 
 def expand_rows(compressed: DataFrame) -> DataFrame:

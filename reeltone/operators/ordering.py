@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.frames import collect_at_most, small_frame
+from reeltone.frames import as_tuples, collect_at_most, small_frame
 from reeltone.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -20,7 +20,7 @@ _QUANTILE_ERROR = 0.001
 def _with_span_totals(ranged: DataFrame, groups: Sequence[str], amount: Column, start: Column) -> DataFrame:
     """Add to each row its group's ``_total`` and ``_before``: the earlier spans' total less ``start``."""
     summary = ranged.groupBy(*groups, "_range").agg(F.sum(amount).alias("_total"), start.alias("_start"))
-    spans = collect_at_most(summary.orderBy("_range"), MAX_SPANS, "ranges and groups")
+    spans = as_tuples(collect_at_most(summary, MAX_SPANS, "ranges and groups").sort_by("_range"))
     totals, before = Counter(), []
     for *group, _, total, first in spans:
         before.append(totals[tuple(group)] - first)

@@ -75,11 +75,10 @@ def standardise(cells: DataFrame, stored_moments: DataFrame) -> DataFrame:
     return joined.select("row_id", *column_key(cells), z_score(F.col("weight")).alias("z"), "z_absent")
 
 
-def max_abs_divisors(cells: DataFrame, training: DataFrame) -> DataFrame:
-    """Per column: ``divisor``, its largest magnitude in the training rows, or 1 if that is 0."""
-    marked = cells.join(training.select("row_id", F.lit(True).alias("trains")), "row_id", "left")
+def max_abs_divisors(cells: DataFrame) -> DataFrame:
+    """Per column: ``divisor``, its largest magnitude among the cells marked ``trains``, or 1 if that is 0."""
     largest = F.max(F.when(F.col("trains"), F.abs("weight")))
-    return marked.groupBy(*column_key(cells)).agg(
+    return cells.groupBy(*column_key(cells.drop("trains"))).agg(
         F.when(largest > 0, largest).otherwise(1.0).alias("divisor"), F.count("*").alias("n_cells")
     )
 

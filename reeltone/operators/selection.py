@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.frames import columns_except
-from reeltone.operators.ordering import top_rows
+from reeltone.operators.ordering import number_rows, top_rows, total_before
 from reeltone.operators.scaling import Moments
 from reeltone.sources.storage import materialize
 
 
 def with_labels(cells: DataFrame, training: DataFrame) -> DataFrame:
-    """The cells of the training rows, each with its row's ``label``."""
-    return cells.join(training.select("row_id", "label"), "row_id")
+    """Add ``label`` to the cells of the training rows. The others get null and count for no class."""
+    return cells.join(training.select("row_id", "label"), "row_id", "left")
 
 
 def _by_column(labelled_cells: DataFrame):
@@ -51,16 +51,26 @@ def best_by_chi_square(labelled_cells: DataFrame, sizes: tuple[int, int], count:
 
 
 def anova_f(labelled_cells: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """``f_score, n_cells`` for each column that varies within a class; absent cells count as 0.
+    """``f_score, n_cells`` for each column; absent cells count as 0.
 
-    Nothing is scored unless both classes have rows.
+    The score is null unless both classes have rows and the column varies within one of them.
     """
-    key = columns_except(labelled_cells, "row_id", "label", "weight")
     negative, positive = (Moments(_weight_in(label), max(sizes[label], 1)) for label in (0, 1))
     n = negative.n_rows + positive.n_rows
     between = (negative.mean - positive.mean) ** 2 * (negative.n_rows * positive.n_rows / n)
     within = negative.squared_distances + positive.squared_distances
-    scores = _by_column(labelled_cells).agg(
-        F.try_divide(between * (n - 2), within).alias("f_score"), F.count("*").alias("n_cells")
+    f_score = F.when(F.lit(all(sizes)), F.try_divide(between * (n - 2), within))
+    return _by_column(labelled_cells).agg(f_score.alias("f_score"), F.count("*").alias("n_cells"))
+
+
+def rank_by_importance(columns: DataFrame, share: float) -> DataFrame:
+    """Add ``rank``, from 1 by falling ``importance`` with ties to the larger ``col_id``, the ``cumulative``
+    importance, and ``in_share``, which holds up to the first column that takes that above ``share``.
+    """
+    ranked = number_rows(columns, [F.desc("importance"), F.desc("col_id")], "place")
+    return total_before(ranked, ["place"], F.col("importance"), "carried").select(
+        *columns.columns,
+        (F.col("place") + 1).alias("rank"),
+        (F.col("carried") + F.col("importance")).alias("cumulative"),
+        (F.col("carried") <= share).alias("in_share"),
     )
-    return scores.where(F.col("f_score").isNotNull() & F.lit(all(sizes))).select(*key, "f_score", "n_cells")

@@ -1,35 +1,43 @@
-"""Quick estimates about a corpus from mergeable sketches; only the sketches are shuffled."""
+"""Quick estimates about a corpus from mergeable summaries; only the summaries are shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.text import ngrams, sliding
+from reeltone.operators.ngrams import TokenBatch
+from reeltone.session import ship_package
+from reeltone.sources.storage import materialize
 
 NGRAM_LENGTHS = (1, 2, 3, 4)
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_PRECISION = 15
-# A frequent-items sketch of this size overestimates a count by at most 3.5 / 65,536 of the total.
-_TRACKED_TERMS = 49_152
-_REPORTED_ONE_IN = 5_000
+# A term is frequent if it makes up more than one in 5,000 of the terms of its length.
+_FREQUENT_SHARE = 1 / 5_000
+# A batch forgets the terms below this share of its own, which bounds the error of their sums.
+_FORGOTTEN_SHARE = 1 / 20_000
 # Quantile ranks are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 10_000
 
 
-def _by_length(documents: DataFrame, terms: Callable[[int], Column]) -> DataFrame:
-    """One row per occurrence, with its ``n_tokens`` and its ``term``."""
-    lists = F.array(*(F.struct(F.lit(n).alias("n_tokens"), terms(n).alias("terms")) for n in NGRAM_LENGTHS))
-    return documents.select("*", F.inline(lists)).select("*", F.explode("terms").alias("term"))
-
-
 def ngram_sketches(documents: DataFrame, group: str) -> DataFrame:
     """Per ``group`` and ``n_tokens``: the exact ``occurrences`` and a ``sketch`` of the distinct n-grams."""
-    hashed = _by_length(documents, lambda length: sliding(F.col("tokens"), length, F.xxhash64))
-    return hashed.groupBy(group, "n_tokens").agg(
-        F.count("*").alias("occurrences"), F.hll_sketch_agg("term", _HLL_PRECISION).alias("sketch")
+    places = documents.select(group, "tokens", F.posexplode_outer("tokens").alias("at", "token"))
+    ahead = [F.get("tokens", F.col("at") + offset) for offset in range(max(NGRAM_LENGTHS))]
+    hashes = {f"hash_{n}": F.when(ahead[n - 1].isNotNull(), F.xxhash64(*ahead[:n])) for n in NGRAM_LENGTHS}
+    summaries = (
+        F.struct(
+            F.lit(n).alias("n_tokens"),
+            F.count(name).alias("occurrences"),
+            F.hll_sketch_agg(name, _HLL_PRECISION).alias("sketch"),
+        )
+        for n, name in zip(NGRAM_LENGTHS, hashes)
     )
+    by_group = places.withColumns(hashes).groupBy(group).agg(F.array(*summaries).alias("summaries"))
+    return by_group.select(group, F.inline_outer("summaries"))
 
 
 def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
@@ -40,18 +48,39 @@ def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _count_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts of its common terms and, under the null term, of all its terms."""
+    for batch in batches:
+        tokens = TokenBatch(batch["tokens"])
+        for length in NGRAM_LENGTHS:
+            starts = tokens.starts(length)
+            terms, counts = tokens.terms(starts, length).value_counts().flatten()
+            common = np.flatnonzero(counts.to_numpy() > _FORGOTTEN_SHARE * len(starts))
+            yield pa.record_batch({
+                "term": pa.concat_arrays([terms.take(common), pa.nulls(1, terms.type)]),
+                "n_tokens": np.full(len(common) + 1, length, np.int32),
+                "occurrences": np.append(counts.to_numpy()[common], len(starts)),
+            })
+
+
 def frequent_ngrams(documents: DataFrame) -> DataFrame:
-    """``term, n_tokens, estimate, total`` for the n-grams above one in 5,000 of their length.
+    """``term, n_tokens, estimate, total`` for every frequent n-gram, and for some that come close.
 
-    An estimate is never too low, and too high by less than one in 10,000 of the total.
+    An estimate is never too high, and too low by at most one in 20,000 of the ``total``. Counts are
+    added up by term, so no task has to merge the summaries of the whole corpus.
     """
-    commonest = F.expr(f"approx_top_k(term, {2 * _REPORTED_ONE_IN}, {_TRACKED_TERMS})")
+    ship_package(documents.sparkSession)
+    counts = materialize(
+        documents.select("tokens")
+        .mapInArrow(_count_common_terms, "term string, n_tokens int, occurrences bigint")
+        .groupBy("term", "n_tokens")
+        .agg(F.sum("occurrences").alias("estimate"))
+    )
+    one_row_per_length = counts.where(F.col("term").isNull()).select("n_tokens", F.col("estimate").alias("total"))
     return (
-        _by_length(documents, lambda length: ngrams(F.col("tokens"), length))
-        .groupBy("n_tokens")
-        .agg(F.count("*").alias("total"), commonest.alias("commonest"))
-        .select("n_tokens", "total", F.inline("commonest").alias("term", "estimate"))
-        .where(F.col("estimate") * _REPORTED_ONE_IN > F.col("total"))
+        counts.where(F.col("term").isNotNull())
+        .join(F.broadcast(one_row_per_length), "n_tokens")
+        .where(F.col("estimate") >= (_FREQUENT_SHARE - _FORGOTTEN_SHARE) * F.col("total"))
         .select("term", "n_tokens", "estimate", "total")
     )
 

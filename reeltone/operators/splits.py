@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltone.operators.ordering import number_rows
 
 FOLD_COUNTS = (3, 5, 10)
+FOLD_COLUMNS = tuple(f"fold_{k}" for k in FOLD_COUNTS)
 
 
 def hashed_split(key: str, seed: int = 42) -> Column:
@@ -51,7 +52,7 @@ def assign_folds(labelled: DataFrame) -> DataFrame:
         F.expr(
             f"""CASE WHEN place < (n % {k}) * (n DIV {k} + 1) THEN place DIV (n DIV {k} + 1)
                      ELSE (place - n % {k}) DIV (n DIV {k}) END"""
-        ).cast("int").alias(f"fold_{k}")
-        for k in FOLD_COUNTS
+        ).cast("int").alias(name)
+        for k, name in zip(FOLD_COUNTS, FOLD_COLUMNS)
     ]
     return ranked.select("row_id", "label", *folds)

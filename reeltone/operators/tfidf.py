@@ -1,17 +1,24 @@
 """N-gram vocabularies and sublinear, length-normalised TF-IDF weights."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.frames import columns_except
-from reeltone.functions.text import ngrams
-from reeltone.operators.joins import look_up
+from reeltone.frames import collect_at_most, columns_except, with_fields
+from reeltone.operators.ngrams import TokenBatch, count_commonest
 from reeltone.operators.ordering import top_rows
-from reeltone.sources.storage import materialize
+from reeltone.schema import SPARSE_ROW
+from reeltone.session import ship_package
+
+# The largest vocabulary that may be asked for; it is broadcast when reviews are weighed.
+MAX_TERMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -28,6 +35,15 @@ class VocabularyLimits:
     max_share: Fraction = Fraction(1)
     longest: int = 4
 
+    def __post_init__(self):
+        if not 0 < self.max_terms <= MAX_TERMS:
+            raise ValueError(f"max_terms must lie between 1 and {MAX_TERMS:,}")
+
+    def df_range(self, n_reviews: int) -> range:
+        """In how many of ``n_reviews`` reviews a term may occur."""
+        fewest = max(1, self.min_reviews, math.ceil(self.min_share * n_reviews))
+        return range(fewest, math.floor(self.max_share * n_reviews) + 1)
+
 
 def term_statistics(documents: DataFrame, terms: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """``term, cf, df``: the occurrences of each term and the number of documents that hold it.
@@ -45,20 +61,14 @@ def term_statistics(documents: DataFrame, terms: Column, by: tuple[str, ...] = (
     )
 
 
-def _terms(longest: int) -> Column:
-    return F.concat(*(ngrams(F.col("tokens"), length) for length in range(1, longest + 1)))
-
-
 def fit_vocabulary(documents: DataFrame, limits: VocabularyLimits) -> DataFrame:
     """``term, col_id, cf, df, idf`` learnt from the ``tokens`` of stored documents.
 
     Ties in frequency go to the smaller term, and ``col_id`` numbers the terms in code point order.
     """
     n = documents.count()
-    fewest = max(limits.min_reviews, math.ceil(limits.min_share * n))
-    counts = term_statistics(documents, _terms(limits.longest))
-    eligible = materialize(counts.where(F.col("df").between(fewest, math.floor(limits.max_share * n))))
-    return top_rows(eligible, limits.max_terms, "cf", ["term"]).select(
+    candidates = count_commonest(documents, n, limits.longest, limits.df_range(n), limits.max_terms)
+    return top_rows(candidates, limits.max_terms, "cf", ["term"]).select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).cast("bigint").alias("col_id"),
         "cf",
@@ -67,19 +77,35 @@ def fit_vocabulary(documents: DataFrame, limits: VocabularyLimits) -> DataFrame:
     )
 
 
-def weigh(documents: DataFrame, vocabulary: DataFrame, longest: int = 4) -> DataFrame:
-    """Replace ``tokens`` by one row of ``term, col_id, weight`` per term of the stored vocabulary.
+def weigh(documents: DataFrame, vocabulary: DataFrame, longest: int = 4, name: str = "cells") -> DataFrame:
+    """Replace ``tokens`` by the sparse row ``name``, with a cell for each term of the vocabulary.
 
-    The weight is (1 + ln occurrences) * idf, scaled to unit length within each ``review_id``.
-    Unknown terms are dropped before the only shuffle, which both counting and scaling then use.
+    The weight is (1 + ln occurrences) * idf, scaled to unit length. A review's weights depend on
+    nothing but itself and the vocabulary, so nothing is shuffled.
     """
-    kept = columns_except(documents, "tokens")
-    occurrences = documents.select(*kept, F.explode(_terms(longest)).alias("term"))
-    raw = (
-        look_up(occurrences, vocabulary, ["term"], ["col_id", "idf"], uses="cf")
-        .repartition("review_id")
-        .groupBy(*kept, "term", "col_id", "idf")
-        .agg(((1 + F.log(F.count("*"))) * F.col("idf")).alias("raw"))
+    spark, kept = documents.sparkSession, columns_except(documents, "tokens")
+    ship_package(spark)
+    known = collect_at_most(vocabulary.select("term", "col_id", "idf"), MAX_TERMS, "terms")
+    shared = spark.sparkContext.broadcast(known.sort_by("col_id").combine_chunks())
+
+    def weigh_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(kept).append_column(name, _sparse_rows(batch["tokens"], shared.value, longest))
+
+    return documents.mapInArrow(weigh_batches, with_fields(documents.select(*kept), f"{name} {SPARSE_ROW}"))
+
+
+def _sparse_rows(lists: pa.ListArray, vocabulary: pa.Table, longest: int) -> pa.ListArray:
+    tokens, width, hits = TokenBatch(lists), len(vocabulary), []
+    for length in range(1, longest + 1):
+        starts = tokens.starts(length)
+        term = pc.index_in(tokens.terms(starts, length), vocabulary["term"]).fill_null(-1).to_numpy()
+        hits.append((tokens.review[starts] * width + term)[term >= 0])
+    cells, occurrences = np.unique(np.concatenate(hits), return_counts=True)
+    review, term = np.divmod(cells, width)
+    weights = (1 + np.log(occurrences)) * vocabulary["idf"].to_numpy()[term]
+    weights /= np.sqrt(np.bincount(review, weights * weights))[review]
+    return pa.ListArray.from_arrays(
+        np.searchsorted(review, np.arange(len(lists) + 1)),
+        pa.StructArray.from_arrays([vocabulary["col_id"].to_numpy()[term], weights], ["col_id", "weight"]),
     )
-    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("review_id")))
-    return raw.select(*kept, "term", "col_id", (F.col("raw") / length).alias("weight"))

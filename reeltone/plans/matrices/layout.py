@@ -1,12 +1,11 @@
-"""Indexing, compressing, scaling and joining the stored matrices."""
+"""Indexing, compressing and joining the stored matrices."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.frames import small_frame
-from reeltone.operators import matrix, scaling
+from reeltone.operators import matrix
 from reeltone.operators.ordering import number_rows
-from reeltone.operators.splits import labelled_in
 from reeltone.registry import job
 from reeltone.schema import CUES, MATRIX_KEY, MODEL_MATRIX
 from reeltone.session import concurrently
@@ -16,10 +15,6 @@ from reeltone.sources.storage import materialize
 from reeltone.sources.tables import read_table
 
 
-def _known_tw_cells(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
-    return matrix.sum_entries(read_table(spark, source, "tw_cells")).join(rows, "row_id", "left_semi")
-
-
 @job
 def feature_name_index(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Position, name and number of non-zero rows of every TF-IDF and cue column.
@@ -89,37 +84,3 @@ def concat_feature_blocks(spark: SparkSession, source: str, output: str | None =
         ),
     )
     return combined
-
-
-@job
-def max_abs_scale(spark: SparkSession, source: str) -> DataFrame:
-    """Every TW-IDF cell divided by the largest magnitude that its column has among the fit rows."""
-    rows = read_table(spark, source, "matrix_rows")
-    cells = _known_tw_cells(spark, source, rows)
-    divisors = materialize(scaling.max_abs_divisors(cells, rows.where(labelled_in("fit"))))
-    return scaling.divide_columns(cells, divisors).select(*MATRIX_KEY, "row_id", "col_id", F.col("weight").alias("scaled"))
-
-
-@job
-def standardise_cues(spark: SparkSession, source: str) -> DataFrame:
-    """Each row's z-score for each of the 27 cues; a constant cue scores 0."""
-    values = read_table(spark, source, "matrix_rows").unpivot("row_id", list(CUES), "cue", "value")
-    moments = values.groupBy("cue").agg(
-        F.avg("value").alias("mean"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("deviation")
-    )
-    one_row_per_cue = F.broadcast(moments)
-    return values.join(one_row_per_cue, "cue").select("row_id", "cue", scaling.z_score(F.col("value")).alias("z"))
-
-
-@job
-def standardise_sparse_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The mean, deviation and range of z-scores of every TW-IDF column, with absent cells counted as 0.
-
-    Writes them as ``columns``, and the z-score of every stored cell as ``cells``.
-    """
-    out = open_output(spark, source, output, "standardise_sparse_columns")
-    rows = read_table(spark, source, "matrix_rows")
-    cells = _known_tw_cells(spark, source, rows)
-    columns = out.table("columns", scaling.column_moments(cells, rows.count()))
-    out.table("cells", scaling.standardise(cells, columns))
-    return columns.drop("n_cells")

@@ -49,9 +49,8 @@ def anova_f_selection(spark: SparkSession, source: str, output: str | None = Non
     rows, entries = read_table(spark, source, "matrix_rows"), read_table(spark, source, "tw_cells")
     fit = rows.where(labelled_in("fit"))
     scores = materialize(selection.anova_f(selection.with_labels(matrix.sum_entries(entries), fit), class_sizes(fit)))
-    ranked = number_rows(scores, [F.round("f_score", 6).desc(), F.desc("col_id")], "place", MATRIX_KEY)
-    quotas = entries.groupBy(*MATRIX_KEY).agg(F.expr("count(DISTINCT col_id) DIV 100").alias("quota"))
-    best = ranked.join(quotas, list(MATRIX_KEY)).where(F.col("place") < F.col("quota"))
+    ranked = number_rows(scores, [F.round("f_score", 6).desc(), F.desc("col_id")], "place", MATRIX_KEY, size="width")
+    best = ranked.where("f_score IS NOT NULL AND place < width DIV 100")
     rank = (F.col("place") + 1).cast("int").alias("rank")
     kept = out.table("columns", best.select(*MATRIX_KEY, "col_id", "f_score", rank, "n_cells"))
     cut = matrix.with_split(matrix.sum_entries(matrix.keep_columns(entries, kept)), rows)

@@ -30,7 +30,7 @@ def clean_reviews_fully(spark: SparkSession, source: str) -> DataFrame:
     return read_reviews(spark, source).withColumn("words", words).select(
         "review_id",
         T.joined(F.col("words")).alias("plain_text"),
-        T.joined(porter_stems(F.col("words"))).alias("stemmed_text"),
+        porter_stems(T.joined(F.col("words"))).alias("stemmed_text"),
         F.size("words").alias("n_words"),
     )
 
@@ -49,12 +49,12 @@ def clean_for_word_graphs(spark: SparkSession, source: str) -> DataFrame:
 @job
 def letters_only_words(spark: SparkSession, source: str) -> DataFrame:
     """The lower-case ASCII words of the visible text, those that are not stop words, and Porter2 stems."""
-    words = F.col("letters")
-    return read_reviews(spark, source).withColumn("letters", T.letter_words(T.visible_text(F.col("text")))).select(
+    words = F.col("words")
+    return read_reviews(spark, source).withColumn("words", T.letters_only(T.visible_text(F.col("text")))).select(
         "review_id",
-        T.joined(words).alias("words"),
-        T.joined(T.without(words, read_stop_words(spark, source))).alias("content_words"),
-        T.joined(porter2_stems(words)).alias("stems"),
+        "words",
+        T.joined(T.without(F.split(words, " "), read_stop_words(spark, source))).alias("content_words"),
+        porter2_stems(words).alias("stems"),
     )
 
 

@@ -12,6 +12,12 @@ from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import read_corpus, read_reviews
 
 
+def with_cue_block(reviews: DataFrame, source: str) -> DataFrame:
+    """Replace ``text`` by the 27 cues, using the emoticons and films listed in ``source``."""
+    spark = reviews.sparkSession
+    return cues.tfidf_cues(reviews, read_emoticons(spark, source), read_movies(spark, source))
+
+
 @job
 def punctuation_counts(spark: SparkSession, source: str) -> DataFrame:
     """The numbers of exclamation marks, question marks, characters, words and ellipses in the raw text."""
@@ -58,8 +64,7 @@ def movie_flags(spark: SparkSession, source: str) -> DataFrame:
 def cue_block(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The 27 cues that accompany the TF-IDF matrix, for every review of the corpus. Writes ``cues``."""
     out = open_output(spark, source, output, "cue_block")
-    reviews = read_corpus(spark, source).select("review_id", "text")
-    return out.table("cues", cues.tfidf_cues(reviews, read_emoticons(spark, source), read_movies(spark, source)))
+    return out.table("cues", with_cue_block(read_corpus(spark, source).select("review_id", "text"), source))
 
 
 @job

@@ -19,7 +19,7 @@ from reeltone.session import concurrently, map_concurrently
 from reeltone.sources import twidf_store
 from reeltone.sources.lexicons import read_stop_words, read_symbols_by_category
 from reeltone.sources.outputs import OutputFolder, open_output
-from reeltone.sources.reviews import read_corpus
+from reeltone.sources.reviews import labelled, read_corpus
 from reeltone.sources.storage import materialize
 
 # For each separate fit: the matrix whose reviews give the word statistics, and the one predicted.
@@ -35,7 +35,7 @@ def _prepare(spark: SparkSession, source: str, text: Column) -> tuple[DataFrame,
         spark,
         lambda: materialize(corpus.select("review_id", "split_name", words.alias("words"))),
         lambda: materialize(graph_cues(texts, read_symbols_by_category(spark, source))),
-        corpus.where(F.col("label").isNotNull()).count,
+        labelled(corpus).count,
     )
 
 

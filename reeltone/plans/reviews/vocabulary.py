@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reeltone.frames import small_frame
 from reeltone.functions import text as T
+from reeltone.functions.cleaning import raw_tokens
 from reeltone.functions.stemming import porter_stems
 from reeltone.operators import sketches, word_graph
 from reeltone.operators.ordering import number_rows
 from reeltone.operators.tfidf import VocabularyLimits, fit_vocabulary
 from reeltone.registry import job
 from reeltone.sources.outputs import open_output
-from reeltone.sources.reviews import read_corpus
+from reeltone.sources.reviews import labelled, read_corpus
 from reeltone.sources.storage import materialize
 
 COMMON_NGRAMS = VocabularyLimits(max_terms=200_000, min_reviews=5, max_share=Fraction("0.85"))
@@ -24,7 +25,7 @@ def _with_words(corpus: DataFrame) -> DataFrame:
 
 
 def _with_tokens(corpus: DataFrame) -> DataFrame:
-    return corpus.withColumn("tokens", T.word_tokens(F.lower("text")))
+    return corpus.withColumn("tokens", raw_tokens(F.col("text")))
 
 
 @job
@@ -32,7 +33,7 @@ def word_vocabulary(spark: SparkSession, source: str, output: str | None = None)
     """Every word with its number, its counts and the IDF that TW-IDF uses. Writes ``vocabulary``."""
     out = open_output(spark, source, output, "word_vocabulary")
     corpus = read_corpus(spark, source)
-    n_labelled = corpus.where(F.col("label").isNotNull()).count()
+    n_labelled = labelled(corpus).count()
     statistics = materialize(word_graph.word_statistics(_with_words(corpus), n_labelled))
     numbered = number_rows(statistics, ["term"], "term_id")
     return out.table("vocabulary", numbered.select("term", "term_id", "cf", "df", "idf"))
@@ -44,7 +45,7 @@ def stem_vocabulary(spark: SparkSession, source: str, output: str | None = None)
     out = open_output(spark, source, output, "stem_vocabulary")
     words = read_corpus(spark, source).select(F.explode(T.bare_words(F.lower("text"))).alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
-    return out.table("stems", counts.select("word", porter_stems(F.array("word"))[0].alias("stem"), "occurrences"))
+    return out.table("stems", counts.select("word", porter_stems(F.col("word")).alias("stem"), "occurrences"))
 
 
 @job
@@ -61,6 +62,14 @@ def word_graph_edges(spark: SparkSession, source: str) -> DataFrame:
     return word_graph.edges(_with_words(read_corpus(spark, source)))
 
 
+@job
+def word_centrality(spark: SparkSession, source: str, window: int = 4) -> DataFrame:
+    """How central each word is in its review's graph of words: its ``degree`` and its share of the other words."""
+    nodes = word_graph.degrees(_with_words(read_corpus(spark, source)).select("review_id", "words"), (window,))
+    degree, centrality = F.col(f"degree_{window}"), word_graph.centrality(window)
+    return nodes.select("review_id", "term", degree.alias("degree"), centrality.alias("centrality"))
+
+
 @job
 def approx_ngram_counts(spark: SparkSession, source: str) -> DataFrame:
     """Estimated numbers of distinct 1- to 4-grams, to size a vocabulary before building it."""

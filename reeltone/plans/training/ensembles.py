@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.cleaning import letter_stem_tokens
-from reeltone.models.base import Learner, fit_all, predict_all
+from reeltone.models.base import Learner
 from reeltone.models.bayes import NaiveBayes
-from reeltone.models.dataset import Dataset
 from reeltone.models.features import Examples, Features
 from reeltone.models.linear import LinearClassifier
 from reeltone.models.sgd import SgdClassifier
+from reeltone.models.training import train
 from reeltone.operators import ensembles
-from reeltone.operators.splits import labelled_in, with_split_name
+from reeltone.operators.splits import labelled_in
 from reeltone.operators.tfidf import fit_vocabulary, weigh
-from reeltone.plans import inputs
-from reeltone.plans.tfidf import TRAINING_ONLY
+from reeltone.plans.reviews.model_tables import read_rows
+from reeltone.plans.reviews.tfidf import TRAINING_ONLY
+from reeltone.plans.training import inputs
+from reeltone.plans.training.reports import accuracy_report
 from reeltone.registry import job
-from reeltone.session import concurrently
 from reeltone.sources.outputs import open_output
-from reeltone.sources.reviews import LABELLED_FOLDERS, read_reviews
+from reeltone.sources.reviews import labelled
 from reeltone.sources.storage import materialize
 
 # The two models whose probabilities are blended or averaged.
@@ -50,9 +51,8 @@ def voting_ensemble(spark: SparkSession, source: str, output: str | None = None)
     Writes ``votes`` and the fit and holdout ``accuracy`` of each model and of both votes.
     """
     out = open_output(spark, source, output, "voting_ensemble")
-    examples = inputs.trial_examples(spark, source)
-    data = Dataset.build(examples, inputs.best_tf_features(spark, source, examples))
-    predictions = materialize(predict_all(fit_all(VOTERS, lambda _: data), lambda _: data))
+    features = inputs.best_tf(inputs.fit_examples(spark, source, "tf"))
+    predictions = materialize(train((features, VOTERS), scoring=inputs.is_judged()).predictions)
     majority = ensembles.majority(predictions, "row_id", VOTE_WEIGHTS)
     outputs = _one_row_each(
         predictions,
@@ -65,7 +65,7 @@ def voting_ensemble(spark: SparkSession, source: str, output: str | None = None)
     votes = out.table("votes", outputs.withColumn("soft_vote", soft_vote))
     classes = votes.withColumns({name: (F.col(f"p_{name}") > 0.5).cast("int") for name in PROBABILISTIC})
     judged = classes.unpivot(["split_name", "label"], [*VOTERS, "hard_vote", "soft_vote"], "model", "prediction")
-    out.table("accuracy", inputs.accuracy_report(judged))
+    out.table("accuracy", accuracy_report(judged))
     return votes
 
 
@@ -77,18 +77,12 @@ def blend_from_text(spark: SparkSession, source: str, output: str | None = None)
     the blend's accuracy and the Huber model's on its own.
     """
     out = open_output(spark, source, output, "blend_from_text")
-    reviews = with_split_name(read_reviews(spark, source, LABELLED_FOLDERS))
-    tokens = letter_stem_tokens(F.col("text")).alias("tokens")
-    documents = materialize(reviews.select("review_id", "split_name", "label", tokens))
-    vocabulary, examples = concurrently(
-        spark,
-        lambda: materialize(fit_vocabulary(documents.where(labelled_in("fit")), TRAINING_ONLY)),
-        lambda: Examples.of(documents.withColumnRenamed("review_id", "row_id"), labelled_in("fit")),
-    )
-    weights = weigh(documents.select("review_id", "tokens"), vocabulary)
-    cells = materialize(weights.select(F.col("review_id").alias("row_id"), "col_id", "weight"))
-    data = Dataset.build(examples, Features.sparse(cells).best_by_chi_square(examples, BLEND_COLUMNS))
-    predictions = predict_all(fit_all(PROBABILISTIC, lambda _: data), lambda _: inputs.holdout_of(data))
+    reviews = labelled(read_rows(spark, source))
+    documents = materialize(reviews.withColumn("tokens", letter_stem_tokens(F.col("text"))).drop("text"))
+    vocabulary = fit_vocabulary(documents.where(labelled_in("fit")), TRAINING_ONLY)
+    examples = Examples.gather(documents, labelled_in("fit"), lambda rows: weigh(rows, vocabulary))
+    features = Features.sparse(examples, "cells").best_by_chi_square(BLEND_COLUMNS)
+    predictions = train((features, PROBABILISTIC), scoring=labelled_in("holdout")).predictions
     both = materialize(_one_row_each(predictions, p_logistic=("logistic", "p1"), p_huber=("huber", "p1")))
 
     sweep = ensembles.sweep_blend(both, F.col("p_logistic"), F.col("p_huber"))

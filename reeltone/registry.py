@@ -3,6 +3,7 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,13 @@ def job(function: Job) -> Job:
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
     for name in _JOB_PACKAGES:
-        for module in pkgutil.iter_modules(importlib.import_module(name).__path__, f"{name}."):
+        for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))
+
+
+def equivalent_sql(function: Job) -> str | None:
+    """The DuckDB query that states a job's result, if ``<job>.sql`` lies beside the job's module."""
+    package, _, _ = function.__module__.rpartition(".")
+    file = resources.files(package) / f"{function.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -15,9 +15,13 @@ GRAPH_CUES = ("wordcount", "excla", "inter", "n_chars", "susp", *EMOTICON_CUES,
 
 # The two columns of ``tw_cells`` that together name one TW-IDF matrix.
 MATRIX_KEY = ("fit_mode", "sliding_window")
+FIT_MODES = ("joint", "separate")
 # The one that models read unless they compare them all.
 MODEL_MATRIX = ("joint", 4)
 
+# One row of a sparse matrix: its stored cells in column order.
+SPARSE_ROW = "array<struct<col_id:bigint,weight:double>>"
+
 _CUE_FIELDS = ", ".join(f"{cue} int" for cue in CUES)
 
 TABLES = {

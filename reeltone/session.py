@@ -3,7 +3,7 @@
 import functools
 import io
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
@@ -18,11 +18,17 @@ R = TypeVar("R")
 
 MAX_CONCURRENT_STEPS = 16
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Training runs many short Python tasks, and over TCP each would wait for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
-def start_session(name: str, master: str | None = None, **settings: str) -> SparkSession:
+
+def start_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName(name).config(map=defaults | settings)
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

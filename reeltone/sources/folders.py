@@ -30,13 +30,13 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     or is not UTF-8. The files are read once; the result is a stored table.
     """
     ship_package(spark)
-    uri = storage.as_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = storage.as_uri(spark, folder)
     files = number_rows(_list_files(spark, uri), ["path"], "file_id")
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
 
     @F.arrow_udf("string")
     def content(paths: pa.Array) -> pa.Array:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        system, root = storage.arrow_file_system(uri)
         return pa.array([_read(system, posixpath.join(root, path)) for path in paths.to_pylist()], pa.string())
 
     return storage.materialize(
@@ -54,7 +54,7 @@ def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     """Walk the tree level by level; the folders of one level are listed in parallel."""
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        system, root = storage.arrow_file_system(uri)
         for batch in batches:
             for parent in batch["path"].to_pylist():
                 entries = system.get_file_info(pyarrow.fs.FileSelector(posixpath.join(root, parent)))

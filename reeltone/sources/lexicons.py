@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.frames import collect_at_most
+from reeltone.frames import as_tuples, collect_at_most
 from reeltone.sources.tables import read_table
 
 # Lists up to this length are compiled into column expressions.
@@ -15,7 +15,7 @@ AMBIGUOUS_TITLES = ("M", "Up", "Ran")
 
 def read_stop_words(spark: SparkSession, source: str) -> list[str]:
     rows = collect_at_most(read_table(spark, source, "stop_words"), MAX_LIST_ENTRIES, "stop words")
-    return sorted({row.word for row in rows})
+    return sorted(set(rows["word"].to_pylist()))
 
 
 def read_emoticons(spark: SparkSession, source: str) -> DataFrame:
@@ -26,8 +26,9 @@ def read_emoticons(spark: SparkSession, source: str) -> DataFrame:
 def read_symbols_by_category(spark: SparkSession, source: str) -> dict[str, list[str]]:
     """Every emoticon category with its distinct symbols, both in code point order."""
     symbols: dict[str, set[str]] = {}
-    for row in collect_at_most(read_table(spark, source, "emoticons"), MAX_LIST_ENTRIES, "emoticons"):
-        symbols.setdefault(row.category, set()).add(row.symbol)
+    rows = collect_at_most(read_table(spark, source, "emoticons"), MAX_LIST_ENTRIES, "emoticons")
+    for category, symbol in as_tuples(rows):
+        symbols.setdefault(category, set()).add(symbol)
     return {category: sorted(symbols[category] - {""}) for category in sorted(symbols)}
 
 

@@ -39,6 +39,10 @@ class OutputFolder:
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``table``, but ``build`` is not even called when an earlier run finished this piece."""
         storage.publish(self.spark, self.path(name), lambda draft: build().write.parquet(draft))
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that ``stage`` has finished."""
         return self.spark.read.parquet(self.path(name))
 
     def lines(self, name: str, frame: DataFrame, line: Column | str, order: str) -> str:

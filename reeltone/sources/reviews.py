@@ -23,6 +23,11 @@ def review_name() -> Column:
     return F.substring_index("file_name", ".", 1)
 
 
+def labelled(reviews: DataFrame) -> DataFrame:
+    """The reviews that have a label."""
+    return reviews.where(F.col("label").isNotNull())
+
+
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Every delivered review file as it came, with the columns of ``review_files``.
 

@@ -1,7 +1,7 @@
 """File operations on any Hadoop file system, and the session's shared scratch space."""
 
 import functools
-import re
+import logging
 import tempfile
 import threading
 import uuid
@@ -9,12 +9,15 @@ from collections.abc import Callable
 from typing import TypeVar
 from urllib.parse import unquote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def once_per_application(function: Callable[[SparkSession], T]) -> Callable[[SparkSession], T]:
     """Call ``function`` once per Spark application, whichever thread asks first."""
@@ -53,6 +56,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which a task, which has no session, reaches a result of ``as_uri``."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -68,7 +76,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small new file."""
+    """Create a new file."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
@@ -85,6 +93,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     """
     system, target = _resolve(spark, path)
     if system.exists(target):
+        _log.info("keeping %s from an earlier run", path)
         return
     draft_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     _, draft = _resolve(spark, draft_path)
@@ -95,6 +104,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     except Exception:
         system.delete(draft, True)
         raise
+    _log.info("wrote %s", path)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -102,7 +112,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltone-"))
     return context.getCheckpointDir()
@@ -125,6 +135,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def share_with_tasks(spark: SparkSession, content: bytes) -> str:
+    """Put ``content`` into shared scratch space and return the URI to give to ``read_in_task``."""
+    path = scratch_path(spark, "shared")
+    write_bytes(spark, path, content)
+    return as_uri(spark, path)
+
+
+def read_in_task(uri: str) -> bytes:
+    system, path = arrow_file_system(uri)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared scratch space and read it from there.
 

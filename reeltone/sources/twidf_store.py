@@ -33,7 +33,7 @@ def write_matrices(out: OutputFolder, documents: DataFrame, statistics: DataFram
     ``statistics`` says which words get a column and gives their IDF. ``cues`` has one row per document.
     """
     spark = out.spark
-    statistics = materialize(statistics)
+    statistics = materialize(statistics.dropna(subset="idf"))
     n_words = statistics.count()
     words = number_rows(statistics, ["term"], "col_id").select("col_id", F.col("term").alias("feature"), "cf", "idf")
     cue_columns = small_frame(spark, enumerate(GRAPH_CUES, n_words), "col_id bigint, feature string")
