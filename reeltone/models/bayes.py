@@ -93,7 +93,8 @@ class NaiveBayes:
 
     def _model(self, sums: np.ndarray, smoothings: Sequence[float]) -> BayesModel:
         n_rows = sums[:, -1].sum()
-        return BayesModel(tuple(_ClassScorer.of(self._on_presence, row[:-1], row[-1], n_rows, smoothings) for row in sums))
+        classes = (_ClassScorer.of(self._on_presence, row[:-1], row[-1], n_rows, smoothings) for row in sums)
+        return BayesModel(tuple(classes))
 
     def _sums(self, data: Dataset, k: int | None) -> np.ndarray:
         """Sums by fold, class and column. An extra last column counts the rows."""

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from reeltone.models.base import Model
-from reeltone.models.binned import BinnedBlock, leaves_zero
+from reeltone.models.binned import BinnedBlock, decode, encode, leaves_zero
 from reeltone.models.blocks import Block, ranges, sigmoid
 from reeltone.models.dataset import Dataset
 
@@ -84,14 +84,18 @@ class _Bins:
         sides, firsts = _sides(coded), np.cumsum(self.counts, dtype=np.int32) - self.counts
         return coded, firsts[sides] + (np.abs(coded.codes) - self.smallest[sides]) // self.widths[sides]
 
-    def cuts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each bin offers the cut that parts it, and the bins farther from 0, from the rest of its column.
+    def ends(self) -> np.ndarray:
+        """For each bin, where the bins of its side end."""
+        return np.repeat(np.cumsum(self.counts), self.counts)
 
-        Returns that cut's column and threshold, and where those bins end.
-        """
-        sides = np.repeat(np.arange(len(self.counts)), self.counts)
-        magnitudes = self.smallest[sides] + ranges(np.zeros_like(self.counts), self.counts) * self.widths[sides]
-        return sides // 2, np.where(sides % 2, -magnitudes, magnitudes - 1), np.cumsum(self.counts)[sides]
+    def cut_below(self, chosen: int, is_filled: np.ndarray) -> tuple[int, int]:
+        """The column and threshold that lie halfway between a bin and the nearest values towards 0."""
+        side = np.searchsorted(np.cumsum(self.counts), chosen, "right")
+        first = self.counts[:side].sum()
+        edges = self.smallest[side] + np.arange(chosen - first + 1) * self.widths[side]
+        nearest = edges[1:][is_filled[first:chosen]].max(initial=1)
+        magnitude = int(np.clip(encode(decode(np.array([nearest, edges[-1]])).mean()), nearest, edges[-1]))
+        return side // 2, -magnitude if side % 2 else magnitude - 1
 
 
 class _Boosting:
@@ -114,17 +118,17 @@ class _Boosting:
         if not data.examples.has_both_classes:
             return StumpsModel(float(np.log((positives + 1) / (negatives + 1))))
         model, bins = StumpsModel(self._initial_odds(data.examples.class_sizes)), _Bins.of(data)
-        columns, thresholds, ends = bins.cuts()
-        shared_bins = data.spark.sparkContext.broadcast(bins)
+        ends, shared_bins = bins.ends(), data.spark.sparkContext.broadcast(bins)
         with data.training.passes(lambda block: shared_bins.value.assign(block)) as passes:
-            for _ in range(self.n_stumps if len(columns) else 0):
-                by_bin, totals = passes.sum(self._sum_by_bin, (model, len(columns)))
+            for _ in range(self.n_stumps if len(ends) else 0):
+                by_bin, totals = passes.sum(self._sum_by_bin, (model, len(ends)))
+                # Each bin offers the cut that parts it, and the bins farther from 0, from all other rows.
                 running = np.pad(np.cumsum(by_bin, axis=1, dtype=float), ((0, 0), (1, 0)))
-                parted = running.take(ends, axis=1) - running[:, :-1]
-                sides = totals[:, None] - parted, parted
-                best = np.argmax(sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in sides))
-                leaves = (self._leaf(*side[:, best], totals[1] / data.examples.n_training) for side in sides)
-                model = model.with_stump(columns[best], thresholds[best], *leaves)
+                parted, is_filled = running.take(ends, axis=1) - running[:, :-1], by_bin[1] > 0
+                halves = totals[:, None] - parted, parted
+                best = np.argmax(is_filled * sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in halves))
+                leaves = (self._leaf(*half[:, best], totals[1] / data.examples.n_training) for half in halves)
+                model = model.with_stump(*bins.cut_below(best, is_filled), *leaves)
         return model
 
     def _sum_by_bin(self, prepared: tuple[BinnedBlock, np.ndarray], state: tuple[StumpsModel, int]):
@@ -136,7 +140,9 @@ class _Boosting:
 
 @dataclass(frozen=True)
 class AdaBoost(_Boosting):
-    """Real AdaBoost with smoothed leaves (Schapire and Singer, 1999); splits minimise weighted Gini impurity."""
+    """Real AdaBoost (Schapire and Singer, 1999). Splits minimise weighted Gini impurity, and a leaf's odds
+    are smoothed with half an average row of either class.
+    """
 
     n_stumps: int
 

@@ -43,7 +43,8 @@ class Examples:
         spark, rows = rows.sparkSession, rows.drop(*FOLD_COLUMNS)
         if not folds:
             return cls._marked(rows, trains).extended(*additions)
-        marked, folded = concurrently(spark, lambda: cls._marked(rows, trains), lambda: assign_folds(rows.where(trains)))
+        training = rows.where(trains)
+        marked, folded = concurrently(spark, lambda: cls._marked(rows, trains), lambda: assign_folds(training))
         return marked.extended(lambda plain: plain.join(folded.drop("label"), "row_id", "left"), *additions)
 
     @classmethod

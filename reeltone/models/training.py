@@ -13,7 +13,7 @@ from reeltone.models.base import FoldScores, GridSearch, Learner, Model, TunedMo
 from reeltone.models.blocks import Block
 from reeltone.models.dataset import Dataset
 from reeltone.models.features import Features
-from reeltone.models.linear import LinearClassifier, fit_linear
+from reeltone.models.linear import LinearClassifier, cross_validate_linear, fit_linear
 from reeltone.session import concurrently, map_concurrently
 
 Learners = Mapping[str, Learner]

@@ -50,8 +50,8 @@ def sweep_blend(labelled: DataFrame, first: Column, second: Column) -> DataFrame
     weight = F.col("step") / _STEPS_PER_UNIT
     tried = labelled.select("*", F.explode(F.sequence(F.lit(0), F.lit(_BLEND_STEPS))).alias("step"))
     outcomes = tried.select("step", (blend(first, second, weight) == F.col("label")).alias("is_right"))
-    every_step = small_frame(labelled.sparkSession, [(step, None) for step in range(_BLEND_STEPS + 1)], outcomes.schema.toNullable())
-    counts = outcomes.unionByName(every_step).groupBy("step").agg(
+    every_step = small_frame(labelled.sparkSession, zip(range(_BLEND_STEPS + 1)), "step int")
+    counts = outcomes.unionByName(every_step, allowMissingColumns=True).groupBy("step").agg(
         weight.alias("weight"), F.count("is_right").alias("docs"), F.count_if("is_right").alias("correct")
     )
     return mark_best(counts.withColumn("accuracy", F.try_divide("correct", "docs")), "correct", "step")

@@ -59,7 +59,8 @@ def agreement(predictions: DataFrame, key: str) -> DataFrame:
     """How often each unordered pair of models predicts the same class for the same ``key``."""
     pairs = _pair_counts(predictions, key, F.col("prediction") == 1).where(F.col("model_a") < F.col("model_b"))
     agreed = F.col("docs") - F.col("flagged_a") - F.col("flagged_b") + 2 * F.col("flagged_both")
-    return pairs.select("model_a", "model_b", "docs", agreed.alias("agreed"), (agreed / F.col("docs")).alias("agreement"))
+    counts = pairs.select("model_a", "model_b", "docs", agreed.alias("agreed"))
+    return counts.withColumn("agreement", F.col("agreed") / F.col("docs"))
 
 
 def shared_errors(labelled_predictions: DataFrame, key: str) -> DataFrame:

@@ -26,9 +26,10 @@ def cue_exploration_report(spark: SparkSession, source: str, output: str | None
     """
     out = open_output(spark, source, output, "cue_exploration_report")
     symbols, text, tokens = read_symbols_by_category(spark, source), F.col("text"), F.col("tokens")
-    reviews = cues.with_grade(cues.with_movies(read_reviews(spark, source, LABELLED_FOLDERS), read_movies(spark, source)))
+    reviews = cues.with_movies(read_reviews(spark, source, LABELLED_FOLDERS), read_movies(spark, source))
     measured = materialize(
-        reviews.withColumn("tokens", casual.tokenise(text, symbols))
+        cues.with_grade(reviews)
+        .withColumn("tokens", casual.tokenise(text, symbols))
         .withColumns(cues.counted_cues(without_line_breaks(text)) | {"susp": casual.ellipsis_count(tokens)})
         .select("label", *EXPLORED_CUES, casual.emoticon_categories(tokens, symbols).alias("categories"))
     )

@@ -67,9 +67,11 @@ def write_submissions(spark: SparkSession, source: str, output: str | None = Non
     out = open_output(spark, source, output, "write_submissions")
     current = _predictions(spark, source).where(F.col("model").isin(*STACKED_MODELS))
     lines = line_files.submission_lines(current.select("model", "doc_id", "prediction"), "doc_id", ("model",))
-    map_concurrently(
-        spark, lambda model: line_files.write_submission(out, model, lines.where(F.col("model") == model)), STACKED_MODELS
-    )
+
+    def write(model: str) -> None:
+        line_files.write_submission(out, model, lines.where(F.col("model") == model))
+
+    map_concurrently(spark, write, STACKED_MODELS)
     return lines.drop("prediction")
 
 

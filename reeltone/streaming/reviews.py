@@ -65,7 +65,8 @@ def stream_bayes_counts(
     store = store or scratch_path(spark, "token-counts")
     counts = MergeTable(spark, f"{store}/token_counts", COUNTS_SCHEMA, functools.partial(add_counts, key=["token"]))
     arrivals = as_reviews(read_arrivals(spark, source, "review_files", files_per_batch), LABELLED_FOLDERS)
-    for_each_batch(arrivals.select("label", "text"), store, lambda batch, number: counts.merge(number, count_tokens(batch)))
+    texts = arrivals.select("label", "text")
+    for_each_batch(texts, store, lambda batch, number: counts.merge(number, count_tokens(batch)))
     return PresenceBayes.from_counts(counts.read()).tokens
 
 

@@ -16,6 +16,12 @@ from reeltone.sources.storage import scratch_path
 from reeltone.streaming.files import FILES_PER_BATCH, for_each_batch, read_arrivals
 
 _SCORING_KEY = ["doc_id", "model", "scored_at"]
+_SCORING_FIELDS = "doc_id bigint, model string, scored_at timestamp"
+
+
+def failure_table(spark: SparkSession, store: str) -> MergeTable:
+    """The failed scorings that ``stream_upsert_predictions`` has set aside."""
+    return MergeTable(spark, f"{store}/failures", _SCORING_FIELDS, DataFrame.distinct)
 
 
 @job
@@ -25,7 +31,7 @@ def stream_upsert_predictions(
     """Each model's current prediction for each document. Failed scorings are kept apart in ``failures``."""
     store = store or scratch_path(spark, "predictions")
     current = MergeTable(spark, f"{store}/predictions", TABLES["model_predictions"], current_predictions)
-    failures = MergeTable(spark, f"{store}/failures", "doc_id bigint, model string, scored_at timestamp", DataFrame.distinct)
+    failures = failure_table(spark, store)
 
     def merge(batch: DataFrame, number: int) -> None:
         failed = batch.where(F.col("prediction").isNull()).select(*_SCORING_KEY)
@@ -57,9 +63,7 @@ def stream_daily_model_scores(
     than in streaming state. Only new ones are added to their day, judged by the labels known then.
     """
     store = store or scratch_path(spark, "daily-scores")
-    seen = MergeTable(
-        spark, f"{store}/scorings", "doc_id bigint, model string, scored_at timestamp, prediction int", DataFrame.distinct
-    )
+    seen = MergeTable(spark, f"{store}/scorings", f"{_SCORING_FIELDS}, prediction int", DataFrame.distinct)
     daily = MergeTable(
         spark,
         f"{store}/daily_counts",

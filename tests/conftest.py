@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from reeltone.session import start_session
 from tests.support import odd_rows
+from tests.support.plain_models import DenseTables
 from tests.support.tables import write_source
 
 
@@ -46,3 +47,13 @@ def empty_source(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "odd", "empty"])
 def source(request) -> str:
     return request.getfixturevalue(f"{request.param}_source")
+
+
+@pytest.fixture(scope="session")
+def odd_dense(odd_source) -> DenseTables:
+    return DenseTables.read(odd_source)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
