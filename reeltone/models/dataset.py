@@ -42,11 +42,12 @@ class Dataset:
         matrices = [matrix.alias(f"matrix_{place}") for place, matrix in enumerate(features.matrices)]
         folds = [name for name in FOLD_COLUMNS if name in examples.rows.columns]
         training = examples.rows.where("trains").select("row_id", "label", *folds, *matrices)
+        read = functools.partial(_read_blocks if examples.n_training else _no_blocks, training, shared)
         return cls(
             examples,
             features.columns.withColumn("column", numbering.place()),
             len(numbering.divisors),
-            TrainingRows(functools.partial(_read_blocks if examples.n_training else _no_blocks, training, shared)),
+            TrainingRows(read, len(numbering.divisors)),
             examples.rows.select(*_ROW_COLUMNS, *matrices),
             shared,
         )

@@ -6,7 +6,7 @@ hundreds of fits of a grid search as separate sequences of jobs. Here they share
 
 import functools
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,7 +14,17 @@ import numpy as np
 from reeltone.models.base import FoldScores, Model, judge_folds
 from reeltone.models.blocks import Block, SparseOperator, sigmoid
 from reeltone.models.dataset import Dataset
-from reeltone.models.solvers import EXACT, RANKING, USUAL, LossSums, Precision, newton, quasi_newton, solve_together
+from reeltone.models.solvers import (
+    EXACT,
+    RANKING,
+    USUAL,
+    LossSums,
+    Precision,
+    dot,
+    newton,
+    quasi_newton,
+    solve_together,
+)
 
 # The most weights that one pass carries; a larger search is run in several groups.
 MAX_WEIGHTS_PER_PASS = 2**23
@@ -135,38 +145,65 @@ class _Design:
         self.backward = SparseOperator(columns, rows, values, block.n_columns + 1)
 
 
+def _column_sums(design: _Design, _) -> tuple[np.ndarray, np.ndarray]:
+    return design.backward.times(np.ones((len(design.signs), 1)))[:, 0], design.backward.squared_lengths()
+
+
+class _Centring:
+    """Lets the solvers work as if each column had mean 0, while the rows stay sparse.
+
+    The unpenalised intercept absorbs the shift, so the optimum is the same, but common words no longer
+    all pull the same way as the intercept, and a fit takes less than half the passes.
+    """
+
+    # A column's curvature is estimated from this much of its own variance, and for the rest from the mean one.
+    _OWN_SHARE = 0.35
+
+    def __init__(self, sums: np.ndarray, squares: np.ndarray, n_rows: int):
+        means = sums[:-1] / n_rows
+        variances = np.maximum(squares[:-1] / n_rows - means**2, 0)
+        typical = variances[variances > 0].mean() if variances.any() else 1.0
+        self._means = np.append(means, 0)
+        self._variances = np.append(self._OWN_SHARE * variances + (1 - self._OWN_SHARE) * typical, 1).astype(np.float32)
+
+    def plain_weights(self, centred: np.ndarray) -> np.ndarray:
+        return np.append(centred[:-1], centred[-1] - dot(self._means, centred))
+
+    def centred_sums(self, value: float, gradient: np.ndarray, curvature: float) -> LossSums:
+        return LossSums(value, gradient - gradient[-1] * self._means, self._variances * max(float(curvature), 1e-6))
+
+
 def _loss_sums(design: _Design, state: tuple[np.ndarray, list[str], list[Fold]]):
+    """For each model: its loss, the gradient, and the sum of the loss's second derivatives."""
     weights, losses, left_out = state
-    signs = design.signs[:, None]
-    margins = signs * design.forward.times(weights)
-    terms = np.empty((3, *margins.shape))
-    for loss in set(losses):
-        chosen = np.array(losses) == loss
-        terms[:, :, chosen] = _LOSSES[loss](margins[:, chosen])
-    values, slopes, curvatures = terms * trains_on(design.folds, len(signs), left_out)
-    gradients = design.backward.times((signs * slopes).astype(np.float32))
-    return values.sum(axis=0), gradients.T.copy(), curvatures.sum(axis=0)
+    margins = design.signs * design.forward.times(np.ascontiguousarray(weights.T)).T.copy()
+    counted = trains_on(design.folds, len(design.signs), left_out).T.astype(float, order="C")
+    values, curvatures, slopes = np.empty(len(losses)), np.empty(len(losses)), np.empty(margins.shape, np.float32)
+    for model, loss in enumerate(losses):
+        value, slope, curvature = _LOSSES[loss](margins[model])
+        values[model], curvatures[model] = dot(value, counted[model]), dot(curvature, counted[model])
+        slopes[model] = slope * counted[model] * design.signs
+    return values, design.backward.times(slopes.T.copy()).T.copy(), curvatures
 
 
 def fit_linear(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> list[LinearModel]:
     """Fit each classifier on the training rows outside its fold, all in the same passes."""
     if not fits:
         return []
-    n_rows = max(data.examples.n_training, 1)
     with data.training.passes(_Design) as passes:
-        (squares,) = passes.sum(lambda design, _: (design.backward.squared_lengths(),))
+        centring = _Centring(*passes.sum(_column_sums), max(data.examples.n_training, 1))
 
-        def evaluate(places: list[int], points: list[np.ndarray]) -> list[LossSums]:
-            weights = np.stack(points, axis=1, dtype=np.float32)
+        def evaluate(places: list[int], points: list[np.ndarray]) -> Iterable[LossSums]:
+            weights = np.array([centring.plain_weights(point) for point in points], np.float32)
             state = weights, [fits[place][0].loss for place in places], [fits[place][1] for place in places]
-            return [
-                LossSums(value, gradient.astype(float), squares * max(curvature / n_rows, 1e-9))
-                for value, gradient, curvature in zip(*passes.sum(_loss_sums, state))
-            ]
+            return map(centring.centred_sums, *passes.sum(_loss_sums, state))
 
         solvers = [quasi_newton(data.n_columns + 1, one.strength, one.penalty, one.precision) for one, _ in fits]
         solutions = solve_together(solvers, evaluate)
-    return [LinearModel(found.weights, one.loss, found.objective) for (one, _), found in zip(fits, solutions)]
+    return [
+        LinearModel(centring.plain_weights(found.weights), one.loss, found.objective)
+        for (one, _), found in zip(fits, solutions)
+    ]
 
 
 @dataclass(frozen=True)

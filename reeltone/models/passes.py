@@ -18,7 +18,9 @@ from pyspark import RDD, Broadcast, StorageLevel
 
 from reeltone.models.blocks import Block
 
-_TREE_FAN_IN = 16
+# One process adds up at most this many partitions' sums, and fewer if together they would be this wide.
+_MAX_FAN_IN = 16
+_MAX_SUMMED_COLUMNS = 2**22
 
 Sums = tuple[np.ndarray | float, ...]
 Prepare = Callable[[Block], Any]
@@ -37,9 +39,11 @@ def _settle_worker() -> None:
 class Passes:
     """Passes over prepared blocks. They keep no state on the executors, so any task can be retried."""
 
-    def __init__(self, blocks: RDD):
+    def __init__(self, blocks: RDD, n_columns: int):
         self.blocks = blocks
         self.n_partitions = blocks.getNumPartitions()
+        fan_in = min(max(_MAX_SUMMED_COLUMNS // (n_columns + 1), 2), _MAX_FAN_IN)
+        self._depth = max(math.ceil(math.log(self.n_partitions, fan_in)), 1)
 
     def sum(self, per_block: Callable[[Any, Any], Sums], state: Any = None, combine: Callable = _add) -> Sums:
         """``per_block(block, state)`` of all blocks, by default added up element by element."""
@@ -64,9 +68,8 @@ class Passes:
             return parts.mapPartitions(lambda of_shard: [finish(of_shard, shared.value)]).collect()
 
     def _reduce(self, per_partition: Callable, state: Any, combine: Callable) -> Sums:
-        depth = max(math.ceil(math.log(self.n_partitions, _TREE_FAN_IN)), 1)
         with self._sharing(state) as shared:
-            return self._map(per_partition, shared).treeReduce(combine, depth)
+            return self._map(per_partition, shared).treeReduce(combine, self._depth)
 
     def _map(self, per_partition: Callable, shared: Broadcast) -> RDD:
         def run(blocks: Iterator) -> Iterable:
@@ -91,7 +94,8 @@ class TrainingRows:
     stored examples.
     """
 
-    def __init__(self, read: Callable[[], RDD]):
+    def __init__(self, read: Callable[[], RDD], n_columns: int):
+        self._n_columns = n_columns
         self._read = functools.cache(read)
         self._cached: dict[Prepare | None, Passes] = {}
         self._users = 0
@@ -117,10 +121,10 @@ class TrainingRows:
             with self._lock:
                 if prepare not in self._cached:
                     blocks = self._read().map(prepare or (lambda block: block))
-                    self._cached[prepare] = Passes(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                    self._cached[prepare] = Passes(blocks.persist(StorageLevel.MEMORY_AND_DISK), self._n_columns)
             yield self._cached[prepare]
 
     def once(self) -> Passes:
         """A single pass, for which nothing new is cached."""
         with self._lock:
-            return self._cached.get(None) or Passes(self._read())
+            return self._cached.get(None) or Passes(self._read(), self._n_columns)

@@ -6,8 +6,9 @@ whole grid search takes as many passes as its slowest fit. The last weight is th
 never penalised.
 """
 
+import threading
 from collections import deque
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Generator, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ _MEMORY = 6
 _SUFFICIENT_DECREASE = 1e-4
 _SHRINK = 0.35
 
+# A step is many short NumPy calls. Threads that take turns at them finish sooner than threads that interleave.
+_stepping = threading.Lock()
+
 
 class LossSums(NamedTuple):
     """The loss, its gradient, and its Hessian or an estimate of that matrix's diagonal."""
@@ -48,79 +52,86 @@ Solver = Generator[np.ndarray, LossSums, Solution]
 
 
 def solve_together(
-    solvers: Sequence[Solver], evaluate: Callable[[list[int], list[np.ndarray]], Sequence[LossSums]]
+    solvers: Sequence[Solver], evaluate: Callable[[list[int], list[np.ndarray]], Iterable[LossSums]]
 ) -> list[Solution]:
     """Run all solvers. ``evaluate(places, weights)`` serves the unfinished ones with a single pass."""
     wanted = {place: next(solver) for place, solver in enumerate(solvers)}
     solutions = {}
     while wanted:
         places = list(wanted)
-        for place, sums in zip(places, evaluate(places, list(wanted.values())), strict=True):
-            try:
-                wanted[place] = solvers[place].send(sums)
-            except StopIteration as finished:
-                solutions[place] = finished.value
-                del wanted[place]
+        results = evaluate(places, list(wanted.values()))
+        with _stepping:
+            for place, sums in zip(places, results, strict=True):
+                try:
+                    wanted[place] = solvers[place].send(sums)
+                except StopIteration as finished:
+                    solutions[place] = finished.value
+                    del wanted[place]
     return [solutions[place] for place in range(len(solvers))]
 
 
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
+def dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("i,i", left, right))  # Unlike np.dot, this starts no BLAS threads.
 
 
-def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: Iterable[np.ndarray]) -> np.ndarray:
     """The L-BFGS two-loop recursion from the inverse of ``diagonal``; a direction needs only single precision."""
-    pairs = [(moved, changed, agreement) for moved, changed in history if (agreement := _dot(moved, changed)) > 0]
-    step, diagonal, shares = -slope.astype(np.float32), diagonal.astype(np.float32), []
+    pairs = [(moved, changed, agreement) for moved, changed in history if (agreement := dot(moved, changed)) > 1e-30]
+    step, diagonal, shares = np.negative(slope, dtype=np.float32), diagonal.astype(np.float32, copy=False), []
     for moved, changed, agreement in reversed(pairs):
-        shares.append(_dot(moved, step) / agreement)
+        shares.append(dot(moved, step) / agreement)
         step -= shares[-1] * changed
     step /= diagonal
     if pairs:
         _, changed, agreement = pairs[-1]
-        step *= agreement / _dot(changed, changed / diagonal)
+        step *= agreement / dot(changed, changed / diagonal)
     for (moved, changed, agreement), share in zip(pairs, reversed(shares)):
-        step += (share - _dot(changed, step) / agreement) * moved
+        step += (share - dot(changed, step) / agreement) * moved
     return step.astype(float)
 
 
 def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) -> Solver:
     """L-BFGS for penalty ``l2`` (half the squared weights) and its orthant-wise form for ``l1``.
 
-    Steps are scaled by the estimated diagonal of the Hessian. Word frequencies differ by orders of
-    magnitude, and without that scaling a fit takes about five times as many passes.
+    Word frequencies differ by orders of magnitude, so steps are scaled by the estimated diagonal of
+    the Hessian.
     """
     is_l1 = {"l1": True, "l2": False}[penalty]
-    penalised = np.append(np.ones(size - 1), 0)
-    ridge = 0.0 if is_l1 else penalised
 
     def assess(point: np.ndarray, sums: LossSums) -> LossSums:
-        amount = np.abs(point[:-1]).sum() if is_l1 else _dot(point[:-1], point[:-1]) / 2
-        return LossSums(cost * sums.value + amount, cost * sums.gradient + ridge * point, cost * sums.curvature + ridge)
+        value, gradient, curvature = (cost * part for part in sums)
+        if is_l1:
+            return LossSums(value + np.abs(point[:-1]).sum(), gradient, curvature)
+        gradient[:-1] += point[:-1]
+        curvature[:-1] += 1
+        return LossSums(value + dot(point[:-1], point[:-1]) / 2, gradient, curvature)
 
     weights, history, passes = np.zeros(size), deque(maxlen=_MEMORY), 1
     here = assess(weights, (yield weights))
     while True:
-        slope, free = here.gradient, slice(None)
+        slope, free, recent = here.gradient, slice(None), history
         if is_l1:
             # Weights that the penalty holds at 0 take no part, and the others keep to one side of 0.
-            free = np.flatnonzero((weights != 0) | (np.abs(slope) > penalised))
-            side = np.sign(np.where(weights[free] != 0, weights[free], -slope[free])) * penalised[free]
-            slope = slope[free] + side
-        step = _curved_step(slope, here.curvature[free], [(moved[free], changed[free]) for moved, changed in history])
-        promised = -_dot(slope, step)
+            free = np.append(np.flatnonzero((weights[:-1] != 0) | (np.abs(slope[:-1]) > 1)), size - 1)
+            side = np.sign(np.where(weights[free] != 0, weights[free], -slope[free]))
+            side[-1] = 0
+            slope, recent = slope[free] + side, [pair.take(free, axis=1) for pair in history]
+        start, step = weights[free], _curved_step(slope, here.curvature[free], recent)
+        promised = -dot(slope, step)
         length = min(1.0, here.value / promised) if promised > 0 else 0.0
         while True:
             if length * promised <= precision.tolerance * max(here.value, cost) or passes >= precision.max_passes:
                 return Solution(weights, here.value)
-            reached = weights[free] + length * step
-            trial = weights.copy()
-            trial[free] = np.where(reached * side < 0, 0, reached) if is_l1 else reached
+            reached = start + length * step
+            if is_l1:
+                reached *= reached * side >= 0
+            trial = np.zeros(size)
+            trial[free] = reached
             there, passes = assess(trial, (yield trial)), passes + 1
-            if there.value < here.value + _SUFFICIENT_DECREASE * min(_dot(slope, (trial - weights)[free]), 0):
+            if there.value < here.value + _SUFFICIENT_DECREASE * min(dot(slope, reached - start), 0):
                 break
             length *= _SHRINK
-        history.append(((trial - weights).astype(np.float32), (there.gradient - here.gradient).astype(np.float32)))
+        history.append(np.array([trial - weights, there.gradient - here.gradient], np.float32))
         weights, here = trial, there
 
 
@@ -130,7 +141,7 @@ def newton(size: int, cost: float, precision: Precision = EXACT) -> Solver:
 
     def assess(point: np.ndarray, sums: LossSums) -> LossSums:
         return LossSums(
-            cost * sums.value + _dot(ridge * point, point) / 2,
+            cost * sums.value + dot(ridge * point, point) / 2,
             cost * sums.gradient + ridge * point,
             cost * sums.curvature + np.diag(np.maximum(ridge, 1e-12)),
         )
@@ -139,7 +150,7 @@ def newton(size: int, cost: float, precision: Precision = EXACT) -> Solver:
     here = assess(weights, (yield weights))
     while True:
         step = -np.linalg.solve(here.curvature, here.gradient)
-        promised, length = -_dot(here.gradient, step), 1.0
+        promised, length = -dot(here.gradient, step), 1.0
         while True:
             if length * promised <= precision.tolerance * max(here.value, cost) or passes >= precision.max_passes:
                 return Solution(weights, here.value)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.frames import columns_except
+from reeltone.frames import columns_except, constant
 from reeltone.functions import casual, grades
 from reeltone.functions import text as T
 from reeltone.operators.phrases import with_entries_found
@@ -68,9 +68,11 @@ def tfidf_cues(reviews: DataFrame, emoticons: DataFrame, movies: DataFrame) -> D
     text, visible = F.col("text"), F.col("visible")
     marked = reviews.withColumns({"normal": T.normalised(text), "visible": T.visible_text(text)})
     marked = with_movies(with_entries_found(marked, "visible", emoticons, "symbol", "found"), movies, "visible")
-    emoticon_cues = {cue: _total_occurrences(visible, _symbols_of(F.col("found"), F.lit(cue))) for cue in EMOTICON_CUES}
-    cues = with_grade(marked, "normal").withColumns(counted_cues(F.col("normal")) | emoticon_cues)
-    return cues.select(*columns_except(reviews, "text"), *(F.col(cue).cast("int") for cue in CUES))
+    categories = constant(list(EMOTICON_CUES), "array<string>")
+    totals = F.transform(categories, lambda one: _total_occurrences(visible, _symbols_of(F.col("found"), one)))
+    emoticon_cues = {cue: F.expr(f"emoticons[{place}]") for place, cue in enumerate(EMOTICON_CUES)}
+    marked = with_grade(marked.withColumn("emoticons", totals), "normal")
+    return _as_block(marked.withColumns(counted_cues(F.col("normal")) | emoticon_cues), reviews, CUES)
 
 
 def graph_cues(reviews: DataFrame, symbols: casual.Symbols) -> DataFrame:
@@ -79,7 +81,11 @@ def graph_cues(reviews: DataFrame, symbols: casual.Symbols) -> DataFrame:
     marked = with_grade(reviews.withColumn("text", T.without_line_breaks(text)))
     marked = marked.withColumn("categories", casual.emoticon_categories(T.words(text), symbols))
     cues = marked.withColumns(counted_cues(text) | {cue: F.array_contains("categories", cue) for cue in EMOTICON_CUES})
-    return cues.select(*columns_except(reviews, "text"), *(F.col(cue).cast("int") for cue in GRAPH_CUES))
+    return _as_block(cues, reviews, GRAPH_CUES)
+
+
+def _as_block(cues: DataFrame, reviews: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return cues.selectExpr(*columns_except(reviews, "text"), *(f"CAST({name} AS int) AS {name}" for name in names))
 
 
 def _symbols_of(found: Column, category: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.frames import as_tuples, collect_at_most, small_frame
-from reeltone.sources.storage import materialize
+from reeltone.sources.storage import TASK_BYTES, is_smaller_than, materialize
 
 Order = Sequence[Column | str]
 
@@ -68,18 +68,17 @@ def total_before(frame: DataFrame, order: Order, amount: Column, name: str, grou
 def top_rows(stored: DataFrame, count: int, score: str, ties: Order) -> DataFrame:
     """The ``count`` rows of a stored table with the highest ``score``, exactly.
 
-    A plain sorted limit sends ``count`` rows from every partition to one task. So rows that cannot
-    be among the best are first ruled out by quantiles, taken with a margin wider than their error.
+    A sorted limit sends up to ``count`` rows from every partition to one task, so it serves only for
+    a small table. In a large one, a quantile with a margin wider than its error rules most rows out,
+    and the others are numbered.
     """
-    remaining = stored.count()
-    while remaining > 10 * max(count, 10_000):
-        share_below = 1 - count / remaining - 3 * _QUANTILE_ERROR
-        (cut,) = stored.approxQuantile(score, [share_below], _QUANTILE_ERROR)
-        stored = stored.where(F.col(score) >= cut)
-        before, remaining = remaining, stored.count()
-        if remaining == before:
-            break
-    return stored.orderBy(F.desc(score), *ties).limit(count)
+    order = [F.desc(score), *ties]
+    if is_smaller_than(stored, TASK_BYTES):
+        return stored.orderBy(*order).limit(count)
+    share_below = 1 - count / max(stored.count(), 1) - 3 * _QUANTILE_ERROR
+    if share_below > 0:
+        stored = stored.where(F.col(score) >= stored.approxQuantile(score, [share_below], _QUANTILE_ERROR)[0])
+    return number_rows(stored, order, "_place").where(F.col("_place") < count).drop("_place")
 
 
 def mark_best(report: DataFrame, score: str, tie: str, groups: Sequence[str] = ()) -> DataFrame:

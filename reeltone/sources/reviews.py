@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltone.frames import columns_except
 from reeltone.sources import storage
 from reeltone.sources.folders import read_text_files
-from reeltone.sources.tables import has_table, read_table, spread
+from reeltone.sources.tables import has_table, read_table, spread, table_path
 
 LABELLED_FOLDERS = ("pos", "neg")
 TEST_FOLDER = "test"
@@ -62,7 +62,10 @@ def as_reviews(deliveries: DataFrame, folders: tuple[str, ...] | None = None) ->
 
 def read_reviews(spark: SparkSession, source: str, folders: tuple[str, ...] | None = None) -> DataFrame:
     """The reviews in ``folders`` (default: all), partitioned for work on their texts."""
-    return as_reviews(spread(read_deliveries(spark, source), "review_id"), folders)
+    deliveries = read_deliveries(spark, source)
+    if has_table(spark, source, "review_files"):
+        deliveries = spread(deliveries, table_path(source, "review_files"), "review_id")
+    return as_reviews(deliveries, folders)
 
 
 def read_corpus(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 from urllib.parse import unquote
 
 import pyarrow.fs
@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# How much of a stored table one task comfortably handles.
+TASK_BYTES = 128 * 2**20
 
 _log = logging.getLogger(__name__)
 
 
+class Extent(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 def once_per_application(function: Callable[[SparkSession], T]) -> Callable[[SparkSession], T]:
     """Call ``function`` once per Spark application, whichever thread asks first."""
     results: dict[str, T] = {}
@@ -69,10 +76,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def measure(spark: SparkSession, path: str) -> Extent:
     """The size of a file, or of everything under a folder."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return Extent(summary.getFileCount(), summary.getLength())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -164,7 +172,7 @@ def is_smaller_than(stored: DataFrame, limit: int) -> bool:
     """Whether the files behind a stored table add up to fewer than ``limit`` bytes."""
     total = 0
     for uri in stored.inputFiles():
-        total += size_in_bytes(stored.sparkSession, unquote(uri))
+        total += measure(stored.sparkSession, unquote(uri)).n_bytes
         if total >= limit:
             return False
     return True

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.schema import TABLES
 from reeltone.sources import storage
 
-_SCAN_TASK_BYTES = 128 * 2**20
-
 
 def table_path(source: str, name: str) -> str:
     """Where the table ``name`` lies in the input folder; it may be one file or a folder of files."""
@@ -17,16 +15,22 @@ def has_table(spark: SparkSession, source: str, name: str) -> bool:
     return storage.exists(spark, table_path(source, name))
 
 
+def require_table(spark: SparkSession, source: str, name: str) -> str:
+    """The path of a table that has to exist."""
+    if not has_table(spark, source, name):
+        raise FileNotFoundError(f"this job needs the table {table_path(source, name)} ({TABLES[name]})")
+    return table_path(source, name)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
+    return spark.read.schema(TABLES[name]).parquet(require_table(spark, source, name))
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
-    """Deal a table of a few small files out to all cores ahead of costly work per row.
+def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the rows of a few small files at ``path`` out to all cores, ahead of costly work per row.
 
-    A table that is large enough to keep every core scanning is returned without a shuffle.
+    The rows of a table that is large enough to keep every core scanning are not shuffled.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if len(stored.inputFiles()) < cores and storage.is_smaller_than(stored, cores * _SCAN_TASK_BYTES):
-        return stored.repartition(cores, key)
-    return stored
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = storage.measure(rows.sparkSession, path)
+    return rows.repartition(cores, key) if n_files < cores and n_bytes < cores * storage.TASK_BYTES else rows

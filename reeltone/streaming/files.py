@@ -7,14 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltone.schema import TABLES
 from reeltone.sources import storage
-from reeltone.sources.tables import table_path
+from reeltone.sources.tables import require_table
 
 FILES_PER_BATCH = 1_000
 
 
 def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of ``table`` as its Parquet files arrive; a backlog is worked off in bounded batches."""
-    path = table_path(source, table)
+    path = require_table(spark, source, table)
     if not storage.is_folder(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"  # A file stream accepts a folder or a pattern, but no plain file.
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

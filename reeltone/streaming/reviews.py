@@ -21,11 +21,17 @@ from reeltone.sources.merge_table import MergeTable
 from reeltone.sources.outputs import OutputFolder
 from reeltone.sources.reviews import LABELLED_FOLDERS, TEST_FOLDER, as_reviews, read_reviews
 from reeltone.sources.storage import scratch_path
+from reeltone.sources.tables import spread, table_path
 from reeltone.streaming.files import FILES_PER_BATCH, catch_up, for_each_batch, read_arrivals
 
 STREAM_WINDOW = 4
 
 
+def _arriving_reviews(spark: SparkSession, source: str, files_per_batch: int, folders: tuple[str, ...]) -> DataFrame:
+    deliveries = read_arrivals(spark, source, "review_files", files_per_batch)
+    return as_reviews(spread(deliveries, table_path(source, "review_files"), "review_id"), folders)
+
+
 @job
 def stream_classify_reviews(
     spark: SparkSession, source: str, store: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -45,7 +51,7 @@ def stream_classify_reviews(
         "file_name string, review_id bigint, modified_at timestamp, score_0 double, score_1 double, prediction int",
         functools.partial(latest_delivery, key=["file_name"]),
     )
-    arrivals = as_reviews(read_arrivals(spark, source, "review_files", files_per_batch), (TEST_FOLDER,))
+    arrivals = _arriving_reviews(spark, source, files_per_batch, (TEST_FOLDER,))
     for_each_batch(
         arrivals.select("file_name", "review_id", "modified_at", "text"),
         store,
@@ -64,7 +70,7 @@ def stream_bayes_counts(
     """
     store = store or scratch_path(spark, "token-counts")
     counts = MergeTable(spark, f"{store}/token_counts", COUNTS_SCHEMA, functools.partial(add_counts, key=["token"]))
-    arrivals = as_reviews(read_arrivals(spark, source, "review_files", files_per_batch), LABELLED_FOLDERS)
+    arrivals = _arriving_reviews(spark, source, files_per_batch, LABELLED_FOLDERS)
     texts = arrivals.select("label", "text")
     for_each_batch(texts, store, lambda batch, number: counts.merge(number, count_tokens(batch)))
     return PresenceBayes.from_counts(counts.read()).tokens
@@ -86,7 +92,7 @@ def stream_twidf_features(
         return word_graph.word_statistics(labelled.select(words), labelled.count())
 
     statistics = OutputFolder(spark, store).stage("word_statistics", count_words)
-    arrivals = as_reviews(read_arrivals(spark, source, "review_files", files_per_batch), (TEST_FOLDER,))
+    arrivals = _arriving_reviews(spark, source, files_per_batch, (TEST_FOLDER,))
     nodes = word_graph.degrees(arrivals.select("review_id", words), (STREAM_WINDOW,))
     features = look_up(nodes, statistics, ["term"], ["idf"], uses="cf").select(
         "review_id",

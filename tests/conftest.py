@@ -18,8 +18,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Keeps even tiny tables in several partitions, as they would be on a cluster.
+        # Keeps even tiny tables in several partitions and batches, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
         # No result may depend on the time zone.
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltone.frames import TooLargeError, collect_at_most, small_frame
-from reeltone.operators import joins, ngrams, phrases
+from reeltone.operators import joins, ngrams, ordering, phrases
 from reeltone.operators.ordering import number_rows, top_rows, total_before
 from reeltone.operators.tfidf import VocabularyLimits, fit_vocabulary, weigh
 from reeltone.plans.matrices.scaling import max_abs_scale
@@ -75,7 +75,8 @@ def test_numbering_and_running_totals_span_the_partitions_of_a_hot_group(spark):
         assert list(of_kind.before) == list(itertools.accumulate(of_kind.id, initial=0))[:-1]
 
 
-def test_top_rows_are_exact_among_many_ties(spark):
+def test_top_rows_of_a_large_table_are_exact_among_many_ties(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_BYTES", 0)
     rows = materialize(spark.range(300_000).withColumn("score", F.pmod(F.xxhash64("id"), 40)))
     assert top_rows(rows, 9_000, "score", ["id"]).collect() == rows.orderBy(F.desc("score"), "id").take(9_000)
 
