@@ -38,7 +38,8 @@ def current_probabilities(log: DataFrame) -> DataFrame:
 def pivot_outputs(predictions: DataFrame, key: str, outputs: Sequence[str]) -> DataFrame:
     """One row per ``key`` with a column for each of ``outputs``, named as in ``MODEL_OUTPUTS``."""
     models = {output: output.removesuffix("_p0") for output in outputs}
-    return predictions.where(F.col("model").isin(*sorted(set(models.values())))).groupBy(key).agg(*(
-        F.max(F.when(F.col("model") == model, F.col("prediction" if output == model else "p0"))).alias(output)
+    columns = (
+        F.expr(f"max({'prediction' if output == model else 'p0'}) FILTER (WHERE model = '{model}') AS {output}")
         for output, model in models.items()
-    ))
+    )
+    return predictions.where(F.col("model").isin(*sorted(set(models.values())))).groupBy(key).agg(*columns)

@@ -65,7 +65,7 @@ def voting_ensemble(spark: SparkSession, source: str, output: str | None = None)
     votes = out.table("votes", outputs.withColumn("soft_vote", soft_vote))
     classes = votes.withColumns({name: (F.col(f"p_{name}") > 0.5).cast("int") for name in PROBABILISTIC})
     judged = classes.unpivot(["split_name", "label"], [*VOTERS, "hard_vote", "soft_vote"], "model", "prediction")
-    out.table("accuracy", accuracy_report(judged))
+    out.report("accuracy", accuracy_report(judged))
     return votes
 
 
@@ -86,7 +86,7 @@ def blend_from_text(spark: SparkSession, source: str, output: str | None = None)
     both = materialize(_one_row_each(predictions, p_logistic=("logistic", "p1"), p_huber=("huber", "p1")))
 
     sweep = ensembles.sweep_blend(both, F.col("p_logistic"), F.col("p_huber"))
-    report = out.table("report", sweep.agg(
+    report = out.report("report", sweep.agg(
         F.max(F.when(F.col("is_best"), F.col("weight"))).alias("blend_weight"),
         F.max("accuracy").alias("blend_accuracy"),
         F.min_by("accuracy", "weight").alias("huber_accuracy"),

@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Training runs many short Python tasks, and over TCP each would wait for a delayed acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python call site of every column would triple the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

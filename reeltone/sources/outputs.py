@@ -1,6 +1,7 @@
 """The output folder of a batch job: written once, piece by piece, and resumable after a stop."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from reeltone.session import map_concurrently
 from reeltone.sources import storage
 
 _OWNER_PREFIX = "_job-"
+_LOGGED_ROWS = 200
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,20 @@ class OutputFolder:
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, with one subfolder per value of ``partition_by``, and read it back."""
         storage.publish(self.spark, self.path(name), frame.write.partitionBy(*partition_by).parquet)
-        return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
+        return self.spark.read.schema(frame.schema).parquet(self.path(name)).selectExpr(*frame.columns)
 
     def tables(self, **frames: DataFrame) -> list[DataFrame]:
         """Write several tables side by side and read them back, in the order given."""
         return map_concurrently(self.spark, lambda name: self.table(name, frames[name]), frames)
 
+    def report(self, name: str, frame: DataFrame) -> DataFrame:
+        """Like ``table``, for a few rows that whoever runs the job should also see in its log."""
+        stored = self.table(name, frame)
+        if _log.isEnabledFor(logging.INFO):
+            shown = stored.orderBy(stored.columns).limit(_LOGGED_ROWS).toPandas()
+            _log.info("%s\n%s", name, shown.to_string(index=False))
+        return stored
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like ``table``, but ``build`` is not even called when an earlier run finished this piece."""
         storage.publish(self.spark, self.path(name), lambda draft: build().write.parquet(draft))

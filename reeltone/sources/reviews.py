@@ -15,7 +15,7 @@ CORPUS_FOLDERS = (*LABELLED_FOLDERS, TEST_FOLDER)
 
 def folder_label() -> Column:
     """The class that a review's folder stands for: 1 for ``pos``, 0 for ``neg``, otherwise null."""
-    return F.when(F.col("folder") == "pos", 1).when(F.col("folder") == "neg", 0)
+    return F.expr("CASE folder WHEN 'pos' THEN 1 WHEN 'neg' THEN 0 END")
 
 
 def review_name() -> Column:

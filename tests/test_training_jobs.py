@@ -7,6 +7,7 @@ import pytest
 from reeltone.models.boosting import AdaBoost
 from reeltone.plans.scoring.sheets import unpivot_score_sheets
 from reeltone.plans.training import (
+    bayes,
     cleaning_stages,
     comparisons,
     end_to_end,
@@ -69,6 +70,11 @@ def test_forest_ranking_finds_the_telling_columns_and_feeds_the_network(spark, o
     assert odd_dense.accuracy(nonlinear.neural_network(spark, odd_source, matrix=f"{output}/matrix").toPandas()) >= 0.75
 
 
+def test_multinomial_bayes_refuses_a_negative_weight_in_any_row(spark, tmp_path):
+    with pytest.raises(ValueError, match="at least 0"):
+        bayes.multinomial_bayes(spark, write_source(tmp_path, tf_cells=[(1, 1, -0.5)]))
+
+
 def test_votes_follow_from_the_voters(spark, odd_source, odd_dense, output):
     votes = ensembles.voting_ensemble(spark, odd_source, output).toPandas()
     ayes = (votes.p_logistic > 0.5).astype(int) + (votes.p_huber > 0.5) + votes.svm
