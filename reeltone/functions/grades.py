@@ -60,7 +60,7 @@ def _trailing_number(mention: Column) -> Column:
     starts after the first noise; without any noise there is none.
     """
     marked = F.regexp_replace(mention, r"[^0-9.,]|[.,](?=[^.,]*[.,])", "x")
-    digits = F.translate(F.regexp_extract(marked, r"x(.*[0-9])\z", 1), ",x", ".")
+    digits = F.translate(F.regexp_extract(marked, r"^[^x]*+x(.*[0-9])\z", 1), ",x", ".")
     return F.regexp_replace(digits, r"^\.", "").try_cast("double")
 
 

@@ -38,6 +38,14 @@ ENTITIES = (
     ("&amp;", "&"),
 )
 
+# Comments, then scripts and styles, then tags. Once an opening has no end, no later one of its kind
+# has, so the group takes what follows and puts it back instead of having it searched again and again.
+_MARKUP = (
+    r"<!--.*?-->|(<!--.*)",
+    r"<script.*?</script>|<style.*?</style>|(<script.*?(?=<style|\z)|<style.*?(?=<script|\z))",
+    r"</?[a-z!][^>]*+>|(</?[a-z!].*)",
+)
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a lambda."""
@@ -65,12 +73,10 @@ def occurrences(text: Column, part: Column) -> Column:
 def visible_text(text: Column) -> Column:
     """Remove comments, scripts, styles and tags, then decode entities.
 
-    Markup that is never closed stays, and so do look-alikes such as ``<3``. Once an opening has no
-    end, no later one has: the second alternatives put the rest back instead of searching it again.
+    Markup that is never closed stays, and so do look-alikes such as ``<3``.
     """
-    text = F.regexp_replace(text, r"(?s)<!--.*?-->|(<!--.*)", "$1")
-    text = F.regexp_replace(text, r"(?is)<(?:script.*?</script>|style.*?</style>)", "")
-    text = F.regexp_replace(text, r"(?s)</?[A-Za-z!][^>]*+>|(</?[A-Za-z!].*)", "$1")
+    for pattern in _MARKUP:
+        text = F.regexp_replace(text, f"(?is)(?=<)(?:{pattern})", "$1")
     return replace_in_order(text, ENTITIES)
 
 

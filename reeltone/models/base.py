@@ -66,7 +66,7 @@ def judge_folds(data: Dataset, k: int, held_out_scores: Callable[[Block, int], n
         right = [((score(part, fold) > 0) == (part.signs[:, None] > 0)).sum(axis=0) for fold, part in enumerate(parts)]
         return np.column_stack(right), np.array([len(part) for part in parts])
 
-    return FoldScores(*data.training.once().sum(count, held_out_scores))
+    return FoldScores(*data.training.sum(count, held_out_scores))
 
 
 @dataclass(frozen=True)

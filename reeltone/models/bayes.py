@@ -87,9 +87,10 @@ class NaiveBayes:
         return self._model(self._sums(data, None)[0], [self.strength])
 
     def cross_validate(self, data: Dataset, strengths: Sequence[float], k: int) -> FoldScores:
-        sums = self._sums(data, k)
-        models = [self._model(np.delete(sums, fold, axis=0).sum(axis=0), strengths) for fold in range(k)]
-        return judge_folds(data, k, functools.partial(_held_out_odds, models))
+        with data.training.kept():
+            sums = self._sums(data, k)
+            models = [self._model(np.delete(sums, fold, axis=0).sum(axis=0), strengths) for fold in range(k)]
+            return judge_folds(data, k, functools.partial(_held_out_odds, models))
 
     def _model(self, sums: np.ndarray, smoothings: Sequence[float]) -> BayesModel:
         n_rows = sums[:, -1].sum()
@@ -98,7 +99,7 @@ class NaiveBayes:
 
     def _sums(self, data: Dataset, k: int | None) -> np.ndarray:
         """Sums by fold, class and column. An extra last column counts the rows."""
-        sums, n_negative = data.training.once().sum(self._sum_block, k)
+        sums, n_negative = data.training.sum(self._sum_block, k)
         if n_negative:
             raise ValueError("multinomial naive Bayes needs weights of at least 0")
         return sums

@@ -4,43 +4,51 @@ Each stump takes one pass. Partitions sum the first and second derivatives of th
 value, the sums are added up in a tree, and the best cut over all columns is read off them.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from reeltone.models.base import Model
 from reeltone.models.binned import BinnedBlock, decode, encode, leaves_zero
-from reeltone.models.blocks import Block, sigmoid
+from reeltone.models.blocks import Block, ranges, sigmoid
 from reeltone.models.dataset import Dataset
+from reeltone.models.passes import Passes
 
 # Beyond one bin each, the columns share this many in proportion to their numbers of cells.
 _SHARED_BINS = 2**16
 
 
+class Stump(NamedTuple):
+    """Adds ``lift`` to the log odds of the rows that its test sends the other way than a 0."""
+
+    column: int
+    threshold: int
+    lift: float
+
+
 @dataclass(frozen=True)
 class StumpsModel(Model):
-    """Log odds: ``base``, plus the ``lift`` of each stump that sends the row the other way than a 0."""
+    """``base`` is the log odds of an empty row."""
 
     base: float
-    columns: np.ndarray = field(default_factory=lambda: np.empty(0, int))
-    thresholds: np.ndarray = field(default_factory=lambda: np.empty(0, int))
-    lifts: np.ndarray = field(default_factory=lambda: np.empty(0))
+    stumps: Sequence[Stump] = ()
 
     def score(self, block: Block) -> np.ndarray:
-        return self.log_odds(BinnedBlock.of(block))
+        if not self.stumps:
+            return np.full(len(block), self.base)
+        columns, thresholds, lifts = map(np.array, zip(*self.stumps))
+        tested, rows, codes = BinnedBlock.of(block).cells_in(columns)
+        return self.base + np.bincount(rows, lifts[tested] * leaves_zero(codes, thresholds[tested]), len(block))
+
 
-    def log_odds(self, block: BinnedBlock) -> np.ndarray:
-        stumps, rows, codes = block.cells_in(self.columns)
-        lifts = self.lifts[stumps] * leaves_zero(codes, self.thresholds[stumps])
-        return self.base + np.bincount(rows, lifts, len(block))
+class _RowsByBin(NamedTuple):
+    """All that a pass needs of a block: ``rows[starts[b]:starts[b + 1]]`` have a cell in bin b."""
 
-    def with_stump(self, column: int, threshold: int, at_zero: float, otherwise: float) -> "StumpsModel":
-        return StumpsModel(
-            self.base + at_zero,
-            np.append(self.columns, column),
-            np.append(self.thresholds, threshold),
-            np.append(self.lifts, otherwise - at_zero),
-        )
+    signs: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
 
 
 def _sides(block: BinnedBlock) -> np.ndarray:
@@ -72,17 +80,19 @@ class _Bins:
 
     @classmethod
     def of(cls, data: Dataset) -> "_Bins":
-        n_cells, smallest, largest = data.training.once().sum(_measure_sides, combine=_merge_measures)
+        n_cells, smallest, largest = data.training.sum(_measure_sides, combine=_merge_measures)
         n_codes = np.maximum(largest - smallest + 1, 0)
         allowed = 1 + np.floor(n_cells * (_SHARED_BINS / max(n_cells.sum(), 1)))
         widths = np.maximum(np.ceil(n_codes / allowed), 1).astype(np.int16)
         return cls(np.ceil(n_codes / widths).astype(np.int16), smallest, widths)
 
-    def assign(self, block: Block) -> tuple[BinnedBlock, np.ndarray]:
-        """The block by column, and the bin of each of its cells."""
+    def assign(self, block: Block) -> _RowsByBin:
         coded = BinnedBlock.of(block)
-        sides, firsts = _sides(coded), np.cumsum(self.counts, dtype=np.int32) - self.counts
-        return coded, firsts[sides] + (np.abs(coded.codes) - self.smallest[sides]) // self.widths[sides]
+        sides, firsts = _sides(coded), np.cumsum(self.counts) - self.counts
+        bins = firsts[sides] + (np.abs(coded.codes) - self.smallest[sides]) // self.widths[sides]
+        starts = np.cumsum(np.bincount(bins + 1, minlength=self.counts.sum() + 1), dtype=np.int32)
+        rows = coded.rows[np.argsort(bins, kind="stable")].astype(np.min_scalar_type(len(block)))
+        return _RowsByBin(block.signs, starts, rows)
 
     def ends(self) -> np.ndarray:
         """For each bin, where the bins of its side end."""
@@ -117,25 +127,36 @@ class _Boosting:
         negatives, positives = data.examples.class_sizes
         if not data.examples.has_both_classes:
             return StumpsModel(float(np.log((positives + 1) / (negatives + 1))))
-        model, bins = StumpsModel(self._initial_odds(data.examples.class_sizes)), _Bins.of(data)
-        ends, shared_bins = bins.ends(), data.spark.sparkContext.broadcast(bins)
-        with data.training.passes(lambda block: shared_bins.value.assign(block)) as passes:
-            for _ in range(self.n_stumps if len(ends) else 0):
-                by_bin, totals = passes.sum(self._sum_by_bin, (model, len(ends)))
-                # Each bin offers the cut that parts it, and the bins farther from 0, from all other rows.
-                running = np.pad(np.cumsum(by_bin, axis=1, dtype=float), ((0, 0), (1, 0)))
-                parted, is_filled = running.take(ends, axis=1) - running[:, :-1], by_bin[1] > 0
-                halves = totals[:, None] - parted, parted
-                best = np.argmax(is_filled * sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in halves))
-                leaves = (self._leaf(*half[:, best], totals[1] / data.examples.n_training) for half in halves)
-                model = model.with_stump(*bins.cut_below(best, is_filled), *leaves)
-        return model
-
-    def _sum_by_bin(self, prepared: tuple[BinnedBlock, np.ndarray], state: tuple[StumpsModel, int]):
-        (block, bins), (model, n_bins) = prepared, state
-        derivatives = self._derivatives(model.log_odds(block), block.signs)
-        by_bin = np.array([np.bincount(bins, one.take(block.rows), n_bins) for one in derivatives], np.float32)
-        return by_bin, np.sum(derivatives, axis=1)
+        with data.training.kept():
+            bins = _Bins.of(data)
+            shared_bins = data.spark.sparkContext.broadcast(bins)
+            with data.training.passes(lambda block: shared_bins.value.assign(block)) as passes:
+                return self._boost(passes, bins, data.examples.class_sizes)
+
+    def _boost(self, passes: Passes, bins: _Bins, class_sizes: tuple[int, int]) -> StumpsModel:
+        base, stumps, chosen, ends = self._initial_odds(class_sizes), [], np.empty(0, int), bins.ends()
+        for _ in range(self.n_stumps if len(ends) else 0):
+            by_bin, totals = passes.sum(self._sum_by_bin, (base, chosen, ends[chosen], [one.lift for one in stumps]))
+            # Each bin offers the cut that parts it, and the bins farther from 0, from all other rows.
+            running = np.pad(np.cumsum(by_bin, axis=1, dtype=float), ((0, 0), (1, 0)))
+            parted, is_filled = running.take(ends, axis=1) - running[:, :-1], by_bin[1] > 0
+            halves = totals[:, None] - parted, parted
+            best = np.argmax(is_filled * sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in halves))
+            at_zero, otherwise = (self._leaf(*half[:, best], totals[1] / sum(class_sizes)) for half in halves)
+            stumps.append(Stump(*bins.cut_below(best, is_filled), otherwise - at_zero))
+            base, chosen = base + at_zero, np.append(chosen, best)
+        return StumpsModel(base, stumps)
+
+    def _sum_by_bin(self, block: _RowsByBin, state: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The derivatives by bin and in all. Each stump so far is given by the range of bins that it lifts."""
+        base, firsts, ends, lifts = state
+        sizes = block.starts[ends] - block.starts[firsts]
+        lifted = block.rows.take(ranges(block.starts[firsts], sizes))
+        odds = base + np.bincount(lifted, np.repeat(lifts, sizes), len(block.signs))
+        derivatives = np.array(self._derivatives(odds, block.signs))
+        by_bin, filled = np.zeros((2, len(block.starts) - 1), np.float32), np.flatnonzero(np.diff(block.starts))
+        by_bin[:, filled] = np.add.reduceat(derivatives.take(block.rows, axis=1), block.starts[filled], axis=1)
+        return by_bin, derivatives.sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -173,4 +194,4 @@ class GradientBoosting(_Boosting):
         return signs * wrong, wrong * (1 - wrong)
 
     def _leaf(self, pull: float, weight: float, mean_weight: float) -> float:
-        return self.learning_rate * pull / (max(weight, 0) + 1e-3 * mean_weight)
+        return float(self.learning_rate * pull / (max(weight, 0) + 1e-3 * mean_weight))

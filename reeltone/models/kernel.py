@@ -120,6 +120,9 @@ def select_and_fit(data: Dataset, selection_costs: Sequence[float], k: int) -> t
     """One machine per cost of the selecting L1 machine, and their k-fold scores with selection redone per fold."""
     folds = [*((k, fold) for fold in range(k)), None]
     selectors = [(LinearClassifier.selector(cost), fold) for cost in selection_costs for fold in folds]
-    maps = [FourierMap(model.selected_columns) for model in fit_linear(data, selectors)]
-    machines = list(itertools.batched(fit_kernel_machines(data, list(zip(maps, itertools.cycle(folds)))), len(folds)))
-    return [by_fold[-1] for by_fold in machines], judge_folds(data, k, functools.partial(_held_out_scores, machines))
+    with data.training.kept():
+        maps = [FourierMap(model.selected_columns) for model in fit_linear(data, selectors)]
+        fitted = fit_kernel_machines(data, list(zip(maps, itertools.cycle(folds))))
+        machines = list(itertools.batched(fitted, len(folds)))
+        scores = judge_folds(data, k, functools.partial(_held_out_scores, machines))
+    return [by_fold[-1] for by_fold in machines], scores

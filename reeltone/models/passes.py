@@ -95,9 +95,9 @@ class TrainingRows:
     """
 
     def __init__(self, read: Callable[[], RDD], n_columns: int):
-        self._n_columns = n_columns
         self._read = functools.cache(read)
-        self._cached: dict[Prepare | None, Passes] = {}
+        self._n_columns = n_columns
+        self._cached: dict[Prepare | None, RDD] = {}
         self._users = 0
         self._lock = threading.Lock()
 
@@ -112,19 +112,23 @@ class TrainingRows:
             with self._lock:
                 self._users -= 1
                 while self._cached and not self._users:
-                    self._cached.popitem()[1].blocks.unpersist()
+                    self._cached.popitem()[1].unpersist()
 
     @contextmanager
     def passes(self, prepare: Prepare | None = None) -> Iterator[Passes]:
         """Any number of passes over ``prepare(block)``, or over the blocks as they are."""
         with self.kept():
             with self._lock:
-                if prepare not in self._cached:
-                    blocks = self._read().map(prepare or (lambda block: block))
-                    self._cached[prepare] = Passes(blocks.persist(StorageLevel.MEMORY_AND_DISK), self._n_columns)
-            yield self._cached[prepare]
-
-    def once(self) -> Passes:
-        """A single pass, for which nothing new is cached."""
-        with self._lock:
-            return self._cached.get(None) or Passes(self._read(), self._n_columns)
+                blocks = self._form(prepare)
+            yield Passes(blocks, self._n_columns)
+
+    def sum(self, per_block: Callable[[Block, Any], Sums], state: Any = None, combine: Callable = _add) -> Sums:
+        """A single pass over the blocks as they are."""
+        with self.passes() as passes:
+            return passes.sum(per_block, state, combine)
+
+    def _form(self, prepare: Prepare | None) -> RDD:
+        if prepare not in self._cached:
+            blocks = self._form(None).map(prepare) if prepare else self._read()
+            self._cached[prepare] = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._cached[prepare]

@@ -14,6 +14,7 @@ from tests.support.tables import write_source
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -3,21 +3,33 @@
 import pytest
 
 from reeltone.registry import all_jobs, equivalent_sql
+from reeltone.session import map_concurrently
 from tests.support.plain_jobs import JOB_NAMES, PlainJobs
 from tests.support.tables import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 
 
+@pytest.fixture
+def results(spark, name, sample_source, odd_source, empty_source):
+    """Each source with the job's result for it."""
+    sources = [odd_source, empty_source, sample_source]
+    return zip(sources, map_concurrently(spark, lambda source: JOBS[name](spark, source).toArrow(), sources))
+
+
+def columns_of(table):
+    return [(field.name, field.type.id) for field in table.schema]
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
-def test_result_equals_sql(spark, source, name):
-    actual, expected = JOBS[name](spark, source).toArrow(), run_sql(source, equivalent_sql(JOBS[name]))
-    assert [(field.name, field.type.id) for field in actual.schema] == [
-        (field.name, field.type.id) for field in expected.schema
-    ]
-    assert_same_rows(actual, expected)
+def test_result_equals_sql(name, results):
+    for source, actual in results:
+        expected = run_sql(source, equivalent_sql(JOBS[name]))
+        assert columns_of(actual) == columns_of(expected)
+        assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_result_equals_brute_force(spark, source, name):
-    assert_same_rows(JOBS[name](spark, source), getattr(PlainJobs(source), name)())
+def test_result_equals_brute_force(name, results):
+    for source, actual in results:
+        assert_same_rows(actual, getattr(PlainJobs(source), name)())

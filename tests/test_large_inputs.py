@@ -78,7 +78,7 @@ def test_numbering_and_running_totals_span_the_partitions_of_a_hot_group(spark):
 def test_top_rows_of_a_large_table_are_exact_among_many_ties(spark, monkeypatch):
     monkeypatch.setattr(ordering, "TASK_BYTES", 0)
     rows = materialize(spark.range(300_000).withColumn("score", F.pmod(F.xxhash64("id"), 40)))
-    assert top_rows(rows, 9_000, "score", ["id"]).collect() == rows.orderBy(F.desc("score"), "id").take(9_000)
+    assert_same_rows(top_rows(rows, 9_000, "score", ["id"]), rows.orderBy(F.desc("score"), "id").limit(9_000))
 
 
 def test_an_oversized_list_is_an_error_and_never_cut_short(spark):
