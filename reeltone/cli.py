@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="the folder of input tables or review folders")
         command.add_argument("--output", help="where to write; without it nothing is kept")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many result rows to print")
         for option in _options_of(job):
             command.add_argument(
@@ -64,7 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reeltone").setLevel(logging.INFO)
-    spark = start_session(f"reeltone {given.job.__name__}", given.master)
+    settings = dict(setting.split("=", 1) for setting in given.conf)
+    spark = start_session(f"reeltone {given.job.__name__}", given.master, settings)
     options = {option.name: getattr(given, option.name) for option in _options_of(given.job)}
     try:
         result = run(spark, given.job, given.input, given.output, **options)

@@ -1,8 +1,9 @@
 """A Gaussian-kernel support vector machine on the columns that an L1 machine selects.
 
-An exact kernel machine compares all pairs of rows. Here each row is mapped to random Fourier features
-whose inner products estimate the kernel (Rahimi and Recht, NIPS 2007), and a linear machine is
-fitted on those.
+An exact kernel machine compares all pairs of rows. Here each row is mapped to features whose inner
+products estimate the kernel, and a linear machine is fitted on those. The kernel's linear term, which
+for short sparse rows is most of it, is kept exactly. Random Fourier features (Rahimi and Recht, NIPS
+2007) estimate the rest.
 """
 
 import functools
@@ -17,44 +18,57 @@ from reeltone.models.base import FoldScores, Model, judge_folds
 from reeltone.models.blocks import Block, SparseOperator
 from reeltone.models.dataset import Dataset
 from reeltone.models.linear import Fold, LinearClassifier, fit_linear, trains_on
-from reeltone.models.solvers import LossSums, Precision, quasi_newton, solve_together
+from reeltone.models.solvers import USUAL, LossSums, quasi_newton, solve_together
 
 # At any distance, the expected absolute error of the kernel is below 0.57 / sqrt(frequencies) = 0.045.
 N_FREQUENCIES = 160
 
 # The corner of the hinge is smoothed within this distance of a margin of 1.
 _CORNER = 0.02
-_PRECISION = Precision(tolerance=1e-6, max_passes=100)
 
 
-@dataclass(frozen=True)
-class FourierMap:
-    """Features for the kernel exp(-squared distance / k) on k sorted ``columns``."""
+class KernelRows:
+    """A block's features for the kernel exp(-squared distance / k) on k sorted ``columns``.
 
-    columns: np.ndarray
-    seed: int = 0
+    Weights come in the order: k for the linear term, two per frequency for the ``waves``, the intercept.
+    """
+
+    def __init__(self, block: Block, columns: np.ndarray):
+        kept, self._k = np.isin(block.columns, columns), len(columns)
+        rows, places = block.rows[kept], np.searchsorted(columns, block.columns[kept])
+        values = (block.values[kept] * (2 / max(self._k, 1)) ** 0.5).astype(np.float32)
+        self._forward = SparseOperator(rows, places, values, len(block))
+        self._backward = SparseOperator(places, rows, values, self._k)
+        self._damping = np.exp(-self._forward.squared_lengths() / 2).astype(np.float32)
+
+    def waves(self) -> np.ndarray:
+        """The Fourier features less their linear term and less those of an empty row, which the intercept absorbs.
 
-    def restrict(self, block: Block) -> SparseOperator:
-        """The block's rows in the chosen columns."""
-        kept = np.isin(block.columns, self.columns)
-        places = np.searchsorted(self.columns, block.columns[kept])
-        return SparseOperator(block.rows[kept], places, block.values[kept].astype(np.float32), len(block))
+        They are dense, so they are computed when needed and never cached.
+        """
+        angles = self._forward.times(np.random.default_rng(0).standard_normal((self._k, N_FREQUENCIES), np.float32))
+        return np.hstack([np.cos(angles) - 1, np.sin(angles) - self._damping[:, None] * angles]) / N_FREQUENCIES**0.5
 
-    def features(self, restricted: SparseOperator) -> np.ndarray:
-        """The features less those of an empty row, a shift that the intercept absorbs and that eases the fit."""
-        k = len(self.columns)
-        frequencies = np.random.default_rng(self.seed).standard_normal((k, N_FREQUENCIES), np.float32)
-        angles = restricted.times(frequencies) * (2 / max(k, 1)) ** 0.5
-        return np.hstack([np.cos(angles) - 1, np.sin(angles)]) / N_FREQUENCIES**0.5
+    def scores(self, waves: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        linear = self._damping * self._forward.times(weights[: self._k, None])[:, 0]
+        return linear + np.einsum("ij,j", waves, weights[self._k : -1]) + weights[-1]
+
+    def gradient(self, waves: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        linear = self._backward.times((self._damping * slopes)[:, None])[:, 0]
+        return np.concatenate([linear, slopes.astype(np.float32) @ waves, [slopes.sum()]])
+
+    def squares(self, waves: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._backward.squared_lengths(), np.einsum("ij,ij->j", waves, waves), [len(waves)]])
 
 
 @dataclass(frozen=True)
 class KernelModel(Model):
-    mapping: FourierMap
+    columns: np.ndarray
     weights: np.ndarray
 
     def score(self, block: Block) -> np.ndarray:
-        return (self.mapping.features(self.mapping.restrict(block)) * self.weights[:-1]).sum(axis=1) + self.weights[-1]
+        rows = KernelRows(block, self.columns)
+        return rows.scores(rows.waves(), self.weights)
 
     def probability(self, scores: np.ndarray) -> None:
         return None
@@ -65,7 +79,7 @@ class _Restricted(NamedTuple):
 
     signs: np.ndarray
     folds: dict[int, np.ndarray]
-    rows: list[SparseOperator]
+    rows: list[KernelRows]
 
 
 def _class_balance(block: _Restricted, left_out: list[Fold]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,43 +87,42 @@ def _class_balance(block: _Restricted, left_out: list[Fold]) -> tuple[np.ndarray
     return block.signs @ counted, counted.sum(axis=0)
 
 
-def _hinge_sums(block: _Restricted, state: list[tuple[int, FourierMap, Fold, np.ndarray]]):
+def _hinge_sums(block: _Restricted, state: list[tuple[int, Fold, np.ndarray]]) -> tuple:
+    """The three parts of ``LossSums`` for each machine, one after the other."""
     sums = []
-    for place, mapping, fold, weights in state:
-        features = mapping.features(block.rows[place])
-        margins = block.signs * (features @ weights[:-1].astype(np.float32) + weights[-1])
+    for place, fold, weights in state:
+        rows = block.rows[place]
+        waves = rows.waves()
+        margins = block.signs * rows.scores(waves, weights)
         short = (1 + _CORNER - margins) * trains_on(block.folds, len(margins), [fold])[:, 0]
         steepness = np.clip(short / (2 * _CORNER), 0, 1)
-        slopes = -block.signs * steepness
-        sums += [
-            np.sum(steepness * (short - steepness * _CORNER)),
-            np.append(slopes.astype(np.float32) @ features, slopes.sum()),
-            np.append(np.einsum("ij,ij->j", features, features), len(margins)),
-        ]
+        loss = np.sum(steepness * (short - steepness * _CORNER))
+        sums += [loss, rows.gradient(waves, -block.signs * steepness), rows.squares(waves)]
     return tuple(sums)
 
 
-def fit_kernel_machines(data: Dataset, fits: Sequence[tuple[FourierMap, Fold]], cost: float = 1.0) -> list[KernelModel]:
-    """Fit a hinge-loss machine for each map on the training rows outside its fold, in shared passes."""
-    size = 2 * N_FREQUENCIES + 1
-    with_columns = [place for place, (mapping, _) in enumerate(fits) if len(mapping.columns)]
+def fit_kernel_machines(data: Dataset, fits: Sequence[tuple[np.ndarray, Fold]], cost: float = 1.0) -> list[KernelModel]:
+    """Fit a hinge-loss machine for each set of columns on the training rows outside its fold, in shared passes."""
+    with_columns = [place for place, (columns, _) in enumerate(fits) if len(columns)]
+    left_out = [fold for _, fold in fits]
 
     def restrict(block: Block) -> _Restricted:
-        return _Restricted(block.signs, block.folds, [mapping.restrict(block) for mapping, _ in fits])
+        return _Restricted(block.signs, block.folds, [KernelRows(block, columns) for columns, _ in fits])
 
     with data.training.passes(restrict) as passes:
 
         def evaluate(chosen: list[int], points: list[np.ndarray]) -> list[LossSums]:
-            state = [(with_columns[one], *fits[with_columns[one]], point) for one, point in zip(chosen, points)]
+            state = [(with_columns[one], left_out[with_columns[one]], point) for one, point in zip(chosen, points)]
             return [LossSums(*sums) for sums in itertools.batched(passes.sum(_hinge_sums, state), 3)]
 
         # Without columns all rows look alike, and they get the share of class 1 less a half.
-        surplus, n_rows = passes.sum(_class_balance, [fold for _, fold in fits])
-        weights = [np.append(np.zeros(size - 1), lean) for lean in surplus / np.maximum(2 * n_rows, 1)]
-        solutions = solve_together([quasi_newton(size, cost, "l2", _PRECISION) for _ in with_columns], evaluate)
+        surplus, n_rows = passes.sum(_class_balance, left_out)
+        weights = [np.append(np.zeros(2 * N_FREQUENCIES), lean) for lean in surplus / np.maximum(2 * n_rows, 1)]
+        sizes = [len(fits[place][0]) + 2 * N_FREQUENCIES + 1 for place in with_columns]
+        solutions = solve_together([quasi_newton(size, cost, "l2", USUAL) for size in sizes], evaluate)
     for place, found in zip(with_columns, solutions):
         weights[place] = found.weights
-    return [KernelModel(mapping, found) for (mapping, _), found in zip(fits, weights)]
+    return [KernelModel(columns, found) for (columns, _), found in zip(fits, weights)]
 
 
 def _held_out_scores(models: Sequence[Sequence[KernelModel]], block: Block, fold: int) -> np.ndarray:
@@ -121,8 +134,8 @@ def select_and_fit(data: Dataset, selection_costs: Sequence[float], k: int) -> t
     folds = [*((k, fold) for fold in range(k)), None]
     selectors = [(LinearClassifier.selector(cost), fold) for cost in selection_costs for fold in folds]
     with data.training.kept():
-        maps = [FourierMap(model.selected_columns) for model in fit_linear(data, selectors)]
-        fitted = fit_kernel_machines(data, list(zip(maps, itertools.cycle(folds))))
+        selected = [model.selected_columns for model in fit_linear(data, selectors)]
+        fitted = fit_kernel_machines(data, list(zip(selected, itertools.cycle(folds))))
         machines = list(itertools.batched(fitted, len(folds)))
         scores = judge_folds(data, k, functools.partial(_held_out_scores, machines))
     return [by_fold[-1] for by_fold in machines], scores

@@ -5,60 +5,63 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.frames import columns_except
+from reeltone.frames import columns_except, small_frame
 from reeltone.functions.text import blank_separated
 from reeltone.operators.joins import look_up
 
 CLASSES = (0, 1)
 COUNTS_SCHEMA = "token string, reviews_0 bigint, reviews_1 bigint"
 
+# Every review is given this token, which no text can yield. Its counts are the class sizes, and its
+# log probabilities the priors, so a model is one table and the counts of two sets of reviews add up.
+_EVERY_REVIEW = " "
 
-def _tokens() -> Column:
-    return F.array_distinct(blank_separated(F.col("text")))
 
+def distinct_tokens(text: Column) -> Column:
+    return F.array_distinct(blank_separated(text))
 
-def count_tokens(labelled: DataFrame) -> DataFrame:
-    """``token, reviews_0, reviews_1``: how many reviews of each class hold the token.
 
-    The null token stands for the review itself, so its row holds the class sizes, and the counts of
-    two sets of reviews simply add up to those of both.
-    """
-    tokens = labelled.select("label", F.explode(F.array_append(_tokens(), F.lit(None).cast("string"))).alias("token"))
-    return tokens.groupBy("token").agg(*(F.count_if(F.col("label") == c).alias(f"reviews_{c}") for c in CLASSES))
+def _one_row_per_token(reviews: DataFrame) -> DataFrame:
+    tokens = F.array_append(distinct_tokens(F.col("text")), _EVERY_REVIEW)
+    return reviews.select(*columns_except(reviews, "text"), F.explode(tokens).alias("token"))
+
+
+def count_tokens(labelled: DataFrame) -> DataFrame:
+    """``token, reviews_0, reviews_1``: how many reviews of each class hold the token."""
+    in_classes = (F.count_if(F.col("label") == c).alias(f"reviews_{c}") for c in CLASSES)
+    return _one_row_per_token(labelled).groupBy("token").agg(*in_classes)
 
 
 @dataclass(frozen=True)
 class PresenceBayes:
-    """``tokens`` has each token's counts and ``log_p_0, log_p_1``; all are smoothed by adding one."""
+    """Each token's counts and ``log_p_0, log_p_1``; all are smoothed by adding one."""
 
-    tokens: DataFrame
-    class_sizes: tuple[int, int]
+    _table: DataFrame
 
     @classmethod
     def from_counts(cls, stored_counts: DataFrame) -> "PresenceBayes":
         """The model for a stored result of ``count_tokens``."""
-        is_token = F.col("token").isNotNull()
-        sums = stored_counts.groupBy(is_token).agg(F.count("*"), F.sum("reviews_0"), F.sum("reviews_1"))
-        totals = {False: (0, 0, 0), True: (0, 0, 0)} | {row[0]: row[1:] for row in sums.collect()}
-        vocabulary, *uses = totals[True]
-        tokens = stored_counts.where(is_token).withColumns(
-            {f"log_p_{c}": F.log((F.col(f"reviews_{c}") + 1) / max(uses[c] + vocabulary, 1)) for c in CLASSES}
-        )
-        return cls(tokens, totals[False][1:])
+        is_prior = F.col("token") == _EVERY_REVIEW
+        n_reviews, *totals = stored_counts.agg(
+            F.sum(F.when(is_prior, F.col("reviews_0") + F.col("reviews_1"))),
+            *(F.sum(F.when(~is_prior, F.col(f"reviews_{c}") + 1)) for c in CLASSES),
+        ).first()
+        if n_reviews is None:
+            return cls.from_counts(small_frame(stored_counts.sparkSession, [(_EVERY_REVIEW, 0, 0)], COUNTS_SCHEMA))
+        out_of = [F.when(is_prior, n_reviews + len(CLASSES)).otherwise(total) for total in totals]
+        logs = {f"log_p_{c}": F.log((F.col(f"reviews_{c}") + 1) / out_of[c]) for c in CLASSES}
+        return cls(stored_counts.withColumns(logs))
+
+    @property
+    def tokens(self) -> DataFrame:
+        return self._table.where(F.col("token") != _EVERY_REVIEW)
 
     def classify(self, reviews: DataFrame) -> DataFrame:
         """Replace ``text`` by ``score_0, score_1, prediction``. Tokens unseen in training are ignored."""
-        evidence = look_up(
-            reviews.select("review_id", F.explode(_tokens()).alias("token")),
-            self.tokens.withColumn("reviews", F.col("reviews_0") + F.col("reviews_1")),
-            ["token"],
-            ["log_p_0", "log_p_1"],
-            uses="reviews",
-        )
-        sums = evidence.groupBy("review_id").agg(*(F.sum(f"log_p_{c}").alias(f"sum_{c}") for c in CLASSES))
-        priors = [F.log(F.lit((size + 1) / (sum(self.class_sizes) + 2))) for size in self.class_sizes]
-        scored = reviews.join(sums, "review_id", "left").select(
-            *columns_except(reviews, "text"),
-            *((priors[c] + F.coalesce(f"sum_{c}", F.lit(0.0))).alias(f"score_{c}") for c in CLASSES),
+        table = self._table.withColumn("reviews", F.col("reviews_0") + F.col("reviews_1"))
+        return (
+            look_up(_one_row_per_token(reviews), table, ["token"], ["log_p_0", "log_p_1"], uses="reviews")
+            .groupBy(*columns_except(reviews, "text"))
+            .agg(*(F.sum(f"log_p_{c}").alias(f"score_{c}") for c in CLASSES))
+            .withColumn("prediction", (F.col("score_1") > F.col("score_0")).cast("int"))
         )
-        return scored.withColumn("prediction", (F.col("score_1") > F.col("score_0")).cast("int"))

@@ -6,6 +6,7 @@ whole grid search takes as many passes as its slowest fit. The last weight is th
 never penalised.
 """
 
+import logging
 import threading
 from collections import deque
 from collections.abc import Callable, Generator, Iterable, Sequence
@@ -20,6 +21,8 @@ _SHRINK = 0.35
 # A step is many short NumPy calls. Threads that take turns at them finish sooner than threads that interleave.
 _stepping = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
 
 class LossSums(NamedTuple):
     """The loss, its gradient, and its Hessian or an estimate of that matrix's diagonal."""
@@ -32,6 +35,7 @@ class LossSums(NamedTuple):
 class Solution(NamedTuple):
     weights: np.ndarray
     objective: float
+    converged: bool
 
 
 class Precision(NamedTuple):
@@ -67,6 +71,8 @@ def solve_together(
                 except StopIteration as finished:
                     solutions[place] = finished.value
                     del wanted[place]
+    if n_cut_short := sum(not solution.converged for solution in solutions.values()):
+        _log.warning("%d of %d fits reached their limit of passes before they converged", n_cut_short, len(solvers))
     return [solutions[place] for place in range(len(solvers))]
 
 
@@ -120,8 +126,9 @@ def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) ->
         promised = -dot(slope, step)
         length = min(1.0, here.value / promised) if promised > 0 else 0.0
         while True:
-            if length * promised <= precision.tolerance * max(here.value, cost) or passes >= precision.max_passes:
-                return Solution(weights, here.value)
+            converged = length * promised <= precision.tolerance * max(here.value, cost)
+            if converged or passes >= precision.max_passes:
+                return Solution(weights, here.value, converged)
             reached = start + length * step
             if is_l1:
                 reached *= reached * side >= 0
@@ -152,8 +159,9 @@ def newton(size: int, cost: float, precision: Precision = EXACT) -> Solver:
         step = -np.linalg.solve(here.curvature, here.gradient)
         promised, length = -dot(here.gradient, step), 1.0
         while True:
-            if length * promised <= precision.tolerance * max(here.value, cost) or passes >= precision.max_passes:
-                return Solution(weights, here.value)
+            converged = length * promised <= precision.tolerance * max(here.value, cost)
+            if converged or passes >= precision.max_passes:
+                return Solution(weights, here.value, converged)
             trial = weights + length * step
             there, passes = assess(trial, (yield trial)), passes + 1
             if there.value < here.value - _SUFFICIENT_DECREASE * length * promised:

@@ -48,8 +48,9 @@ def anova_f_selection(spark: SparkSession, source: str, output: str | None = Non
     out = open_output(spark, source, output, "anova_f_selection")
     rows, entries = read_table(spark, source, "matrix_rows"), read_table(spark, source, "tw_cells")
     fit = rows.where(labelled_in("fit"))
-    scores = materialize(selection.anova_f(selection.with_labels(matrix.sum_entries(entries), fit), class_sizes(fit)))
-    ranked = number_rows(scores, [F.round("f_score", 6).desc(), F.desc("col_id")], "place", MATRIX_KEY, size="width")
+    scores = selection.anova_f(selection.with_labels(matrix.sum_entries(entries), fit), class_sizes(fit))
+    stored = materialize(scores.withColumn("rounded", F.round("f_score", 6)))
+    ranked = number_rows(stored, [F.desc("rounded"), F.desc("col_id")], "place", MATRIX_KEY, size="width")
     best = ranked.where("f_score IS NOT NULL AND place < width DIV 100")
     rank = (F.col("place") + 1).cast("int").alias("rank")
     kept = out.table("columns", best.select(*MATRIX_KEY, "col_id", "f_score", rank, "n_cells"))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.models.presence_bayes import PresenceBayes, count_tokens
+from reeltone.models.presence_bayes import PresenceBayes, count_tokens, distinct_tokens
+from reeltone.operators.joins import look_up
+from reeltone.operators.ordering import number_rows
 from reeltone.registry import job
 from reeltone.sources.outputs import open_output
-from reeltone.sources.reviews import LABELLED_FOLDERS, TEST_FOLDER, read_corpus, review_name
+from reeltone.sources.reviews import TEST_FOLDER, labelled, read_corpus, review_name
+from reeltone.sources.storage import materialize
 
 
 @job
@@ -18,8 +21,22 @@ def baseline_bayes_classify(spark: SparkSession, source: str, output: str | None
     """
     out = open_output(spark, source, output, "baseline_bayes_classify")
     corpus = read_corpus(spark, source)
-    counts = out.table("token_counts", count_tokens(corpus.where(F.col("folder").isin(*LABELLED_FOLDERS))))
+    counts = out.table("token_counts", count_tokens(labelled(corpus)))
     unlabelled = corpus.where(F.col("folder") == TEST_FOLDER).select("review_id", review_name().alias("name"), "text")
     scores = out.table("scores", PresenceBayes.from_counts(counts).classify(unlabelled))
     out.lines("classifications", scores, F.concat_ws("\t", "name", "prediction"), "review_id")
     return scores
+
+
+@job
+def word_presence_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The baseline's inputs as a binary bag of words: a cell for each training token that a review holds.
+
+    Writes the numbered ``vocabulary`` of the labelled reviews and the ``matrix``.
+    """
+    out = open_output(spark, source, output, "word_presence_matrix")
+    tokens = read_corpus(spark, source).withColumn("token", F.explode(distinct_tokens(F.col("text"))))
+    counts = labelled(tokens).groupBy("token").agg(F.count("*").alias("reviews"))
+    vocabulary = out.stage("vocabulary", lambda: number_rows(materialize(counts), ["token"], "col_id"))
+    cells = look_up(tokens, vocabulary, ["token"], ["col_id"], uses="reviews")
+    return out.table("matrix", cells.select("review_id", "label", "col_id"))

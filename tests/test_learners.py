@@ -10,15 +10,16 @@ from reeltone.frames import small_frame
 from reeltone.models import forest, linear, numbering
 from reeltone.models.base import GridSearch, log_grid
 from reeltone.models.bayes import NaiveBayes
-from reeltone.models.blocks import SparseOperator
+from reeltone.models.blocks import Block, SparseOperator
 from reeltone.models.boosting import AdaBoost, GradientBoosting
 from reeltone.models.dataset import Dataset
 from reeltone.models.features import Examples, Features
 from reeltone.models.forest import Forest
-from reeltone.models.kernel import FourierMap
+from reeltone.models.kernel import KernelRows
 from reeltone.models.linear import DenseLogistic, LinearClassifier
 from reeltone.models.network import Network
 from reeltone.models.sgd import SgdClassifier
+from reeltone.models.solvers import Precision
 from reeltone.models.training import fit_all, predict
 from reeltone.schema import SPARSE_ROW
 
@@ -104,6 +105,11 @@ def test_logistic_regression_agrees_with_spark_ml(spark, rows, data):
         np.testing.assert_allclose(learner.fit(data).weights, [*expected.coefficients, expected.intercept], atol=5e-3)
 
 
+def test_a_fit_that_is_cut_short_says_so(data, caplog):
+    LinearClassifier(precision=Precision(tolerance=1e-10, max_passes=2)).fit(data)
+    assert "1 of 1 fits reached their limit" in caplog.text
+
+
 def test_a_tree_takes_the_best_cut_in_every_node(rows, data):
     inputs, labels = rows
     trains = np.arange(400) < 300
@@ -181,9 +187,11 @@ def test_sparse_products_equal_dense_ones():
     np.testing.assert_allclose(operator.squared_lengths(), (matrix**2).sum(axis=1))
 
 
-@pytest.mark.parametrize("k", [1, 2, 30])
-def test_fourier_features_estimate_the_gaussian_kernel(k):
-    points = np.random.default_rng(2).random((80, k))
-    features = FourierMap(np.arange(k)).features(SparseOperator(*points.nonzero(), points.ravel(), 80))
+@pytest.mark.parametrize(("k", "spread", "error"), [(1, 1, 0.02), (2, 3, 0.05), (30, 3, 0.05), (500, 0.07, 1e-5)])
+def test_kernel_features_estimate_the_gaussian_kernel(k, spread, error):
+    points = np.random.default_rng(2).random((60, k)) * spread
+    rows = KernelRows(Block(np.arange(60), np.ones(60), {}, *points.nonzero(), points.ravel(), k), np.arange(k))
+    features = np.array([rows.gradient(rows.waves(), only_one) for only_one in np.eye(60)])
     estimate = 1 - ((features[:, None] - features) ** 2).sum(axis=2) / 2
-    assert np.abs(estimate - np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / k)).mean() < 0.05
+    assert np.abs(estimate - np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / k)).mean() < error
+    np.testing.assert_allclose(rows.scores(rows.waves(), features[0]), features @ features[0], rtol=1e-5)

@@ -13,9 +13,9 @@ from tests.support import plain_text as plain
 from tests.support.tables import assert_same_rows
 
 MARKUP = "<|>|/|!|-|<!--|-->|<script|</script>|<STYLE|</style>|a|3| |\n|&|amp;|lt;|&#39;|n|t|ſ".split("|")
-GRADES = "/|/|/10|10|ten|on|over| | | | |.|,|8|5|-|+|x|Two|height|e|٣".split("|")
-CASUAL = ": - ) ) D X . ... ' _ a a é ́ 😀 \n 　".split(" ") + [" "]
-SPACES = " | |\t|\n|\r|\x85|\x1c| | |﻿|a|the|n't|ies|,|Σ".split("|")
+GRADES = "/|/|/10|10|ten|on|over| | | |\u00a0|.|,|8|5|-|+|x|Two|height|e|٣".split("|")
+CASUAL = ": - ) ) D X . ... ' _ a a é \u0301 😀 \n \u3000".split(" ") + [" "]
+SPACES = " | |\t|\n|\r|\x85|\x1c|\u00a0|\u2028|\ufeff|a|the|n't|ies|,|Σ".split("|")
 SYMBOLS = {"happy": [":)", ":-)", ":-))", ": )", " )"], "laughing": ["XD", "😀", ".."]}
 ALL_SYMBOLS = [symbol for members in SYMBOLS.values() for symbol in members]
 
