@@ -4,6 +4,7 @@ Cells are shuffled once, to lie beside their row's label. After that, scoring, s
 columns are aggregations by column, and any number of models can read the same stored rows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -21,8 +22,12 @@ from reeltone.sources.storage import materialize
 
 COLUMN_KEY = ["matrix", "col_id"]
 
-# With fewer rows than this, a training task would be mostly overhead.
-_MIN_ROWS_PER_TASK = 2_500
+_MAX_ROWS_PER_TASK = 200_000
+
+
+def _training_tasks(n_rows: int) -> int:
+    """More tasks share a pass's work, but each sends back sums as large as the model; a square root balances both."""
+    return max(2, math.isqrt(n_rows) // 30, n_rows // _MAX_ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ class Examples:
         rows = self.rows
         for add in additions:
             rows = add(rows)
-        tasks = max(self.n_rows // _MIN_ROWS_PER_TASK, 2)
+        tasks = _training_tasks(self.n_rows)
         is_small = tasks < rows.sparkSession.sparkContext.defaultParallelism
         dealt = rows.repartition(tasks, "row_id") if is_small else rows.repartition("row_id")
         return replace(self, rows=materialize(dealt.sortWithinPartitions(F.xxhash64("row_id"), "row_id")))

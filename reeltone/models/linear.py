@@ -124,10 +124,11 @@ class LinearClassifier:
 
 
 def cross_validate_linear(data: Dataset, candidates: Sequence[LinearClassifier], k: int) -> FoldScores:
-    """One step of fold scores for each candidate."""
+    """One step of fold scores for each candidate. Fold models are fitted more loosely unless they must be exact."""
 
     def validate(some: Sequence[LinearClassifier]) -> FoldScores:
-        models = fit_linear(data, [(replace(one, precision=RANKING), (k, fold)) for one in some for fold in range(k)])
+        learners = [one if one.precision == EXACT else replace(one, precision=RANKING) for one in some]
+        models = fit_linear(data, [(learner, (k, fold)) for learner in learners for fold in range(k)])
         return judge_linear_folds(data, k, [model.weights for model in models])
 
     return in_groups(data, candidates, k, validate)
