@@ -8,19 +8,21 @@ in Spark's own estimators they run on a cached RDD, which costs a third of plann
 import functools
 import gc
 import math
+import pickle
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 
 from reeltone.models.blocks import Block
 
 # One process adds up at most this many partitions' sums, and fewer if together they would be this wide.
 _MAX_FAN_IN = 16
 _MAX_SUMMED_COLUMNS = 2**22
+_SMALL_STATE_BYTES = 2**19
 
 Sums = tuple[np.ndarray | float, ...]
 Prepare = Callable[[Block], Any]
@@ -63,26 +65,31 @@ class Passes:
         """For sums too large for one process. ``scatter(blocks, state)`` yields ``(shard, part)`` with a
         shard below ``n_partitions``, and only ``finish(parts, state)`` of each shard is collected.
         """
-        with self._sharing(state) as shared:
-            parts = self._map(scatter, shared).partitionBy(self.n_partitions, int).values()
-            return parts.mapPartitions(lambda of_shard: [finish(of_shard, shared.value)]).collect()
+        with self._sharing(state) as get_state:
+            parts = self._map(scatter, get_state).partitionBy(self.n_partitions, int).values()
+            return parts.mapPartitions(lambda of_shard: [finish(of_shard, get_state())]).collect()
 
     def _reduce(self, per_partition: Callable, state: Any, combine: Callable) -> Sums:
-        with self._sharing(state) as shared:
-            return self._map(per_partition, shared).treeReduce(combine, self._depth)
+        with self._sharing(state) as get_state:
+            return self._map(per_partition, get_state).treeReduce(combine, self._depth)
 
-    def _map(self, per_partition: Callable, shared: Broadcast) -> RDD:
+    def _map(self, per_partition: Callable, get_state: Callable[[], Any]) -> RDD:
         def run(blocks: Iterator) -> Iterable:
             _settle_worker()
-            return per_partition(blocks, shared.value)
+            return per_partition(blocks, get_state())
 
         return self.blocks.mapPartitions(run)
 
     @contextmanager
-    def _sharing(self, state: Any) -> Iterator[Broadcast]:
-        shared = self.blocks.context.broadcast(state)
+    def _sharing(self, state: Any) -> Iterator[Callable[[], Any]]:
+        """A small state travels with the tasks, and a large one in a broadcast that ends with the pass."""
+        packed = pickle.dumps(state, pickle.HIGHEST_PROTOCOL)
+        if len(packed) < _SMALL_STATE_BYTES:
+            yield functools.partial(pickle.loads, packed)
+            return
+        shared = self.blocks.context.broadcast(packed)
         try:
-            yield shared
+            yield lambda: pickle.loads(shared.value)
         finally:
             shared.destroy()
 

@@ -31,9 +31,11 @@ def _prepare(spark: SparkSession, source: str, text: Column) -> tuple[DataFrame,
     corpus = with_split_name(read_corpus(spark, source))
     words = graph_words(text, read_stop_words(spark, source))
     texts = corpus.select("review_id", "split_name", "label", "text")
+    # Cells are written split by split, and sorting the reviews now is cheaper than sorting their cells then.
+    in_order = texts.sortWithinPartitions("split_name")
     return concurrently(
         spark,
-        lambda: materialize(corpus.select("review_id", "split_name", words.alias("words"))),
+        lambda: materialize(in_order.select("review_id", "split_name", words.alias("words"))),
         lambda: materialize(graph_cues(texts, read_symbols_by_category(spark, source))),
         labelled(corpus).count,
     )

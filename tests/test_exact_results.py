@@ -1,20 +1,28 @@
 """Every job with one right answer gives it on the sample tables, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reeltone.registry import all_jobs, equivalent_sql
-from reeltone.session import map_concurrently
 from tests.support.plain_jobs import JOB_NAMES, PlainJobs
 from tests.support.tables import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 
 
-@pytest.fixture
-def results(spark, name, sample_source, odd_source, empty_source):
-    """Each source with the job's result for it."""
-    sources = [odd_source, empty_source, sample_source]
-    return zip(sources, map_concurrently(spark, lambda source: JOBS[name](spark, source).toArrow(), sources))
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_source, odd_source, empty_source):
+    """The runs of all selected jobs by name and source. Each alone would leave most cores idle, so they overlap."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    sources = (odd_source, empty_source, sample_source)
+    pool = ThreadPoolExecutor(6)
+
+    def run(name, source):
+        return JOBS[name](spark, source).toArrow()
+
+    yield {name: {source: pool.submit(run, name, source) for source in sources} for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 def columns_of(table):
@@ -22,14 +30,14 @@ def columns_of(table):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
-def test_result_equals_sql(name, results):
-    for source, actual in results:
-        expected = run_sql(source, equivalent_sql(JOBS[name]))
+def test_result_equals_sql(runs, name):
+    for source, run in runs[name].items():
+        actual, expected = run.result(), run_sql(source, equivalent_sql(JOBS[name]))
         assert columns_of(actual) == columns_of(expected)
         assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_result_equals_brute_force(name, results):
-    for source, actual in results:
-        assert_same_rows(actual, getattr(PlainJobs(source), name)())
+def test_result_equals_brute_force(runs, name):
+    for source, run in runs[name].items():
+        assert_same_rows(run.result(), getattr(PlainJobs(source), name)())
