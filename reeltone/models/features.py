@@ -18,7 +18,7 @@ from reeltone.operators.ordering import top_rows
 from reeltone.operators.scaling import max_abs_divisors
 from reeltone.operators.splits import FOLD_COLUMNS, assign_folds
 from reeltone.session import concurrently
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 COLUMN_KEY = ["matrix", "col_id"]
 

@@ -21,7 +21,7 @@ from reeltone.models.blocks import run_starts
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes
 from reeltone.models.trees import ForestModel, Grove, Level, route
-from reeltone.sources.storage import share_with_tasks
+from reeltone.storage import share_with_tasks
 
 # The most leaves that a pass carries. Beyond that, the branches are halved and grown one half at a time.
 MAX_LEAVES = 2**22

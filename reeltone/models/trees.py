@@ -14,7 +14,7 @@ import numpy as np
 from reeltone.models.base import Model
 from reeltone.models.binned import BinnedBlock, leaves_zero
 from reeltone.models.blocks import Block
-from reeltone.sources.storage import read_in_task
+from reeltone.storage import read_in_task
 
 
 class Level(NamedTuple):

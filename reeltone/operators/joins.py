@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.operators.ordering import top_rows
-from reeltone.sources.storage import is_smaller_than, materialize
+from reeltone.storage import is_smaller_than, materialize
 
 # The largest stored table, in Parquet bytes, that is copied to every executor.
 BROADCAST_BYTES = 32 * 2**20

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.frames import as_tuples, collect_at_most, small_frame
-from reeltone.sources.storage import TASK_BYTES, is_smaller_than, materialize
+from reeltone.storage import TASK_BYTES, is_smaller_than, materialize
 
 Order = Sequence[Column | str]
 

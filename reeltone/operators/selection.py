@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltone.frames import columns_except
 from reeltone.operators.ordering import number_rows, top_rows, total_before
 from reeltone.operators.scaling import Moments
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 
 def with_labels(cells: DataFrame, training: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.ngrams import TokenBatch
 from reeltone.session import ship_package
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 NGRAM_LENGTHS = (1, 2, 3, 4)
 

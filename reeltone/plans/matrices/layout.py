@@ -11,15 +11,16 @@ from reeltone.schema import CUES, MATRIX_KEY, MODEL_MATRIX
 from reeltone.session import concurrently
 from reeltone.sources.line_files import write_feature_names
 from reeltone.sources.outputs import open_output
-from reeltone.sources.storage import materialize
 from reeltone.sources.tables import read_table
+from reeltone.storage import materialize
 
 
 @job
 def feature_name_index(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Position, name and number of non-zero rows of every TF-IDF and cue column.
 
-    Writes the text file ``feature_names``, with each name on the line of its position.
+    With it a model's weights can be read as words, and unused columns stand out. Writes the text file
+    ``feature_names``, with each name on the line of its position.
     """
     out = open_output(spark, source, output, "feature_name_index")
     rows = read_table(spark, source, "matrix_rows")
@@ -44,8 +45,8 @@ def feature_name_index(spark: SparkSession, source: str, output: str | None = No
 def compress_matrix_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The TW-IDF matrices in compressed-row form, with repeated entries added up and zeros dropped.
 
-    Writes ``matrices``, with a folder per matrix and split, and their ``shapes``.
-    ``operators.matrix.expand_rows`` turns the stored rows back into cells.
+    This is the form that libraries for sparse matrices load. Writes ``matrices``, with a folder per matrix
+    and split, and their ``shapes``. ``operators.matrix.expand_rows`` turns the stored rows back into cells.
     """
     out = open_output(spark, source, output, "compress_matrix_rows")
     entries = read_table(spark, source, "tw_cells")
@@ -65,7 +66,8 @@ def compress_matrix_rows(spark: SparkSession, source: str, output: str | None =
 def concat_feature_blocks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The TF-IDF, TW-IDF and cue columns side by side under one numbering.
 
-    Writes ``matrix`` and, in ``blocks``, the first and last position of each block.
+    One model can then weigh all three kinds of evidence against each other. Writes ``matrix`` and, in
+    ``blocks``, the first and last position of each block.
     """
     out = open_output(spark, source, output, "concat_feature_blocks")
     rows = read_table(spark, source, "matrix_rows")

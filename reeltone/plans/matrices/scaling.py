@@ -10,13 +10,16 @@ from reeltone.registry import job
 from reeltone.schema import CUES, MATRIX_KEY
 from reeltone.session import concurrently
 from reeltone.sources.outputs import open_output
-from reeltone.sources.storage import materialize
 from reeltone.sources.tables import read_table
+from reeltone.storage import materialize
 
 
 @job
 def max_abs_scale(spark: SparkSession, source: str) -> DataFrame:
-    """Every TW-IDF cell divided by the largest magnitude that its column has among the fit rows."""
+    """Every TW-IDF cell divided by the largest magnitude that its column has among the fit rows.
+
+    A penalised model then treats all words alike, and absent cells stay 0. Other rows are not clipped.
+    """
     rows = read_table(spark, source, "matrix_rows").select("row_id", labelled_in("fit").alias("trains"))
     cells = materialize(sum_entries(read_table(spark, source, "tw_cells")).join(rows, "row_id"))
     scaled = scaling.divide_columns(cells.drop("trains"), materialize(scaling.max_abs_divisors(cells)))
@@ -25,7 +28,10 @@ def max_abs_scale(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def standardise_cues(spark: SparkSession, source: str) -> DataFrame:
-    """Each row's z-score for each of the 27 cues; a constant cue scores 0."""
+    """Each row's z-score for each of the 27 cues; a constant cue scores 0.
+
+    Cues range from flags to thousands of characters, and this makes them comparable.
+    """
     values = read_table(spark, source, "matrix_rows").unpivot("row_id", list(CUES), "cue", "value")
     deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
     one_row_per_cue = values.groupBy("cue").agg(F.avg("value").alias("mean"), deviation.alias("deviation"))
@@ -37,7 +43,8 @@ def standardise_cues(spark: SparkSession, source: str) -> DataFrame:
 def standardise_sparse_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The mean, deviation and range of z-scores of every TW-IDF column, with absent cells counted as 0.
 
-    Writes them as ``columns``, and the z-score of every stored cell as ``cells``.
+    Standardising would fill every absent cell, so their common z-score is given once per column. Writes
+    them as ``columns``, and the z-score of every stored cell as ``cells``.
     """
     out = open_output(spark, source, output, "standardise_sparse_columns")
     rows = read_table(spark, source, "matrix_rows")

@@ -9,15 +9,18 @@ from reeltone.operators.splits import class_sizes, labelled_in
 from reeltone.registry import job
 from reeltone.schema import MATRIX_KEY
 from reeltone.sources.outputs import open_output
-from reeltone.sources.storage import materialize
 from reeltone.sources.tables import read_table
+from reeltone.storage import materialize
 
 SELECTED_COLUMNS = 10_000
 
 
 @job
 def chi2_scores(spark: SparkSession, source: str) -> DataFrame:
-    """How strongly each TF-IDF column depends on the class: its sums per class and their chi-square."""
+    """How strongly each TF-IDF column depends on the class: its sums per class and their chi-square.
+
+    Only fit rows count, so choosing columns by it tells nothing about the holdout.
+    """
     fit = read_table(spark, source, "matrix_rows").where(labelled_in("fit"))
     scores = selection.chi_square(selection.with_labels(read_table(spark, source, "tf_cells"), fit), class_sizes(fit))
     named = scores.join(read_table(spark, source, "feature_names"), "col_id", "left")
@@ -28,6 +31,7 @@ def chi2_scores(spark: SparkSession, source: str) -> DataFrame:
 def chi2_select_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The TF-IDF matrix cut to its 10,000 best columns by chi-square, renumbered as ``new_col``.
 
+    Most n-grams say nothing about the class, and costly models such as the network need a narrow input.
     Writes ``columns`` and ``matrix``, the latter with a folder per split.
     """
     out = open_output(spark, source, output, "chi2_select_matrix")
@@ -43,7 +47,8 @@ def chi2_select_matrix(spark: SparkSession, source: str, output: str | None = No
 def anova_f_selection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The best hundredth of each TW-IDF matrix's columns by the ANOVA F score.
 
-    Writes them as ``columns``, and the cut ``matrices`` with a folder per matrix and split.
+    TW-IDF weights can be negative, which rules chi-square out. Writes them as ``columns``, and the cut
+    ``matrices`` with a folder per matrix and split.
     """
     out = open_output(spark, source, output, "anova_f_selection")
     rows, entries = read_table(spark, source, "matrix_rows"), read_table(spark, source, "tw_cells")

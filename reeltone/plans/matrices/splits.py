@@ -11,7 +11,10 @@ from reeltone.sources.tables import read_table
 
 @job
 def holdout_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Hold out about a quarter of the labelled reviews by a hash of their id. Writes ``labels`` per split."""
+    """Hold out about a quarter of the labelled reviews by a hash of their id.
+
+    Every job and run gets the same split, and adding reviews never moves one. Writes ``labels`` per split.
+    """
     out = open_output(spark, source, output, "holdout_split")
     labelled = with_split_name(as_reviews(read_deliveries(spark, source), LABELLED_FOLDERS))
     return out.table("labels", labelled.select("review_id", "label", "split_name"), ["split_name"])
@@ -19,11 +22,17 @@ def holdout_split(spark: SparkSession, source: str, output: str | None = None) -
 
 @job
 def positional_split(spark: SparkSession, source: str) -> DataFrame:
-    """Line up the labelled matrix rows and reserve the last fifth for training a stack's second layer."""
+    """Line up the labelled matrix rows and reserve the last fifth for training a stack's second layer.
+
+    A second layer that learnt from the first one's own training rows would trust it too much.
+    """
     return stacking_layers(read_table(spark, source, "matrix_rows"))
 
 
 @job
 def stratified_folds(spark: SparkSession, source: str) -> DataFrame:
-    """Each fit row's fold in 3-, 5- and 10-fold cross-validation; every fold keeps the class balance."""
+    """Each fit row's fold in 3-, 5- and 10-fold cross-validation; every fold keeps the class balance.
+
+    Nothing is random, so all searches judge their candidates on the same folds.
+    """
     return assign_folds(read_table(spark, source, "matrix_rows").where(labelled_in("fit")))

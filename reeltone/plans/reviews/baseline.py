@@ -9,15 +9,16 @@ from reeltone.operators.ordering import number_rows
 from reeltone.registry import job
 from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import TEST_FOLDER, labelled, read_corpus, review_name
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 
 @job
 def baseline_bayes_classify(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Classify every test review by naive Bayes on which words it holds.
 
-    Writes the model's ``token_counts``, the ``scores``, and the text file ``classifications`` with a
-    line of name, tab and class per review.
+    It needs no cleaning and no tuning, and sets the accuracy that other models must beat. Writes the
+    model's ``token_counts``, the ``scores``, and the text file ``classifications`` with a line of name, tab
+    and class per review.
     """
     out = open_output(spark, source, output, "baseline_bayes_classify")
     corpus = read_corpus(spark, source)

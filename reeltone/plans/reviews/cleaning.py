@@ -13,19 +13,29 @@ from reeltone.sources.reviews import read_reviews
 
 @job
 def strip_markup(spark: SparkSession, source: str) -> DataFrame:
-    """The text that a reader would see: no comments, scripts or tags, and entities decoded."""
+    """The text that a reader would see: no comments, scripts or tags, and entities decoded.
+
+    Reviews come from web pages, and tag names would otherwise count as words. Emoticons such as ``<3``
+    stay.
+    """
     return read_reviews(spark, source).select("review_id", T.visible_text(F.col("text")).alias("text"))
 
 
 @job
 def normalise_reviews(spark: SparkSession, source: str) -> DataFrame:
-    """Lower-case visible text with contractions written out, from which all TF-IDF jobs start."""
+    """Lower-case visible text with contractions written out, from which all TF-IDF jobs start.
+
+    Writing "not" out lets phrases such as "not good" be counted however they were spelt.
+    """
     return read_reviews(spark, source).select("review_id", T.normalised(F.col("text")).alias("text"))
 
 
 @job
 def clean_reviews_fully(spark: SparkSession, source: str) -> DataFrame:
-    """The normalised text without punctuation and stop words, both as it is and stemmed."""
+    """The normalised text without punctuation and stop words, both as it is and stemmed.
+
+    This is the most thorough preparation, and gives the smallest vocabulary.
+    """
     words = cleaning.content_words(F.col("text"), read_stop_words(spark, source))
     return read_reviews(spark, source).withColumn("words", words).select(
         "review_id",
@@ -37,7 +47,10 @@ def clean_reviews_fully(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def clean_for_word_graphs(spark: SparkSession, source: str) -> DataFrame:
-    """The words that the joint and the separate TW-IDF job see; only the latter drops ``<br />``."""
+    """The words that the joint and the separate TW-IDF job see; only the latter drops ``<br />``.
+
+    Stop words go first, so that they neither become hubs of the graph nor keep other words apart.
+    """
     text, stop_words = F.col("text"), read_stop_words(spark, source)
     return read_reviews(spark, source).select(
         "review_id",
@@ -48,7 +61,10 @@ def clean_for_word_graphs(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def letters_only_words(spark: SparkSession, source: str) -> DataFrame:
-    """The lower-case ASCII words of the visible text, those that are not stop words, and Porter2 stems."""
+    """The lower-case ASCII words of the visible text, those that are not stop words, and Porter2 stems.
+
+    The stems are what ``blend_from_text`` trains on.
+    """
     words = F.col("words")
     return read_reviews(spark, source).withColumn("words", T.letters_only(T.visible_text(F.col("text")))).select(
         "review_id",
@@ -60,7 +76,10 @@ def letters_only_words(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def casual_tokens(spark: SparkSession, source: str) -> DataFrame:
-    """Tokens that keep emoticons and ellipses whole, with the ellipses counted and the categories used."""
+    """Tokens that keep emoticons and ellipses whole, with the ellipses counted and the categories used.
+
+    Ordinary tokenising would cut up exactly the marks that show a writer's mood.
+    """
     symbols, tokens = read_symbols_by_category(spark, source), F.col("tokens")
     return read_reviews(spark, source).withColumn("tokens", casual.tokenise(F.col("text"), symbols)).select(
         "review_id",

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.operators.merging import TermCounts, corpus_table, in_arrival_order
+from reeltone import storage
+from reeltone.operators.merging import in_arrival_order
 from reeltone.operators.ordering import number_rows
 from reeltone.registry import job
-from reeltone.sources import storage
+from reeltone.sources.corpus_store import TermCounts, corpus_table
 from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import (
     CORPUS_FOLDERS,
@@ -94,7 +95,8 @@ def merge_term_statistics(
 ) -> DataFrame:
     """Merge the deliveries into the word counts kept in ``store`` and return those counts.
 
-    Only the newest version of each file counts: when a text is replaced, its words are taken back.
+    IDF then stays current without counting the whole corpus again. Only the newest version of each file
+    counts: when a text is replaced, its words are taken back.
     """
     counts = TermCounts(spark, store or storage.scratch_path(spark, "term-counts"))
     for arrived in _increments(spark, source, increments):

@@ -20,20 +20,29 @@ def with_cue_block(reviews: DataFrame, source: str) -> DataFrame:
 
 @job
 def punctuation_counts(spark: SparkSession, source: str) -> DataFrame:
-    """The numbers of exclamation marks, question marks, characters, words and ellipses in the raw text."""
+    """The numbers of exclamation marks, question marks, characters, words and ellipses in the raw text.
+
+    Cleaning removes these signs of excitement and doubt, so they are counted beforehand.
+    """
     counted = read_reviews(spark, source).withColumns(cues.counted_cues(F.col("text")))
     return counted.select("review_id", *COUNTED_CUES)
 
 
 @job
 def emoticon_counts(spark: SparkSession, source: str) -> DataFrame:
-    """How often each review uses each emoticon category, and whether ever as a word of its own."""
+    """How often each review uses each emoticon category, and whether ever as a word of its own.
+
+    A symbol also counts inside words and other symbols; the flag tells the sure uses from those.
+    """
     return cues.count_emoticons(read_reviews(spark, source), read_emoticons(spark, source))
 
 
 @job
 def grade_mentions(spark: SparkSession, source: str) -> DataFrame:
-    """Everything that reviews put before "/10" or "over ten", numbered from 1 within each review."""
+    """Everything that reviews put before "/10" or "over ten", numbered from 1 within each review.
+
+    This shows what ``review_grades`` is based on, look-alikes such as dates included.
+    """
     found = F.posexplode(grades.mentions(F.col("text"))).alias("place", "mention")
     mentions = read_reviews(spark, source).select("review_id", found)
     return mentions.select("review_id", (F.col("place") + 1).alias("mention_no"), "mention")
@@ -41,34 +50,51 @@ def grade_mentions(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def review_grades(spark: SparkSession, source: str) -> DataFrame:
-    """The one grade that each review's mentions amount to, and whether it is high or low."""
+    """The one grade that each review's mentions amount to, and whether it is high or low.
+
+    Few reviews give a grade, but it is the most direct cue. Unclear or conflicting mentions give none.
+    """
     graded = cues.with_grade(read_reviews(spark, source))
     return graded.select("review_id", "mentions", "grade", "good_grade", "bad_grade")
 
 
 @job
 def movie_mentions(spark: SparkSession, source: str) -> DataFrame:
-    """The rated films whose titles each review contains."""
+    """The rated films whose titles each review contains.
+
+    Writers compare a film with others, and which ones they choose hints at their verdict. Titles match
+    literally.
+    """
     named = cues.with_movies(read_reviews(spark, source), read_movies(spark, source))
     return named.select("review_id", F.inline_outer("movies")).where(F.col("title").isNotNull())
 
 
 @job
 def movie_flags(spark: SparkSession, source: str) -> DataFrame:
-    """How many films each review names, and whether any of them is rated well or badly."""
+    """How many films each review names, and whether any of them is rated well or badly.
+
+    The two flags are how ``movie_mentions`` enters the cue block.
+    """
     named = cues.with_movies(read_reviews(spark, source), read_movies(spark, source))
     return named.select("review_id", F.size("movies").alias("n_titles"), "good_movie", "bad_movie")
 
 
 @job
 def cue_block(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The 27 cues that accompany the TF-IDF matrix, for every review of the corpus. Writes ``cues``."""
+    """The 27 cues that accompany the TF-IDF matrix, for every review of the corpus.
+
+    They hold what a bag of words loses: punctuation, length, emoticons, named films and grades. Writes
+    ``cues``.
+    """
     out = open_output(spark, source, output, "cue_block")
     return out.table("cues", with_cue_block(read_corpus(spark, source).select("review_id", "text"), source))
 
 
 @job
 def cue_block_for_graphs(spark: SparkSession, source: str) -> DataFrame:
-    """The 25 cues that accompany the TW-IDF matrices, for every review of the corpus."""
+    """The 25 cues that accompany the TW-IDF matrices, for every review of the corpus.
+
+    Unlike ``cue_block``, it needs no list of films, and an emoticon counts only as a word of its own.
+    """
     reviews = read_corpus(spark, source).select("review_id", "text")
     return cues.graph_cues(reviews, read_symbols_by_category(spark, source))

@@ -11,8 +11,8 @@ from reeltone.schema import COUNTED_CUES, GRADE_CUES, MOVIE_CUES
 from reeltone.sources.lexicons import read_movies, read_symbols_by_category
 from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import LABELLED_FOLDERS, read_corpus, read_reviews
-from reeltone.sources.storage import materialize
 from reeltone.sources.tables import read_table
+from reeltone.storage import materialize
 
 EXPLORED_CUES = (*COUNTED_CUES, *GRADE_CUES, *MOVIE_CUES)
 LENGTH_PERCENTS = (1, 25, 50, 75, 90, 99)
@@ -22,7 +22,8 @@ LENGTH_PERCENTS = (1, 25, 50, 75, 90, 99)
 def cue_exploration_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The number of labelled reviews and their share of positives at every value of nine cues.
 
-    Writes ``report``, ``histograms`` of the five counted cues, and ``emoticon_support``.
+    A cue is worth keeping if that share changes with its value. Writes ``report``, ``histograms`` of the
+    five counted cues, and ``emoticon_support``.
     """
     out = open_output(spark, source, output, "cue_exploration_report")
     symbols, text, tokens = read_symbols_by_category(spark, source), F.col("text"), F.col("tokens")
@@ -43,14 +44,20 @@ def cue_exploration_report(spark: SparkSession, source: str, output: str | None
 
 @job
 def cue_histograms(spark: SparkSession, source: str) -> DataFrame:
-    """Equal-width histograms of the five counted cues over the labelled matrix rows."""
+    """Equal-width histograms of the five counted cues over the labelled matrix rows.
+
+    They show the skew and the outliers that a model of the cues has to cope with.
+    """
     labelled = read_table(spark, source, "matrix_rows").where(F.col("label").isNotNull())
     return exploration.histograms(exploration.mean_label_by_value(labelled, COUNTED_CUES))
 
 
 @job
 def emoticon_support(spark: SparkSession, source: str) -> DataFrame:
-    """For every emoticon category, how many labelled reviews use it and how positive they are."""
+    """For every emoticon category, how many labelled reviews use it and how positive they are.
+
+    A category's mean label says little unless it is marked ``frequent``.
+    """
     symbols = read_symbols_by_category(spark, source)
     categories = casual.emoticon_categories(casual.tokenise(F.col("text"), symbols), symbols)
     labelled = read_reviews(spark, source, LABELLED_FOLDERS).withColumn("categories", categories)
@@ -59,7 +66,10 @@ def emoticon_support(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def movie_mention_sentiment(spark: SparkSession, source: str) -> DataFrame:
-    """Every film's rating beside the number and the mean label of the labelled reviews that name it."""
+    """Every film's rating beside the number and the mean label of the labelled reviews that name it.
+
+    This tests the idea behind the film cues: that naming a good film goes with a good review.
+    """
     movies = read_movies(spark, source)
     named = cues.with_movies(read_reviews(spark, source, LABELLED_FOLDERS), movies)
     return exploration.mean_label_by_entry(named.select("label", F.inline_outer("movies")), movies, "title")
@@ -67,7 +77,10 @@ def movie_mention_sentiment(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def approx_length_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate quantiles of review length, in characters and in words, for each folder."""
+    """Approximate quantiles of review length, in characters and in words, for each folder.
+
+    A quick check that the classes, and the test reviews, are alike in length.
+    """
     counted = read_corpus(spark, source).withColumns(cues.counted_cues(F.col("text")))
     lengths = counted.unpivot("folder", ["n_chars", "wordcount"], "measure", "value")
     return sketches.quantiles(lengths, ["folder", "measure"], LENGTH_PERCENTS).select(

@@ -20,7 +20,7 @@ from reeltone.sources import twidf_store
 from reeltone.sources.lexicons import read_stop_words, read_symbols_by_category
 from reeltone.sources.outputs import OutputFolder, open_output
 from reeltone.sources.reviews import labelled, read_corpus
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 # For each separate fit: the matrix whose reviews give the word statistics, and the one predicted.
 SEPARATE_FITS = {"final": ("labelled", "test"), "trial": ("fit", "holdout")}
@@ -52,8 +52,9 @@ def twidf_features_joint(
 ) -> DataFrame:
     """TW-IDF weights with word statistics from the labelled and the test reviews together.
 
-    Writes the labelled, test, fit and holdout matrix of every window, with cues and column names.
-    ``export`` may name ``plain`` and ``standardised`` to get each matrix as a separate table too.
+    A word weighs by how many different words stand near it, which unlike its count is not raised by mere
+    repetition. Writes the labelled, test, fit and holdout matrix of every window, with cues and column
+    names. ``export`` may name ``plain`` and ``standardised`` to get each matrix as a separate table too.
     """
     out = open_output(spark, source, output, "twidf_features_joint")
     documents, cues, n_labelled = _prepare(spark, source, F.col("text"))

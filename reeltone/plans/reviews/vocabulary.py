@@ -15,7 +15,7 @@ from reeltone.operators.tfidf import VocabularyLimits, fit_vocabulary
 from reeltone.registry import job
 from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import labelled, read_corpus
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 COMMON_NGRAMS = VocabularyLimits(max_terms=200_000, min_reviews=5, max_share=Fraction("0.85"))
 
@@ -30,7 +30,11 @@ def _with_tokens(corpus: DataFrame) -> DataFrame:
 
 @job
 def word_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Every word with its number, its counts and the IDF that TW-IDF uses. Writes ``vocabulary``."""
+    """Every word with its number, its counts and the IDF that TW-IDF uses.
+
+    That IDF rests on occurrences, not on reviews, so it is negative for the commonest words. Writes
+    ``vocabulary``.
+    """
     out = open_output(spark, source, output, "word_vocabulary")
     corpus = read_corpus(spark, source)
     n_labelled = labelled(corpus).count()
@@ -41,7 +45,11 @@ def word_vocabulary(spark: SparkSession, source: str, output: str | None = None)
 
 @job
 def stem_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Every word with its Porter stem and its number of occurrences. Writes ``stems``."""
+    """Every word with its Porter stem and its number of occurrences.
+
+    It shows which words stemming merges, and leads from a stemmed feature back to real words. Writes
+    ``stems``.
+    """
     out = open_output(spark, source, output, "stem_vocabulary")
     words = read_corpus(spark, source).select(F.explode(T.bare_words(F.lower("text"))).alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
@@ -50,7 +58,10 @@ def stem_vocabulary(spark: SparkSession, source: str, output: str | None = None)
 
 @job
 def ngram_vocabulary(spark: SparkSession, source: str) -> DataFrame:
-    """The 200,000 commonest 1- to 4-grams among those in at least 5 reviews and at most 85% of them."""
+    """The 200,000 commonest 1- to 4-grams among those in at least 5 reviews and at most 85% of them.
+
+    Rarer phrases cannot be learnt from, and commoner ones tell no reviews apart.
+    """
     documents = materialize(_with_tokens(read_corpus(spark, source)).select("tokens"))
     vocabulary = fit_vocabulary(documents, COMMON_NGRAMS)
     return vocabulary.select("term", F.size(F.split("term", " ")).alias("n_tokens"), "cf", "df", "idf")
@@ -58,13 +69,19 @@ def ngram_vocabulary(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def word_graph_edges(spark: SparkSession, source: str) -> DataFrame:
-    """The links of each review's graph of words, each with the smallest window, 2 to 5, that makes it."""
+    """The links of each review's graph of words, each with the smallest window, 2 to 5, that makes it.
+
+    One table thus holds the graphs of all windows.
+    """
     return word_graph.edges(_with_words(read_corpus(spark, source)))
 
 
 @job
 def word_centrality(spark: SparkSession, source: str, window: int = 4) -> DataFrame:
-    """How central each word is in its review's graph of words: its ``degree`` and its share of the other words."""
+    """How central each word is in its review's graph of words: its ``degree`` and its share of the other words.
+
+    This is the part of a TW-IDF weight that needs no statistics of the corpus.
+    """
     nodes = word_graph.degrees(_with_words(read_corpus(spark, source)).select("review_id", "words"), (window,))
     degree, centrality = F.col(f"degree_{window}"), word_graph.centrality(window)
     return nodes.select("review_id", "term", degree.alias("degree"), centrality.alias("centrality"))
@@ -87,5 +104,8 @@ def approx_ngram_counts(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def approx_frequent_ngrams(spark: SparkSession, source: str) -> DataFrame:
-    """The n-grams that make up more than one in 5,000 of their length, with estimated counts."""
+    """The n-grams that make up more than one in 5,000 of their length, with estimated counts.
+
+    A preview of ``ngram_vocabulary`` that takes one scan and shuffles next to nothing.
+    """
     return sketches.frequent_ngrams(_with_tokens(read_corpus(spark, source)))

@@ -48,7 +48,8 @@ def complete(inputs: DataFrame) -> DataFrame:
 def load_label_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each raw label line as a label and a status.
 
-    Writes the valid ones to the delimited file ``labels`` and the others to ``rejected_lines``.
+    A bad line is set aside rather than stopping the job or passing for a class. Writes the valid ones to
+    the delimited file ``labels`` and the others to ``rejected_lines``.
     """
     out = open_output(spark, source, output, "load_label_lines")
     parsed = line_files.parse_label_lines(read_table(spark, source, "label_lines"))
@@ -63,7 +64,11 @@ def load_label_lines(spark: SparkSession, source: str, output: str | None = None
 
 @job
 def write_submissions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """The two stacked models' current predictions as numbered lines. Writes a text file per model."""
+    """The two stacked models' current predictions as numbered lines.
+
+    A line has no document id, so its number is its document's place among the model's documents. Writes a
+    text file per model.
+    """
     out = open_output(spark, source, output, "write_submissions")
     current = _predictions(spark, source).where(F.col("model").isin(*STACKED_MODELS))
     lines = line_files.submission_lines(current.select("model", "doc_id", "prediction"), "doc_id", ("model",))
@@ -77,14 +82,20 @@ def write_submissions(spark: SparkSession, source: str, output: str | None = Non
 
 @job
 def model_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each model's share of positive predictions and its accuracy, with the best model marked."""
+    """Each model's share of positive predictions and its accuracy, with the best model marked.
+
+    A positive rate far from the others' reveals a faulty model even without labels.
+    """
     judged = _predictions(spark, source).join(line_files.read_labels(spark, source), "doc_id", "left")
     return mark_best(evaluation.accuracy_by(judged, "model"), "accuracy", "model")
 
 
 @job
 def model_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """How often each pair of models predicts the same class, which needs no labels."""
+    """How often each pair of models predicts the same class, which needs no labels.
+
+    Two models that nearly always agree add little to each other.
+    """
     return evaluation.agreement(_predictions(spark, source), "doc_id")
 
 
@@ -97,25 +108,37 @@ def error_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def first_disagreements(spark: SparkSession, source: str) -> DataFrame:
-    """The first 100 documents that the logistic stack calls negative and the forest stack positive."""
+    """The first 100 documents that the logistic stack calls negative and the forest stack positive.
+
+    They are for reading by hand; ``total`` says how many there are.
+    """
     return evaluation.disagreements(_predictions(spark, source), "doc_id", *STACKED_MODELS)
 
 
 @job
 def hard_vote(spark: SparkSession, source: str) -> DataFrame:
-    """The weighted majority of four TF-IDF models' current predictions."""
+    """The weighted majority of four TF-IDF models' current predictions.
+
+    The Bayes model has weight 0, so it never decides. A tie gives class 0.
+    """
     return ensembles.majority(_predictions(spark, source), "doc_id", HARD_VOTERS)
 
 
 @job
 def soft_vote(spark: SparkSession, source: str) -> DataFrame:
-    """The mean of two TF-IDF models' current probabilities, and the class that it favours."""
+    """The mean of two TF-IDF models' current probabilities, and the class that it favours.
+
+    Unlike a majority, it lets the more confident model prevail.
+    """
     return ensembles.mean_probability(_probabilities(spark, source), "doc_id", SOFT_VOTERS)
 
 
 @job
 def blend_weight_sweep(spark: SparkSession, source: str) -> DataFrame:
-    """The accuracy of blending ``lr_tf`` with ``sgd_tf`` when the first counts 0, 0.1, ..., 10 times."""
+    """The accuracy of blending ``lr_tf`` with ``sgd_tf`` when the first counts 0, 0.1, ..., 10 times.
+
+    The best row gives the weight to use, and the others show how much it matters.
+    """
     both = pivot_outputs(_probabilities(spark, source), "doc_id", ["lr_tf_p0", "sgd_tf_p0"]).dropna()
     labelled = both.join(line_files.read_labels(spark, source), "doc_id")
     return ensembles.sweep_blend(labelled, 1 - F.col("lr_tf_p0"), 1 - F.col("sgd_tf_p0"))
@@ -125,7 +148,8 @@ def blend_weight_sweep(spark: SparkSession, source: str) -> DataFrame:
 def stack_input_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """A second layer's inputs per document: 16 logged model outputs and 27 cues.
 
-    Writes ``stack``, and lists in ``incomplete_documents`` those left out and what they lack.
+    Second layers can then be tried without training the first again. Writes ``stack``, and lists in
+    ``incomplete_documents`` those left out and what they lack.
     """
     out = open_output(spark, source, output, "stack_input_table")
     inputs = stack_inputs(spark, source)

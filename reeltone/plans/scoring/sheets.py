@@ -10,7 +10,10 @@ from reeltone.sources.score_sheets import read_sheets, sheet_cells
 
 @job
 def unpivot_score_sheets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """One row per sheet, model and stage. Cells that hold something else go to ``rejected_cells``."""
+    """One row per sheet, model and stage. Cells that hold something else go to ``rejected_cells``.
+
+    Accuracies that were noted by hand can then be queried like any other table.
+    """
     out = open_output(spark, source, output, "unpivot_score_sheets")
     cells = sheet_cells(read_sheets(spark, source))
     out.table("rejected_cells", cells.where(F.col("accuracy").isNull() & (F.col("cell") != "")).drop("accuracy"))
@@ -19,7 +22,10 @@ def unpivot_score_sheets(spark: SparkSession, source: str, output: str | None =
 
 @job
 def best_stage_per_model(spark: SparkSession, source: str) -> DataFrame:
-    """The earliest stage at which each model of each sheet reached its highest accuracy."""
+    """The earliest stage at which each model of each sheet reached its highest accuracy.
+
+    More preparation is not always better, and this shows where to stop.
+    """
     scored = sheet_cells(read_sheets(spark, source)).where(F.col("accuracy").isNotNull() & (F.col("model") != ""))
     best = F.max_by(F.struct("stage_no", "stage"), F.struct("accuracy", -F.col("stage_no")))
     return (

@@ -20,7 +20,7 @@ from reeltone.plans.training.reports import accuracy_report
 from reeltone.registry import job
 from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import labelled
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 # The two models whose probabilities are blended or averaged.
 PROBABILISTIC: dict[str, Learner] = {
@@ -48,7 +48,8 @@ def _one_row_each(predictions: DataFrame, **wanted: tuple[str, str]) -> DataFram
 def voting_ensemble(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Four classifiers on the best TF-IDF columns, their weighted majority, and the mean probability of two.
 
-    Writes ``votes`` and the fit and holdout ``accuracy`` of each model and of both votes.
+    Models that err on different rows can do better together, without any further training. Writes ``votes``
+    and the fit and holdout ``accuracy`` of each model and of both votes.
     """
     out = open_output(spark, source, output, "voting_ensemble")
     features = inputs.best_tf(inputs.fit_examples(spark, source, "tf"))

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from reeltone.sources import storage
+from reeltone import storage
 
 T = TypeVar("T")
 R = TypeVar("R")

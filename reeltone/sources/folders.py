@@ -13,10 +13,10 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone import storage
 from reeltone.frames import small_frame
 from reeltone.operators.ordering import number_rows
 from reeltone.session import ship_package
-from reeltone.sources import storage
 
 _FILES_PER_TASK = 20_000
 _ENTRY = "path string, is_file boolean, modified_micros bigint"

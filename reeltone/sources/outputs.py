@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone import storage
 from reeltone.session import map_concurrently
-from reeltone.sources import storage
 
 _OWNER_PREFIX = "_job-"
 _LOGGED_ROWS = 200

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone import storage
 from reeltone.frames import columns_except
-from reeltone.sources import storage
 from reeltone.sources.folders import read_text_files
 from reeltone.sources.tables import has_table, read_table, spread, table_path
 

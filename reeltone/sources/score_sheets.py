@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.sources import storage
+from reeltone import storage
 from reeltone.sources.folders import read_text_files
 from reeltone.sources.tables import has_table, read_table
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltone import storage
 from reeltone.schema import TABLES
-from reeltone.sources import storage
 
 
 def table_path(source: str, name: str) -> str:

@@ -17,7 +17,7 @@ from reeltone.operators.word_graph import WINDOWS, degrees, twidf_weight
 from reeltone.schema import GRAPH_CUES
 from reeltone.session import concurrently
 from reeltone.sources.outputs import OutputFolder
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 
 WEIGHTS = tuple(f"weight_{window}" for window in WINDOWS)
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltone import storage
 from reeltone.schema import TABLES
-from reeltone.sources import storage
 from reeltone.sources.tables import require_table
 
 FILES_PER_BATCH = 1_000

@@ -20,8 +20,8 @@ from reeltone.sources.lexicons import read_stop_words
 from reeltone.sources.merge_table import MergeTable
 from reeltone.sources.outputs import OutputFolder
 from reeltone.sources.reviews import LABELLED_FOLDERS, TEST_FOLDER, as_reviews, read_reviews
-from reeltone.sources.storage import scratch_path
 from reeltone.sources.tables import spread, table_path
+from reeltone.storage import scratch_path
 from reeltone.streaming.files import FILES_PER_BATCH, catch_up, for_each_batch, read_arrivals
 
 STREAM_WINDOW = 4

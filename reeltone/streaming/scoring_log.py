@@ -12,7 +12,7 @@ from reeltone.schema import TABLES
 from reeltone.session import concurrently
 from reeltone.sources.line_files import read_labels
 from reeltone.sources.merge_table import MergeTable
-from reeltone.sources.storage import scratch_path
+from reeltone.storage import scratch_path
 from reeltone.streaming.files import FILES_PER_BATCH, for_each_batch, read_arrivals
 
 _SCORING_KEY = ["doc_id", "model", "scored_at"]

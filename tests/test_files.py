@@ -7,14 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reeltone import cli
+from reeltone import cli, storage
 from reeltone.operators.matrix import expand_rows
 from reeltone.plans.matrices import layout, selection
 from reeltone.plans.reviews import baseline, corpus, model_tables, tfidf, twidf
 from reeltone.plans.scoring import log, sheets
 from reeltone.registry import all_jobs
 from reeltone.schema import CUES, GRAPH_CUES
-from reeltone.sources import line_files, storage, twidf_store
+from reeltone.sources import line_files, twidf_store
 from reeltone.sources.outputs import OutputFolder, open_output
 from tests.support import odd_rows, plain_text
 from tests.support.plain_jobs import PlainJobs

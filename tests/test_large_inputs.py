@@ -16,7 +16,7 @@ from reeltone.plans.reviews.baseline import baseline_bayes_classify
 from reeltone.plans.reviews.cues import emoticon_counts, movie_flags
 from reeltone.plans.scoring.log import soft_vote
 from reeltone.registry import equivalent_sql
-from reeltone.sources.storage import materialize
+from reeltone.storage import materialize
 from reeltone.streaming.reviews import stream_twidf_features
 from tests.support.plain_jobs import PlainJobs, Vectoriser
 from tests.support.tables import assert_same_rows, run_sql
