@@ -27,6 +27,7 @@ from reeltone.storage import share_with_tasks
 MAX_LEAVES = 2**22
 
 _MERGE_AFTER_BINS = 2**22
+_SLICES_PER_SHARD = 8
 # The distribution function of how often a bootstrap sample holds a row: Poisson with mean 1.
 _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
@@ -168,10 +169,11 @@ class Forest:
     def _scatter(self, blocks: Iterable[BinnedBlock], frontier: _Frontier) -> Iterator[tuple[int, _Histogram]]:
         histogram = _Histogram.merge(self._count(block, frontier) for block in blocks)
         nodes, draws = np.divmod(binned.split_keys(histogram.keys)[0], len(frontier.columns))
-        # A node that holds a large share of the rows, as a root does, has its columns spread over all shards.
+        # A node's columns are spread over as many shards as its share of the rows calls for, so no root is a hot key.
         sizes = frontier.open_counts.sum(axis=1)
-        is_large = sizes * (4 * frontier.n_shards) > sizes.sum()
-        shards = ((nodes + draws * is_large[nodes]) % frontier.n_shards).astype(np.min_scalar_type(frontier.n_shards))
+        spreads = np.ceil(sizes * (_SLICES_PER_SHARD * frontier.n_shards / sizes.sum())).astype(np.int64)
+        slices = np.cumsum(spreads)[nodes] - draws % spreads[nodes]
+        shards = (slices % frontier.n_shards).astype(np.min_scalar_type(frontier.n_shards))
         order = np.argsort(shards, kind="stable")
         counts = histogram.counts.astype(np.min_scalar_type(histogram.counts.max(initial=0)))
         for bins in np.split(order, run_starts(shards[order]))[1:]:

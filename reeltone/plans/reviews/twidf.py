@@ -15,7 +15,7 @@ from reeltone.operators.cues import graph_cues
 from reeltone.operators.splits import with_split_name
 from reeltone.operators.word_graph import word_statistics
 from reeltone.registry import job
-from reeltone.session import concurrently, map_concurrently
+from reeltone.session import map_concurrently
 from reeltone.sources import twidf_store
 from reeltone.sources.lexicons import read_stop_words, read_symbols_by_category
 from reeltone.sources.outputs import OutputFolder, open_output
@@ -26,19 +26,13 @@ from reeltone.storage import materialize
 SEPARATE_FITS = {"final": ("labelled", "test"), "trial": ("fit", "holdout")}
 
 
-def _prepare(spark: SparkSession, source: str, text: Column) -> tuple[DataFrame, DataFrame, int]:
-    """The corpus's words and its cues, both stored, and its number of labelled reviews."""
-    corpus = with_split_name(read_corpus(spark, source))
-    words = graph_words(text, read_stop_words(spark, source))
-    texts = corpus.select("review_id", "split_name", "label", "text")
+def _prepare(spark: SparkSession, source: str, text: Column) -> DataFrame:
+    """Every review's split, label, cues and the ``words`` of ``text``, stored."""
+    words = graph_words(text, read_stop_words(spark, source)).alias("words")
     # Cells are written split by split, and sorting the reviews now is cheaper than sorting their cells then.
-    in_order = texts.sortWithinPartitions("split_name")
-    return concurrently(
-        spark,
-        lambda: materialize(in_order.select("review_id", "split_name", words.alias("words"))),
-        lambda: materialize(graph_cues(texts, read_symbols_by_category(spark, source))),
-        labelled(corpus).count,
-    )
+    corpus = with_split_name(read_corpus(spark, source)).sortWithinPartitions("split_name")
+    texts = corpus.select("review_id", "split_name", "label", words, "text")
+    return materialize(graph_cues(texts, read_symbols_by_category(spark, source)))
 
 
 def _export(out: OutputFolder, parts: tuple[str, ...], kinds: Sequence[str]) -> None:
@@ -57,8 +51,8 @@ def twidf_features_joint(
     names. ``export`` may name ``plain`` and ``standardised`` to get each matrix as a separate table too.
     """
     out = open_output(spark, source, output, "twidf_features_joint")
-    documents, cues, n_labelled = _prepare(spark, source, F.col("text"))
-    weights = twidf_store.write_matrices(out, documents, word_statistics(documents, n_labelled), cues)
+    documents = _prepare(spark, source, F.col("text"))
+    weights = twidf_store.write_matrices(out, documents, word_statistics(documents, labelled(documents).count()))
     _export(out, tuple(twidf_store.PARTS), export)
     return weights
 
@@ -74,13 +68,14 @@ def twidf_features_separate(
     window to a subfolder of its name. ``export`` is as in ``twidf_features_joint``.
     """
     out = open_output(spark, source, output, "twidf_features_separate")
-    documents, cues, n_labelled = _prepare(spark, source, without_line_breaks(F.col("text")))
+    documents = _prepare(spark, source, without_line_breaks(F.col("text")))
+    n_labelled = labelled(documents).count()
 
     def run_fit(name: str) -> DataFrame:
         is_seen, is_predicted = (F.col("split_name").isin(*twidf_store.PARTS[part]) for part in SEPARATE_FITS[name])
         folder, is_weighed = OutputFolder(spark, out.path(name)), is_seen | is_predicted
         statistics = word_statistics(documents.where(is_seen), n_labelled)
-        weights = twidf_store.write_matrices(folder, documents.where(is_weighed), statistics, cues.where(is_weighed))
+        weights = twidf_store.write_matrices(folder, documents.where(is_weighed), statistics)
         _export(folder, SEPARATE_FITS[name], export)
         return weights.select(F.lit(name).alias("fit_name"), "*")
 

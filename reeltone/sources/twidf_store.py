@@ -27,10 +27,10 @@ PARTS = {"labelled": ("fit", "holdout"), "test": ("test",), "fit": ("fit",), "ho
 _CELLS = f"review_id bigint, col_id bigint, {', '.join(f'{name} double' for name in WEIGHTS)}, split_name string"
 
 
-def write_matrices(out: OutputFolder, documents: DataFrame, statistics: DataFrame, cues: DataFrame) -> DataFrame:
-    """Write ``columns``, ``cells`` and ``rows`` for the documents' ``words``; return the word cells.
+def write_matrices(out: OutputFolder, documents: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Write ``columns``, ``cells`` and ``rows`` for the documents' ``words`` and cues; return the word cells.
 
-    ``statistics`` says which words get a column and gives their IDF. ``cues`` has one row per document.
+    ``statistics`` says which words get a column and gives their IDF.
     """
     spark = out.spark
     statistics = materialize(statistics.dropna(subset="idf"))
@@ -40,16 +40,17 @@ def write_matrices(out: OutputFolder, documents: DataFrame, statistics: DataFram
     columns = out.table("columns", words.unionByName(cue_columns, allowMissingColumns=True))
 
     known = columns.where(F.col("col_id") < n_words).withColumnRenamed("feature", "term")
-    word_cells = look_up(degrees(documents), known, ["term"], ["col_id", "idf"], uses="cf").select(
+    nodes = degrees(documents.select("review_id", "split_name", "words"))
+    word_cells = look_up(nodes, known, ["term"], ["col_id", "idf"], uses="cf").select(
         "review_id", "split_name", "term", "col_id", *(twidf_weight(w).alias(name) for w, name in zip(WINDOWS, WEIGHTS))
     )
-    cue_cells = dense_cells(cues, GRAPH_CUES, ["review_id", "split_name"]).select(
+    cue_cells = dense_cells(documents, GRAPH_CUES, ["review_id", "split_name"]).select(
         "review_id", "split_name", (F.col("col_id") + n_words).alias("col_id"), *map(F.col("weight").alias, WEIGHTS)
     )
     cells, _ = concurrently(
         spark,
         lambda: out.table("cells", word_cells.unionByName(cue_cells, allowMissingColumns=True), ["split_name"]),
-        lambda: out.table("rows", cues.select("review_id", "split_name", "label")),
+        lambda: out.table("rows", documents.select("review_id", "split_name", "label")),
     )
     return cells.where(F.col("col_id") < n_words).select("review_id", "term", *WEIGHTS)
 

@@ -1,6 +1,7 @@
 """What the jobs read from folders and write to their output, and how they treat what is already there."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -121,6 +122,13 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_gets_no_machine_local_scratch_space():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_path(cluster, "table")
+
+
 def test_labels_read_back_and_bad_lines_are_set_aside(spark, odd_source, output):
     parsed = log.load_label_lines(spark, odd_source, output)
     assert_same_rows(line_files.read_label_file(spark, f"{output}/labels"), parsed.dropna().drop("status"))
