@@ -185,7 +185,7 @@ def test_whole_chain_resumes_after_its_first_layer(spark, tmp_path, output, monk
         end_to_end.reviews_to_submission(spark, source, output)
 
     monkeypatch.setattr(AdaBoost, "fit", stop)
-    monkeypatch.setattr(end_to_end, "tfidf_rows", stop)
+    monkeypatch.setattr(end_to_end, "read_rows", stop)
     result = end_to_end.reviews_to_submission(spark, source, output).toPandas().set_index("review_id").sort_index()
     assert list(result.index) == sorted(review.review_id for review in PlainJobs(source).unlabelled)
     assert read_lines(f"{output}/submission") == list(result.line) == submission_of(result.prediction)
