@@ -1,17 +1,22 @@
-"""Joining very many rows to per-term or per-column statistics."""
+"""Joining very many rows to a table of keys, some of which may hold a large share of those rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.frames import as_tuples, collect_at_most, small_frame
 from reeltone.operators.ordering import top_rows
+from reeltone.session import shuffle_partitions
 from reeltone.storage import is_smaller_than, materialize
 
 # The largest stored table, in Parquet bytes, that is copied to every executor.
 BROADCAST_BYTES = 32 * 2**20
 # How many of a larger table's busiest keys are copied instead.
 HOT_KEYS = 200_000
+# How many keys a salted join splits at most, and the fewest rows that are worth a part of their own.
+SALTED_KEYS = 20_000
+ROWS_PER_SALT = 100
 
 
 def look_up(
@@ -21,7 +26,8 @@ def look_up(
 
     A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one only the busiest keys are, and
     the other facts meet theirs in a shuffle. Words follow Zipf's law, so that shuffle is small, and
-    none of its keys has more than one ``HOT_KEYS``-th of all uses.
+    none of its keys has more than one ``HOT_KEYS``-th of all uses. If even the busiest keys are too
+    large to broadcast, they are salted.
     """
     keys = list(keys)
     lookup = stored.select(*keys, *values)
@@ -29,6 +35,41 @@ def look_up(
         return facts.join(F.broadcast(lookup), keys)
     hot = materialize(top_rows(stored, HOT_KEYS, uses, keys).select(*keys, *values))
     if not is_smaller_than(hot, BROADCAST_BYTES):
-        return facts.join(lookup, keys)  # Enormous keys: adaptive execution splits skewed partitions.
+        return join_salted(facts, lookup, keys, stored.select(*keys, F.col(uses).alias("count")))
     cold_facts = facts.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
     return facts.join(F.broadcast(hot), keys).unionByName(cold_facts.join(lookup, keys))
+
+
+def join_salted(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left shuffle join in which the facts of a busy key are dealt to several tasks.
+
+    ``counts`` has each key's number of facts as ``count``; without it, the facts are counted first.
+    Only the hashes of the ``SALTED_KEYS`` busiest keys are broadcast, and no other key can hold more
+    than that fraction of the facts. The rows of ``other`` are repeated for each part of their key.
+    """
+    keys, spark = list(keys), facts.sparkSession
+    key_hash = F.xxhash64(*keys)
+    busiest = (
+        (facts.groupBy(*keys).count() if counts is None else counts)
+        .where(F.col("count") > ROWS_PER_SALT)
+        .select(key_hash, "count")
+        .orderBy(F.desc("count"))
+        .limit(SALTED_KEYS)
+    )
+    most_parts = 4 * shuffle_partitions(spark)
+    n_parts = {
+        key: min(int(count) // ROWS_PER_SALT + 1, most_parts)
+        for key, count in as_tuples(collect_at_most(busiest, SALTED_KEYS, "busy keys"))
+    }
+    if not n_parts:
+        return facts.join(other, keys, how)
+    parts = F.broadcast(small_frame(spark, n_parts.items(), "_key_hash bigint, _n_parts int"))
+
+    def with_parts(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_key_hash", key_hash).join(parts, "_key_hash", "left").fillna({"_n_parts": 1})
+
+    dealt = with_parts(facts).select(*facts.columns, F.pmod(F.hash(*facts.columns), "_n_parts").alias("_salt"))
+    repeated = with_parts(other).select(*other.columns, F.expr("explode(sequence(0, _n_parts - 1)) AS _salt"))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -35,6 +35,11 @@ def start_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @storage.once_per_application
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, also on executors that join later."""
