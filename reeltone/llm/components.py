@@ -5,6 +5,7 @@ other edges along (Liu and Tarjan, 2019). Edges never multiply, and paths about
 round, every task contracts the edges that it happens to hold, which settles most small components.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest nodes themselves are left out. Every round is stored, so a lost executor costs little.
     """
-    edges = edges.toDF("node", "parent")
+    edges, contract = edges.toDF("node", "parent"), functools.partial(_contract_batches, EDGES_AT_ONCE)
     while True:
-        edges = materialize(map_batches(edges.distinct(), _contract_batches, "node bigint, parent bigint"))
+        edges = materialize(map_batches(edges.distinct(), contract, "node bigint, parent bigint"))
         unsettled = SideTable.of(_unsettled_nodes(edges))
         if not unsettled.n_rows:
             return edges.toDF("node", "component")
@@ -34,15 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes with several parents or with both a parent and a child, with their ``least`` parent and ``degree``."""
+    """The nodes that have a parent and any further edge, with their ``least`` parent and their ``degree``."""
     ends = edges.selectExpr("stack(2, node, parent, parent, null) AS (key, parent)")
-    nodes = ends.groupBy("key").agg(
-        F.min("parent").alias("least"),
-        F.count("*").alias("degree"),
-        ((F.min("parent") < F.max("parent")) | F.count("parent").between(1, F.count("*") - 1)).alias("is_unsettled"),
-        (F.count("parent") > 1).alias("is_repeated"),
-    )
-    return nodes.where("is_unsettled OR is_repeated").select("key", "least", "degree")
+    nodes = ends.groupBy("key").agg(F.min("parent").alias("least"), F.count("*").alias("degree"))
+    return nodes.where("least IS NOT NULL AND degree > 1")
 
 
 def _hook_and_shortcut(edges: DataFrame, unsettled: SideTable) -> DataFrame:
@@ -54,12 +50,12 @@ def _hook_and_shortcut(edges: DataFrame, unsettled: SideTable) -> DataFrame:
     return with_least_parent_of("parent", hooked).select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _contract_batches(batches: Batches) -> Iterator[dict]:
+def _contract_batches(n_at_once: int, batches: Batches) -> Iterator[dict]:
     held, n_held = [], 0
     for batch in batches:
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         n_held += len(batch)
-        if n_held >= EDGES_AT_ONCE:
+        if n_held >= n_at_once:
             yield _contract(np.hstack(held))
             held, n_held = [], 0
     if held:
