@@ -110,7 +110,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
             counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
             for window in own:
                 new_turns = parse_turns(window["text"])[window["n_repeated"] :]
-                targets = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
+                spans = (slice(span["start"], span["end"]) for span in window["loss_spans"])
+                targets = "".join(unescape(window["text"][span]) for span in spans)
                 turns.update("".join(f"{role}\n{content}\n" for role, content in new_turns).encode())
                 loss.update(targets.encode())
                 for name, amount in zip(counts, (len(new_turns), len(targets), len(window["text"]), 1)):

@@ -40,7 +40,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     that share an id are one document, with the greatest of their texts. Rows without an id and other
     columns are ignored.
     """
-    sketches, duplicates = _find_duplicates(one_per_id(documents.select("doc_id", "text"), "doc_id", "text"), similarity)
+    texts = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
+    sketches, duplicates = _find_duplicates(texts, similarity)
     return duplicates.join_to(sketches.select("doc_id", "n_shingles"), ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
@@ -67,7 +68,7 @@ def _find_duplicates(texts: DataFrame, similarity: Similarity) -> tuple[DataFram
     members = materialize(_in_shared_buckets(copies.join_to(sketches, ["doc_id"], "left_anti"), similarity))
     candidates = SideTable.of(members.select("doc_id").distinct()).join_to(texts, ["doc_id"], "left_semi")
     sets = materialize(
-        map_chunks(candidates, "text", describe, "doc_id bigint, shingles binary, registers binary, bands array<bigint>")
+        map_chunks(candidates, "text", describe, "doc_id bigint, shingles binary, registers binary, bands array<long>")
     )
     connected = connected_components(links_in_cells(_cells_of_pivots(members), sets, similarity))
     more_links = links_in_cells(_cells_of_unsettled_buckets(members, _by_document(connected)), sets, similarity)

@@ -100,7 +100,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, settings: Hnsw =
     def for_each(frame: DataFrame, name: str, count: int):
         repeated = frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         task = (F.col("block").cast("bigint") * n_shards + F.col("shard")) % shuffle_partitions(frame.sparkSession)
-        return _evenly(repeated.withColumn("task", task.cast("int")), "task").groupBy("task", "shard", "block", "n_dimensions")
+        dealt = _evenly(repeated.withColumn("task", task.cast("int")), "task")
+        return dealt.groupBy("task", "shard", "block", "n_dimensions")
 
     blocks = rows.withColumn("block", _part_of_id(n_blocks))
     meetings = for_each(index, "block", n_blocks).cogroup(for_each(blocks, "shard", n_shards))
@@ -141,7 +142,8 @@ def _evenly(frame: DataFrame, number: str) -> DataFrame:
 def _in_order(rows: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the matrix of vectors, sorted so that the order in which rows arrive does not matter."""
     ordered = rows.take(np.argsort(keys))
-    return ordered["vec_id"].to_numpy(), ordered["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    components = ordered["embedding"].combine_chunks().flatten().to_numpy()
+    return ordered["vec_id"].to_numpy(), components.reshape(len(rows), -1)
 
 
 def _for_navigation(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:

@@ -55,14 +55,22 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Publicly documented shapes of credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    ),
     Rule("web_token", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})", 1),
     Rule("service_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,})"),
     Rule("bearer", r"(?i)\bauthorization:\x20*bearer\x20+([\w.~+/=-]{16,})", 1),
@@ -177,7 +185,9 @@ def _current_findings(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     kinds = F.lit([rule.kind for rule in rules])
     in_order = F.transform(
         F.sort_array(F.collect_set(F.struct("start", "place", "end"))),
-        lambda span: F.struct(F.get(kinds, span.place - 1).alias("kind"), span.start.alias("start"), span.end.alias("end")),
+        lambda span: F.struct(
+            F.get(kinds, span.place - 1).alias("kind"), span.start.alias("start"), span.end.alias("end")
+        ),
     )
     spans = entries.select("blob", F.inline("findings")).withColumn("place", place).where("place > 0")
     return spans.groupBy("blob").agg(in_order.alias("findings"))

@@ -112,7 +112,8 @@ def _without_loners(cells: DataFrame, crowded: SideTable, sets: DataFrame, simil
         holders = owners(bounds)
         return {"shingle": shingles} | {name: rows[name].take(holders) for name in ("cell", "doc_id")}
 
-    members = _with_sets(crowded.join_to(cells, ["cell"], uses="n_members"), sets.select("doc_id", "shingles"), ["cell"])
+    in_crowds = crowded.join_to(cells, ["cell"], uses="n_members")
+    members = _with_sets(in_crowds, sets.select("doc_id", "shingles"), ["cell"])
     n_unshared = (
         map_chunks(members, "shingles", list_shingles, "cell bigint, shingle bigint, doc_id bigint")
         .groupBy("cell", "shingle")
@@ -169,7 +170,8 @@ class _Members:
         others = others[(self._bands[others] == self._bands[row]).any(axis=1)]
         if not len(others):
             return others
-        estimates, n_buckets = estimate_jaccard(self._registers[row], size, self._registers[others], self._sizes[others])
+        registers = self._registers
+        estimates, n_buckets = estimate_jaccard(registers[row], size, registers[others], self._sizes[others])
         margins = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / n_buckets) + 1 / n_buckets
         is_plausible = estimates >= threshold - margins
         return others[is_plausible][np.argsort(-estimates[is_plausible], kind="stable")]

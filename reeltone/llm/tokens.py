@@ -131,7 +131,7 @@ _KINDS = bytes(map(_kind_of, range(256)))
 
 
 def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Byte offsets where a word surely ends: the texts' bounds, blanks after visible characters, signs after letters."""
+    """Byte offsets where a word surely ends: at ``bounds``, blanks after visible characters and signs after letters."""
     kinds = np.frombuffer(content.tobytes().translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(content) + 1, bool)

@@ -105,7 +105,10 @@ def _expressions(pages: DataFrame, shapes: list[tuple[int, int, bool]]) -> DataF
     def can_end_at(length: Column) -> Column:
         return (length <= F.length(path)) & (length.isin(free_lengths) | (F.substr(path, length, F.lit(1)) == "/"))
 
-    suffixes = F.array_distinct(F.transform(depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth)))
+    def last_labels(depth: Column) -> Column:
+        return F.call_function("substring_index", host, F.lit("."), -depth)
+
+    suffixes = F.array_distinct(F.transform(depths, last_labels))
     prefixes = F.transform(F.filter(lengths, can_end_at), lambda length: F.left(path, length))
     url = F.coalesce("url", F.lit(""))
     return (

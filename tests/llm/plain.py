@@ -109,7 +109,8 @@ def near_duplicate_rows(texts: dict[int, str | None], n: int, percent: int = 80)
         (first, second)
         for first, a in sets.items()
         for second, b in sets.items()
-        if a and percent * len(b) <= 100 * len(a) <= 100 * len(b) and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
+        if 0 < percent * len(b) <= 100 * len(a) <= 100 * len(b)
+        and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     ]
     component = components(sets, edges)
     return [(doc_id, len(sets[doc_id]), component[doc_id], component[doc_id] == doc_id) for doc_id in sets]

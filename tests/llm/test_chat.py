@@ -41,7 +41,8 @@ def conversations_of(rows):
 def digests(rows):
     for key, turns in conversations_of(rows).items():
         said = "".join(text for role, text in turns if role == "assistant")
-        yield key, len(turns), plain.sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(said), plain.sha256(said)
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        yield key, len(turns), plain.sha256(transcript), len(said), plain.sha256(said)
 
 
 def decoded(ids, tokenizer):
@@ -61,7 +62,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string():
 @pytest.mark.parametrize("segment_turns", [1024, 25])
 def test_windows_of_odd_and_long_conversations(spark, tokenizer, segment_turns):
     budget = Budget(max_tokens=120, history_turns=2, history_tokens=70, segment_turns=segment_turns)
-    rows = ODD_TURNS + long_conversation(5, 301) + long_conversation(6, 50, system=False) + long_conversation(None, 30)[1:]
+    rows = ODD_TURNS + long_conversation(5, 301) + long_conversation(6, 50, system=False)
+    rows += long_conversation(None, 30)[1:]
     windows = format_conversations(table(spark, rows[::-1], TURNS), tokenizer, budget)
     assert_same_rows(audit_windows(windows).drop("formatted_chars", "n_windows"), digests(rows))
 

@@ -31,7 +31,7 @@ CASES = {
         [PROSE],
     ),
     "article with tables, adverts and links": (
-        f'<body class="sidebar"><div class="has-sidebar"><article><header><h1 id="ads">Ads</h1></header><p class="ad">Buy'
+        '<body class="sidebar"><div class="has-sidebar"><article><header><h1 id="ads">Ads</h1></header><p class=ad>Buy'
         f'<p>{PROSE}<span class="share">Share</span><table><tr><td>{KEYWORDS}<td>2<tr><td>3</table>'
         f"<p>{LINKS}<p>or<p>{LINKS}</article><div>{PROSE}</div></div>",
         ["Ads", PROSE, KEYWORDS, "2", "3"],
@@ -57,14 +57,17 @@ def test_main_text(case):
     assert main_text(page, BlockRules(), STOP_WORDS) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("fragment", ["<div>", "<b>", "</i>", "<!--", "<script>", '<a href="', "<p x=' ", "<", "&#", "<li><ul>"])
+@pytest.mark.parametrize(
+    "fragment", ["<div>", "<b>", "</i>", "<!--", "<script>", '<a href="', "<p x=' ", "<", "&#", "<li><ul>"]
+)
 def test_broken_markup_is_read_in_linear_time(fragment):
     assert main_text(f"<main>{PROSE}</main>{fragment * 100_000}", BlockRules(), STOP_WORDS) == PROSE
 
 
 def test_odd_rows(spark, capsys):
     long_page = (3, "u", f"<p>{PROSE}" * 5000)
-    result = extract_main_text(table(spark, [(1, None, None), (2, "u", ""), long_page, long_page, (None, "u", PROSE)], PAGES))
+    rows = [(1, None, None), (2, "u", ""), long_page, long_page, (None, "u", PROSE)]
+    result = extract_main_text(table(spark, rows, PAGES))
     long_text = (3, "u", "\n\n".join([PROSE] * 5000))
     assert_same_rows(result, [(1, None, ""), (2, "u", ""), long_text, long_text, (None, "u", PROSE)])
     assert "Exchange" not in plan_of(result, capsys)

@@ -74,4 +74,5 @@ def test_the_job_packs_all_documents_with_little_padding(spark, sample_source, s
 
 
 def test_empty_table(spark, tokenizer):
-    assert pack_pieces(table(spark, []), tokenizer).collect() == pack_sequences(table(spark, []), tokenizer).collect() == []
+    nothing = table(spark, [])
+    assert pack_pieces(nothing, tokenizer).collect() == pack_sequences(nothing, tokenizer).collect() == []

@@ -14,7 +14,8 @@ def unpacked(sequences):
     pieces = []
     for row in sequences.toArrow().to_pylist():
         ids = iter(row["input_ids"])
-        pieces += [(start, key, [next(ids) for _ in range(n)]) for key, start, n in zip(row["doc_ids"], row["starts"], row["lengths"])]
+        for key, start, length in zip(row["doc_ids"], row["starts"], row["lengths"]):
+            pieces.append((start, key, [next(ids) for _ in range(length)]))
     documents = {}
     for _, key, ids in sorted(pieces, key=lambda piece: piece[0]):
         documents.setdefault(key, []).extend(ids)
@@ -35,7 +36,8 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, sample_source, outp
     had_secrets = both.text_x.map(plain.base_secrets).map(bool)
     assert had_secrets.any() and ((both.text_x != both.text_y) == had_secrets).all()
     assert not any(map(plain.base_secrets, safe.text)) and (safe.n_chars == safe.text.str.len()).all()
-    assert unpacked(sequences) == {key: [*ids, 0] for key, ids in zip(safe.doc_id, plain.library_ids(BYTE_TOKENIZER, safe.text))}
+    expected_ids = plain.library_ids(BYTE_TOKENIZER, safe.text)
+    assert unpacked(sequences) == {key: [*ids, 0] for key, ids in zip(safe.doc_id, expected_ids)}
 
     monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", None)
     assert corpus_pipeline.run(spark, sample_source, output).count() == sequences.count()

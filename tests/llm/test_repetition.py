@@ -49,7 +49,8 @@ def test_each_rule_rejects_what_the_base_rules_let_pass(spark):
         "symbols": prose(40).replace(" ", " | "),
     }
     judged = judge_quality(table(spark, enumerate(texts.values()))).orderBy("doc_id").collect()
-    assert [(row.kept, row.broken_rules) for row in judged] == [(True, []), *((False, [rule]) for rule in list(texts)[1:])]
+    assert [row.broken_rules for row in judged] == [[], ["lines"], ["3-grams"], ["symbols"]]
+    assert [row.kept for row in judged] == [True, False, False, False]
 
 
 def test_filter_keeps_rows_whole_without_a_shuffle(spark, capsys):

@@ -28,7 +28,8 @@ def in_file_order(rows, name):
 def test_code_lengths_are_the_best_within_the_limit(max_bits):
     choices = np.array(list(itertools.product(range(1, max_bits + 1), repeat=7)))
     prefix_codes = choices[(0.5**choices).sum(axis=1) <= 1]
-    for counts in [np.array([1, 1, 2, 3, 5, 8, 13]), np.ones(7, int), *2 ** np.random.default_rng(0).integers(12, size=(20, 7))]:
+    skewed = 2 ** np.random.default_rng(0).integers(12, size=(20, 7))
+    for counts in [np.array([1, 1, 2, 3, 5, 8, 13]), np.ones(7, int), *skewed]:
         lengths = HuffmanCode.for_counts(np.append(counts, 0), max_bits).lengths
         assert lengths[-1] == 0 and lengths.max() <= max_bits and (0.5 ** lengths[:-1]).sum() == 1
         assert lengths[:-1] @ counts == (prefix_codes @ counts).min()
@@ -70,7 +71,8 @@ def test_odd_rows_read_back_in_order_and_damage_is_noticed(spark, tokenizer, out
 def test_the_job_writes_ordered_blocks_close_to_the_entropy(spark, sample_source, sample_texts, output, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_BYTES", 20_000)
     expected = in_file_order(sample_texts.items(), "word_bpe_49k.json")
-    assert_same_rows(huffman_token_files(spark, sample_source, output), [(*row[:3], plain.crc32(row[3])) for row in expected])
+    read_back = huffman_token_files(spark, sample_source, output)
+    assert_same_rows(read_back, [(*row[:3], plain.crc32(row[3])) for row in expected])
     blocks = pd.read_parquet(f"{output}/tokens/blocks").sort_values(["shard", "offset"])
     assert len(blocks) > 3 * blocks.shard.nunique() > 3
     assert (blocks.first_doc_id.to_numpy()[1:] > blocks.last_doc_id.to_numpy()[:-1]).all()

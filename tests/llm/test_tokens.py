@@ -69,14 +69,16 @@ def test_a_full_cache_stays_bounded_and_keeps_what_is_used():
 
 def test_slices_are_the_matches_of_the_split_pattern():
     pattern = plain.SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-    assert slices_of(TRICKY).to_pylist() == [match.encode() for text in TRICKY for match in regex.findall(pattern, text)]
+    matches = [match.encode() for text in TRICKY for match in regex.findall(pattern, text)]
+    assert slices_of(TRICKY).to_pylist() == matches
     assert slices_of([None, ""]).to_pylist() == []
 
 
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_merges_equal_the_librarys_for_short_and_long_slices_in_all_scripts(name):
-    scripts = ["".join(f"{chr(point)}'s " for point in range(first, first + 2048, 3)) for first in range(0, 0xD800, 2048)]
-    texts = [*TRICKY, *scripts, *jumbles(["a", "aa", "th", "e", "ing", "я", "語"], 300, longest=90), " " * 999, "=" * 777]
+    scripts = [f"{chr(point)}'s a{chr(point)}1" for point in range(0, 0xD800, 3)]
+    long_words = jumbles(["a", "aa", "th", "e", "ing", "я", "語"], 300, longest=90)
+    texts = [*TRICKY, *scripts, *long_words, " " * 999, "=" * 777]
     ids, _ = flatten(Vocabulary(tokenizer_file(name).read_bytes()).encode(slices_of(texts)), "<u4")
     assert ids.tolist() == [token for text in texts for token in plain.rank_encoding(name).encode_ordinary(text)]
 
@@ -84,7 +86,8 @@ def test_merges_equal_the_librarys_for_short_and_long_slices_in_all_scripts(name
 def test_odd_rows_encode_as_in_the_library_and_decode_to_themselves(spark, ranks, capsys):
     result = decode_ids(encode_texts(table(spark, ODD_DOCUMENTS), ranks), ranks)
     encode = plain.rank_encoding(RANKS).encode_ordinary
-    assert_same_rows(result, [(key, plain.as_bytes(encode(text or "")), (text or "").encode()) for key, text in ODD_DOCUMENTS])
+    texts = [(key, text or "") for key, text in ODD_DOCUMENTS]
+    assert_same_rows(result, [(key, plain.as_bytes(encode(text)), text.encode()) for key, text in texts])
     assert "Exchange" not in plan_of(result, capsys)
     assert decode_ids(encode_texts(table(spark, []), ranks), ranks).collect() == []
 
@@ -97,7 +100,9 @@ def test_round_trip_job(spark, sample_source, sample_texts):
     )
 
 
-@pytest.mark.parametrize(("start", "end", "expected"), [(6, 13, (3, " naïve 😀😀")), (20, 99, (19, " end")), (3, 3, (0, ""))])
+@pytest.mark.parametrize(
+    ("start", "end", "expected"), [(6, 13, (3, " naïve 😀😀")), (20, 99, (19, " end")), (3, 3, (0, ""))]
+)
 def test_offsets_decode_a_span_in_whole_slices(spark, ranks, start, end, expected):
     texts = encode_texts(table(spark, [(1, "The naïve 😀😀 end"), (2, None)]), ranks)
     assert_same_rows(decode_spans(texts, ranks, F.lit(start), F.lit(end)), [(1, *expected), (2, 0, "")])

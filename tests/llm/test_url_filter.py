@@ -38,7 +38,7 @@ def test_verdicts_equal_brute_force_even_if_hash_prefixes_collide(spark, monkeyp
     hosts, paths = jumbles(["a", "b", ".", ".", "É"], 300, 5), jumbles(["/", "/", "x", "é", "\n"], 300, 5)
     rules = [(chance.choice(["allow", "block"]), chance.choice(hosts), chance.choice(paths)) for _ in range(400)]
     endings = ["", "", "?q=://b/", "#/x"]
-    urls = [f"x://{chance.choice(['', 'A.'])}{''.join(map(chance.choice, (hosts, paths, endings)))}" for _ in range(3000)]
+    urls = ["".join(map(chance.choice, (["x://", "x://A."], hosts, paths, endings))) for _ in range(3000)]
     rows = [*enumerate([*urls, None, "", "a.b/x", "://", f"x://{'a.' * 20_000}b{'/x' * 20_000}"]), (None, "x://a/")]
     result = judge_urls(table(spark, rows + rows[:5], PAGES), rule_table(spark, rules))
     assert_same_rows(result, [judged(*row, rules) for row in rows])
