@@ -38,12 +38,25 @@ ENTITIES = (
     ("&amp;", "&"),
 )
 
+
+def _after_unclosed(unclosed: str, other: str) -> str:
+    """From an ``unclosed`` opener on, only elements of the ``other`` kind can end.
+
+    Each match removes one of these but for its last ``>``, by which the next match knows to go on likewise.
+    """
+    return rf"(?:(?=<{unclosed})|\G(?<=</{other})>)(.*?(?=<{other}|\z))(?:<{other}.*?</{other}(?=>)|(.*))"
+
+
 # Comments, then scripts and styles, then tags. Once an opening has no end, no later one of its kind
-# has, so the group takes what follows and puts it back instead of having it searched again and again.
+# has, so the groups take what follows and put it back instead of having it searched again and again.
 _MARKUP = (
-    r"<!--.*?-->|(<!--.*)",
-    r"<script.*?</script>|<style.*?</style>|(<script.*?(?=<style|\z)|<style.*?(?=<script|\z))",
-    r"</?[a-z!][^>]*+>|(</?[a-z!].*)",
+    (r"<!--.*?-->|(<!--.*)", "$1"),
+    (
+        r"<script.*?</script>|<style.*?</style>"
+        rf"|{_after_unclosed('script', 'style')}|{_after_unclosed('style', 'script')}",
+        "$1$2$3$4",
+    ),
+    (r"</?[a-z!][^>]*+>|(</?[a-z!].*)", "$1"),
 )
 
 
@@ -75,8 +88,8 @@ def visible_text(text: Column) -> Column:
 
     Markup that is never closed stays, and so do look-alikes such as ``<3``.
     """
-    for pattern in _MARKUP:
-        text = F.regexp_replace(text, f"(?is)(?=<)(?:{pattern})", "$1")
+    for pattern, kept in _MARKUP:
+        text = F.regexp_replace(text, f"(?is)(?=[<>])(?:{pattern})", kept)
     return replace_in_order(text, ENTITIES)
 
 

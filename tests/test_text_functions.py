@@ -1,6 +1,7 @@
 """The pattern-based text functions equal their plain definitions on random jumbles of tricky fragments."""
 
 import random
+import time
 
 import pytest
 import regex
@@ -13,6 +14,7 @@ from tests.support import plain_text as plain
 from tests.support.tables import assert_same_rows
 
 MARKUP = "<|>|/|!|-|<!--|-->|<script|</script>|<STYLE|</style>|a|3| |\n|&|amp;|lt;|&#39;|n|t|ſ".split("|")
+ELEMENTS = "<script|</script>|</script|<style|</style>|</style|>|<scr|ipt|x".split("|")
 GRADES = "/|/|/10|10|ten|on|over| | | |\u00a0|.|,|8|5|-|+|x|Two|height|e|٣".split("|")
 CASUAL = ": - ) ) D X . ... ' _ a a é \u0301 😀 \n \u3000".split(" ") + [" "]
 SPACES = " | |\t|\n|\r|\x85|\x1c|\u00a0|\u2028|\ufeff|a|the|n't|ies|,|Σ".split("|")
@@ -21,6 +23,7 @@ ALL_SYMBOLS = [symbol for members in SYMBOLS.values() for symbol in members]
 
 CASES = {
     "visible text": (MARKUP, T.visible_text, plain.visible),
+    "scripts and styles": (ELEMENTS, T.visible_text, plain.visible),
     "normalised text": (MARKUP, T.normalised, plain.normalised),
     "grade mentions": (GRADES, grades.mentions, plain.grade_mentions),
     "grade": (GRADES, lambda text: grades.reconcile(grades.mentions(text)), plain.grade),
@@ -51,6 +54,20 @@ def test_expression_equals_plain_definition(spark, case):
     assert_same_rows(actual, [(text, definition(text)) for text in texts])
 
 
+@pytest.mark.parametrize(
+    ("fragment", "visible"),
+    [
+        ("<script <style ", "<script <style "),
+        ("<script <style></style>", "<script "),
+        ("<style <script</script>", "<style "),
+    ],
+)
+def test_a_megabyte_of_unclosed_markup_is_stripped_in_seconds(spark, fragment, visible):
+    started, texts = time.monotonic(), small_frame(spark, [(fragment * 70_000,)], "text string")
+    assert texts.select(T.visible_text(F.col("text"))).first()[0] == visible * 70_000
+    assert time.monotonic() - started < 30
+
+
 def test_values_of_grade_mentions(spark):
     values = {
         "7.5": 7.5, "+9.": 9.0, "~8.5": 8.5, "rated:7,5": 7.5, "1b2": 2.0, "a.5": 5.0, "8,5": None,
