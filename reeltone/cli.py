@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +20,11 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in others if parameter.name not in _LOCATION_PARAMETERS]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring, with an option per further parameter."""
-    parser = argparse.ArgumentParser("reeltone", description="Sentiment analytics for film reviews on Apache Spark.")
+    parser = argparse.ArgumentParser(program, description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options_of(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=int if isinstance(option.default, int) else str,
+                type=type(option.default) if isinstance(option.default, int | float) else str,
                 nargs="*" if isinstance(option.default, tuple) else None,
                 default=option.default,
                 help="default: %(default)s",
@@ -60,8 +60,11 @@ def run(spark: SparkSession, job: Job, source: str, output: str | None = None, *
     return out.stage("result", lambda: job(spark, source, **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None, program: str = "reeltone", jobs: Mapping[str, Job] | None = None
+) -> None:
+    """Run one of ``jobs``, by default of the catalogue."""
+    parser = build_parser(program, jobs or all_jobs())
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reeltone").setLevel(logging.INFO)

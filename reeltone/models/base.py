@@ -6,17 +6,33 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from reeltone.models.blocks import Block, sigmoid
 from reeltone.models.dataset import Dataset
 
 
 class Model:
-    """A fitted classifier. A subclass gives ``score``, which is positive for class 1."""
+    """A fitted classifier, whose scores are positive for class 1.
+
+    A model that is sent to the rows gives ``score``. One that ``needs_join``, as it lies in the Parquet
+    folder ``table``, gives ``scores_by_join``.
+    """
+
+    needs_join = False
 
     def score(self, block: Block) -> np.ndarray:
         raise NotImplementedError
 
+    def scores_by_join(self, data: Dataset) -> DataFrame:
+        """``row_id, split_name, label, score``."""
+        raise NotImplementedError
+
+    @property
+    def fitted(self) -> "Model":
+        """The model without the record of how it was chosen."""
+        return self
+
     def probability(self, scores: np.ndarray) -> np.ndarray | None:
         """The probability of class 1, if the model has one; by default the scores are log odds."""
         return sigmoid(scores)
@@ -85,11 +101,9 @@ class TunedModel(Model):
     def cv_accuracy(self) -> float | None:
         return self.folds.pooled_accuracy(self.folds.best_step)
 
-    def score(self, block: Block) -> np.ndarray:
-        return self.model.score(block)
-
-    def probability(self, scores: np.ndarray) -> np.ndarray | None:
-        return self.model.probability(scores)
+    @property
+    def fitted(self) -> Model:
+        return self.model
 
 
 @dataclass(frozen=True)

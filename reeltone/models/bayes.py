@@ -1,73 +1,176 @@
-"""Naive Bayes on a sparse matrix. One pass gives the sums for every smoothing and every fold."""
+"""Naive Bayes on the cells of a sparse matrix, with built-in aggregates and joins only.
 
-import dataclasses
-import functools
+One aggregation by column gives the sums for every smoothing and every fold. The model is a table, so
+it can be as wide as the matrix. For a class, a cell adds its amount times
+ln((column's sum + smoothing) / (``rest`` + smoothing * ``spread``)). For multinomial Bayes, the rest
+is the class's total and the spread the number of columns. For Bernoulli Bayes, the rest is the class's
+rows without the column and the spread is 1.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.models.base import FoldScores, Model, judge_folds
-from reeltone.models.blocks import Block
+from reeltone import storage
+from reeltone.frames import constant
+from reeltone.models.base import FoldScores, Model
 from reeltone.models.dataset import Dataset
+from reeltone.models.features import COLUMN_KEY, ROW_COLUMNS, CellTable
+from reeltone.operators.joins import look_up
+from reeltone.session import concurrently
+
+_CLASSES = (0, 1)
 
 
 @dataclass(frozen=True)
-class _ClassScorer:
-    """Scores rows for one class under several smoothings, from the class's column ``sums`` and ``size``."""
+class BayesModel(Model):
+    """``table`` has each column's ``weight_0, weight_1``, and ``bases`` are the scores of an empty row."""
 
     on_presence: bool
-    sums: np.ndarray
-    size: float
-    smoothings: np.ndarray
-    offsets: np.ndarray
+    table: str
+    bases: tuple[float, float]
 
-    @classmethod
-    def of(cls, on_presence: bool, sums: np.ndarray, size: float, n_rows: float, smoothings: Sequence[float]):
-        smoothings = np.array(smoothings)
-        offsets = np.full(len(smoothings), np.log(size / n_rows) if size else -np.inf)
-        if on_presence:  # Start from a row in which every column is absent.
-            counts, repeats = np.unique(sums, return_counts=True)
-            absent = np.log((size - counts[:, None] + smoothings) / (size + 2 * smoothings))
-            offsets += (repeats[:, None] * absent).sum(axis=0)
-        return cls(on_presence, sums, size, smoothings, offsets)
-
-    def __call__(self, block: Block) -> np.ndarray:
-        used, places = np.unique(block.columns, return_inverse=True)
-        sums = self.sums[used, None]
-        if self.on_presence:
-            against, values = self.size - sums + self.smoothings, (block.values > 0).astype(float)
-        else:
-            against, values = self.sums.sum() + self.smoothings * len(self.sums), block.values
-        weights = np.log((sums + self.smoothings) / against)
-        return dataclasses.replace(block, columns=places, values=values).times(weights) + self.offsets
+    needs_join = True
 
+    def class_scores(self, data: Dataset | CellTable) -> DataFrame:
+        """``row_id, split_name, label``, the joint log likelihoods ``score_0, score_1``, and ``prediction``."""
+        rows, cells, _ = data.as_cells()
+        weights = rows.sparkSession.read.schema(_WEIGHTS).parquet(self.table)
+        weighed = look_up(cells, weights, COLUMN_KEY, ["weight_0", "weight_1"], uses="n_cells")
+        terms = [_amount(self.on_presence) * F.col(f"weight_{label}") for label in _CLASSES]
+        scores = (F.col("sums")[label] + base for label, base in enumerate(self.bases))
+        scored = _sum_by_row(rows, weighed, ROW_COLUMNS, terms).select(*ROW_COLUMNS, *scores)
+        named = scored.toDF(*ROW_COLUMNS, "score_0", "score_1")
+        return named.withColumn("prediction", (F.col("score_1") > F.col("score_0")).cast("int"))
 
-@dataclass(frozen=True)
-class BayesModel(Model):
-    classes: tuple[_ClassScorer, ...]
+    def scores_by_join(self, data: Dataset) -> DataFrame:
+        """The log odds; infinite if a class has no training rows, and 0 if neither has."""
+        return self.class_scores(data).selectExpr(*ROW_COLUMNS, "if(score_0 = score_1, 0D, score_1 - score_0) AS score")
 
-    def log_odds(self, block: Block) -> np.ndarray:
-        """One column per smoothing; infinite if a class has no training rows, and 0 if neither has."""
-        negative, positive = (scorer(block) for scorer in self.classes)
-        return np.subtract(positive, negative, out=np.zeros_like(positive), where=positive != negative)
 
-    def score(self, block: Block) -> np.ndarray:
-        return self.log_odds(block)[:, 0]
+_WEIGHTS = "matrix int, col_id bigint, n_cells bigint, weight_0 double, weight_1 double"
+
+
+def _amount(on_presence: bool) -> Column:
+    return (F.col("weight") > 0).cast("double") if on_presence else F.col("weight")
+
+
+def _sum_by_row(rows: DataFrame, cells: DataFrame, key: Sequence[str], terms: Sequence[Column]) -> DataFrame:
+    """The array ``sums`` of ``terms`` over each row's cells, also for rows without any."""
+    everything = cells.unionByName(rows.select(*key), allowMissingColumns=True)
+    return everything.groupBy(*key).agg(F.array(*(F.coalesce(F.sum(term), F.lit(0.0)) for term in terms)).alias("sums"))
 
-    def class_scores(self, data: Dataset) -> DataFrame:
-        """``row_id, split_name, label``, the joint log likelihoods ``score_0, score_1``, and ``prediction``."""
-        scored = data.score(self._both_scores, "score_0 double, score_1 double")
-        return scored.withColumn("prediction", (F.col("score_1") > F.col("score_0")).cast("int"))
 
-    def _both_scores(self, block: Block) -> list[dict]:
-        return [{f"score_{label}": scorer(block)[:, 0] for label, scorer in enumerate(self.classes)}]
+def _log_share(part: float, whole: float) -> float:
+    return math.log(part / whole) if part else -math.inf
 
 
-def _held_out_odds(models: Sequence[BayesModel], block: Block, fold: int) -> np.ndarray:
-    return models[fold].log_odds(block)
+@dataclass(frozen=True)
+class ClassSums:
+    """What is known of each class in each *view*: all training rows (view 0), or those outside a fold (its number + 1).
+
+    ``columns`` is a stored table with the arrays ``sums_0, sums_1`` by view. ``sizes`` and ``totals``
+    are indexed by class and view.
+    """
+
+    on_presence: bool
+    columns: DataFrame
+    n_columns: int
+    sizes: list[list[int]]
+    totals: list[list[float]]
+
+    @classmethod
+    def of(cls, data: CellTable, on_presence: bool, k: int = 0) -> "ClassSums":
+        views = ["trains", *(f"fold_{k} <> {fold}" for fold in range(k))]
+
+        def by_view(aggregate: str, label: int) -> Column:
+            return F.array(*(F.expr(f"{aggregate} FILTER (WHERE {view} AND label = {label})") for view in views))
+
+        def sum_columns() -> tuple[DataFrame, Sequence]:
+            summed = data.cells.withColumn("amount", _amount(on_presence)).groupBy(*COLUMN_KEY).agg(
+                *(by_view("sum(amount)", label).alias(f"sums_{label}") for label in _CLASSES),
+                F.min("amount").alias("lowest"),
+                F.count("*").alias("n_cells"),
+            )
+            if data.columns is not None:
+                summed = data.columns.join(summed.drop("n_cells"), COLUMN_KEY, "left")
+            if data.columns is None or on_presence:
+                summed = summed.withColumn("divisor", F.lit(1.0))
+            scaled = {f"sums_{c}": F.expr(f"transform(sums_{c}, sum -> coalesce(sum, 0) / divisor)") for c in _CLASSES}
+            stored = storage.materialize(summed.withColumns(scaled))
+            totals = (F.array(*(F.expr(f"nvl(sum(sums_{c}[{v}]), 0)") for v in range(len(views)))) for c in _CLASSES)
+            return stored, stored.agg(F.count("*"), F.min("lowest"), *totals).first()
+
+        sizes = data.rows.agg(*(by_view("count(*)", label) for label in _CLASSES))
+        (columns, (n_columns, lowest, *totals)), sizes = concurrently(sizes.sparkSession, sum_columns, sizes.first)
+        if (lowest or 0) < 0:
+            raise ValueError(f"multinomial naive Bayes needs weights of at least 0, but found {lowest}")
+        return cls(on_presence, columns, n_columns, list(sizes), totals)
+
+    def model(self, smoothing: float) -> BayesModel:
+        """The model of all training rows."""
+        weights = (
+            f"ln((sum_{c} + {smoothing}D) / (rest_{c} + {smoothing * self._spread}D)) / divisor AS weight_{c}"
+            for c in _CLASSES
+        )
+        table = storage.scratch_path(self.columns.sparkSession, "bayes")
+        self._in_view(self.columns, F.lit(0)).selectExpr(*COLUMN_KEY, "n_cells", *weights).write.parquet(table)
+        return BayesModel(self.on_presence, table, tuple(self._bases([smoothing])[:, 0, 0].tolist()))
+
+    def cross_validate(self, data: CellTable, smoothings: Sequence[float]) -> FoldScores:
+        """Judge every smoothing on every fold in one scan of the cells."""
+        k = len(self.sizes[0]) - 1
+        fold, bases = F.col(f"fold_{k}"), self._bases(smoothings)[:, 1:]
+        # Only the sign of the odds matters here, so a finite number can stand in for an infinite one.
+        base_odds = np.subtract(*np.maximum(bases[::-1], -1e300))
+        wanted = ["sums_0", "sums_1", "divisor"]
+        cells = look_up(data.cells.where("trains"), self.columns, COLUMN_KEY, wanted, uses="n_cells")
+        cells = self._in_view(cells, fold + 1).withColumn("amount", _amount(self.on_presence) / F.col("divisor"))
+        terms = [
+            F.expr(f"amount * ln((sum_1 + {a}D) * (rest_0 + {b}D) / ((sum_0 + {a}D) * (rest_1 + {b}D)))")
+            for a, b in ((smoothing, smoothing * self._spread) for smoothing in smoothings)
+        ]
+        by_row = _sum_by_row(data.rows.where("trains"), cells, ["row_id", "label", f"fold_{k}"], terms)
+        odds = F.col("sum") + constant(base_odds.tolist(), "array<array<double>>")[fold][F.col("step")]
+        judged = (
+            by_row.select("label", fold, F.posexplode("sums").alias("step", "sum"))
+            .groupBy("step", fold)
+            .agg(F.count_if((odds > 0) == (F.col("label") == 1)), F.count("*"))
+        )
+        scores = FoldScores(np.zeros((len(smoothings), k), np.int64), np.zeros(k, np.int64))
+        for step, number, n_correct, n_rows in judged.collect():
+            scores.correct[step, number], scores.rows[number] = n_correct, n_rows
+        return scores
+
+    @property
+    def _spread(self) -> int:
+        return 1 if self.on_presence else self.n_columns
+
+    def _in_view(self, frame: DataFrame, view: Column) -> DataFrame:
+        """Add ``sum_<class>`` and ``rest_<class>`` to rows that have a column's sums."""
+        added = {}
+        for label in _CLASSES:
+            own = added[f"sum_{label}"] = F.col(f"sums_{label}")[view]
+            whole = constant((self.sizes if self.on_presence else self.totals)[label], "array<double>")[view]
+            added[f"rest_{label}"] = whole - own if self.on_presence else whole
+        return frame.withColumns(added)
+
+    def _bases(self, smoothings: Sequence[float]) -> np.ndarray:
+        """An empty row's score by class, view and smoothing: the prior and, on presence, every column's absence."""
+        priors = [list(map(_log_share, sizes, np.sum(self.sizes, axis=0))) for sizes in self.sizes]
+        bases = np.repeat(np.array(priors)[:, :, None], len(smoothings), axis=2)
+        if self.on_presence:
+            views = self.columns.withColumn("view", F.expr("explode(sequence(0, size(sums_0) - 1))"))
+            alike = self._in_view(views, F.col("view")).groupBy("view", "sum_0", "sum_1", "rest_0", "rest_1").count()
+            steps = alike.select("*", F.posexplode(constant(list(smoothings), "array<double>")).alias("step", "a"))
+            absences = (F.expr(f"sum(count * ln((rest_{c} + a) / (sum_{c} + rest_{c} + 2 * a)))") for c in _CLASSES)
+            for view, step, *absent in steps.groupBy("view", "step").agg(*absences).collect():
+                bases[:, view, step] += absent
+        return bases
 
 
 @dataclass(frozen=True)
@@ -79,35 +182,12 @@ class NaiveBayes:
     kind: str = "multinomial"
     strength: float = 1.0
 
-    @property
-    def _on_presence(self) -> bool:
-        return {"multinomial": False, "bernoulli": True}[self.kind]
-
-    def fit(self, data: Dataset) -> BayesModel:
-        return self._model(self._sums(data, None)[0], [self.strength])
-
-    def cross_validate(self, data: Dataset, strengths: Sequence[float], k: int) -> FoldScores:
-        with data.training.kept():
-            sums = self._sums(data, k)
-            models = [self._model(np.delete(sums, fold, axis=0).sum(axis=0), strengths) for fold in range(k)]
-            return judge_folds(data, k, functools.partial(_held_out_odds, models))
-
-    def _model(self, sums: np.ndarray, smoothings: Sequence[float]) -> BayesModel:
-        n_rows = sums[:, -1].sum()
-        classes = (_ClassScorer.of(self._on_presence, row[:-1], row[-1], n_rows, smoothings) for row in sums)
-        return BayesModel(tuple(classes))
-
-    def _sums(self, data: Dataset, k: int | None) -> np.ndarray:
-        """Sums by fold, class and column. An extra last column counts the rows."""
-        sums, n_negative = data.training.sum(self._sum_block, k)
-        if n_negative:
-            raise ValueError("multinomial naive Bayes needs weights of at least 0")
-        return sums
-
-    def _sum_block(self, block: Block, k: int | None) -> tuple[np.ndarray, int]:
-        amounts = block.values > 0 if self._on_presence else block.values
-        sums = np.zeros((k or 1, 2, block.n_columns + 1))
-        firsts = (2 * (block.folds[k] if k else 0) + (block.signs > 0)) * sums.shape[2]
-        np.add.at(sums.ravel(), firsts[block.rows] + block.columns, amounts.astype(float))
-        np.add.at(sums.ravel(), firsts + block.n_columns, 1.0)
-        return sums, np.count_nonzero(amounts < 0)
+    def sums(self, data: Dataset | CellTable, k: int = 0) -> ClassSums:
+        """The sums of all training rows, and of those outside each of k folds."""
+        return ClassSums.of(data.as_cells(), {"multinomial": False, "bernoulli": True}[self.kind], k)
+
+    def fit(self, data: Dataset | CellTable) -> BayesModel:
+        return self.sums(data).model(self.strength)
+
+    def cross_validate(self, data: Dataset | CellTable, strengths: Sequence[float], k: int) -> FoldScores:
+        return self.sums(data, k).cross_validate(data.as_cells(), strengths)

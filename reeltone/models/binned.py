@@ -1,42 +1,50 @@
-"""Sparse rows as trees want them: by column, with values cut down to a few significant bits.
+"""Sparse rows as trees want them: also by column, and with values cut down to some significant bits.
 
 Such codes order like the values, keep 0 and small counts exact, and need no pass to find quantiles.
 Only stored cells are ever visited; what the absent ones add up to follows from the totals. Spark
 ML's trees instead expand each row to one bin per column, which a vocabulary makes too large.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from reeltone.models.blocks import Block, ranges
+from reeltone.models.blocks import Block, ranges, run_starts
 
-# A code has a sign, a float's 8 exponent bits and this many of its 23 fraction bits.
-FRACTION_BITS = 5
+_FLOAT_BITS = 24
+_MERGE_AFTER_BINS = 2**22
 
-_CODE_BITS = 1 + 8 + FRACTION_BITS
-_CODE_OFFSET = 2 ** (_CODE_BITS - 1)
-
-
-def encode(values: np.ndarray) -> np.ndarray:
-    """Cut values towards 0 after ``FRACTION_BITS`` bits."""
-    magnitudes = np.minimum(np.abs(values), np.finfo(np.float32).max).astype(np.float32).view(np.int32)
-    codes = magnitudes >> (23 - FRACTION_BITS)
-    return np.where(values < 0, -codes, codes).astype(np.int16)
 
+@dataclass(frozen=True)
+class Coding:
+    """Values that agree in their first ``significant_bits``, at most 24, get the same code."""
 
-def decode(codes: np.ndarray) -> np.ndarray:
-    return np.sign(codes) * (np.abs(codes).astype(np.int32) << (23 - FRACTION_BITS)).view(np.float32).astype(float)
+    significant_bits: int
 
+    def encode(self, values: np.ndarray) -> np.ndarray:
+        """Cut values towards 0."""
+        magnitudes = np.minimum(np.abs(values), np.finfo(np.float32).max).astype(np.float32).view(np.int32)
+        codes = magnitudes >> (_FLOAT_BITS - self.significant_bits)
+        return np.where(values < 0, -codes, codes)
 
-def bin_keys(groups: np.ndarray, codes: np.ndarray | int) -> np.ndarray:
-    """Whole numbers that sort by group and then by code."""
-    return (groups.astype(np.int64) << _CODE_BITS) + _CODE_OFFSET + codes
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        magnitudes = np.abs(codes).astype(np.int32) << (_FLOAT_BITS - self.significant_bits)
+        return np.sign(codes) * magnitudes.view(np.float32).astype(float)
 
+    def threshold(self, cuts: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """The thresholds nearest to the values ``cuts`` that part the codes ``below`` from those ``above``."""
+        return np.clip(self.encode(cuts), below, above - 1)
 
-def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The groups and codes of ``bin_keys``."""
-    return keys >> _CODE_BITS, (keys & (2**_CODE_BITS - 1)) - _CODE_OFFSET
+    def __call__(self, block: Block) -> "BinnedBlock":
+        codes = self.encode(block.values)
+        rows, columns, codes = (values[codes != 0] for values in (block.rows, block.columns, codes))
+        by_column = np.lexsort((codes, columns)).astype(np.int32)
+        row_starts = np.searchsorted(rows, np.arange(len(block) + 1))
+        starts = run_starts(columns[by_column])
+        used, starts = columns[by_column[starts]], np.append(starts, [len(codes)] * 2)
+        used = np.append(used, block.n_columns)
+        return BinnedBlock(block.signs, rows, columns, codes, row_starts, by_column, used, starts)
 
 
 def leaves_zero(codes: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -46,31 +54,71 @@ def leaves_zero(codes: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BinnedBlock:
-    """The non-zero cells of a block, sorted by column; those of column c begin at ``starts[c]``."""
+    """The non-zero cells of a block, sorted by row. ``by_column`` lists them by column and code.
+
+    In that list, the cells of column ``used[i]`` begin at ``starts[i]``. The last of ``used`` is a sentinel.
+    """
 
-    row_ids: np.ndarray
     signs: np.ndarray
-    starts: np.ndarray
     rows: np.ndarray
+    columns: np.ndarray
     codes: np.ndarray
-
-    @classmethod
-    def of(cls, block: Block) -> "BinnedBlock":
-        codes = encode(block.values)
-        cells = np.argsort(block.columns, kind="stable")
-        cells = cells[codes[cells] != 0]
-        starts = np.searchsorted(block.columns[cells], np.arange(block.n_columns + 1)).astype(np.int32)
-        return cls(block.row_ids, block.signs, starts, block.rows[cells], codes[cells])
+    row_starts: np.ndarray
+    by_column: np.ndarray
+    used: np.ndarray
+    starts: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.row_ids)
+        return len(self.signs)
+
+    def cells_in(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell of the listed columns, after its column's place in the list."""
+        found = np.searchsorted(self.used, columns)
+        lengths = (self.starts[found + 1] - self.starts[found]) * (self.used[found] == columns)
+        return np.repeat(np.arange(len(columns)), lengths), self.by_column.take(ranges(self.starts[found], lengths))
 
-    @property
-    def n_columns(self) -> int:
-        return len(self.starts) - 1
+    def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell of the listed rows, after its row's place in the list."""
+        lengths = self.row_starts[rows + 1] - self.row_starts[rows]
+        return np.repeat(np.arange(len(rows)), lengths), ranges(self.row_starts[rows], lengths)
 
-    def cells_in(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every cell of the listed columns: its column's place in the list, its row and its code."""
-        lengths = self.starts[columns + 1] - self.starts[columns]
-        cells = ranges(self.starts[columns], lengths)
-        return np.repeat(np.arange(len(columns)), lengths), self.rows.take(cells), self.codes.take(cells)
+
+@dataclass(frozen=True)
+class Histogram:
+    """Two ``sums`` for each pair of a group and a code. After a merge, the pairs are distinct and sorted."""
+
+    groups: np.ndarray
+    codes: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def merge(cls, parts: Iterable["Histogram"]) -> "Histogram":
+        waiting, n_bins = [cls(np.empty(0, np.int32), np.empty(0, np.int32), np.empty((2, 0), np.int8))], 0
+        for part in parts:
+            waiting.append(part)
+            n_bins += len(part.codes)
+            if n_bins > max(_MERGE_AFTER_BINS, len(waiting[0].codes)):
+                waiting, n_bins = [cls._add_up(waiting)], 0
+        return cls._add_up(waiting)
+
+    def __add__(self, other: "Histogram") -> "Histogram":
+        return self._add_up([self, other])
+
+    def take(self, bins: np.ndarray) -> "Histogram":
+        return Histogram(self.groups.take(bins), self.codes.take(bins), self.sums.take(bins, axis=1))
+
+    def deal(self, shards: np.ndarray) -> Iterator[tuple[int, "Histogram"]]:
+        """The bins of each shard, given every bin's shard."""
+        order = np.argsort(shards, kind="stable")
+        for bins in np.split(order, run_starts(shards[order]))[1:]:
+            yield int(shards[bins[0]]), self.take(bins)
+
+    @classmethod
+    def _add_up(cls, parts: list["Histogram"]) -> "Histogram":
+        whole = cls(*(np.hstack([getattr(part, name) for part in parts]) for name in ("groups", "codes", "sums")))
+        ranks = whole.groups if whole.groups.max(initial=0) < 2**31 else np.unique(whole.groups, return_inverse=True)[1]
+        keys = (ranks.astype(np.int64) << 32) + whole.codes
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        sums = np.add.reduceat(whole.sums.take(order, axis=1), starts, axis=1)
+        return cls(whole.groups[order[starts]], whole.codes[order[starts]], sums)

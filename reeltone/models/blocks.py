@@ -1,6 +1,6 @@
-"""What a task sees of a dataset: one Arrow batch of rows at a time, as NumPy arrays."""
+"""What a task sees of a dataset: some thousands of rows at a time, as NumPy arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,15 +41,23 @@ class Block:
     def __len__(self) -> int:
         return len(self.row_ids)
 
+    @classmethod
+    def stacked(cls, blocks: Sequence["Block"]) -> "Block":
+        """The rows of one or more blocks, without their folds."""
+        firsts = np.cumsum([0, *map(len, blocks)], dtype=np.int32)
+        parts = ((one.row_ids, one.signs, one.rows + at, one.columns, one.values) for one, at in zip(blocks, firsts))
+        row_ids, signs, *cells = map(np.concatenate, zip(*parts))
+        return cls(row_ids, signs, {}, *cells, blocks[0].n_columns)
+
     def take(self, chosen: np.ndarray) -> "Block":
         """The rows at the places ``chosen``, in that order."""
-        lengths = np.bincount(self.rows, minlength=len(self))
-        cells = ranges((np.cumsum(lengths) - lengths)[chosen], lengths[chosen])
+        starts, ends = (np.searchsorted(self.rows, chosen.astype(self.rows.dtype), side) for side in ("left", "right"))
+        cells = ranges(starts, ends - starts)
         return Block(
             self.row_ids[chosen],
             self.signs[chosen],
             {k: fold[chosen] for k, fold in self.folds.items()},
-            np.repeat(np.arange(len(chosen)), lengths[chosen]),
+            np.repeat(np.arange(len(chosen), dtype=np.int32), ends - starts),
             self.columns[cells],
             self.values[cells],
             self.n_columns,
@@ -75,6 +83,44 @@ class Block:
             yield slice(first, first + size), used, values
 
 
+@dataclass(frozen=True)
+class ColumnSums:
+    """Sums for only the sorted ``columns`` of ``width``, which run along the last axis of ``values``.
+
+    The rows of one task use few columns of a wide matrix, and this keeps what it sends as small. Such
+    sums can be added to each other and to arrays, and ``np.asarray`` fills them in.
+    """
+
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    __array_ufunc__ = None
+
+    @classmethod
+    def of(cls, columns: np.ndarray, values: np.ndarray, width: int) -> "ColumnSums | np.ndarray":
+        """A plain array where that is about as small."""
+        sums = cls(columns, values, width)
+        return sums if 4 * len(columns) < width else np.asarray(sums)
+
+    def __array__(self, dtype=None, copy=None) -> np.ndarray:
+        return self._spread(self.columns, self.width)
+
+    def __add__(self, other: "ColumnSums | np.ndarray") -> "ColumnSums | np.ndarray":
+        if not isinstance(other, ColumnSums):
+            return np.asarray(self) + other
+        columns = np.union1d(self.columns, other.columns)
+        left, right = (one._spread(np.searchsorted(columns, one.columns), len(columns)) for one in (self, other))
+        return self.of(columns, left + right, self.width)
+
+    __radd__ = __add__
+
+    def _spread(self, places: np.ndarray, width: int) -> np.ndarray:
+        filled = np.zeros((*self.values.shape[:-1], width), self.values.dtype)
+        filled[..., places] = self.values
+        return filled
+
+
 class SparseOperator:
     """A sparse matrix laid out for products with many vectors at once.
 

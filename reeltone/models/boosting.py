@@ -1,23 +1,24 @@
 """Boosted one-split trees: real AdaBoost and gradient boosting.
 
 Each stump takes one pass. Partitions sum the first and second derivatives of the loss by column and
-value, the sums are added up in a tree, and the best cut over all columns is read off them.
+code, and every cut between two codes of a column is tried, however many other columns there are.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from reeltone.models.base import Model
-from reeltone.models.binned import BinnedBlock, decode, encode, leaves_zero
-from reeltone.models.blocks import Block, ranges, sigmoid
+from reeltone.models.binned import BinnedBlock, Coding, Histogram, leaves_zero
+from reeltone.models.blocks import Block, run_starts, sigmoid
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes
 
-# Beyond one bin each, the columns share this many in proportion to their numbers of cells.
-_SHARED_BINS = 2**16
+# The most bins that one process adds up. More are shuffled by column, and only each shard's best cut is collected.
+BINS_PER_SHARD = 2**22
 
 
 class Stump(NamedTuple):
@@ -32,86 +33,53 @@ class Stump(NamedTuple):
 class StumpsModel(Model):
     """``base`` is the log odds of an empty row."""
 
+    coding: Coding
     base: float
     stumps: Sequence[Stump] = ()
 
     def score(self, block: Block) -> np.ndarray:
+        return self.log_odds(self.coding(block))
+
+    def log_odds(self, block: BinnedBlock) -> np.ndarray:
         if not self.stumps:
             return np.full(len(block), self.base)
         columns, thresholds, lifts = map(np.array, zip(*self.stumps))
-        tested, rows, codes = BinnedBlock.of(block).cells_in(columns)
-        return self.base + np.bincount(rows, lifts[tested] * leaves_zero(codes, thresholds[tested]), len(block))
-
-
-class _RowsByBin(NamedTuple):
-    """All that a pass needs of a block: ``rows[starts[b]:starts[b + 1]]`` have a cell in bin b."""
-
-    signs: np.ndarray
-    starts: np.ndarray
-    rows: np.ndarray
-
-
-def _sides(block: BinnedBlock) -> np.ndarray:
-    """For each cell of column c, 2c if it is positive and 2c + 1 if it is negative."""
-    return 2 * np.repeat(np.arange(block.n_columns), np.diff(block.starts)) + (block.codes < 0)
-
+        tested, cells = block.cells_in(columns)
+        lifted = lifts[tested] * leaves_zero(block.codes[cells], thresholds[tested])
+        return self.base + np.bincount(block.rows[cells], lifted, len(block))
 
-def _measure_sides(block: Block, _) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each side's number of cells, and its smallest and largest magnitude."""
-    coded = BinnedBlock.of(block)
-    sides, n_sides = _sides(coded), 2 * block.n_columns
-    smallest, largest = np.full(n_sides, np.iinfo(np.int16).max, np.int16), np.zeros(n_sides, np.int16)
-    np.minimum.at(smallest, sides, np.abs(coded.codes))
-    np.maximum.at(largest, sides, np.abs(coded.codes))
-    return np.bincount(sides, minlength=n_sides), smallest, largest
 
+class _Cut(NamedTuple):
+    """``parted`` sums the derivatives of the rows that the cut sends the other way than a 0."""
 
-def _merge_measures(one: tuple, other: tuple) -> tuple:
-    return one[0] + other[0], np.minimum(one[1], other[1]), np.maximum(one[2], other[2])
+    gain: float
+    column: int
+    threshold: int
+    parted: np.ndarray
 
 
-@dataclass(frozen=True)
-class _Bins:
-    """Side s has ``counts[s]`` bins of ``widths[s]`` codes each, starting at magnitude ``smallest[s]``."""
+class _Bins(NamedTuple):
+    """A block with its distinct ``columns, codes``. The ``rows`` of bin b begin at ``starts[b]``."""
 
-    counts: np.ndarray
-    smallest: np.ndarray
-    widths: np.ndarray
+    block: BinnedBlock
+    columns: np.ndarray
+    codes: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
 
     @classmethod
-    def of(cls, data: Dataset) -> "_Bins":
-        n_cells, smallest, largest = data.training.sum(_measure_sides, combine=_merge_measures)
-        n_codes = np.maximum(largest - smallest + 1, 0)
-        allowed = 1 + np.floor(n_cells * (_SHARED_BINS / max(n_cells.sum(), 1)))
-        widths = np.maximum(np.ceil(n_codes / allowed), 1).astype(np.int16)
-        return cls(np.ceil(n_codes / widths).astype(np.int16), smallest, widths)
-
-    def assign(self, block: Block) -> _RowsByBin:
-        coded = BinnedBlock.of(block)
-        sides, firsts = _sides(coded), np.cumsum(self.counts) - self.counts
-        bins = firsts[sides] + (np.abs(coded.codes) - self.smallest[sides]) // self.widths[sides]
-        starts = np.cumsum(np.bincount(bins + 1, minlength=self.counts.sum() + 1), dtype=np.int32)
-        rows = coded.rows[np.argsort(bins, kind="stable")].astype(np.min_scalar_type(len(block)))
-        return _RowsByBin(block.signs, starts, rows)
-
-    def ends(self) -> np.ndarray:
-        """For each bin, where the bins of its side end."""
-        return np.repeat(np.cumsum(self.counts), self.counts)
-
-    def cut_below(self, chosen: int, is_filled: np.ndarray) -> tuple[int, int]:
-        """The column and threshold that lie halfway between a bin and the nearest values towards 0."""
-        side = np.searchsorted(np.cumsum(self.counts), chosen, "right")
-        first = self.counts[:side].sum()
-        edges = self.smallest[side] + np.arange(chosen - first + 1) * self.widths[side]
-        nearest = edges[1:][is_filled[first:chosen]].max(initial=1)
-        magnitude = int(np.clip(encode(decode(np.array([nearest, edges[-1]])).mean()), nearest, edges[-1]))
-        return side // 2, -magnitude if side % 2 else magnitude - 1
+    def of(cls, block: BinnedBlock) -> "_Bins":
+        columns, codes = block.columns[block.by_column], block.codes[block.by_column]
+        starts = np.union1d(run_starts(columns), run_starts(codes)).astype(np.int32)
+        return cls(block, columns[starts], codes[starts], starts, block.rows[block.by_column])
 
 
+@dataclass(frozen=True)
 class _Boosting:
     """The loop that both methods share. A subclass gives the derivatives and the value of a leaf."""
 
     n_stumps: int
+    significant_bits: int = 6
 
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:
         raise NotImplementedError
@@ -124,39 +92,61 @@ class _Boosting:
         raise NotImplementedError
 
     def fit(self, data: Dataset) -> StumpsModel:
-        negatives, positives = data.examples.class_sizes
+        coding, (negatives, positives) = Coding(self.significant_bits), data.examples.class_sizes
         if not data.examples.has_both_classes:
-            return StumpsModel(float(np.log((positives + 1) / (negatives + 1))))
-        with data.training.kept():
-            bins = _Bins.of(data)
-            shared_bins = data.spark.sparkContext.broadcast(bins)
-            with data.training.passes(lambda block: shared_bins.value.assign(block)) as passes:
-                return self._boost(passes, bins, data.examples.class_sizes)
-
-    def _boost(self, passes: Passes, bins: _Bins, class_sizes: tuple[int, int]) -> StumpsModel:
-        base, stumps, chosen, ends = self._initial_odds(class_sizes), [], np.empty(0, int), bins.ends()
-        for _ in range(self.n_stumps if len(ends) else 0):
-            by_bin, totals = passes.sum(self._sum_by_bin, (base, chosen, ends[chosen], [one.lift for one in stumps]))
-            # Each bin offers the cut that parts it, and the bins farther from 0, from all other rows.
-            running = np.pad(np.cumsum(by_bin, axis=1, dtype=float), ((0, 0), (1, 0)))
-            parted, is_filled = running.take(ends, axis=1) - running[:, :-1], by_bin[1] > 0
-            halves = totals[:, None] - parted, parted
-            best = np.argmax(is_filled * sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in halves))
-            at_zero, otherwise = (self._leaf(*half[:, best], totals[1] / sum(class_sizes)) for half in halves)
-            stumps.append(Stump(*bins.cut_below(best, is_filled), otherwise - at_zero))
-            base, chosen = base + at_zero, np.append(chosen, best)
-        return StumpsModel(base, stumps)
-
-    def _sum_by_bin(self, block: _RowsByBin, state: tuple) -> tuple[np.ndarray, np.ndarray]:
-        """The derivatives by bin and in all. Each stump so far is given by the range of bins that it lifts."""
-        base, firsts, ends, lifts = state
-        sizes = block.starts[ends] - block.starts[firsts]
-        lifted = block.rows.take(ranges(block.starts[firsts], sizes))
-        odds = base + np.bincount(lifted, np.repeat(lifts, sizes), len(block.signs))
-        derivatives = np.array(self._derivatives(odds, block.signs))
-        by_bin, filled = np.zeros((2, len(block.starts) - 1), np.float32), np.flatnonzero(np.diff(block.starts))
-        by_bin[:, filled] = np.add.reduceat(derivatives.take(block.rows, axis=1), block.starts[filled], axis=1)
-        return by_bin, derivatives.sum(axis=1)
+            return StumpsModel(coding, float(np.log((positives + 1) / (negatives + 1))))
+        model = StumpsModel(coding, self._initial_odds(data.examples.class_sizes))
+        with data.training.passes(lambda block: _Bins.of(coding(block))) as passes:
+            (n_bins,) = passes.sum(lambda bins, _: (len(bins.starts),))
+            n_shards = min(math.ceil(n_bins / BINS_PER_SHARD), passes.n_partitions)
+            for _ in range(self.n_stumps if n_bins else 0):
+                cut, totals = self._choose_cut(passes, model, n_shards)
+                mean_weight = totals[1] / (negatives + positives)
+                at_zero, otherwise = (self._leaf(*half, mean_weight) for half in (totals - cut.parted, cut.parted))
+                stump = Stump(cut.column, cut.threshold, otherwise - at_zero)
+                model = StumpsModel(coding, model.base + at_zero, (*model.stumps, stump))
+        return model
+
+    def _choose_cut(self, passes: Passes, model: StumpsModel, n_shards: int) -> tuple[_Cut, np.ndarray]:
+        """The best cut, ties to the first column, and the derivatives of all rows."""
+        if n_shards == 1:
+            histogram, totals = passes.sum(self._sum_by_bin, model)
+            return _best_cut(histogram, totals, model.coding), totals
+        (totals,) = passes.sum(lambda bins, state: (self._of_rows(bins, state).sum(axis=1),), model)
+
+        def scatter(blocks: Iterable[_Bins], state: StumpsModel) -> Iterator[tuple[int, Histogram]]:
+            histogram = Histogram.merge(self._sum_by_bin(bins, state)[0] for bins in blocks)
+            return histogram.deal(histogram.groups % n_shards)
+
+        def finish(pairs: Iterable[tuple[int, Histogram]], state: StumpsModel) -> list[_Cut]:
+            histogram = Histogram.merge(part for _, part in pairs)
+            return [_best_cut(histogram, totals, state.coding)] if len(histogram.codes) else []
+
+        return max(passes.shuffle(scatter, finish, model, n_shards), key=lambda cut: (cut.gain, -cut.column)), totals
+
+    def _of_rows(self, bins: _Bins, model: StumpsModel) -> np.ndarray:
+        return np.array(self._derivatives(model.log_odds(bins.block), bins.block.signs))
+
+    def _sum_by_bin(self, bins: _Bins, model: StumpsModel) -> tuple[Histogram, np.ndarray]:
+        derivatives = self._of_rows(bins, model)
+        by_bin = np.add.reduceat(derivatives.take(bins.rows, axis=1), bins.starts, axis=1)
+        return Histogram(bins.columns, bins.codes, by_bin.astype(np.float32)), derivatives.sum(axis=1)
+
+
+def _best_cut(histogram: Histogram, totals: np.ndarray, coding: Coding) -> _Cut:
+    """Each bin offers the cut that parts it, and its column's bins farther from 0, from all other rows."""
+    columns, codes, is_positive = histogram.groups, histogram.codes, histogram.codes > 0
+    bounds = np.append(run_starts(columns), len(columns))
+    running = np.pad(np.cumsum(histogram.sums, axis=1, dtype=float), ((0, 0), (1, 0)))
+    before, through = (np.repeat(running[:, ends], np.diff(bounds), axis=1) for ends in (bounds[:-1], bounds[1:]))
+    parted = np.where(is_positive, through - running[:, :-1], running[:, 1:] - before)
+    gains = sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in (totals[:, None] - parted, parted))
+    best = int(np.argmax(gains))
+    inner = best - 1 if is_positive[best] else best + 1
+    has_inner = 0 <= inner < len(codes) and (columns[inner], is_positive[inner]) == (columns[best], is_positive[best])
+    pair = np.sort([codes[best], codes[inner] if has_inner else 0])
+    threshold = coding.threshold(coding.decode(pair).mean(), *pair)
+    return _Cut(gains[best], int(columns[best]), int(threshold), parted[:, best])
 
 
 @dataclass(frozen=True)
@@ -165,8 +155,6 @@ class AdaBoost(_Boosting):
     are smoothed with half an average row of either class.
     """
 
-    n_stumps: int
-
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:
         return 0.0
 
@@ -183,7 +171,6 @@ class AdaBoost(_Boosting):
 class GradientBoosting(_Boosting):
     """Shrunken Newton steps on the logistic loss (Friedman, 2001)."""
 
-    n_stumps: int
     learning_rate: float = 0.1
 
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:

@@ -1,97 +1,110 @@
 """A model's inputs with their columns numbered, ready to be scored or trained on block by block."""
 
 import functools
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reeltone.frames import with_fields
 from reeltone.models.blocks import Block, run_starts
-from reeltone.models.features import Examples, Features
-from reeltone.models.numbering import Numbering, number_columns
+from reeltone.models.features import ROW_COLUMNS, CellTable, Examples, Features
+from reeltone.models.numbering import ColumnList, number_columns
 from reeltone.models.passes import TrainingRows
 from reeltone.operators.splits import FOLD_COLUMNS, FOLD_COUNTS
 from reeltone.session import ship_package
+from reeltone.sharing import share
 
-_ROW_COLUMNS = ("row_id", "split_name", "label")
+_ROWS_PER_BLOCK = 10_000
+_MAX_ROWS_PER_TASK = 200_000
+
+# Called once in a task, it gives the function that turns an Arrow batch into a block.
+_GetReader = Callable[[], Callable[[pa.RecordBatch], Block]]
 
 
 @dataclass(frozen=True)
 class Dataset:
     """``columns`` says which ``matrix, col_id`` each ``column``, from 0 to ``n_columns`` - 1, stands for."""
 
-    examples: Examples
+    features: Features
     columns: DataFrame
     n_columns: int
     training: TrainingRows
     _table: DataFrame
-    _numbering: Broadcast
+    _get_reader: _GetReader
 
     @classmethod
     def of(cls, features: Features) -> "Dataset":
-        examples, spark = features.examples, features.columns.sparkSession
+        spark = features.columns.sparkSession
         ship_package(spark)
-        numbering = number_columns(features.columns)
-        shared = spark.sparkContext.broadcast(numbering)
-        matrices = [matrix.alias(f"matrix_{place}") for place, matrix in enumerate(features.matrices)]
-        folds = [name for name in FOLD_COLUMNS if name in examples.rows.columns]
-        training = examples.rows.where("trains").select("row_id", "label", *folds, *matrices)
-        read = functools.partial(_read_blocks if examples.n_training else _no_blocks, training, shared)
-        return cls(
-            examples,
-            features.columns.withColumn("column", numbering.place()),
-            len(numbering.divisors),
-            TrainingRows(read, len(numbering.divisors)),
-            examples.rows.select(*_ROW_COLUMNS, *matrices),
-            shared,
-        )
+        columns, n_columns, rows, listed = number_columns(features)
+        get_reader = share(spark, functools.partial(_as_block, listed, n_columns)).get
+        training = rows.where("trains").drop("trains", "split_name")
+        read = functools.partial(_training_blocks, training, features.examples.n_training, get_reader)
+        table = rows.drop("trains", *FOLD_COLUMNS)
+        return cls(features, columns, n_columns, TrainingRows(spark, read, n_columns), table, get_reader)
 
     @property
     def spark(self) -> SparkSession:
         return self._table.sparkSession
 
+    @property
+    def examples(self) -> Examples:
+        return self.features.examples
+
+    def as_cells(self) -> CellTable:
+        return self.features.as_cells()
+
     def where(self, condition: Column) -> "Dataset":
         """The same inputs for scoring only some rows; the filter reaches the stored examples."""
-        return replace(self, _table=self._table.where(condition))
+        chosen = replace(self.examples, rows=self.examples.rows.where(condition))
+        return replace(self, features=self.features.of(chosen), _table=self._table.where(condition))
 
-    def score(self, scorer: Callable[[Block], Iterable[dict]], fields: str) -> DataFrame:
-        """``row_id, split_name, label`` and ``fields``; a block's rows once for each dict that ``scorer`` yields."""
-        shared, numbering = self.spark.sparkContext.broadcast(scorer), self._numbering
+    def score(self, scorer: Callable[[Block], Iterable[dict]], fields: str, kept: tuple = ROW_COLUMNS) -> DataFrame:
+        """The ``kept`` columns and ``fields``, which each dict that ``scorer`` yields for a block has to fill."""
+        get_scorer, get_reader = share(self.spark, scorer).get, self._get_reader
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            score, as_block = get_scorer(), get_reader()
             for batch in batches:
-                for scores in shared.value(_as_block(batch, numbering.value)):
-                    yield pa.record_batch({name: batch[name] for name in _ROW_COLUMNS} | scores)
+                for scores in score(as_block(batch)):
+                    yield pa.record_batch({name: batch[name] for name in kept} | scores)
 
-        return self._table.mapInArrow(score_batches, with_fields(self._table.select(*_ROW_COLUMNS), fields))
+        return self._table.mapInArrow(score_batches, with_fields(self._table.select(*kept), fields))
 
 
-def _read_blocks(rows: DataFrame, numbering: Broadcast) -> RDD:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [pickle.dumps(_as_block(batch, numbering.value))]})
+def _training_blocks(rows: DataFrame, n_rows: int, get_reader: _GetReader) -> RDD:
+    """Rows are dealt to blocks, and blocks to tasks, by their ids and number alone, so any cluster learns the same.
 
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    More tasks share a pass's work, but each sends back sums as large as the model; a square root balances both.
+    """
+    if not n_rows:  # One empty block gives every sum its shape.
+        empty = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
+        return rows.sparkSession.sparkContext.parallelize([get_reader()(empty)], 1)
+    n_tasks = max(2, math.isqrt(n_rows) // 30, n_rows // _MAX_ROWS_PER_TASK)
+    n_blocks = n_tasks * math.ceil(n_rows / n_tasks / _ROWS_PER_BLOCK)
 
+    def pack(block: pa.Table) -> pa.Table:
+        (batch,) = block.sort_by("row_id").combine_chunks().to_batches()
+        return pa.table({"block": [pickle.dumps(get_reader()(batch))]})
 
-def _no_blocks(rows: DataFrame, numbering: Broadcast) -> RDD:
-    """One empty block, which gives every sum its shape."""
-    empty = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
-    return rows.sparkSession.sparkContext.parallelize([_as_block(empty, numbering.value)], 1)
+    dealt = rows.withColumn("block_no", F.pmod(F.hash("row_id"), n_blocks)).repartitionById(n_tasks, "block_no")
+    return dealt.groupBy("block_no").applyInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _as_block(batch: pa.RecordBatch, numbering: Numbering) -> Block:
-    """Select, renumber and scale a batch's cells; those that share a place are added up."""
-    width, names, keys, weights = len(numbering.divisors), batch.schema.names, [], []
+def _as_block(listed: ColumnList | None, width: int, batch: pa.RecordBatch) -> Block:
+    """Select, renumber and scale a batch's cells; entries of the same cell are added up."""
+    names, keys, weights = batch.schema.names, [], []
     for place, matrix in enumerate(batch[name] for name in names if name.startswith("matrix_")):
         col_ids, values = matrix.flatten().flatten()
-        columns = numbering.places(place, col_ids)
+        columns = listed.places(place, col_ids) if listed else col_ids.to_numpy()
         is_read = (columns >= 0) & (values.to_numpy() != 0)
         keys.append((matrix.value_parent_indices().to_numpy() * width + columns)[is_read])
         weights.append(values.to_numpy()[is_read])
@@ -105,6 +118,6 @@ def _as_block(batch: pa.RecordBatch, numbering: Numbering) -> Block:
         folds={k: batch[name].to_numpy() for k, name in zip(FOLD_COUNTS, FOLD_COLUMNS) if name in names},
         rows=rows.astype(np.int32),
         columns=columns.astype(np.int32),
-        values=np.add.reduceat(weights[order], firsts) / numbering.divisors[columns],
+        values=np.add.reduceat(weights[order], firsts) / (listed.divisors[columns] if listed else 1),
         n_columns=width,
     )

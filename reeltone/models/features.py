@@ -4,9 +4,9 @@ Cells are shuffled once, to lie beside their row's label. After that, scoring, s
 columns are aggregations by column, and any number of models can read the same stored rows.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,25 @@ from reeltone.session import concurrently
 from reeltone.storage import materialize
 
 COLUMN_KEY = ["matrix", "col_id"]
+ROW_COLUMNS = ("row_id", "split_name", "label")
 
-_MAX_ROWS_PER_TASK = 200_000
+# The name of a sparse row, or the names of numeric columns.
+Matrix = str | tuple[str, ...]
 
 
-def _training_tasks(n_rows: int) -> int:
-    """More tasks share a pass's work, but each sends back sums as large as the model; a square root balances both."""
-    return max(2, math.isqrt(n_rows) // 30, n_rows // _MAX_ROWS_PER_TASK)
+class CellTable(NamedTuple):
+    """A model's inputs in long form, for models that are aggregates.
+
+    ``rows`` are described as in ``Examples``. Each of the ``cells`` has its row's description and
+    ``matrix, col_id, weight``. ``columns`` is as in ``Features``, or None for all columns unscaled.
+    """
+
+    rows: DataFrame
+    cells: DataFrame
+    columns: DataFrame | None = None
+
+    def as_cells(self) -> "CellTable":
+        return self
 
 
 @dataclass(frozen=True)
@@ -35,7 +47,7 @@ class Examples:
     """The stored rows that a model scores. Only those marked ``trains`` have any effect on it.
 
     ``rows`` has ``row_id, split_name, label, trains``, the training rows' folds if they were asked
-    for, and the inputs: numeric columns and sparse rows.
+    for, in a stack perhaps their ``layer``, and the inputs: numeric columns and sparse rows.
     """
 
     rows: DataFrame
@@ -60,19 +72,21 @@ class Examples:
         return cls(marked, n_rows, tuple(class_sizes))
 
     def extended(self, *additions: Transform) -> "Examples":
-        """The same examples stored with other columns, and mixed, since ids often run class by class."""
+        """The same examples stored with other columns."""
         rows = self.rows
         for add in additions:
             rows = add(rows)
-        tasks = _training_tasks(self.n_rows)
-        is_small = tasks < rows.sparkSession.sparkContext.defaultParallelism
-        dealt = rows.repartition(tasks, "row_id") if is_small else rows.repartition("row_id")
-        return replace(self, rows=materialize(dealt.sortWithinPartitions(F.xxhash64("row_id"), "row_id")))
+        return replace(self, rows=materialize(rows))
 
     def trained_on(self, trains: Column) -> "Examples":
         """The same stored rows with other training rows, and without folds."""
         return self._marked(self.rows.drop(*FOLD_COLUMNS), trains)
 
+    @property
+    def described_by(self) -> list[str]:
+        """The columns of ``rows`` that are no inputs."""
+        return [name for name in self.rows.columns if name in (*ROW_COLUMNS, "trains", "layer", *FOLD_COLUMNS)]
+
     @property
     def n_training(self) -> int:
         return sum(self.class_sizes)
@@ -84,14 +98,14 @@ class Examples:
 
 @dataclass(frozen=True)
 class Features:
-    """Matrices side by side, each an expression that gives a sparse row for every one of the examples.
+    """Matrices of the examples, side by side.
 
     ``columns`` lists the columns in use as ``matrix, col_id, divisor, n_cells``, where ``matrix`` is
     a place in ``matrices``.
     """
 
     examples: Examples
-    matrices: tuple[Column, ...]
+    matrices: tuple[Matrix, ...]
     columns: DataFrame
 
     @classmethod
@@ -99,7 +113,7 @@ class Features:
         """The sparse row ``name``, with every column that occurs in it or, if they are given, in ``cells``."""
         cells = examples.rows.select(F.inline(name)) if cells is None else cells
         by_column = cells.groupBy(F.lit(0).alias("matrix"), "col_id")
-        return cls(examples, (F.col(name),), by_column.agg(F.lit(1.0).alias("divisor"), F.count("*").alias("n_cells")))
+        return cls(examples, (name,), by_column.agg(F.lit(1.0).alias("divisor"), F.count("*").alias("n_cells")))
 
     @classmethod
     def dense(cls, examples: Examples, names: Sequence[str]) -> "Features":
@@ -109,7 +123,7 @@ class Features:
             [(0, place, 1.0, examples.n_rows) for place in range(len(names))],
             "matrix int, col_id bigint, divisor double, n_cells bigint",
         )
-        return cls(examples, (dense_row(names),), columns)
+        return cls(examples, (tuple(names),), columns)
 
     def of(self, examples: Examples) -> "Features":
         """The same columns, selected and scaled as they are now, of other examples."""
@@ -122,7 +136,7 @@ class Features:
 
     def max_abs_scaled(self) -> "Features":
         """All columns, each divided by its largest magnitude among the training rows if that is positive."""
-        return replace(self, columns=max_abs_divisors(self._cells(self.examples.rows, "trains")))
+        return replace(self, columns=max_abs_divisors(self.cells("trains")))
 
     def best_by_chi_square(self, count: int) -> "Features":
         """The ``count`` columns, unscaled, that score highest on the training rows."""
@@ -136,11 +150,20 @@ class Features:
         best = top_rows(materialize(scored), count, "f_score", [F.desc(name) for name in COLUMN_KEY])
         return replace(self, columns=best.drop("f_score"))
 
-    def _training_cells(self) -> DataFrame:
-        return self._cells(self.examples.rows.where("trains"), "label")
+    def sparse_rows(self) -> list[Column]:
+        """Each matrix as an expression over the examples."""
+        return [F.col(matrix) if isinstance(matrix, str) else dense_row(matrix) for matrix in self.matrices]
 
-    def _cells(self, rows: DataFrame, kept: str) -> DataFrame:
+    def cells(self, *kept: str) -> DataFrame:
+        """``matrix, col_id, weight`` of every cell, neither selected nor scaled, with its row's ``kept`` columns."""
         return union_all(
-            rows.select(kept, F.lit(place).alias("matrix"), F.inline(matrix))
-            for place, matrix in enumerate(self.matrices)
+            self.examples.rows.select(*kept, F.lit(place).alias("matrix"), F.inline(matrix))
+            for place, matrix in enumerate(self.sparse_rows())
         )
+
+    def as_cells(self) -> CellTable:
+        described_by = self.examples.described_by
+        return CellTable(self.examples.rows.select(*described_by), self.cells(*described_by), self.columns)
+
+    def _training_cells(self) -> DataFrame:
+        return self.cells("trains", "label").where("trains").drop("trains")

@@ -1,109 +1,47 @@
 """Random forests, extremely randomised trees and single decision trees, all grown on all rows.
 
-The trees grow together, one level per pass (as in PLANET; Panda et al., VLDB 2009). Each partition
-counts the classes per node, candidate column and value; a shuffle adds these histograms up and picks
-the splits; only the chosen splits are collected. The nodes on one level of a tree share one random
-draw of columns. A row passes just one of them, so its path still meets independent draws, and a pass
-has to read only the drawn columns.
+The trees grow together in two phases (as in PLANET; Panda et al., VLDB 2009). Nodes with many rows are
+split level by level: partitions count their classes, a shuffle adds these histograms up, and only the
+chosen splits are collected. Then the rows are shuffled to the subtrees below, which tasks finish on
+their own and store in a table. The number of passes depends on the depth alone.
 """
 
+import functools
 import math
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
-from reeltone.models import binned
-from reeltone.models.binned import BinnedBlock
-from reeltone.models.blocks import run_starts
+from reeltone import storage
+from reeltone.frames import as_tuples, small_frame
+from reeltone.models.binned import Coding, Histogram
+from reeltone.models.blocks import Block, run_starts
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes
-from reeltone.models.trees import ForestModel, Grove, Level, route
-from reeltone.storage import share_with_tasks
+from reeltone.models.splitting import Frontier, Growth, Nodes, Splits, Splitter, mixed, uniform
+from reeltone.models.trees import GROVE_FIELDS, NOWHERE, ForestModel, Handover, at_roots, route
 
-# The most leaves that a pass carries. Beyond that, the branches are halved and grown one half at a time.
-MAX_LEAVES = 2**22
+# A node with at most so many rows is finished within a task.
+SUBTREE_ROWS = 2**14
+# The largest table of subtrees, in Parquet bytes, that is sent to the tasks that score rows.
+MAX_LOADED_BYTES = 32 * 2**20
 
-_MERGE_AFTER_BINS = 2**22
+# Where the subtrees are whole trees, they all need the same rows, and few tasks save copying those.
+_GROVES_OF_WHOLE_TREES = 16
 _SLICES_PER_SHARD = 8
 # The distribution function of how often a bootstrap sample holds a row: Poisson with mean 1.
 _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
-class _Frontier(NamedTuple):
-    """What a pass needs: the splits so far, the open nodes' class counts, and the drawn ``trees, columns``."""
-
-    levels: tuple[Level, ...]
-    open_counts: np.ndarray
-    trees: np.ndarray
-    columns: np.ndarray
-    n_shards: int
-
-
-class _Splits(NamedTuple):
-    node: np.ndarray
-    column: np.ndarray
-    threshold: np.ndarray
-    moved: np.ndarray
-    gain: np.ndarray
-
-
-class _Histogram(NamedTuple):
-    """Rows per class for ``bin_keys`` of a code and a group: node * number of draws + draw."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def merge(cls, parts: Iterable["_Histogram"]) -> "_Histogram":
-        waiting = [cls(np.empty(0, np.int64), np.empty((0, 2), np.int64))]
-        for part in parts:
-            waiting.append(part)
-            if sum(len(one.keys) for one in waiting[1:]) > max(_MERGE_AFTER_BINS, len(waiting[0].keys)):
-                waiting = [cls._add_up(waiting)]
-        return cls._add_up(waiting)
-
-    @classmethod
-    def _add_up(cls, parts: list["_Histogram"]) -> "_Histogram":
-        keys, counts = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        return cls(keys[order[starts]], np.add.reduceat(counts.take(order, axis=0), starts))
-
-
-def _uniform(seed: int, *numbers: np.ndarray) -> np.ndarray:
-    """Random numbers in [0, 1) that depend only on the arguments, not on how rows are partitioned."""
-    state = np.full(1, seed, np.uint64)
-    for number in (np.zeros(1, np.uint64), *numbers):
-        state = state + number.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):  # SplitMix64
-            state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
-    return (state >> np.uint64(11)) / 2.0**53
-
-
-def _best_per_node(splits: _Splits) -> _Splits:
-    """Each node's split with the highest gain, ties to the first column."""
-    order = np.argsort(splits.node, kind="stable")
-    starts, gains = run_starts(splits.node[order]), splits.gain[order]
-    winners = order[gains == np.repeat(np.maximum.reduceat(gains, starts), np.diff(starts, append=len(order)))]
-    winners = winners[np.lexsort((splits.column[winners], splits.node[winners]))]
-    return _Splits(*(field[winners[run_starts(splits.node[winners])]] for field in splits))
-
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """A node's number of rows times one minus its Gini impurity."""
-    negative, positive = counts.T.astype(float)
-    return (negative * negative + positive * positive) / (negative + positive)
-
-
 @dataclass(frozen=True)
 class Forest:
-    """Trees that split by Gini impurity until their leaves are pure or ``max_depth`` levels are grown.
+    """Trees that split by Gini impurity until a leaf is pure, cannot be split, or lies ``max_depth`` splits deep.
 
-    A node that none of a level's columns can split gets another try on the next. Such trees grow
-    with the data; over very many rows a higher ``min_split_rows`` saves most of the passes.
+    A node needs ``min_split_rows`` to be split, and each side ``min_leaf_rows``. Raising these keeps the
+    trees of very many rows small. Values that agree in their first ``significant_bits`` are not told apart.
     """
 
     n_trees: int
@@ -112,116 +50,125 @@ class Forest:
     all_columns: bool = False
     max_depth: int = 30
     min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    significant_bits: int = 10
     seed: int = 0
 
     @classmethod
-    def extra_trees(cls, n_trees: int) -> "Forest":
+    def extra_trees(cls, n_trees: int, min_split_rows: int = 2) -> "Forest":
         """No resampling, and one random cut per candidate column (Geurts, Ernst and Wehenkel, 2006)."""
-        return cls(n_trees, bootstrap=False, random_cuts=True)
+        return cls(n_trees, bootstrap=False, random_cuts=True, min_split_rows=min_split_rows)
 
     @classmethod
-    def single_tree(cls) -> "Forest":
-        return cls(1, bootstrap=False, all_columns=True)
+    def single_tree(cls, min_split_rows: int = 2) -> "Forest":
+        return cls(1, bootstrap=False, all_columns=True, min_split_rows=min_split_rows)
 
     def fit(self, data: Dataset) -> ForestModel:
-        parts, decrease = [], np.zeros(data.n_columns)
-        with data.training.passes(BinnedBlock.of) as passes:
-            (root_counts,) = passes.sum(self._root_counts)
-            growing = [Grove.of_roots(root_counts)]
-            while growing:
-                grove = growing.pop()
-                is_open = grove.counts.all(axis=1) & (grove.counts.sum(axis=1) >= self.min_split_rows)
-                if len(grove.levels) == self.max_depth or not is_open.any() or not data.n_columns:
-                    part = grove.finished()
-                    parts.append(share_with_tasks(data.spark, pickle.dumps(part)) if growing else part)
-                elif np.count_nonzero(grove.counts.any(axis=1)) > MAX_LEAVES:
-                    growing += grove.halves()
-                else:
-                    splits = self._choose_splits(passes, grove, is_open, data.n_columns)
-                    decrease += np.bincount(splits.column, splits.gain, data.n_columns)
-                    growing.append(grove.split(splits.node, splits.column, splits.threshold, splits.moved))
-        n_voters = np.count_nonzero(root_counts.any(axis=1))
-        return ForestModel(self.n_trees, n_voters, parts, decrease / (decrease.sum() or 1))
-
-    def _class_counts(self, block: BinnedBlock, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """How often each row counts in its tree, in the column of its class."""
-        times = np.ones(len(rows), np.int64)
-        if self.bootstrap:
-            times = np.searchsorted(_BOOTSTRAP_CDF, _uniform(self.seed, trees, block.row_ids[rows]))
-        is_positive = block.signs[rows] > 0
-        return np.column_stack([times * ~is_positive, times * is_positive])
-
-    def _root_counts(self, block: BinnedBlock, _) -> tuple[np.ndarray]:
-        trees, rows = np.arange(self.n_trees)[:, None], np.arange(len(block))
-        return (np.array([self._class_counts(block, tree, rows).sum(axis=0) for tree in trees]),)
-
-    def _choose_splits(self, passes: Passes, grove: Grove, is_open: np.ndarray, n_columns: int) -> _Splits:
-        """One pass: the best split of every open node among its tree's candidate columns."""
-        n_drawn = n_columns if self.all_columns else math.isqrt(n_columns)
-        trees = np.flatnonzero(np.bincount(grove.trees_of(is_open)))
-        chances = (np.random.default_rng([self.seed, len(grove.levels), tree]) for tree in trees)
-        columns = np.concatenate([chance.choice(n_columns, n_drawn, replace=False) for chance in chances])
-        open_counts = grove.counts * is_open[:, None]
-        frontier = _Frontier(grove.levels, open_counts, np.repeat(trees, n_drawn), columns, passes.n_partitions)
-        found = passes.shuffle(self._scatter, self._best_cuts, frontier)
-        return _best_per_node(_Splits(*map(np.concatenate, zip(*found))))
-
-    def _scatter(self, blocks: Iterable[BinnedBlock], frontier: _Frontier) -> Iterator[tuple[int, _Histogram]]:
-        histogram = _Histogram.merge(self._count(block, frontier) for block in blocks)
-        nodes, draws = np.divmod(binned.split_keys(histogram.keys)[0], len(frontier.columns))
+        spark, coding, width = data.spark, Coding(self.significant_bits), data.n_columns
+        n_drawn = width if self.all_columns else math.isqrt(width)
+        splitter = Splitter(coding, width, n_drawn, self.random_cuts, self.min_split_rows, self.min_leaf_rows)
+        grower, table, trees = _Grower(self, splitter), storage.scratch_path(spark, "groves"), np.arange(self.n_trees)
+        with data.training.passes() as passes:
+            (root_counts,) = passes.sum(grower.root_counts)
+            roots = Nodes(trees, mixed(self.seed, ~trees), root_counts, np.full(self.n_trees, self.max_depth))
+            crown = splitter.grow(Growth(roots), functools.partial(grower.split_crown, passes), SUBTREE_ROWS)
+            handover = _plan_groves(crown.nodes, splitter.is_open(crown.nodes), whole_trees=not crown.levels)
+
+            def store(groves: RDD) -> None:
+                of_crown = small_frame(spark, [(NOWHERE, None, *crown.gains_by_column())], GROVE_FIELDS)
+                spark.createDataFrame(groves, GROVE_FIELDS, verifySchema=False).union(of_crown).write.parquet(table)
+
+            n_groves = max(len(handover.first_trees), 1)
+            passes.shuffle(grower.deal_rows, grower.finish_grove, (crown, handover), n_groves, keep=store)
+        stored, loaded = spark.read.schema(GROVE_FIELDS).parquet(table).select("grove", "branches"), None
+        if storage.is_smaller_than(stored, MAX_LOADED_BYTES):
+            loaded = {grove: pickle.loads(branches) for grove, branches in as_tuples(stored.dropna().toArrow())}
+        branches = crown.branches(is_leaf=handover.groves[:-1] == NOWHERE)
+        return ForestModel(coding, self.n_trees, int(root_counts.any(axis=0).sum()), branches, handover, table, loaded)
+
+
+def _plan_groves(leaves: Nodes, is_open: np.ndarray, whole_trees: bool) -> Handover:
+    """Line up the open leaves tree by tree, and cut the line into groves of about ``SUBTREE_ROWS`` rows."""
+    lined_up = np.flatnonzero(is_open)[np.argsort(leaves.trees[is_open], kind="stable")]
+    sizes = leaves.counts[:, lined_up].sum(axis=0)
+    grove_size = max(SUBTREE_ROWS, math.ceil(whole_trees * sizes.sum() / _GROVES_OF_WHOLE_TREES))
+    firsts = run_starts((np.cumsum(sizes) - sizes) // grove_size)
+    lengths = np.diff(firsts, append=len(sizes))
+    groves, roots = np.full((2, len(is_open) + 1), NOWHERE, np.int32)
+    groves[lined_up] = np.repeat(np.arange(len(firsts)), lengths)
+    roots[lined_up] = np.arange(len(sizes)) - np.repeat(firsts, lengths)
+    return Handover(groves, roots, leaves.trees[lined_up[firsts]], leaves.trees[lined_up[firsts + lengths - 1]])
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """The steps of both phases."""
+
+    forest: Forest
+    splitter: Splitter
+
+    def root_counts(self, block: Block, _) -> tuple[np.ndarray]:
+        times = self._times(range(self.forest.n_trees), block)
+        return (np.array([times[:, block.signs == sign].sum(axis=1, dtype=np.int64) for sign in (-1, 1)]),)
+
+    def split_crown(self, passes: Passes, frontier: Frontier) -> Splits:
+        deal = functools.partial(self._deal_histogram, passes.n_partitions)
+        found = passes.shuffle(deal, self._best_of_shard, frontier, passes.n_partitions)
+        return self.splitter.best_per_node(Splits.joined(found), frontier)
+
+    def deal_rows(self, blocks: Iterable[Block], state: tuple[Growth, Handover]) -> Iterator[tuple[int, tuple]]:
+        """A row is sent once to each grove that it reaches, however many of its subtrees that is."""
+        crown, handover = state
+        for block in blocks:
+            node_of = route(self.splitter.coding(block), self._sampled(block)[0], crown.levels)
+            for grove, rows, starts in handover.deal(node_of):
+                yield grove, (block.take(rows), starts)
+
+    def finish_grove(self, pairs: Iterable[tuple[int, tuple]], state: tuple[Growth, Handover]) -> list[tuple]:
+        """The row that stores a grove, grown from all the rows that reach it."""
+        (crown, handover), arrivals = state, list(pairs)
+        if not arrivals:
+            return []
+        grove, (blocks, starts) = arrivals[0][0], zip(*(part for _, part in arrivals))
+        block, node_of, first_tree = Block.stacked(blocks), np.hstack(starts), handover.first_trees[grove]
+        coded, times = self.splitter.coding(block), self._times(range(first_tree, first_tree + len(node_of)), block)
+        own = np.flatnonzero(handover.groves == grove)
+        roots, n_routed = crown.nodes.take(own[np.argsort(handover.roots[own])]), 0
+
+        def find_splits(frontier: Frontier) -> Splits:
+            nonlocal n_routed
+            route(coded, node_of, frontier.growth.levels[n_routed:])
+            n_routed = len(frontier.growth.levels)
+            histogram = Histogram.merge(self.splitter.count(coded, node_of, times, frontier))
+            return self.splitter.best_splits(histogram, frontier)
+
+        grown = self.splitter.grow(Growth(roots._replace(trees=roots.trees - first_tree)), find_splits)
+        return [(grove, pickle.dumps(grown.branches()), *grown.gains_by_column())]
+
+    def _times(self, trees: range, block: Block) -> np.ndarray:
+        """How often each row counts in each tree."""
+        if not self.forest.bootstrap:
+            return np.ones((len(trees), len(block)), np.uint8)
+        chances = (uniform(self.forest.seed, tree, block.row_ids) for tree in trees)
+        return np.array([np.searchsorted(_BOOTSTRAP_CDF, chance).astype(np.uint8) for chance in chances])
+
+    def _sampled(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Each row at the roots of the trees that it counts in, and how often it counts."""
+        times = self._times(range(self.forest.n_trees), block)
+        return np.where(times > 0, at_roots(*times.shape), NOWHERE), times
+
+    def _deal_histogram(self, n_shards: int, blocks: Iterable[Block], frontier: Frontier) -> Iterator[tuple]:
+        def count(block: Block) -> Iterator[Histogram]:
+            coded, (node_of, times) = self.splitter.coding(block), self._sampled(block)
+            return self.splitter.count(coded, route(coded, node_of, frontier.growth.levels), times, frontier)
+
+        histogram = Histogram.merge(part for block in blocks for part in count(block))
+        nodes, columns = np.divmod(histogram.groups, self.splitter.n_columns)
         # A node's columns are spread over as many shards as its share of the rows calls for, so no root is a hot key.
-        sizes = frontier.open_counts.sum(axis=1)
-        spreads = np.ceil(sizes * (_SLICES_PER_SHARD * frontier.n_shards / sizes.sum())).astype(np.int64)
-        slices = np.cumsum(spreads)[nodes] - draws % spreads[nodes]
-        shards = (slices % frontier.n_shards).astype(np.min_scalar_type(frontier.n_shards))
-        order = np.argsort(shards, kind="stable")
-        counts = histogram.counts.astype(np.min_scalar_type(histogram.counts.max(initial=0)))
-        for bins in np.split(order, run_starts(shards[order]))[1:]:
-            yield int(shards[bins[0]]), _Histogram(histogram.keys[bins], counts.take(bins, axis=0))
-
-    def _count(self, block: BinnedBlock, frontier: _Frontier) -> _Histogram:
-        draws, rows, codes = block.cells_in(frontier.columns)
-        trees = frontier.trees[draws]
-        nodes = route(block, self.n_trees, frontier.levels)[trees, rows]
-        live = np.flatnonzero(frontier.open_counts[nodes, 0])
-        counts = self._class_counts(block, trees[live], rows[live])
-        keys = binned.bin_keys(nodes[live].astype(np.int64) * len(frontier.columns) + draws[live], codes[live])
-        sampled = np.flatnonzero(counts[:, 0] + counts[:, 1])
-        return _Histogram(keys[sampled], counts.take(sampled, axis=0))
-
-    def _best_cuts(self, parts: Iterable[_Histogram], frontier: _Frontier) -> _Splits:
-        """Each node's best split among the complete (node, column) histograms of one shard."""
-        groups, codes, counts = _with_absent_cells(_Histogram.merge(parts), frontier)
-        nodes, draws = np.divmod(groups, len(frontier.columns))
-        starts, values = run_starts(groups), binned.decode(codes)
-        lengths = np.diff(starts, append=len(groups))
-        below = np.flatnonzero(groups[:-1] == groups[1:])  # The bins that a cut can lie just above.
-        if self.random_cuts:
-            lowest, highest = values[starts], values[starts + lengths - 1]
-            drawn = frontier.trees[draws[starts]], frontier.columns[draws[starts]]
-            chance = _uniform(self.seed, np.array([len(frontier.levels)]), *drawn)
-            cuts = np.repeat(lowest + chance * (highest - lowest), lengths)[below]
-            is_drawn = (values[below] <= cuts) & (cuts < values[below + 1])
-            below, cuts = below[is_drawn], cuts[is_drawn]
-        else:
-            cuts = (values[below] + values[below + 1]) / 2
-
-        whole, through = frontier.open_counts[nodes[below]], np.cumsum(counts, axis=0)
-        left = through[below] - (through - counts)[np.repeat(starts, lengths)[below]]
-        thresholds = np.clip(binned.encode(cuts), codes[below], codes[below + 1] - 1).astype(np.int16)
-        moved = np.where(thresholds[:, None] >= 0, whole - left, left)
-        gains = np.maximum(_purity(left) + _purity(whole - left) - _purity(whole), 0)
-        columns = frontier.columns[draws[below]].astype(np.int32)
-        return _best_per_node(_Splits(nodes[below].astype(np.int32), columns, thresholds, moved, gains))
-
-
-def _with_absent_cells(histogram: _Histogram, frontier: _Frontier) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Groups, codes and counts, with a bin at 0 for the rows of a node that have no cell in the column."""
-    groups = binned.split_keys(histogram.keys)[0]
-    starts = run_starts(groups)
-    absent = frontier.open_counts[groups[starts] // len(frontier.columns)] - np.add.reduceat(histogram.counts, starts)
-    has_absent = np.flatnonzero(absent[:, 0] + absent[:, 1])
-    zero_keys = binned.bin_keys(groups[starts[has_absent]], 0)
-    places = np.searchsorted(histogram.keys, zero_keys)
-    groups, codes = binned.split_keys(np.insert(histogram.keys, places, zero_keys))
-    return groups, codes, np.insert(histogram.counts, places, absent[has_absent], axis=0)
+        sizes = frontier.growth.nodes.counts[:, frontier.open_nodes].sum(axis=0)
+        spreads = np.ceil(sizes * (_SLICES_PER_SHARD * n_shards / sizes.sum())).astype(np.int64)
+        places = np.searchsorted(frontier.open_nodes, nodes)
+        return histogram.deal((np.cumsum(spreads)[places] - columns % spreads[places]) % n_shards)
+
+    def _best_of_shard(self, pairs: Iterable[tuple[int, Histogram]], frontier: Frontier) -> list[Splits]:
+        return [self.splitter.best_splits(Histogram.merge(part for _, part in pairs), frontier)]

@@ -1,33 +1,23 @@
-"""Linear classifiers fitted to their optimum: logistic regression and support vector machines.
+"""Linear classifiers fitted to their optimum: logistic regression, support vector machines, modified Huber.
 
 Spark ML offers neither the squared hinge nor an L1 support vector machine, and it would run the
 hundreds of fits of a grid search as separate sequences of jobs. Here they share their passes.
 """
 
-import functools
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from reeltone.models.base import FoldScores, Model, judge_folds
-from reeltone.models.blocks import Block, SparseOperator, sigmoid
+from reeltone.models.base import FoldScores, Model
+from reeltone.models.blocks import Block, ColumnSums, SparseOperator, sigmoid
 from reeltone.models.dataset import Dataset
-from reeltone.models.solvers import (
-    EXACT,
-    RANKING,
-    USUAL,
-    LossSums,
-    Precision,
-    dot,
-    newton,
-    quasi_newton,
-    solve_together,
-)
-
-# The most weights that one pass carries; a larger search is run in several groups.
-MAX_WEIGHTS_PER_PASS = 2**23
+from reeltone.models.solvers import TOLERANCE, LossSums, dot, newton, quasi_newton, solve_together
+
+# How many weights the fits that share a pass may have together. One fit may have any number.
+MAX_WEIGHTS_PER_PASS = 2**21
 NEGLIGIBLE_WEIGHT = 1e-5
 
 # A fold, as (k, its number), or None for no fold at all.
@@ -44,8 +34,14 @@ def _squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return short * short, -2 * short, 2.0 * (short > 0)
 
 
+def _modified_huber(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The squared hinge, continued as a straight line below a margin of -1."""
+    short = np.clip(1 - margins, 0, 2)
+    return short * (2 - 2 * margins - short), -2 * short, 2.0 * (np.abs(margins) < 1)
+
+
 # Each loss gives its value and its first and second derivative at the margins y * score.
-_LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge}
+_LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge, "modified_huber": _modified_huber}
 
 
 @dataclass(frozen=True)
@@ -81,40 +77,61 @@ def trains_on(folds: dict[int, np.ndarray], n_rows: int, left_out: Sequence[Fold
     return np.column_stack([counts[fold] for fold in left_out])
 
 
-def _fold_model_scores(weights: np.ndarray, block: Block, fold: int) -> np.ndarray:
-    return linear_scores(block, weights[fold])
+def fits_per_pass(data: Dataset) -> int:
+    return max(MAX_WEIGHTS_PER_PASS // (data.n_columns + 1), 1)
 
 
-def judge_linear_folds(data: Dataset, k: int, weights: Sequence[np.ndarray]) -> FoldScores:
-    """Judge fold models that are listed step by step and, within a step, fold by fold."""
-    by_fold = np.stack([np.column_stack(weights[fold::k]) for fold in range(k)], dtype=np.float32)
-    return judge_folds(data, k, functools.partial(_fold_model_scores, by_fold))
+def _count_held_out(block: Block, state: tuple[np.ndarray, list[Fold]]) -> tuple[np.ndarray, np.ndarray]:
+    weights, left_out = state
+    is_held_out = ~trains_on(block.folds, len(block), left_out)
+    is_right = (linear_scores(block, weights) > 0) == (block.signs[:, None] > 0)
+    return (is_right & is_held_out).sum(axis=0), is_held_out.sum(axis=0)
 
 
-def in_groups(data: Dataset, candidates: Sequence, k: int, validate: Callable[[Sequence], FoldScores]) -> FoldScores:
-    """Validate as many candidates at a time as one pass can carry."""
-    size = max(MAX_WEIGHTS_PER_PASS // ((data.n_columns + 1) * k), 1)
+def judge_linear_folds(data: Dataset, n_steps: int, k: int, waves: Iterable[dict[int, LinearModel]]) -> FoldScores:
+    """Judge fold models as they come, each under the number step * k + fold, and keep none of them."""
+    scores = FoldScores(np.zeros((n_steps, k), np.int64), np.zeros(k, np.int64))
     with data.training.kept():
-        parts = [validate(group) for group in itertools.batched(candidates, size)]
-    return FoldScores(np.concatenate([part.correct for part in parts]), parts[0].rows)
+        for models in waves:
+            steps, folds = np.divmod(list(models), k)
+            weights = np.column_stack([model.weights for model in models.values()]).astype(np.float32)
+            counts = data.training.sum(_count_held_out, (weights, [(k, fold) for fold in folds]))
+            scores.correct[steps, folds], scores.rows[folds] = counts
+    return scores
+
+
+def _cost(strength: float, averaged: bool, data: Dataset, left_out: Fold) -> float:
+    """What the summed loss is multiplied by. Each class is cut into folds with the larger ones first."""
+    if not averaged:
+        return strength
+    sizes = data.examples.class_sizes
+    n_left_out = sum(len(range(left_out[1], size, left_out[0])) for size in sizes) if left_out else 0
+    return 1 / (strength * max(sum(sizes) - n_left_out, 1))
 
 
 @dataclass(frozen=True)
 class LinearClassifier:
     """Minimises the ``penalty`` (``l1`` or ``l2``) plus ``strength`` times the summed ``loss``.
 
-    The loss is ``logistic`` or ``squared_hinge``.
+    If ``averaged``, it minimises the mean loss plus ``strength`` times the penalty instead. The loss is
+    ``logistic``, ``squared_hinge`` or ``modified_huber``.
     """
 
     loss: str = "logistic"
     penalty: str = "l2"
     strength: float = 1.0
-    precision: Precision = USUAL
+    averaged: bool = False
+    tolerance: float = TOLERANCE
 
     @classmethod
     def selector(cls, cost: float) -> "LinearClassifier":
         """The L1 machine whose non-zero weights select columns; a lower ``cost`` keeps fewer."""
-        return cls("squared_hinge", "l1", cost, EXACT)
+        return cls("squared_hinge", "l1", cost)
+
+    @classmethod
+    def converged_sgd(cls, loss: str, strength: float = 0.0001) -> "LinearClassifier":
+        """The model that stochastic gradient descent tends to, reached in far fewer passes and in any row order."""
+        return cls(loss, "l2", strength, averaged=True)
 
     def fit(self, data: Dataset) -> LinearModel:
         return fit_linear(data, [(self, None)])[0]
@@ -124,30 +141,27 @@ class LinearClassifier:
 
 
 def cross_validate_linear(data: Dataset, candidates: Sequence[LinearClassifier], k: int) -> FoldScores:
-    """One step of fold scores for each candidate. Fold models are fitted more loosely unless they must be exact."""
-
-    def validate(some: Sequence[LinearClassifier]) -> FoldScores:
-        learners = [one if one.precision == EXACT else replace(one, precision=RANKING) for one in some]
-        models = fit_linear(data, [(learner, (k, fold)) for learner in learners for fold in range(k)])
-        return judge_linear_folds(data, k, [model.weights for model in models])
-
-    return in_groups(data, candidates, k, validate)
+    """One step of fold scores for each candidate."""
+    fits = [(candidate, (k, fold)) for candidate in candidates for fold in range(k)]
+    return judge_linear_folds(data, len(candidates), k, _fit_in_waves(data, fits))
 
 
 class _Design:
-    """A block's rows, with a last column of ones for the intercept, ready for products both ways."""
+    """A block's rows in the columns that they use, then a column of ones for the intercept, for products both ways."""
 
     def __init__(self, block: Block):
         rows = np.append(block.rows, np.arange(len(block), dtype=np.int32))
-        columns = np.append(block.columns, np.full(len(block), block.n_columns, np.int32))
         values = np.append(block.values, np.ones(len(block))).astype(np.float32)
-        self.signs, self.folds = block.signs, block.folds
-        self.forward = SparseOperator(rows, columns, values, len(block))
-        self.backward = SparseOperator(columns, rows, values, block.n_columns + 1)
+        columns = np.append(block.columns, np.full(len(block), block.n_columns))
+        self.used, columns = np.unique(columns, return_inverse=True)
+        self.signs, self.folds, self.width = block.signs, block.folds, block.n_columns + 1
+        self.forward = SparseOperator(rows, columns.astype(np.int32), values, len(block))
+        self.backward = SparseOperator(columns, rows, values, len(self.used))
 
 
-def _column_sums(design: _Design, _) -> tuple[np.ndarray, np.ndarray]:
-    return design.backward.times(np.ones((len(design.signs), 1)))[:, 0], design.backward.squared_lengths()
+def _column_sums(design: _Design, _) -> tuple[ColumnSums]:
+    sums = design.backward.times(np.ones((len(design.signs), 1)))[:, 0], design.backward.squared_lengths()
+    return (ColumnSums.of(design.used, np.array(sums), design.width),)
 
 
 class _Centring:
@@ -159,11 +173,14 @@ class _Centring:
 
     # A column's curvature is estimated from this much of its own variance, and for the rest from the mean one.
     _OWN_SHARE = 0.35
+    # A few huge columns must not make all others look steep, which would stop a fit early.
+    _MAX_MEAN_PER_MEDIAN = 30
 
     def __init__(self, sums: np.ndarray, squares: np.ndarray, n_rows: int):
         means = sums[:-1] / n_rows
         variances = np.maximum(squares[:-1] / n_rows - means**2, 0)
-        typical = variances[variances > 0].mean() if variances.any() else 1.0
+        varying = variances[variances > 0]
+        typical = min(varying.mean(), self._MAX_MEAN_PER_MEDIAN * np.median(varying)) if len(varying) else 1.0
         self._means = np.append(means, 0)
         self._variances = np.append(self._OWN_SHARE * variances + (1 - self._OWN_SHARE) * typical, 1).astype(np.float32)
 
@@ -177,74 +194,105 @@ class _Centring:
 def _loss_sums(design: _Design, state: tuple[np.ndarray, list[str], list[Fold]]):
     """For each model: its loss, the gradient, and the sum of the loss's second derivatives."""
     weights, losses, left_out = state
-    margins = design.signs * design.forward.times(np.ascontiguousarray(weights.T)).T.copy()
+    margins = design.signs * design.forward.times(np.ascontiguousarray(weights[:, design.used].T)).T.copy()
     counted = trains_on(design.folds, len(design.signs), left_out).T.astype(float, order="C")
     values, curvatures, slopes = np.empty(len(losses)), np.empty(len(losses)), np.empty(margins.shape, np.float32)
     for model, loss in enumerate(losses):
         value, slope, curvature = _LOSSES[loss](margins[model])
         values[model], curvatures[model] = dot(value, counted[model]), dot(curvature, counted[model])
         slopes[model] = slope * counted[model] * design.signs
-    return values, design.backward.times(slopes.T.copy()).T.copy(), curvatures
+    return values, ColumnSums.of(design.used, design.backward.times(slopes.T.copy()).T, design.width), curvatures
 
 
-def fit_linear(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> list[LinearModel]:
-    """Fit each classifier on the training rows outside its fold, all in the same passes."""
-    if not fits:
-        return []
+def _plan_lanes(fits: Sequence[tuple[LinearClassifier, Fold]], costs: Sequence[float], n_lanes: int) -> list[list[int]]:
+    """Runs of fits that differ only in their rising cost; as many runs as can share a pass, if there are fewer."""
+    paths = defaultdict(list)
+    for place in np.argsort(costs, kind="stable").tolist():
+        learner, fold = fits[place]
+        paths[learner.loss, learner.penalty, fold].append(place)
+    per_path = max(n_lanes // len(paths), 1)
+    return [lane.tolist() for path in paths.values() for lane in np.array_split(path, min(per_path, len(path)))]
+
+
+def _fit_in_waves(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> Iterator[dict[int, LinearModel]]:
+    """The models by their place in ``fits``. A wave is the next fit of each lane, started from the one before it."""
+    costs = [_cost(learner.strength, learner.averaged, data, fold) for learner, fold in fits]
     with data.training.passes(_Design) as passes:
-        centring = _Centring(*passes.sum(_column_sums), max(data.examples.n_training, 1))
+        centring = _Centring(*np.asarray(passes.sum(_column_sums)[0]), max(data.examples.n_training, 1))
 
+    def solve(wave: list[int], starts: list[np.ndarray]) -> list:
         def evaluate(places: list[int], points: list[np.ndarray]) -> Iterable[LossSums]:
+            learners, left_out = zip(*(fits[wave[place]] for place in places))
             weights = np.array([centring.plain_weights(point) for point in points], np.float32)
-            state = weights, [fits[place][0].loss for place in places], [fits[place][1] for place in places]
-            return map(centring.centred_sums, *passes.sum(_loss_sums, state))
+            sums = passes.sum(_loss_sums, (weights, [learner.loss for learner in learners], left_out))
+            return map(centring.centred_sums, *map(np.asarray, sums))
+
+        settings = ((costs[place], fits[place][0].penalty, fits[place][0].tolerance) for place in wave)
+        with data.training.passes(_Design) as passes:
+            return solve_together([quasi_newton(start, *setting) for start, setting in zip(starts, settings)], evaluate)
+
+    for lanes in itertools.batched(_plan_lanes(fits, costs, fits_per_pass(data)), fits_per_pass(data)):
+        starts = [np.zeros(data.n_columns + 1)] * len(lanes)
+        for row in itertools.zip_longest(*sorted(lanes, key=len, reverse=True)):
+            wave = [place for place in row if place is not None]
+            solutions = solve(wave, starts)
+            starts = [found.weights for found in solutions]
+            yield {
+                place: LinearModel(centring.plain_weights(found.weights), fits[place][0].loss, found.objective)
+                for place, found in zip(wave, solutions)
+            }
 
-        solvers = [quasi_newton(data.n_columns + 1, one.strength, one.penalty, one.precision) for one, _ in fits]
-        solutions = solve_together(solvers, evaluate)
-    return [
-        LinearModel(centring.plain_weights(found.weights), one.loss, found.objective)
-        for (one, _), found in zip(fits, solutions)
-    ]
+
+def fit_linear(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> list[LinearModel]:
+    """Fit each classifier on the training rows outside its fold, in shared passes."""
+    if not fits:
+        return []
+    with data.training.kept():
+        models = {place: model for wave in _fit_in_waves(data, fits) for place, model in wave.items()}
+    return [models[place] for place in range(len(fits))]
 
 
 @dataclass(frozen=True)
-class DenseLogistic:
-    """L2 logistic regression for a few dozen unscaled columns, or for only the listed ``columns`` of them."""
+class DenseClassifier:
+    """An L2 ``LinearClassifier`` for a few dozen unscaled columns, or for only the listed ``columns`` of them."""
 
     strength: float = 1.0
     columns: tuple[int, ...] | None = None
+    loss: str = "logistic"
+    averaged: bool = False
 
     def fit(self, data: Dataset) -> LinearModel:
         return fit_dense(data, [(self, None)])[0]
 
     def cross_validate(self, data: Dataset, strengths: Sequence[float], k: int) -> FoldScores:
-        fits = [(DenseLogistic(cost, self.columns), (k, fold)) for cost in strengths for fold in range(k)]
-        return judge_linear_folds(data, k, [model.weights for model in fit_dense(data, fits)])
+        fits = [(replace(self, strength=strength), (k, fold)) for strength in strengths for fold in range(k)]
+        return judge_linear_folds(data, len(strengths), k, [dict(enumerate(fit_dense(data, fits)))])
 
 
-def _newton_sums(block: Block, state: list[tuple[np.ndarray, np.ndarray, Fold]]):
+def _newton_sums(block: Block, state: list[tuple[np.ndarray, np.ndarray, str, Fold]]):
     inputs = np.column_stack([block.dense(), np.ones(len(block))]) * block.signs[:, None]
-    counts = trains_on(block.folds, len(block), [fold for _, _, fold in state])
+    counts = trains_on(block.folds, len(block), [fold for *_, fold in state])
     sums = []
-    for (weights, columns, _), counted in zip(state, counts.T):
+    for (weights, columns, loss, _), counted in zip(state, counts.T):
         seen = inputs[:, columns]
-        values, slopes, curvatures = np.array(_logistic(seen @ weights)) * counted
+        values, slopes, curvatures = np.array(_LOSSES[loss](seen @ weights)) * counted
         sums += [values.sum(), slopes @ seen, (seen.T * curvatures) @ seen]
     return tuple(sums)
 
 
-def fit_dense(data: Dataset, fits: Sequence[tuple[DenseLogistic, Fold]]) -> list[LinearModel]:
+def fit_dense(data: Dataset, fits: Sequence[tuple[DenseClassifier, Fold]]) -> list[LinearModel]:
     """Like ``fit_linear``, by Newton's method."""
     intercept = data.n_columns
     used = [np.array([*(range(intercept) if one.columns is None else one.columns), intercept]) for one, _ in fits]
+    costs = [_cost(learner.strength, learner.averaged, data, fold) for learner, fold in fits]
     with data.training.passes() as passes:
 
         def evaluate(places: list[int], points: list[np.ndarray]) -> list[LossSums]:
-            state = [(point, used[place], fits[place][1]) for place, point in zip(places, points)]
+            state = [(point, used[place], fits[place][0].loss, fits[place][1]) for place, point in zip(places, points)]
             return [LossSums(*sums) for sums in itertools.batched(passes.sum(_newton_sums, state), 3)]
 
-        solutions = solve_together([newton(len(some), one.strength) for some, (one, _) in zip(used, fits)], evaluate)
+        solutions = solve_together([newton(len(some), cost) for some, cost in zip(used, costs)], evaluate)
     return [
-        LinearModel(np.bincount(some, found.weights, intercept + 1), "logistic", found.objective)
-        for some, found in zip(used, solutions)
+        LinearModel(np.bincount(some, found.weights, intercept + 1), learner.loss, found.objective)
+        for some, found, (learner, _) in zip(used, solutions, fits)
     ]

@@ -1,31 +1,30 @@
-"""Giving each column of a model's matrices a place among the model's weights.
+"""Giving each column of a model's matrices its own place among the model's weights.
 
-A model is broadcast, so its width is bounded. Up to ``MAX_COLUMNS`` every column has its own place.
-A wider input, such as the whole vocabulary of a huge corpus, keeps all its cells but shares places
-by hashing (Weinberger et al., ICML 2009).
+Places follow the order of ``matrix, col_id``. Up to ``MAX_LISTED_COLUMNS``, tasks look them up in a
+shared list. The cells of a wider input get theirs from a join instead, with the same result.
 """
 
-import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.frames import collect_at_most, collect_if_small
+from reeltone.frames import collect_if_small
+from reeltone.models.features import COLUMN_KEY, Features
+from reeltone.operators.joins import look_up
+from reeltone.operators.matrix import with_sparse_row
+from reeltone.operators.ordering import number_rows
+from reeltone.storage import materialize
 
-# The largest prime below 2**22, so that ids with any regular spacing spread over all places.
-MAX_COLUMNS = 4_194_301
-
-_MATRIX_STRIDE = 1_000_003
-
-_log = logging.getLogger(__name__)
+MAX_LISTED_COLUMNS = 2**21
 
 
 @dataclass(frozen=True)
-class OwnPlaces:
+class ColumnList:
     """Place i belongs to column ``col_ids[i]`` of matrix ``matrices[i]``; both are sorted."""
 
     matrices: np.ndarray
@@ -37,37 +36,33 @@ class OwnPlaces:
         first, end = np.searchsorted(self.matrices, [matrix, matrix + 1])
         return pc.add(pc.index_in(col_ids, pa.array(self.col_ids[first:end])), first).fill_null(-1).to_numpy()
 
-    def place(self) -> Column:
-        """The same as an expression over the table of columns, which is known to be small enough to sort."""
-        return F.row_number().over(Window.orderBy("matrix", "col_id")) - 1
-
-
-@dataclass(frozen=True)
-class SharedPlaces:
-    """Columns that share a place are added up and scaled by the largest of their divisors."""
-
-    divisors: np.ndarray
-
-    def places(self, matrix: int, col_ids: pa.Array) -> np.ndarray:
-        width = len(self.divisors)
-        return (col_ids.to_numpy() % width + matrix * _MATRIX_STRIDE) % width
 
-    def place(self) -> Column:
-        width = len(self.divisors)
-        return ((F.pmod("col_id", width) + F.col("matrix") * _MATRIX_STRIDE) % width).cast("int")
+class Numbering(NamedTuple):
+    """``columns`` has each one's place as ``column``, and ``rows`` has the sparse rows ``matrix_0`` and so on.
 
+    Without ``listed``, there is one such matrix, whose cells already have their places and scale.
+    """
 
-Numbering = OwnPlaces | SharedPlaces
+    columns: DataFrame
+    n_columns: int
+    rows: DataFrame
+    listed: ColumnList | None
 
 
-def number_columns(columns: DataFrame) -> Numbering:
-    """The numbering for a table of ``matrix, col_id, divisor``."""
-    listed = collect_if_small(columns.select("matrix", "col_id", "divisor"), MAX_COLUMNS)
+def number_columns(features: Features) -> Numbering:
+    examples = features.examples
+    listed = collect_if_small(features.columns.select(*COLUMN_KEY, "divisor"), MAX_LISTED_COLUMNS)
     if listed is not None:
-        in_order = listed.sort_by([("matrix", "ascending"), ("col_id", "ascending")])
-        return OwnPlaces(*(column.to_numpy() for column in in_order.columns))
-    _log.warning("a model has more than %d columns, so some of them will share their weights", MAX_COLUMNS)
-    shared = SharedPlaces(np.ones(MAX_COLUMNS))
-    largest = collect_at_most(columns.groupBy(shared.place()).agg(F.max("divisor")), MAX_COLUMNS, "places")
-    shared.divisors[largest[0].to_numpy()] = largest[1].to_numpy()
-    return shared
+        in_order = listed.sort_by([(name, "ascending") for name in COLUMN_KEY])
+        matrices = (matrix.alias(f"matrix_{place}") for place, matrix in enumerate(features.sparse_rows()))
+        return Numbering(
+            features.columns.withColumn("column", F.row_number().over(Window.orderBy(*COLUMN_KEY)) - 1),
+            len(listed),
+            examples.rows.select(*examples.described_by, *matrices),
+            ColumnList(*(column.to_numpy() for column in in_order.columns)),
+        )
+    columns = number_rows(materialize(features.columns), COLUMN_KEY, "column")
+    placed = look_up(features.cells("row_id"), columns, COLUMN_KEY, ["column", "divisor"], uses="n_cells")
+    cells = placed.selectExpr("row_id", "column AS col_id", "weight / divisor AS weight")
+    rows = with_sparse_row(examples.rows.select(*examples.described_by), cells, "matrix_0")
+    return Numbering(columns, columns.count(), materialize(rows), None)

@@ -1,14 +1,14 @@
 """Going over the training rows again and again.
 
-Rows stay on the executors. What travels is the model and sums over rows of the model's size. A fit
-takes up to hundreds of passes, each folding partitions into arrays and adding those up in a tree. As
-in Spark's own estimators they run on a cached RDD, which costs a third of planning a query per pass.
+Rows stay on the executors. What travels is the model and sums over rows of at most the model's size.
+A fit takes up to hundreds of passes, each folding partitions into arrays and adding those up in a
+tree. As in Spark's own estimators they run on a cached RDD, which costs a third of planning a query
+per pass.
 """
 
 import functools
 import gc
 import math
-import pickle
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -16,13 +16,19 @@ from typing import Any
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from reeltone.models.blocks import Block
+from reeltone.sharing import share
 
-# One process adds up at most this many partitions' sums, and fewer if together they would be this wide.
+# How many fits may hold their state at once, however many threads have one to run.
+MAX_CONCURRENT_FITS = 12
+
+# One process adds up at most this many partitions' sums, and fewer if together they would be this large.
 _MAX_FAN_IN = 16
-_MAX_SUMMED_COLUMNS = 2**22
-_SMALL_STATE_BYTES = 2**19
+_MAX_SUMMED_BYTES = 2**26
+
+_fitting = threading.BoundedSemaphore(MAX_CONCURRENT_FITS)
 
 Sums = tuple[np.ndarray | float, ...]
 Prepare = Callable[[Block], Any]
@@ -41,37 +47,44 @@ def _settle_worker() -> None:
 class Passes:
     """Passes over prepared blocks. They keep no state on the executors, so any task can be retried."""
 
-    def __init__(self, blocks: RDD, n_columns: int):
-        self.blocks = blocks
+    def __init__(self, spark: SparkSession, blocks: RDD, n_columns: int):
+        self.spark, self.blocks, self.n_columns = spark, blocks, n_columns
         self.n_partitions = blocks.getNumPartitions()
-        fan_in = min(max(_MAX_SUMMED_COLUMNS // (n_columns + 1), 2), _MAX_FAN_IN)
-        self._depth = max(math.ceil(math.log(self.n_partitions, fan_in)), 1)
 
-    def sum(self, per_block: Callable[[Any, Any], Sums], state: Any = None, combine: Callable = _add) -> Sums:
-        """``per_block(block, state)`` of all blocks, by default added up element by element."""
+    def sum(self, per_block: Callable[[Any, Any], Sums], state: Any = None) -> Sums:
+        """``per_block(block, state)`` of all blocks, added up element by element."""
 
         def per_partition(blocks: Iterator, value: Any) -> Iterator[Sums]:
             results = (per_block(block, value) for block in blocks)
             for first in results:
-                yield functools.reduce(combine, results, first)
+                yield functools.reduce(_add, results, first)
 
-        return self._reduce(per_partition, state, combine)
+        return self._reduce(per_partition, state)
 
     def sum_partitions(self, per_partition: Callable[[Iterable, Any], Sums], state: Any) -> Sums:
         """The sum of ``per_partition(blocks, state)``, for methods that learn as they go through the blocks."""
-        return self._reduce(lambda blocks, value: [per_partition(blocks, value)], state, _add)
+        return self._reduce(lambda blocks, value: [per_partition(blocks, value)], state)
 
-    def shuffle(self, scatter: Callable[[Iterable, Any], Iterable], finish: Callable, state: Any) -> list:
-        """For sums too large for one process. ``scatter(blocks, state)`` yields ``(shard, part)`` with a
-        shard below ``n_partitions``, and only ``finish(parts, state)`` of each shard is collected.
+    def shuffle(self, scatter: Callable, finish: Callable, state: Any, n_shards: int, keep: Callable = RDD.collect):
+        """For work too large for one process. ``scatter(blocks, state)`` yields ``(shard, part)``, each shard's
+        pairs go to ``finish(pairs, state)``, and ``keep`` is given the RDD of what that yields.
         """
-        with self._sharing(state) as get_state:
-            parts = self._map(scatter, get_state).partitionBy(self.n_partitions, int).values()
-            return parts.mapPartitions(lambda of_shard: [finish(of_shard, get_state())]).collect()
+        get_state, release, _ = share(self.spark, state)
+        try:
+            pairs = self._map(scatter, get_state).partitionBy(n_shards, int)
+            return keep(pairs.mapPartitions(lambda of_shard: finish(of_shard, get_state())))
+        finally:
+            release()
 
-    def _reduce(self, per_partition: Callable, state: Any, combine: Callable) -> Sums:
-        with self._sharing(state) as get_state:
-            return self._map(per_partition, get_state).treeReduce(combine, self._depth)
+    def _reduce(self, per_partition: Callable, state: Any) -> Sums:
+        get_state, release, state_bytes = share(self.spark, state)
+        # Sums are about as large as the weights that they are for, and have at least a number per column.
+        fan_in = min(max(_MAX_SUMMED_BYTES // max(state_bytes, 8 * self.n_columns), 2), _MAX_FAN_IN)
+        depth = max(math.ceil(math.log(self.n_partitions, fan_in)), 1)
+        try:
+            return self._map(per_partition, get_state).treeReduce(_add, depth)
+        finally:
+            release()
 
     def _map(self, per_partition: Callable, get_state: Callable[[], Any]) -> RDD:
         def run(blocks: Iterator) -> Iterable:
@@ -80,19 +93,6 @@ class Passes:
 
         return self.blocks.mapPartitions(run)
 
-    @contextmanager
-    def _sharing(self, state: Any) -> Iterator[Callable[[], Any]]:
-        """A small state travels with the tasks, and a large one in a broadcast that ends with the pass."""
-        packed = pickle.dumps(state, pickle.HIGHEST_PROTOCOL)
-        if len(packed) < _SMALL_STATE_BYTES:
-            yield functools.partial(pickle.loads, packed)
-            return
-        shared = self.blocks.context.broadcast(packed)
-        try:
-            yield lambda: pickle.loads(shared.value)
-        finally:
-            shared.destroy()
-
 
 class TrainingRows:
     """A dataset's training rows, cached on the executors in each form that a running fit has asked for.
@@ -101,9 +101,9 @@ class TrainingRows:
     stored examples.
     """
 
-    def __init__(self, read: Callable[[], RDD], n_columns: int):
+    def __init__(self, spark: SparkSession, read: Callable[[], RDD], n_columns: int):
+        self._spark, self._n_columns = spark, n_columns
         self._read = functools.cache(read)
-        self._n_columns = n_columns
         self._cached: dict[Prepare | None, RDD] = {}
         self._users = 0
         self._lock = threading.Lock()
@@ -123,16 +123,16 @@ class TrainingRows:
 
     @contextmanager
     def passes(self, prepare: Prepare | None = None) -> Iterator[Passes]:
-        """Any number of passes over ``prepare(block)``, or over the blocks as they are."""
-        with self.kept():
+        """Any number of passes over ``prepare(block)``, or over the blocks as they are. Not to be nested."""
+        with _fitting, self.kept():
             with self._lock:
                 blocks = self._form(prepare)
-            yield Passes(blocks, self._n_columns)
+            yield Passes(self._spark, blocks, self._n_columns)
 
-    def sum(self, per_block: Callable[[Block, Any], Sums], state: Any = None, combine: Callable = _add) -> Sums:
+    def sum(self, per_block: Callable[[Block, Any], Sums], state: Any = None) -> Sums:
         """A single pass over the blocks as they are."""
         with self.passes() as passes:
-            return passes.sum(per_block, state, combine)
+            return passes.sum(per_block, state)
 
     def _form(self, prepare: Prepare | None) -> RDD:
         if prepare not in self._cached:

@@ -3,10 +3,10 @@
 A solver is a generator: it yields the weights at which it wants the loss, is sent the sums, and
 returns its ``Solution``. ``solve_together`` lets many solvers share each pass over the data, so a
 whole grid search takes as many passes as its slowest fit. The last weight is the intercept and is
-never penalised.
+never penalised. There is no limit on passes: a solver stops once a step promises to lower the
+objective by less than its ``tolerance``, as a share of the objective.
 """
 
-import logging
 import threading
 from collections import deque
 from collections.abc import Callable, Generator, Iterable, Sequence
@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# About as close to the optimum as sums of single-precision products can tell.
+TOLERANCE = 1e-10
+
 _MEMORY = 6
 _SUFFICIENT_DECREASE = 1e-4
 _SHRINK = 0.35
@@ -21,8 +24,6 @@ _SHRINK = 0.35
 # A step is many short NumPy calls. Threads that take turns at them finish sooner than threads that interleave.
 _stepping = threading.Lock()
 
-_log = logging.getLogger(__name__)
-
 
 class LossSums(NamedTuple):
     """The loss, its gradient, and its Hessian or an estimate of that matrix's diagonal."""
@@ -35,22 +36,7 @@ class LossSums(NamedTuple):
 class Solution(NamedTuple):
     weights: np.ndarray
     objective: float
-    converged: bool
-
-
-class Precision(NamedTuple):
-    """Stop once a step promises less than ``tolerance`` of the objective, or after ``max_passes``."""
 
-    tolerance: float
-    max_passes: int
-
-
-# For models whose optimum is itself the result.
-EXACT = Precision(tolerance=1e-10, max_passes=1000)
-# For models that are judged by their accuracy or feed another model.
-USUAL = Precision(tolerance=1e-6, max_passes=200)
-# For the fold models of a grid search, of which only the predicted classes matter.
-RANKING = Precision(tolerance=1e-5, max_passes=100)
 
 Solver = Generator[np.ndarray, LossSums, Solution]
 
@@ -71,8 +57,6 @@ def solve_together(
                 except StopIteration as finished:
                     solutions[place] = finished.value
                     del wanted[place]
-    if n_cut_short := sum(not solution.converged for solution in solutions.values()):
-        _log.warning("%d of %d fits reached their limit of passes before they converged", n_cut_short, len(solvers))
     return [solutions[place] for place in range(len(solvers))]
 
 
@@ -80,6 +64,12 @@ def dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("i,i", left, right))  # Unlike np.dot, this starts no BLAS threads.
 
 
+def _is_negligible(decrease: float, limit: float) -> bool:
+    if not np.isfinite([decrease, limit]).all():
+        raise FloatingPointError("the loss overflows; scale the columns down")
+    return decrease <= limit
+
+
 def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: Iterable[np.ndarray]) -> np.ndarray:
     """The L-BFGS two-loop recursion from the inverse of ``diagonal``; a direction needs only single precision."""
     pairs = [(moved, changed, agreement) for moved, changed in history if (agreement := dot(moved, changed)) > 1e-30]
@@ -96,8 +86,8 @@ def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: Iterable[np.n
     return step.astype(float)
 
 
-def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) -> Solver:
-    """L-BFGS for penalty ``l2`` (half the squared weights) and its orthant-wise form for ``l1``.
+def quasi_newton(weights: np.ndarray, cost: float, penalty: str, tolerance: float = TOLERANCE) -> Solver:
+    """From ``weights`` on, L-BFGS for penalty ``l2`` (half the squared weights) and its orthant-wise form for ``l1``.
 
     Word frequencies differ by orders of magnitude, so steps are scaled by the estimated diagonal of
     the Hessian.
@@ -112,7 +102,7 @@ def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) ->
         curvature[:-1] += 1
         return LossSums(value + dot(point[:-1], point[:-1]) / 2, gradient, curvature)
 
-    weights, history, passes = np.zeros(size), deque(maxlen=_MEMORY), 1
+    size, history = len(weights), deque(maxlen=_MEMORY)
     here = assess(weights, (yield weights))
     while True:
         slope, free, recent = here.gradient, slice(None), history
@@ -126,15 +116,14 @@ def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) ->
         promised = -dot(slope, step)
         length = min(1.0, here.value / promised) if promised > 0 else 0.0
         while True:
-            converged = length * promised <= precision.tolerance * max(here.value, cost)
-            if converged or passes >= precision.max_passes:
-                return Solution(weights, here.value, converged)
+            if _is_negligible(length * promised, tolerance * max(here.value, cost)):
+                return Solution(weights, here.value)
             reached = start + length * step
             if is_l1:
                 reached *= reached * side >= 0
             trial = np.zeros(size)
             trial[free] = reached
-            there, passes = assess(trial, (yield trial)), passes + 1
+            there = assess(trial, (yield trial))
             if there.value < here.value + _SUFFICIENT_DECREASE * min(dot(slope, reached - start), 0):
                 break
             length *= _SHRINK
@@ -142,7 +131,7 @@ def quasi_newton(size: int, cost: float, penalty: str, precision: Precision) ->
         weights, here = trial, there
 
 
-def newton(size: int, cost: float, precision: Precision = EXACT) -> Solver:
+def newton(size: int, cost: float, tolerance: float = TOLERANCE) -> Solver:
     """Damped Newton steps for the ``l2`` penalty: few passes at any scaling, given the whole Hessian."""
     ridge = np.append(np.ones(size - 1), 0)
 
@@ -153,17 +142,16 @@ def newton(size: int, cost: float, precision: Precision = EXACT) -> Solver:
             cost * sums.curvature + np.diag(np.maximum(ridge, 1e-12)),
         )
 
-    weights, passes = np.zeros(size), 1
+    weights = np.zeros(size)
     here = assess(weights, (yield weights))
     while True:
         step = -np.linalg.solve(here.curvature, here.gradient)
         promised, length = -dot(here.gradient, step), 1.0
         while True:
-            converged = length * promised <= precision.tolerance * max(here.value, cost)
-            if converged or passes >= precision.max_passes:
-                return Solution(weights, here.value, converged)
+            if _is_negligible(length * promised, tolerance * max(here.value, cost)):
+                return Solution(weights, here.value)
             trial = weights + length * step
-            there, passes = assess(trial, (yield trial)), passes + 1
+            there = assess(trial, (yield trial))
             if there.value < here.value - _SUFFICIENT_DECREASE * length * promised:
                 break
             length *= _SHRINK

@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from reeltone.frames import union_all
+from reeltone.frames import union_all, with_fields
 from reeltone.models.base import FoldScores, GridSearch, Learner, Model, TunedModel
 from reeltone.models.blocks import Block
 from reeltone.models.dataset import Dataset
-from reeltone.models.features import Features
+from reeltone.models.features import ROW_COLUMNS, Features
 from reeltone.models.linear import LinearClassifier, cross_validate_linear, fit_linear
 from reeltone.session import concurrently, map_concurrently
+from reeltone.sharing import share
+
+_OUTPUT_FIELDS = "model string, score double, p1 double, prediction int"
 
 Learners = Mapping[str, Learner]
 Models = Mapping[str, Model]
@@ -52,22 +55,38 @@ def fit_all(learners: Learners, data: Dataset) -> dict[str, Model]:
     return together | dict(zip(others, apart))
 
 
+def _outputs(name: str, model: Model, scores: np.ndarray) -> dict:
+    p1 = model.probability(scores)
+    return {
+        "model": pa.repeat(name, len(scores)),
+        "score": scores,
+        "p1": pa.nulls(len(scores), pa.float64()) if p1 is None else p1,
+        "prediction": (scores > 0 if p1 is None else p1 > 0.5).astype(np.int32),
+    }
+
+
 def _predict_block(models: Models, block: Block) -> Iterator[dict]:
-    for name, model in models.items():
-        scores = model.score(block)
-        p1 = model.probability(scores)
-        yield {
-            "model": pa.repeat(name, len(block)),
-            "score": scores,
-            "p1": pa.nulls(len(block), pa.float64()) if p1 is None else p1,
-            "prediction": (scores > 0 if p1 is None else p1 > 0.5).astype(np.int32),
-        }
+    return (_outputs(name, model, model.score(block)) for name, model in models.items())
+
+
+def _predict_by_join(name: str, model: Model, data: Dataset) -> DataFrame:
+    scores, get_model = model.scores_by_join(data), share(data.spark, model).get
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outputs = functools.partial(_outputs, name, get_model())
+        for batch in batches:
+            yield pa.record_batch({key: batch[key] for key in ROW_COLUMNS} | outputs(batch["score"].to_numpy()))
+
+    return scores.mapInArrow(complete, with_fields(scores.select(*ROW_COLUMNS), _OUTPUT_FIELDS))
 
 
 def predict(models: Models, data: Dataset) -> DataFrame:
     """``row_id, split_name, label, model, score, p1, prediction``; ``p1`` is null if a model has none."""
-    fields = "model string, score double, p1 double, prediction int"
-    return data.score(functools.partial(_predict_block, models), fields)
+    sent = {name: model.fitted for name, model in models.items() if not model.fitted.needs_join}
+    parts = [_predict_by_join(name, model.fitted, data) for name, model in models.items() if name not in sent]
+    if sent or not parts:
+        parts.append(data.score(functools.partial(_predict_block, sent), _OUTPUT_FIELDS))
+    return union_all(parts)
 
 
 def train(*groups: tuple[Features, Learners], scoring: Column | None = None) -> Trained:

@@ -2,19 +2,34 @@
 
 A split moves the rows that differ from 0 in its test to a new node and leaves the others where they
 are. So every node is a leaf, and routing visits only the stored cells of the tested columns.
+
+A forest consists of its *crown*, the top levels of all trees, and of *groves*: sets of subtrees that
+start at leaves of the crown and that one task has grown.
 """
 
+import functools
+import math
 import pickle
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltone.models.base import Model
-from reeltone.models.binned import BinnedBlock, leaves_zero
-from reeltone.models.blocks import Block
-from reeltone.storage import read_in_task
+from reeltone.models.binned import BinnedBlock, Coding, leaves_zero
+from reeltone.models.blocks import Block, run_starts
+from reeltone.models.dataset import Dataset
+
+NOWHERE = -1
+# A stored grove: its pickled ``Branches``, and the column and the decrease in impurity of each split.
+GROVE_FIELDS = "grove int, branches binary, columns array<int>, gains array<double>"
+
+_ROWS_PER_GROVE_COPY = 2**15
 
 
 class Level(NamedTuple):
@@ -31,107 +46,136 @@ class Level(NamedTuple):
     first_new: int
 
 
-def route(block: BinnedBlock, n_trees: int, levels: Sequence[Level]) -> np.ndarray:
-    """The node that each tree puts each row in. Node t is the root of tree t."""
-    node_of = np.repeat(np.arange(n_trees, dtype=np.int32), len(block))
-    test_of, split_of = np.full((2, levels[-1].first_new if levels else 0), -1, np.int32)
+def route(block: BinnedBlock, node_of: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+    """Move rows on through ``levels``. ``node_of[tree, row]``, a node or ``NOWHERE``, is changed in place."""
+    flat = node_of.reshape(-1)
+    test_of, split_of = np.full((2, levels[-1].first_new + 1 if levels else 0), -1, np.int32)
     for level in levels:
         test_of[level.nodes], split_of[level.nodes] = level.tests, np.arange(len(level.nodes))
-        tests, rows, codes = block.cells_in(level.columns)
-        places = (level.trees * len(block)).take(tests) + rows
-        nodes = node_of.take(places)
+        tests, cells = block.cells_in(level.columns)
+        places = (level.trees * len(block)).take(tests) + block.rows.take(cells)
+        nodes = flat.take(places)
         hits = np.flatnonzero(test_of.take(nodes) == tests)
         splits = split_of[nodes[hits]]
-        moves = leaves_zero(codes[hits], level.thresholds[splits])
-        node_of[places[hits[moves]]] = level.first_new + splits[moves]
+        moves = leaves_zero(block.codes[cells[hits]], level.thresholds[splits])
+        flat[places[hits[moves]]] = level.first_new + splits[moves]
         test_of[level.nodes] = -1
-    return node_of.reshape(n_trees, len(block))
-
+    return node_of
 
-@dataclass(frozen=True)
-class Grove:
-    """Growing trees, or some of their branches; the nodes of other branches then count no rows.
-
-    ``counts`` has each node's rows per class. A node's ``path`` is its tree's number plus one binary
-    place per level, so the nodes of a branch are neighbours in that order.
-    """
 
-    n_trees: int
-    levels: tuple[Level, ...]
-    counts: np.ndarray
-    paths: np.ndarray
-
-    @classmethod
-    def of_roots(cls, counts: np.ndarray) -> "Grove":
-        return cls(len(counts), (), counts, np.arange(len(counts), dtype=float))
-
-    def trees_of(self, nodes: np.ndarray) -> np.ndarray:
-        return self.paths[nodes].astype(np.int64)
-
-    def split(self, nodes: np.ndarray, columns: np.ndarray, thresholds: np.ndarray, moved: np.ndarray) -> "Grove":
-        """One level deeper. ``moved`` counts the rows that each split takes out of its node."""
-        pairs, tests = np.unique(self.trees_of(nodes) << 32 | columns, return_inverse=True)
-        level = Level(*np.divmod(pairs, 2**32), nodes, tests.astype(np.int32), thresholds, len(self.counts))
-        counts = np.vstack([self.counts, moved])
-        counts[nodes] -= moved
-        paths = np.append(self.paths, self.paths[nodes] + 0.25 * 0.5 ** len(self.levels))
-        return Grove(self.n_trees, (*self.levels, level), counts, paths)
-
-    def halves(self) -> Iterator["Grove"]:
-        """Two groves that share the leaves between them, each with only the splits that lead to its own."""
-        own = np.flatnonzero(self.counts.any(axis=1))
-        return map(self._leading_to, np.array_split(own[np.argsort(self.paths[own])], 2))
-
-    def _leading_to(self, leaves: np.ndarray) -> "Grove":
-        is_own = np.zeros(len(self.counts), bool)
-        is_own[leaves] = True
-        is_reached, is_needed = is_own.copy(), []
-        for level in reversed(self.levels):
-            is_reached[level.nodes] |= is_reached[level.first_new :][: len(level.nodes)]
-            is_needed.insert(0, is_reached[level.nodes])
-        stays = np.concatenate([np.ones(self.n_trees, bool), *is_needed])
-        numbers = np.cumsum(np.append(False, stays), dtype=np.int32)
-        levels = tuple(
-            level._replace(
-                nodes=numbers[level.nodes[needed]],
-                tests=level.tests[needed],
-                thresholds=level.thresholds[needed],
-                first_new=int(numbers[level.first_new]),
-            )
-            for level, needed in zip(self.levels, is_needed)
-        )
-        return Grove(self.n_trees, levels, (self.counts * is_own[:, None])[stays], self.paths[stays])
-
-    def finished(self) -> "Branches":
-        return Branches(self.levels, self.counts[:, 1] / np.maximum(self.counts.sum(axis=1), 1))
+def at_roots(n_trees: int, n_rows: int) -> np.ndarray:
+    """Node t is the root of tree t."""
+    return np.repeat(np.arange(n_trees, dtype=np.int32), n_rows).reshape(n_trees, n_rows)
 
 
 class Branches(NamedTuple):
-    """A finished grove. ``shares`` is each node's share of class 1, and 0 for the nodes of other branches."""
+    """Finished trees or subtrees. ``shares`` is each node's share of class 1, followed by a 0 for ``NOWHERE``."""
 
     levels: tuple[Level, ...]
     shares: np.ndarray
 
+    def votes(self, node_of: np.ndarray) -> np.ndarray:
+        return sum(self.shares[leaves] for leaves in node_of)
+
+
+class Handover(NamedTuple):
+    """Where the rows of each leaf of the crown go on: to ``groves[node]``, or ``NOWHERE``, at its node ``roots[node]``.
+
+    Grove g has subtrees of the trees from ``first_trees[g]`` to ``last_trees[g]``.
+    """
+
+    groves: np.ndarray
+    roots: np.ndarray
+    first_trees: np.ndarray
+    last_trees: np.ndarray
+
+    def deal(self, node_of: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each grove that any rows reach: its number, those rows, and their nodes in its trees."""
+        groves = self.groves[node_of].ravel()
+        order = np.argsort(groves, kind="stable")[np.count_nonzero(groves == NOWHERE) :]
+        for pairs in np.split(order, run_starts(groves[order]))[1:]:
+            grove, (trees, rows) = int(groves[pairs[0]]), np.divmod(pairs, node_of.shape[1])
+            distinct, places = np.unique(rows, return_inverse=True)
+            starts = np.full((self.last_trees[grove] - self.first_trees[grove] + 1, len(distinct)), NOWHERE, np.int32)
+            starts[trees - self.first_trees[grove], places] = self.roots[node_of.take(pairs)]
+            yield grove, distinct, starts
+
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """``n_voters`` of the trees had rows to grow on. ``importances`` are shares of the decrease in impurity.
+    """``n_voters`` of the trees had rows to grow on. ``table`` has a row per grove, and one for the crown's gains.
 
-    A forest that is too large to broadcast has all but one of its ``parts`` in shared files, which
-    tasks read one at a time.
+    If that table is small, ``loaded`` has its groves, and rows are scored where they are. Otherwise the
+    rows are shuffled to the groves that they reach.
     """
 
+    coding: Coding
     n_trees: int
     n_voters: int
-    parts: Sequence[Branches | str]
-    importances: np.ndarray
+    crown: Branches
+    handover: Handover
+    table: str
+    loaded: dict[int, Branches] | None
+
+    @property
+    def needs_join(self) -> bool:
+        return self.loaded is None
 
     def score(self, block: Block) -> np.ndarray:
-        coded, votes = BinnedBlock.of(block), np.zeros(len(block))
-        for part in self.parts:
-            levels, shares = pickle.loads(read_in_task(part)) if isinstance(part, str) else part
-            votes += sum(shares[leaves] for leaves in route(coded, self.n_trees, levels))
-        return votes / self.n_voters - 0.5 if self.n_voters else votes
+        coded = self.coding(block)
+        node_of = self._leaves_of_crown(coded)
+        votes = self.crown.votes(node_of)
+        for grove, rows, starts in self.handover.deal(node_of):
+            branches, own = self.loaded[grove], coded if len(rows) == len(block) else self.coding(block.take(rows))
+            votes[rows] += branches.votes(route(own, starts, branches.levels))
+        return self._centred(votes)
+
+    def scores_by_join(self, data: Dataset) -> DataFrame:
+        # Groves are about equally busy. Each is repeated as often as it takes to bound the rows that meet one copy.
+        n_visits = data.examples.n_rows * min(self.n_trees / max(len(self.handover.first_trees), 1), 1)
+        n_copies = max(math.ceil(n_visits / _ROWS_PER_GROVE_COPY), 1)
+        copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy")
+        groves = self._stored(data.spark).select("grove", copies, "branches")
+        arrivals = data.score(functools.partial(self._deal, n_copies), "grove int, copy int, rows binary", kept=())
+        meetings = groves.groupBy("grove", "copy").cogroup(arrivals.groupBy("grove", "copy"))
+        coding = self.coding
+        in_groves = meetings.applyInArrow(lambda grove, rows: _vote(coding, grove, rows), "row_id bigint, votes double")
+        votes = data.score(self._votes_of_crown, "votes double").unionByName(in_groves, allowMissingColumns=True)
+        described = (F.max(name).alias(name) for name in ("split_name", "label"))
+        return votes.groupBy("row_id").agg(*described, self._centred(F.sum("votes")).alias("score"))
 
     def probability(self, scores: np.ndarray) -> np.ndarray:
         return np.clip(scores + 0.5, 0, 1)
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """``column, importance``: the share of the decrease in impurity of each column that was split on."""
+        splits = self._stored(spark).select(F.inline(F.arrays_zip("columns", "gains")).alias("column", "gain"))
+        total = splits.agg(F.sum("gain")).first()[0] or 1
+        return splits.groupBy("column").agg((F.sum("gain") / total).alias("importance"))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(GROVE_FIELDS).parquet(self.table)
+
+    def _leaves_of_crown(self, block: BinnedBlock) -> np.ndarray:
+        return route(block, at_roots(self.n_trees, len(block)), self.crown.levels)
+
+    def _votes_of_crown(self, block: Block) -> list[dict]:
+        return [{"votes": self.crown.votes(self._leaves_of_crown(self.coding(block)))}]
+
+    def _deal(self, n_copies: int, block: Block) -> Iterator[dict]:
+        copy = zlib.crc32(block.row_ids) % n_copies
+        for grove, rows, starts in self.handover.deal(self._leaves_of_crown(self.coding(block))):
+            packed = pickle.dumps((block.take(rows), starts))
+            yield {"grove": np.int32([grove]), "copy": np.int32([copy]), "rows": [packed]}
+
+    def _centred(self, votes: np.ndarray | Column) -> np.ndarray | Column:
+        return votes / self.n_voters - 0.5 if self.n_voters else votes
+
+
+def _vote(coding: Coding, grove: pa.Table, arrivals: pa.Table) -> pa.Table:
+    row_ids, votes = np.zeros(0, np.int64), np.zeros(0)
+    if len(arrivals):
+        blocks, starts = zip(*map(pickle.loads, arrivals["rows"].to_pylist()))
+        branches, block = pickle.loads(grove["branches"][0].as_py()), Block.stacked(blocks)
+        row_ids, votes = block.row_ids, branches.votes(route(coding(block), np.hstack(starts), branches.levels))
+    return pa.table({"row_id": row_ids, "votes": votes})

@@ -22,13 +22,14 @@ from reeltone.sources.outputs import open_output
 from reeltone.sources.reviews import labelled
 from reeltone.storage import materialize
 
-# The two models whose probabilities are blended or averaged.
+# The two models whose probabilities are blended.
 PROBABILISTIC: dict[str, Learner] = {
     "logistic": LinearClassifier("logistic", "l2", 1.0),
-    "huber": SgdClassifier("modified_huber", 0.0001),
+    "huber": SgdClassifier("modified_huber", 0.0001, n_passes=5),
 }
 # The voters, two of them with strengths found by earlier searches, and their weights.
 VOTERS = PROBABILISTIC | {
+    "huber": LinearClassifier.converged_sgd("modified_huber", 0.0001),
     "svm": LinearClassifier("squared_hinge", "l2", 0.4832930238571752),
     "bayes": NaiveBayes("multinomial", 0.008286427728546842),
 }

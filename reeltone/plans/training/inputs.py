@@ -18,15 +18,16 @@ BEST_TF_COLUMNS = 80_000
 CUES_WITHOUT_MOVIES = tuple(cue for cue in CUES if cue not in MOVIE_CUES)
 
 
-def read_cells(spark: SparkSession, source: str, matrix: str) -> DataFrame:
-    """The cells of ``tf``, the TF-IDF matrix, or of ``tw``, the TW-IDF matrix that models read."""
+def read_cells(spark: SparkSession, source: str, matrix: str, tw: tuple[str, int] = MODEL_MATRIX) -> DataFrame:
+    """The cells of ``tf``, the TF-IDF matrix, or of ``tw``, the TW-IDF matrix of that fit mode and window."""
     cells = read_table(spark, source, f"{matrix}_cells")
-    return one_matrix(cells, *MODEL_MATRIX) if matrix == "tw" else cells
+    return one_matrix(cells, *tw) if matrix == "tw" else cells
 
 
-def adding(spark: SparkSession, source: str, *matrices: str) -> list[Transform]:
+def adding(spark: SparkSession, source: str, *matrices: str, tw: tuple[str, int] = MODEL_MATRIX) -> list[Transform]:
     """The steps that give each row its cells of the named matrices."""
-    return [functools.partial(with_sparse_row, cells=read_cells(spark, source, name), name=name) for name in matrices]
+    cells = {name: read_cells(spark, source, name, tw) for name in matrices}
+    return [functools.partial(with_sparse_row, cells=cells[name], name=name) for name in matrices]
 
 
 def fit_examples(spark: SparkSession, source: str, *matrices: str, folds: bool = False) -> Examples:

@@ -28,18 +28,21 @@ class DenseTables:
         return self.tf.loc[labels.index].to_numpy(), 2.0 * labels.to_numpy() - 1
 
     def folds(self, k: int) -> np.ndarray:
-        labels = self.labels("fit").to_numpy()
-        folds = np.empty(len(labels), int)
-        for label in (0, 1):
-            for fold, places in enumerate(np.array_split(np.flatnonzero(labels == label), k)):
-                folds[places] = fold
-        return folds
+        return folds_of(self.labels("fit").to_numpy(), k)
 
     def accuracy(self, result: pd.DataFrame, split_name: str = "holdout", column: str = "prediction") -> float:
         labels = self.labels(split_name)
         return (result.set_index("row_id")[column][labels.index] == labels).mean()
 
 
+def folds_of(labels: np.ndarray, k: int) -> np.ndarray:
+    folds = np.empty(len(labels), int)
+    for label in (0, 1):
+        for fold, places in enumerate(np.array_split(np.flatnonzero(labels == label), k)):
+            folds[places] = fold
+    return folds
+
+
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -scores))
 
@@ -72,6 +75,12 @@ def optimum(inputs: np.ndarray, signs: np.ndarray, loss: str, penalty: str, cost
         weights, ahead = reached, reached + run / (run + 3) * (reached - weights)
 
 
+def held_out_hits(inputs: np.ndarray, signs: np.ndarray, folds: np.ndarray, *problem) -> list[np.ndarray]:
+    """For each fold, which of its rows the optimum of the other folds gets right."""
+    fits = {fold: optimum(inputs[folds != fold], signs[folds != fold], *problem) for fold in np.unique(folds)}
+    return [((scores(inputs, weights) > 0) == (signs > 0))[folds == fold] for fold, weights in fits.items()]
+
+
 def unscaled_logistic_optimum(inputs: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """Half Newton steps, which unlike gradient steps do not mind columns of very different sizes."""
     signed = np.column_stack([inputs, np.ones(len(signs))]) * signs[:, None]

@@ -6,28 +6,33 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from reeltone import sharing
 from reeltone.frames import small_frame
-from reeltone.models import forest, linear, numbering
+from reeltone.models import boosting, forest, linear, numbering
 from reeltone.models.base import GridSearch, log_grid
 from reeltone.models.bayes import NaiveBayes
-from reeltone.models.blocks import Block, SparseOperator
+from reeltone.models.blocks import Block, ColumnSums, SparseOperator
 from reeltone.models.boosting import AdaBoost, GradientBoosting
 from reeltone.models.dataset import Dataset
 from reeltone.models.features import Examples, Features
 from reeltone.models.forest import Forest
 from reeltone.models.kernel import KernelRows
-from reeltone.models.linear import DenseLogistic, LinearClassifier
+from reeltone.models.linear import DenseClassifier, LinearClassifier
 from reeltone.models.network import Network
+from reeltone.models.passes import Passes
 from reeltone.models.sgd import SgdClassifier
-from reeltone.models.solvers import Precision
 from reeltone.models.training import fit_all, predict
+from reeltone.models.trees import at_roots, route
 from reeltone.schema import SPARSE_ROW
+from tests.support import plain_models as plain
+from tests.support.tables import assert_same_rows
 
 LEARNERS = {
     "logistic": LinearClassifier(),
     "svm": GridSearch(LinearClassifier("squared_hinge", "l1"), (0.1, 1.0)),
-    "dense": GridSearch(DenseLogistic(), (0.1, 1.0)),
+    "dense": GridSearch(DenseClassifier(), (0.1, 1.0)),
     "sgd": GridSearch(SgdClassifier("modified_huber"), (0.0001, 0.01)),
+    "huber": GridSearch(LinearClassifier.converged_sgd("modified_huber"), (0.0001, 0.01)),
     "bayes": GridSearch(NaiveBayes("bernoulli"), (0.1, 1.0)),
     "forest": Forest(20, max_depth=8),
     "extra_trees": Forest(20, bootstrap=False, random_cuts=True, max_depth=8),
@@ -37,10 +42,14 @@ LEARNERS = {
 }
 
 
+def stored_cells(values):
+    return [(column, value) for column, value in enumerate(values) if value or column < 10]
+
+
 def dataset(spark, inputs, labels, n_fit=None):
     """The first ``n_fit`` rows train, by default all."""
     rows = [
-        (place, "fit" if n_fit is None or place < n_fit else "holdout", label, list(enumerate(values)))
+        (place, "fit" if n_fit is None or place < n_fit else "holdout", label, stored_cells(values))
         for place, (values, label) in enumerate(zip(inputs.tolist(), labels.tolist()))
     ]
     frame = small_frame(spark, rows, f"row_id bigint, split_name string, label int, cells {SPARSE_ROW}")
@@ -101,16 +110,45 @@ def test_logistic_regression_agrees_with_spark_ml(spark, rows, data):
     points = [(float(label), Vectors.dense(values)) for values, label in zip(*rows)][:300]
     estimator = LogisticRegression(regParam=1 / 300, standardization=False, tol=1e-10)
     expected = estimator.fit(spark.createDataFrame(points, ["label", "features"]))
-    for learner in (LinearClassifier(), DenseLogistic()):
+    for learner in (LinearClassifier(), DenseClassifier()):
         np.testing.assert_allclose(learner.fit(data).weights, [*expected.coefficients, expected.intercept], atol=5e-3)
 
 
-def test_a_fit_that_is_cut_short_says_so(data, caplog):
-    LinearClassifier(precision=Precision(tolerance=1e-10, max_passes=2)).fit(data)
-    assert "1 of 1 fits reached their limit" in caplog.text
+@pytest.mark.parametrize(
+    "learner",
+    [LinearClassifier.converged_sgd("modified_huber", 0.01), DenseClassifier(0.01, None, "modified_huber", True)],
+)
+def test_a_huber_model_penalises_large_columns_in_their_own_units(spark, rows, learner):
+    inputs, labels = rows[0] * [1, 30, 1, 1, 200, 1], rows[1]
+    weights, signs = learner.fit(dataset(spark, inputs, labels)).weights, 2 * labels - 1
+    pulls = 2 * np.clip(1 - signs * plain.scores(inputs, weights), 0, 2) * signs / len(labels)
+    np.testing.assert_allclose((pulls @ inputs - 0.01 * weights[:-1]) / inputs.std(axis=0), 0, atol=1e-4)
+
+
+def test_the_perceptron_steps_by_one_on_its_weights_and_its_intercept(spark):
+    inputs = np.array([[0.5, -2.0]])
+    for label, sign in ((1, 1), (0, -1)):
+        model = SgdClassifier("perceptron", 0.0).fit(dataset(spark, inputs, np.array([label])))
+        assert model.weights.tolist() == [0.5 * sign, -2.0 * sign, sign]
+
 
+def test_models_that_learn_row_by_row_are_the_same_however_the_rows_are_stored(spark, rows, data, settings):
+    learners = {"hinge": SgdClassifier(), "network": Network(n_passes=3)}
+    expected = scored(data, **fit_all(learners, data)).sort_values(["model", "row_id"]).score.to_numpy()
+    settings({"spark.sql.shuffle.partitions": 31, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    scattered = Dataset.of(data.features.of(data.examples.extended(lambda stored: stored.repartition(13))))
+    actual = scored(scattered, **fit_all(learners, scattered)).sort_values(["model", "row_id"]).score
+    np.testing.assert_allclose(actual, expected, rtol=1e-12)
 
-def test_a_tree_takes_the_best_cut_in_every_node(rows, data):
+
+def test_a_network_learns_what_no_linear_model_can(spark):
+    inputs = np.random.default_rng(0).choice([-2.0, 2.0], (400, 2))
+    data = dataset(spark, inputs, (inputs[:, 0] == inputs[:, 1]).astype(int), n_fit=300)
+    result = scored(data, network=Network().fit(data))
+    assert (result.prediction == result.label).all()
+
+
+def test_a_tree_takes_the_best_cut_in_every_node(spark, rows, data):
     inputs, labels = rows
     trains = np.arange(400) < 300
     root, expected = best_cut(inputs, labels, trains), np.empty(400)
@@ -120,7 +158,7 @@ def test_a_tree_takes_the_best_cut_in_every_node(rows, data):
             expected[leaf] = labels[leaf & trains].mean()
     tree = Forest(1, bootstrap=False, all_columns=True, max_depth=2).fit(data)
     np.testing.assert_allclose(scored(data, tree=tree).p1[trains], expected[trains])
-    assert tree.importances[:2].sum() == pytest.approx(1)
+    assert tree.importances(spark).where("column < 2").toPandas().importance.sum() == pytest.approx(1)
 
 
 def test_each_adaboost_stump_is_the_best_for_the_reweighted_rows(rows, data):
@@ -135,30 +173,96 @@ def test_each_adaboost_stump_is_the_best_for_the_reweighted_rows(rows, data):
     np.testing.assert_allclose(scored(data, stumps=AdaBoost(4).fit(data)).score[:300], odds, atol=1e-4)
 
 
-@pytest.mark.parametrize("random_cuts", [False, True])
-def test_a_forest_grown_in_parts_equals_the_one_grown_whole(data, monkeypatch, random_cuts):
-    learner = Forest(2, random_cuts=random_cuts, max_depth=6)
-    whole = learner.fit(data)
-    monkeypatch.setattr(forest, "MAX_LEAVES", 7)
-    parted = learner.fit(data)
-    assert len(whole.parts) == 1 and len(parted.parts) > learner.n_trees
-    np.testing.assert_allclose(scored(data, forest=parted).p1, scored(data, forest=whole).p1, atol=1e-12)
-    np.testing.assert_allclose(parted.importances, whole.importances)
+@pytest.mark.parametrize("bins_per_shard", [boosting.BINS_PER_SHARD, 10])
+def test_each_gradient_boosted_stump_takes_the_best_newton_step(rows, data, monkeypatch, bins_per_shard):
+    monkeypatch.setattr(boosting, "BINS_PER_SHARD", bins_per_shard)
+    inputs, labels = (part[:300] for part in rows)
+    odds = np.full(300, np.log(labels.mean() / (1 - labels.mean())))
+    cuts = [column > value for column in inputs.T for value in np.unique(column)[:-1]]
+    for _ in range(5):
+        pulls, weights = labels - plain.sigmoid(odds), plain.sigmoid(odds) * plain.sigmoid(-odds)
+        above = max(cuts, key=lambda cut: sum(pulls[side].sum() ** 2 / weights[side].sum() for side in (cut, ~cut)))
+        for side in (above, ~above):
+            odds[side] += 0.1 * pulls[side].sum() / weights[side].sum()
+    np.testing.assert_allclose(scored(data, stumps=GradientBoosting(5).fit(data)).score[:300], odds, atol=1e-4)
 
 
-def test_columns_beyond_the_limit_share_places_and_lose_no_cell(spark, rows, monkeypatch):
-    inputs, labels = rows
-    added_up = dataset(spark, np.column_stack([inputs[:, 0] + inputs[:, 5], inputs[:, 1:5]]), labels)
-    monkeypatch.setattr(numbering, "MAX_COLUMNS", 5)
-    hashed = dataset(spark, inputs, labels)
-    assert dict(hashed.columns.select("col_id", "column").collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 0}
-    np.testing.assert_allclose(DenseLogistic().fit(hashed).weights, DenseLogistic().fit(added_up).weights)
+def test_a_stump_tries_every_cut_of_a_column_however_wide_the_matrix(spark):
+    telling = np.arange(1, 61)
+    inputs = np.column_stack([telling, np.random.default_rng(0).random((60, 3000))])
+    data = dataset(spark, inputs, (telling > 50).astype(int))
+    result = scored(data, stump=AdaBoost(1).fit(data))
+    assert (result.prediction == result.label).all()
+
+
+@pytest.fixture(scope="module")
+def sparse_rows():
+    """Random labels on rows with few of many columns, some of them equal or empty."""
+    chance = np.random.default_rng(3)
+    inputs = chance.integers(1, 5, (300, 2500)) * (chance.random((300, 2500)) < 1 / np.arange(2, 2502) ** 0.9)
+    return np.vstack([inputs, inputs[:20], np.zeros((5, 2500))]), chance.integers(2, size=325)
 
 
-def test_a_search_too_wide_for_one_pass_gives_the_same_scores(data, monkeypatch):
+@pytest.mark.parametrize("random_cuts", [False, True])
+def test_an_impure_leaf_is_at_the_depth_limit_or_has_equal_rows(spark, sparse_rows, random_cuts, monkeypatch):
+    (inputs, labels), shuffles, shuffle = sparse_rows, [], Passes.shuffle
+    data = dataset(spark, inputs, labels)
+    monkeypatch.setattr(Passes, "shuffle", lambda *arguments: shuffles.append(1) or shuffle(*arguments))
+    model = Forest(5, bootstrap=False, random_cuts=random_cuts).fit(data)
+    assert len(shuffles) == 1
+    used = inputs[:, sorted(row.col_id for row in data.columns.collect())]
+    block = model.coding(Block(np.arange(325), labels, {}, *used.nonzero(), used[used != 0], used.shape[1]))
+    (grove,), depths = model.loaded.values(), np.zeros(5, int)
+    for level in grove.levels:
+        depths[level.nodes] += 1
+        depths = np.append(depths, depths[level.nodes])
+    leaves = route(block, at_roots(5, 325), grove.levels)
+    impure = [(leaf, own) for tree in leaves for leaf in set(tree) if len(set(labels[own := tree == leaf])) > 1]
+    assert depths.max() == 30 and any(depths[leaf] < 30 for leaf, _ in impure)
+    assert all(depths[leaf] == 30 or (inputs[own] == inputs[own][0]).all() for leaf, own in impure)
+
+
+@pytest.mark.parametrize("random_cuts", [False, True])
+def test_a_forest_of_many_groves_scored_by_a_join_equals_the_small_one(spark, data, monkeypatch, random_cuts):
+    learner = Forest(3, random_cuts=random_cuts, min_leaf_rows=2)
+    small = learner.fit(data)
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 40)
+    monkeypatch.setattr(forest, "MAX_LOADED_BYTES", 0)
+    large = learner.fit(data)
+    assert not small.crown.levels and not small.needs_join
+    assert len(large.crown.levels) > 2 and large.handover.groves.max() > 2 and large.needs_join
+    np.testing.assert_allclose(scored(data, forest=large).p1, scored(data, forest=small).p1, atol=1e-12)
+    assert_same_rows(large.importances(spark), small.importances(spark))
+
+
+def test_a_matrix_too_wide_to_list_gives_the_same_models(spark, sparse_rows, monkeypatch):
+    def scores():
+        words = dataset(spark, *sparse_rows, n_fit=250).features.max_abs_scaled()
+        data = Dataset.of(words.beside(Features.dense(words.examples, ["row_id"]).max_abs_scaled()))
+        learners = {name: LEARNERS[name] for name in ("logistic", "forest", "adaboost", "bayes")}
+        places = data.columns.select("matrix", "col_id", "column")
+        return places.toArrow(), predict(fit_all(learners, data), data).toArrow()
+
+    narrow = scores()
+    monkeypatch.setattr(numbering, "MAX_LISTED_COLUMNS", 5)
+    for limit in ("INLINE_BYTES", "BROADCAST_BYTES"):
+        monkeypatch.setattr(sharing, limit, 100)
+    for actual, expected in zip(scores(), narrow):
+        assert_same_rows(actual, expected)
+
+
+def test_sums_of_few_columns_stay_small_and_add_up_like_arrays():
+    parts = [ColumnSums.of(np.arange(first, first + 5), np.ones((2, 5)), 40) for first in (0, 3, 30)]
+    assert isinstance(parts[0] + parts[1], ColumnSums)
+    for total in (parts[0] + parts[1] + parts[2], np.zeros((2, 40)) + parts[0] + (parts[1] + parts[2])):
+        np.testing.assert_array_equal(total, sum(map(np.asarray, parts)))
+
+
+@pytest.mark.parametrize("n_weights", [45, 15])
+def test_a_search_too_wide_for_one_pass_gives_the_same_scores(data, monkeypatch, n_weights):
     costs = log_grid(0.001, 1, 3)
     at_once = LinearClassifier().cross_validate(data, costs, 3)
-    monkeypatch.setattr(linear, "MAX_WEIGHTS_PER_PASS", 45)
+    monkeypatch.setattr(linear, "MAX_WEIGHTS_PER_PASS", n_weights)
     np.testing.assert_array_equal(LinearClassifier().cross_validate(data, costs, 3).correct, at_once.correct)
 
 

@@ -1,5 +1,7 @@
 """The tree, ensemble, comparison and stacking jobs on the awkward rows, whose classes can be learnt."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,6 +19,7 @@ from reeltone.plans.training import (
     stacking,
 )
 from tests.support import odd_rows
+from tests.support import plain_models as plain
 from tests.support.plain_jobs import PlainJobs
 from tests.support.tables import assert_same_rows, read_lines, write_source
 
@@ -126,21 +129,41 @@ def test_window_comparison_keeps_finished_pairs_across_a_stop(spark, odd_source,
     assert accuracy["lr_l2", "joint", 4] >= 0.75 > accuracy["lr_l2", "joint", 1]
 
 
-def test_cleaning_stages_fill_a_readable_score_sheet(spark, odd_source, output):
-    table = cleaning_stages.cleaning_stage_comparison(spark, odd_source, output)
+@pytest.mark.parametrize(("signs", "first_stage"), [(("alpha beta", "beta alpha"), 6), (("!!!", "???"), 4)])
+def test_accuracy_rises_at_the_stage_that_reveals_the_class(spark, tmp_path, output, signs, first_stage):
+    # The reviews are made up: only the order of two words, or only punctuation, tells their classes apart.
+    chance, filler = random.Random(0), "film plot actor scene music".split()
+    files = [
+        (key, ("neg", "pos")[key % 2], "", " ".join([signs[key % 2], *chance.choices(filler, k=3)]), odd_rows.START)
+        for key in range(240)
+    ]
+    source = write_source(tmp_path / "source", review_files=files)
+    table = cleaning_stages.cleaning_stage_comparison(spark, source, output)
     columns = ["model", "stage_no", "stage", "accuracy"]
     assert_same_rows(unpivot_score_sheets(spark, f"{output}/score_sheet").select(columns), table.select(columns))
-    scores = table.toPandas().pivot(index="model", columns="stage_no", values="accuracy")
-    assert scores.shape == (7, 8) and scores.notna().all(axis=None)
+    scores = table.toPandas().pivot(index="stage_no", columns="model", values="accuracy")
+    assert scores.shape == (8, 7)
+    assert (scores.loc[: first_stage - 1] < 0.7).all(axis=None) and (scores.loc[first_stage:] > 0.95).all(axis=None)
 
 
-def test_tuning_marks_the_first_best_step_of_each_grid(spark, odd_source, odd_dense, output):
+def test_tuning_gives_the_dense_solvers_accuracies_and_marks_the_best(spark, odd_source, odd_dense, output):
     table = stacking.first_layer_tuning(spark, odd_source, output).toPandas().sort_values("step")
     assert len(table) == 235
     for _, grid in table.groupby("model"):
         assert list(grid.step[grid.is_best]) == [grid.cv_accuracy.argmax()] and grid.cv_accuracy.max() >= 0.75
     assert len(pd.read_parquet(f"{output}/predictions")) == 6 * len(odd_dense.rows)
 
+    labels = odd_dense.rows.label.dropna()
+    entries = pd.read_parquet(f"{odd_source}/tw_cells.parquet").query("fit_mode == 'joint' and sliding_window == 4")
+    tw = entries.pivot_table("weight", "row_id", "col_id", "sum").reindex(labels.index).fillna(0)
+    tf = odd_dense.tf.join(odd_dense.rows[["good_grade", "bad_grade"]]).loc[labels.index]
+    inputs = {"tf": tf.to_numpy(), "tw": (tw / tw.abs().max()).fillna(0).to_numpy()}
+    signs, folds = 2 * labels.to_numpy() - 1, plain.folds_of(labels.to_numpy(), 3)
+    for model, loss in (("lr_tf", "logistic"), ("lr_tw", "logistic"), ("svc_tw", "squared_hinge")):
+        for row in table[table.model == model].iloc[[0, 5, -1]].itertuples():
+            hits = plain.held_out_hits(inputs[model[-2:]], signs, folds, loss, "l2", row.strength)
+            assert row.cv_accuracy == pytest.approx(np.concatenate(hits).mean()), row
+
 
 def test_first_layer_keeps_probabilities_where_models_have_them(spark, odd_source, odd_dense, output):
     result = stack_studies.first_layer_predictions(spark, odd_source, output).toPandas()
@@ -174,6 +197,15 @@ def test_split_stack_submits_with_both_second_layers(spark, odd_source, hidden_l
     assert list(pd.read_parquet(f"{output}/agreement").agreement) == [pytest.approx(agreement)]
 
 
+def test_five_more_second_layers_classify_every_test_row(spark, odd_source, odd_dense, hidden_labels, output):
+    result = stacking.second_layer_test_predictions(spark, odd_source, output, 20, 10, 50, 100).toPandas()
+    learners = result.groupby(["stack", "learner"])
+    assert len(learners) == 5 and set(learners.size()) == {(odd_dense.rows.split_name == "test").sum()}
+    assert all(accuracy_on_test(predictions, hidden_labels) >= 0.7 for _, predictions in learners)
+    agreement = pd.read_parquet(f"{output}/agreement").set_index(["stack", "learner"]).agreement
+    assert set(agreement.index) == set(learners.groups) and agreement.min() >= 0.6
+
+
 def test_whole_chain_resumes_after_its_first_layer(spark, tmp_path, output, monkeypatch):
     # The texts are made up for the test.
     clear = {10_001: "great lovely moving acting", 10_002: "awful boring dull plot", 10_003: None, 10_004: ""}
