@@ -19,6 +19,10 @@ class Moments:
     def mean(self) -> Column:
         return F.coalesce(F.sum(self.stored), F.lit(0.0)) / self.n_rows
 
+    @property
+    def deviation(self) -> Column:
+        return F.sqrt(self.squared_distances / self.n_rows)
+
     @property
     def lowest(self) -> Column:
         return F.least(F.min(self.stored), self._zero_if_any_is_absent)
@@ -43,9 +47,9 @@ class Moments:
         return F.when(F.count(self.stored) < self.n_rows, 0.0)
 
 
-def z_score(value: Column) -> Column:
+def z_score(value: Column, mean: str = "mean", deviation: str = "deviation") -> Column:
     """(``value`` - ``mean``) / ``deviation``, or 0 in a constant column."""
-    return F.when(F.col("deviation") > 0, (value - F.col("mean")) / F.col("deviation")).otherwise(0.0)
+    return F.when(F.col(deviation) > 0, (value - F.col(mean)) / F.col(deviation)).otherwise(0.0)
 
 
 def column_moments(cells: DataFrame, n_rows: int) -> DataFrame:
@@ -53,7 +57,7 @@ def column_moments(cells: DataFrame, n_rows: int) -> DataFrame:
     key, moments = column_key(cells), Moments(F.col("weight"), max(n_rows, 1))
     summary = cells.groupBy(*key).agg(
         moments.mean.alias("mean"),
-        F.sqrt(moments.squared_distances / moments.n_rows).alias("deviation"),
+        moments.deviation.alias("deviation"),
         moments.lowest.alias("lowest"),
         moments.highest.alias("highest"),
         F.count("*").alias("n_cells"),

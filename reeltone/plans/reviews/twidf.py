@@ -22,6 +22,7 @@ from reeltone.sources.outputs import OutputFolder, open_output
 from reeltone.sources.reviews import labelled, read_corpus
 from reeltone.storage import materialize
 
+ALL_SPLITS = ("fit", "holdout", "test")
 # For each separate fit: the matrix whose reviews give the word statistics, and the one predicted.
 SEPARATE_FITS = {"final": ("labelled", "test"), "trial": ("fit", "holdout")}
 
@@ -35,11 +36,19 @@ def _prepare(spark: SparkSession, source: str, text: Column) -> DataFrame:
     return materialize(graph_cues(texts, read_symbols_by_category(spark, source)))
 
 
-def _export(out: OutputFolder, parts: tuple[str, ...], kinds: Sequence[str]) -> None:
+def _export(out: OutputFolder, parts: tuple[str, ...], kinds: Sequence[str], seen: Sequence[str]) -> None:
+    """All parts are standardised alike, by the moments of the splits that were ``seen``."""
+    if "standardised" in kinds:
+        twidf_store.write_standardised(out, seen)
     for kind in kinds:
         twidf_store.export_matrices(out, parts, {"plain": False, "standardised": True}[kind])
 
 
+def _write_joint(out: OutputFolder, source: str) -> DataFrame:
+    documents = _prepare(out.spark, source, F.col("text"))
+    return twidf_store.write_matrices(out, documents, word_statistics(documents, labelled(documents).count()))
+
+
 @job
 def twidf_features_joint(
     spark: SparkSession, source: str, output: str | None = None, export: Sequence[str] = ()
@@ -51,12 +60,24 @@ def twidf_features_joint(
     names. ``export`` may name ``plain`` and ``standardised`` to get each matrix as a separate table too.
     """
     out = open_output(spark, source, output, "twidf_features_joint")
-    documents = _prepare(spark, source, F.col("text"))
-    weights = twidf_store.write_matrices(out, documents, word_statistics(documents, labelled(documents).count()))
-    _export(out, tuple(twidf_store.PARTS), export)
+    weights = _write_joint(out, source)
+    _export(out, tuple(twidf_store.PARTS), export, ALL_SPLITS)
     return weights
 
 
+@job
+def standardise_joint_twidf(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The z-scores of the joint TW-IDF weights and of their 25 cues, for windows 1 to 5.
+
+    Each column's mean and deviation are taken once over all reviews, so a model fitted on one split meets
+    the others on its own scale. Besides what ``twidf_features_joint`` writes, it writes these ``moments``
+    and the ``standardised_cells`` of the labelled, test, fit and holdout matrices.
+    """
+    out = open_output(spark, source, output, "standardise_joint_twidf")
+    _write_joint(out, source)
+    return twidf_store.write_standardised(out, ALL_SPLITS).drop("col_id")
+
+
 @job
 def twidf_features_separate(
     spark: SparkSession, source: str, output: str | None = None, export: Sequence[str] = ()
@@ -72,11 +93,11 @@ def twidf_features_separate(
     n_labelled = labelled(documents).count()
 
     def run_fit(name: str) -> DataFrame:
-        is_seen, is_predicted = (F.col("split_name").isin(*twidf_store.PARTS[part]) for part in SEPARATE_FITS[name])
-        folder, is_weighed = OutputFolder(spark, out.path(name)), is_seen | is_predicted
-        statistics = word_statistics(documents.where(is_seen), n_labelled)
+        seen, predicted = (twidf_store.PARTS[part] for part in SEPARATE_FITS[name])
+        folder, is_weighed = OutputFolder(spark, out.path(name)), F.col("split_name").isin(*seen, *predicted)
+        statistics = word_statistics(documents.where(F.col("split_name").isin(*seen)), n_labelled)
         weights = twidf_store.write_matrices(folder, documents.where(is_weighed), statistics)
-        _export(folder, SEPARATE_FITS[name], export)
+        _export(folder, SEPARATE_FITS[name], export, seen)
         return weights.select(F.lit(name).alias("fit_name"), "*")
 
     return union_all(map_concurrently(spark, run_fit, SEPARATE_FITS))

@@ -1,11 +1,14 @@
 """The catalogue of jobs that the command line offers."""
 
+import functools
 import importlib
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from reeltone.sources.folders import InputFolder
 
 Job = Callable[..., DataFrame]
 
@@ -14,9 +17,14 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """List ``function`` in the catalogue under its own name; the function itself is unchanged."""
-    _jobs[function.__name__] = function
-    return function
+    """List ``function`` in the catalogue under its own name. The steps of each run share one ``InputFolder``."""
+
+    @functools.wraps(function)
+    def run(spark: SparkSession, source: str, *arguments, **options) -> DataFrame:
+        return function(spark, InputFolder(source), *arguments, **options)
+
+    _jobs[function.__name__] = run
+    return run
 
 
 def all_jobs() -> dict[str, Job]:
@@ -29,6 +37,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """The DuckDB query that states a job's result, if ``<job>.sql`` lies beside the job's module."""
-    package, _, _ = function.__module__.rpartition(".")
-    file = resources.files(package) / f"{function.__name__}.sql"
+    file = resources.files(function.__module__) / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -5,7 +5,10 @@ underscore, and they fail on a file that cannot be opened. All of these are rows
 list and read the files themselves, through Arrow's file systems (local, HDFS, S3, GCS).
 """
 
+import itertools
+import os
 import posixpath
+import threading
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,23 +18,49 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.frames import small_frame
-from reeltone.operators.ordering import number_rows
 from reeltone.session import ship_package
 
+# How many entries of a folder a task holds at a time.
+PAGE_ENTRIES = 10_000
+TABLE_SUFFIX = ".parquet"
+
 _FILES_PER_TASK = 20_000
-_ENTRY = "path string, is_file boolean, modified_micros bigint"
+_ENTRY = "path string, is_file boolean, n_bytes bigint, modified_micros bigint"
+
+
+class InputFolder(str):
+    """The path of a run's input. However many steps need its files, they are listed once, and all see the same."""
+
+    def __new__(cls, path: str) -> "InputFolder":
+        if isinstance(path, cls):
+            return path
+        folder = super().__new__(cls, str(path).rstrip("/"))
+        folder._files, folder._lock = None, threading.Lock()
+        return folder
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """``path, n_bytes, modified_micros`` of every file, at any depth, that is not part of a table; stored."""
+        with self._lock:
+            if self._files is None:
+                self._files = _list_files(spark, storage.as_uri(spark, str(self)))
+            return self._files
+
 
+def files_under(spark: SparkSession, source: str, subfolder: str) -> DataFrame:
+    """The files under ``subfolder`` if there is one, and else all; with ``folder`` from there and ``file_name``."""
+    prefix = f"{subfolder}/" if storage.exists(spark, f"{source}/{subfolder}") else ""
+    inner = F.substr("path", F.lit(len(prefix) + 1))
+    names = {"folder": F.regexp_extract(inner, "(?s)^(.*)/", 1), "file_name": F.substring_index("path", "/", -1)}
+    return InputFolder(source).files(spark).where(F.col("path").startswith(prefix)).withColumns(names)
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as ``file_id, folder, file_name, text, modified_at``.
 
-    The ``folder`` column is relative to the given one and ``file_id`` numbers the files from 0 by
-    path. ``text`` keeps line ends and byte order marks, and is null for a file that cannot be opened
-    or is not UTF-8. The files are read once; the result is a stored table.
+def with_texts(files: DataFrame, source: str) -> DataFrame:
+    """Add each listed file's ``text`` and ``modified_at``. The files are read once; the result is a stored table.
+
+    The text keeps line ends and byte order marks, and is null for a file that cannot be opened or is not UTF-8.
     """
-    ship_package(spark)
-    uri = storage.as_uri(spark, folder)
-    files = number_rows(_list_files(spark, uri), ["path"], "file_id")
+    spark = files.sparkSession
+    uri = storage.as_uri(spark, source)
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
 
     @F.arrow_udf("string")
@@ -39,38 +68,41 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         system, root = storage.arrow_file_system(uri)
         return pa.array([_read(system, posixpath.join(root, path)) for path in paths.to_pylist()], pa.string())
 
-    return storage.materialize(
-        files.repartition(tasks, "file_id").select(
-            "file_id",
-            F.regexp_extract("path", "(?s)(.*)/", 1).alias("folder"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            content("path").alias("text"),
-            F.timestamp_micros("modified_micros").alias("modified_at"),
-        )
-    )
+    added = {"text": content("path"), "modified_at": F.timestamp_micros("modified_micros")}
+    return storage.materialize(files.repartition(tasks, "path").withColumns(added))
 
 
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Walk the tree level by level; the folders of one level are listed in parallel."""
+    """Walk the tree level by level; the folders of one level are listed in parallel, each page by page."""
+    ship_package(spark)
+    page_entries = PAGE_ENTRIES
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = storage.arrow_file_system(uri)
         for batch in batches:
             for parent in batch["path"].to_pylist():
-                entries = system.get_file_info(pyarrow.fs.FileSelector(posixpath.join(root, parent)))
-                if entries:
-                    yield pa.record_batch({
-                        "path": [posixpath.join(parent, entry.base_name) for entry in entries],
-                        "is_file": [entry.type != pyarrow.fs.FileType.Directory for entry in entries],
-                        "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                    })
-
-    found = folders = small_frame(spark, [("", False, 0)], _ENTRY)
+                for page in itertools.batched(_entries(system, posixpath.join(root, parent)), page_entries):
+                    names, *details = zip(*page)
+                    paths = [posixpath.join(parent, name) for name in names]
+                    yield pa.record_batch([paths, *map(list, details)], schema=batch.schema)
+
+    found = folders = small_frame(spark, [("", False, 0, 0)], _ENTRY)
+    is_table = F.col("path").endswith(TABLE_SUFFIX) & ~F.col("path").contains("/")
     while not folders.isEmpty():
         dealt = folders.repartition(spark.sparkContext.defaultParallelism, "path")
-        level = storage.materialize(dealt.mapInArrow(list_children, _ENTRY))
+        level = storage.materialize(dealt.mapInArrow(list_children, _ENTRY).where(~is_table))
         found, folders = found.unionByName(level), level.where(~F.col("is_file"))
-    return found.where("is_file")
+    return found.where("is_file").drop("is_file")
+
+
+def _entries(system: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """Arrow returns a folder's entries all at once, so a mounted file system is asked directly, which streams them."""
+    if isinstance(system, pyarrow.fs.LocalFileSystem):
+        infos = (system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        infos = system.get_file_info(pyarrow.fs.FileSelector(folder))
+    for info in infos:
+        yield info.base_name, info.type != pyarrow.fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000
 
 
 def _read(system: pyarrow.fs.FileSystem, path: str) -> str | None:

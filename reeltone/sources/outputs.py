@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.session import map_concurrently
+from reeltone.sources.folders import TABLE_SUFFIX, InputFolder
 
 _OWNER_PREFIX = "_job-"
 _LOGGED_ROWS = 200
+_MAX_TABLES = 1000
 
 _log = logging.getLogger(__name__)
 
@@ -94,6 +96,11 @@ def open_output(
 
 def _fingerprint(spark: SparkSession, source: str, settings: object) -> str:
     """A digest of the names, sizes and times of the input files; their contents are not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((*summary, settings)).encode()).hexdigest()[:16]
+    names, listings = storage.first_child_names(spark, source, _MAX_TABLES), []
+    if any(name.endswith(TABLE_SUFFIX) for name in names):
+        parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source}/*{TABLE_SUFFIX}")
+        listings.append(parts.drop("content"))
+    if not all(name.endswith(TABLE_SUFFIX) for name in names):
+        listings.append(InputFolder(source).files(spark))
+    summaries = [tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()) for files in listings]
+    return hashlib.sha256(repr((summaries, settings)).encode()).hexdigest()[:16]

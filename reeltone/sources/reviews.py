@@ -1,16 +1,19 @@
 """The review corpus, from the ``review_files`` table or from folders with one file per review."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.frames import columns_except
-from reeltone.sources.folders import read_text_files
+from reeltone.operators.ordering import number_rows
+from reeltone.sources.folders import files_under, with_texts
 from reeltone.sources.tables import has_table, read_table, spread, table_path
 
 LABELLED_FOLDERS = ("pos", "neg")
 TEST_FOLDER = "test"
 CORPUS_FOLDERS = (*LABELLED_FOLDERS, TEST_FOLDER)
+# An id that is made from a path has this many bits of its hash, and a 1 above them.
+HASHED_ID_BITS = 62
 
 
 def folder_label() -> Column:
@@ -40,8 +43,8 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     root = nested if storage.exists(spark, nested) else source
     if not any(storage.exists(spark, f"{root}/{folder}") for folder in ("train", *CORPUS_FOLDERS)):
         raise FileNotFoundError(f"{source} holds neither review_files.parquet nor review folders")
-    return read_text_files(spark, root).select(
-        F.col("file_id").alias("review_id"),
+    return with_texts(_with_review_ids(files_under(spark, source, "reviews")), source).select(
+        "review_id",
         F.regexp_replace("folder", "^train/(pos|neg)$", "$1").alias("folder"),
         "file_name",
         "text",
@@ -49,6 +52,24 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _with_review_ids(files: DataFrame) -> DataFrame:
+    """Test files are numbered by name, which orders the lines of a submission. Any other file's id is a hash
+    of its path, so adding or removing files moves no review between splits.
+
+    Should two paths have the same hash, the later one is hashed again.
+    """
+    is_test = F.col("folder") == TEST_FOLDER
+    hashed = F.pmod(F.xxhash64("folder", "file_name", "attempt"), 2**HASHED_ID_BITS) + 2**HASHED_ID_BITS
+    is_taken = F.row_number().over(Window.partitionBy("review_id").orderBy("attempt", "path")) > 1
+    others = files.where(~is_test).withColumn("attempt", F.lit(0))
+    while True:
+        others = storage.materialize(others.withColumn("review_id", hashed).withColumn("is_taken", is_taken))
+        if others.where("is_taken").isEmpty():
+            numbered = number_rows(files.where(is_test), ["path"], "review_id")
+            return numbered.unionByName(others.drop("attempt", "is_taken"))
+        others = others.withColumn("attempt", F.col("attempt") + F.col("is_taken").cast("int"))
+
+
 def as_reviews(deliveries: DataFrame, folders: tuple[str, ...] | None = None) -> DataFrame:
     """The deliveries in ``folders`` (default: all) with their ``label``; unreadable text is empty."""
     if folders is not None:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone import storage
-from reeltone.sources.folders import read_text_files
+from reeltone.operators.ordering import number_rows
+from reeltone.sources.folders import files_under, with_texts
 from reeltone.sources.tables import has_table, read_table
 
 # Sheets spell out their second-last stage at length; reports use this short name for it.
@@ -19,9 +19,8 @@ def read_sheets(spark: SparkSession, source: str) -> DataFrame:
     """
     if has_table(spark, source, "score_sheets"):
         return read_table(spark, source, "score_sheets")
-    nested = f"{source}/score_sheets"
-    files = read_text_files(spark, nested if storage.exists(spark, nested) else source)
-    return files.select(F.col("file_id").alias("sheet_id"), F.col("text").alias("raw_text"))
+    files = number_rows(files_under(spark, source, "score_sheets"), ["path"], "sheet_id")
+    return with_texts(files, source).select("sheet_id", F.col("text").alias("raw_text"))
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:

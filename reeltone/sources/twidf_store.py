@@ -3,12 +3,17 @@
 The five windows have the same cells and differ only in weight, so they are the five columns
 ``weight_1`` to ``weight_5`` of one table, ``cells``, which has a folder per split. Reading one matrix
 touches only its own folder and column. The 25 cue columns follow the word columns in every matrix.
+
+Standardised matrices are stored likewise, as ``z_1`` to ``z_5`` of ``standardised_cells``. For each column
+and window, ``moments`` has ``mean_<w>``, ``deviation_<w>`` and the z-score of an absent cell, ``z_absent_<w>``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.frames import small_frame
+from reeltone.frames import columns_except, small_frame
 from reeltone.operators import scaling
 from reeltone.operators.joins import look_up
 from reeltone.operators.matrix import dense_cells
@@ -20,12 +25,11 @@ from reeltone.sources.outputs import OutputFolder
 from reeltone.storage import materialize
 
 WEIGHTS = tuple(f"weight_{window}" for window in WINDOWS)
+Z_SCORES = tuple(f"z_{window}" for window in WINDOWS)
 
 # The matrices of a window and the splits that each is made of.
 PARTS = {"labelled": ("fit", "holdout"), "test": ("test",), "fit": ("fit",), "holdout": ("holdout",)}
 
-_CELLS = f"review_id bigint, col_id bigint, {', '.join(f'{name} double' for name in WEIGHTS)}, split_name string"
-
 
 def write_matrices(out: OutputFolder, documents: DataFrame, statistics: DataFrame) -> DataFrame:
     """Write ``columns``, ``cells`` and ``rows`` for the documents' ``words`` and cues; return the word cells.
@@ -50,33 +54,66 @@ def write_matrices(out: OutputFolder, documents: DataFrame, statistics: DataFram
     cells, _ = concurrently(
         spark,
         lambda: out.table("cells", word_cells.unionByName(cue_cells, allowMissingColumns=True), ["split_name"]),
-        lambda: out.table("rows", documents.select("review_id", "split_name", "label")),
+        lambda: out.table("rows", documents.select("review_id", "split_name", "label", *GRAPH_CUES)),
     )
     return cells.where(F.col("col_id") < n_words).select("review_id", "term", *WEIGHTS)
 
 
+def _read_cells(spark: SparkSession, path: str, values: Sequence[str]) -> DataFrame:
+    fields = ["review_id bigint", "col_id bigint", *(f"{name} double" for name in values), "split_name string"]
+    return spark.read.schema(", ".join(fields)).parquet(path)
+
+
+def write_standardised(out: OutputFolder, splits: Sequence[str]) -> DataFrame:
+    """Write the ``moments`` of the rows in ``splits``, and all rows' ``standardised_cells`` on that one scale.
+
+    Returns those cells with their ``block``, ``word`` or ``cue``, and ``feature``. Cues have a cell in every row.
+    """
+    rows, columns, is_counted = out.read("rows"), out.read("columns"), F.col("split_name").isin(*splits)
+    n_rows, n_words = max(rows.where(is_counted).count(), 1), columns.count() - len(GRAPH_CUES)
+    cues = rows.select("review_id", "split_name", F.posexplode(F.array(*GRAPH_CUES)).alias("place", "value"))
+    cells = _read_cells(out.spark, out.path("cells"), WEIGHTS).where(F.col("col_id") < n_words).union(
+        cues.select("review_id", F.col("place") + n_words, *map(F.col("value").alias, WEIGHTS), "split_name")
+    )
+
+    def for_windows(name: str, value: Callable[[int], Column]) -> list[Column]:
+        return [value(window).alias(f"{name}_{window}") for window in WINDOWS]
+
+    def z_score(value: Column, window: int) -> Column:
+        return scaling.z_score(value, f"mean_{window}", f"deviation_{window}")
+
+    of_window = {window: scaling.Moments(F.when(is_counted, F.col(f"weight_{window}")), n_rows) for window in WINDOWS}
+    measured = cells.groupBy("col_id").agg(
+        *for_windows("mean", lambda window: of_window[window].mean),
+        *for_windows("deviation", lambda window: of_window[window].deviation),
+        F.count("*").alias("n_cells"),
+    )
+    block = F.when(F.col("col_id") < n_words, "word").otherwise("cue").alias("block")
+    described = columns.select("col_id", block, "feature").join(measured, "col_id", "left").fillna(0)
+    moments = out.table("moments", described.select("*", *for_windows("z_absent", lambda w: z_score(F.lit(0.0), w))))
+    scores = look_up(cells, moments, ["col_id"], columns_except(described, "col_id"), uses="n_cells").select(
+        *("review_id", "col_id", "block", "feature", "split_name"),
+        *for_windows("z", lambda window: z_score(F.col(f"weight_{window}"), window)),
+    )
+    return out.table("standardised_cells", scores, ["split_name"])
+
+
 def read_matrix(spark: SparkSession, location: str, window: int, part: str, standardised: bool = False) -> DataFrame:
     """The cells ``row_id, col_id, weight`` of one matrix; ``part`` is a key of ``PARTS``.
 
-    With ``standardised``, each cell has its z-score ``z`` among the matrix's rows instead of a
-    weight, and ``z_absent`` says what the column's absent cells stand for.
+    With ``standardised``, each cell has the z-score ``z`` that ``write_standardised`` gave it instead of a weight.
     """
+    table, value = ("standardised_cells", "z") if standardised else ("cells", "weight")
     in_part = F.col("split_name").isin(*PARTS[part])
-    cells = spark.read.schema(_CELLS).parquet(f"{location}/cells").where(in_part)
-    cells = cells.select(F.col("review_id").alias("row_id"), "col_id", F.col(f"weight_{window}").alias("weight"))
-    if not standardised:
-        return cells
-    n_rows = spark.read.parquet(f"{location}/rows").where(in_part).count()
-    return scaling.standardise(cells, materialize(scaling.column_moments(cells, n_rows)))
+    cells = _read_cells(spark, f"{location}/{table}", [f"{value}_{window}"]).where(in_part)
+    return cells.drop("split_name").toDF("row_id", "col_id", value)
 
 
 def export_matrices(out: OutputFolder, parts: tuple[str, ...], standardised: bool) -> None:
     """Write each matrix as a table of its own, ``<plain or standardised>/window_<w>/<part>``."""
     kind = "standardised" if standardised else "plain"
-    concurrently(out.spark, *(
-        lambda window=window, part=part: out.stage(
-            f"{kind}/window_{window}/{part}", lambda: read_matrix(out.spark, out.location, window, part, standardised)
-        )
+    out.tables(**{
+        f"{kind}/window_{window}/{part}": read_matrix(out.spark, out.location, window, part, standardised)
         for window in WINDOWS
         for part in parts
-    ))
+    })

@@ -76,6 +76,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_child_names(spark: SparkSession, folder: str, count: int) -> list[str]:
+    """Up to ``count`` of the names directly inside ``folder``, without asking for the others."""
+    system, location = _resolve(spark, folder)
+    children, names = system.listStatusIterator(location), []
+    while len(names) < count and children.hasNext():
+        names.append(children.next().getPath().getName())
+    return names
+
+
 def measure(spark: SparkSession, path: str) -> Extent:
     """The size of a file, or of everything under a folder."""
     system, location = _resolve(spark, path)
@@ -143,14 +152,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def share_with_tasks(spark: SparkSession, content: bytes) -> str:
-    """Put ``content`` into shared scratch space and return the URI to give to ``read_in_task``."""
-    path = scratch_path(spark, "shared")
-    write_bytes(spark, path, content)
-    return as_uri(spark, path)
-
-
 def read_in_task(uri: str) -> bytes:
+    """The content of a file, given a result of ``as_uri``."""
     system, path = arrow_file_system(uri)
     with system.open_input_file(path) as file:
         return file.read()

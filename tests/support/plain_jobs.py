@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from hashlib import md5
 from statistics import fmean
 
+import numpy as np
+
 from reeltone.functions import porter2
-from reeltone.schema import CUES, EMOTICON_CUES, GRADE_CUES, MOVIE_CUES
+from reeltone.schema import CUES, EMOTICON_CUES, GRADE_CUES, GRAPH_CUES, MOVIE_CUES
 from tests.support import plain_text as plain
 from tests.support.tables import read_records
 
@@ -62,7 +64,7 @@ def raw_tokens(text: str) -> list[str]:
     return plain.tokens(text.lower(), "_")
 
 
-def _stemmed_tokens(text: str) -> list[str]:
+def stemmed_tokens(text: str) -> list[str]:
     return plain.tokens(" ".join(map(plain.stem, plain.words(plain.normalised(text)))))
 
 
@@ -190,7 +192,7 @@ class PlainJobs:
                 yield review.review_id, term, len(linked), len(linked) / max(len(graph) - 1, 1)
 
     def tfidf_features_stemmed(self):
-        learnt = Vectoriser(_stemmed_tokens, _texts(self.corpus), 200_000, 5, 0.85)
+        learnt = Vectoriser(stemmed_tokens, _texts(self.corpus), 200_000, 5, 0.85)
         for review in self.corpus:
             for term, weight in learnt.weights(review.text):
                 yield review.review_id, term, learnt.columns[term], weight
@@ -224,7 +226,7 @@ class PlainJobs:
 
     def class_marker_ngrams(self):
         sizes = Counter(review.label for review in self.labelled)
-        learnt = Vectoriser(_stemmed_tokens, _texts(self.corpus), 200_000, 5, 0.85)
+        learnt = Vectoriser(stemmed_tokens, _texts(self.corpus), 200_000, 5, 0.85)
         sums, markers = defaultdict(lambda: [0.0, 0.0]), defaultdict(list)
         for review in self.labelled if len(sizes) == 2 else []:
             for term, weight in learnt.weights(review.text):
@@ -240,6 +242,19 @@ class PlainJobs:
     def twidf_features_joint(self):
         yield from self._twidf(self._joint_words, self.corpus, self.corpus if self.labelled else [])
 
+    def standardise_joint_twidf(self):
+        columns, splits = defaultdict(dict), {review.review_id: review.split_name for review in self.corpus}
+        for review_id, term, *weights in self.twidf_features_joint():
+            columns["word", term][review_id] = weights
+        for review_id, *values in self.cue_block_for_graphs():
+            for cue, value in zip(GRAPH_CUES, values):
+                columns["cue", cue][review_id] = [value] * 5
+        for column, stored in columns.items():
+            values = np.pad(list(stored.values()), ((0, len(splits) - len(stored)), (0, 0)))
+            scores = (values - values.mean(axis=0)) / np.where(np.ptp(values, axis=0), values.std(axis=0), np.inf)
+            for review_id, own in zip(stored, scores):
+                yield review_id, *column, splits[review_id], *own.tolist()
+
     def twidf_features_separate(self):
         fit = [review for review in self.labelled if review.split_name == "fit"]
         for name, counted, weighed in (("final", self.labelled, self.corpus), ("trial", fit, self.labelled)):

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from reeltone import cli, storage
 from reeltone.operators.matrix import expand_rows
-from reeltone.plans.matrices import layout, selection
+from reeltone.plans.matrices import layout, selection, splits
 from reeltone.plans.reviews import baseline, corpus, model_tables, tfidf, twidf
 from reeltone.plans.scoring import log, sheets
 from reeltone.registry import all_jobs
 from reeltone.schema import CUES, GRAPH_CUES
-from reeltone.sources import line_files, twidf_store
+from reeltone.sources import folders as text_folders
+from reeltone.sources import line_files, reviews, twidf_store
 from reeltone.sources.outputs import OutputFolder, open_output
 from tests.support import odd_rows, plain_text
 from tests.support.plain_jobs import PlainJobs
@@ -47,18 +48,52 @@ def folders(tmp_path):
 
 
 def test_review_folders_are_read_file_by_file(spark, folders, output):
-    loaded = corpus.load_labelled_corpus(spark, folders, output).drop("review_id")
-    assert_same_rows(loaded, [
-        (0, ".hidden", 1, "great"),
-        (1, "1.txt", 1, "\ufeffgreat film\r\nreally\n"),
-        (2, "broken.txt", 1, ""),
-        (3, "_2 100%.txt", 0, "awful film"),
-        (4, "empty.txt", 0, ""),
+    loaded = corpus.load_labelled_corpus(spark, folders, output).orderBy(F.desc("label"), "review_id")
+    assert_same_rows(loaded.select("file_name", "label", "text"), [
+        (".hidden", 1, "great"),
+        ("1.txt", 1, "\ufeffgreat film\r\nreally\n"),
+        ("broken.txt", 1, ""),
+        ("_2 100%.txt", 0, "awful film"),
+        ("empty.txt", 0, ""),
     ])
+    assert [row.position for row in loaded.collect()] == list(range(5))
     assert [row["file_name"] for row in read_records(f"{output}/unreadable_files")] == ["broken.txt"]
     assert [row["folder"] for row in read_records(f"{output}/unknown_folders")] == ["train/neg/old"]
 
 
+def test_adding_files_moves_no_review_between_splits(spark, tmp_path):
+    names = [f"reviews/{folder}/{number}.txt" for folder in ("pos", "neg") for number in range(50)]
+    source = write_files(tmp_path, dict.fromkeys(names, b""))
+    before = set(splits.holdout_split(spark, source).collect())
+    write_files(tmp_path, {"reviews/neg/0.a.txt": b"", "reviews/test/0.txt": b""})
+    assert len(before) == 100 and before < set(splits.holdout_split(spark, source).collect())
+
+
+def test_test_reviews_follow_their_names_and_equal_hashes_get_different_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reviews, "HASHED_ID_BITS", 6)
+    names = [f"{number:02d}.txt" for number in range(25)]
+    source = write_files(tmp_path, {f"{folder}/{name}": b"" for folder in ("pos", "test") for name in names})
+    rows = reviews.read_deliveries(spark, source).orderBy("review_id").collect()
+    assert len({row.review_id for row in rows}) == 50
+    assert [row.file_name for row in rows if row.folder == "test"] == names
+
+
+@pytest.mark.parametrize("changed", ["train/pos/.hidden", "train/neg/_9.txt"])
+def test_a_rerun_notices_changes_to_hidden_files(spark, folders, output, changed):
+    open_output(spark, folders, output, "job")
+    open_output(spark, folders, output, "job")
+    write_files(Path(folders), {changed: b"edited since"})
+    with pytest.raises(FileExistsError):
+        open_output(spark, folders, output, "job")
+
+
+def test_a_run_lists_its_input_once_and_in_pages(spark, folders, output, monkeypatch):
+    monkeypatch.setattr(text_folders, "PAGE_ENTRIES", 2)
+    monkeypatch.setattr(text_folders, "_list_files", lister := Mock(wraps=text_folders._list_files))
+    assert corpus.load_labelled_corpus(spark, folders, output).count() == 5
+    lister.assert_called_once()
+
+
 def test_command_line_classifies_review_folders(spark, folders, output, monkeypatch, capsys):
     monkeypatch.setattr(cli, "start_session", lambda *_: spark)
     cli.main(["baseline_bayes_classify", "--input", folders, "--output", output])
@@ -179,10 +214,10 @@ def test_score_sheets_are_read_from_a_folder_and_bad_cells_reported(spark, tmp_p
 def test_tfidf_parts_cues_and_labels_cover_the_same_reviews(spark, odd_source, output):
     tfidf.tfidf_features_stemmed(spark, odd_source, output)
     plain = PlainJobs(odd_source)
-    for part, reviews in (("labelled", plain.labelled), ("test", plain.unlabelled)):
+    for part, members in (("labelled", plain.labelled), ("test", plain.unlabelled)):
         for piece in ("matrix", "cues"):
             stored = pd.read_parquet(f"{output}/{piece}/part={part}")
-            assert sorted(stored.review_id) == sorted(review.review_id for review in reviews)
+            assert sorted(stored.review_id) == sorted(review.review_id for review in members)
     assert_same_rows(spark.read.parquet(f"{output}/cues").drop("part"), plain.cue_block())
     assert_same_rows(spark.read.parquet(f"{output}/labels"), [(one.review_id, one.label) for one in plain.labelled])
 
@@ -200,7 +235,8 @@ def test_a_twidf_matrix_reads_back_with_cues_and_standardised(spark, odd_source,
     cues = pd.DataFrame(plain.cue_block_for_graphs(), columns=["review_id", *GRAPH_CUES]).set_index("review_id")
     terms = sorted({word for review in plain.corpus for word in plain_text.graph_words(review.text, plain.stop_words)})
     words = weights.pivot(index="review_id", columns="term", values="weight_3").reindex(columns=terms)
-    expected = pd.concat([words, cues], axis=1).loc[ids].fillna(0)
+    whole = pd.concat([words, cues], axis=1).fillna(0)
+    expected = whole.loc[ids]
     assert list(pd.read_parquet(f"{output}/columns").sort_values("col_id").feature) == list(expected.columns)
 
     def filled(cells, value, absent):
@@ -210,8 +246,16 @@ def test_a_twidf_matrix_reads_back_with_cues_and_standardised(spark, odd_source,
     stored = twidf_store.read_matrix(spark, output, 3, "test").toPandas()
     np.testing.assert_allclose(filled(stored, "weight", 0), expected)
     scores = pd.read_parquet(f"{output}/standardised/window_3/test")
-    z = ((expected - expected.mean()) / expected.std(ddof=0)).fillna(0)
-    np.testing.assert_allclose(filled(scores, "z", scores.groupby("col_id").z_absent.first()), z, atol=1e-9)
+    z, absent = ((expected - whole.mean()) / whole.std(ddof=0)).fillna(0), pd.read_parquet(f"{output}/moments")
+    np.testing.assert_allclose(filled(scores, "z", absent.set_index("col_id").z_absent_3), z, atol=1e-9)
+
+
+def test_a_separate_fit_standardises_predicted_reviews_on_the_scale_of_its_own(spark, odd_source, output):
+    twidf.twidf_features_separate(spark, odd_source, output, export=["standardised"])
+    rows = pd.read_parquet(f"{output}/trial/rows").set_index("review_id")
+    seen, scores = rows.n_chars[rows.split_name == "fit"], pd.read_parquet(f"{output}/trial/standardised_cells")
+    scores = scores[scores.feature == "n_chars"].set_index("review_id").z_2[rows.index]
+    np.testing.assert_allclose(scores, (rows.n_chars - seen.mean()) / seen.std(ddof=0))
 
 
 def test_model_tables_hold_the_features_and_feed_the_matrix_jobs(spark, odd_source, output):
