@@ -7,7 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltone.operators.ordering import total_before
 from reeltone.session import ship_package
+from reeltone.storage import materialize
+
+CALIBRATION_BINS = 10
 
 _PAIR_COUNTS = ("docs", "flagged_a", "flagged_b", "flagged_both")
 
@@ -22,6 +26,35 @@ def accuracy_by(predictions: DataFrame, *keys: str) -> DataFrame:
     ).withColumn("accuracy", F.try_divide("correct", "labelled"))
 
 
+def probability_quality(probabilities: DataFrame) -> DataFrame:
+    """``docs, auc, brier, calibration_error`` per model, from rows of ``model, label, p0``.
+
+    The AUC needs no pairs of documents: a class-0 document is ranked rightly against the class-1
+    documents with a lower ``p0``, and their number is a running total over ranges of ``p0``.
+    """
+    in_classes = (F.count_if(F.col("label") == label).alias(f"n_{label}") for label in (0, 1))
+    by_value = materialize(probabilities.groupBy("model", "p0").agg(*in_classes))
+    p0, n_0, n_1 = F.col("p0"), F.col("n_0"), F.col("n_1")
+    by_bin = (
+        total_before(by_value, ["p0"], n_1, "lower_1", ["model"])
+        .groupBy("model", F.least(F.floor(CALIBRATION_BINS * p0), F.lit(CALIBRATION_BINS - 1)))
+        .agg(
+            F.sum(n_0).alias("n_0"),
+            F.sum(n_1).alias("n_1"),
+            F.sum(n_0 * (F.col("lower_1") + n_1 / 2)).alias("right_pairs"),
+            F.sum(n_0 * (1 - p0) ** 2 + n_1 * p0**2).alias("squared_error"),
+            F.abs(F.sum((n_0 + n_1) * p0 - n_0)).alias("gap"),
+        )
+    )
+    docs = F.sum(n_0 + n_1)
+    return by_bin.groupBy("model").agg(
+        docs.alias("docs"),
+        F.try_divide(F.sum("right_pairs"), F.sum(n_0).cast("double") * F.sum(n_1)).alias("auc"),
+        (F.sum("squared_error") / docs).alias("brier"),
+        (F.sum("gap") / docs).alias("calibration_error"),
+    )
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes = batch["votes"].flatten()

@@ -22,9 +22,13 @@ def column_key(cells: DataFrame) -> list[str]:
     return columns_except(cells, "row_id", "weight")
 
 
-def sum_entries(entries: DataFrame) -> DataFrame:
-    """Add up the entries that lie in the same cell."""
-    return entries.groupBy(*columns_except(entries, "weight")).agg(F.sum("weight").alias("weight"))
+def sum_entries(entries: DataFrame, key: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Add up the entries that lie in the same cell.
+
+    Few cells have several entries, so combining them first would save nothing. They are shuffled by the
+    row's ``key``, which then also serves to join or pack the rows.
+    """
+    return entries.repartition(*key).groupBy(*columns_except(entries, "weight")).agg(F.sum("weight").alias("weight"))
 
 
 def is_matrix(fit_mode: str, sliding_window: int) -> Column:
@@ -112,12 +116,12 @@ def compress_rows(entries: DataFrame, rows: DataFrame, names: Sequence[tuple[str
 
     ``row_start`` counts the matrix's cells in earlier rows, as the row pointers of the CSR format do.
     """
-    is_stored = F.col("weight") != 0
-    cells = sum_entries(entries.where(is_stored)).where(is_stored)
+    is_stored, key = F.col("weight") != 0, [*MATRIX_KEY, "row_id"]
+    cells = sum_entries(entries.where(is_stored), key).where(is_stored)
     matrices = constant(
         [dict(zip(MATRIX_KEY, name)) for name in names], "array<struct<fit_mode:string,sliding_window:int>>"
     )
-    packed = with_sparse_row(rows.select("*", F.inline(matrices)), cells, "cells", [*MATRIX_KEY, "row_id"])
+    packed = with_sparse_row(rows.select("*", F.inline(matrices)), cells, "cells", key)
     compressed = packed.withColumns({"col_ids": F.col("cells.col_id"), "weights": F.col("cells.weight")})
     return total_before(compressed.drop("cells"), ["row_id"], F.size("col_ids"), "row_start", MATRIX_KEY)
 

@@ -96,12 +96,12 @@ def weigh(documents: DataFrame, vocabulary: DataFrame, longest: int = 4, name: s
 
 
 def _sparse_rows(lists: pa.ListArray, vocabulary: pa.Table, longest: int) -> pa.ListArray:
-    tokens, width, hits = TokenBatch(lists), len(vocabulary), []
-    for length in range(1, longest + 1):
-        starts = tokens.starts(length)
-        term = pc.index_in(tokens.terms(starts, length), vocabulary["term"]).fill_null(-1).to_numpy()
-        hits.append((tokens.review[starts] * width + term)[term >= 0])
-    cells, occurrences = np.unique(np.concatenate(hits), return_counts=True)
+    tokens, width = TokenBatch(lists), len(vocabulary)
+    starts = [tokens.starts(length) for length in range(1, longest + 1)]
+    terms = pa.chunked_array([tokens.terms(places, length) for length, places in enumerate(starts, 1)])
+    term = pc.index_in(terms, vocabulary["term"]).fill_null(-1).to_numpy()
+    hits = (tokens.review[np.concatenate(starts)] * width + term)[term >= 0]
+    cells, occurrences = np.unique(hits, return_counts=True)
     review, term = np.divmod(cells, width)
     weights = (1 + np.log(occurrences)) * vocabulary["idf"].to_numpy()[term]
     weights /= np.sqrt(np.bincount(review, weights * weights))[review]

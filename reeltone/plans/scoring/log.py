@@ -19,12 +19,17 @@ HARD_VOTERS = {"lr_tf": 1, "sgd_tf": 1, "svc_tf": 1, "mnb_tf": 0}
 SOFT_VOTERS = {"lr_tf": 1, "sgd_tf": 1}
 
 
+def _log_by_document(spark: SparkSession, source: str) -> DataFrame:
+    """Every job goes on by document, so one shuffle serves that step and the choice of the latest scoring."""
+    return read_table(spark, source, "model_predictions").repartition("doc_id")
+
+
 def _predictions(spark: SparkSession, source: str) -> DataFrame:
-    return current_predictions(read_table(spark, source, "model_predictions"))
+    return current_predictions(_log_by_document(spark, source))
 
 
 def _probabilities(spark: SparkSession, source: str) -> DataFrame:
-    return current_probabilities(read_table(spark, source, "model_predictions"))
+    return current_probabilities(_log_by_document(spark, source))
 
 
 def stack_inputs(spark: SparkSession, source: str) -> DataFrame:
@@ -90,6 +95,18 @@ def model_scores(spark: SparkSession, source: str) -> DataFrame:
     return mark_best(evaluation.accuracy_by(judged, "model"), "accuracy", "model")
 
 
+@job
+def model_probability_quality(spark: SparkSession, source: str) -> DataFrame:
+    """How well each model's current probabilities rank the labelled documents, and how well they are calibrated.
+
+    Averaging or blending helps only among models whose probabilities mean the same. ``auc`` is null unless
+    both classes occur, ``brier`` is the mean squared error, and ``calibration_error`` is the gap between
+    the expected and the actual number of class-0 documents, summed over ten bins, per document.
+    """
+    labelled = _probabilities(spark, source).join(line_files.read_labels(spark, source), "doc_id")
+    return evaluation.probability_quality(labelled)
+
+
 @job
 def model_agreement(spark: SparkSession, source: str) -> DataFrame:
     """How often each pair of models predicts the same class, which needs no labels.

@@ -2,9 +2,10 @@
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone.frames import collect_if_small
 from reeltone.operators.merging import add_counts
 from reeltone.operators.scoring_log import current_predictions
 from reeltone.registry import job
@@ -12,11 +13,13 @@ from reeltone.schema import TABLES
 from reeltone.session import concurrently
 from reeltone.sources.line_files import read_labels
 from reeltone.sources.merge_table import MergeTable
-from reeltone.storage import scratch_path
+from reeltone.storage import materialize, scratch_path
 from reeltone.streaming.files import FILES_PER_BATCH, for_each_batch, read_arrivals
 
 _SCORING_KEY = ["doc_id", "model", "scored_at"]
 _SCORING_FIELDS = "doc_id bigint, model string, scored_at timestamp"
+# A batch that spans more days than this is compared with the scorings of all days.
+_MAX_LISTED_DAYS = 1000
 
 
 def failure_table(spark: SparkSession, store: str) -> MergeTable:
@@ -41,11 +44,13 @@ def stream_upsert_predictions(
     return current.read()
 
 
+def _utc_day() -> Column:
+    micros, micros_per_day = F.unix_micros("scored_at"), 86_400 * 10**6
+    return F.date_from_unix_date(((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int"))
+
+
 def _daily_counts(scorings: DataFrame, labels: DataFrame) -> DataFrame:
-    micros = F.unix_micros("scored_at")
-    micros_per_day = 86_400 * 10**6
-    utc_day = F.date_from_unix_date(((micros - F.pmod(micros, micros_per_day)) / micros_per_day).cast("int"))
-    return scorings.join(labels, "doc_id", "left").groupBy("model", utc_day.alias("day")).agg(
+    return scorings.join(labels, "doc_id", "left").groupBy("model", "day").agg(
         F.count("*").alias("scorings"),
         F.sum("prediction").alias("positives"),
         F.count("label").alias("labelled"),
@@ -59,11 +64,13 @@ def stream_daily_model_scores(
 ) -> DataFrame:
     """Each model's number of scorings, positive rate and accuracy per UTC day.
 
-    A row may be repeated or late by any time, so the scorings seen so far are kept in a table rather
-    than in streaming state. Only new ones are added to their day, judged by the labels known then.
+    A row may be repeated or late by any time, so the scorings seen so far are kept in a table, by day,
+    rather than in streaming state. Only new ones are added to their day, judged by the labels known
+    when the run began.
     """
     store = store or scratch_path(spark, "daily-scores")
-    seen = MergeTable(spark, f"{store}/scorings", f"{_SCORING_FIELDS}, prediction int", DataFrame.distinct)
+    labels, fields = materialize(read_labels(spark, source)), f"{_SCORING_FIELDS}, prediction int, day date"
+    seen = MergeTable(spark, f"{store}/scorings", fields, DataFrame.distinct, partition_by=("day",))
     daily = MergeTable(
         spark,
         f"{store}/daily_counts",
@@ -72,13 +79,13 @@ def stream_daily_model_scores(
     )
 
     def merge(batch: DataFrame, number: int) -> None:
-        earliest, latest = batch.agg(F.unix_micros(F.min("scored_at")), F.unix_micros(F.max("scored_at"))).first()
-        in_period = F.col("scored_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-        seen.merge(number, batch.join(seen.read(lambda rows: rows.where(in_period)), _SCORING_KEY, "left_anti"))
-        daily.follow(seen, functools.partial(_daily_counts, labels=read_labels(spark, source)))
+        days = collect_if_small(batch.select("day").distinct(), _MAX_LISTED_DAYS)
+        on_same_days = F.lit(True) if days is None else F.col("day").isin(days["day"].to_pylist())
+        seen.merge(number, batch.join(seen.read(lambda rows: rows.where(on_same_days)), _SCORING_KEY, "left_anti"))
+        daily.follow(seen, functools.partial(_daily_counts, labels=labels))
 
-    arrivals = read_arrivals(spark, source, "model_predictions", files_per_batch)
-    for_each_batch(arrivals.select(*_SCORING_KEY, "prediction").dropna(subset="prediction"), store, merge)
+    arrivals = read_arrivals(spark, source, "model_predictions", files_per_batch).dropna(subset="prediction")
+    for_each_batch(arrivals.select(*_SCORING_KEY, "prediction", _utc_day().alias("day")), store, merge)
     return daily.read().select(
         "model",
         "day",

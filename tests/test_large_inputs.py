@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from reeltone.frames import TooLargeError, collect_at_most, small_frame
 from reeltone.operators import joins, ngrams, ordering, phrases
+from reeltone.operators.matrix import one_matrix, sum_entries, with_sparse_row
 from reeltone.operators.ordering import number_rows, top_rows, total_before
+from reeltone.operators.selection import anova_f, best_by_chi_square, with_labels
 from reeltone.operators.tfidf import VocabularyLimits, fit_vocabulary, weigh
 from reeltone.plans.matrices.scaling import max_abs_scale
 from reeltone.plans.reviews.baseline import baseline_bayes_classify
 from reeltone.plans.reviews.cues import emoticon_counts, movie_flags
-from reeltone.plans.scoring.log import soft_vote
+from reeltone.plans.scoring.log import hard_vote, soft_vote
 from reeltone.registry import equivalent_sql
+from reeltone.sources.tables import read_table
 from reeltone.storage import materialize
 from reeltone.streaming.reviews import stream_twidf_features
 from tests.support.plain_jobs import PlainJobs, Vectoriser
@@ -42,6 +45,37 @@ def test_statistics_too_large_to_broadcast_into_a_stream(spark, odd_source, only
     assert_same_rows(stream_twidf_features(spark, odd_source), PlainJobs(odd_source).stream_twidf_features())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts = spark.range(6000).selectExpr("if(id % 2 = 0, 7, nullif(id % 400, 1)) AS key", "id")
+    other = spark.range(600).selectExpr("id % 300 AS key", "id AS value")
+    salted = joins.join_salted(facts, other, ["key"], how=how)
+    assert_same_rows(salted, facts.join(other, "key", how))
+    assert salted.where("key = 7").select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_keys_too_large_to_broadcast_are_salted(spark, odd_source, monkeypatch):
+    monkeypatch.setattr(joins, "is_smaller_than", lambda *_: False)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    assert_same_rows(max_abs_scale(spark, odd_source), run_sql(odd_source, equivalent_sql(max_abs_scale)))
+
+
+def test_cells_and_scorings_are_shuffled_once(spark, odd_source, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows, entries = read_table(spark, odd_source, "matrix_rows"), read_table(spark, odd_source, "tw_cells")
+    # Besides the cells, the rows are shuffled, and for the statistics their partial sums.
+    assert plan_of(anova_f(with_labels(sum_entries(entries), rows), (1, 1)), capsys).count(") Exchange") == 3
+    assert plan_of(with_sparse_row(rows, one_matrix(entries, "joint", 4), "tw"), capsys).count(") Exchange") == 2
+    assert plan_of(hard_vote(spark, odd_source), capsys).count(") Exchange") == 1
+
+
+def test_a_tie_at_the_chi_square_cut_goes_to_the_later_columns(spark):
+    cells = [(col_id, 1, weight) for col_id, weight in enumerate([9.0, 0.1 + 0.2, 0.3, 0.3, 0.1])]
+    best = best_by_chi_square(small_frame(spark, cells, "col_id bigint, label int, weight double"), (5, 5), 3)
+    assert_same_rows(best.select("col_id"), [(0,), (2,), (3,)])
+
+
 @pytest.mark.parametrize("job", [movie_flags, emoticon_counts])
 def test_lexicon_too_large_for_an_automaton(spark, odd_source, monkeypatch, job):
     monkeypatch.setattr(phrases, "MAX_AUTOMATON_ENTRIES", 2)
