@@ -129,9 +129,9 @@ class LinearClassifier:
         return cls("squared_hinge", "l1", cost)
 
     @classmethod
-    def converged_sgd(cls, loss: str, strength: float = 0.0001) -> "LinearClassifier":
-        """The model that stochastic gradient descent tends to, reached in far fewer passes and in any row order."""
-        return cls(loss, "l2", strength, averaged=True)
+    def converged_sgd(cls, loss: str, strength: float = 0.0001, tolerance: float = 1e-6) -> "LinearClassifier":
+        """The model that stochastic gradient descent tends to, in any row order and without a set number of passes."""
+        return cls(loss, "l2", strength, averaged=True, tolerance=tolerance)
 
     def fit(self, data: Dataset) -> LinearModel:
         return fit_linear(data, [(self, None)])[0]

@@ -90,3 +90,29 @@ def unscaled_logistic_optimum(inputs: np.ndarray, signs: np.ndarray, cost: float
         hessian = cost * (signed.T * wrong * (1 - wrong)) @ signed + np.diag(ridge)
         weights -= np.linalg.solve(hessian, ridge * weights - cost * wrong @ signed) / 2
     return weights
+
+
+def forest_importances(inputs: np.ndarray, signs: np.ndarray, n_trees: int) -> np.ndarray:
+    """Each column's share of the decrease in impurity in a random forest that is grown by recursion."""
+    chance, gains = np.random.default_rng(0), np.zeros(inputs.shape[1])
+
+    def impurity(rows: np.ndarray) -> float:
+        return len(rows) * signs[rows].var()
+
+    def grow(rows: np.ndarray) -> None:
+        splits = []
+        for n_drawn, column in enumerate(chance.permutation(len(gains)) if impurity(rows) else []):
+            if splits and n_drawn >= int(len(gains) ** 0.5):
+                break
+            for cut in np.unique(inputs[rows, column])[:-1]:
+                sides = rows[inputs[rows, column] <= cut], rows[inputs[rows, column] > cut]
+                splits.append((impurity(rows) - sum(map(impurity, sides)), column, sides))
+        if splits:
+            gain, column, sides = max(splits, key=lambda split: split[0])
+            gains[column] += gain
+            for side in sides:
+                grow(side)
+
+    for _ in range(n_trees):
+        grow(chance.integers(len(signs), size=len(signs)))
+    return gains / gains.sum()

@@ -116,7 +116,7 @@ def test_logistic_regression_agrees_with_spark_ml(spark, rows, data):
 
 @pytest.mark.parametrize(
     "learner",
-    [LinearClassifier.converged_sgd("modified_huber", 0.01), DenseClassifier(0.01, None, "modified_huber", True)],
+    [LinearClassifier("modified_huber", "l2", 0.01, True), DenseClassifier(0.01, None, "modified_huber", True)],
 )
 def test_a_huber_model_penalises_large_columns_in_their_own_units(spark, rows, learner):
     inputs, labels = rows[0] * [1, 30, 1, 1, 200, 1], rows[1]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from reeltone.models.boosting import AdaBoost
+from reeltone.models.forest import Forest
 from reeltone.plans.scoring.sheets import unpivot_score_sheets
 from reeltone.plans.training import (
     bayes,
@@ -18,6 +19,7 @@ from reeltone.plans.training import (
     stack_studies,
     stacking,
 )
+from reeltone.plans.training.inputs import tf_dataset
 from tests.support import odd_rows
 from tests.support import plain_models as plain
 from tests.support.plain_jobs import PlainJobs
@@ -67,12 +69,20 @@ def test_forest_ranking_finds_the_telling_columns_and_feeds_the_network(spark, o
     ranking = ranking.sort_values(["importance", "col_id"], ascending=False)
     assert sorted(ranking.col_id) == list(odd_dense.tf.columns)
     assert list(ranking["rank"]) == list(range(1, len(ranking) + 1))
-    assert set(ranking.col_id[:4]) == {0, 1, 2, 3} and ranking.importance.sum() == pytest.approx(1)
+    # The one column that every row has is noise, but so often the only one drawn that it earns as much as column 3.
+    assert set(ranking.col_id[:3]) == {0, 1, 2} and set(ranking.col_id[3:5]) == {3, odd_rows.LARGE_ID}
+    assert ranking.importance.sum() == pytest.approx(1)
     np.testing.assert_allclose(ranking.cumulative, ranking.importance.cumsum())
     assert list(ranking.in_share) == list(ranking.cumulative.shift(fill_value=0) <= 0.8)
     assert odd_dense.accuracy(nonlinear.neural_network(spark, odd_source, matrix=f"{output}/matrix").toPandas()) >= 0.75
 
 
+def test_importances_equal_those_of_a_plainly_grown_forest(spark, odd_source, odd_dense):
+    expected = plain.forest_importances(*odd_dense.problem(), n_trees=500)
+    found = Forest(2000).fit(tf_dataset(spark, odd_source)).importances(spark).toPandas().sort_values("column")
+    np.testing.assert_allclose(found.importance.iloc[[0, 1, 2, 3, -1]], expected[[0, 1, 2, 3, -1]], atol=0.025)
+
+
 def test_multinomial_bayes_refuses_a_negative_weight_in_any_row(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 0"):
         bayes.multinomial_bayes(spark, write_source(tmp_path, tf_cells=[(1, 1, -0.5)]))
