@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,18 +20,31 @@ from reeltone.session import ship_package
 # How much text one vectorised step takes on; its work arrays are some tens of times as large.
 CHUNK_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send them this package and, unless the session has its own limit, batches of about two chunks.
+
+    Spark's default is 64 MB, which the executor and its worker each hold more than once.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
 def map_batches(frame: DataFrame, step: Callable[[Batches], Iterable[Mapping]], fields: str) -> DataFrame:
     """Run ``step`` on each partition's batches. It yields columns by name, which are cast to ``fields``."""
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
         for columns in step(batch for batch in batches if len(batch)):
             yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

@@ -6,9 +6,10 @@ shards that are packed independently, which takes one shuffle. The number of sha
 number of documents alone, so any cluster gives the same sequences.
 """
 
+import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,20 +22,23 @@ from reeltone.llm.batches import (
     as_binary,
     as_lists,
     bounds_of,
-    chunk_ranges,
     columns_of,
     flatten,
     map_batches,
     map_chunks,
     owners,
     places,
-    ranges,
-    whole_groups,
+    run_starts,
 )
 from reeltone.llm.tokens import ID_TYPE, SharedTokenizer
 from reeltone.session import shuffle_partitions
 
+_FULL_WINDOWS_AT_ONCE = 1024
 _PIECE_FIELDS = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_SEQUENCE_FIELDS = (
+    "sequence_id bigint, n_tokens bigint, doc_ids array<bigint>, starts array<bigint>, lengths array<bigint>, "
+    "input_ids array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,11 @@ def pack_pieces(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packi
     offset 0. A null or empty text is just the end id. Repeated rows are each packed, pieces of equal
     length are placed in the order of their documents' ids, and other columns are ignored.
     """
-    return _placed(documents, tokenizer, packing, ID_TYPE)
+
+    def widen(pieces: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> dict:
+        return columns_of(pieces) | {"ids": as_binary(ids.astype(ID_TYPE), bounds)}
+
+    return _pack(documents, tokenizer, packing, widen, f"{_PIECE_FIELDS}, sequence_id bigint, offset bigint")
 
 
 def pack_sequences(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing = Packing()) -> DataFrame:
@@ -99,33 +107,26 @@ def pack_sequences(documents: DataFrame, tokenizer: SharedTokenizer, packing: Pa
     Each has ``sequence_id``, its ``n_tokens`` real ids, its pieces' ``doc_ids``, ``starts`` and
     ``lengths``, and ``input_ids``. These are padded to the window unless ``n_tokens`` is a power of two.
     """
-    id_type = tokenizer.narrow_type(packing.end_id)
-
-    def assemble(batches: Batches) -> Iterator[dict]:
-        chunks = (batch[rows] for batch in batches for rows in chunk_ranges(batch["ids"]))
-        for pieces, groups in whole_groups(chunks, ["sequence_id"]):
-            ids, id_bounds = flatten(pieces["ids"], id_type)
-            n_tokens = np.diff(id_bounds[groups])
-            padded_bounds = bounds_of(np.where(np.bitwise_count(n_tokens) == 1, n_tokens, packing.window))
-            padded = np.full(padded_bounds[-1], packing.end_id, np.int32)
-            padded[ranges(padded_bounds[:-1], n_tokens)] = ids
-            yield {
-                "sequence_id": pieces["sequence_id"].take(groups[:-1]),
-                "n_tokens": n_tokens,
-                "input_ids": as_lists(padded, padded_bounds),
-                **{f"{name}s": as_lists(pieces[name], groups) for name in ("doc_id", "start", "length")},
-            }
-
-    # A sequence's pieces come from one shard, so they already share a partition.
-    return map_batches(
-        _placed(documents, tokenizer, packing, id_type).sortWithinPartitions("sequence_id", "offset"),
-        assemble,
-        "sequence_id bigint, n_tokens bigint, doc_ids array<bigint>, starts array<bigint>, lengths array<bigint>, "
-        "input_ids array<int>",
-    )
 
+    def assemble(pieces: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> dict:
+        groups = np.append(run_starts(pieces["sequence_id"].to_numpy()), len(pieces))
+        n_tokens = np.diff(bounds[groups])
+        padded_bounds = bounds_of(np.where(np.bitwise_count(n_tokens) == 1, n_tokens, packing.window))
+        padded = np.full(padded_bounds[-1], packing.end_id, np.int32)
+        for first, own in zip(padded_bounds.tolist(), np.split(ids, bounds[groups[1:-1]])):
+            padded[first : first + len(own)] = own
+        return {
+            "sequence_id": pieces["sequence_id"].take(groups[:-1]),
+            "n_tokens": n_tokens,
+            "input_ids": as_lists(padded, padded_bounds),
+            **{f"{name}s": as_lists(pieces[name], groups) for name in ("doc_id", "start", "length")},
+        }
+
+    return _pack(documents, tokenizer, packing, assemble, _SEQUENCE_FIELDS)
 
-def _placed(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing, id_type: np.dtype) -> DataFrame:
+
+def _pack(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing, emit: Callable, fields: str) -> DataFrame:
+    """The rows that ``emit`` makes of the pieces, ids and bounds of some whole sequences at a time."""
     n_shards = max(math.ceil(documents.count() / packing.documents_per_shard), 1)
     shuffled_type = tokenizer.narrow_type(packing.end_id)
 
@@ -144,18 +145,14 @@ def _placed(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing,
         }
 
     def place(batches: Batches) -> Iterator[dict]:
-        current, windows = None, None
-        for pieces in (batch[rows] for batch in batches for rows in chunk_ranges(batch["ids"])):
-            sequence_ids, offsets = [], []
-            for shard, length in zip(pieces["shard"].to_pylist(), pieces["length"].to_pylist()):
-                if shard != current:
-                    current, windows = shard, BestFit(packing.window)
-                number, offset = windows.place(length)
-                sequence_ids.append(number * n_shards + shard)
-                offsets.append(offset)
-            ids, bounds = flatten(pieces["ids"], shuffled_type)
-            widened = as_binary(ids.astype(id_type), bounds)
-            yield columns_of(pieces) | {"ids": widened, "sequence_id": sequence_ids, "offset": offsets}
+        for shard, runs in itertools.groupby(_runs(batches, packing), lambda run: run["shard"][0].as_py()):
+            n_sequences = 0
+            for run in runs:
+                numbers, offsets = np.array(list(map(BestFit(packing.window).place, run["length"].to_pylist()))).T
+                added = {"sequence_id": (n_sequences + numbers) * n_shards + shard, "offset": offsets}
+                pieces = pa.record_batch(columns_of(run) | added).take(np.argsort(numbers, kind="stable"))
+                n_sequences += numbers.max() + 1
+                yield emit(pieces, *flatten(pieces["ids"], shuffled_type))
 
     longest_first = (
         map_chunks(documents.select("doc_id", "text"), "text", cut, _PIECE_FIELDS)
@@ -163,4 +160,27 @@ def _placed(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing,
         .repartitionById(shuffle_partitions(documents.sparkSession), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "ids")
     )
-    return map_batches(longest_first, place, f"{_PIECE_FIELDS}, sequence_id bigint, offset bigint")
+    return map_batches(longest_first, place, fields)
+
+
+def _runs(batches: Batches, packing: Packing) -> Batches:
+    """The pieces that are packed together: some of a shard's full windows, or all its rests.
+
+    Only a row that is repeated very often can give a shard more than twice its share of rests. These are
+    then packed in several runs, so that memory stays bounded.
+    """
+
+    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            kinds = 2 * batch["shard"].to_numpy() + (batch["length"].to_numpy() < packing.window)
+            for first, end in itertools.pairwise([*run_starts(kinds), len(batch)]):
+                yield kinds[first], batch[first:end]
+
+    for kind, alike in itertools.groupby(parts(), lambda part: part[0]):
+        held, most = [], 2 * packing.documents_per_shard if kind % 2 else _FULL_WINDOWS_AT_ONCE
+        for _, part in alike:
+            held = [pa.concat_batches([*held, part])]
+            while len(held[0]) > most:
+                yield held[0][:most]
+                held = [held[0][most:]]
+        yield from held

@@ -15,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.llm.batches import bounds_of, chunk_ranges, flatten, owners
+from reeltone.llm.batches import bounds_of, chunk_ranges, flatten, owners, prepare_workers
 from reeltone.llm.words import roll, scramble, split_words
-from reeltone.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
 # The n-gram length at which repeated words are counted.
@@ -92,7 +91,7 @@ def _ngram_field(n: int) -> str:
 
 
 def _measures(documents: DataFrame, rules: QualityRules) -> Column:
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     lengths = sorted(rules.max_ngram_coverage)
     names = [*_COUNTS, *map(_ngram_field, lengths)]
 
