@@ -10,6 +10,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone.cli import main
 from reeltone.llm.jobs import BYTE_TOKENIZER
 from reeltone.llm.near_duplicates import drop_near_duplicates
 from reeltone.llm.packing import pack_sequences
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = out.stage(name, functools.partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(program="corpus_pipeline.py", jobs={"run": run})

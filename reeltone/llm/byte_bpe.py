@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reeltone.llm.batches import as_binary, bounds_of, columns_of, flatten, map_chunks, owners, ranges
 from reeltone.llm.pretokens import slice_bounds
 from reeltone.llm.slice_cache import SliceCache
+from reeltone.llm.tables import readable
 from reeltone.llm.tokens import ID_TYPE
 
 # Where a slice begins in its document: the number of bytes and the number of ids before it.
@@ -67,7 +68,7 @@ def encode_texts(documents: DataFrame, ranks: Ranks) -> DataFrame:
             "offsets": as_binary(offsets, firsts),
         }
 
-    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts = documents.select("doc_id", readable("text"))
     return map_chunks(texts, "text", encode, "doc_id bigint, n_tokens bigint, ids binary, offsets binary")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.batches import Batches, chunk_ranges, map_batches, whole_groups
 from reeltone.llm.chat_template import END, MARKERS, TEXT, TURN, escape, parse_turns, unescape
-from reeltone.llm.tables import SideTable
+from reeltone.llm.tables import SideTable, readable
 from reeltone.llm.tokens import ID_TYPE, SharedTokenizer
 from reeltone.operators.ordering import number_rows
 from reeltone.session import shuffle_partitions
@@ -86,9 +86,8 @@ def format_conversations(conversations: DataFrame, tokenizer: SharedTokenizer, b
             for key, (first, end) in zip(keys, itertools.pairwise(bounds.tolist())):
                 yield from _windows(key["conv_id"], key["segment"], turns[first:end], parts[first:end], budget)
 
-    filled = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     ordered = (
-        _in_segments(conversations.select("conv_id", "turn", *filled), budget)
+        _in_segments(conversations.select("conv_id", "turn", readable("role"), readable("text")), budget)
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "segment")
         .sortWithinPartitions("conv_id", "segment", "part", *_turn_order())
     )

@@ -1,8 +1,8 @@
 """Connected components of a graph that no single task could hold.
 
-Each round hooks every node to its smallest neighbour, shortcuts to that node's own, and moves the
+Each step hooks every node to its smallest neighbour, shortcuts to that node's own, and moves the
 other edges along (Liu and Tarjan, 2019). Edges never multiply, and paths about halve. Before each
-round, every task contracts the edges that it happens to hold, which settles most small components.
+step, every task contracts the edges that it happens to hold, which settles most small components.
 """
 
 import functools
@@ -23,7 +23,7 @@ EDGES_AT_ONCE = 2**20
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of two columns of edges, the component being its smallest node.
 
-    The smallest nodes themselves are left out. Every round is stored, so a lost executor costs little.
+    The smallest nodes themselves are left out. Every step is stored, so a lost executor costs little.
     """
     edges, contract = edges.toDF("node", "parent"), functools.partial(_contract_batches, EDGES_AT_ONCE)
     while True:

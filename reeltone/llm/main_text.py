@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reeltone.llm.batches import columns_of, map_chunks
 from reeltone.llm.html_blocks import Block, split_blocks
+from reeltone.llm.tables import readable
 
 
 class _Label(enum.Enum):
@@ -50,11 +50,11 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     stop_words = frozenset(word for name in rules.languages for word in StopWordsRemover.loadDefaultStopWords(name))
 
     def extract(rows: pa.RecordBatch) -> dict:
-        texts = [main_text(page or "", rules, stop_words) for page in rows["html"].to_pylist()]
+        texts = [main_text(page, rules, stop_words) for page in rows["html"].to_pylist()]
         return columns_of(rows) | {"text": texts}
 
-    readable = pages.select("page_id", "url", F.make_valid_utf8("html").alias("html"))
-    return map_chunks(readable, "html", extract, "page_id bigint, url string, text string")
+    sources = pages.select("page_id", "url", readable("html"))
+    return map_chunks(sources, "html", extract, "page_id bigint, url string, text string")
 
 
 def main_text(page: str, rules: BlockRules, stop_words: Collection[str]) -> str:

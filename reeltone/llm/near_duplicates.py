@@ -10,7 +10,7 @@
 
 A comparison first estimates the similarity from the sketches and then confirms it on the full sets
 of 64-bit shingle hashes. A pair right at the threshold shares no bucket about once in 100,000 times,
-and a pair five points above it about once in a hundred million.
+and a more similar pair far more rarely.
 """
 
 import functools

@@ -30,6 +30,7 @@ from reeltone.llm.batches import (
     places,
     run_starts,
 )
+from reeltone.llm.tables import readable
 from reeltone.llm.tokens import ID_TYPE, SharedTokenizer
 from reeltone.session import shuffle_partitions
 
@@ -155,7 +156,7 @@ def _pack(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing, em
                 yield emit(pieces, *flatten(pieces["ids"], shuffled_type))
 
     longest_first = (
-        map_chunks(documents.select("doc_id", "text"), "text", cut, _PIECE_FIELDS)
+        map_chunks(documents.select("doc_id", readable("text")), "text", cut, _PIECE_FIELDS)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), n_shards).cast("int"))
         .repartitionById(shuffle_partitions(documents.sparkSession), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "ids")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.llm.batches import map_chunks
-from reeltone.llm.tables import SideTable
+from reeltone.llm.tables import SideTable, readable
 
 REDACTED = "[REDACTED]"
 
@@ -107,7 +107,7 @@ def redact_secrets(
         return pa.array([_without_spans(text, spans) if spans else None for text, spans in pairs], texts.type)
 
     rows = found.join_to(versions.select(F.struct("*").alias("row"), _blob()), ["blob"], "left", uses="n_copies")
-    affected_text = F.when(F.col("findings").isNotNull(), F.col("row.text"))
+    affected_text = F.when(F.col("findings").isNotNull(), F.make_valid_utf8("row.text"))
     text = F.coalesce(redacted(affected_text, "findings"), "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -133,8 +133,8 @@ def _scan_new_blobs(
     addresses = storage.materialize(addressed.drop("text"))
     blobs = storage.materialize(_with_due_rules(addresses, read_ledger(spark, ledger), rules))
     if not blobs.where(F.size("due") > 0).isEmpty():
-        scan = functools.partial(_scan, rules)
-        entries = map_chunks(_texts_due(addressed, addresses, blobs, len(rules)), "text", scan, _LEDGER_FIELDS)
+        texts = _texts_due(addressed, addresses, blobs, len(rules)).select("blob", readable("text"), "due")
+        entries = map_chunks(texts, "text", functools.partial(_scan, rules), _LEDGER_FIELDS)
         storage.publish(spark, f"{ledger}/{_INCREMENT_PREFIX}{uuid.uuid4().hex}", entries.write.parquet)
     findings = _current_findings(read_ledger(spark, ledger), rules).join(blobs.select("blob", "n_copies"), "blob")
     return addresses.drop("row_hash"), SideTable.of(findings)
@@ -168,7 +168,7 @@ def _texts_due(addressed: DataFrame, addresses: DataFrame, blobs: DataFrame, n_r
 
 
 def _scan(rules: Sequence[Rule], rows: pa.RecordBatch) -> dict:
-    texts, due = rows["text"].fill_null(""), rows["due"]
+    texts, due = rows["text"], rows["due"]
     due_rows, due_rules = due.value_parent_indices().to_numpy(), due.flatten().to_numpy()
     findings = [[] for _ in range(len(rows))]
     any_rule = "|".join(f"(?:{rules[place].pattern})" for place in np.unique(due_rules))

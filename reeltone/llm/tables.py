@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone import storage
@@ -27,6 +27,11 @@ def read_spread(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spread(read_table(spark, source, name), table_path(source, name), KEYS[name])
 
 
+def readable(name: str) -> Column:
+    """The text column ``name`` with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
+
+
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """The rows with a ``key``; of those that share one, the row with the greatest ``content``.
 

@@ -30,6 +30,7 @@ from reeltone import storage
 from reeltone.frames import collect_at_most
 from reeltone.llm.batches import Batches, as_binary, bounds_of, chunk_ranges, flatten, map_batches, map_chunks, owners
 from reeltone.llm.huffman import HuffmanCode, checkpoint_bounds
+from reeltone.llm.tables import readable
 from reeltone.llm.tokens import ID_TYPE, SharedTokenizer
 from reeltone.operators.ordering import total_before
 from reeltone.session import shuffle_partitions
@@ -60,7 +61,7 @@ def write_token_files(
         return {"doc_id": rows["doc_id"], "ids": as_binary(ids.astype(id_type), bounds)}
 
     def write(draft: str) -> None:
-        texts = documents.select("doc_id", "text")
+        texts = documents.select("doc_id", readable("text"))
         tokens = storage.materialize(map_chunks(texts, "text", tokenize, "doc_id bigint, ids binary"))
         counts = _count_ids(tokens, id_type, max(tokenizer.n_ids, end_id + 1))
         code = HuffmanCode.for_counts(counts, max_code_bits)

@@ -1,12 +1,17 @@
 """Each stage of the pipeline acts on all that the one before it kept."""
 
+import runpy
+import sys
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reeltone import cli
 from reeltone.llm.jobs import BYTE_TOKENIZER, quality_report
 from tests.llm import plain
-from tests.llm.rows import ODD_DOCUMENTS, table
+from tests.llm.rows import ODD_DOCUMENTS, prose, table
 
 
 def unpacked(sequences):
@@ -47,3 +52,18 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, sample_source, outp
 def test_odd_rows_and_an_empty_table(spark, tmp_path, rows, packed):
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert unpacked(corpus_pipeline.run(spark, str(tmp_path))).keys() == packed
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # Deliberately corrupted text with a made-up password.
+    text = F.concat(F.lit(prose(20)), F.unhex(F.lit("20FFC3")).cast("string"), F.lit(" password=madeup123"))
+    spark.range(1).select("id", text).toDF("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    (ids,) = plain.library_ids(BYTE_TOKENIZER, [f"{prose(20)} \ufffd\ufffd password=[REDACTED]"])
+    assert unpacked(corpus_pipeline.run(spark, str(tmp_path))) == {0: [*ids, 0]}
+
+
+def test_the_command_line_runs_a_corpus_job(spark, sample_source, output, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda *_: spark)
+    monkeypatch.setattr(sys, "argv", ["llm", "url_verdicts", "--input", sample_source, "--output", output])
+    runpy.run_module("reeltone.llm", run_name="__main__")
+    assert set(pd.read_parquet(f"{output}/result").verdict) == {"allow", "block"}
