@@ -14,19 +14,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.llm.batches import Batches, bounds_of, chunk_ranges, flatten, map_batches, map_chunks, owners, ranges
-from reeltone.llm.batches import whole_groups
+from reeltone.llm.batches import (
+    Batches,
+    bounds_of,
+    chunk_ranges,
+    flatten,
+    map_batches,
+    map_chunks,
+    owners,
+    ranges,
+    whole_groups,
+)
 from reeltone.llm.hyperminhash import N_BUCKETS, estimate_jaccard
 from reeltone.llm.tables import SideTable
 from reeltone.session import shuffle_partitions
 from reeltone.storage import materialize
 
-# A block's size in shingles. Each document counts ``N_BUCKETS`` more than it has, which bounds their number too.
-BLOCK_SHINGLES = 2**18
-# A cell whose members would be copied to more tiles than this is first thinned out.
+# The largest and the smallest size of a block, in shingles. Each document counts ``N_BUCKETS`` more than it
+# has, which bounds their number too. Between these sizes, a tile is about an even share of the work.
+MAX_BLOCK_SHINGLES = 2**18
+MIN_BLOCK_SHINGLES = 2**15
+# A cell whose members would be copied to more tiles than this, even with the largest blocks, is first thinned out.
 CROWDED_BLOCKS = 4
 
 # The chance that a pair right at the threshold shares no band.
@@ -57,13 +68,13 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
     """
     cells = materialize(cells)
     large = _large_cells(cells)
-    crowded = large.frame.where(F.col("n_outer") > CROWDED_BLOCKS)
+    crowded = large.frame.where(F.col("outer_weight") > CROWDED_BLOCKS * MAX_BLOCK_SHINGLES)
     if large.n_rows and not crowded.isEmpty():
         cells = materialize(_without_loners(cells, SideTable.of(crowded), sets, similarity))
         large = _large_cells(cells)
     placed = large.join_to(cells, ["cell"], "left", uses="n_members").fillna(1, ["n_outer", "n_core"])
     n_outer, n_core, is_core, draw = F.col("n_outer"), F.col("n_core"), F.col("is_core"), F.xxhash64("doc_id")
-    n_partners = F.when(is_core, n_outer).otherwise(n_outer + n_core)
+    n_partners, n_tasks = F.when(is_core, n_outer).otherwise(n_outer + n_core), shuffle_partitions(cells.sparkSession)
     tiles = (
         _with_sets(placed, sets, ["cell", "label", "is_core", "n_outer", "n_core"])
         .withColumn("block", F.when(is_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer)))
@@ -75,8 +86,10 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
             *("cell", "low", "high", "label", *sets.columns),
             (F.col("block") == F.col("low")).alias("is_left"),
             (F.col("high") == n_outer).alias("pairs_left"),
+            # A cell's tiles go to consecutive tasks, so that no task gets several by chance.
+            F.pmod(F.hash("cell") + F.col("high") * n_outer + F.col("low"), n_tasks).cast("int").alias("task"),
         )
-        .repartition(shuffle_partitions(cells.sparkSession), "cell", "low", "high")
+        .repartitionById(n_tasks, "task")
         .sortWithinPartitions("cell", "low", "high", F.desc("is_left"), "doc_id")
     )
     return map_batches(tiles, functools.partial(_link_tiles, similarity), "node bigint, parent bigint")
@@ -84,13 +97,19 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 def _large_cells(cells: DataFrame) -> SideTable:
     """The cells that need several outer or core blocks, with the numbers of these."""
+    weight, is_core = F.col("n_shingles") + N_BUCKETS, F.col("is_core")
+    even_share = (cells.agg(F.sum(weight)).first()[0] or 0) / shuffle_partitions(cells.sparkSession)
+    block_weight = min(max(even_share / 2, MIN_BLOCK_SHINGLES), MAX_BLOCK_SHINGLES)
 
-    def n_blocks(is_counted: str):
-        shingles = F.sum(F.when(F.expr(is_counted), F.col("n_shingles") + N_BUCKETS))
-        return F.greatest(F.least(F.ceil(shingles / BLOCK_SHINGLES), F.count_if(F.expr(is_counted))), F.lit(1))
+    def n_blocks(is_counted: Column) -> Column:
+        wanted = F.ceil(F.sum(F.when(is_counted, weight)) / block_weight)
+        return F.greatest(F.least(wanted, F.count_if(is_counted)), F.lit(1))
 
     sizes = cells.groupBy("cell").agg(
-        n_blocks("NOT is_core").alias("n_outer"), n_blocks("is_core").alias("n_core"), F.count("*").alias("n_members")
+        n_blocks(~is_core).alias("n_outer"),
+        n_blocks(is_core).alias("n_core"),
+        F.sum(F.when(~is_core, weight)).alias("outer_weight"),
+        F.count("*").alias("n_members"),
     )
     return SideTable.of(sizes.where("n_outer > 1 OR n_core > 1"))
 

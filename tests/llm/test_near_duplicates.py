@@ -97,7 +97,7 @@ def test_components_of_paths_stars_and_random_edges(spark, monkeypatch):
 @pytest.mark.parametrize("as_if_huge", [False, True])
 def test_groups_equal_brute_force(spark, hard_texts, monkeypatch, as_if_huge):
     if as_if_huge:
-        monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", 3000)
+        monkeypatch.setattr(similar_sets, "MAX_BLOCK_SHINGLES", 3000)
         monkeypatch.setattr(tables, "BROADCAST_ROWS", -1)
     groups = group_near_duplicates(table(spark, hard_texts.items()), Similarity(shingle_words=2))
     assert_same_rows(groups, plain.near_duplicate_rows(hard_texts, 2))
