@@ -2,6 +2,7 @@
 
 import functools
 import html
+import itertools
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -19,10 +20,11 @@ _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 # What surrounds an article, by tag and by the words of a class, id or role.
 _FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select", "svg", "template"}
 _FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "header", "masthead", "menu", "modal",
-    "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "reply", "share",
-    "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "ad", "ads", "advert", "advertisement", "advertising", "alert", "aside", "banner", "breadcrumb", "breadcrumbs",
+    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "foot",
+    "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "pagination", "popup", "promo", "related", "replies", "reply", "share", "side", "sidebar", "signup", "social",
+    "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
 }
 _ARTICLE_TAGS = {"article", "main"}
 _ARTICLE_NAMES = {"main", "article", "articlebody", "article-body", "entry-content", "post-content", "post-body"}
@@ -45,11 +47,14 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]*+)")
 
 
 class Block(NamedTuple):
+    """Blocks with the same ``parent`` lie side by side in one element; it is 0 directly in the page's body."""
+
     text: str
     link_density: float
     is_heading: bool
     is_furniture: bool
     in_article: bool
+    parent: int
 
 
 class _Element(NamedTuple):
@@ -60,6 +65,7 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
+    number: int = 0
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -82,7 +88,8 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._open = [_Element()]
-        self._open_blocks = [_Element()]
+        self._open_blocks = [_Element(), _Element()]
+        self._numbers = itertools.count(1)
         self._n_open = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -97,8 +104,9 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            tag, _, is_furniture, in_article, _ = self._open_blocks[-1]
-            self.blocks.append(Block(text, self._link_chars / len(text), tag in _HEADINGS, is_furniture, in_article))
+            parent, own = self._open_blocks[-2:]
+            marks = own.tag in _HEADINGS, own.is_furniture, own.in_article
+            self.blocks.append(Block(text, self._link_chars / len(text), *marks, parent.number))
         self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -122,6 +130,7 @@ class _Reader:
             is_furniture or (parent.is_furniture and tag != "main"),
             is_article or parent.in_article,
             parent.in_link or (tag == "a" and "href" in attributes.lower()),
+            0 if tag == "body" else next(self._numbers),
         )
         self._open.append(element)
         self._n_open[tag] += 1

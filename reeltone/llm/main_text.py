@@ -66,6 +66,12 @@ def main_text(page: str, rules: BlockRules, stop_words: Collection[str]) -> str:
         return _with_inherited_labels(article, edge=_Label.CONTENT)
     if not _has_content(judged):
         judged = [(block, _Label.CONTENT if label is _Label.LIKELY else label) for block, label in judged]
+    # Without such a mark, the blocks that lie beside content in one element count as part of the article.
+    parents = {block.parent for block, label in judged if label is _Label.CONTENT and block.parent}
+    for place, (block, label) in enumerate(judged):
+        if block.parent in parents and label is not _Label.CONTENT:
+            member = block._replace(in_article=True)
+            judged[place] = member, _label_alone(member, rules, stop_words)
     return _with_inherited_labels(judged, edge=_Label.BOILERPLATE)
 
 
@@ -79,8 +85,8 @@ def _label_alone(block: Block, rules: BlockRules, stop_words: Collection[str]) -
         return _Label.BOILERPLATE
     if len(block.text) < rules.short_length or block.is_heading:
         return _Label.UNDECIDED
-    words = block.text.lower().split()
-    stop_density = sum(map(stop_words.__contains__, words)) / len(words)
+    words = block.text.lower().replace(",", " ").replace(".", " ").split()
+    stop_density = sum(map(stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return _Label.CONTENT
     if stop_density >= rules.low_stop_density:

@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltone.llm.jobs import page_texts
 from reeltone.llm.main_text import BlockRules, extract_main_text, main_text
@@ -24,6 +25,10 @@ CASES = {
         f"<div>{SENTENCE}</div><div>Print</div><div>{KEYWORDS}</div><div>{SENTENCE}</div><div>© Somebody</div>",
         ["Title", PROSE, "Short.", PROSE, SENTENCE],
     ),
+    "blocks beside content": (
+        f"<div><p>Welcome</div><div><p>First.<p>{PROSE}<p>{KEYWORDS}<p>{'.' * 80}<p>{LINKS}</div><div><p>Print</div>",
+        ["First.", PROSE, KEYWORDS, "." * 80],
+    ),
     "only likely content": (f"<div>{LINKS}</div><p>{SENTENCE}<p>Bye", [SENTENCE]),
     "furniture in good prose": (
         f'<header>{PROSE}</header><div id="cookie-bar">{PROSE}</div><p>{PROSE}</p><aside><p>{PROSE}</aside>'
@@ -82,3 +87,14 @@ def test_the_job_returns_every_sample_pages_whole_article(spark, sample_source):
         text = "\n\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(page_texts(spark, sample_source), expected)
+
+
+def test_the_block_rules_find_most_articles_in_pages_without_telling_markup(spark, sample_source):
+    anonymous = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
+    pages = spark.read.parquet(f"{sample_source}/pages.parquet").withColumn("html", anonymous)
+    found, wanted = (
+        {(row.page_id, block) for row in texts.collect() for block in row.text.split("\n\n") if block}
+        for texts in (extract_main_text(pages), page_texts(spark, sample_source))
+    )
+    precision, recall = len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+    assert precision > 0.9 and recall > 0.9, (precision, recall)
