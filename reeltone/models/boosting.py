@@ -17,8 +17,11 @@ from reeltone.models.blocks import Block, run_starts, sigmoid
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes
 
-# The most bins that one process adds up. More are shuffled by column, and only each shard's best cut is collected.
-BINS_PER_SHARD = 2**22
+# Up to so many bins are collected. More are shuffled by column, and only each shard's best cut is collected.
+BINS_PER_SHARD = 2**18
+
+# The derivatives by bin, and of all rows.
+_Sums = tuple[Histogram, np.ndarray]
 
 
 class Stump(NamedTuple):
@@ -50,12 +53,15 @@ class StumpsModel(Model):
 
 
 class _Cut(NamedTuple):
-    """``parted`` sums the derivatives of the rows that the cut sends the other way than a 0."""
+    """``parted`` sums the derivatives of the rows that the cut sends the other way than a 0, and
+    ``others`` those of the rest.
+    """
 
     gain: float
     column: int
     threshold: int
     parted: np.ndarray
+    others: np.ndarray
 
 
 class _Bins(NamedTuple):
@@ -98,41 +104,48 @@ class _Boosting:
         model = StumpsModel(coding, self._initial_odds(data.examples.class_sizes))
         with data.training.passes(lambda block: _Bins.of(coding(block))) as passes:
             (n_bins,) = passes.sum(lambda bins, _: (len(bins.starts),))
-            n_shards = min(math.ceil(n_bins / BINS_PER_SHARD), passes.n_partitions)
+            n_shards = min(math.ceil(n_bins / BINS_PER_SHARD), 2 * passes.n_partitions)
             for _ in range(self.n_stumps if n_bins else 0):
-                cut, totals = self._choose_cut(passes, model, n_shards)
-                mean_weight = totals[1] / (negatives + positives)
-                at_zero, otherwise = (self._leaf(*half, mean_weight) for half in (totals - cut.parted, cut.parted))
+                cut = self._choose_cut(passes, model, n_shards)
+                mean_weight = (cut.parted[1] + cut.others[1]) / (negatives + positives)
+                at_zero, otherwise = (self._leaf(*half, mean_weight) for half in (cut.others, cut.parted))
                 stump = Stump(cut.column, cut.threshold, otherwise - at_zero)
                 model = StumpsModel(coding, model.base + at_zero, (*model.stumps, stump))
         return model
 
-    def _choose_cut(self, passes: Passes, model: StumpsModel, n_shards: int) -> tuple[_Cut, np.ndarray]:
-        """The best cut, ties to the first column, and the derivatives of all rows."""
+    def _choose_cut(self, passes: Passes, model: StumpsModel, n_shards: int) -> _Cut:
+        """The best cut, ties to the first column."""
         if n_shards == 1:
-            histogram, totals = passes.sum(self._sum_by_bin, model)
-            return _best_cut(histogram, totals, model.coding), totals
-        (totals,) = passes.sum(lambda bins, state: (self._of_rows(bins, state).sum(axis=1),), model)
+            return _best_cut(*passes.sum(self._sum_by_bin, model), model.coding)
 
-        def scatter(blocks: Iterable[_Bins], state: StumpsModel) -> Iterator[tuple[int, Histogram]]:
-            histogram = Histogram.merge(self._sum_by_bin(bins, state)[0] for bins in blocks)
-            return histogram.deal(histogram.groups % n_shards)
+        def scatter(blocks: Iterable[_Bins], state: StumpsModel) -> Iterator[tuple[int, _Sums]]:
+            histogram, totals = _add_up(self._sum_by_bin(bins, state) for bins in blocks)
+            shards = histogram.groups % n_shards
+            return ((shard, (histogram.take(np.flatnonzero(shards == shard)), totals)) for shard in range(n_shards))
 
-        def finish(pairs: Iterable[tuple[int, Histogram]], state: StumpsModel) -> list[_Cut]:
-            histogram = Histogram.merge(part for _, part in pairs)
+        def finish(pairs: Iterable[tuple[int, _Sums]], state: StumpsModel) -> list[_Cut]:
+            histogram, totals = _add_up(sums for _, sums in pairs)
             return [_best_cut(histogram, totals, state.coding)] if len(histogram.codes) else []
 
-        return max(passes.shuffle(scatter, finish, model, n_shards), key=lambda cut: (cut.gain, -cut.column)), totals
+        return max(passes.shuffle(scatter, finish, model, n_shards), key=lambda cut: (cut.gain, -cut.column))
 
-    def _of_rows(self, bins: _Bins, model: StumpsModel) -> np.ndarray:
-        return np.array(self._derivatives(model.log_odds(bins.block), bins.block.signs))
-
-    def _sum_by_bin(self, bins: _Bins, model: StumpsModel) -> tuple[Histogram, np.ndarray]:
-        derivatives = self._of_rows(bins, model)
+    def _sum_by_bin(self, bins: _Bins, model: StumpsModel) -> _Sums:
+        derivatives = np.array(self._derivatives(model.log_odds(bins.block), bins.block.signs))
         by_bin = np.add.reduceat(derivatives.take(bins.rows, axis=1), bins.starts, axis=1)
         return Histogram(bins.columns, bins.codes, by_bin.astype(np.float32)), derivatives.sum(axis=1)
 
 
+def _add_up(parts: Iterable[_Sums]) -> _Sums:
+    totals = np.zeros(2)
+
+    def histograms() -> Iterator[Histogram]:
+        for histogram, own_totals in parts:
+            totals[:] += own_totals
+            yield histogram
+
+    return Histogram.merge(histograms()), totals
+
+
 def _best_cut(histogram: Histogram, totals: np.ndarray, coding: Coding) -> _Cut:
     """Each bin offers the cut that parts it, and its column's bins farther from 0, from all other rows."""
     columns, codes, is_positive = histogram.groups, histogram.codes, histogram.codes > 0
@@ -146,7 +159,7 @@ def _best_cut(histogram: Histogram, totals: np.ndarray, coding: Coding) -> _Cut:
     has_inner = 0 <= inner < len(codes) and (columns[inner], is_positive[inner]) == (columns[best], is_positive[best])
     pair = np.sort([codes[best], codes[inner] if has_inner else 0])
     threshold = coding.threshold(coding.decode(pair).mean(), *pair)
-    return _Cut(gains[best], int(columns[best]), int(threshold), parted[:, best])
+    return _Cut(gains[best], int(columns[best]), int(threshold), parted[:, best].copy(), totals - parted[:, best])
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The learners themselves, on small made-up matrices whose right answers are known."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -204,12 +206,12 @@ def sparse_rows():
 
 
 @pytest.mark.parametrize("random_cuts", [False, True])
-def test_an_impure_leaf_is_at_the_depth_limit_or_has_equal_rows(spark, sparse_rows, random_cuts, monkeypatch):
-    (inputs, labels), shuffles, shuffle = sparse_rows, [], Passes.shuffle
+def test_an_impure_leaf_is_at_the_depth_limit_or_has_equal_rows(spark, sparse_rows, random_cuts):
+    inputs, labels = sparse_rows
     data = dataset(spark, inputs, labels)
-    monkeypatch.setattr(Passes, "shuffle", lambda *arguments: shuffles.append(1) or shuffle(*arguments))
-    model = Forest(5, bootstrap=False, random_cuts=random_cuts).fit(data)
-    assert len(shuffles) == 1
+    with patch.object(Passes, "shuffle", autospec=True, side_effect=Passes.shuffle) as shuffle:
+        model = Forest(5, bootstrap=False, random_cuts=random_cuts).fit(data)
+    shuffle.assert_called_once()
     used = inputs[:, sorted(row.col_id for row in data.columns.collect())]
     block = model.coding(Block(np.arange(325), labels, {}, *used.nonzero(), used[used != 0], used.shape[1]))
     (grove,), depths = model.loaded.values(), np.zeros(5, int)
