@@ -101,11 +101,12 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     A bucket's smallest hash is exponentially distributed at the rate of its set's load. Between 2**-k
     and twice that, registers tell hashes apart only if they differ by 2**-(k + MANTISSA_BITS).
     """
-    rate, other_rates = size / N_BUCKETS, other_sizes / N_BUCKETS
+    distinct_sizes, places = np.unique(other_sizes, return_inverse=True)
+    rate, other_rates = size / N_BUCKETS, distinct_sizes / N_BUCKETS
     lows = 0.5 ** np.arange(1, 32)
     both_above = np.exp(-np.outer(rate + other_rates, lows))
     mean_widths = (both_above - both_above**2) @ lows / 2**MANTISSA_BITS
-    return N_BUCKETS * rate * other_rates / (rate + other_rates) * mean_widths
+    return (N_BUCKETS * rate * other_rates / (rate + other_rates) * mean_widths)[places]
 
 
 @functools.cache

@@ -35,10 +35,8 @@ from reeltone.storage import materialize
 
 # The largest and the smallest size of a block, in shingles. Each document counts ``N_BUCKETS`` more than it
 # has, which bounds their number too. Between these sizes, a tile is about an even share of the work.
-MAX_BLOCK_SHINGLES = 2**18
+MAX_BLOCK_SHINGLES = 2**20
 MIN_BLOCK_SHINGLES = 2**15
-# A cell whose members would be copied to more tiles than this, even with the largest blocks, is first thinned out.
-CROWDED_BLOCKS = 4
 
 # The chance that a pair right at the threshold shares no band.
 _MISS_RATE = 1e-5
@@ -68,7 +66,8 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
     """
     cells = materialize(cells)
     large = _large_cells(cells)
-    crowded = large.frame.where(F.col("outer_weight") > CROWDED_BLOCKS * MAX_BLOCK_SHINGLES)
+    # The members of a crowded cell would be copied to several tiles even with the largest blocks.
+    crowded = large.frame.where(F.col("outer_weight") > MAX_BLOCK_SHINGLES)
     if large.n_rows and not crowded.isEmpty():
         cells = materialize(_without_loners(cells, SideTable.of(crowded), sets, similarity))
         large = _large_cells(cells)
