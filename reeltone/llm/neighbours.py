@@ -51,8 +51,7 @@ def build_index(embeddings: DataFrame, settings: Hnsw = Hnsw()) -> DataFrame:
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
     component. Of rows that share an id, the greatest vector counts. Other columns are ignored.
     """
-    rows = _usable(embeddings)
-    n_rows, fewest_shards = _count_parts(rows)
+    rows, n_rows, fewest_shards = _usable(embeddings)
     # Every query visits every shard, so shards grow with the table until they reach their limit.
     n_shards = max(fewest_shards, math.ceil(math.sqrt(n_rows) / 20))
 
@@ -87,8 +86,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, settings: Hnsw =
     all. Scores are exact inner products in double precision. Ranks start at 1, and ties go to the
     smaller ``vec_id``.
     """
-    rows = _usable(queries)
-    _, n_blocks = _count_parts(rows)
+    rows, _, n_blocks = _usable(queries)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -115,19 +113,17 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int, settin
     return search_index(materialize(build_index(embeddings, settings)), queries, k, settings)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _usable(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows that take part, their number, and the number of parts that keeps each within the limits."""
     ship_package(embeddings.sparkSession)
     # Spark orders NaN above infinity.
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
-    rows = one_per_id(rows.where(is_finite & F.exists("embedding", lambda value: value != 0)), "vec_id", "embedding")
-    return rows.withColumn("n_dimensions", F.size("embedding"))
-
-
-def _count_parts(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and of parts that keep within the limits."""
-    n_rows, n_values = rows.agg(F.count("*"), F.sum("n_dimensions")).first()
-    return n_rows, max(math.ceil(n_rows / MAX_PART_ROWS), math.ceil((n_values or 0) / MAX_PART_VALUES), 1)
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", F.size("embedding").alias("n_dimensions"))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
+    by_id = rows.groupBy("vec_id").agg(F.count("*").alias("n_rows"), F.max("n_dimensions").alias("n_dimensions"))
+    n_ids, n_rows, n_values = by_id.agg(F.count("*"), F.sum("n_rows"), F.sum("n_dimensions")).fillna(0).first()
+    n_parts = max(math.ceil(n_ids / MAX_PART_ROWS), math.ceil(n_values / MAX_PART_VALUES), 1)
+    return (rows if n_rows == n_ids else one_per_id(rows, "vec_id", "embedding")), n_ids, n_parts
 
 
 def _part_of_id(n_parts: int) -> Column:
