@@ -38,6 +38,7 @@ from reeltone.session import shuffle_partitions
 BLOCK_BYTES = 2**20
 TOKENS_PER_SHARD = 2**27
 
+_SAMPLES_PER_SHARD = 50
 _MAGIC = b"HUF1"
 _HEADER = struct.Struct("<4sII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("is_null", "?")])
@@ -58,16 +59,17 @@ def write_token_files(
 
     def tokenize(rows: pa.RecordBatch) -> dict:
         ids, bounds = tokenizer.encode(rows["text"], end_id)
-        return {"doc_id": rows["doc_id"], "ids": as_binary(ids.astype(id_type), bounds)}
+        return {"doc_id": rows["doc_id"], "n_tokens": np.diff(bounds), "ids": as_binary(ids.astype(id_type), bounds)}
 
     def write(draft: str) -> None:
         texts = documents.select("doc_id", readable("text"))
-        tokens = storage.materialize(map_chunks(texts, "text", tokenize, "doc_id bigint, ids binary"))
+        tokens = storage.materialize(map_chunks(texts, "text", tokenize, "doc_id bigint, n_tokens bigint, ids binary"))
         counts = _count_ids(tokens, id_type, max(tokenizer.n_ids, end_id + 1))
         code = HuffmanCode.for_counts(counts, max_code_bits)
         storage.write_bytes(spark, f"{draft}/code.bin", code.lengths.tobytes())
         n_shards = max(math.ceil(counts.sum() / TOKENS_PER_SHARD), shuffle_partitions(spark))
-        blocks = _write_shards(_coded_in_order(tokens, id_type, code, n_shards), storage.as_uri(spark, draft))
+        ordered = _coded_in_order(tokens, id_type, code, _last_ids_of_shards(tokens, int(counts.sum()), n_shards))
+        blocks = _write_shards(ordered, storage.as_uri(spark, draft))
         total_before(blocks, ["shard", "offset"], F.col("n_tokens"), "start").write.parquet(f"{draft}/blocks")
 
     storage.publish(spark, folder, write)
@@ -114,14 +116,23 @@ def _count_ids(tokens: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     return counts
 
 
-def _coded_in_order(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, n_shards: int) -> DataFrame:
-    """The coded documents, sorted, with one shard per partition.
+def _last_ids_of_shards(tokens: DataFrame, n_tokens: int, n_shards: int) -> np.ndarray:
+    """Where all shards but the last end, so that they get about equally many tokens.
 
-    The shards' limits come from the stored ids; Spark's range partitioning would code everything twice.
+    The limits come from a sample of the stored ids; Spark's range partitioning would code everything twice.
     """
-    shares = [shard / n_shards for shard in range(1, n_shards + 1)]
-    quantiles = tokens.agg(F.percentile_approx("doc_id", shares, max(10 * n_shards, 1000))).first()[0]
-    last_ids = np.array((quantiles or [])[:-1], np.int64)
+    n_samples = _SAMPLES_PER_SHARD * n_shards
+    step = n_tokens / n_samples
+    is_drawn = F.col("doc_id").isNotNull() & (F.rand(0) * step < F.col("n_tokens"))
+    drawn = tokens.where(is_drawn).select("doc_id", F.greatest("n_tokens", F.lit(step)).alias("weight"))
+    doc_ids, weights = collect_at_most(drawn, 10 * n_samples, "sampled ids").sort_by("doc_id").columns
+    through = np.cumsum(weights.to_numpy())
+    limits = np.searchsorted(through, np.arange(1, n_shards) * through.max(initial=0) / n_shards)
+    return np.append(doc_ids.to_numpy(), 0)[limits]
+
+
+def _coded_in_order(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, last_ids: np.ndarray) -> DataFrame:
+    """The coded documents, sorted, with one shard per partition."""
 
     def encode(rows: pa.RecordBatch) -> dict:
         ids, bounds = flatten(rows["ids"], id_type)
@@ -136,7 +147,7 @@ def _coded_in_order(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, n_s
 
     return (
         map_chunks(tokens, "ids", encode, "shard int, doc_id bigint, n_tokens bigint, coded binary, checkpoints binary")
-        .repartitionById(n_shards, "shard")
+        .repartitionById(len(last_ids) + 1, "shard")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "coded", "n_tokens")
     )
 

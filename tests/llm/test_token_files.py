@@ -63,7 +63,7 @@ def test_odd_rows_read_back_in_order_and_damage_is_noticed(spark, tokenizer, out
 
     first_shard = min(Path(output, "shards").iterdir())
     first_shard.write_bytes(first_shard.read_bytes()[:-1] + b"?")
-    assert read_token_files(spark, output, between=(6, 6)).count() == 1
+    assert read_token_files(spark, output, between=(7, 2**62)).count() == 2
     with pytest.raises(PythonException, match="is damaged"):
         read_token_files(spark, output).collect()
 
