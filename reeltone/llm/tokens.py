@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -32,6 +33,12 @@ _WORDWISE_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
+# A word that none of these steps changes or splits: lower-case Latin-1 letters, perhaps after a blank.
+_PLAIN_WORD = r"\A ?[a-zß-öø-ÿ]+\z"
+# Byte-level vocabularies spell each byte that is not a visible Latin-1 character by one from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[_HIDDEN_BYTES] = 256 + np.arange(len(_HIDDEN_BYTES))
 
 _ALPHANUMERIC, _SIGN, _BLANK, _CONTROL, _BEYOND_ASCII = range(5)
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
@@ -80,7 +87,7 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = SliceCache(self._encode_each) if _is_wordwise(json.loads(definition)) else None
+        self._cache = SliceCache(self._encode_words) if _is_wordwise(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = flatten(texts)
@@ -98,6 +105,19 @@ class _Encoder:
         ids = np.fromiter(itertools.chain.from_iterable(id_lists), ID_TYPE)
         return as_binary(ids, bounds_of([len(id_list) for id_list in id_lists]))
 
+    def _encode_words(self, slices: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which is far quicker than the steps before it."""
+        is_plain = np.asarray(pc.match_substring_regex(slices.view(pa.large_string()), _PLAIN_WORD))
+        content, bounds = flatten(slices.filter(is_plain))
+        spelled, tokenize = _BYTE_LETTERS[content].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        drops_blank = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0] == "a"
+        starts, ids, ends = bounds[:-1] + drops_blank * (content[bounds[:-1]] == ord(" ")), [], [0]
+        for start, end in zip(starts.tolist(), bounds[1:].tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            ends.append(len(ids))
+        both = pa.concat_arrays([self._encode_each(slices.filter(~is_plain)), as_binary(np.array(ids, ID_TYPE), ends)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
 
 _encoder = functools.lru_cache(maxsize=1)(_Encoder)
 
@@ -113,7 +133,8 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         all(is_among(step, _WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and is_among(first_splitter, _WORDWISE_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later_splitters)
+        and all(is_among(step, ({"type": "ByteLevel", "add_prefix_space": False},)) for step in later_splitters)
+        and len(later_splitters) == (first_splitter["type"] != "ByteLevel")
         and all(token["special"] for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )

@@ -41,7 +41,7 @@ def encoded(tokenizer, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(spark, name):
-    texts = TRICKY + [text for _, text in ODD_DOCUMENTS]
+    texts = TRICKY + [text for _, text in ODD_DOCUMENTS] + [f" a{chr(point)} {chr(point)}b" for point in range(0x250)]
     assert encoded(SharedTokenizer.load(spark, tokenizer_file(name)), texts) == plain.library_ids(name, texts)
 
 
