@@ -18,6 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 HASH_PREFIX_BYTES = 4
 
 _MAX_RULE_SHAPES = 100_000
+_COPIES_AT_ONCE = 2**16
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A precedence is a rule's length, its host's length and whether it blocks, as the digits of one number.
@@ -38,23 +39,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` has ``verdict, host, path`` and may be of any size. A rule fits its host and all
     subdomains if the URL's path starts with its own; a null path is empty, and a rule without a host
     fits nothing. The longest rule wins, then the one with the longer host, then ``block``. Where none
-    fits, the verdict is ``default``. Rows equal in id, host and path give one row, and other columns
-    are ignored.
+    fits, the verdict is ``default``. Every input row gives one row, also where ids are null or rows
+    are repeated, and other columns are ignored.
     """
     stored = SideTable.of(_digested(rules))
     shapes = stored.frame.select("n_labels", "path_length", "ends_folder").distinct()
     expressions = _expressions(pages, as_tuples(collect_at_most(shapes, _MAX_RULE_SHAPES, "shapes of rules")))
-    lookup = stored.frame.select("hash_prefix", "rule_digest", "precedence")
+    lookup = _by_hash_prefix(stored.frame)
     if stored.is_small:
         hits = expressions.join(F.broadcast(lookup), "hash_prefix", "left")
     else:
         hits = join_salted(expressions, lookup, ["hash_prefix"], how="left")
-    confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
-    decided = hits.groupBy("page_id", "host", "path").agg(F.max(confirmed).alias("precedence"))
+    confirmed = F.filter("rules", lambda rule: rule.rule_digest == F.col("digest"))
+    decided = hits.groupBy("page_id", "host", "path").agg(
+        F.max(F.array_max(confirmed.precedence)).alias("precedence"), F.count_if("is_first").alias("n_rows")
+    )
     host_length = (F.shiftright("precedence", 1) % 2**_HOST_LENGTH_BITS).cast("int")
     path_length = F.shiftright("precedence", _HOST_LENGTH_BITS + 1).cast("int") - host_length
     verdict = F.get(F.lit([ALLOW, BLOCK]), (F.col("precedence") % 2).cast("int"))
-    return decided.select(
+    return _repeated(decided, "n_rows").select(
         "page_id",
         "host",
         "path",
@@ -91,11 +94,23 @@ def _digested(rules: DataFrame) -> DataFrame:
     return described.distinct().withColumn("hash_prefix", _hash_prefix("rule_digest"))
 
 
+def _by_hash_prefix(rules: DataFrame) -> DataFrame:
+    """One row per hash prefix, so that a join adds no rows. Few distinct rules share one, and only by chance."""
+    return rules.groupBy("hash_prefix").agg(F.collect_list(F.struct("rule_digest", "precedence")).alias("rules"))
+
+
+def _repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times, in two steps so that no array is as long as a large count."""
+    last = F.col(count) - 1
+    runs = rows.withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    return runs.withColumn("copy", F.explode(F.sequence("run", F.least(F.col("run") + _COPIES_AT_ONCE - 1, last))))
+
+
 def _expressions(pages: DataFrame, shapes: list[tuple[int, int, bool]]) -> DataFrame:
     """One row per URL and expression, and one with a null digest for a URL that has none.
 
     Only the depths of host and the lengths of path that some rule has are tried; where all rules of a
-    length end in ``/``, so must the prefix.
+    length end in ``/``, so must the prefix. ``is_first`` marks one row for each input row.
     """
     depths = constant(sorted({n_labels for n_labels, _, _ in shapes}), "array<int>")
     lengths = constant(sorted({length for _, length, _ in shapes}), "array<int>")
@@ -117,8 +132,9 @@ def _expressions(pages: DataFrame, shapes: list[tuple[int, int, bool]]) -> DataF
             _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
             F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         )
-        .withColumn("suffix", F.explode_outer(suffixes))
-        .withColumn("prefix", F.explode_outer(prefixes))
-        .select("page_id", "host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("digest"))
+        .select("*", F.posexplode_outer(suffixes).alias("suffix_no", "suffix"))
+        .select("*", F.posexplode_outer(prefixes).alias("prefix_no", "prefix"))
+        .withColumn("is_first", F.greatest("suffix_no", "prefix_no", F.lit(0)) == 0)
+        .select("page_id", "host", "path", "is_first", _digest(F.col("suffix"), F.col("prefix")).alias("digest"))
         .withColumn("hash_prefix", _hash_prefix("digest"))
     )

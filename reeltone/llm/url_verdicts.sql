@@ -2,7 +2,7 @@
 WITH rules(verdict, host, path) AS (
     VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ), parts AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS row_no, page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -12,4 +12,4 @@ SELECT page_id, parts.host, parts.path,
     max_by(rules.host || rules.path, length(rules.host || rules.path)) AS rule,
     coalesce(max_by(verdict, length(rules.host || rules.path)), 'allow') AS verdict
 FROM parts LEFT JOIN rules ON ends_with('.' || parts.host, '.' || rules.host) AND starts_with(parts.path, rules.path)
-GROUP BY ALL
+GROUP BY row_no, page_id, parts.host, parts.path

@@ -40,10 +40,18 @@ def test_verdicts_equal_brute_force_even_if_hash_prefixes_collide(spark, monkeyp
     endings = ["", "", "?q=://b/", "#/x"]
     urls = ["".join(map(chance.choice, (["x://", "x://A."], hosts, paths, endings))) for _ in range(3000)]
     rows = [*enumerate([*urls, None, "", "a.b/x", "://", f"x://{'a.' * 20_000}b{'/x' * 20_000}"]), (None, "x://a/")]
-    result = judge_urls(table(spark, rows + rows[:5], PAGES), rule_table(spark, rules))
+    rows += rows[:5]
+    result = judge_urls(table(spark, rows, PAGES), rule_table(spark, rules))
     assert_same_rows(result, [judged(*row, rules) for row in rows])
 
 
+def test_repeated_rows_and_rows_without_an_id_are_each_judged(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "_COPIES_AT_ONCE", 4)
+    rows = [(1, "x://a.example.net/en/")] * 9 + [(None, None)] * 4 + [(None, f"x://b.net/?page={n}") for n in range(5)]
+    result = judge_urls(table(spark, rows, PAGES), rule_table(spark, URL_RULES))
+    assert_same_rows(result, [judged(*row, URL_RULES) for row in rows])
+
+
 def test_the_job_equals_its_sql_without_python_or_reading_the_html(spark, sample_source, capsys):
     result = url_verdicts(spark, sample_source)
     plan = plan_of(result, capsys)
