@@ -13,8 +13,8 @@ from reeltone.llm.batches import bounds_of, places
 
 NO_NODE = -1
 
-# How many nodes each search expands per step.
-_EXPANSIONS = 4
+# How many nodes each search expands per step: a sixteenth of its beam, within these bounds.
+_MIN_EXPANSIONS, _MAX_EXPANSIONS = 4, 128
 # Bounds on the work arrays of the searches that run side by side.
 _MAX_SEARCHES = 256
 _WORK_BYTES = 2**25
@@ -25,7 +25,8 @@ class Graph:
     """Nodes must come in random order: layer l then holds the first ``degree``**-l of them, and node 0 is the entry.
 
     ``links`` is flat. It has ``2 * degree`` slots for each node of layer 0, followed by ``degree`` slots
-    for each node of each higher layer. Unused slots hold ``NO_NODE``.
+    for each node of each higher layer. Unused slots hold ``NO_NODE``. Layer 0 leads from any node to
+    every other, so a beam as wide as the graph misses nothing.
     """
 
     vectors: np.ndarray
@@ -43,6 +44,7 @@ class Graph:
                 end = min(n_inserted + min(n_inserted // 4 + 1, graph._batch_size(beam)), len(layer))
                 graph._insert(np.arange(n_inserted, end), level, beam)
                 n_inserted = end
+        graph._link_in_a_ring()
         return graph
 
     @property
@@ -62,7 +64,7 @@ class Graph:
 
     def _batch_size(self, beam: int) -> int:
         n_nodes, n_dimensions = self.vectors.shape
-        bytes_per_search = 2 * n_nodes + 4 * n_dimensions * max(beam, 2 * self.degree * _EXPANSIONS)
+        bytes_per_search = 2 * n_nodes + 4 * n_dimensions * max(beam, 2 * self.degree * _expansions(beam))
         return min(max(_WORK_BYTES // bytes_per_search, 1), _MAX_SEARCHES)
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -89,7 +91,7 @@ class Graph:
         stamps[active, entries[:, 0]] = stamps[:, NO_NODE] = 1
         while len(active):
             rows = active[:, None]
-            chosen = np.argsort(~waiting[active], axis=1, kind="stable")[:, :_EXPANSIONS]
+            chosen = np.argsort(~waiting[active], axis=1, kind="stable")[:, : _expansions(beam)]
             reached = np.where(waiting[rows, chosen, None], layer[nodes[rows, chosen]], NO_NODE).reshape(len(rows), -1)
             waiting[rows, chosen] = False
             slots = np.arange(1, reached.shape[1] + 1, dtype=np.uint16)
@@ -116,6 +118,18 @@ class Graph:
             is_link = chosen != NO_NODE
             self._link_back(layer, chosen[is_link], np.repeat(new, is_link.sum(axis=1)))
 
+    def _link_in_a_ring(self) -> None:
+        """Link each node to the next, in a free slot or in place of its last link.
+
+        A short vector is nobody's nearest by inner product, so pruning can leave it without a link to it.
+        """
+        layer = self.layers[0]
+        nodes = np.arange(len(layer))
+        following = np.roll(nodes, -1)
+        nodes = nodes[(following != nodes) & (layer != following[:, None]).all(axis=1)]
+        slots = np.minimum(np.count_nonzero(layer[nodes] != NO_NODE, axis=1), layer.shape[1] - 1)
+        layer[nodes, slots] = following[nodes]
+
     def _diverse(self, nearest: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
         """``count`` of each node's candidates; first those that are nearer to it than to any already chosen."""
         vectors = self.vectors.take(nearest, axis=0)
@@ -144,6 +158,10 @@ class Graph:
             layer[nodes[rows]] = self._diverse(nearest, scores, width)
 
 
+def _expansions(beam: int) -> int:
+    return min(max(beam // 16, _MIN_EXPANSIONS), _MAX_EXPANSIONS)
+
+
 def _layer_shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
     shapes = [(n_nodes, 2 * degree)]
     while shapes[-1][0] > degree:

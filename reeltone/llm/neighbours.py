@@ -32,8 +32,8 @@ class Hnsw:
     """A node gets ``degree`` links from a search ``build_beam`` wide.
 
     Queries start with ``search_beam``. Each task measures the recall of a few of its queries against
-    brute force and doubles the beam until that reaches ``target_recall``. Should the beam come to span
-    half of the shard, the shard is scanned instead.
+    brute force and doubles the beam until that reaches ``target_recall``, or until it spans the shard
+    and the search is exact.
     """
 
     degree: int = 16
@@ -161,32 +161,29 @@ class _Shard:
         """Each query's id, with the ids and scores of its ``k`` nearest rows."""
         # One node more than ``k`` is wanted, as the nearest may be the query's own.
         beam = self._sufficient_beam(queries[:_PROBE_QUERIES], k + 1, settings)
-        step = max(_WORK_VALUES // ((beam or 2 * k + 2) * max(queries.shape[1], k)), 1)
+        step = max(_WORK_VALUES // (beam * max(queries.shape[1], k)), 1)
         found = []
         for first in range(0, len(queries), step):
             batch = queries[first : first + step]
-            nodes = self._graph.search(_for_navigation(batch, 1), beam) if beam else self._scan(batch, 2 * k + 2)
+            nodes = self._graph.search(_for_navigation(batch, 1), beam)
             found.append(self._best_rows(query_ids[first : first + step], nodes, self._exact_scores(batch, nodes), k))
         return [np.concatenate(column) for column in zip(*found)]
 
-    def _sufficient_beam(self, probes: np.ndarray, count: int, settings: Hnsw) -> int | None:
-        """The narrowest beam that finds enough of the probes' ``count`` nearest nodes; None if a scan is better."""
-        truth = self._exact_scores(probes, self._scan(probes, count))
+    def _sufficient_beam(self, probes: np.ndarray, count: int, settings: Hnsw) -> int:
+        """The narrowest beam that finds enough of the probes' ``count`` nearest nodes."""
+        truth = self._exact_scores(probes, self._true_nearest(probes, count))
         beam = max(settings.search_beam, count)
-        while True:
-            scores = self._exact_scores(probes, self._graph.search(_for_navigation(probes, 1), beam))
-            n_found = np.minimum((scores >= truth.min(axis=1, keepdims=True)).sum(axis=1), count)
-            if n_found.sum() >= truth.size * (settings.target_recall if count < len(self._vectors) else 1):
+        while beam < len(self._vectors):
+            scores = self._exact_scores(probes, self._graph.search(_for_navigation(probes, 1), beam)[:, :count])
+            if np.mean(scores >= truth.min(axis=1, keepdims=True)) >= settings.target_recall:
                 return beam
             beam *= 2
-            if 2 * beam > len(self._vectors):
-                return None
-
-    def _scan(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """The nearest nodes by brute force."""
-        by_id = np.argsort(self._vec_ids[self._id_bounds[:-1]])
-        vectors = self._vectors[by_id].astype(np.float64)
-        return np.array([by_id[np.argsort(-(vectors @ query), kind="stable")[:count]] for query in queries])
+        return len(self._vectors)
+
+    def _true_nearest(self, probes: np.ndarray, count: int) -> np.ndarray:
+        """The nearest nodes by brute force, to measure recall against."""
+        vectors = self._vectors.astype(np.float64)
+        return np.array([np.argsort(-(vectors @ probe))[:count] for probe in probes])
 
     def _exact_scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Summed from the first component to the last, so that equal vectors tie exactly in every shard."""

@@ -51,6 +51,14 @@ def test_a_graph_alone_finds_the_neighbours():
     assert np.mean([np.isin(best, found).mean() for best, found in zip(truth, graph.search(queries, 64))]) > 0.95
 
 
+@pytest.mark.parametrize("kind", ["clusters", "unequal lengths", "near copies"])
+@pytest.mark.parametrize("count", [1, 2, 600])
+def test_a_beam_as_wide_as_the_graph_reaches_every_node(kind, count):
+    vectors = made_up_vectors(kind, count)
+    found = Graph.build(vectors, degree=3, beam=4).search(vectors[:20], count)
+    assert (np.sort(found, axis=1) == np.arange(count)).all()
+
+
 @pytest.mark.parametrize("kind", ["random", "clusters", "unequal lengths", "copies", "near copies"])
 def test_recall_against_brute_force(spark, kind):
     vectors = made_up_vectors(kind)
