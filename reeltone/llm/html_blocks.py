@@ -26,8 +26,10 @@ _FURNITURE_WORDS = {
     "pagination", "popup", "promo", "related", "replies", "reply", "share", "side", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
 }
-_ARTICLE_TAGS = {"article", "main"}
-_ARTICLE_NAMES = {"main", "article", "articlebody", "article-body", "entry-content", "post-content", "post-body"}
+# Any other mark may also stand on an element around the whole page, as in class="content-sidebar-wrap".
+_FIRM_MARKS = (_FURNITURE_TAGS - {"form"}) | {"banner", "hidden", "masthead"}
+# The article itself, by tag or by a whole class, id or role; ``main`` is the wider area that holds it.
+_ARTICLE_NAMES = {"article", "articlebody", "article-body", "entry-content", "post-content", "post-body"}
 # Classes such as has-sidebar describe the layout around an element, not the element.
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -47,28 +49,41 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]*+)")
 
 
 class Block(NamedTuple):
-    """Blocks with the same ``parent`` lie side by side in one element; it is 0 directly in the page's body."""
+    """Elements are numbered, and 0 is the page's body.
+
+    Blocks with the same ``parent`` lie side by side in one element. ``furniture`` is the element that marks
+    the block as such, or 0. ``in_article`` covers the page's main area, and ``in_core`` only the article proper.
+    """
 
     text: str
     link_density: float
     is_heading: bool
-    is_furniture: bool
+    furniture: int
     in_article: bool
+    in_core: bool
     parent: int
 
 
+class Layout(NamedTuple):
+    """``wrappers`` are the elements that look like furniture but hold a top heading, and so perhaps the article."""
+
+    blocks: list[Block]
+    wrappers: set[int]
+
+
 class _Element(NamedTuple):
     """An open element, with what holds for the text inside it."""
 
     tag: str = ""
     block_tag: str = ""
-    is_furniture: bool = False
+    furniture: int = 0
     in_article: bool = False
+    in_core: bool = False
     in_link: bool = False
     number: int = 0
 
 
-def split_blocks(page: str) -> list[Block]:
+def split_blocks(page: str) -> Layout:
     """The non-empty blocks in page order, with references decoded and white space reduced to single blanks."""
     reader, done = _Reader(), 0
     for match in _MARKUP.finditer(page):
@@ -81,12 +96,15 @@ def split_blocks(page: str) -> list[Block]:
             reader.open(match["tag"].lower(), match["attributes"])
     reader.add_text(page[done:])
     reader.end_block()
-    return reader.blocks
+    return Layout(reader.blocks, reader.wrappers)
 
 
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
+        self.wrappers: set[int] = set()
+        # Each element whose mark is not firm, and the marked element around it.
+        self._doubtful: dict[int, int] = {}
         self._open = [_Element()]
         self._open_blocks = [_Element(), _Element()]
         self._numbers = itertools.count(1)
@@ -95,7 +113,7 @@ class _Reader:
         self._link_chars = 0
 
     def add_text(self, source: str) -> None:
-        if self._open[-1].is_furniture and not self._open_blocks[-1].is_furniture:
+        if self._open[-1].furniture != self._open_blocks[-1].furniture:
             return
         text = html.unescape(_LONG_REFERENCE.sub(lambda match: f"&#0{match[1][:8]}", source))
         self._parts.append(text)
@@ -105,7 +123,7 @@ class _Reader:
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             parent, own = self._open_blocks[-2:]
-            marks = own.tag in _HEADINGS, own.is_furniture, own.in_article
+            marks = own.tag in _HEADINGS, own.furniture, own.in_article, own.in_core
             self.blocks.append(Block(text, self._link_chars / len(text), *marks, parent.number))
         self._parts, self._link_chars = [], 0
 
@@ -122,20 +140,36 @@ class _Reader:
             self._parts.append(" ")
         if tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        parent = self._open[-1]
-        is_furniture, is_article = _hints(tag, "" if tag == "a" else attributes, parent.in_article)
-        element = _Element(
-            tag,
-            tag if is_block else parent.block_tag,
-            is_furniture or (parent.is_furniture and tag != "main"),
-            is_article or parent.in_article,
-            parent.in_link or (tag == "a" and "href" in attributes.lower()),
-            0 if tag == "body" else next(self._numbers),
-        )
+        element = self._describe(tag, attributes)
         self._open.append(element)
         self._n_open[tag] += 1
         if is_block:
             self._open_blocks.append(element)
+        if tag == "h1":
+            self._note_wrappers(element.furniture)
+
+    def _describe(self, tag: str, attributes: str) -> _Element:
+        parent, number = self._open[-1], 0 if tag == "body" else next(self._numbers)
+        marks, is_main, is_core = _hints(tag, "" if tag == "a" else attributes, parent.in_article)
+        furniture = 0 if tag == "main" else parent.furniture
+        if marks and (not furniture or furniture in self._doubtful):
+            if marks.isdisjoint(_FIRM_MARKS):
+                self._doubtful[number] = furniture
+            furniture = number
+        return _Element(
+            tag,
+            tag if tag in _BLOCK_TAGS else parent.block_tag,
+            furniture,
+            is_main or is_core or parent.in_article,
+            is_core or parent.in_core,
+            parent.in_link or (tag == "a" and "href" in attributes.lower()),
+            number,
+        )
+
+    def _note_wrappers(self, marked: int) -> None:
+        while marked in self._doubtful and marked not in self.wrappers:
+            self.wrappers.add(marked)
+            marked = self._doubtful[marked]
 
     def close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that was left open inside it."""
@@ -151,15 +185,16 @@ class _Reader:
 
 
 @functools.lru_cache(maxsize=256)
-def _hints(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element's markup says that it is furniture, and whether it says that it is the article."""
+def _hints(tag: str, attributes: str, in_article: bool) -> tuple[frozenset[str], bool, bool]:
+    """What marks an element as furniture, and whether its markup calls it the main area or the article."""
     if tag in ("html", "body", "main"):
-        return False, tag == "main"
+        return frozenset(), tag == "main", False
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = [name for key in ("class", "id", "role", "itemprop") for name in values.get(key, "").split()]
     words = {word for name in names if not name.startswith(_LAYOUT_PREFIXES) for word in re.findall("[a-z]+", name)}
     # A heading's id repeats its words, and an article's own header holds its title.
     marks = ({tag} & _FURNITURE_TAGS) | (set() if tag in _HEADINGS else words & _FURNITURE_WORDS)
     marks -= {"header"} if in_article else set()
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return bool(marks) or is_hidden, tag in _ARTICLE_TAGS or not _ARTICLE_NAMES.isdisjoint(names)
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        marks.add("hidden")
+    return frozenset(marks), "main" in names, not _ARTICLE_NAMES.isdisjoint([tag, *names])

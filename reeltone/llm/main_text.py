@@ -7,7 +7,7 @@ reader's comment is as good prose as the article, and the article may hold table
 """
 
 import enum
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
 from reeltone.llm.batches import columns_of, map_chunks
-from reeltone.llm.html_blocks import Block, split_blocks
+from reeltone.llm.html_blocks import Block, Layout, split_blocks
 from reeltone.llm.tables import readable
 
 
@@ -23,6 +23,9 @@ class _Label(enum.Enum):
     CONTENT, BOILERPLATE, LIKELY, UNDECIDED = range(4)
 
 
+_Judged = list[tuple[Block, _Label]]
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Lengths are in characters, and stop words are Spark's lists for ``languages``.
@@ -59,8 +62,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules, stop_words: Collection[str]) -> str:
     """The content blocks of one page."""
-    judged = [(block, _label_alone(block, rules, stop_words)) for block in split_blocks(page)]
-    article = [(block, label) for block, label in judged if block.in_article and not block.is_furniture]
+    judged = _first_pass(split_blocks(page), rules, stop_words)
+    article = _marked_article(judged)
     # A marked article is believed unless the page's only clear content lies outside it.
     if article and (_has_content(article) or not _has_content(judged)):
         return _with_inherited_labels(article, edge=_Label.CONTENT)
@@ -75,13 +78,32 @@ def main_text(page: str, rules: BlockRules, stop_words: Collection[str]) -> str:
     return _with_inherited_labels(judged, edge=_Label.BOILERPLATE)
 
 
-def _has_content(judged: list[tuple[Block, _Label]]) -> bool:
+def _first_pass(layout: Layout, rules: BlockRules, stop_words: Collection[str]) -> _Judged:
+    """Label each block on its own. Wrappers count as furniture only if the page has clear content outside them."""
+
+    def judge(blocks: Iterable[Block]) -> _Judged:
+        return [(block, _label_alone(block, rules, stop_words)) for block in blocks]
+
+    judged = judge(layout.blocks)
+    if _has_content(judged) or not layout.wrappers:
+        return judged
+    return judge(block._replace(furniture=0) if block.furniture in layout.wrappers else block for block, _ in judged)
+
+
+def _marked_article(judged: _Judged) -> _Judged:
+    """The blocks of the main area, without what follows an article proper that has clear content, such as replies."""
+    area = [(block, label) for block, label in judged if block.in_article and not block.furniture]
+    core = [place for place, (block, _) in enumerate(area) if block.in_core]
+    return area[: core[-1] + 1] if _has_content([area[place] for place in core]) else area
+
+
+def _has_content(judged: _Judged) -> bool:
     return any(label is _Label.CONTENT for _, label in judged)
 
 
 def _label_alone(block: Block, rules: BlockRules, stop_words: Collection[str]) -> _Label:
     link_limit = rules.max_article_link_density if block.in_article else rules.max_link_density
-    if block.is_furniture or block.link_density > link_limit:
+    if block.furniture or block.link_density > link_limit:
         return _Label.BOILERPLATE
     if len(block.text) < rules.short_length or block.is_heading:
         return _Label.UNDECIDED
@@ -94,7 +116,7 @@ def _label_alone(block: Block, rules: BlockRules, stop_words: Collection[str]) -
     return _Label.UNDECIDED if block.in_article else _Label.BOILERPLATE
 
 
-def _with_inherited_labels(judged: list[tuple[Block, _Label]], edge: _Label) -> str:
+def _with_inherited_labels(judged: _Judged, edge: _Label) -> str:
     """Settle the likely blocks and then the undecided ones; ``edge`` is the label beyond either end.
 
     Content on one side is enough for a likely block and for one in the article. A heading needs content

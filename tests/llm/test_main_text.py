@@ -43,6 +43,21 @@ CASES = {
     ),
     "teaser marked as the article": (f"<article>Read on</article><div>{LINKS}</div><div>{PROSE}</div>", [PROSE]),
     "page inside a form": (f"<form><nav>Menu</nav><main>{PROSE}</main></form>", [PROSE]),
+    "wrappers that look like furniture": (
+        f'<form><div class="content-sidebar-wrap"><header><div class="promo"><h1>Site</h1>{PROSE}</div></header>'
+        f'<div><h1>Title</h1><p>{PROSE}<i class="share">Share</i></div><div class="sidebar">{PROSE}</div></div></form>',
+        ["Title", PROSE],
+    ),
+    "article that is open for comments": (
+        f'<article class="comments-open"><h1>Title</h1><p>Short.<div class="comment">{PROSE}</div></article>',
+        ["Title", "Short."],
+    ),
+    "notice with a top heading": (f'<div class="modal"><h1>Cookies</h1>{PROSE}</div><p>{PROSE}', [PROSE]),
+    "comments under no article": (f'<h1>Gone</h1><div id="comments"><h2>Replies</h2><p>{PROSE}</div>', []),
+    "unmarked replies after the article": (
+        f"<main><h1>Title</h1><article><p>{PROSE}<p>End.</article><section><h2>2 replies</h2><p>{PROSE}</main>",
+        ["Title", PROSE, "End."],
+    ),
     "references and white space": (
         "<MAIN><P title='a>b'>a &lt;b&gt; &amp;amp; &#233;&#x1F600;&nbsp;\n <B>bo</B>ld<br/>1 < 2 &am</MAIN>",
         ["a <b> &amp; é😀 bold 1 < 2 &am"],
@@ -63,7 +78,8 @@ def test_main_text(case):
 
 
 @pytest.mark.parametrize(
-    "fragment", ["<div>", "<b>", "</i>", "<!--", "<script>", '<a href="', "<p x=' ", "<", "&#", "<li><ul>"]
+    "fragment",
+    ["<div>", "<b>", "</i>", "<!--", "<script>", '<a href="', "<p x=' ", "<", "&#", "<li><ul>", "<form><h1>"],
 )
 def test_broken_markup_is_read_in_linear_time(fragment):
     assert main_text(f"<main>{PROSE}</main>{fragment * 100_000}", BlockRules(), STOP_WORDS) == PROSE
