@@ -54,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The one row of each group that ``group_near_duplicates`` keeps, and the rows without an id, all unchanged."""
     named = one_per_id(documents, "doc_id", "text")
     _, duplicates = _find_duplicates(named.select("doc_id", "text"), similarity)
-    kept = duplicates.join_to(named.select("doc_id", F.struct("*").alias("row")), ["doc_id"], "left_anti")
+    kept = duplicates.join_to_texts(named.select("doc_id", F.struct("*").alias("row")), ["doc_id"], "left_anti")
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
@@ -66,7 +66,7 @@ def _find_duplicates(texts: DataFrame, similarity: Similarity) -> tuple[DataFram
     )
     copies = _copies(sketches.where("n_shingles > 0"))
     members = materialize(_in_shared_buckets(copies.join_to(sketches, ["doc_id"], "left_anti"), similarity))
-    candidates = SideTable.of(members.select("doc_id").distinct()).join_to(texts, ["doc_id"], "left_semi")
+    candidates = SideTable.of(members.select("doc_id").distinct()).join_to_texts(texts, ["doc_id"], "left_semi")
     sets = materialize(
         map_chunks(candidates, "text", describe, "doc_id bigint, shingles binary, registers binary, bands array<long>")
     )

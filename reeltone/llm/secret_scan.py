@@ -106,7 +106,7 @@ def redact_secrets(
         pairs = zip(texts.to_pylist(), findings.to_pylist())
         return pa.array([_without_spans(text, spans) if spans else None for text, spans in pairs], texts.type)
 
-    rows = found.join_to(versions.select(F.struct("*").alias("row"), _blob()), ["blob"], "left", uses="n_copies")
+    rows = found.join_to_texts(versions.select(F.struct("*").alias("row"), _blob()), ["blob"], "left", uses="n_copies")
     affected_text = F.when(F.col("findings").isNotNull(), F.make_valid_utf8("row.text"))
     text = F.coalesce(redacted(affected_text, "findings"), "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -159,11 +159,11 @@ def _texts_due(addressed: DataFrame, addresses: DataFrame, blobs: DataFrame, n_r
     n_due, n_exceptions = blobs.agg(F.count_if(is_due), F.sum("n_copies") - F.count_if(is_new)).first()
     if n_due <= n_exceptions:
         holders = SideTable.of(blobs.where(is_due).select("blob", F.col("holder").alias("row_hash"), "due"))
-        return holders.join_to(addressed, ["blob", "row_hash"]).select("blob", "text", "due")
+        return holders.join_to_texts(addressed, ["blob", "row_hash"]).select("blob", "text", "due")
     unusual = SideTable.of(blobs.where(~is_new | (F.col("n_copies") > 1)))
     own_due = F.when(F.col("row_hash") == F.col("holder"), F.col("due")).otherwise(F.array()).alias("due")
     exceptions = unusual.join_to(addresses, ["blob"], uses="n_copies").select("blob", "row_hash", own_due).distinct()
-    marked = SideTable.of(exceptions).join_to(addressed, ["blob", "row_hash"], "left")
+    marked = SideTable.of(exceptions).join_to_texts(addressed, ["blob", "row_hash"], "left")
     return marked.select("blob", "text", F.coalesce("due", F.lit(list(range(n_rules)))).alias("due")).where(is_due)
 
 

@@ -1,5 +1,6 @@
 """The input tables of the corpus jobs, and joins that keep texts where they are whenever they can."""
 
+import functools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,10 @@ KEYS = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id", "conv
 # A side table is copied to every executor only if it is within both limits.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 8 * 2**20
+# A larger one can send a Bloom filter of this many 64-bit words instead. With the most keys that
+# it is given, it still holds back half of the rows that have no match.
+SIEVE_WORDS = 500_000
+SIEVE_KEYS = 16_000_000
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -70,3 +75,28 @@ class SideTable(NamedTuple):
         if uses:
             return join_salted(rows, self.frame, keys, self.frame.select(*keys, F.col(uses).alias("count")), how)
         return rows.join(self.frame.hint("shuffle_hash"), list(keys), how)
+
+    def join_to_texts(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", uses: str | None = None
+    ) -> DataFrame:
+        """Like ``join_to``, for rows that cost more to shuffle than to read twice.
+
+        Only the rows that pass a Bloom filter of this table's keys are shuffled; the others surely have no match.
+        """
+        if self.is_small or self.n_rows > SIEVE_KEYS:
+            return self.join_to(rows, keys, how, uses)
+        may_match, unmatched = self.sift(rows, keys)
+        joined = self.join_to(may_match, keys, how, uses)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+    def sift(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows whose keys may be in this table, and the others. A key sets three bits in one word of the filter."""
+        key_hash = F.xxhash64(*(F.col(key).cast(self.frame.schema[key].dataType) for key in keys))
+        word = F.pmod(F.shiftright(key_hash, 18), SIEVE_WORDS).alias("sieve_word")
+        places = (F.pmod(F.shiftright(key_hash, shift), 64).cast("int") for shift in (0, 6, 12))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        mask = functools.reduce(lambda left, right: left.bitwiseOR(right), bits)
+        sieve = storage.materialize(self.frame.groupBy(word).agg(F.bit_or(mask).alias("sieve_bits")))
+        probed = rows.select("*", word).join(F.broadcast(sieve), "sieve_word", "left")
+        passes = F.coalesce("sieve_bits", F.lit(0)).bitwiseAND(mask) == mask
+        return probed.where(passes).drop(*sieve.columns), probed.where(~passes).drop(*sieve.columns)
