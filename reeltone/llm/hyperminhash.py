@@ -1,4 +1,4 @@
-"""Shingle sets and their HyperMinHash sketches (Yu and Weber, 2017), for many texts at a time.
+"""HyperMinHash sketches of shingle sets (Yu and Weber, 2017), for many texts at a time.
 
 The highest bits of a shingle's hash choose one of ``N_BUCKETS``. A bucket's register describes the
 rest of its smallest hash in 16 bits: the number of leading zeros plus one, and the ``MANTISSA_BITS``
@@ -6,15 +6,11 @@ that follow the first 1. The register of an empty bucket is 0.
 """
 
 import functools
-import itertools
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
-from reeltone.llm.batches import bounds_of, owners, ranges, run_starts
-from reeltone.llm.words import roll, scramble, split_words
+from reeltone.llm.batches import owners, run_starts
+from reeltone.llm.words import scramble
 
 BUCKET_BITS = 8
 N_BUCKETS = 2**BUCKET_BITS
@@ -22,31 +18,8 @@ MANTISSA_BITS = 10
 
 # As many bits of a hash as a double holds exactly.
 _FRACTION_BITS = 53
-
-
-def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, and their bounds.
-
-    A to Z are lower-cased. A text with fewer than ``n_words`` words is one shingle, and one without
-    words has none.
-    """
-    words, bounds = split_words(pc.ascii_lower(texts))
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    # Zeros after each text complete the one shingle of a short text.
-    padded = np.insert(word_hashes.take(words.indices.to_numpy()), np.repeat(bounds[1:], n_words - 1), 0)
-    n_starts = len(padded) - n_words + 1
-    rolled = functools.reduce(roll, (padded[shift : shift + n_starts] for shift in range(n_words)))
-    lengths = np.diff(bounds)
-    counts = np.maximum(lengths - n_words + 1, lengths > 0)
-    hashes = scramble(rolled[ranges(bounds_of(lengths + n_words - 1)[:-1], counts)])
-    bounds = bounds_of(counts)
-    for first, end in itertools.pairwise(bounds.tolist()):
-        hashes[first:end].sort()
-    is_first = np.ones(len(hashes) + 1, bool)
-    is_first[1:-1] = hashes[1:] != hashes[:-1]
-    is_first[bounds] = True
-    return hashes[is_first[:-1]], bounds_of(is_first[:-1])[bounds]
+# The chance that a pair right at the threshold shares no band.
+_MISS_RATE = 1e-5
 
 
 def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -61,6 +34,14 @@ def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return registers.reshape(-1, N_BUCKETS)
 
 
+@functools.cache
+def band_size(percent: int) -> int:
+    """The most registers per band with which a pair of that similarity is all but sure to share a band."""
+    sizes = range(1, N_BUCKETS // 8 + 1)
+    misses = {size: (1 - (percent / 100) ** size) ** (N_BUCKETS // size) for size in sizes}
+    return max((size for size in sizes if misses[size] <= _MISS_RATE), default=1)
+
+
 def band_keys(registers: np.ndarray, band_size: int) -> np.ndarray:
     """One 64-bit key for each band of ``band_size`` registers of each sketch.
 

@@ -1,12 +1,7 @@
 """Grouping near-duplicate documents with HyperMinHash.
 
-1. Every text is sketched. Documents with equal shingle sets are copies, and only the first goes on.
-2. Bands of the sketch's registers put documents into buckets. Only those that share a bucket have
-   their full sets computed and stored.
-3. Each is compared with the first documents of its buckets. That connects most of any group of near
-   copies, however large, in linear work.
-4. A bucket that now lies within one component is settled. In the others, the documents outside the
-   bucket's largest component are compared with everyone, so no link is lost.
+Every text is sketched, and bands of the sketch's registers put documents into buckets (see ``buckets``).
+Only those that share a bucket have their full sets computed and stored.
 
 A comparison first estimates the similarity from the sketches and then confirms it on the full sets
 of 64-bit shingle hashes. A pair right at the threshold shares no bucket about once in 100,000 times,
@@ -17,19 +12,20 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.llm.batches import as_binary, as_lists, map_chunks
+from reeltone.llm import buckets
+from reeltone.llm.batches import as_binary, as_lists, flatten, map_chunks
 from reeltone.llm.components import connected_components
-from reeltone.llm.hyperminhash import band_keys, shingle_sets, sketch
-from reeltone.llm.similar_sets import Similarity, links_in_cells
+from reeltone.llm.hyperminhash import band_keys, band_size, estimate_jaccard, sketch
+from reeltone.llm.similar_sets import Members, Similarity, links_in_cells
 from reeltone.llm.tables import SideTable, one_per_id
+from reeltone.llm.words import set_digests, shingle_sets
 from reeltone.storage import materialize
 
-# How many first documents of its buckets a document meets in step 3: those that it shares most buckets with.
-_PIVOTS = 2
+# A pair is verified unless its estimate is this many standard errors below the threshold.
+_STANDARD_ERRORS = 5
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -41,13 +37,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     columns are ignored.
     """
     texts = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
-    sketches, duplicates = _find_duplicates(texts, similarity)
-    return duplicates.join_to(sketches.select("doc_id", "n_shingles"), ["doc_id"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.col("component").isNull().alias("kept"),
-    )
+    groups = buckets.with_components(*_find_duplicates(texts, similarity))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -64,80 +55,51 @@ def _find_duplicates(texts: DataFrame, similarity: Similarity) -> tuple[DataFram
     sketches = materialize(
         map_chunks(texts, "text", describe, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
     )
-    copies = _copies(sketches.where("n_shingles > 0"))
+    copies = buckets.find_copies(sketches)
     members = materialize(_in_shared_buckets(copies.join_to(sketches, ["doc_id"], "left_anti"), similarity))
     candidates = SideTable.of(members.select("doc_id").distinct()).join_to_texts(texts, ["doc_id"], "left_semi")
     sets = materialize(
         map_chunks(candidates, "text", describe, "doc_id bigint, shingles binary, registers binary, bands array<long>")
     )
-    connected = connected_components(links_in_cells(_cells_of_pivots(members), sets, similarity))
-    more_links = links_in_cells(_cells_of_unsettled_buckets(members, _by_document(connected)), sets, similarity)
-    return sketches, _by_document(connected_components(connected.union(more_links).union(copies.frame)))
-
-
-def _by_document(components: DataFrame) -> SideTable:
-    return SideTable(components.toDF("doc_id", "component"), components.count())
+    connected = connected_components(links_in_cells(buckets.cells_of_pivots(members), sets, similarity, _Sketched))
+    unsettled = buckets.cells_of_unsettled_buckets(members, buckets.by_document(connected))
+    more_links = links_in_cells(unsettled, sets, similarity, _Sketched)
+    return sketches, buckets.by_document(connected_components(connected.union(more_links).union(copies.frame)))
 
 
 def _describe(similarity: Similarity, rows: pa.RecordBatch) -> dict:
     hashes, bounds = shingle_sets(rows["text"], similarity.shingle_words)
     registers = sketch(hashes, bounds)
-    bands, row_numbers = band_keys(registers, similarity.band_size), np.arange(len(bounds))
+    bands, row_numbers = band_keys(registers, band_size(similarity.percent)), np.arange(len(bounds))
     return {
         "doc_id": rows["doc_id"],
         "n_shingles": np.diff(bounds),
-        "digest": [xxhash.xxh3_128_digest(shingles) for shingles in np.split(hashes, bounds[1:-1])],
+        "digest": set_digests(hashes, bounds),
         "shingles": as_binary(hashes, bounds),
         "registers": as_binary(registers.ravel(), row_numbers * registers.shape[1]),
         "bands": as_lists(bands.ravel(), row_numbers * bands.shape[1]),
     }
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` another document has too, with the ``first`` document that has it."""
-    groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return SideTable.of(groups.where("size > 1")).join_to(rows, [key], uses="size").drop("size")
-
-
-def _copies(sketches: DataFrame) -> SideTable:
-    equal = _shared(sketches.select("doc_id", "digest"), "digest")
-    return SideTable.of(equal.where("doc_id <> first").select("doc_id", "first"))
-
-
 def _in_shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket, doc_id, n_shingles, first``. A set so small that one more shingle is too many has only copies."""
-    can_differ = 100 * F.col("n_shingles") >= similarity.percent * (F.col("n_shingles") + 1)
-    banded = sketches.where(can_differ).select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    return _shared(banded, "bucket")
-
-
-def _cells_of_pivots(members: DataFrame) -> DataFrame:
-    """A cell for each first document of a bucket, whose core is the documents that chose to meet it."""
-    preference = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "first"))
-    meetings = members.where("doc_id <> first").groupBy("doc_id", "n_shingles", "first").count()
-    chosen = meetings.withColumn("preference", preference).where(F.col("preference") <= _PIVOTS)
-    both = "stack(2, doc_id, n_shingles, true, first, 0L, false) AS (doc_id, n_shingles, is_core)"
-    return chosen.selectExpr("first AS cell", both).distinct().withColumn("label", F.col("doc_id"))
-
-
-def _cells_of_unsettled_buckets(members: DataFrame, connected: SideTable) -> DataFrame:
-    """A cell for each component that is the largest in an unsettled bucket, with all members of such buckets.
-
-    Similar documents share many buckets; gathered like this, they are compared once and not once for each.
-    """
-    labelled = connected.join_to(members, ["doc_id"], "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label")
-    )
-    unsettled = (
-        labelled.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.min(F.struct(-F.col("count"), "label"))["label"].alias("cell"),
-            F.sum("count").alias("size"),
-            F.count("*").alias("n_labels"),
-        )
-        .where("n_labels > 1")
-    )
-    in_cells = SideTable.of(unsettled).join_to(labelled, ["bucket"], uses="size")
-    return in_cells.selectExpr("cell", "doc_id", "n_shingles", "label", "label = cell AS is_core").distinct()
+    """``bucket, doc_id, n_shingles, first``."""
+    banded = sketches.where(buckets.can_differ(similarity.percent))
+    return buckets.sharing(banded.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")), "bucket")
+
+
+class _Sketched(Members):
+    def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
+        super().__init__(rows, similarity)
+        self._registers = flatten(rows["registers"], np.uint16)[0].reshape(len(rows), -1)
+        self._bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
+
+    def plausible(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those that share a band with ``row`` and whose estimate is high enough, likeliest first."""
+        others = others[(self._bands[others] == self._bands[row]).any(axis=1)]
+        if not len(others):
+            return others
+        registers, threshold = self._registers, self.percent / 100
+        estimates, n_buckets = estimate_jaccard(registers[row], self.sizes[row], registers[others], self.sizes[others])
+        margins = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / n_buckets) + 1 / n_buckets
+        is_plausible = estimates >= threshold - margins
+        return others[is_plausible][np.argsort(-estimates[is_plausible], kind="stable")]

@@ -7,9 +7,8 @@ and each pair of blocks that needs comparing is a tile. A tile returns only the
 something new, so it never returns more links than it has documents.
 """
 
-import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,20 +27,20 @@ from reeltone.llm.batches import (
     ranges,
     whole_groups,
 )
-from reeltone.llm.hyperminhash import N_BUCKETS, estimate_jaccard
 from reeltone.llm.tables import SideTable
 from reeltone.session import shuffle_partitions
 from reeltone.storage import materialize
 
-# The largest and the smallest size of a block, in shingles. Each document counts ``N_BUCKETS`` more than it
-# has, which bounds their number too. Between these sizes, a tile is about an even share of the work.
+CELL_FIELDS = "cell bigint, doc_id bigint, n_shingles bigint, label bigint, is_core boolean"
+
+# The largest and the smallest size of a block, in shingles. Between them, a tile is about an even share of the work.
 MAX_BLOCK_SHINGLES = 2**20
 MIN_BLOCK_SHINGLES = 2**15
 
-# The chance that a pair right at the threshold shares no band.
-_MISS_RATE = 1e-5
-# A pair is verified unless its estimate is this many standard errors below the threshold.
-_STANDARD_ERRORS = 5
+# Each document counts so many more shingles than it has, which bounds the documents of a block too.
+_DOCUMENT_WEIGHT = 256
+# In a tile of at least so many documents, pairs are first compared by their parity bits.
+_MANY_MEMBERS = 8
 
 
 @dataclass(frozen=True)
@@ -51,19 +50,19 @@ class Similarity:
     shingle_words: int = 5
     percent: int = 80
 
-    @functools.cached_property
-    def band_size(self) -> int:
-        """The most registers per band with which a link is all but sure to be found."""
-        sizes = range(1, N_BUCKETS // 8 + 1)
-        misses = {size: (1 - (self.percent / 100) ** size) ** (N_BUCKETS // size) for size in sizes}
-        return max((size for size in sizes if misses[size] <= _MISS_RATE), default=1)
-
 
-def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity, members: type["Members"]) -> DataFrame:
     """Enough confirmed links, as ``node, parent``, to connect all that is linked within each cell.
 
-    ``sets`` is a stored table of ``doc_id, shingles, registers, bands``.
+    ``sets`` is a stored table of ``doc_id, shingles`` and whatever else ``members`` reads.
     """
+
+    def link(rows: pa.RecordBatch, bounds: np.ndarray) -> dict:
+        tiles = members(rows, similarity)
+        links = [pair for first, end in itertools.pairwise(bounds.tolist()) for pair in tiles.link_tile(first, end)]
+        nodes, parents = rows["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
+        return {"node": nodes, "parent": parents}
+
     cells = materialize(cells)
     large = _large_cells(cells)
     # The members of a crowded cell would be copied to several tiles even with the largest blocks.
@@ -71,6 +70,23 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
     if large.n_rows and not crowded.isEmpty():
         cells = materialize(_without_loners(cells, SideTable.of(crowded), sets, similarity))
         large = _large_cells(cells)
+    return map_tiles(cells, sets, link, "node bigint, parent bigint", large)
+
+
+def map_tiles(
+    cells: DataFrame,
+    sets: DataFrame,
+    step: Callable[[pa.RecordBatch, np.ndarray], Mapping],
+    fields: str,
+    large: SideTable | None = None,
+) -> DataFrame:
+    """Run ``step(rows, bounds)`` on whole tiles of stored ``cells``; each row has its document's columns of ``sets``."""
+
+    def run(batches: Batches) -> Iterator[Mapping]:
+        chunks = (batch[rows] for batch in batches for rows in chunk_ranges(batch[sized_by]))
+        return itertools.starmap(step, whole_groups(chunks if sized_by else batches, ["cell", "low", "high"]))
+
+    large, sized_by = large or _large_cells(cells), next((name for name, kind in sets.dtypes if kind == "binary"), None)
     placed = large.join_to(cells, ["cell"], "left", uses="n_members").fillna(1, ["n_outer", "n_core"])
     n_outer, n_core, is_core, draw = F.col("n_outer"), F.col("n_core"), F.col("is_core"), F.xxhash64("doc_id")
     n_partners, n_tasks = F.when(is_core, n_outer).otherwise(n_outer + n_core), shuffle_partitions(cells.sparkSession)
@@ -82,7 +98,7 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .where(F.col("partner") != F.col("block"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(
-            *("cell", "low", "high", "label", *sets.columns),
+            *("cell", "low", "high", "label", "is_core", *sets.columns),
             (F.col("block") == F.col("low")).alias("is_left"),
             (F.col("high") == n_outer).alias("pairs_left"),
             # A cell's tiles go to consecutive tasks, so that no task gets several by chance.
@@ -91,12 +107,12 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .repartitionById(n_tasks, "task")
         .sortWithinPartitions("cell", "low", "high", F.desc("is_left"), "doc_id")
     )
-    return map_batches(tiles, functools.partial(_link_tiles, similarity), "node bigint, parent bigint")
+    return map_batches(tiles, run, fields)
 
 
 def _large_cells(cells: DataFrame) -> SideTable:
     """The cells that need several outer or core blocks, with the numbers of these."""
-    weight, is_core = F.col("n_shingles") + N_BUCKETS, F.col("is_core")
+    weight, is_core = F.col("n_shingles") + _DOCUMENT_WEIGHT, F.col("is_core")
     even_share = (cells.agg(F.sum(weight)).first()[0] or 0) / shuffle_partitions(cells.sparkSession)
     block_weight = min(max(even_share / 2, MIN_BLOCK_SHINGLES), MAX_BLOCK_SHINGLES)
 
@@ -114,7 +130,7 @@ def _large_cells(cells: DataFrame) -> SideTable:
 
 
 def _with_sets(members: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
-    """Each member's set and ``columns``. A document is in at most one cell per band, and its set is read once."""
+    """Each member's set and ``columns``. A document has at most one cell per bucket, and its set is read once."""
     seats = SideTable.of(members.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("seats")))
     return seats.join_to(sets, ["doc_id"]).select(*sets.columns, F.inline("seats"))
 
@@ -145,59 +161,78 @@ def _without_loners(cells: DataFrame, crowded: SideTable, sets: DataFrame, simil
     return counted.where(could_link).drop("count")
 
 
-def _link_tiles(similarity: Similarity, batches: Batches) -> Iterator[dict]:
-    chunks = (batch[rows] for batch in batches for rows in chunk_ranges(batch["shingles"]))
-    for rows, bounds in whole_groups(chunks, ["cell", "low", "high"]):
-        members = _Members(rows, similarity)
-        links = [link for first, end in itertools.pairwise(bounds.tolist()) for link in members.link_tile(first, end)]
-        nodes, parents = rows["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-        yield {"node": nodes, "parent": parents}
+def count_shared(content: np.ndarray, bounds: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+    """How many elements of each of the sequences ``others`` are in the sorted sequence ``row``; none is empty."""
+    own, sizes = content[bounds[row] : bounds[row + 1]], bounds[others + 1] - bounds[others]
+    theirs = content[ranges(bounds[others], sizes)]
+    is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+    return np.add.reduceat(is_shared, bounds_of(sizes)[:-1], dtype=np.int64)
 
 
-class _Members:
-    """The rows of some whole tiles."""
+class Members:
+    """The rows of some whole tiles. A subclass adds filters of its own to ``plausible`` or to ``linked``."""
 
     def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
-        self._percent = similarity.percent
+        self.percent = similarity.percent
         self._shingles, self._bounds = flatten(rows["shingles"], np.uint64)
-        self._sizes = np.diff(self._bounds)
-        self._registers = flatten(rows["registers"], np.uint16)[0].reshape(len(rows), -1)
-        self._bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
+        self.sizes = np.diff(self._bounds)
         self._labels = rows["label"].to_numpy().copy()
         self._is_left, self._pairs_left = np.asarray(rows["is_left"]), np.asarray(rows["pairs_left"])
 
+    def plausible(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are worth verifying against ``row``, in the order in which to try them."""
+        return others
+
+    def linked(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that pass the exact test, on the full sets."""
+        n_shared = count_shared(self._shingles, self._bounds, row, others)
+        return others[100 * n_shared >= self.percent * (self.sizes[row] + self.sizes[others] - n_shared)]
+
     def link_tile(self, first: int, end: int) -> Iterator[tuple[int, int]]:
         """The pairs of rows that join two of the tile's components."""
-        labels, first_right = self._labels, first + np.count_nonzero(self._is_left[first:end])
-        for row in range(first, first_right):
-            candidates = self._candidates(row, row + 1 if self._pairs_left[row] else first_right, end)
-            n_at_once = 4
+        labels = self._labels
+        for row, others in self._within_reach(first, end):
+            size, sizes = self.sizes[row], self.sizes[others]
+            sizes_allow = 100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)
+            others, n_at_once = others[sizes_allow & (labels[others] != labels[row])], 4
+            candidates = self.plausible(row, others) if len(others) else others
             while len(candidates):
                 tried, candidates = candidates[:n_at_once], candidates[n_at_once:]
-                for other in tried[self._are_linked(row, tried)].tolist():
+                for other in self.linked(row, tried).tolist():
                     if labels[other] != labels[row]:
                         labels[first:end][labels[first:end] == labels[other]] = labels[row]
                         yield row, other
                 candidates, n_at_once = candidates[labels[candidates] != labels[row]], 4 * n_at_once
 
-    def _candidates(self, row: int, first: int, end: int) -> np.ndarray:
-        """The rows of other components that share a band with ``row`` and may be linked to it, likeliest first."""
-        size, sizes, threshold = self._sizes[row], self._sizes[first:end], self._percent / 100
-        sizes_allow = 100 * np.minimum(size, sizes) >= self._percent * np.maximum(size, sizes)
-        others = first + np.flatnonzero(sizes_allow & (self._labels[first:end] != self._labels[row]))
-        others = others[(self._bands[others] == self._bands[row]).any(axis=1)]
-        if not len(others):
-            return others
-        registers = self._registers
-        estimates, n_buckets = estimate_jaccard(registers[row], size, registers[others], self._sizes[others])
-        margins = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / n_buckets) + 1 / n_buckets
-        is_plausible = estimates >= threshold - margins
-        return others[is_plausible][np.argsort(-estimates[is_plausible], kind="stable")]
-
-    def _are_linked(self, row: int, others: np.ndarray) -> np.ndarray:
-        """The exact test, on the full sets."""
-        own, sizes = self._shingles[self._bounds[row] : self._bounds[row + 1]], self._sizes[others]
-        theirs = self._shingles[ranges(self._bounds[others], sizes)]
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        n_shared = np.add.reduceat(is_shared, bounds_of(sizes)[:-1], dtype=np.int64)
-        return 100 * n_shared >= self._percent * (len(own) + sizes - n_shared)
+    def _within_reach(self, first: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each left row, with those of its partners in the tile that its parity bits do not rule out.
+
+        Every shingle flips one bit, so two sets differ in at least as many shingles as bits (Sandes, Teodoro
+        and Melo, 2017). This exact test takes a few machine words per pair, for many pairs at a time.
+        """
+        first_right = first + np.count_nonzero(self._is_left[first:end])
+        if end - first < _MANY_MEMBERS:
+            for row in range(first, first_right):
+                yield row, np.arange(row + 1 if self._pairs_left[row] else first_right, end)
+            return
+        parities = self._parities(first, end)
+        allowed = (self.sizes[first:end] * (100 - self.percent) // (100 + self.percent)).astype(np.int32)
+        for rows in itertools.batched(range(first, first_right), max(2**15 // (end - first), 1)):
+            start = rows[0] + 1 if self._pairs_left[first] else first_right
+            left, right = slice(rows[0] - first, rows[-1] + 1 - first), slice(start - first, None)
+            spare = allowed[left, None] + 1 + allowed[right]
+            for words in parities:
+                spare -= np.bitwise_count(words[left, None] ^ words[right])
+            for place in np.flatnonzero(spare.max(axis=1, initial=-1) >= 0):
+                others = start + np.flatnonzero(spare[place] >= 0)
+                yield rows[place], others[others > rows[place]]
+
+    def _parities(self, first: int, end: int) -> np.ndarray:
+        """One column of 64-bit words per row, with about as many bits as the average row has shingles."""
+        bounds = self._bounds[first : end + 1]
+        shingles, n_rows = self._shingles[bounds[0] : bounds[-1]], end - first
+        n_words = len(shingles) // (64 * n_rows) + 1
+        words, shifts = np.divmod(shingles % np.uint64(64 * n_words), np.uint64(64))
+        parities = np.zeros(n_words * n_rows, np.uint64)
+        np.bitwise_xor.at(parities, words.view(np.int64) * n_rows + owners(bounds), np.uint64(1) << shifts)
+        return parities.reshape(n_words, n_rows)

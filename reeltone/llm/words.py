@@ -1,10 +1,14 @@
-"""The words of many texts at once, and rolling hashes over them."""
+"""The words of many texts at once, rolling hashes over them, and their sets of shingles."""
+
+import functools
+import itertools
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from reeltone.llm.batches import bounds_of
+from reeltone.llm.batches import bounds_of, ranges
 
 # An odd 64-bit base for polynomial hashes: 2**64 divided by the golden ratio.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +24,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return parts.values.dictionary_encode().filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
 
 
+def hash_words(words: pa.DictionaryArray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).take(words.indices.to_numpy())
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers in which every bit affects all others (SplitMix64)."""
     mixed = values.astype(np.uint64) + BASE
@@ -32,3 +42,31 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def roll(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences that are each one element longer."""
     return hashes * BASE + following
+
+
+def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's shingles, and their bounds.
+
+    A to Z are lower-cased. A text with fewer than ``n_words`` words is one shingle, and one without
+    words has none.
+    """
+    words, bounds = split_words(pc.ascii_lower(texts))
+    # Zeros after each text complete the one shingle of a short text.
+    padded = np.insert(hash_words(words), np.repeat(bounds[1:], n_words - 1), 0)
+    n_starts = len(padded) - n_words + 1
+    rolled = functools.reduce(roll, (padded[shift : shift + n_starts] for shift in range(n_words)))
+    lengths = np.diff(bounds)
+    counts = np.maximum(lengths - n_words + 1, lengths > 0)
+    hashes = scramble(rolled[ranges(bounds_of(lengths + n_words - 1)[:-1], counts)])
+    bounds = bounds_of(counts)
+    for first, end in itertools.pairwise(bounds.tolist()):
+        hashes[first:end].sort()
+    is_first = np.ones(len(hashes) + 1, bool)
+    is_first[1:-1] = hashes[1:] != hashes[:-1]
+    is_first[bounds] = True
+    return hashes[is_first[:-1]], bounds_of(is_first[:-1])[bounds]
+
+
+def set_digests(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A 128-bit digest of each of the sets that ``shingle_sets`` gives."""
+    return [xxhash.xxh3_128_digest(one) for one in np.split(shingles, bounds[1:-1])]

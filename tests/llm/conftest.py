@@ -1,7 +1,10 @@
+import random
+
 import pytest
 
 from reeltone.llm.jobs import BYTE_TOKENIZER
 from reeltone.llm.tokens import SharedTokenizer, tokenizer_file
+from tests.llm.rows import edited, jumbles, prose
 from tests.support.tables import read_records
 
 
@@ -13,3 +16,21 @@ def sample_texts(sample_source) -> dict[int, str]:
 @pytest.fixture(scope="session")
 def tokenizer(spark) -> SharedTokenizer:
     return SharedTokenizer.load(spark, tokenizer_file(BYTE_TOKENIZER))
+
+
+@pytest.fixture(scope="session")
+def hard_texts():
+    """A large group with stragglers, copies, a chain, a common passage, and pairs on both sides of the threshold."""
+    chance, chain = random.Random(0), [prose(60, 2)]
+    for _ in range(40):
+        chain.append(edited(chain[-1], 2, chance))
+    texts = [
+        *(edited(prose(60, 1), chance.randint(1, 5), chance) for _ in range(200)),
+        *[prose(30, 3), prose(30, 3).replace("a", "A").replace(" ", "\n ")] * 70,
+        *chain,
+        *(f"{prose(40, 4)} {prose(chance.randint(4, 20), seed)}" for seed in range(100, 220)),
+        *(prose(n_words, seed) for seed in range(300, 340) for n_words in (41, 51 + seed % 2)),
+        *jumbles(["a ", "b ", "c "], 60, longest=9),
+    ]
+    chance.shuffle(texts)
+    return dict(enumerate(texts, -50))

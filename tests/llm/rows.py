@@ -11,7 +11,8 @@ from reeltone.frames import small_frame
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row", "count", "ids", "start", "length", "shard", "blob", "place", "findings", "measures", "kept", "component",
-    "host", "path", "rule", "score", "rank", "segment", "part", "key", "n_tokens", "n_shingles",
+    "host", "path", "rule", "score", "rank", "segment", "part", "key", "n_tokens", "n_shingles", "digest", "bucket",
+    "first", "size", "tree", "item", "leaf", "node", "block", "proof", "root", "phrase", "label", "cell", "tokens",
 )
 
 
@@ -26,6 +27,19 @@ def jumbles(fragments: Sequence[str], count: int, longest: int = 14) -> list[str
     return ["".join(chance.choices(fragments, k=chance.randint(0, longest))) for _ in range(count)]
 
 
+def edited(text, n_edits, chance):
+    words = text.split()
+    for place in chance.sample(range(len(words)), n_edits):
+        words[place] = f"edit{chance.randrange(10**6)}"
+    return " ".join(words)
+
+
+def filled_forms(count: int, n_words: int = 180) -> list[str]:
+    """One text over and over, in which every third word has two variants. All are alike, but few are near copies."""
+    chance, words = random.Random(0), list(enumerate(prose(n_words).split()))
+    return [" ".join(word + chance.choice("xy") * (place % 3 == 0) for place, word in words) for _ in range(count)]
+
+
 ODD_DOCUMENTS = [
     (-5, None),
     (0, ""),

@@ -10,40 +10,16 @@ from reeltone.frames import small_frame
 from reeltone.llm import components, similar_sets, tables
 from reeltone.llm.batches import bounds_of
 from reeltone.llm.components import connected_components
-from reeltone.llm.hyperminhash import band_keys, estimate_jaccard, expected_collisions, shingle_sets, sketch
+from reeltone.llm.hyperminhash import band_keys, band_size, estimate_jaccard, expected_collisions, sketch
 from reeltone.llm.jobs import near_duplicate_groups
 from reeltone.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from reeltone.llm.similar_sets import Similarity
+from reeltone.llm.words import shingle_sets
 from tests.llm import plain
-from tests.llm.rows import ODD_DOCUMENTS, jumbles, prose, table
+from tests.llm.rows import ODD_DOCUMENTS, filled_forms, jumbles, prose, table
 from tests.support.tables import assert_same_rows
 
 
-def edited(text, n_edits, chance):
-    words = text.split()
-    for place in chance.sample(range(len(words)), n_edits):
-        words[place] = f"edit{chance.randrange(10**6)}"
-    return " ".join(words)
-
-
-@pytest.fixture(scope="module")
-def hard_texts():
-    """A large group with stragglers, copies, a chain, a common passage, and pairs on both sides of the threshold."""
-    chance, chain = random.Random(0), [prose(60, 2)]
-    for _ in range(40):
-        chain.append(edited(chain[-1], 2, chance))
-    texts = [
-        *(edited(prose(60, 1), chance.randint(1, 5), chance) for _ in range(200)),
-        *[prose(30, 3), prose(30, 3).replace("a", "A").replace(" ", "\n ")] * 70,
-        *chain,
-        *(f"{prose(40, 4)} {prose(chance.randint(4, 20), seed)}" for seed in range(100, 220)),
-        *(prose(n_words, seed) for seed in range(300, 340) for n_words in (41, 51 + seed % 2)),
-        *jumbles(["a ", "b ", "c "], 60, longest=9),
-    ]
-    chance.shuffle(texts)
-    return dict(enumerate(texts, -50))
-
-
 def sketches_of(sets):
     return sketch(np.concatenate([np.sort(hashes) for hashes in sets]), bounds_of([len(hashes) for hashes in sets]))
 
@@ -78,7 +54,7 @@ def test_estimates_are_corrected_for_accidental_collisions():
 def test_pairs_at_the_threshold_share_a_band_and_are_estimated_well(union):
     hashes = random_hashes(1000, union)
     larger, smaller = sketches_of(hashes), sketches_of(hashes[:, : union * 4 // 5])
-    assert (band_keys(larger, Similarity().band_size) == band_keys(smaller, Similarity().band_size)).any(axis=1).all()
+    assert (band_keys(larger, band_size(80)) == band_keys(smaller, band_size(80))).any(axis=1).all()
     estimates = [estimate_jaccard(a, union, b[None], np.array([union * 0.8]))[0] for a, b in zip(larger, smaller)]
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.005) and np.std(estimates) < 0.03
 
@@ -103,6 +79,13 @@ def test_groups_equal_brute_force(spark, hard_texts, monkeypatch, as_if_huge):
     assert_same_rows(groups, plain.near_duplicate_rows(hard_texts, 2))
 
 
+def test_texts_that_fill_in_one_form_are_grouped_exactly(spark):
+    texts = dict(enumerate(filled_forms(600, n_words=60)))
+    expected = plain.near_duplicate_rows(texts, 2)
+    assert 20 < sum(not kept for *_, kept in expected) < 300
+    assert_same_rows(group_near_duplicates(table(spark, texts.items()), Similarity(shingle_words=2)), expected)
+
+
 def test_the_job_equals_brute_force(spark, sample_source, sample_texts):
     assert_same_rows(near_duplicate_groups(spark, sample_source), plain.near_duplicate_rows(sample_texts, 2))
 
