@@ -19,6 +19,9 @@ from reeltone.session import start_session
 JOBS = (
     corpus_pipeline.run,
     jobs.near_duplicate_groups,
+    jobs.jaccard_groups,
+    jobs.phrase_collocations,
+    jobs.dataset_manifest,
     jobs.huffman_token_files,
     jobs.secret_report,
     jobs.embedding_neighbours,
