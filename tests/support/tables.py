@@ -44,9 +44,9 @@ def read_lines(folder: str | Path) -> list[str]:
     return content.decode().split("\n")[:-1]
 
 
-def run_sql(source: str, sql: str) -> pa.Table:
+def run_sql(source: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             database.register(name, pq.read_table(f"{source}/{name}.parquet"))
         return database.sql(sql).to_arrow_table()
 
