@@ -1,9 +1,10 @@
 """Joining very many rows to a table of keys, some of which may hold a large share of those rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from reeltone.frames import as_tuples, collect_at_most, small_frame
 from reeltone.operators.ordering import top_rows
@@ -47,7 +48,8 @@ def join_salted(
 
     ``counts`` has each key's number of facts as ``count``; without it, the facts are counted first.
     Only the hashes of the ``SALTED_KEYS`` busiest keys are broadcast, and no other key can hold more
-    than that fraction of the facts. The rows of ``other`` are repeated for each part of their key.
+    than that fraction of the facts. The rows of ``other`` are repeated for each part of their key. A fact's
+    part follows from its plain values, so a task that is run again deals its facts in the same way.
     """
     keys, spark = list(keys), facts.sparkSession
     key_hash = F.xxhash64(*keys)
@@ -70,6 +72,16 @@ def join_salted(
     def with_parts(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_key_hash", key_hash).join(parts, "_key_hash", "left").fillna({"_n_parts": 1})
 
-    dealt = with_parts(facts).select(*facts.columns, F.pmod(F.hash(*facts.columns), "_n_parts").alias("_salt"))
+    salt = F.pmod(F.hash(F.lit(0), *_plain_values(facts.schema, F.col)), "_n_parts")
+    dealt = with_parts(facts).select(*facts.columns, salt.alias("_salt"))
     repeated = with_parts(other).select(*other.columns, F.expr("explode(sequence(0, _n_parts - 1)) AS _salt"))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _plain_values(fields: StructType, get: Callable[[str], Column]) -> Iterator[Column]:
+    """The numbers, strings and the like, also within structs; maps and variants cannot be hashed."""
+    for field in fields:
+        if isinstance(field.dataType, StructType):
+            yield from _plain_values(field.dataType, get(field.name).getField)
+        elif isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType):
+            yield get(field.name)

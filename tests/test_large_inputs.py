@@ -55,6 +55,14 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings, how
     assert salted.where("key = 7").select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_a_hot_key_is_salted_whatever_else_its_rows_hold(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts = spark.range(3000).selectExpr("7L AS key", "struct(map(id, 1) AS tags, parse_json('1') AS more, id) AS row")
+    salted = joins.join_salted(facts, spark.range(9).toDF("key"), ["key"])
+    assert_same_rows(salted.select("row.id"), spark.range(3000))
+    assert salted.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_keys_too_large_to_broadcast_are_salted(spark, odd_source, monkeypatch):
     monkeypatch.setattr(joins, "is_smaller_than", lambda *_: False)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
