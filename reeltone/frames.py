@@ -47,9 +47,9 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames that have the same column names."""
-    return functools.reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """The rows of one or more frames that have the same column names or, with ``fill``, get nulls for the others."""
+    return functools.reduce(lambda left, right: left.unionByName(right, fill), frames)
 
 
 def columns_except(frame: DataFrame, *names: str) -> list[str]:

@@ -25,7 +25,7 @@ class Model:
         raise NotImplementedError
 
     def scores_by_join(self, data: Dataset) -> DataFrame:
-        """``row_id, split_name, label, score``."""
+        """``row_id, split_name, label`` and the log odds as ``score``."""
         raise NotImplementedError
 
     @property

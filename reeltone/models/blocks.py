@@ -1,10 +1,15 @@
 """What a task sees of a dataset: some thousands of rows at a time, as NumPy arrays."""
 
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+# A fold, as (k, its number), or None for no fold at all.
+Fold = tuple[int, int] | None
+
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each pair, one after the other."""
@@ -12,17 +17,108 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """The places where a new value begins in a sorted array."""
-    is_new = np.ones(len(ordered), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
+def run_starts(*ordered: np.ndarray) -> np.ndarray:
+    """The places where a new value begins in any of some sorted arrays."""
+    is_new = np.arange(len(ordered[0]), dtype=np.int32) == 0
+    for values in ordered:
+        is_new[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(is_new)
 
 
+def run_lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    return np.append(starts[1:], end)[: len(starts)] - starts
+
+
+def in_steps(items: np.ndarray, costs: np.ndarray, budget: float) -> list[np.ndarray]:
+    """Runs of ``items`` that cost about ``budget`` each."""
+    return np.split(items, run_starts((np.cumsum(costs) - costs) // budget))[1:]
+
+
+def mixed(*numbers: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of the arguments, element by element (SplitMix64)."""
+    state = np.zeros(1, np.uint64)
+    for number in numbers:
+        state = state + np.uint64(0x9E3779B97F4A7C15) + np.asarray(number).astype(np.uint64, copy=False)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state ^= state >> np.uint64(shift)
+            state *= np.uint64(factor)
+    return state
+
+
+def uniform(*numbers: np.ndarray | int) -> np.ndarray:
+    """Random numbers in [0, 1) that depend only on the arguments."""
+    return (mixed(*numbers) >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+
+def trains_on(folds: dict[int, np.ndarray], n_rows: int, left_out: Sequence[Fold]) -> np.ndarray:
+    """Whether each row counts for each model, given the fold that the model leaves out."""
+    counts = {fold: np.ones(n_rows, bool) if fold is None else folds[fold[0]] != fold[1] for fold in set(left_out)}
+    return np.column_stack([counts[fold] for fold in left_out])
+
+
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 
 
+class KeyIndex:
+    """Finds numbers among sorted keys. Most are not there, and a table of hashes says so without a search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._shift = keys, np.uint64(60 - len(keys).bit_length())
+        self._is_used = np.zeros(2 ** (64 - int(self._shift)), bool)
+        self._is_used[self._slots(keys)] = True
+
+    def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those numbers that are keys, and their places among the keys."""
+        likely = np.flatnonzero(self._is_used.take(self._slots(numbers)))
+        places = np.searchsorted(self._keys[:-1], numbers[likely])
+        is_key = self._keys[places] == numbers[likely]
+        return likely[is_key], places[is_key]
+
+    def _slots(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).view(np.int64)
+
+
+class SortedColumns(NamedTuple):
+    """A block's cells by column and value; its cell i is found at ``places[i]``.
+
+    Those of column ``used[i]`` begin at ``starts[i]``. The last of ``used`` is a sentinel without cells.
+    """
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    places: np.ndarray
+    used: np.ndarray
+    starts: np.ndarray
+
+    def cells_in(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell of the listed columns, after its column's place in the list."""
+        firsts, ends = self._bounds(columns)
+        return np.repeat(np.arange(len(columns)), ends - firsts), ranges(firsts, ends - firsts)
+
+    def cells_between(self, columns: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Iterator[tuple]:
+        """Like ``cells_in``, for the values from ``lows`` to ``highs``, in one or more parts of bounded size."""
+        bounds, listed = self._bounds(columns), np.arange(len(columns))
+        firsts, ends = self._first_above(*bounds, np.nextafter(lows, -np.inf)), self._first_above(*bounds, highs)
+        for some in in_steps(listed, ends - firsts, 2**20) or [listed]:
+            yield np.repeat(some, ends[some] - firsts[some]), ranges(firsts[some], ends[some] - firsts[some])
+
+    def _bounds(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(columns) > self.used[-1] / 16:
+            starts = np.repeat(self.starts[:-1], np.diff(self.used, prepend=-1))
+            return starts[columns], starts[columns + 1]
+        found = np.searchsorted(self.used, columns)
+        return self.starts[found], self.starts[found + (self.used[found] == columns)]
+
+    def _first_above(self, firsts: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        while (is_open := firsts < ends).any():
+            middles = (firsts + ends) // 2
+            is_above = ~is_open | (self.values.take(middles, mode="clip") > limits)
+            firsts, ends = np.where(is_above, firsts, middles + 1), np.where(is_above, middles, ends)
+        return firsts
+
+
 @dataclass(frozen=True)
 class Block:
     """Sparse rows. ``signs`` is +1 for class 1 and -1 otherwise; ``folds`` maps k to each row's fold of k.
@@ -43,25 +139,52 @@ class Block:
 
     @classmethod
     def stacked(cls, blocks: Sequence["Block"]) -> "Block":
-        """The rows of one or more blocks, without their folds."""
+        """The rows of one or more blocks."""
         firsts = np.cumsum([0, *map(len, blocks)], dtype=np.int32)
         parts = ((one.row_ids, one.signs, one.rows + at, one.columns, one.values) for one, at in zip(blocks, firsts))
         row_ids, signs, *cells = map(np.concatenate, zip(*parts))
-        return cls(row_ids, signs, {}, *cells, blocks[0].n_columns)
+        folds = {k: np.concatenate([one.folds[k] for one in blocks]) for k in blocks[0].folds}
+        return cls(row_ids, signs, folds, *cells, blocks[0].n_columns)
+
+    @functools.cached_property
+    def row_starts(self) -> np.ndarray:
+        return np.searchsorted(self.rows, np.arange(len(self) + 1, dtype=self.rows.dtype))
+
+    @functools.cached_property
+    def by_column(self) -> SortedColumns:
+        by_value, places = np.argsort(self.values), np.empty(len(self.rows), np.int32)
+        order = by_value[np.sort(self.columns[by_value].astype(np.int64) << 32 | np.arange(len(places))) % 2**32]
+        places[order], starts = np.arange(len(order)), run_starts(self.columns[order])
+        used, starts = np.append(self.columns[order[starts]], self.n_columns), np.append(starts, [len(order)] * 2)
+        return SortedColumns(self.rows[order], self.columns[order], self.values[order], places, used, starts)
+
+    def sorted(self) -> "Block":
+        """This block with ``by_column`` at hand, also in the copies that are stored of it."""
+        return self.by_column and self
+
+    def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell of the listed rows, after its row's place in the list."""
+        lengths = self.row_starts[rows + 1] - self.row_starts[rows]
+        return np.repeat(np.arange(len(rows)), lengths), ranges(self.row_starts[rows], lengths)
+
+    def values_at(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        found, cells = self._cell_index.find(rows * np.int64(self.n_columns) + columns)
+        values = np.zeros(len(rows))
+        values[found] = self.values[cells]
+        return values
+
+    @functools.cached_property
+    def _cell_index(self) -> KeyIndex:
+        return KeyIndex(self.rows * np.int64(self.n_columns) + self.columns)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_cell_index"}
 
     def take(self, chosen: np.ndarray) -> "Block":
         """The rows at the places ``chosen``, in that order."""
-        starts, ends = (np.searchsorted(self.rows, chosen.astype(self.rows.dtype), side) for side in ("left", "right"))
-        cells = ranges(starts, ends - starts)
-        return Block(
-            self.row_ids[chosen],
-            self.signs[chosen],
-            {k: fold[chosen] for k, fold in self.folds.items()},
-            np.repeat(np.arange(len(chosen), dtype=np.int32), ends - starts),
-            self.columns[cells],
-            self.values[cells],
-            self.n_columns,
-        )
+        rows, cells = self.cells_of(chosen)
+        described = self.row_ids[chosen], self.signs[chosen], {k: fold[chosen] for k, fold in self.folds.items()}
+        return Block(*described, rows.astype(np.int32), self.columns[cells], self.values[cells], self.n_columns)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product of these rows with a matrix that has one row per column."""

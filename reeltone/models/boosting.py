@@ -1,34 +1,41 @@
-"""Boosted one-split trees: real AdaBoost and gradient boosting.
+"""Boosted one-split trees: real AdaBoost and gradient boosting. Every stump has the best of all cuts.
 
-Each stump takes one pass. Partitions sum the first and second derivatives of the loss by column and
-code, and every cut between two codes of a column is tried, however many other columns there are.
+Each block of rows is kept sorted by column and value, together with its rows' running margins. In a pass,
+a block finds its own best cut in every column, and the sum of these bounds the column's true best. Only
+the columns whose bound could win are looked into (see ``cuts``). They are much the same from one stump to
+the next, so they are looked into in the same pass, and a further pass is needed only where a cut is still open.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+import functools
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from reeltone.models.base import Model
-from reeltone.models.binned import BinnedBlock, Coding, Histogram, leaves_zero
-from reeltone.models.blocks import Block, run_starts, sigmoid
-from reeltone.models.dataset import Dataset
-from reeltone.models.passes import Passes
+from reeltone.models.blocks import Block, ColumnSums, SortedColumns, run_lengths, run_starts, sigmoid
+from reeltone.models.cuts import ROUNDING, Cuts, Histogram, gain, narrow
+from reeltone.models.dataset import Dataset, rows_of_all
+from reeltone.models.solvers import solve_together
 
-# Up to so many bins are collected. More are shuffled by column, and only each shard's best cut is collected.
-BINS_PER_SHARD = 2**18
+# After so many stumps, they are added to the stored margins and no pass applies them again.
+STUMPS_PER_UPDATE = 32
+# The columns that are looked into before their bounds are known, and the open cuts that a further pass takes on.
+WATCHED_COLUMNS = 24
+CUTS_PER_PASS = 2**10
+# A column with at most so many cells gets a bin for each of its values at once.
+LISTED_CELLS = 2**12
 
-# The derivatives by bin, and of all rows.
-_Sums = tuple[Histogram, np.ndarray]
+# Larger blocks give closer bounds.
+_ROWS_PER_BLOCK = 2**15
 
 
 class Stump(NamedTuple):
-    """Adds ``lift`` to the log odds of the rows that its test sends the other way than a 0."""
+    """Adds ``lift`` to the log odds of the rows that ``value <= cut`` sends the other way than a 0."""
 
     column: int
-    threshold: int
+    cut: float
     lift: float
 
 
@@ -36,130 +43,178 @@ class Stump(NamedTuple):
 class StumpsModel(Model):
     """``base`` is the log odds of an empty row."""
 
-    coding: Coding
     base: float
     stumps: Sequence[Stump] = ()
 
     def score(self, block: Block) -> np.ndarray:
-        return self.log_odds(self.coding(block))
+        return self.base + _Margins.of(block).after(self.stumps).lifts
 
-    def log_odds(self, block: BinnedBlock) -> np.ndarray:
-        if not self.stumps:
-            return np.full(len(block), self.base)
-        columns, thresholds, lifts = map(np.array, zip(*self.stumps))
-        tested, cells = block.cells_in(columns)
-        lifted = lifts[tested] * leaves_zero(block.codes[cells], thresholds[tested])
-        return self.base + np.bincount(block.rows[cells], lifted, len(block))
 
+class _Margins(NamedTuple):
+    """A block by column, and what the stumps so far have added to each of its rows."""
 
-class _Cut(NamedTuple):
-    """``parted`` sums the derivatives of the rows that the cut sends the other way than a 0, and
-    ``others`` those of the rest.
-    """
+    cells: SortedColumns
+    signs: np.ndarray
+    lifts: np.ndarray
 
-    gain: float
-    column: int
-    threshold: int
-    parted: np.ndarray
-    others: np.ndarray
+    @classmethod
+    def of(cls, block: Block) -> "_Margins":
+        return cls(block.by_column, block.signs, np.zeros(len(block)))
 
+    def after(self, stumps: Sequence[Stump]) -> "_Margins":
+        if not stumps:
+            return self
+        columns, cuts, lifts = map(np.array, zip(*stumps))
+        tested, cells = self.cells.cells_in(columns)
+        lifted = lifts[tested] * ((self.cells.values[cells] > cuts[tested]) == (cuts[tested] >= 0))
+        return self._replace(lifts=self.lifts + np.bincount(self.cells.rows[cells], lifted, len(self.lifts)))
 
-class _Bins(NamedTuple):
-    """A block with its distinct ``columns, codes``. The ``rows`` of bin b begin at ``starts[b]``."""
 
-    block: BinnedBlock
-    columns: np.ndarray
-    codes: np.ndarray
-    starts: np.ndarray
-    rows: np.ndarray
+class _Question(NamedTuple):
+    """What a fit wants of a pass: a histogram for the open cuts ``asked``, and perhaps every column's bound."""
 
-    @classmethod
-    def of(cls, block: BinnedBlock) -> "_Bins":
-        columns, codes = block.columns[block.by_column], block.codes[block.by_column]
-        starts = np.union1d(run_starts(columns), run_starts(codes)).astype(np.int32)
-        return cls(block, columns[starts], codes[starts], starts, block.rows[block.by_column])
+    model: StumpsModel
+    asked: Cuts
+    shifts: np.ndarray
+    wants_bounds: bool
 
 
 @dataclass(frozen=True)
 class _Boosting:
-    """The loop that both methods share. A subclass gives the derivatives and the value of a leaf."""
+    """The loop that both methods share. A subclass weighs the rows and gives the value of a leaf."""
 
     n_stumps: int
-    significant_bits: int = 6
 
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:
         raise NotImplementedError
 
-    def _derivatives(self, odds: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's pull towards class 1 and its weight."""
+    def _weigh(self, odds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        """Each row's part in the sums of ``cuts``."""
         raise NotImplementedError
 
-    def _leaf(self, pull: float, weight: float, mean_weight: float) -> float:
+    def _leaf(self, sums: np.ndarray, mean_weight: float) -> float:
         raise NotImplementedError
 
     def fit(self, data: Dataset) -> StumpsModel:
-        coding, (negatives, positives) = Coding(self.significant_bits), data.examples.class_sizes
-        if not data.examples.has_both_classes:
-            return StumpsModel(coding, float(np.log((positives + 1) / (negatives + 1))))
-        model = StumpsModel(coding, self._initial_odds(data.examples.class_sizes))
-        with data.training.passes(lambda block: _Bins.of(coding(block))) as passes:
-            (n_bins,) = passes.sum(lambda bins, _: (len(bins.starts),))
-            n_shards = min(math.ceil(n_bins / BINS_PER_SHARD), 2 * passes.n_partitions)
-            for _ in range(self.n_stumps if n_bins else 0):
-                cut = self._choose_cut(passes, model, n_shards)
-                mean_weight = (cut.parted[1] + cut.others[1]) / (negatives + positives)
-                at_zero, otherwise = (self._leaf(*half, mean_weight) for half in (cut.others, cut.parted))
-                stump = Stump(cut.column, cut.threshold, otherwise - at_zero)
-                model = StumpsModel(coding, model.base + at_zero, (*model.stumps, stump))
+        return boost_together([(self, data)])[0]
+
+    def _boost(self, class_sizes: tuple[int, int], n_cells: np.ndarray) -> Generator[_Question, tuple, StumpsModel]:
+        if not all(class_sizes):
+            return StumpsModel(float(np.log((class_sizes[1] + 1) / (class_sizes[0] + 1))))
+        model, bounds = StumpsModel(self._initial_odds(class_sizes)), n_cells
+        while len(model.stumps) < self.n_stumps:
+            cut, totals, bounds = yield from self._best_cut(model, _highest(bounds, WATCHED_COLUMNS), n_cells)
+            if not len(cut.nodes):
+                break
+            left, right = (self._leaf(sums[:, 0], totals.sum() / sum(class_sizes)) for sums in (cut.left, totals - cut.left))
+            at_zero, otherwise = (left, right) if cut.at[0] >= 0 else (right, left)
+            stump = Stump(int(cut.columns[0]), float(cut.at[0]), otherwise - at_zero)
+            model = StumpsModel(model.base + at_zero, (*model.stumps, stump))
         return model
 
-    def _choose_cut(self, passes: Passes, model: StumpsModel, n_shards: int) -> _Cut:
-        """The best cut, ties to the first column."""
-        if n_shards == 1:
-            return _best_cut(*passes.sum(self._sum_by_bin, model), model.coding)
-
-        def scatter(blocks: Iterable[_Bins], state: StumpsModel) -> Iterator[tuple[int, _Sums]]:
-            histogram, totals = _add_up(self._sum_by_bin(bins, state) for bins in blocks)
-            shards = histogram.groups % n_shards
-            return ((shard, (histogram.take(np.flatnonzero(shards == shard)), totals)) for shard in range(n_shards))
-
-        def finish(pairs: Iterable[tuple[int, _Sums]], state: StumpsModel) -> list[_Cut]:
-            histogram, totals = _add_up(sums for _, sums in pairs)
-            return [_best_cut(histogram, totals, state.coding)] if len(histogram.codes) else []
-
-        return max(passes.shuffle(scatter, finish, model, n_shards), key=lambda cut: (cut.gain, -cut.column))
-
-    def _sum_by_bin(self, bins: _Bins, model: StumpsModel) -> _Sums:
-        derivatives = np.array(self._derivatives(model.log_odds(bins.block), bins.block.signs))
-        by_bin = np.add.reduceat(derivatives.take(bins.rows, axis=1), bins.starts, axis=1)
-        return Histogram(bins.columns, bins.codes, by_bin.astype(np.float32)), derivatives.sum(axis=1)
-
-
-def _add_up(parts: Iterable[_Sums]) -> _Sums:
-    totals = np.zeros(2)
-
-    def histograms() -> Iterator[Histogram]:
-        for histogram, own_totals in parts:
-            totals[:] += own_totals
-            yield histogram
-
-    return Histogram.merge(histograms()), totals
-
-
-def _best_cut(histogram: Histogram, totals: np.ndarray, coding: Coding) -> _Cut:
-    """Each bin offers the cut that parts it, and its column's bins farther from 0, from all other rows."""
-    columns, codes, is_positive = histogram.groups, histogram.codes, histogram.codes > 0
-    bounds = np.append(run_starts(columns), len(columns))
-    running = np.pad(np.cumsum(histogram.sums, axis=1, dtype=float), ((0, 0), (1, 0)))
-    before, through = (np.repeat(running[:, ends], np.diff(bounds), axis=1) for ends in (bounds[:-1], bounds[1:]))
-    parted = np.where(is_positive, through - running[:, :-1], running[:, 1:] - before)
-    gains = sum(pull * pull / (weight + 1e-6 * totals[1]) for pull, weight in (totals[:, None] - parted, parted))
-    best = int(np.argmax(gains))
-    inner = best - 1 if is_positive[best] else best + 1
-    has_inner = 0 <= inner < len(codes) and (columns[inner], is_positive[inner]) == (columns[best], is_positive[best])
-    pair = np.sort([codes[best], codes[inner] if has_inner else 0])
-    threshold = coding.threshold(coding.decode(pair).mean(), *pair)
-    return _Cut(gains[best], int(columns[best]), int(threshold), parted[:, best].copy(), totals - parted[:, best])
+    def _best_cut(self, model: StumpsModel, watched: np.ndarray, n_cells: np.ndarray) -> Generator:
+        """The best cut, if any gains, with the rows' totals and the bounds. Ties go to the first column, lowest cut."""
+
+        def anywhere_in(columns: np.ndarray) -> Cuts:
+            return Cuts.anywhere_in(0 * columns, columns, len(self._weigh(np.zeros(0), np.zeros(0))))
+
+        asked, bounds = anywhere_in(watched), None
+        while bounds is None or len(asked.nodes):
+            shifts = asked.shifts() * (n_cells[asked.columns] > LISTED_CELLS)
+            totals, histogram, *of_blocks = yield _Question(model, asked, shifts, bounds is None)
+            if of_blocks:
+                bounds, noise = np.asarray(of_blocks[0]), ROUNDING * totals[:2].sum() ** 2 / totals.sum()
+                bounds = (bounds + max(of_blocks[1] - _fit_of_one_leaf(totals), 0)) * (n_cells > 0)
+            found = narrow(asked.take(np.unique(histogram.groups)), histogram, totals)
+            if of_blocks:
+                rivals = np.flatnonzero(bounds >= found.gains[~found.is_open].max(initial=0) - noise)
+                rivals = np.setdiff1d(rivals, watched)
+                cuts = anywhere_in(rivals)._replace(gains=bounds[rivals])
+            cuts = Cuts.joined([cuts, found])
+            cuts = cuts.take(cuts.gains > max(cuts.gains[~cuts.is_open].max(initial=0) - noise, noise))
+            chosen = _highest(cuts.gains * cuts.is_open, CUTS_PER_PASS)
+            asked, cuts = cuts.take(chosen), cuts.take(np.delete(np.arange(len(cuts.nodes)), chosen))
+        return cuts.take(np.lexsort((cuts.at, cuts.columns))[:1]), totals, bounds
+
+    def _answer(self, block: _Margins, question: _Question, n_columns: int) -> tuple:
+        cells, (model, asked, shifts, wants_bounds) = block.cells, question
+        weights = self._weigh(model.base + block.after(model.stumps).lifts, block.signs)
+        totals = weights.sum(axis=1, keepdims=True)
+        histogram = Histogram.merge(
+            Histogram.of_cells(groups, cells.values[some], weights[:, cells.rows[some]], shifts[groups])
+            for groups, some in cells.cells_between(asked.columns, asked.lows, asked.highs)
+        )
+        if not wants_bounds:
+            return totals, histogram
+        own_gains = ColumnSums.of(cells.used[:-1], _best_gains(cells, weights, totals), n_columns)
+        return totals, histogram, own_gains, _fit_of_one_leaf(totals)
+
+
+def _highest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of the highest positive values."""
+    places = np.flatnonzero(values > 0)
+    return places if len(places) <= count else places[np.argpartition(-values[places], count)[:count]]
+
+
+def _fit_of_one_leaf(totals: np.ndarray) -> float:
+    return float((totals[1, 0] - totals[0, 0]) ** 2 / (totals.sum() or 1))
+
+
+def _best_gains(cells: SortedColumns, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each column, the best gain of parting a cell and those farther from 0 from the rest of the block."""
+    weight, total, is_positive = weights.sum(axis=0), totals.sum() or 1, cells.values > 0
+    # As complex numbers, a row's surplus of class 1 and its share of the weight are added up in one go.
+    running = (weights[1] - weights[0] + weight / total * (totals[0] - totals[1] + 1j)).take(cells.rows)
+    sides = run_starts(cells.columns, is_positive)
+    lengths = run_lengths(sides, len(running))
+    lasts, is_positive = sides + lengths - 1, is_positive[sides]
+    through = np.cumsum(running, out=running)[lasts]
+    before = np.append(0, through)[:-1]
+    running -= np.where(is_positive, through, before).repeat(lengths)
+    running[lasts] = through - before
+    shares = np.abs(running.imag)
+    shares *= 1 - shares
+    gains = np.square(running.real)
+    gains /= np.maximum(shares, ROUNDING, out=shares)
+    return np.maximum.reduceat(gains, cells.starts[:-2]) / total
+
+
+def boost_together(fits: Sequence[tuple[_Boosting, Dataset]]) -> list[StumpsModel]:
+    """Fit each learner on its dataset; every pass serves them all."""
+    (learners, datasets), n_stored = zip(*fits), [0] * len(fits)
+    with rows_of_all(datasets, _ROWS_PER_BLOCK).passes(_by_column) as passes:
+
+        def ask(places: list[int], questions: list[_Question]) -> list[tuple]:
+            news = {place: question.model.stumps[n_stored[place] :] for place, question in zip(places, questions)}
+            if max(map(len, news.values())) >= STUMPS_PER_UPDATE:
+                passes.advance(_with_stumps, news)
+                for place in places:
+                    n_stored[place], news = n_stored[place] + len(news[place]), news | {place: ()}
+            steps = {
+                place: functools.partial(
+                    learners[place]._answer,
+                    question=question._replace(model=StumpsModel(question.model.base, news[place])),
+                    n_columns=datasets[place].n_columns,
+                )
+                for place, question in zip(places, questions)
+            }
+            return passes.sum_each(steps)
+
+        counting = (functools.partial(_count_cells, n_columns=data.n_columns) for data in datasets)
+        counts = (np.asarray(n_cells) for (n_cells,) in passes.sum_each(dict(enumerate(counting))))
+        return solve_together([one._boost(data.examples.class_sizes, n) for (one, data), n in zip(fits, counts)], ask)
+
+
+def _by_column(blocks: Sequence[Block]) -> list[_Margins]:
+    return list(map(_Margins.of, blocks))
+
+
+def _with_stumps(blocks: Sequence[_Margins], stumps: dict[int, Sequence[Stump]]) -> list[_Margins]:
+    return [block.after(stumps.get(place, ())) for place, block in enumerate(blocks)]
+
+
+def _count_cells(block: _Margins, n_columns: int) -> tuple[ColumnSums]:
+    return (ColumnSums.of(block.cells.used[:-1], np.diff(block.cells.starts[:-1]), n_columns),)
 
 
 @dataclass(frozen=True)
@@ -171,27 +226,34 @@ class AdaBoost(_Boosting):
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:
         return 0.0
 
-    def _derivatives(self, odds: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = np.exp(np.clip(-signs * odds / 2, -60, 60))
-        return signs * weights, weights
+    def _weigh(self, odds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        return np.exp(np.clip(-signs * odds / 2, -60, 60)) * [signs < 0, signs > 0]
 
-    def _leaf(self, pull: float, weight: float, mean_weight: float) -> float:
-        positive, negative = (max(weight + sign * pull, 0) + mean_weight for sign in (1, -1))
+    def _leaf(self, sums: np.ndarray, mean_weight: float) -> float:
+        negative, positive = np.maximum(sums, 0) + mean_weight / 2
         return float(np.log(positive / negative))
 
 
 @dataclass(frozen=True)
 class GradientBoosting(_Boosting):
-    """Shrunken Newton steps on the logistic loss (Friedman, 2001)."""
+    """Shrunken Newton steps on the logistic loss (Friedman, 2001).
+
+    A row's weight is its second derivative. Its first counts for its class, scaled down to fit within that.
+    """
 
     learning_rate: float = 0.1
 
+    _MAX_MARGIN = 20
+    _PULL_SCALE = 1 / (1 + np.exp(_MAX_MARGIN))
+
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:
         return float(np.log(class_sizes[1] / class_sizes[0]))
 
-    def _derivatives(self, odds: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wrong = sigmoid(np.clip(-signs * odds, -30, 30))
-        return signs * wrong, wrong * (1 - wrong)
+    def _weigh(self, odds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        margins = np.clip(signs * odds, -self._MAX_MARGIN, self._MAX_MARGIN)
+        shares = self._PULL_SCALE * (signs < 0), self._PULL_SCALE * (signs > 0), sigmoid(margins) - self._PULL_SCALE
+        return sigmoid(-margins) * np.maximum(shares, 0)
 
-    def _leaf(self, pull: float, weight: float, mean_weight: float) -> float:
-        return float(self.learning_rate * pull / (max(weight, 0) + 1e-3 * mean_weight))
+    def _leaf(self, sums: np.ndarray, mean_weight: float) -> float:
+        pull = (sums[1] - sums[0]) / self._PULL_SCALE
+        return float(self.learning_rate * pull / (max(sums.sum(), 0) + 1e-3 * mean_weight))

@@ -2,18 +2,20 @@
 
 import functools
 import math
+import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reeltone.frames import with_fields
+from reeltone.frames import union_all, with_fields
 from reeltone.models.blocks import Block, run_starts
 from reeltone.models.features import ROW_COLUMNS, CellTable, Examples, Features
 from reeltone.models.numbering import ColumnList, number_columns
@@ -22,8 +24,14 @@ from reeltone.operators.splits import FOLD_COLUMNS, FOLD_COUNTS
 from reeltone.session import ship_package
 from reeltone.sharing import share
 
-_ROWS_PER_BLOCK = 10_000
+# A pass uses every core that it can give at least so many rows.
+MIN_ROWS_PER_TASK = 2**11
+
 _MAX_ROWS_PER_TASK = 200_000
+_ROWS_PER_BLOCK = 2**13
+# A forest is read once for every block that it scores, so those blocks are large.
+_SCORED_ROWS = 2**16
+_SCORED_BYTES = 2**26
 
 # Called once in a task, it gives the function that turns an Arrow batch into a block.
 _GetReader = Callable[[], Callable[[pa.RecordBatch], Block]]
@@ -36,9 +44,10 @@ class Dataset:
     features: Features
     columns: DataFrame
     n_columns: int
-    training: TrainingRows
+    _training_table: DataFrame
     _table: DataFrame
     _get_reader: _GetReader
+    _dealt: dict[int | None, TrainingRows] = field(default_factory=dict)
 
     @classmethod
     def of(cls, features: Features) -> "Dataset":
@@ -47,9 +56,19 @@ class Dataset:
         columns, n_columns, rows, listed = number_columns(features)
         get_reader = share(spark, functools.partial(_as_block, listed, n_columns)).get
         training = rows.where("trains").drop("trains", "split_name")
-        read = functools.partial(_training_blocks, training, features.examples.n_training, get_reader)
-        table = rows.drop("trains", *FOLD_COLUMNS)
-        return cls(features, columns, n_columns, TrainingRows(spark, read, n_columns), table, get_reader)
+        return cls(features, columns, n_columns, training, rows.drop("trains", *FOLD_COLUMNS), get_reader)
+
+    @property
+    def training(self) -> TrainingRows:
+        return self.training_in(None)
+
+    def training_in(self, n_parts: int | None) -> TrainingRows:
+        """The training rows in so many partitions, which hold the same rows in the same order on any cluster."""
+
+        def read() -> RDD:
+            return _training_blocks([self], _ROWS_PER_BLOCK, n_parts).map(operator.itemgetter(0))
+
+        return self._dealt.setdefault(n_parts, TrainingRows(self.spark, read, self.n_columns))
 
     @property
     def spark(self) -> SparkSession:
@@ -73,34 +92,57 @@ class Dataset:
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score, as_block = get_scorer(), get_reader()
-            for batch in batches:
+            for batch in _enlarged(batches):
                 for scores in score(as_block(batch)):
                     yield pa.record_batch({name: batch[name] for name in kept} | scores)
 
         return self._table.mapInArrow(score_batches, with_fields(self._table.select(*kept), fields))
 
 
-def _training_blocks(rows: DataFrame, n_rows: int, get_reader: _GetReader) -> RDD:
-    """Rows are dealt to blocks, and blocks to tasks, by their ids and number alone, so any cluster learns the same.
+def rows_of_all(datasets: Sequence[Dataset], block_rows: int = _ROWS_PER_BLOCK) -> TrainingRows:
+    """The training rows of several datasets, for passes that serve them all: each block is a list of one of each."""
+    read = functools.partial(_training_blocks, datasets, block_rows, None)
+    return TrainingRows(datasets[0].spark, read, sum(data.n_columns for data in datasets))
 
-    More tasks share a pass's work, but each sends back sums as large as the model; a square root balances both.
-    """
-    if not n_rows:  # One empty block gives every sum its shape.
-        empty = pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))
-        return rows.sparkSession.sparkContext.parallelize([get_reader()(empty)], 1)
-    n_tasks = max(2, math.isqrt(n_rows) // 30, n_rows // _MAX_ROWS_PER_TASK)
-    n_blocks = n_tasks * math.ceil(n_rows / n_tasks / _ROWS_PER_BLOCK)
 
-    def pack(block: pa.Table) -> pa.Table:
-        (batch,) = block.sort_by("row_id").combine_chunks().to_batches()
-        return pa.table({"block": [pickle.dumps(get_reader()(batch))]})
+def _training_blocks(datasets: Sequence[Dataset], block_rows: int, n_tasks: int | None) -> RDD:
+    """Rows are dealt to blocks by their ids, and blocks to tasks by their numbers, in one shuffle."""
+    context, readers = datasets[0].spark.sparkContext, [(one._training_table.columns, one._get_reader) for one in datasets]
+    rows = union_all((data._training_table.withColumn("member", F.lit(at)) for at, data in enumerate(datasets)), True)
+
+    def read(table: pa.Table) -> list[Block]:
+        parts = (table.filter(pc.equal(table["member"], place)).sort_by("row_id") for place in range(len(readers)))
+        return [
+            get_reader()(pa.record_batch({name: part[name].combine_chunks() for name in names}))
+            for part, (names, get_reader) in zip(parts, readers)
+        ]
+
+    def pack(table: pa.Table) -> pa.Table:
+        return pa.table({"blocks": [pickle.dumps(read(table))]})
 
+    n_rows = max(data.examples.n_training for data in datasets)
+    if not n_rows:  # One empty block gives every sum its shape.
+        return context.parallelize([read(to_arrow_schema(rows.schema).empty_table())], 1)
+    busy_cores = min(math.ceil(n_rows * _ROWS_PER_BLOCK / block_rows / MIN_ROWS_PER_TASK), context.defaultParallelism)
+    n_tasks = n_tasks or max(busy_cores, n_rows // _MAX_ROWS_PER_TASK)
+    n_blocks = n_tasks * math.ceil(n_rows / n_tasks / block_rows)
     dealt = rows.withColumn("block_no", F.pmod(F.hash("row_id"), n_blocks)).repartitionById(n_tasks, "block_no")
-    return dealt.groupBy("block_no").applyInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    return dealt.groupBy("block_no").applyInArrow(pack, "blocks binary").rdd.map(lambda row: pickle.loads(row.blocks))
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        held, n_rows, n_bytes = [*held, batch], n_rows + len(batch), n_bytes + batch.nbytes
+        if n_rows >= _SCORED_ROWS or n_bytes >= _SCORED_BYTES:
+            yield pa.concat_batches(held)
+            held, n_rows, n_bytes = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _as_block(listed: ColumnList | None, width: int, batch: pa.RecordBatch) -> Block:
-    """Select, renumber and scale a batch's cells; entries of the same cell are added up."""
+    """Select, renumber and scale a batch's cells; entries of the same cell are added up, and no 0 is kept."""
     names, keys, weights = batch.schema.names, [], []
     for place, matrix in enumerate(batch[name] for name in names if name.startswith("matrix_")):
         col_ids, values = matrix.flatten().flatten()
@@ -112,12 +154,14 @@ def _as_block(listed: ColumnList | None, width: int, batch: pa.RecordBatch) -> B
     order = np.argsort(keys, kind="stable")
     firsts = run_starts(keys[order])
     rows, columns = np.divmod(keys[order[firsts]], width)
+    values = np.add.reduceat(weights[order], firsts) / (listed.divisors[columns] if listed else 1)
+    rows, columns, values = (cells[values != 0] for cells in (rows, columns, values))
     return Block(
         row_ids=batch["row_id"].to_numpy(),
         signs=2.0 * batch["label"].fill_null(0).to_numpy() - 1,
         folds={k: batch[name].to_numpy() for k, name in zip(FOLD_COUNTS, FOLD_COLUMNS) if name in names},
         rows=rows.astype(np.int32),
         columns=columns.astype(np.int32),
-        values=np.add.reduceat(weights[order], firsts) / (listed.divisors[columns] if listed else 1),
+        values=values,
         n_columns=width,
     )

@@ -1,37 +1,43 @@
-"""Random forests, extremely randomised trees and single decision trees, all grown on all rows.
+"""Random forests, extremely randomised trees and single decision trees, all grown on all rows and exact values.
 
-The trees grow together in two phases (as in PLANET; Panda et al., VLDB 2009). Nodes with many rows are
-split level by level: partitions count their classes, a shuffle adds these histograms up, and only the
-chosen splits are collected. Then the rows are shuffled to the subtrees below, which tasks finish on
-their own and store in a table. The number of passes depends on the depth alone.
+The trees grow together in two phases (as in PLANET; Panda et al., VLDB 2009). The *crown*, the nodes with
+many rows, is split level by level from histograms (see ``cuts``) while the rows stay where they are. Then
+tasks finish the subtrees below it, a *grove* of them each.
+
+A subtree of sparse rows holds only rows that have the words on the way to it, and many trees ask for the
+same words. Such subtrees are put into one grove, to which a row is sent once for all of them. So the
+shuffle stops growing with the trees once the telling words have all been used.
 """
 
 import functools
+import itertools
 import math
-import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
 from reeltone import storage
-from reeltone.frames import as_tuples, small_frame
-from reeltone.models.binned import Coding, Histogram
-from reeltone.models.blocks import Block, run_starts
+from reeltone.frames import small_frame
+from reeltone.models.blocks import Block, ColumnSums, in_steps, mixed, run_lengths, run_starts, uniform
+from reeltone.models.cuts import Cuts, Histogram, coarse_shift, narrow
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes
-from reeltone.models.splitting import Frontier, Growth, Nodes, Splits, Splitter, mixed, uniform
-from reeltone.models.trees import GROVE_FIELDS, NOWHERE, ForestModel, Handover, at_roots, route
-
-# A node with at most so many rows is finished within a task.
-SUBTREE_ROWS = 2**14
-# The largest table of subtrees, in Parquet bytes, that is sent to the tasks that score rows.
-MAX_LOADED_BYTES = 32 * 2**20
-
-# Where the subtrees are whole trees, they all need the same rows, and few tasks save copying those.
-_GROVES_OF_WHOLE_TREES = 16
-_SLICES_PER_SHARD = 8
+from reeltone.models.splitting import Frontier, Nodes, Seats, Splitter
+from reeltone.models.trees import NOWHERE, PIECE_FIELDS, ForestModel, Level, Trees
+
+# A node whose rows have about so many cells is finished within a task, and a grove's rows have a few times as many.
+SUBTREE_CELLS = 2**21
+# The trees are grown in waves of at most so many, and of fewer if their crowns could have more nodes than this.
+MAX_WAVE_TREES = 512
+MAX_CROWN_NODES = 2**21
+
+_SUBTREES_PER_GROVE = 4
+# Rows that would fit one task are still copied to so many, if there are the cores, to grow the trees side by side.
+_MIN_GROVES = 64
+_SEATS_PER_PIECE = 2**18
 # The distribution function of how often a bootstrap sample holds a row: Poisson with mean 1.
 _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
@@ -40,8 +46,9 @@ _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in ra
 class Forest:
     """Trees that split by Gini impurity until a leaf is pure, cannot be split, or lies ``max_depth`` splits deep.
 
-    A node needs ``min_split_rows`` to be split, and each side ``min_leaf_rows``. Raising these keeps the
-    trees of very many rows small. Values that agree in their first ``significant_bits`` are not told apart.
+    A ``max_depth`` of 0 sets no limit; each level of the crown takes two or three passes, and sparse rows
+    make for many levels. A node needs ``min_split_rows`` to be split, and each side ``min_leaf_rows``.
+    Raising these keeps the trees of very many rows small.
     """
 
     n_trees: int
@@ -51,124 +58,172 @@ class Forest:
     max_depth: int = 30
     min_split_rows: int = 2
     min_leaf_rows: int = 1
-    significant_bits: int = 10
     seed: int = 0
 
     @classmethod
-    def extra_trees(cls, n_trees: int, min_split_rows: int = 2) -> "Forest":
+    def extra_trees(cls, n_trees: int, **limits: int) -> "Forest":
         """No resampling, and one random cut per candidate column (Geurts, Ernst and Wehenkel, 2006)."""
-        return cls(n_trees, bootstrap=False, random_cuts=True, min_split_rows=min_split_rows)
+        return cls(n_trees, bootstrap=False, random_cuts=True, **limits)
 
     @classmethod
-    def single_tree(cls, min_split_rows: int = 2) -> "Forest":
-        return cls(1, bootstrap=False, all_columns=True, min_split_rows=min_split_rows)
+    def single_tree(cls, **limits: int) -> "Forest":
+        return cls(1, bootstrap=False, all_columns=True, **limits)
 
     def fit(self, data: Dataset) -> ForestModel:
-        spark, coding, width = data.spark, Coding(self.significant_bits), data.n_columns
+        spark, width, n_rows = data.spark, data.n_columns, data.examples.n_training
         n_drawn = width if self.all_columns else math.isqrt(width)
-        splitter = Splitter(coding, width, n_drawn, self.random_cuts, self.min_split_rows, self.min_leaf_rows)
-        grower, table, trees = _Grower(self, splitter), storage.scratch_path(spark, "groves"), np.arange(self.n_trees)
-        with data.training.passes() as passes:
-            (root_counts,) = passes.sum(grower.root_counts)
-            roots = Nodes(trees, mixed(self.seed, ~trees), root_counts, np.full(self.n_trees, self.max_depth))
-            crown = splitter.grow(Growth(roots), functools.partial(grower.split_crown, passes), SUBTREE_ROWS)
-            handover = _plan_groves(crown.nodes, splitter.is_open(crown.nodes), whole_trees=not crown.levels)
-
-            def store(groves: RDD) -> None:
-                of_crown = small_frame(spark, [(NOWHERE, None, *crown.gains_by_column())], GROVE_FIELDS)
-                spark.createDataFrame(groves, GROVE_FIELDS, verifySchema=False).union(of_crown).write.parquet(table)
-
-            n_groves = max(len(handover.first_trees), 1)
-            passes.shuffle(grower.deal_rows, grower.finish_grove, (crown, handover), n_groves, keep=store)
-        stored, loaded = spark.read.schema(GROVE_FIELDS).parquet(table).select("grove", "branches"), None
-        if storage.is_smaller_than(stored, MAX_LOADED_BYTES):
-            loaded = {grove: pickle.loads(branches) for grove, branches in as_tuples(stored.dropna().toArrow())}
-        branches = crown.branches(is_leaf=handover.groves[:-1] == NOWHERE)
-        return ForestModel(coding, self.n_trees, int(root_counts.any(axis=0).sum()), branches, handover, table, loaded)
-
-
-def _plan_groves(leaves: Nodes, is_open: np.ndarray, whole_trees: bool) -> Handover:
-    """Line up the open leaves tree by tree, and cut the line into groves of about ``SUBTREE_ROWS`` rows."""
-    lined_up = np.flatnonzero(is_open)[np.argsort(leaves.trees[is_open], kind="stable")]
-    sizes = leaves.counts[:, lined_up].sum(axis=0)
-    grove_size = max(SUBTREE_ROWS, math.ceil(whole_trees * sizes.sum() / _GROVES_OF_WHOLE_TREES))
-    firsts = run_starts((np.cumsum(sizes) - sizes) // grove_size)
-    lengths = np.diff(firsts, append=len(sizes))
-    groves, roots = np.full((2, len(is_open) + 1), NOWHERE, np.int32)
-    groves[lined_up] = np.repeat(np.arange(len(firsts)), lengths)
-    roots[lined_up] = np.arange(len(sizes)) - np.repeat(firsts, lengths)
-    return Handover(groves, roots, leaves.trees[lined_up[firsts]], leaves.trees[lined_up[firsts + lengths - 1]])
+        splitter = Splitter(width, n_drawn, self.random_cuts, self.min_split_rows, self.min_leaf_rows)
+        table, n_voters = storage.qualified(spark, storage.scratch_path(spark, "forest")), 0
+        with data.training.kept():
+            # The last entry, at NOWHERE, counts all rows.
+            rows_by_column = np.append(data.training.sum(_rows_by_column)[0], n_rows)
+            subtree_rows = math.ceil(SUBTREE_CELLS * (n_rows + 1) / (rows_by_column.sum() + 1))
+            crown_nodes = 2 * (self.max_depth or Forest.max_depth) * (n_rows // subtree_rows) + 1
+            wave_size = min(max(MAX_CROWN_NODES // crown_nodes, 1), MAX_WAVE_TREES)
+            for trees in itertools.batched(range(self.n_trees), wave_size):
+                n_voters += _Wave(self, splitter, np.array(trees), subtree_rows).grow(data, rows_by_column, table)
+        return ForestModel(n_voters, table)
+
+
+def _rows_by_column(block: Block, _) -> tuple[ColumnSums]:
+    return (ColumnSums.of(*np.unique(block.columns, return_counts=True), block.n_columns),)
+
+
+class _Handover(NamedTuple):
+    """The ``leaves`` of the crown that go on as ``nodes`` in ``groves``; ``entries`` are as in ``Trees``."""
+
+    crown: Trees
+    leaves: np.ndarray
+    nodes: Nodes
+    entries: np.ndarray
+    groves: np.ndarray
+
+
+def _plan_groves(
+    crown: Trees, nodes: Nodes, leaves: np.ndarray, rows_by_column: np.ndarray, grove_rows: int, min_groves: int
+) -> _Handover:
+    """Line the subtrees up by the columns that their rows must have, the rarest first, and cut the line."""
+    entries, fingerprints = np.full(len(leaves), NOWHERE), np.zeros(len(leaves), np.uint64)
+    for own, ancestors, sides in crown.climb(leaves):
+        is_needed = sides != (crown.nodes.cuts[ancestors] < 0)
+        own, columns = own[is_needed], crown.nodes.columns[ancestors[is_needed]]
+        entries[own] = np.where(rows_by_column[columns] < rows_by_column[entries[own]], columns, entries[own])
+        fingerprints[own] += mixed(columns)
+    order = np.lexsort((fingerprints, entries))
+    leaves, entries, starts = leaves[order], entries[order], run_starts(entries[order])
+    sizes, reach = nodes.counts[:, leaves].sum(axis=0), rows_by_column[entries[starts]]
+    # However many subtrees lie behind a column, they have no more rows than it has.
+    distinct = np.where(reach <= grove_rows, np.minimum(reach / np.add.reduceat(sizes, starts), 1), 1)
+    distinct = distinct.repeat(run_lengths(starts, len(sizes)))
+    loads = sizes * np.maximum(distinct / grove_rows, min_groves / max(sizes.sum(), 1))
+    _, groves = np.unique((np.cumsum(loads) - loads / 2).astype(int), return_inverse=True)
+    return _Handover(crown, leaves, nodes.take(leaves), entries, groves)
 
 
 @dataclass(frozen=True)
-class _Grower:
-    """The steps of both phases."""
+class _Wave:
+    """The steps of both phases for some of a forest's ``trees``."""
 
     forest: Forest
     splitter: Splitter
+    trees: np.ndarray
+    subtree_rows: int
 
-    def root_counts(self, block: Block, _) -> tuple[np.ndarray]:
-        times = self._times(range(self.forest.n_trees), block)
-        return (np.array([times[:, block.signs == sign].sum(axis=1, dtype=np.int64) for sign in (-1, 1)]),)
+    def grow(self, data: Dataset, rows_by_column: np.ndarray, table: str) -> int:
+        """Add the trees' pieces to ``table``, and say how many of the trees had rows."""
+        spark = data.spark
+        with data.training.passes() as passes:
+            (counts,) = passes.sum(self._root_counts)
+            headroom = np.full(len(self.trees), self.forest.max_depth or 2**62)
+            roots = Nodes(self.trees, mixed(self.forest.seed, ~self.trees), counts, headroom)
+            passes.advance(self._seat)
+            find_cuts = functools.partial(self._find_cuts, passes)
+            move_on = functools.partial(passes.advance, Seats.moved_on)
+            crown, nodes = self.splitter.grow(roots, find_cuts, move_on, self.subtree_rows)
+        unfinished = np.flatnonzero(self.splitter.is_open(nodes) & (nodes.counts.sum(axis=0) <= self.subtree_rows))
+        sizes = _SUBTREES_PER_GROVE * self.subtree_rows, min(spark.sparkContext.defaultParallelism, _MIN_GROVES)
+        handover = _plan_groves(crown, nodes, unfinished, rows_by_column, *sizes)
+
+        def store(pieces: RDD) -> None:
+            top = small_frame(spark, [crown.without(unfinished).as_row()], PIECE_FIELDS)
+            spark.createDataFrame(pieces, PIECE_FIELDS, verifySchema=False).union(top).write.parquet(table, "append")
 
-    def split_crown(self, passes: Passes, frontier: Frontier) -> Splits:
-        deal = functools.partial(self._deal_histogram, passes.n_partitions)
-        found = passes.shuffle(deal, self._best_of_shard, frontier, passes.n_partitions)
-        return self.splitter.best_per_node(Splits.joined(found), frontier)
+        with data.training.passes() as passes:
+            passes.shuffle(self._deal_rows, self._finish_grove, handover, int(handover.groves.max(initial=0)) + 1, store)
+        return int(counts.any(axis=0).sum())
 
-    def deal_rows(self, blocks: Iterable[Block], state: tuple[Growth, Handover]) -> Iterator[tuple[int, tuple]]:
-        """A row is sent once to each grove that it reaches, however many of its subtrees that is."""
-        crown, handover = state
-        for block in blocks:
-            node_of = route(self.splitter.coding(block), self._sampled(block)[0], crown.levels)
-            for grove, rows, starts in handover.deal(node_of):
-                yield grove, (block.take(rows), starts)
-
-    def finish_grove(self, pairs: Iterable[tuple[int, tuple]], state: tuple[Growth, Handover]) -> list[tuple]:
-        """The row that stores a grove, grown from all the rows that reach it."""
-        (crown, handover), arrivals = state, list(pairs)
-        if not arrivals:
-            return []
-        grove, (blocks, starts) = arrivals[0][0], zip(*(part for _, part in arrivals))
-        block, node_of, first_tree = Block.stacked(blocks), np.hstack(starts), handover.first_trees[grove]
-        coded, times = self.splitter.coding(block), self._times(range(first_tree, first_tree + len(node_of)), block)
-        own = np.flatnonzero(handover.groves == grove)
-        roots, n_routed = crown.nodes.take(own[np.argsort(handover.roots[own])]), 0
-
-        def find_splits(frontier: Frontier) -> Splits:
-            nonlocal n_routed
-            route(coded, node_of, frontier.growth.levels[n_routed:])
-            n_routed = len(frontier.growth.levels)
-            histogram = Histogram.merge(self.splitter.count(coded, node_of, times, frontier))
-            return self.splitter.best_splits(histogram, frontier)
-
-        grown = self.splitter.grow(Growth(roots._replace(trees=roots.trees - first_tree)), find_splits)
-        return [(grove, pickle.dumps(grown.branches()), *grown.gains_by_column())]
-
-    def _times(self, trees: range, block: Block) -> np.ndarray:
-        """How often each row counts in each tree."""
+    def _times(self, trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+        """How often each row counts in its tree."""
         if not self.forest.bootstrap:
-            return np.ones((len(trees), len(block)), np.uint8)
-        chances = (uniform(self.forest.seed, tree, block.row_ids) for tree in trees)
-        return np.array([np.searchsorted(_BOOTSTRAP_CDF, chance).astype(np.uint8) for chance in chances])
-
-    def _sampled(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Each row at the roots of the trees that it counts in, and how often it counts."""
-        times = self._times(range(self.forest.n_trees), block)
-        return np.where(times > 0, at_roots(*times.shape), NOWHERE), times
-
-    def _deal_histogram(self, n_shards: int, blocks: Iterable[Block], frontier: Frontier) -> Iterator[tuple]:
-        def count(block: Block) -> Iterator[Histogram]:
-            coded, (node_of, times) = self.splitter.coding(block), self._sampled(block)
-            return self.splitter.count(coded, route(coded, node_of, frontier.growth.levels), times, frontier)
-
-        histogram = Histogram.merge(part for block in blocks for part in count(block))
-        nodes, columns = np.divmod(histogram.groups, self.splitter.n_columns)
-        # A node's columns are spread over as many shards as its share of the rows calls for, so no root is a hot key.
-        sizes = frontier.growth.nodes.counts[:, frontier.open_nodes].sum(axis=0)
-        spreads = np.ceil(sizes * (_SLICES_PER_SHARD * n_shards / sizes.sum())).astype(np.int64)
-        places = np.searchsorted(frontier.open_nodes, nodes)
-        return histogram.deal((np.cumsum(spreads)[places] - columns % spreads[places]) % n_shards)
-
-    def _best_of_shard(self, pairs: Iterable[tuple[int, Histogram]], frontier: Frontier) -> list[Splits]:
-        return [self.splitter.best_splits(Histogram.merge(part for _, part in pairs), frontier)]
+            return np.ones(np.broadcast(trees, row_ids).shape, np.uint8)
+        return np.searchsorted(_BOOTSTRAP_CDF, uniform(self.forest.seed, trees, row_ids)).astype(np.uint8)
+
+    def _root_counts(self, block: Block, _) -> tuple[np.ndarray]:
+        times = self._times(self.trees[:, None], block.row_ids)
+        return (np.array([times[:, block.signs == sign].sum(axis=1, dtype=int) for sign in (-1, 1)]),)
+
+    def _seat(self, block: Block, _=None) -> Seats:
+        """Each row at the roots of the trees that it counts in."""
+        times = self._times(self.trees[:, None], block.row_ids)
+        roots, rows = np.int32(times.nonzero())
+        return Seats(block.sorted(), rows, roots, times[times > 0])
+
+    def _find_cuts(self, passes: Passes, frontier: Frontier) -> Cuts:
+        """One pass over the drawn columns, and more over the bins that could still hold a better cut."""
+        known, asked = Cuts.anywhere_in(frontier.due[:0], frontier.due[:0]), None
+        while asked is None or len(asked.nodes):
+            state = frontier, asked, coarse_shift() if asked is None else asked.shifts(), passes.n_partitions
+            found = passes.shuffle(self._deal_histogram, self._best_of_shard, state, passes.n_partitions)
+            cuts = self.splitter.leading(Cuts.joined([known, *found]), frontier)
+            known, asked = cuts.take(~cuts.is_open), cuts.take(cuts.is_open)
+        return known
+
+    def _deal_histogram(self, blocks: Iterable[Seats], state: tuple) -> Iterable[tuple[int, Histogram]]:
+        frontier, asked, shifts, n_shards = state
+
+        def count(seats: Seats) -> Iterator[Histogram]:
+            if asked is None:
+                return self.splitter.count(seats, frontier, shifts)
+            return seats.count_within(asked, shifts, frontier.nodes.trees)
+
+        histogram = Histogram.merge(part for seats in blocks for part in count(seats))
+        # Each column of a node has its own shard, so no root is a hot key.
+        return histogram.deal((uniform(histogram.groups) * n_shards).astype(int)) if histogram else ()
+
+    def _best_of_shard(self, pairs: Iterable[tuple[int, Histogram]], state: tuple) -> Iterator[Cuts]:
+        frontier, asked, *_ = state
+        if histogram := Histogram.merge(part for _, part in pairs):
+            if asked is None:
+                yield self.splitter.cuts_in_columns(histogram, frontier)
+            else:
+                answered = asked.take(np.unique(histogram.groups))
+                yield self.splitter.leading(narrow(answered, histogram, frontier.nodes.counts), frontier)
+
+    def _deal_rows(self, blocks: Iterable[Block], handover: _Handover) -> Iterator[tuple[int, Block]]:
+        """A row is sent once to each grove that it reaches, and finds its subtrees again there."""
+        grove_of = np.full(len(handover.crown.nodes.cuts), NOWHERE)
+        grove_of[handover.leaves] = handover.groves
+        for block in blocks:
+            roots, rows = self._times(self.trees[:, None], block.row_ids).nonzero()
+            walks = handover.crown.walk(block, rows, roots)
+            visits = np.sort(np.hstack([NOWHERE, *(grove_of[leaves] * len(block) + some for some, leaves in walks)]))
+            visits = visits[run_starts(visits)]
+            groves, rows = np.divmod(visits[visits >= 0], max(len(block), 1))
+            for first, own in zip(run_starts(groves), np.split(rows, run_starts(groves)[1:])):
+                yield int(groves[first]), replace(block.take(own), folds={})
+
+    def _finish_grove(self, pairs: Iterable[tuple[int, Block]], handover: _Handover) -> Iterator[tuple]:
+        """The pieces of a grove, grown a few subtrees at a time from all the rows that reach it."""
+        for grove, arrivals in itertools.groupby(pairs, lambda pair: pair[0]):
+            block, own = Block.stacked([rows for _, rows in arrivals]), np.flatnonzero(handover.groves == grove)
+            # A chart of seats has a line of all rows for each tree, however small its subtree.
+            for some in in_steps(own, handover.nodes.counts[:, own].sum(axis=0) + len(block) / 64, _SEATS_PER_PIECE):
+                roots = handover.nodes.take(some)
+                in_place = functools.partial(handover.crown.leading_to, handover.leaves[some], handover.entries[some])
+                reached = in_place(Trees.of(len(some), Level.of_leaves(roots.counts))).leaves_of(block)
+                rows, nodes = map(np.concatenate, zip(*reached))
+                times = self._times(roots.trees[nodes], block.row_ids[rows])
+                needed, places = np.unique(rows[times > 0], return_inverse=True)
+                rows_of_piece = block if len(needed) == len(block) else block.take(needed)
+                seats = Seats(rows_of_piece, places, nodes[times > 0], times[times > 0])
+                yield in_place(self.splitter.grow_in_task(roots, seats)).as_row()

@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 
 from reeltone.models.base import FoldScores, Model, judge_folds
-from reeltone.models.blocks import Block, SparseOperator
+from reeltone.models.blocks import Block, Fold, SparseOperator, trains_on
 from reeltone.models.dataset import Dataset
-from reeltone.models.linear import Fold, LinearClassifier, fit_linear, trains_on
+from reeltone.models.linear import LinearClassifier, fit_linear
 from reeltone.models.solvers import LossSums, quasi_newton, solve_together
 
 # At any distance, the expected absolute error of the kernel is below 0.57 / sqrt(frequencies) = 0.045.
@@ -25,8 +25,6 @@ N_FREQUENCIES = 160
 
 # The corner of the hinge is smoothed within this distance of a margin of 1.
 _CORNER = 0.02
-# Far below the error of the estimated kernel.
-_TOLERANCE = 1e-6
 
 
 class KernelRows:
@@ -121,7 +119,7 @@ def fit_kernel_machines(data: Dataset, fits: Sequence[tuple[np.ndarray, Fold]],
         surplus, n_rows = passes.sum(_class_balance, left_out)
         weights = [np.append(np.zeros(2 * N_FREQUENCIES), lean) for lean in surplus / np.maximum(2 * n_rows, 1)]
         sizes = [len(fits[place][0]) + 2 * N_FREQUENCIES + 1 for place in with_columns]
-        solutions = solve_together([quasi_newton(np.zeros(size), cost, "l2", _TOLERANCE) for size in sizes], evaluate)
+        solutions = solve_together([quasi_newton(size, cost) for size in sizes], evaluate)
     for place, found in zip(with_columns, solutions):
         weights[place] = found.weights
     return [KernelModel(columns, found) for (columns, _), found in zip(fits, weights)]

@@ -1,56 +1,47 @@
 """Linear classifiers fitted to their optimum: logistic regression, support vector machines, modified Huber.
 
 Spark ML offers neither the squared hinge nor an L1 support vector machine, and it would run the
-hundreds of fits of a grid search as separate sequences of jobs. Here they share their passes.
+hundreds of fits of a grid search as separate sequences of jobs. Here they share their passes, even across
+matrices. Every fit is first tried on a sample of bounded size, many side by side on the executors and each
+from the solution for the next lower cost. From there, passes over all rows take it to its optimum (see
+``proximal``): about one if the sample holds all rows, and some dozens if it holds a hundredth of them.
 """
 
+import functools
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from reeltone.models.base import FoldScores, Model
-from reeltone.models.blocks import Block, ColumnSums, SparseOperator, sigmoid
-from reeltone.models.dataset import Dataset
-from reeltone.models.solvers import TOLERANCE, LossSums, dot, newton, quasi_newton, solve_together
+from reeltone.models.base import FoldScores, GridSearch, Model, TunedModel
+from reeltone.models.blocks import Block, ColumnSums, Fold, SparseOperator, in_steps, sigmoid, trains_on, uniform
+from reeltone.models.dataset import Dataset, rows_of_all
+from reeltone.models.passes import Passes
+from reeltone.models.proximal import Point, Problem, Profile, Step, find_step, proximal_newton
+from reeltone.models.solvers import LOSSES, LossSums, newton, solve_together
+from reeltone.sharing import share
 
 # How many weights the fits that share a pass may have together. One fit may have any number.
 MAX_WEIGHTS_PER_PASS = 2**21
+# The size of a matrix's sample, which gives start points and curvatures. It sets the passes, not the result.
+SAMPLE_CELLS = 2**20
 NEGLIGIBLE_WEIGHT = 1e-5
 
-# A fold, as (k, its number), or None for no fold at all.
-Fold = tuple[int, int] | None
-
-
-def _logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    wrong = sigmoid(-margins)
-    return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
-
-
-def _squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    short = np.maximum(1 - margins, 0)
-    return short * short, -2 * short, 2.0 * (short > 0)
-
-
-def _modified_huber(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The squared hinge, continued as a straight line below a margin of -1."""
-    short = np.clip(1 - margins, 0, 2)
-    return short * (2 - 2 * margins - short), -2 * short, 2.0 * (np.abs(margins) < 1)
-
-
-# Each loss gives its value and its first and second derivative at the margins y * score.
-_LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge, "modified_huber": _modified_huber}
+# So many fits of rising cost are tried on the sample in one go.
+_FITS_PER_LANE = 10
 
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """``weights`` has one entry per column and then the intercept."""
+    """``weights`` has one entry per column and then the intercept. ``objective`` is at most ``gap`` above its minimum."""
 
     weights: np.ndarray
     loss: str
     objective: float | None = None
+    gap: float | None = None
 
     @property
     def selected_columns(self) -> np.ndarray:
@@ -71,12 +62,6 @@ def linear_scores(block: Block, weights: np.ndarray) -> np.ndarray:
     return block.times(weights[:-1]) + weights[-1]
 
 
-def trains_on(folds: dict[int, np.ndarray], n_rows: int, left_out: Sequence[Fold]) -> np.ndarray:
-    """Whether each row counts for each model, given the fold that the model leaves out."""
-    counts = {fold: np.ones(n_rows, bool) if fold is None else folds[fold[0]] != fold[1] for fold in set(left_out)}
-    return np.column_stack([counts[fold] for fold in left_out])
-
-
 def fits_per_pass(data: Dataset) -> int:
     return max(MAX_WEIGHTS_PER_PASS // (data.n_columns + 1), 1)
 
@@ -121,7 +106,6 @@ class LinearClassifier:
     penalty: str = "l2"
     strength: float = 1.0
     averaged: bool = False
-    tolerance: float = TOLERANCE
 
     @classmethod
     def selector(cls, cost: float) -> "LinearClassifier":
@@ -129,21 +113,32 @@ class LinearClassifier:
         return cls("squared_hinge", "l1", cost)
 
     @classmethod
-    def converged_sgd(cls, loss: str, strength: float = 0.0001, tolerance: float = 1e-6) -> "LinearClassifier":
+    def converged_sgd(cls, loss: str, strength: float = 0.0001) -> "LinearClassifier":
         """The model that stochastic gradient descent tends to, in any row order and without a set number of passes."""
-        return cls(loss, "l2", strength, averaged=True, tolerance=tolerance)
+        return cls(loss, "l2", strength, averaged=True)
 
     def fit(self, data: Dataset) -> LinearModel:
         return fit_linear(data, [(self, None)])[0]
 
     def cross_validate(self, data: Dataset, strengths: Sequence[float], k: int) -> FoldScores:
-        return cross_validate_linear(data, [replace(self, strength=cost) for cost in strengths], k)
+        with _fitter([data]) as fitter:
+            return fitter.cross_validate([(GridSearch(self, strengths, k), data)])[0]
 
 
-def cross_validate_linear(data: Dataset, candidates: Sequence[LinearClassifier], k: int) -> FoldScores:
-    """One step of fold scores for each candidate."""
-    fits = [(candidate, (k, fold)) for candidate in candidates for fold in range(k)]
-    return judge_linear_folds(data, len(candidates), k, _fit_in_waves(data, fits))
+def fit_linear(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> list[LinearModel]:
+    """Fit each classifier on the training rows outside its fold, in shared passes."""
+    with _fitter([data]) as fitter:
+        return fitter.fit([fitter.problem(learner, data, fold) for learner, fold in fits])
+
+
+def fit_linear_together(fits: Sequence[tuple[LinearClassifier | GridSearch, Dataset]]) -> list[Model]:
+    """Validate the candidates of all searches in the same passes, and then fit all final models in the same."""
+    searches = {place: fit for place, fit in enumerate(fits) if isinstance(fit[0], GridSearch)}
+    with _fitter(list({id(data): data for _, data in fits}.values())) as fitter:
+        folds = dict(zip(searches, fitter.cross_validate(list(searches.values()))))
+        chosen = {place: (one.candidate(folds[place].best_step), data) for place, (one, data) in searches.items()}
+        models = fitter.fit([fitter.problem(*chosen.get(place, fit)) for place, fit in enumerate(fits)])
+    return [TunedModel(one, fits[at][0].strengths, folds[at]) if at in folds else one for at, one in enumerate(models)]
 
 
 class _Design:
@@ -151,7 +146,7 @@ class _Design:
 
     def __init__(self, block: Block):
         rows = np.append(block.rows, np.arange(len(block), dtype=np.int32))
-        values = np.append(block.values, np.ones(len(block))).astype(np.float32)
+        values = np.append(block.values, np.ones(len(block)))
         columns = np.append(block.columns, np.full(len(block), block.n_columns))
         self.used, columns = np.unique(columns, return_inverse=True)
         self.signs, self.folds, self.width = block.signs, block.folds, block.n_columns + 1
@@ -159,97 +154,146 @@ class _Design:
         self.backward = SparseOperator(columns, rows, values, len(self.used))
 
 
-def _column_sums(design: _Design, _) -> tuple[ColumnSums]:
-    sums = design.backward.times(np.ones((len(design.signs), 1)))[:, 0], design.backward.squared_lengths()
-    return (ColumnSums.of(design.used, np.array(sums), design.width),)
-
+def _designs(blocks: Sequence[Block]) -> list[_Design]:
+    return list(map(_Design, blocks))
 
-class _Centring:
-    """Lets the solvers work as if each column had mean 0, while the rows stay sparse.
 
-    The unpenalised intercept absorbs the shift, so the optimum is the same, but common words no longer
-    all pull the same way as the intercept, and a fit takes less than half the passes.
-    """
+def _profile_sums(block: Block, cells_per_row: float) -> tuple[list[Block], ColumnSums]:
+    """Random rows with as many cells as the block's share of the sample allows, and its columns' sums and squares."""
+    shuffled = np.argsort(uniform(block.row_ids))
+    chosen = shuffled[np.cumsum(1 + np.diff(block.row_starts)[shuffled]) <= cells_per_row * len(block)]
+    used, places = np.unique(block.columns, return_inverse=True)
+    sums = np.array([np.bincount(places, block.values**power) for power in (1, 2)], float)
+    return [block.take(chosen)], ColumnSums.of(used, sums, block.n_columns)
 
-    # A column's curvature is estimated from this much of its own variance, and for the rest from the mean one.
-    _OWN_SHARE = 0.35
-    # A few huge columns must not make all others look steep, which would stop a fit early.
-    _MAX_MEAN_PER_MEDIAN = 30
-
-    def __init__(self, sums: np.ndarray, squares: np.ndarray, n_rows: int):
-        means = sums[:-1] / n_rows
-        variances = np.maximum(squares[:-1] / n_rows - means**2, 0)
-        varying = variances[variances > 0]
-        typical = min(varying.mean(), self._MAX_MEAN_PER_MEDIAN * np.median(varying)) if len(varying) else 1.0
-        self._means = np.append(means, 0)
-        self._variances = np.append(self._OWN_SHARE * variances + (1 - self._OWN_SHARE) * typical, 1).astype(np.float32)
-
-    def plain_weights(self, centred: np.ndarray) -> np.ndarray:
-        return np.append(centred[:-1], centred[-1] - dot(self._means, centred))
-
-    def centred_sums(self, value: float, gradient: np.ndarray, curvature: float) -> LossSums:
-        return LossSums(value, gradient - gradient[-1] * self._means, self._variances * max(float(curvature), 1e-6))
-
-
-def _loss_sums(design: _Design, state: tuple[np.ndarray, list[str], list[Fold]]):
-    """For each model: its loss, the gradient, and the sum of the loss's second derivatives."""
-    weights, losses, left_out = state
-    margins = design.signs * design.forward.times(np.ascontiguousarray(weights[:, design.used].T)).T.copy()
-    counted = trains_on(design.folds, len(design.signs), left_out).T.astype(float, order="C")
-    values, curvatures, slopes = np.empty(len(losses)), np.empty(len(losses)), np.empty(margins.shape, np.float32)
-    for model, loss in enumerate(losses):
-        value, slope, curvature = _LOSSES[loss](margins[model])
-        values[model], curvatures[model] = dot(value, counted[model]), dot(curvature, counted[model])
-        slopes[model] = slope * counted[model] * design.signs
-    return values, ColumnSums.of(design.used, design.backward.times(slopes.T.copy()).T, design.width), curvatures
-
-
-def _plan_lanes(fits: Sequence[tuple[LinearClassifier, Fold]], costs: Sequence[float], n_lanes: int) -> list[list[int]]:
-    """Runs of fits that differ only in their rising cost; as many runs as can share a pass, if there are fewer."""
-    paths = defaultdict(list)
-    for place in np.argsort(costs, kind="stable").tolist():
-        learner, fold = fits[place]
-        paths[learner.loss, learner.penalty, fold].append(place)
-    per_path = max(n_lanes // len(paths), 1)
-    return [lane.tolist() for path in paths.values() for lane in np.array_split(path, min(per_path, len(path)))]
 
+def _loss_sums(design: _Design, weights: np.ndarray, problems: Sequence[Problem]) -> tuple:
+    """For each model, the sums that make its weights a ``Point``."""
+    scores = design.forward.times(np.ascontiguousarray(weights[:, design.used].T)).T.copy()
+    counted = trains_on(design.folds, len(design.signs), [problem.left_out for problem in problems]).T.copy()
+    totals, slopes, in_class = np.empty((5, len(problems))), np.empty(scores.shape), [design.signs < 0, design.signs > 0]
+    for model, problem in enumerate(problems):
+        values, slope, bends = np.array(LOSSES[problem.loss](design.signs * scores[model])) * counted[model]
+        pulls, slopes[model] = -slope * (bends > 0), slope * design.signs
+        give = (pulls * pulls / np.where(bends > 0, bends, 1)).sum()
+        totals[:, model] = values.sum(), bends.sum(), give, *(pulls * in_class).sum(axis=1)
+    gradients = ColumnSums.of(design.used, design.backward.times(slopes.T.copy()).T, design.width)
+    held_out = [(~counted & ((scores > 0) == (design.signs > 0))).sum(axis=1), (~counted).sum(axis=1)]
+    return gradients, *totals[:3], totals[3:].T, np.column_stack(held_out)
 
-def _fit_in_waves(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> Iterator[dict[int, LinearModel]]:
-    """The models by their place in ``fits``. A wave is the next fit of each lane, started from the one before it."""
-    costs = [_cost(learner.strength, learner.averaged, data, fold) for learner, fold in fits]
-    with data.training.passes(_Design) as passes:
-        centring = _Centring(*np.asarray(passes.sum(_column_sums)[0]), max(data.examples.n_training, 1))
-
-    def solve(wave: list[int], starts: list[np.ndarray]) -> list:
-        def evaluate(places: list[int], points: list[np.ndarray]) -> Iterable[LossSums]:
-            learners, left_out = zip(*(fits[wave[place]] for place in places))
-            weights = np.array([centring.plain_weights(point) for point in points], np.float32)
-            sums = passes.sum(_loss_sums, (weights, [learner.loss for learner in learners], left_out))
-            return map(centring.centred_sums, *map(np.asarray, sums))
-
-        settings = ((costs[place], fits[place][0].penalty, fits[place][0].tolerance) for place in wave)
-        with data.training.passes(_Design) as passes:
-            return solve_together([quasi_newton(start, *setting) for start, setting in zip(starts, settings)], evaluate)
-
-    for lanes in itertools.batched(_plan_lanes(fits, costs, fits_per_pass(data)), fits_per_pass(data)):
-        starts = [np.zeros(data.n_columns + 1)] * len(lanes)
-        for row in itertools.zip_longest(*sorted(lanes, key=len, reverse=True)):
-            wave = [place for place in row if place is not None]
-            solutions = solve(wave, starts)
-            starts = [found.weights for found in solutions]
-            yield {
-                place: LinearModel(centring.plain_weights(found.weights), fits[place][0].loss, found.objective)
-                for place, found in zip(wave, solutions)
-            }
 
-
-def fit_linear(data: Dataset, fits: Sequence[tuple[LinearClassifier, Fold]]) -> list[LinearModel]:
-    """Fit each classifier on the training rows outside its fold, in shared passes."""
-    if not fits:
-        return []
-    with data.training.kept():
-        models = {place: model for wave in _fit_in_waves(data, fits) for place, model in wave.items()}
-    return [models[place] for place in range(len(fits))]
+def _plan_lanes(problems: Sequence[Problem], longest: int) -> list[dict[int, Problem]]:
+    """Runs of problems, by their places, that differ only in their rising cost; the slowest runs come first."""
+    paths = defaultdict(list)
+    for place, problem in sorted(enumerate(problems), key=lambda pair: pair[1].cost):
+        paths[problem._replace(cost=None)].append((place, problem))
+    lanes = (lane for path in paths.values() for lane in itertools.batched(path, longest))
+    return list(map(dict, sorted(lanes, key=lambda lane: (not lane[-1][1].is_l1, -lane[-1][1].cost))))
+
+
+def _try_on_sample(lane: dict[int, Problem], profiles: Sequence[Profile]) -> Iterator[tuple[int, np.ndarray]]:
+    """The optimum of each problem as if its matrix had only the rows of its sample."""
+    first = next(iter(lane.values()))
+    sample = profiles[first.matrix].sample
+    design, profile = _Design(sample), Profile(sample, len(sample), *np.asarray(_profile_sums(sample, 0)[1]))
+
+    def serve(request: Step | np.ndarray) -> np.ndarray | Point:
+        if isinstance(request, Step):
+            return find_step(request, profile)
+        return Point(request, *(np.asarray(sums)[0] for sums in _loss_sums(design, request[None], [first])))
+
+    weights = np.zeros(design.width)
+    for place, problem in lane.items():
+        solver = proximal_newton(problem, weights, profile)
+        weights = solve_together([solver], lambda _, requests: map(serve, requests))[0].weights
+        yield place, weights
+
+
+@contextmanager
+def _fitter(datasets: Sequence[Dataset]) -> Iterator["_Fitter"]:
+    rows, sizes = rows_of_all(datasets), [data.examples.n_training for data in datasets]
+    steps = (functools.partial(_profile_sums, cells_per_row=SAMPLE_CELLS / max(size, 1)) for size in sizes)
+    with rows.kept():
+        with rows.passes() as passes:
+            found = zip(passes.sum_each(dict(enumerate(steps))), sizes)
+        profiles = [Profile(Block.stacked(sample), size, *np.asarray(sums)) for (sample, sums), size in found]
+        with rows.passes(_designs) as passes:
+            fitter = _Fitter(passes, datasets, profiles)
+            try:
+                yield fitter
+            finally:
+                fitter.shared_profiles.release()
+
+
+class _Fitter:
+    """Solves problems on any of some datasets."""
+
+    def __init__(self, passes: Passes, datasets: Sequence[Dataset], profiles: Sequence[Profile]):
+        self._passes, self._datasets, self._profiles = passes, datasets, profiles
+        self.shared_profiles = share(passes.spark, profiles)
+
+    def problem(self, learner: LinearClassifier, data: Dataset, left_out: Fold = None) -> Problem:
+        cost = _cost(learner.strength, learner.averaged, data, left_out)
+        return Problem(learner.loss, learner.penalty, cost, left_out, list(map(id, self._datasets)).index(id(data)))
+
+    def fit(self, problems: Sequence[Problem]) -> list[LinearModel]:
+        def as_model(problem: Problem, point: Point) -> LinearModel:
+            gap = problem.gap(point, self._profiles[problem.matrix].squares)
+            return LinearModel(point.weights, problem.loss, problem.objective(point), float(gap))
+
+        return self._solve(problems, as_model)
+
+    def cross_validate(self, searches: Sequence[tuple[GridSearch, Dataset]]) -> list[FoldScores]:
+        """Every pass also judges the rows that are left out, so no fold's model has to be kept."""
+        problems = [
+            self.problem(search.candidate(step), data, (search.k, fold))
+            for search, data in searches
+            for step, fold in np.ndindex(len(search.strengths), search.k)
+        ]
+        counts = iter(self._solve(problems, lambda _, point: point.held_out))
+        grids = (np.array([[next(counts) for _ in range(one.k)] for _ in one.strengths]) for one, _ in searches)
+        return [FoldScores(grid[:, :, 0], grid[0, :, 1]) for grid in grids]
+
+    def _solve(self, problems: Sequence[Problem], keep: Callable[[Problem, Point], object]) -> list:
+        """``keep(problem, optimum)`` for each problem."""
+        kept, room = {}, min(map(fits_per_pass, self._datasets))
+        longest = min(_FITS_PER_LANE, room)
+        lanes = _plan_lanes(problems, longest)
+        for wave in in_steps(np.array(lanes), np.array(list(map(len, lanes))), room - longest + 1):
+            starts = self._side_by_side(_try_on_sample, list(wave))
+            own = [problems[place] for place in starts]
+            solvers = [proximal_newton(one, at, self._profiles[one.matrix]) for one, at in zip(own, starts.values())]
+            kept.update(zip(starts, map(keep, own, solve_together(solvers, functools.partial(self._serve, own)))))
+        return [kept[place] for place in range(len(problems))]
+
+    def _serve(self, problems: Sequence[Problem], places: list[int], requests: list[Step | np.ndarray]) -> Iterable:
+        """Find all steps that are asked for. Only when there are none, evaluate all weights in one pass."""
+        if steps := [pair for pair in zip(places, requests) if isinstance(pair[1], Step)]:
+            return map(self._side_by_side(_find_step, steps).get, places)
+        by_matrix = defaultdict(dict)
+        for place, weights in zip(places, requests):
+            by_matrix[problems[place].matrix][place] = weights
+        sums = self._passes.sum_each({
+            matrix: functools.partial(_loss_sums, weights=np.array([*own.values()]), problems=[problems[i] for i in own])
+            for matrix, own in by_matrix.items()
+        })
+        points = (map(Point, own.values(), *map(np.asarray, found)) for own, found in zip(by_matrix.values(), sums))
+        return map(dict(zip(itertools.chain(*by_matrix.values()), itertools.chain(*points))).get, places)
+
+    def _side_by_side(self, work: Callable, items: list) -> dict:
+        """The pairs that ``work(item, profiles)`` yields, computed on the executors."""
+        context, get_profiles = self._passes.spark.sparkContext, self.shared_profiles.get
+        n_tasks = min(len(items), 2 * context.defaultParallelism)
+
+        def run(some: list) -> Iterator[tuple]:
+            return itertools.chain.from_iterable(map(work, some, itertools.repeat(get_profiles())))
+
+        return context.parallelize([items[task::n_tasks] for task in range(n_tasks)], n_tasks).flatMap(run).collectAsMap()
+
+
+def _find_step(asked: tuple[int, Step], profiles: Sequence[Profile]) -> Iterator[tuple[int, np.ndarray]]:
+    place, step = asked
+    yield place, find_step(step, profiles[step.problem.matrix])
 
 
 @dataclass(frozen=True)
@@ -275,7 +319,7 @@ def _newton_sums(block: Block, state: list[tuple[np.ndarray, np.ndarray, str, Fo
     sums = []
     for (weights, columns, loss, _), counted in zip(state, counts.T):
         seen = inputs[:, columns]
-        values, slopes, curvatures = np.array(_LOSSES[loss](seen @ weights)) * counted
+        values, slopes, curvatures = np.array(LOSSES[loss](seen @ weights)) * counted
         sums += [values.sum(), slopes @ seen, (seen.T * curvatures) @ seen]
     return tuple(sums)
 

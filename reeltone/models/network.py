@@ -1,6 +1,7 @@
 """A network with one hidden layer of tanh units and a two-class softmax.
 
-It is trained like the models in ``sgd``: mini-batch steps within each partition, then an average.
+It is trained like the models in ``sgd``: mini-batch steps within each part of the rows, then an average of
+the changes, which for a column is taken over the parts that have it.
 Spark ML's perceptron has only sigmoid units and makes every row dense.
 """
 
@@ -11,9 +12,10 @@ import numpy as np
 
 from reeltone.frames import TooLargeError
 from reeltone.models.base import Model
-from reeltone.models.blocks import Block, sigmoid
+from reeltone.models.blocks import Block, ColumnSums, sigmoid
 from reeltone.models.dataset import Dataset
 from reeltone.models.linear import MAX_WEIGHTS_PER_PASS, linear_scores
+from reeltone.models.sgd import PARTS
 
 _BATCH_ROWS = 16
 
@@ -38,7 +40,8 @@ class Network:
 
     n_units: int = 50
     n_passes: int = 25
-    rate: float = 0.02
+    rate: float = 0.04
+    n_parts: int = PARTS
     seed: int = 0
 
     def fit(self, data: Dataset) -> NetworkModel:
@@ -47,17 +50,20 @@ class Network:
         random = np.random.default_rng(self.seed)
         hidden = random.normal(0, 0.05, (data.n_columns + 1, self.n_units)).astype(np.float32)
         output = random.normal(0, 1.5 / np.sqrt(self.n_units), self.n_units + 1).astype(np.float32)
-        with data.training.passes() as passes:
+        with data.training_in(self.n_parts).passes() as passes:
             for number in range(self.n_passes if data.examples.n_training else 0):
-                *totals, n_rows = passes.sum_partitions(self._improve, (hidden, output, number))
-                hidden, output = (total / n_rows for total in totals)
+                changes, rows_by_column, outputs = passes.sum_partitions(self._improve, (hidden, output, number))
+                hidden = hidden + (np.asarray(changes) / np.maximum(np.asarray(rows_by_column), 1)).T.astype(np.float32)
+                output = outputs / data.examples.n_training
         return NetworkModel(hidden.astype(float), output.astype(float))
 
-    def _improve(self, blocks: Iterable[Block], state: tuple) -> tuple[np.ndarray, np.ndarray, int]:
-        """One pass over one partition; the layers come back multiplied by its number of rows."""
+    def _improve(self, blocks: Iterable[Block], state: tuple) -> tuple[ColumnSums, ColumnSums, np.ndarray]:
+        """One pass over one part. Its changes to its columns, and its output layer, come back times its rows."""
         hidden, output, number = state[0].copy(), state[1].copy(), state[2]
         rate, n_rows = self.rate * (1 - number / self.n_passes), 0
+        is_touched = np.arange(len(hidden)) == len(hidden) - 1
         for block in blocks:
+            is_touched[block.columns] = True
             block = block.take(np.random.default_rng([self.seed, number]).permutation(len(block)))
             targets = (block.signs > 0).astype(np.float32)
             for rows, columns, values in block.mini_batches(_BATCH_ROWS):
@@ -69,4 +75,6 @@ class Network:
                 hidden[columns] = touched - values.T @ unit_errors
                 hidden[-1] -= unit_errors.sum(axis=0)
             n_rows += len(block)
-        return hidden * n_rows, output * n_rows, n_rows
+        columns = np.flatnonzero(is_touched)
+        sparse = (n_rows * (hidden[columns] - state[0][columns]).T, np.full(len(columns), n_rows))
+        return *(ColumnSums.of(columns, values, len(hidden)) for values in sparse), output * n_rows

@@ -10,19 +10,22 @@ import functools
 import gc
 import math
 import threading
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from typing import Any
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
+from reeltone import storage
 from reeltone.models.blocks import Block
 from reeltone.sharing import share
 
 # How many fits may hold their state at once, however many threads have one to run.
 MAX_CONCURRENT_FITS = 12
+# After so many updates of the blocks, they are checkpointed, which cuts their lineage.
+UPDATES_PER_CHECKPOINT = 32
 
 # One process adds up at most this many partitions' sums, and fewer if together they would be this large.
 _MAX_FAN_IN = 16
@@ -35,7 +38,7 @@ Prepare = Callable[[Block], Any]
 
 
 def _add(left: Sums, right: Sums) -> Sums:
-    return tuple(one + other for one, other in zip(left, right))
+    return tuple(_add(one, other) if isinstance(one, tuple) else one + other for one, other in zip(left, right))
 
 
 @functools.cache
@@ -45,11 +48,27 @@ def _settle_worker() -> None:
 
 
 class Passes:
-    """Passes over prepared blocks. They keep no state on the executors, so any task can be retried."""
+    """Passes over prepared blocks. All that the executors hold can be computed again, so any task can be retried."""
 
     def __init__(self, spark: SparkSession, blocks: RDD, n_columns: int):
         self.spark, self.blocks, self.n_columns = spark, blocks, n_columns
         self.n_partitions = blocks.getNumPartitions()
+        self._updated: list[RDD] = []
+
+    def advance(self, update: Callable[[Any, Any], Any], state: Any = None) -> None:
+        """Let the later passes see ``update(block, state)``, computed once, in place of each block."""
+        get_state = share(self.spark, state).get
+        updated = self._map(lambda blocks, value: (update(block, value) for block in blocks), get_state)
+        self.blocks = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        self._updated.append(self.blocks)
+        if len(self._updated) % UPDATES_PER_CHECKPOINT == 0:
+            storage.checkpoint(self.spark, self.blocks)
+        for outdated in self._updated[-3:-2]:
+            outdated.unpersist()
+
+    def close(self) -> None:
+        for updated in self._updated[-2:]:
+            updated.unpersist()
 
     def sum(self, per_block: Callable[[Any, Any], Sums], state: Any = None) -> Sums:
         """``per_block(block, state)`` of all blocks, added up element by element."""
@@ -61,6 +80,10 @@ class Passes:
 
         return self._reduce(per_partition, state)
 
+    def sum_each(self, steps: Mapping[int, Callable[[Any], Sums]]) -> list[Sums]:
+        """Where a block is a list with one for each of several matrices: the sums of ``steps[i]`` over matrix i."""
+        return list(self.sum(lambda blocks, own: tuple(step(blocks[place]) for place, step in own.items()), steps))
+
     def sum_partitions(self, per_partition: Callable[[Iterable, Any], Sums], state: Any) -> Sums:
         """The sum of ``per_partition(blocks, state)``, for methods that learn as they go through the blocks."""
         return self._reduce(lambda blocks, value: [per_partition(blocks, value)], state)
@@ -127,7 +150,8 @@ class TrainingRows:
         with _fitting, self.kept():
             with self._lock:
                 blocks = self._form(prepare)
-            yield Passes(self._spark, blocks, self._n_columns)
+            with closing(Passes(self._spark, blocks, self._n_columns)) as passes:
+                yield passes
 
     def sum(self, per_block: Callable[[Block, Any], Sums], state: Any = None) -> Sums:
         """A single pass over the blocks as they are."""

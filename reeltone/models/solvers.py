@@ -1,28 +1,46 @@
 """Minimising a penalty plus ``cost`` times a loss that is summed over the cluster.
 
 A solver is a generator: it yields the weights at which it wants the loss, is sent the sums, and
-returns its ``Solution``. ``solve_together`` lets many solvers share each pass over the data, so a
-whole grid search takes as many passes as its slowest fit. The last weight is the intercept and is
-never penalised. There is no limit on passes: a solver stops once a step promises to lower the
-objective by less than its ``tolerance``, as a share of the objective.
+returns its solution. ``solve_together`` lets many solvers share each pass over the data, so they take
+as many passes as the slowest of them. The last weight is the intercept and is never penalised.
+
+There is no limit on passes. A fit is done once it is known to be within ``TOLERANCE`` of its minimum, as a
+share of the objective, or once a Newton step promises less than a thousandth of that.
 """
 
-import threading
 from collections import deque
 from collections.abc import Callable, Generator, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# About as close to the optimum as sums of single-precision products can tell.
-TOLERANCE = 1e-10
+from reeltone.models.blocks import sigmoid
+
+TOLERANCE = 1e-8
+SUFFICIENT_DECREASE = 1e-4
+SHRINK = 0.35
 
 _MEMORY = 6
-_SUFFICIENT_DECREASE = 1e-4
-_SHRINK = 0.35
 
-# A step is many short NumPy calls. Threads that take turns at them finish sooner than threads that interleave.
-_stepping = threading.Lock()
+
+def _logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    wrong = sigmoid(-margins)
+    return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
+
+
+def _squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    short = np.maximum(1 - margins, 0)
+    return short * short, -2 * short, 2.0 * (short > 0)
+
+
+def _modified_huber(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The squared hinge, continued as a straight line below a margin of -1."""
+    short = np.clip(1 - margins, 0, 2)
+    return short * (2 - 2 * margins - short), -2 * short, 2.0 * (np.abs(margins) < 1)
+
+
+# Each loss gives its value and its first and second derivative at the margins y * score.
+LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge, "modified_huber": _modified_huber}
 
 
 class LossSums(NamedTuple):
@@ -41,33 +59,30 @@ class Solution(NamedTuple):
 Solver = Generator[np.ndarray, LossSums, Solution]
 
 
-def solve_together(
-    solvers: Sequence[Solver], evaluate: Callable[[list[int], list[np.ndarray]], Iterable[LossSums]]
-) -> list[Solution]:
-    """Run all solvers. ``evaluate(places, weights)`` serves the unfinished ones with a single pass."""
-    wanted = {place: next(solver) for place, solver in enumerate(solvers)}
-    solutions = {}
-    while wanted:
-        places = list(wanted)
-        results = evaluate(places, list(wanted.values()))
-        with _stepping:
-            for place, sums in zip(places, results, strict=True):
-                try:
-                    wanted[place] = solvers[place].send(sums)
-                except StopIteration as finished:
-                    solutions[place] = finished.value
-                    del wanted[place]
-    return [solutions[place] for place in range(len(solvers))]
+def solve_together(solvers: Sequence[Generator], serve: Callable[[list[int], list], Iterable]) -> list:
+    """Run all solvers. ``serve(places, requests)`` answers the unfinished ones at once; None lets one wait."""
+    requests, solutions, answers = {}, {}, dict.fromkeys(range(len(solvers)))
+    while True:
+        for place, answer in answers.items():
+            try:
+                requests[place] = solvers[place].send(answer)
+            except StopIteration as finished:
+                solutions[place] = finished.value
+                requests.pop(place, None)
+        if not requests:
+            return [solutions[place] for place in range(len(solvers))]
+        served = zip(requests, serve(list(requests), list(requests.values())), strict=True)
+        answers = {place: answer for place, answer in served if answer is not None}
 
 
 def dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("i,i", left, right))  # Unlike np.dot, this starts no BLAS threads.
 
 
-def _is_negligible(decrease: float, limit: float) -> bool:
-    if not np.isfinite([decrease, limit]).all():
+def is_negligible(decrease: float, objective: float, share: float = TOLERANCE / 1000) -> bool:
+    if not np.isfinite([decrease, objective]).all():
         raise FloatingPointError("the loss overflows; scale the columns down")
-    return decrease <= limit
+    return decrease <= share * abs(objective)
 
 
 def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: Iterable[np.ndarray]) -> np.ndarray:
@@ -86,52 +101,36 @@ def _curved_step(slope: np.ndarray, diagonal: np.ndarray, history: Iterable[np.n
     return step.astype(float)
 
 
-def quasi_newton(weights: np.ndarray, cost: float, penalty: str, tolerance: float = TOLERANCE) -> Solver:
-    """From ``weights`` on, L-BFGS for penalty ``l2`` (half the squared weights) and its orthant-wise form for ``l1``.
+def quasi_newton(size: int, cost: float) -> Solver:
+    """L-BFGS for the ``l2`` penalty, with steps scaled by the estimated diagonal of the Hessian.
 
-    Word frequencies differ by orders of magnitude, so steps are scaled by the estimated diagonal of
-    the Hessian.
+    It serves losses whose sums have only single precision, and ends when a step promises less than ``TOLERANCE``.
     """
-    is_l1 = {"l1": True, "l2": False}[penalty]
+    ridge, history = np.append(np.ones(size - 1), 0), deque(maxlen=_MEMORY)
 
     def assess(point: np.ndarray, sums: LossSums) -> LossSums:
         value, gradient, curvature = (cost * part for part in sums)
-        if is_l1:
-            return LossSums(value + np.abs(point[:-1]).sum(), gradient, curvature)
-        gradient[:-1] += point[:-1]
-        curvature[:-1] += 1
-        return LossSums(value + dot(point[:-1], point[:-1]) / 2, gradient, curvature)
+        return LossSums(value + dot(ridge * point, point) / 2, gradient + ridge * point, curvature + ridge)
 
-    size, history = len(weights), deque(maxlen=_MEMORY)
+    weights = np.zeros(size)
     here = assess(weights, (yield weights))
     while True:
-        slope, free, recent = here.gradient, slice(None), history
-        if is_l1:
-            # Weights that the penalty holds at 0 take no part, and the others keep to one side of 0.
-            free = np.append(np.flatnonzero((weights[:-1] != 0) | (np.abs(slope[:-1]) > 1)), size - 1)
-            side = np.sign(np.where(weights[free] != 0, weights[free], -slope[free]))
-            side[-1] = 0
-            slope, recent = slope[free] + side, [pair.take(free, axis=1) for pair in history]
-        start, step = weights[free], _curved_step(slope, here.curvature[free], recent)
-        promised = -dot(slope, step)
+        step = _curved_step(here.gradient, here.curvature, history)
+        promised = -dot(here.gradient, step)
         length = min(1.0, here.value / promised) if promised > 0 else 0.0
         while True:
-            if _is_negligible(length * promised, tolerance * max(here.value, cost)):
+            if is_negligible(length * promised, max(here.value, cost), TOLERANCE):
                 return Solution(weights, here.value)
-            reached = start + length * step
-            if is_l1:
-                reached *= reached * side >= 0
-            trial = np.zeros(size)
-            trial[free] = reached
+            trial = weights + length * step
             there = assess(trial, (yield trial))
-            if there.value < here.value + _SUFFICIENT_DECREASE * min(dot(slope, reached - start), 0):
+            if there.value < here.value - SUFFICIENT_DECREASE * length * promised:
                 break
-            length *= _SHRINK
+            length *= SHRINK
         history.append(np.array([trial - weights, there.gradient - here.gradient], np.float32))
         weights, here = trial, there
 
 
-def newton(size: int, cost: float, tolerance: float = TOLERANCE) -> Solver:
+def newton(size: int, cost: float) -> Solver:
     """Damped Newton steps for the ``l2`` penalty: few passes at any scaling, given the whole Hessian."""
     ridge = np.append(np.ones(size - 1), 0)
 
@@ -148,11 +147,11 @@ def newton(size: int, cost: float, tolerance: float = TOLERANCE) -> Solver:
         step = -np.linalg.solve(here.curvature, here.gradient)
         promised, length = -dot(here.gradient, step), 1.0
         while True:
-            if _is_negligible(length * promised, tolerance * max(here.value, cost)):
+            if is_negligible(length * promised, max(here.value, cost)):
                 return Solution(weights, here.value)
             trial = weights + length * step
             there = assess(trial, (yield trial))
-            if there.value < here.value - _SUFFICIENT_DECREASE * length * promised:
+            if there.value < here.value - SUFFICIENT_DECREASE * length * promised:
                 break
-            length *= _SHRINK
+            length *= SHRINK
         weights, here = trial, there

@@ -1,58 +1,28 @@
-"""Choosing the splits of decision trees from histograms of classes by node, column and code.
+"""Growing decision trees level by level, whether one task holds their rows or many do.
 
-Everything random is a hash of a node's key, which follows from its tree and its path. A node is thus
-split in the same way whether one task holds its rows or many do.
+Everything random is a hash of a node's key, which follows from its tree and its path, and cuts are exact.
+A node is thus split in the same way wherever that happens.
 """
 
-import functools
-import math
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 
-from reeltone.models.binned import BinnedBlock, Coding, Histogram
-from reeltone.models.blocks import run_starts
-from reeltone.models.trees import Branches, Level
+from reeltone.models.blocks import Block, KeyIndex, in_steps, mixed, run_starts, uniform
+from reeltone.models.cuts import ROUNDING, Cuts, Histogram, narrow
+from reeltone.models.trees import NOWHERE, Level, Trees
 
-_CELLS_PER_STEP = 2**21
-
-
-def mixed(*numbers: np.ndarray | int) -> np.ndarray:
-    """A 64-bit hash of the arguments, element by element (SplitMix64)."""
-    state = np.zeros(1, np.uint64)
-    for number in numbers:
-        state = state + np.asarray(number).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
-    return state
-
-
-def uniform(*numbers: np.ndarray | int) -> np.ndarray:
-    """Random numbers in [0, 1) that depend only on the arguments."""
-    return (mixed(*numbers) >> np.uint64(11)) / 2.0**53
-
-
-class Splits(NamedTuple):
-    """``moved`` counts, by class, the rows that each split takes out of its node."""
-
-    node: np.ndarray
-    column: np.ndarray
-    threshold: np.ndarray
-    moved: np.ndarray
-    gain: np.ndarray
-
-    def take(self, places: np.ndarray) -> "Splits":
-        return Splits(*(field[..., places] for field in self))
-
-    @classmethod
-    def joined(cls, parts: list["Splits"]) -> "Splits":
-        return cls(*map(np.hstack, zip(*parts)))
+_CELLS_PER_STEP = 2**19
+# In a node of at most so many rows, gains compare as floats just as they do as fractions.
+_EXACT_IN_FLOATS = 512
 
 
 class Nodes(NamedTuple):
-    """The leaves of growing trees. ``counts`` has their rows by class, and they may grow ``headroom`` levels deeper."""
+    """``counts`` has their rows by class, and they may grow ``headroom`` levels deeper."""
 
     trees: np.ndarray
     keys: np.ndarray
@@ -63,55 +33,64 @@ class Nodes(NamedTuple):
         return Nodes(*(field[..., places] for field in self))
 
 
-@dataclass(frozen=True)
-class Growth:
-    """Growing trees, and the splits that have made them."""
+class Frontier(NamedTuple):
+    """The nodes of a level, and which are ``due`` to be split. With ``any_column``, their own draw could not."""
 
     nodes: Nodes
-    levels: tuple[Level, ...] = ()
-    gains: tuple[np.ndarray, ...] = ()
-
-    def split(self, tried: np.ndarray, splits: Splits) -> "Growth":
-        """One level deeper. Those of the ``tried`` nodes that have no split are closed."""
-        parents = self.nodes.take(splits.node)
-        pairs, tests = np.unique(parents.trees << 32 | splits.column, return_inverse=True)
-        indices = (values.astype(np.int32) for values in (splits.node, tests))
-        level = Level(*np.divmod(pairs, 2**32), *indices, splits.threshold, len(self.nodes.trees))
-        children = Nodes(parents.trees, mixed(parents.keys, 1), splits.moved, parents.headroom - 1)
-        nodes = Nodes(*map(np.hstack, zip(self.nodes, children)))
-        nodes.headroom[tried] = 0
-        nodes.headroom[splits.node], nodes.keys[splits.node] = children.headroom, mixed(parents.keys, 0)
-        nodes.counts[:, splits.node] -= splits.moved
-        return Growth(nodes, (*self.levels, level), (*self.gains, splits.gain))
-
-    def branches(self, is_leaf: np.ndarray | bool = True) -> Branches:
-        negatives, positives = self.nodes.counts
-        return Branches(self.levels, np.append(is_leaf * positives / np.maximum(negatives + positives, 1), 0))
-
-    def gains_by_column(self) -> tuple[list[int], list[float]]:
-        split_on = np.hstack([np.zeros(0, int), *(level.columns[level.tests] for level in self.levels)])
-        columns, places = np.unique(split_on, return_inverse=True)
-        return columns.tolist(), np.bincount(places, np.hstack([[], *self.gains])).tolist()
+    due: np.ndarray
+    any_column: bool = False
 
 
-class Frontier(NamedTuple):
-    """The nodes to be split. With ``any_column``, their draw held no column that can split them."""
+class Seats(NamedTuple):
+    """Row ``rows[i]`` of the block counts ``times[i]`` times in node ``nodes[i]`` of the present level."""
 
-    growth: Growth
-    open_nodes: np.ndarray
-    any_column: bool = False
+    block: Block
+    rows: np.ndarray
+    nodes: np.ndarray
+    times: np.ndarray
+
+    def moved_on(self, level: Level) -> "Seats":
+        """The seats one level deeper."""
+        kept = np.flatnonzero(level.columns[self.nodes] != NOWHERE)
+        rows = self.rows[kept]
+        return Seats(self.block, rows, level.children_for(self.block, rows, self.nodes[kept]), self.times[kept])
+
+    def chart(self, trees: np.ndarray) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function that says which pairs of a node and a sorted cell have a seat, and which seats they have."""
+        distinct, lanes = np.unique(trees, return_inverse=True)
+        firsts, seat_at = lanes * len(self.block), np.full(len(distinct) * len(self.block), NOWHERE, np.int32)
+        seat_at[firsts[self.nodes] + self.rows] = np.arange(len(self.rows))
+        node_of = np.append(self.nodes, NOWHERE)
+
+        def find(nodes: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            seats = seat_at.take(firsts.take(nodes) + self.block.by_column.rows.take(cells))
+            found = np.flatnonzero(node_of.take(seats) == nodes)
+            return found, seats[found]
+
+        return find
+
+    def histogram(self, groups: np.ndarray, seats: np.ndarray, cells: np.ndarray, shifts) -> Histogram:
+        counted = self.times[seats].astype(int)
+        positives = counted * (self.block.signs[self.rows[seats]] > 0)
+        sums = np.stack([counted - positives, positives])
+        return Histogram.of_cells(groups, self.block.by_column.values[cells], sums, shifts)
+
+    def count_within(self, asked: Cuts, shifts: np.ndarray, trees: np.ndarray) -> Iterator[Histogram]:
+        """Parts of a histogram with a group for each of the open cuts ``asked``."""
+        find = self.chart(trees)
+        for groups, cells in self.block.by_column.cells_between(asked.columns, asked.lows, asked.highs):
+            found, seats = find(asked.nodes[groups], cells)
+            yield self.histogram(groups[found], seats, cells[found], shifts[groups[found]])
 
 
 @dataclass(frozen=True)
 class Splitter:
-    """Splits each node by Gini impurity on the best of ``n_drawn`` columns of its own.
+    """Splits each node by Gini impurity on the best of ``n_drawn`` columns that it draws for itself.
 
-    The columns form ``n_drawn`` strata by their remainder, and a node draws one from each. So it is as
-    easy to list a node's columns as to tell whether a cell is in one. If none of them can split the
-    node, it draws on until it meets a column that can.
+    If none of them can split the node, it draws on until it meets a column that can. Equal gains go to the
+    column that was drawn first, or to the earlier one if all are drawn, and then to the lower cut.
     """
 
-    coding: Coding
     n_columns: int
     n_drawn: int
     random_cuts: bool
@@ -122,113 +101,121 @@ class Splitter:
         is_large = nodes.counts.sum(axis=0) >= max(self.min_split_rows, 2 * self.min_leaf_rows)
         return nodes.counts.all(axis=0) & is_large & (nodes.headroom > 0) & (self.n_columns > 0)
 
-    def grow(self, growth: Growth, find_splits: Callable[[Frontier], Splits], leave_rows: int = 0) -> Growth:
-        """Split all open nodes of more than ``leave_rows`` rows, level by level."""
-        while (is_due := self.is_open(growth.nodes) & (growth.nodes.counts.sum(axis=0) > leave_rows)).any():
-            due = np.flatnonzero(is_due)
-            found = [find_splits(Frontier(growth, due))]
-            is_due[found[0].node] = False
-            if is_due.any() and self.n_drawn < self.n_columns:
-                found.append(find_splits(Frontier(growth, np.flatnonzero(is_due), any_column=True)))
-            growth = growth.split(due, Splits.joined(found))
-        return growth
-
-    def count(
-        self, block: BinnedBlock, node_of: np.ndarray, times: np.ndarray, frontier: Frontier
-    ) -> Iterator[Histogram]:
-        """Parts of a histogram whose groups are node * ``n_columns`` + column. A row counts ``times[tree, row]``."""
-        for nodes, cells in self._candidate_cells(block, node_of, frontier):
-            rows = block.rows[cells]
-            counted = times[frontier.growth.nodes.trees[nodes], rows].astype(np.int64)
-            positives = counted * (block.signs[rows] > 0)
-            groups = nodes.astype(np.int64) * self.n_columns + block.columns[cells]
-            yield Histogram(groups, block.codes[cells], np.stack([counted - positives, positives]))
-
-    def best_splits(self, histogram: Histogram, frontier: Frontier) -> Splits:
-        """Each node's best split among complete histograms of some of its columns."""
-        leaves = frontier.growth.nodes
-        groups, codes, counts = self._with_absent_cells(histogram, leaves)
-        nodes, columns = np.divmod(groups, self.n_columns)
-        starts, values = run_starts(groups), self.coding.decode(codes)
-        lengths = np.diff(starts, append=len(groups))
-        below = np.flatnonzero(groups[:-1] == groups[1:])  # The bins that a cut can lie just above.
-        if self.random_cuts:
-            lowest, highest = values[starts], values[starts + lengths - 1]
-            chance = uniform(leaves.keys[nodes[starts]], ~columns[starts])
-            cuts = np.repeat(lowest + chance * (highest - lowest), lengths)[below]
-            is_drawn = (values[below] <= cuts) & (cuts < values[below + 1])
-            below, cuts = below[is_drawn], cuts[is_drawn]
-        else:
-            cuts = (values[below] + values[below + 1]) / 2
-
-        whole, through = leaves.counts[:, nodes[below]], np.cumsum(counts, axis=1)
-        left = through[:, below] - (through - counts)[:, np.repeat(starts, lengths)[below]]
-        thresholds = self.coding.threshold(cuts, codes[below], codes[below + 1])
-        gains = np.maximum(_purity(left) + _purity(whole - left) - _purity(whole), 0)
-        splits = Splits(nodes[below], columns[below], thresholds, np.where(thresholds >= 0, whole - left, left), gains)
-        smaller_sides = np.minimum(left.sum(axis=0), (whole - left).sum(axis=0))
-        return self.best_per_node(splits.take(smaller_sides >= self.min_leaf_rows), frontier)
-
-    def best_per_node(self, splits: Splits, frontier: Frontier) -> Splits:
-        """The highest gain, ties to the column drawn first; with ``any_column``, the best cut of that column."""
-
-        def turn(some: Splits) -> np.ndarray:
-            return uniform(frontier.growth.nodes.keys[some.node], some.column + 2)
-
-        def keep_highest(some: Splits, merit: Callable[[Splits], np.ndarray]) -> Splits:
-            starts, merits = run_starts(some.node), merit(some)
-            highest = np.repeat(np.maximum.reduceat(merits, starts), np.diff(starts, append=len(merits)))
-            return some.take(merits == highest)
-
-        merits = [lambda some: some.gain, turn][:: -1 if frontier.any_column else 1]
-        best = functools.reduce(keep_highest, merits, splits.take(np.argsort(splits.node, kind="stable")))
-        return best.take(run_starts(best.node))
-
-    def _drawn(self, keys: np.ndarray, strata: np.ndarray) -> np.ndarray:
-        sizes = (self.n_columns - 1 - strata) // self.n_drawn + 1
-        return strata + self.n_drawn * (uniform(keys + strata.astype(np.uint64)) * sizes).astype(np.int64)
-
-    def _candidate_cells(self, block: BinnedBlock, node_of: np.ndarray, frontier: Frontier) -> Iterator[tuple]:
-        """Pairs of a node and a cell. A large node looks through its columns, and a small one through its rows."""
-        trees, keys, *_ = frontier.growth.nodes
-        n_rows = np.bincount(node_of.ravel() + 1, minlength=len(trees) + 1)[frontier.open_nodes + 1]
-        cells_per_row = len(block.codes) / max(len(block), 1)
-        cells_per_draw = self.n_drawn + len(block.codes) * self.n_drawn / self.n_columns
-        is_small = (n_rows * cells_per_row < cells_per_draw) | frontier.any_column
-
-        for some in _in_steps(frontier.open_nodes[~is_small], cells_per_draw):
-            draws, cells = block.cells_in(self._drawn(keys[some, None], np.arange(self.n_drawn)).ravel())
-            nodes = some[draws // self.n_drawn]
-            is_inside = node_of[trees[nodes], block.rows[cells]] == nodes
-            yield nodes[is_inside], cells[is_inside]
-
-        is_listed = np.zeros(len(trees) + 1, bool)
-        is_listed[frontier.open_nodes[is_small]] = True
-        for pairs in _in_steps(np.flatnonzero(is_listed[node_of]), cells_per_row):
-            owners, cells = block.cells_of(pairs % len(block))
-            nodes, columns = node_of.take(pairs)[owners], block.columns[cells]
-            is_drawn = (self._drawn(keys[nodes], columns % self.n_drawn) == columns) | frontier.any_column
-            yield nodes[is_drawn], cells[is_drawn]
-
-    def _with_absent_cells(self, histogram: Histogram, leaves: Nodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Groups, codes and counts, with a bin at 0 for the rows of a node that have no cell in the column."""
-        starts = run_starts(histogram.groups)
-        groups = histogram.groups[starts]
-        absent = leaves.counts[:, groups // self.n_columns] - np.add.reduceat(histogram.sums, starts, axis=1)
-        has_absent = absent.any(axis=0)
-        places = (starts + np.add.reduceat(histogram.codes < 0, starts, dtype=np.int64))[has_absent]
-        return (
-            np.insert(histogram.groups, places, groups[has_absent]),
-            np.insert(histogram.codes, places, 0),
-            np.insert(histogram.sums, places, absent[:, has_absent], axis=1),
-        )
-
-
-def _in_steps(items: np.ndarray, cells_per_item: float) -> list[np.ndarray]:
-    return np.array_split(items, math.ceil(len(items) * cells_per_item / _CELLS_PER_STEP) or 1)
-
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """A node's number of rows times one minus its Gini impurity."""
-    negative, positive = counts.astype(float)
-    return (negative * negative + positive * positive) / (negative + positive)
+    def grow(
+        self, roots: Nodes, find_cuts: Callable[[Frontier], Cuts], move_on: Callable[[Level], None], leave_rows: int = 0
+    ) -> tuple[Trees, Nodes]:
+        """Split all open nodes of more than ``leave_rows`` rows. ``move_on`` takes the rows to the next level."""
+        nodes, grown, n_grown = roots, [], 0
+        while len(nodes.trees):
+            due = np.flatnonzero(self.is_open(nodes) & (nodes.counts.sum(axis=0) > leave_rows))
+            cuts = find_cuts(Frontier(nodes, due)) if len(due) else Cuts.anywhere_in(due, due)
+            if len(cuts.nodes) < len(due) and self.n_drawn < self.n_columns:
+                cuts = Cuts.joined([cuts, find_cuts(Frontier(nodes, np.setdiff1d(due, cuts.nodes), any_column=True))])
+            level, n_grown = Level.of_leaves(nodes.counts), n_grown + len(nodes.trees)
+            level.columns[cuts.nodes], level.cuts[cuts.nodes], level.gains[cuts.nodes] = cuts.columns, cuts.at, cuts.gains
+            level.children[cuts.nodes] = np.arange(2 * len(cuts.nodes)).reshape(-1, 2)
+            in_whole_tree = level.children + np.int32(n_grown) * (level.children != NOWHERE)
+            grown.append((level._replace(children=in_whole_tree), nodes))
+            parents, sides = nodes.take(np.repeat(cuts.nodes, 2)), np.tile([0, 1], len(cuts.nodes))
+            counts = np.abs(sides * parents.counts - np.repeat(cuts.left, 2, axis=1))
+            nodes = Nodes(parents.trees, mixed(parents.keys, sides), counts, parents.headroom - 1)
+            if len(cuts.nodes):
+                move_on(level)
+        levels, all_nodes = zip(*grown)
+        return Trees.of(len(roots.trees), *levels), Nodes(*map(np.hstack, zip(*all_nodes)))
+
+    def grow_in_task(self, roots: Nodes, seats: Seats) -> Trees:
+        """Grow whole trees on the rows at hand; every cell is a bin of its own."""
+
+        def find_cuts(frontier: Frontier) -> Cuts:
+            return Cuts.joined(self.cuts_in_columns(part, frontier) for part in self.count(seats, frontier, shift=0))
+
+        def move_on(level: Level) -> None:
+            nonlocal seats
+            seats = seats.moved_on(level)
+
+        return self.grow(roots, find_cuts, move_on)[0]
+
+    def count(self, seats: Seats, frontier: Frontier, shift: int) -> Iterator[Histogram]:
+        """Sorted histograms of some whole nodes each, whose groups are node * ``n_columns`` + column."""
+        columns = seats.block.by_column.columns
+        for places, cells in self._drawn_cells(seats, frontier):
+            nodes = seats.nodes[places].astype(np.int64)
+            order = np.argsort(nodes * len(columns) + cells, kind="stable")
+            yield seats.histogram((nodes * self.n_columns + columns[cells])[order], places[order], cells[order], shift)
+
+    def cuts_in_columns(self, histogram: Histogram, frontier: Frontier) -> Cuts:
+        """The ``leading`` cuts, given complete results of ``count`` for some nodes' columns."""
+        nodes, columns = np.divmod(histogram.groups[run_starts(histogram.groups)], self.n_columns)
+        chances = uniform(frontier.nodes.keys[nodes], ~columns) if self.random_cuts else None
+        return self.leading(narrow(Cuts.anywhere_in(nodes, columns), histogram, frontier.nodes.counts, chances), frontier)
+
+    def leading(self, cuts: Cuts, frontier: Frontier) -> Cuts:
+        """Each node's best known cut, and the open ones that could still beat it."""
+        counts, n_left = frontier.nodes.counts, cuts.left.sum(axis=0)
+        sizes = counts.sum(axis=0)
+        if self.min_leaf_rows > 1:
+            cuts = cuts.take(cuts.is_open | (np.minimum(n_left, sizes[cuts.nodes] - n_left) >= self.min_leaf_rows))
+
+        def turns(some: Cuts) -> np.ndarray:
+            if self.n_drawn == self.n_columns:
+                return 1 - some.columns / self.n_columns
+            return uniform(frontier.nodes.keys[some.nodes], some.columns + 2)
+
+        def not_behind(some: Cuts, merits: np.ndarray) -> Cuts:
+            best_known = np.zeros(len(sizes))
+            np.maximum.at(best_known, some.nodes, merits * ~some.is_open)
+            return some.take(merits >= (1 - ROUNDING) * best_known[some.nodes])
+
+        cuts = not_behind(cuts, turns(cuts)) if frontier.any_column else cuts
+        cuts = not_behind(cuts, cuts.gains)
+        known = cuts.take(~cuts.is_open)
+        is_close = (np.bincount(known.nodes)[known.nodes] > 1) & (sizes[known.nodes] > _EXACT_IN_FLOATS)
+        merits = known.gains.copy()
+        merits[is_close] = _exact_ranks(known.left[:, is_close], counts[:, known.nodes[is_close]])
+        order = np.lexsort((known.at, -turns(known), -merits, known.nodes))
+        return Cuts.joined([known.take(order[run_starts(known.nodes[order])]), cuts.take(cuts.is_open)])
+
+    def draw(self, keys: np.ndarray) -> np.ndarray:
+        """For each node, a sorted line of ``n_drawn`` different columns; every such set is equally likely."""
+        drawn, pending = np.zeros((len(keys), self.n_drawn), np.int32), np.arange(len(keys))
+        owners, places = pending[:, None], np.arange(self.n_drawn)
+        for attempt in itertools.count():
+            chances = uniform(keys[owners] + (attempt * self.n_drawn + places).astype(np.uint64))
+            drawn[(owners, places) if attempt else ...] = chances * self.n_columns
+            drawn[pending] = lines = np.sort(drawn[pending])
+            repeating, places = np.divmod(np.flatnonzero(lines[:, 1:] == lines[:, :-1]), max(self.n_drawn - 1, 1))
+            if not len(places):
+                return drawn
+            owners, pending = pending[repeating], pending[repeating[run_starts(repeating)]]
+
+    def _drawn_cells(self, seats: Seats, frontier: Frontier) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a seat and a sorted cell. A large node looks through its columns, a small one through its rows."""
+        block, (trees, keys, *_) = seats.block, frontier.nodes
+        own_cells = np.bincount(seats.nodes, 1 + np.diff(block.row_starts)[seats.rows], len(keys))
+        due, takes_all = frontier.due[own_cells[frontier.due] > 0], frontier.any_column or self.n_drawn == self.n_columns
+        cells_per_draw = self.n_drawn * (1 + len(block.rows) / self.n_columns)
+        is_small = takes_all | (own_cells[due] < cells_per_draw)
+
+        large, find = due[~is_small], None if is_small.all() else seats.chart(trees)
+        for some in in_steps(large, np.full(len(large), cells_per_draw), _CELLS_PER_STEP):
+            draws, cells = block.by_column.cells_in(self.draw(keys[some]).ravel())
+            found, places = find(some[draws // self.n_drawn], cells)
+            yield places, cells[found]
+
+        for some in in_steps(due[is_small], own_cells[due[is_small]] + self.n_drawn * (not takes_all), _CELLS_PER_STEP):
+            places = np.flatnonzero(np.bincount(some, minlength=len(keys)).astype(bool)[seats.nodes])
+            owners, cells = block.cells_of(seats.rows[places])
+            if not takes_all:
+                drawn = KeyIndex((some[:, None] * self.n_columns + self.draw(keys[some])).ravel())
+                firsts = seats.nodes[places].astype(np.int64) * self.n_columns
+                found, _ = drawn.find(firsts[owners] + block.columns[cells])
+                owners, cells = owners[found], cells[found]
+            yield places[owners], block.by_column.places[cells]
+
+
+def _exact_ranks(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Numbers that order the cuts of each node as their gains do when they are computed without rounding."""
+    sides = zip(*left.tolist(), *(whole - left).tolist())
+    gains = [Fraction((a * d - b * c) ** 2, (a + b) * (c + d)) for a, b, c, d in sides]
+    return np.unique(np.array(gains, object), return_inverse=True)[1]

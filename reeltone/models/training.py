@@ -1,21 +1,23 @@
 """Fitting several classifiers side by side and predicting with all of them in one scan."""
 
 import functools
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reeltone.frames import union_all, with_fields
-from reeltone.models.base import FoldScores, GridSearch, Learner, Model, TunedModel
+from reeltone.frames import union_all
+from reeltone.models.base import GridSearch, Learner, Model
 from reeltone.models.blocks import Block
+from reeltone.models.boosting import AdaBoost, GradientBoosting, boost_together
 from reeltone.models.dataset import Dataset
 from reeltone.models.features import ROW_COLUMNS, Features
-from reeltone.models.linear import LinearClassifier, cross_validate_linear, fit_linear
-from reeltone.session import concurrently, map_concurrently
-from reeltone.sharing import share
+from reeltone.models.linear import LinearClassifier, fit_linear_together
+from reeltone.session import map_concurrently
 
 _OUTPUT_FIELDS = "model string, score double, p1 double, prediction int"
 
@@ -28,31 +30,33 @@ class Trained(NamedTuple):
     predictions: DataFrame
 
 
-def _is_linear(learner: Learner) -> bool:
-    return isinstance(learner.learner if isinstance(learner, GridSearch) else learner, LinearClassifier)
+def _way_to_share_passes(learner: Learner) -> Callable | None:
+    if isinstance(learner.learner if isinstance(learner, GridSearch) else learner, LinearClassifier):
+        return fit_linear_together
+    return boost_together if isinstance(learner, AdaBoost | GradientBoosting) else None
 
 
-def _fit_linear_together(learners: Learners, data: Dataset) -> dict[str, Model]:
-    """Validate the candidates of all searches in the same passes, and then fit all final models in the same."""
-    searches = {name: learner for name, learner in learners.items() if isinstance(learner, GridSearch)}
-    folds: dict[str, FoldScores] = {}
-    for k in {search.k for search in searches.values()}:
-        steps = [(name, step) for name, one in searches.items() if one.k == k for step in range(len(one.strengths))]
-        scores = cross_validate_linear(data, [searches[name].candidate(step) for name, step in steps], k)
-        for name in dict(steps):
-            folds[name] = FoldScores(scores.correct[[owner == name for owner, _ in steps]], scores.rows)
-    finals = {**learners, **{name: searches[name].candidate(folds[name].best_step) for name in searches}}
-    models = dict(zip(finals, fit_linear(data, [(final, None) for final in finals.values()])))
-    return models | {name: TunedModel(models[name], searches[name].strengths, folds[name]) for name in searches}
+def fit_groups(groups: Sequence[tuple[Dataset, Learners]]) -> list[dict[str, Model]]:
+    """Fit each group's learners on its dataset, all side by side.
+
+    The linear models of all groups share their passes, and so do the boosted ones.
+    """
+    teams = defaultdict(dict)
+    for place, (data, learners) in enumerate(groups):
+        for name, learner in learners.items():
+            teams[_way_to_share_passes(learner) or (place, name)][place, name] = learner, data
+
+    def fit_team(team: Callable | tuple) -> dict[tuple, Model]:
+        fits = list(teams[team].values())
+        return dict(zip(teams[team], team(fits) if callable(team) else [learner.fit(data) for learner, data in fits]))
+
+    models = {key: one for found in map_concurrently(groups[0][0].spark, fit_team, teams) for key, one in found.items()}
+    return [{name: models[place, name] for name in learners} for place, (_, learners) in enumerate(groups)]
 
 
 def fit_all(learners: Learners, data: Dataset) -> dict[str, Model]:
-    """Fit each named learner, all side by side and on shared copies of the rows."""
-    linear = {name: learner for name, learner in learners.items() if _is_linear(learner)}
-    others = {name: functools.partial(learner.fit, data) for name, learner in learners.items() if name not in linear}
-    with data.training.kept():
-        together, *apart = concurrently(data.spark, lambda: _fit_linear_together(linear, data), *others.values())
-    return together | dict(zip(others, apart))
+    """Fit each named learner on the same dataset."""
+    return fit_groups([(data, learners)])[0]
 
 
 def _outputs(name: str, model: Model, scores: np.ndarray) -> dict:
@@ -70,14 +74,9 @@ def _predict_block(models: Models, block: Block) -> Iterator[dict]:
 
 
 def _predict_by_join(name: str, model: Model, data: Dataset) -> DataFrame:
-    scores, get_model = model.scores_by_join(data), share(data.spark, model).get
-
-    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outputs = functools.partial(_outputs, name, get_model())
-        for batch in batches:
-            yield pa.record_batch({key: batch[key] for key in ROW_COLUMNS} | outputs(batch["score"].to_numpy()))
-
-    return scores.mapInArrow(complete, with_fields(scores.select(*ROW_COLUMNS), _OUTPUT_FIELDS))
+    p1 = 0.5 + 0.5 * F.tanh(0.5 * F.col("score"))
+    outputs = F.lit(name).alias("model"), "score", p1.alias("p1"), (p1 > 0.5).cast("int").alias("prediction")
+    return model.scores_by_join(data).select(*ROW_COLUMNS, *outputs)
 
 
 def predict(models: Models, data: Dataset) -> DataFrame:
@@ -93,12 +92,10 @@ def train(*groups: tuple[Features, Learners], scoring: Column | None = None) ->
     """Fit each group's learners on its features. Returns all models, and their predictions for the rows
     that ``scoring`` picks, by default all.
     """
-
-    def train_group(group: tuple[Features, Learners]) -> Trained:
-        features, learners = group
-        data = Dataset.of(features)
-        models = fit_all(learners, data)
-        return Trained(models, predict(models, data if scoring is None else data.where(scoring)))
-
-    fitted, predictions = zip(*map_concurrently(groups[0][0].columns.sparkSession, train_group, groups))
+    features, learners = zip(*groups)
+    spark = features[0].columns.sparkSession
+    datasets = map_concurrently(spark, Dataset.of, features)
+    fitted = fit_groups(list(zip(datasets, learners)))
+    scored = (data if scoring is None else data.where(scoring) for data in datasets)
+    predictions = map_concurrently(spark, lambda group: predict(*group), zip(fitted, scored))
     return Trained({name: model for models in fitted for name, model in models.items()}, union_all(predictions))

@@ -1,148 +1,141 @@
 """Decision trees as arrays, and sending rows through them.
 
-A split moves the rows that differ from 0 in its test to a new node and leaves the others where they
-are. So every node is a leaf, and routing visits only the stored cells of the tested columns.
-
-A forest consists of its *crown*, the top levels of all trees, and of *groves*: sets of subtrees that
-start at leaves of the crown and that one task has grown.
+A forest is a table of *pieces* of bounded size. A piece holds the top levels of some trees, or some
+subtrees, each behind the tests that lead to it. In every tree a row reaches a leaf of just one piece, so
+tasks can read the pieces one after the other and add up their votes, while the rows stay where they are.
 """
 
-import functools
-import math
 import pickle
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone import storage
 from reeltone.models.base import Model
-from reeltone.models.binned import BinnedBlock, Coding, leaves_zero
-from reeltone.models.blocks import Block, run_starts
+from reeltone.models.blocks import Block, in_steps
 from reeltone.models.dataset import Dataset
 
 NOWHERE = -1
-# A stored grove: its pickled ``Branches``, and the column and the decrease in impurity of each split.
-GROVE_FIELDS = "grove int, branches binary, columns array<int>, gains array<double>"
+# A stored piece: its pickled ``Trees``, and the decrease in impurity that it owes to each column.
+PIECE_FIELDS = "piece binary, columns array<int>, gains array<double>"
 
-_ROWS_PER_GROVE_COPY = 2**15
+_WALKS_PER_STEP = 2**17
+# Votes are multiples of this, so they add up to the same in any order.
+_VOTE_UNIT = 2.0**-36
 
 
 class Level(NamedTuple):
-    """The splits of one level. They test the distinct pairs ``trees[t], columns[t]``.
+    """Nodes that send a row to the first of their two ``children`` if its value is at most their cut.
 
-    Split i tests pair ``tests[i]`` in ``nodes[i]`` against ``thresholds[i]`` and creates node ``first_new + i``.
+    The column of a leaf is ``NOWHERE``, and its ``shares`` are those of class 1.
     """
 
-    trees: np.ndarray
     columns: np.ndarray
-    nodes: np.ndarray
-    tests: np.ndarray
-    thresholds: np.ndarray
-    first_new: int
-
-
-def route(block: BinnedBlock, node_of: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """Move rows on through ``levels``. ``node_of[tree, row]``, a node or ``NOWHERE``, is changed in place."""
-    flat = node_of.reshape(-1)
-    test_of, split_of = np.full((2, levels[-1].first_new + 1 if levels else 0), -1, np.int32)
-    for level in levels:
-        test_of[level.nodes], split_of[level.nodes] = level.tests, np.arange(len(level.nodes))
-        tests, cells = block.cells_in(level.columns)
-        places = (level.trees * len(block)).take(tests) + block.rows.take(cells)
-        nodes = flat.take(places)
-        hits = np.flatnonzero(test_of.take(nodes) == tests)
-        splits = split_of[nodes[hits]]
-        moves = leaves_zero(block.codes[cells[hits]], level.thresholds[splits])
-        flat[places[hits[moves]]] = level.first_new + splits[moves]
-        test_of[level.nodes] = -1
-    return node_of
-
-
-def at_roots(n_trees: int, n_rows: int) -> np.ndarray:
-    """Node t is the root of tree t."""
-    return np.repeat(np.arange(n_trees, dtype=np.int32), n_rows).reshape(n_trees, n_rows)
-
-
-class Branches(NamedTuple):
-    """Finished trees or subtrees. ``shares`` is each node's share of class 1, followed by a 0 for ``NOWHERE``."""
-
-    levels: tuple[Level, ...]
+    cuts: np.ndarray
+    children: np.ndarray
     shares: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, counts: np.ndarray) -> "Level":
+        shares = np.round(counts[1] / np.maximum(counts.sum(axis=0), 1) / _VOTE_UNIT) * _VOTE_UNIT
+        columns, children = (np.full(shape, NOWHERE, np.int32) for shape in (len(shares), (len(shares), 2)))
+        return cls(columns, np.zeros(len(shares)), children, shares, np.zeros(len(shares)))
 
-    def votes(self, node_of: np.ndarray) -> np.ndarray:
-        return sum(self.shares[leaves] for leaves in node_of)
+    def children_for(self, block: Block, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return self.children.take(2 * nodes + (block.values_at(rows, self.columns.take(nodes)) > self.cuts.take(nodes)))
 
 
-class Handover(NamedTuple):
-    """Where the rows of each leaf of the crown go on: to ``groves[node]``, or ``NOWHERE``, at its node ``roots[node]``.
+class Trees(NamedTuple):
+    """A child that is ``NOWHERE`` lies in another piece.
 
-    Grove g has subtrees of the trees from ``first_trees[g]`` to ``last_trees[g]``.
+    Only a row with a cell in column ``entries[i]``, unless that is ``NOWHERE``, can get from ``roots[i]`` to a leaf.
     """
 
-    groves: np.ndarray
+    nodes: Level
     roots: np.ndarray
-    first_trees: np.ndarray
-    last_trees: np.ndarray
-
-    def deal(self, node_of: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each grove that any rows reach: its number, those rows, and their nodes in its trees."""
-        groves = self.groves[node_of].ravel()
-        order = np.argsort(groves, kind="stable")[np.count_nonzero(groves == NOWHERE) :]
-        for pairs in np.split(order, run_starts(groves[order]))[1:]:
-            grove, (trees, rows) = int(groves[pairs[0]]), np.divmod(pairs, node_of.shape[1])
-            distinct, places = np.unique(rows, return_inverse=True)
-            starts = np.full((self.last_trees[grove] - self.first_trees[grove] + 1, len(distinct)), NOWHERE, np.int32)
-            starts[trees - self.first_trees[grove], places] = self.roots[node_of.take(pairs)]
-            yield grove, distinct, starts
+    entries: np.ndarray
+
+    @classmethod
+    def of(cls, n_roots: int, *levels: Level) -> "Trees":
+        """The first nodes are the roots."""
+        return cls(Level(*map(np.concatenate, zip(*levels))), np.arange(n_roots), np.full(n_roots, NOWHERE))
+
+    def leaves_of(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a row and a leaf that it reaches, some at a time."""
+        for some in in_steps(np.arange(len(self.roots)), np.full(len(self.roots), len(block)), _WALKS_PER_STEP):
+            free, gated = (some[(self.entries[some] == NOWHERE) == is_free] for is_free in (True, False))
+            yield from self.walk(block, np.tile(np.arange(len(block)), len(free)), self.roots[free].repeat(len(block)))
+            if len(gated):
+                owners, cells = block.by_column.cells_in(self.entries[gated])
+                yield from self.walk(block, block.by_column.rows[cells], self.roots[gated][owners])
+
+    def walk(self, block: Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``leaves_of``, for rows that start at the given nodes."""
+        while len(rows):
+            is_here, is_inner = nodes != NOWHERE, self.nodes.columns.take(nodes) != NOWHERE
+            arrived, going_on = np.flatnonzero(is_here & ~is_inner), np.flatnonzero(is_here & is_inner)
+            yield rows[arrived], nodes[arrived]
+            rows = rows[going_on]
+            nodes = self.nodes.children_for(block, rows, nodes[going_on])
+
+    def climb(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level from ``targets`` up: which are not yet at a root, their ancestor, and on which side of it."""
+        slots, own = np.full(len(self.nodes.cuts) + 1, NOWHERE), np.arange(len(targets))
+        slots[self.nodes.children.ravel()] = np.arange(self.nodes.children.size)
+        while (has_parent := slots[targets] != NOWHERE).any():
+            own, (targets, sides) = own[has_parent], np.divmod(slots[targets[has_parent]], 2)
+            yield own, targets, sides
+
+    def leading_to(self, targets: np.ndarray, entries: np.ndarray, subtrees: "Trees") -> "Trees":
+        """``subtrees`` in the places of the leaves ``targets``, and of these trees only the ways there."""
+        levels, roots = [subtrees.nodes], subtrees.roots.copy()
+        for own, ancestors, sides in self.climb(targets):
+            level, places = Level.of_leaves(np.zeros((2, len(own)))), np.arange(len(own))
+            level.children[places, sides], roots[own] = roots[own], sum(len(one.cuts) for one in levels) + places
+            levels.append(level._replace(columns=self.nodes.columns[ancestors], cuts=self.nodes.cuts[ancestors]))
+        return Trees(Trees.of(0, *levels).nodes, roots, entries)
+
+    def without(self, leaves: np.ndarray) -> "Trees":
+        children, kept = self.nodes.children.copy(), ~np.isin(self.roots, leaves)
+        children[np.isin(children, leaves)] = NOWHERE
+        return Trees(self.nodes._replace(children=children), self.roots[kept], self.entries[kept])
+
+    def paths(self) -> np.ndarray:
+        """For each node, T and then an L or an R for every step from its root."""
+        paths, nodes = np.full(len(self.nodes.cuts) + 1, "T", object), self.roots
+        while len(nodes):
+            children = self.nodes.children[nodes]
+            paths[children], nodes = paths[nodes, None] + np.array(["L", "R"], object), children[children != NOWHERE]
+        return paths[:-1]
+
+    def as_row(self) -> tuple:
+        is_split = self.nodes.columns != NOWHERE
+        columns, places = np.unique(self.nodes.columns[is_split], return_inverse=True)
+        return pickle.dumps(self), columns.tolist(), np.bincount(places, self.nodes.gains[is_split]).tolist()
 
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """``n_voters`` of the trees had rows to grow on. ``table`` has a row per grove, and one for the crown's gains.
-
-    If that table is small, ``loaded`` has its groves, and rows are scored where they are. Otherwise the
-    rows are shuffled to the groves that they reach.
-    """
+    """``n_voters`` of the trees had rows to grow on, and ``table`` has their pieces."""
 
-    coding: Coding
-    n_trees: int
     n_voters: int
-    crown: Branches
-    handover: Handover
     table: str
-    loaded: dict[int, Branches] | None
 
-    @property
-    def needs_join(self) -> bool:
-        return self.loaded is None
+    def pieces(self) -> Iterator[Trees]:
+        return map(pickle.loads, storage.scan_in_task(self.table, "piece"))
 
     def score(self, block: Block) -> np.ndarray:
-        coded = self.coding(block)
-        node_of = self._leaves_of_crown(coded)
-        votes = self.crown.votes(node_of)
-        for grove, rows, starts in self.handover.deal(node_of):
-            branches, own = self.loaded[grove], coded if len(rows) == len(block) else self.coding(block.take(rows))
-            votes[rows] += branches.votes(route(own, starts, branches.levels))
-        return self._centred(votes)
-
-    def scores_by_join(self, data: Dataset) -> DataFrame:
-        # Groves are about equally busy. Each is repeated as often as it takes to bound the rows that meet one copy.
-        n_visits = data.examples.n_rows * min(self.n_trees / max(len(self.handover.first_trees), 1), 1)
-        n_copies = max(math.ceil(n_visits / _ROWS_PER_GROVE_COPY), 1)
-        copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy")
-        groves = self._stored(data.spark).select("grove", copies, "branches")
-        arrivals = data.score(functools.partial(self._deal, n_copies), "grove int, copy int, rows binary", kept=())
-        meetings = groves.groupBy("grove", "copy").cogroup(arrivals.groupBy("grove", "copy"))
-        coding = self.coding
-        in_groves = meetings.applyInArrow(lambda grove, rows: _vote(coding, grove, rows), "row_id bigint, votes double")
-        votes = data.score(self._votes_of_crown, "votes double").unionByName(in_groves, allowMissingColumns=True)
-        described = (F.max(name).alias(name) for name in ("split_name", "label"))
-        return votes.groupBy("row_id").agg(*described, self._centred(F.sum("votes")).alias("score"))
+        votes = np.zeros(len(block))
+        for piece in self.pieces():
+            for rows, leaves in piece.leaves_of(block):
+                np.add.at(votes, rows, piece.nodes.shares[leaves])
+        return votes / self.n_voters - 0.5 if self.n_voters else votes
 
     def probability(self, scores: np.ndarray) -> np.ndarray:
         return np.clip(scores + 0.5, 0, 1)
@@ -153,29 +146,28 @@ class ForestModel(Model):
         total = splits.agg(F.sum("gain")).first()[0] or 1
         return splits.groupBy("column").agg((F.sum("gain") / total).alias("importance"))
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(GROVE_FIELDS).parquet(self.table)
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """``path, column, cut`` for the inner nodes of a single tree."""
 
-    def _leaves_of_crown(self, block: BinnedBlock) -> np.ndarray:
-        return route(block, at_roots(self.n_trees, len(block)), self.crown.levels)
+        def list_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in (pickle.loads(packed.as_py()) for batch in batches for packed in batch["piece"]):
+                nodes = pa.record_batch({"path": piece.paths(), "column": piece.nodes.columns, "cut": piece.nodes.cuts})
+                yield nodes.filter(piece.nodes.columns != NOWHERE)
 
-    def _votes_of_crown(self, block: Block) -> list[dict]:
-        return [{"votes": self.crown.votes(self._leaves_of_crown(self.coding(block)))}]
+        pieces = self._stored(spark).select("piece")
+        return pieces.mapInArrow(list_splits, "path string, column int, cut double").distinct()
 
-    def _deal(self, n_copies: int, block: Block) -> Iterator[dict]:
-        copy = zlib.crc32(block.row_ids) % n_copies
-        for grove, rows, starts in self.handover.deal(self._leaves_of_crown(self.coding(block))):
-            packed = pickle.dumps((block.take(rows), starts))
-            yield {"grove": np.int32([grove]), "copy": np.int32([copy]), "rows": [packed]}
+    def leaves(self, data: Dataset) -> DataFrame:
+        """``row_id, split_name, label`` and the ``path`` of each row's leaf in a single tree."""
+        return data.score(self._paths_of, "path string")
 
-    def _centred(self, votes: np.ndarray | Column) -> np.ndarray | Column:
-        return votes / self.n_voters - 0.5 if self.n_voters else votes
+    def _paths_of(self, block: Block) -> list[dict]:
+        found = np.empty(len(block), object)
+        for piece in self.pieces():
+            paths = piece.paths()
+            for rows, leaves in piece.leaves_of(block):
+                found[rows] = paths[leaves]
+        return [{"path": pa.array(found, pa.string())}]
 
-
-def _vote(coding: Coding, grove: pa.Table, arrivals: pa.Table) -> pa.Table:
-    row_ids, votes = np.zeros(0, np.int64), np.zeros(0)
-    if len(arrivals):
-        blocks, starts = zip(*map(pickle.loads, arrivals["rows"].to_pylist()))
-        branches, block = pickle.loads(grove["branches"][0].as_py()), Block.stacked(blocks)
-        row_ids, votes = block.row_ids, branches.votes(route(coding(block), np.hstack(starts), branches.levels))
-    return pa.table({"row_id": row_ids, "votes": votes})
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(PIECE_FIELDS).parquet(self.table)

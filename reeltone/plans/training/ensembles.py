@@ -1,5 +1,7 @@
 """Training a few classifiers and combining them without a second layer."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reeltone.models.base import Learner
 from reeltone.models.bayes import NaiveBayes
 from reeltone.models.features import Examples, Features
 from reeltone.models.linear import LinearClassifier
-from reeltone.models.sgd import SgdClassifier
+from reeltone.models.sgd import PARTS, SgdClassifier
 from reeltone.models.training import train
 from reeltone.operators import ensembles
 from reeltone.operators.splits import labelled_in
@@ -72,19 +74,20 @@ def voting_ensemble(spark: SparkSession, source: str, output: str | None = None)
 
 
 @job
-def blend_from_text(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def blend_from_text(spark: SparkSession, source: str, output: str | None = None, parts: int = PARTS) -> DataFrame:
     """Two linear models trained from the raw fit reviews, and their best blend on the holdout reviews.
 
     The holdout labels choose the blend's weight and nothing else. Writes ``report``: that weight,
-    the blend's accuracy and the Huber model's on its own.
+    the blend's accuracy and the Huber model's on its own. That model learns the rows in so many ``parts``.
     """
-    out = open_output(spark, source, output, "blend_from_text")
+    out = open_output(spark, source, output, "blend_from_text", parts)
     reviews = labelled(read_rows(spark, source))
     documents = materialize(reviews.withColumn("tokens", letter_stem_tokens(F.col("text"))).drop("text"))
     vocabulary = fit_vocabulary(documents.where(labelled_in("fit")), TRAINING_ONLY)
     examples = Examples.gather(documents, labelled_in("fit"), lambda rows: weigh(rows, vocabulary))
     features = Features.sparse(examples, "cells").best_by_chi_square(BLEND_COLUMNS)
-    predictions = train((features, PROBABILISTIC), scoring=labelled_in("holdout")).predictions
+    learners = PROBABILISTIC | {"huber": replace(PROBABILISTIC["huber"], n_parts=parts)}
+    predictions = train((features, learners), scoring=labelled_in("holdout")).predictions
     both = materialize(_one_row_each(predictions, p_logistic=("logistic", "p1"), p_huber=("huber", "p1")))
 
     sweep = ensembles.sweep_blend(both, F.col("p_logistic"), F.col("p_huber"))

@@ -1,6 +1,6 @@
 """The small tables in which the training jobs report on their models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from reeltone.frames import small_frame
 from reeltone.models.base import TunedModel
 from reeltone.models.dataset import Dataset
 from reeltone.models.features import Features
-from reeltone.models.training import Learners, Models, fit_all, predict, train
+from reeltone.models.training import Learners, Models, fit_groups, predict, train
 from reeltone.operators.evaluation import accuracy_by
 from reeltone.operators.splits import labelled_in
 from reeltone.plans.training.inputs import is_judged
@@ -55,12 +55,12 @@ def comparison_table(models: Models, holdout_predictions: DataFrame) -> DataFram
     )
 
 
-def compare_on(data: Dataset, learners: Learners) -> DataFrame:
-    """Fit the learners and judge them on the holdout rows."""
-    models = fit_all(learners, data)
-    return comparison_table(models, predict(models, data.where(labelled_in("holdout"))))
+def compare_on(datasets: Sequence[Dataset], learners: Learners) -> list[DataFrame]:
+    """Fit the learners on each dataset, in shared passes where they can, and judge them on its holdout rows."""
+    fitted = zip(fit_groups([(data, learners) for data in datasets]), datasets)
+    return [comparison_table(models, predict(models, data.where(labelled_in("holdout")))) for models, data in fitted]
 
 
 def compare(*groups: tuple[Features, Learners]) -> DataFrame:
-    """Like ``compare_on``, with each group's learners fitted on its own features."""
+    """Like ``compare_on``, as one table, with each group's learners fitted on its own features."""
     return comparison_table(*train(*groups, scoring=labelled_in("holdout")))

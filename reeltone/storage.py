@@ -5,11 +5,13 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, TypeVar
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -63,6 +65,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Like ``as_uri``, but spelt as Spark's readers want it."""
+    return unquote(as_uri(spark, path))
+
+
 def arrow_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path by which a task, which has no session, reaches a result of ``as_uri``."""
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -76,13 +83,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def first_child_names(spark: SparkSession, folder: str, count: int) -> list[str]:
-    """Up to ``count`` of the names directly inside ``folder``, without asking for the others."""
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """Everything under ``folder``, fetched in pages: relative path, whether it is a file, size, time in microseconds."""
     system, location = _resolve(spark, folder)
-    children, names = system.listStatusIterator(location), []
-    while len(names) < count and children.hasNext():
-        names.append(children.next().getPath().getName())
-    return names
+    unfinished = [("", system.listStatusIterator(location))]
+    while unfinished:
+        prefix, children = unfinished[-1]
+        if not children.hasNext():
+            unfinished.pop()
+            continue
+        status = children.next()
+        path, is_folder = prefix + status.getPath().getName(), status.isDirectory()
+        yield path, not is_folder, status.getLen(), 1000 * status.getModificationTime()
+        if is_folder:
+            unfinished.append((f"{path}/", system.listStatusIterator(status.getPath())))
 
 
 def measure(spark: SparkSession, path: str) -> Extent:
@@ -159,6 +173,22 @@ def read_in_task(uri: str) -> bytes:
         return file.read()
 
 
+def scan_in_task(table: str, column: str) -> Iterator:
+    """The values in one column of a Parquet table, one at a time, given its ``qualified`` path."""
+    system, folder = arrow_file_system(quote(table, safe=":/@"))
+    for path in sorted(info.path for info in system.get_file_info(pyarrow.fs.FileSelector(folder))):
+        if path.endswith(".parquet"):
+            with pq.ParquetFile(path, filesystem=system, buffer_size=2**20, pre_buffer=False) as file:
+                yield from (row[column][0].as_py() for row in file.iter_batches(1, columns=[column], use_threads=False))
+
+
+def checkpoint(spark: SparkSession, blocks: RDD) -> None:
+    """Have ``blocks`` written to the shared checkpoint folder when they are next computed."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_checkpoint_folder(spark))
+    blocks.checkpoint()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared scratch space and read it from there.
 

@@ -34,6 +34,13 @@ def write_source(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def read_records(path: str | Path) -> list[dict]:
     return pq.read_table(path).to_pylist()
 

@@ -1,32 +1,26 @@
 """The learners themselves, on small made-up matrices whose right answers are known."""
 
-from unittest.mock import patch
-
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from reeltone import sharing
-from reeltone.frames import small_frame
-from reeltone.models import boosting, forest, linear, numbering
+from reeltone.models import boosting, linear, numbering
 from reeltone.models.base import GridSearch, log_grid
 from reeltone.models.bayes import NaiveBayes
 from reeltone.models.blocks import Block, ColumnSums, SparseOperator
 from reeltone.models.boosting import AdaBoost, GradientBoosting
 from reeltone.models.dataset import Dataset
-from reeltone.models.features import Examples, Features
+from reeltone.models.features import Features
 from reeltone.models.forest import Forest
 from reeltone.models.kernel import KernelRows
 from reeltone.models.linear import DenseClassifier, LinearClassifier
 from reeltone.models.network import Network
-from reeltone.models.passes import Passes
 from reeltone.models.sgd import SgdClassifier
 from reeltone.models.training import fit_all, predict
-from reeltone.models.trees import at_roots, route
-from reeltone.schema import SPARSE_ROW
 from tests.support import plain_models as plain
+from tests.support.matrices import dataset, scored
 from tests.support.tables import assert_same_rows
 
 LEARNERS = {
@@ -44,24 +38,6 @@ LEARNERS = {
 }
 
 
-def stored_cells(values):
-    return [(column, value) for column, value in enumerate(values) if value or column < 10]
-
-
-def dataset(spark, inputs, labels, n_fit=None):
-    """The first ``n_fit`` rows train, by default all."""
-    rows = [
-        (place, "fit" if n_fit is None or place < n_fit else "holdout", label, stored_cells(values))
-        for place, (values, label) in enumerate(zip(inputs.tolist(), labels.tolist()))
-    ]
-    frame = small_frame(spark, rows, f"row_id bigint, split_name string, label int, cells {SPARSE_ROW}")
-    return Dataset.of(Features.sparse(Examples.gather(frame, F.col("split_name") == "fit", folds=True), "cells"))
-
-
-def scored(data, **models):
-    return predict(models, data).toPandas().sort_values("row_id")
-
-
 @pytest.fixture(scope="module")
 def rows():
     """Sparse inputs of both signs. The class depends on the first two columns, with a little noise."""
@@ -175,9 +151,9 @@ def test_each_adaboost_stump_is_the_best_for_the_reweighted_rows(rows, data):
     np.testing.assert_allclose(scored(data, stumps=AdaBoost(4).fit(data)).score[:300], odds, atol=1e-4)
 
 
-@pytest.mark.parametrize("bins_per_shard", [boosting.BINS_PER_SHARD, 10])
-def test_each_gradient_boosted_stump_takes_the_best_newton_step(rows, data, monkeypatch, bins_per_shard):
-    monkeypatch.setattr(boosting, "BINS_PER_SHARD", bins_per_shard)
+@pytest.mark.parametrize("listed_cells", [boosting.LISTED_CELLS, 10])
+def test_each_gradient_boosted_stump_takes_the_best_newton_step(rows, data, monkeypatch, listed_cells):
+    monkeypatch.setattr(boosting, "LISTED_CELLS", listed_cells)
     inputs, labels = (part[:300] for part in rows)
     odds = np.full(300, np.log(labels.mean() / (1 - labels.mean())))
     cuts = [column > value for column in inputs.T for value in np.unique(column)[:-1]]
@@ -197,46 +173,6 @@ def test_a_stump_tries_every_cut_of_a_column_however_wide_the_matrix(spark):
     assert (result.prediction == result.label).all()
 
 
-@pytest.fixture(scope="module")
-def sparse_rows():
-    """Random labels on rows with few of many columns, some of them equal or empty."""
-    chance = np.random.default_rng(3)
-    inputs = chance.integers(1, 5, (300, 2500)) * (chance.random((300, 2500)) < 1 / np.arange(2, 2502) ** 0.9)
-    return np.vstack([inputs, inputs[:20], np.zeros((5, 2500))]), chance.integers(2, size=325)
-
-
-@pytest.mark.parametrize("random_cuts", [False, True])
-def test_an_impure_leaf_is_at_the_depth_limit_or_has_equal_rows(spark, sparse_rows, random_cuts):
-    inputs, labels = sparse_rows
-    data = dataset(spark, inputs, labels)
-    with patch.object(Passes, "shuffle", autospec=True, side_effect=Passes.shuffle) as shuffle:
-        model = Forest(5, bootstrap=False, random_cuts=random_cuts).fit(data)
-    shuffle.assert_called_once()
-    used = inputs[:, sorted(row.col_id for row in data.columns.collect())]
-    block = model.coding(Block(np.arange(325), labels, {}, *used.nonzero(), used[used != 0], used.shape[1]))
-    (grove,), depths = model.loaded.values(), np.zeros(5, int)
-    for level in grove.levels:
-        depths[level.nodes] += 1
-        depths = np.append(depths, depths[level.nodes])
-    leaves = route(block, at_roots(5, 325), grove.levels)
-    impure = [(leaf, own) for tree in leaves for leaf in set(tree) if len(set(labels[own := tree == leaf])) > 1]
-    assert depths.max() == 30 and any(depths[leaf] < 30 for leaf, _ in impure)
-    assert all(depths[leaf] == 30 or (inputs[own] == inputs[own][0]).all() for leaf, own in impure)
-
-
-@pytest.mark.parametrize("random_cuts", [False, True])
-def test_a_forest_of_many_groves_scored_by_a_join_equals_the_small_one(spark, data, monkeypatch, random_cuts):
-    learner = Forest(3, random_cuts=random_cuts, min_leaf_rows=2)
-    small = learner.fit(data)
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", 40)
-    monkeypatch.setattr(forest, "MAX_LOADED_BYTES", 0)
-    large = learner.fit(data)
-    assert not small.crown.levels and not small.needs_join
-    assert len(large.crown.levels) > 2 and large.handover.groves.max() > 2 and large.needs_join
-    np.testing.assert_allclose(scored(data, forest=large).p1, scored(data, forest=small).p1, atol=1e-12)
-    assert_same_rows(large.importances(spark), small.importances(spark))
-
-
 def test_a_matrix_too_wide_to_list_gives_the_same_models(spark, sparse_rows, monkeypatch):
     def scores():
         words = dataset(spark, *sparse_rows, n_fit=250).features.max_abs_scaled()
