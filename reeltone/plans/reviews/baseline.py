@@ -8,7 +8,7 @@ from reeltone.operators.joins import look_up
 from reeltone.operators.ordering import number_rows
 from reeltone.registry import job
 from reeltone.sources.outputs import open_output
-from reeltone.sources.reviews import TEST_FOLDER, labelled, read_corpus, review_name
+from reeltone.sources.reviews import TEST_FOLDER, labelled, read_corpus, review_name, submission_order
 from reeltone.storage import materialize
 
 
@@ -23,10 +23,11 @@ def baseline_bayes_classify(spark: SparkSession, source: str, output: str | None
     out = open_output(spark, source, output, "baseline_bayes_classify")
     corpus = read_corpus(spark, source)
     counts = out.table("token_counts", count_tokens(labelled(corpus)))
-    unlabelled = corpus.where(F.col("folder") == TEST_FOLDER).select("review_id", review_name().alias("name"), "text")
-    scores = out.table("scores", PresenceBayes.from_counts(counts).classify(unlabelled))
-    out.lines("classifications", scores, F.concat_ws("\t", "name", "prediction"), "review_id")
-    return scores
+    unlabelled = corpus.where(F.col("folder") == TEST_FOLDER)
+    named = unlabelled.select("review_id", "file_name", review_name().alias("name"), "text")
+    scores = out.table("scores", PresenceBayes.from_counts(counts).classify(named))
+    out.lines("classifications", scores, F.concat_ws("\t", "name", "prediction"), submission_order(spark, source))
+    return scores.drop("file_name")
 
 
 @job

@@ -17,6 +17,7 @@ from reeltone.sources.reviews import (
     folder_label,
     read_deliveries,
     review_name,
+    submission_order,
 )
 
 _FILE_COLUMNS = ("review_id", "folder", "file_name")
@@ -49,14 +50,15 @@ def load_labelled_corpus(spark: SparkSession, source: str, output: str | None =
 def load_unlabelled_corpus(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Gather the ``test`` folder into a table, naming each review after its file.
 
-    ``position`` lines these reviews up, and ``joint_position`` continues the labelled corpus's
-    numbering. Writes ``unlabelled`` and ``unreadable_files``.
+    ``position`` lines these reviews up, by id or, if they are files, by name. ``joint_position`` continues
+    the labelled corpus's numbering. Writes ``unlabelled`` and ``unreadable_files``.
     """
     out = open_output(spark, source, output, "load_unlabelled_corpus")
     deliveries = read_deliveries(spark, source)
     reviews = as_reviews(deliveries, (TEST_FOLDER,))
     n_labelled = as_reviews(deliveries, LABELLED_FOLDERS).agg(F.count("*")).scalar()
-    places = number_rows(reviews.select("review_id"), ["review_id"], "position")
+    in_line = reviews.select("review_id", F.col(submission_order(spark, source)).alias("order"))
+    places = number_rows(in_line, ["order"], "position")
     unlabelled, _ = out.tables(
         unlabelled=places.join(reviews, "review_id").select(
             "review_id",

@@ -2,14 +2,11 @@
 
 Spark's own file sources pass over empty files and over names that start with a dot or an
 underscore, and they fail on a file that cannot be opened. All of these are rows here, so the tasks
-list and read the files themselves, through Arrow's file systems (local, HDFS, S3, GCS).
+read the files of a manifest themselves, through Arrow's file systems (local, HDFS, S3, GCS).
 """
 
-import itertools
-import os
 import posixpath
 import threading
-from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,15 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone import storage
-from reeltone.frames import small_frame
 from reeltone.session import ship_package
+from reeltone.sources import manifests
 
-# How many entries of a folder a task holds at a time.
-PAGE_ENTRIES = 10_000
 TABLE_SUFFIX = ".parquet"
 
 _FILES_PER_TASK = 20_000
-_ENTRY = "path string, is_file boolean, n_bytes bigint, modified_micros bigint"
 
 
 class InputFolder(str):
@@ -35,15 +29,19 @@ class InputFolder(str):
         if isinstance(path, cls):
             return path
         folder = super().__new__(cls, str(path).rstrip("/"))
-        folder._files, folder._lock = None, threading.Lock()
+        folder._manifest, folder._lock = None, threading.Lock()
         return folder
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """``path, n_bytes, modified_micros`` of every file, at any depth, that is not part of a table; stored."""
+    def manifest(self, spark: SparkSession) -> DataFrame:
+        """``path, n_bytes, modified_micros`` of every file at any depth; stored."""
         with self._lock:
-            if self._files is None:
-                self._files = _list_files(spark, storage.as_uri(spark, str(self)))
-            return self._files
+            if self._manifest is None:
+                self._manifest = manifests.list_files(spark, str(self))
+            return self._manifest
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """Those of the manifest that are not part of a table."""
+        return self.manifest(spark).where(~F.substring_index("path", "/", 1).endswith(TABLE_SUFFIX))
 
 
 def files_under(spark: SparkSession, source: str, subfolder: str) -> DataFrame:
@@ -60,6 +58,7 @@ def with_texts(files: DataFrame, source: str) -> DataFrame:
     The text keeps line ends and byte order marks, and is null for a file that cannot be opened or is not UTF-8.
     """
     spark = files.sparkSession
+    ship_package(spark)
     uri = storage.as_uri(spark, source)
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
 
@@ -72,39 +71,6 @@ def with_texts(files: DataFrame, source: str) -> DataFrame:
     return storage.materialize(files.repartition(tasks, "path").withColumns(added))
 
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Walk the tree level by level; the folders of one level are listed in parallel, each page by page."""
-    ship_package(spark)
-    page_entries = PAGE_ENTRIES
-
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = storage.arrow_file_system(uri)
-        for batch in batches:
-            for parent in batch["path"].to_pylist():
-                for page in itertools.batched(_entries(system, posixpath.join(root, parent)), page_entries):
-                    names, *details = zip(*page)
-                    paths = [posixpath.join(parent, name) for name in names]
-                    yield pa.record_batch([paths, *map(list, details)], schema=batch.schema)
-
-    found = folders = small_frame(spark, [("", False, 0, 0)], _ENTRY)
-    is_table = F.col("path").endswith(TABLE_SUFFIX) & ~F.col("path").contains("/")
-    while not folders.isEmpty():
-        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "path")
-        level = storage.materialize(dealt.mapInArrow(list_children, _ENTRY).where(~is_table))
-        found, folders = found.unionByName(level), level.where(~F.col("is_file"))
-    return found.where("is_file").drop("is_file")
-
-
-def _entries(system: pyarrow.fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
-    """Arrow returns a folder's entries all at once, so a mounted file system is asked directly, which streams them."""
-    if isinstance(system, pyarrow.fs.LocalFileSystem):
-        infos = (system.get_file_info(entry.path) for entry in os.scandir(folder))
-    else:
-        infos = system.get_file_info(pyarrow.fs.FileSelector(folder))
-    for info in infos:
-        yield info.base_name, info.type != pyarrow.fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000
-
-
 def _read(system: pyarrow.fs.FileSystem, path: str) -> str | None:
     try:
         with system.open_input_file(path) as file:

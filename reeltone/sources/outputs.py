@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.session import map_concurrently
-from reeltone.sources.folders import TABLE_SUFFIX, InputFolder
+from reeltone.sources import manifests
+from reeltone.sources.folders import InputFolder
+
+MANIFEST = "_input/manifest"
 
 _OWNER_PREFIX = "_job-"
 _LOGGED_ROWS = 200
-_MAX_TABLES = 1000
+_NAMED_CHANGES = 3
 
 _log = logging.getLogger(__name__)
 
@@ -78,29 +81,27 @@ def open_output(
 
     The location must be new, empty, or left by the same job with the same input files and
     ``settings``. In the last case the run goes on where the earlier one stopped. Anything else is
-    refused, so results of different inputs are never mixed and nobody's files are replaced.
+    refused, so results of different inputs are never mixed and nobody's files are replaced. The
+    table ``MANIFEST`` there lists the input files that the run started with.
     """
     if location is None:
         return OutputFolder(spark, storage.scratch_path(spark, job))
     location = str(location).rstrip("/")
     if f"{storage.as_uri(spark, location)}/".startswith(f"{storage.as_uri(spark, source)}/"):
         raise ValueError("the output location must lie outside the input folder")
-    owner = f"{_OWNER_PREFIX}{job}-{_fingerprint(spark, source, settings)}"
-    present = storage.child_names(spark, location)
+    out, manifest = OutputFolder(spark, location), InputFolder(source).manifest(spark)
+    fingerprint = hashlib.sha256(repr((manifests.digest(manifest), settings)).encode()).hexdigest()[:16]
+    owner, present = f"{_OWNER_PREFIX}{job}-{fingerprint}", storage.child_names(spark, location)
     if not present:
-        storage.write_bytes(spark, f"{location}/{owner}", b"")
+        storage.write_bytes(spark, out.path(owner), b"")
     elif owner not in present:
-        raise FileExistsError(f"{location} holds something other than {job}'s output for this input")
-    return OutputFolder(spark, location)
-
-
-def _fingerprint(spark: SparkSession, source: str, settings: object) -> str:
-    """A digest of the names, sizes and times of the input files; their contents are not read."""
-    names, listings = storage.first_child_names(spark, source, _MAX_TABLES), []
-    if any(name.endswith(TABLE_SUFFIX) for name in names):
-        parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source}/*{TABLE_SUFFIX}")
-        listings.append(parts.drop("content"))
-    if not all(name.endswith(TABLE_SUFFIX) for name in names):
-        listings.append(InputFolder(source).files(spark))
-    summaries = [tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()) for files in listings]
-    return hashlib.sha256(repr((summaries, settings)).encode()).hexdigest()[:16]
+        raise FileExistsError(f"{location} holds something other than {job}'s output for this input{_why(out, manifest)}")
+    storage.publish(spark, out.path(MANIFEST), manifest.write.parquet)
+    return out
+
+
+def _why(out: OutputFolder, manifest: DataFrame) -> str:
+    if not out.has(MANIFEST):
+        return ""
+    first = manifests.changes(out.read(MANIFEST), manifest).orderBy("path").take(_NAMED_CHANGES)
+    return "".join(f"; {path} was {change}" for path, change in first)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reeltone import storage
 from reeltone.frames import columns_except
-from reeltone.operators.ordering import number_rows
 from reeltone.sources.folders import files_under, with_texts
 from reeltone.sources.tables import has_table, read_table, spread, table_path
 
@@ -53,21 +52,23 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _with_review_ids(files: DataFrame) -> DataFrame:
-    """Test files are numbered by name, which orders the lines of a submission. Any other file's id is a hash
-    of its path, so adding or removing files moves no review between splits.
+    """A file's id is a hash of its path, so adding or removing files changes no other review's id or split.
 
     Should two paths have the same hash, the later one is hashed again.
     """
-    is_test = F.col("folder") == TEST_FOLDER
     hashed = F.pmod(F.xxhash64("folder", "file_name", "attempt"), 2**HASHED_ID_BITS) + 2**HASHED_ID_BITS
     is_taken = F.row_number().over(Window.partitionBy("review_id").orderBy("attempt", "path")) > 1
-    others = files.where(~is_test).withColumn("attempt", F.lit(0))
+    files = files.withColumn("attempt", F.lit(0))
     while True:
-        others = storage.materialize(others.withColumn("review_id", hashed).withColumn("is_taken", is_taken))
-        if others.where("is_taken").isEmpty():
-            numbered = number_rows(files.where(is_test), ["path"], "review_id")
-            return numbered.unionByName(others.drop("attempt", "is_taken"))
-        others = others.withColumn("attempt", F.col("attempt") + F.col("is_taken").cast("int"))
+        files = storage.materialize(files.withColumn("review_id", hashed).withColumn("is_taken", is_taken))
+        if files.where("is_taken").isEmpty():
+            return files.drop("attempt", "is_taken")
+        files = files.withColumn("attempt", F.col("attempt") + F.col("is_taken").cast("int"))
+
+
+def submission_order(spark: SparkSession, source: str) -> str:
+    """The column that lines up the test reviews: the ids of a table, or else the names of the files."""
+    return "review_id" if has_table(spark, source, "review_files") else "file_name"
 
 
 def as_reviews(deliveries: DataFrame, folders: tuple[str, ...] | None = None) -> DataFrame:

@@ -15,12 +15,11 @@ from reeltone.plans.reviews import baseline, corpus, model_tables, tfidf, twidf
 from reeltone.plans.scoring import log, sheets
 from reeltone.registry import all_jobs
 from reeltone.schema import CUES, GRAPH_CUES
-from reeltone.sources import folders as text_folders
-from reeltone.sources import line_files, reviews, twidf_store
-from reeltone.sources.outputs import OutputFolder, open_output
+from reeltone.sources import line_files, manifests, reviews, twidf_store
+from reeltone.sources.outputs import MANIFEST, OutputFolder, open_output
 from tests.support import odd_rows, plain_text
 from tests.support.plain_jobs import PlainJobs
-from tests.support.tables import assert_same_rows, read_lines, read_records, run_sql, write_source
+from tests.support.tables import assert_same_rows, read_lines, read_records, run_sql, write_files, write_source
 
 # Made-up review files; the one named "broken" is deliberately not UTF-8.
 FILES = {
@@ -35,13 +34,6 @@ FILES = {
 }
 
 
-def write_files(folder: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 @pytest.fixture
 def folders(tmp_path):
     return write_files(tmp_path / "my reviews", FILES)
@@ -73,9 +65,32 @@ def test_test_reviews_follow_their_names_and_equal_hashes_get_different_ids(spar
     monkeypatch.setattr(reviews, "HASHED_ID_BITS", 6)
     names = [f"{number:02d}.txt" for number in range(25)]
     source = write_files(tmp_path, {f"{folder}/{name}": b"" for folder in ("pos", "test") for name in names})
-    rows = reviews.read_deliveries(spark, source).orderBy("review_id").collect()
-    assert len({row.review_id for row in rows}) == 50
-    assert [row.file_name for row in rows if row.folder == "test"] == names
+    assert reviews.read_deliveries(spark, source).select("review_id").distinct().count() == 50
+    monkeypatch.undo()
+    lined_up = corpus.load_unlabelled_corpus(spark, source).orderBy("position").collect()
+    assert [f"{row.name}.txt" for row in lined_up] == names
+    numbered = model_tables._rows_in_submission_order(out := open_output(spark, source, None, "job"), source)
+    assert_same_rows(out.read("test_files").select("row_id", "file_name"), enumerate(names))
+    assert_same_rows(numbered.where("split_name = 'test'").select("row_id"), [(place,) for place in range(25)])
+
+
+def test_a_changed_table_among_thousands_of_files_is_noticed_and_named(spark, tmp_path, output):
+    source = write_source(Path(write_files(tmp_path / "source", {f"{number}.log": b"" for number in range(2500)})))
+    listed = open_output(spark, source, output, "job").read(MANIFEST)
+    assert_same_rows(listed.select("path"), [(file.name,) for file in Path(source).iterdir()])
+    Path(source, "review_files.parquet").write_bytes(b"another table")
+    Path(source, "7.log").rename(Path(source, "new.log"))
+    with pytest.raises(FileExistsError, match="7.log was removed; new.log was added; review_files.parquet was changed"):
+        open_output(spark, source, output, "job")
+
+
+def test_a_file_system_that_only_hadoop_knows_is_listed_in_pages(spark, folders, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", Path(folders).as_uri())
+    monkeypatch.setattr(manifests, "PAGE_ENTRIES", 5)
+    monkeypatch.setattr(manifests, "small_frame", page := Mock(wraps=manifests.small_frame))
+    listed = manifests.list_files(spark, "viewfs://remote/data").select("path", "n_bytes")
+    assert_same_rows(listed, [(name, len(content)) for name, content in FILES.items()])
+    assert [len(call.args[1]) for call in page.call_args_list] == [5, 5, 4]
 
 
 @pytest.mark.parametrize("changed", ["train/pos/.hidden", "train/neg/_9.txt"])
@@ -88,8 +103,8 @@ def test_a_rerun_notices_changes_to_hidden_files(spark, folders, output, changed
 
 
 def test_a_run_lists_its_input_once_and_in_pages(spark, folders, output, monkeypatch):
-    monkeypatch.setattr(text_folders, "PAGE_ENTRIES", 2)
-    monkeypatch.setattr(text_folders, "_list_files", lister := Mock(wraps=text_folders._list_files))
+    monkeypatch.setattr(manifests, "PAGE_ENTRIES", 2)
+    monkeypatch.setattr(manifests, "list_files", lister := Mock(wraps=manifests.list_files))
     assert corpus.load_labelled_corpus(spark, folders, output).count() == 5
     lister.assert_called_once()
 

@@ -1,6 +1,7 @@
 """Streams and merged tables end up the same however their input is cut, ordered, repeated or interrupted."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,13 @@ from reeltone.frames import small_frame
 from reeltone.operators.merging import add_counts
 from reeltone.plans.reviews.corpus import merge_term_statistics, upsert_review_deliveries
 from reeltone.registry import equivalent_sql
+from reeltone.schema import TABLES
+from reeltone.sources.corpus_store import Classifications
 from reeltone.sources.merge_table import MergeTable
 from reeltone.streaming import reviews, scoring_log
 from tests.support import odd_rows
 from tests.support.plain_jobs import PlainJobs
-from tests.support.tables import as_table, assert_same_rows, run_sql, write_source
+from tests.support.tables import as_table, assert_same_rows, read_lines, run_sql, write_source
 
 
 def expected_rows(job, source):
@@ -107,3 +110,27 @@ def test_compaction_keeps_the_table_and_shortens_its_reads(spark, output):
     assert_same_rows(table.read(), [("film", 3), ("word 0", 2), ("word 1", 2), ("word 2", 2)])
     folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
     assert folders == {"snapshots/0000000001", "increments/0000000002"}
+
+
+def test_only_new_deliveries_are_classified_until_the_model_changes(spark, output, monkeypatch):
+    def merge(model, *files):
+        """The classes of all files, and the ids that were scored. The made-up model looks at a text's length."""
+        scored = []
+
+        def score(rows):
+            scored.extend(row.review_id for row in rows.collect())
+            length = "length(nvl(text, ''))"
+            return rows.selectExpr("review_id", "0L AS known_terms", "0.5D AS p1", f"({length} + {model}) % 2 prediction")
+
+        rows = [(key, "test", name, text, odd_rows.START + timedelta(day)) for key, name, text, day in files]
+        store = Classifications(spark, output, str(model), score)
+        store.merge(small_frame(spark, rows, TABLES["review_files"]))
+        return read_lines(store.write_lines()), sorted(scored)
+
+    assert merge(0, (1, "a.txt", "x", 5), (2, ".b", None, 5), (3, ".b", "x", 4)) == (["\t0", "a\t1"], [1, 2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_first_merge(patch)
+        merge(0, (4, "a.txt", "xx", 5))
+    assert merge(0, (1, "a.txt", "x", 5), (5, ".b", "x", 1), (6, "a.md", "x", 1)) == (["\t0", "a\t1", "a\t0"], [4, 6])
+    assert merge(0, (6, "a.md", "x", 1)) == (["\t0", "a\t1", "a\t0"], [])
+    assert merge(1) == (["\t1", "a\t0", "a\t1"], [2, 4, 6])

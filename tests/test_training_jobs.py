@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reeltone.models.boosting import AdaBoost
 from reeltone.models.forest import Forest
 from reeltone.plans.scoring.sheets import unpivot_score_sheets
 from reeltone.plans.training import (
@@ -225,7 +224,7 @@ def test_whole_chain_resumes_after_its_first_layer(spark, tmp_path, output, monk
         patch.setattr(stacking, "second_layer_inputs", stop)
         end_to_end.reviews_to_submission(spark, source, output)
 
-    monkeypatch.setattr(AdaBoost, "fit", stop)
+    monkeypatch.setattr(stacking.FirstLayer, "train", stop)
     monkeypatch.setattr(end_to_end, "read_rows", stop)
     result = end_to_end.reviews_to_submission(spark, source, output).toPandas().set_index("review_id").sort_index()
     assert list(result.index) == sorted(review.review_id for review in PlainJobs(source).unlabelled)
