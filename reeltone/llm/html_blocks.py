@@ -1,14 +1,14 @@
 """Cutting a page into blocks of visible text, in one linear pass that tolerates broken markup."""
 
-import functools
 import html
-import itertools
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCK_TAGS = _HEADINGS | {
+from reeltone.llm.html_names import HEADINGS, Doubt, marks_of
+
+_BLOCK_TAGS = HEADINGS | {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
     "dt", "fieldset", "figcaption", "figure", "footer", "form", "header", "hr", "legend", "li", "main", "menu", "nav",
     "ol", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul",
@@ -16,22 +16,7 @@ _BLOCK_TAGS = _HEADINGS | {
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that the next of their kind ends.
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-
-# What surrounds an article, by tag and by the words of a class, id or role.
-_FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select", "svg", "template"}
-_FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "advertising", "alert", "aside", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "foot",
-    "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "pagination", "popup", "promo", "related", "replies", "reply", "share", "side", "sidebar", "signup", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
-}
-# Any other mark may also stand on an element around the whole page, as in class="content-sidebar-wrap".
-_FIRM_MARKS = (_FURNITURE_TAGS - {"form"}) | {"banner", "hidden", "masthead"}
-# The article itself, by tag or by a whole class, id or role; ``main`` is the wider area that holds it.
-_ARTICLE_NAMES = {"article", "articlebody", "article-body", "entry-content", "post-content", "post-body"}
-# Classes such as has-sidebar describe the layout around an element, not the element.
-_LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+_CODE_TAGS = {"code", "kbd", "pre", "samp"}
 
 # Whatever is opened and never closed runs to the end of the page, so nothing is searched twice.
 _MARKUP = re.compile(
@@ -43,47 +28,58 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A decimal reference with more digits than any code point needs, which Python may refuse to convert.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]*+)")
 
 
-class Block(NamedTuple):
-    """Elements are numbered, and 0 is the page's body.
+@dataclass(eq=False, slots=True)
+class Element:
+    """Elements are numbered in page order, and ``last`` is the number of an element's last descendant.
 
-    Blocks with the same ``parent`` lie side by side in one element. ``furniture`` is the element that marks
-    the block as such, or 0. ``in_article`` covers the page's main area, and ``in_core`` only the article proper.
+    Of the elements around it, ``holder`` is the nearest block. Counting itself, ``area`` is the nearest article or
+    main area, ``suspect`` the nearest that is named as something else, and ``hinted`` the nearest with a mere hint.
     """
 
-    text: str
-    link_density: float
-    is_heading: bool
-    furniture: int
-    in_article: bool
-    in_core: bool
-    parent: int
+    tag: str = ""
+    number: int = 0
+    last: int = 0
+    parent: "Element | None" = None
+    holder: "Element | None" = None
+    area: "Element | None" = None
+    suspect: "Element | None" = None
+    hinted: "Element | None" = None
+    n_suspects: int = 0
+    is_article: bool = False
+    holds_title: bool = False
+    # Whether it lies in what is certainly no article, and in what is named for another topic and holds no title.
+    is_furniture: bool = False
+    is_beside_the_point: bool = False
+
+    def holds(self, other: "Element") -> bool:
+        return self.number <= other.number <= self.last
 
 
-class Layout(NamedTuple):
-    """``wrappers`` are the elements that look like furniture but hold a top heading, and so perhaps the article."""
+class Block(NamedTuple):
+    text: str
+    link_density: float
+    element: Element
 
-    blocks: list[Block]
-    wrappers: set[int]
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in HEADINGS
 
 
-class _Element(NamedTuple):
-    """An open element, with what holds for the text inside it."""
+class _Open(NamedTuple):
+    """An open element, the innermost ``block`` there, and what holds for the text inside it."""
 
-    tag: str = ""
-    block_tag: str = ""
-    furniture: int = 0
-    in_article: bool = False
-    in_core: bool = False
+    element: Element
+    block: Element
     in_link: bool = False
-    number: int = 0
+    in_code: bool = False
+    is_cut_out: bool = False
 
 
-def split_blocks(page: str) -> Layout:
+def split_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space reduced to single blanks."""
     reader, done = _Reader(), 0
     for match in _MARKUP.finditer(page):
@@ -95,25 +91,20 @@ def split_blocks(page: str) -> Layout:
         elif match["tag"]:
             reader.open(match["tag"].lower(), match["attributes"])
     reader.add_text(page[done:])
-    reader.end_block()
-    return Layout(reader.blocks, reader.wrappers)
+    return reader.finish()
 
 
 class _Reader:
     def __init__(self):
-        self.blocks: list[Block] = []
-        self.wrappers: set[int] = set()
-        # Each element whose mark is not firm, and the marked element around it.
-        self._doubtful: dict[int, int] = {}
-        self._open = [_Element()]
-        self._open_blocks = [_Element(), _Element()]
-        self._numbers = itertools.count(1)
+        self._elements = [Element()]
+        self._open = [_Open(self._elements[0], self._elements[0])]
         self._n_open = Counter()
+        self._blocks: list[Block] = []
         self._parts: list[str] = []
         self._link_chars = 0
 
     def add_text(self, source: str) -> None:
-        if self._open[-1].furniture != self._open_blocks[-1].furniture:
+        if self._open[-1].is_cut_out:
             return
         text = html.unescape(_LONG_REFERENCE.sub(lambda match: f"&#0{match[1][:8]}", source))
         self._parts.append(text)
@@ -122,54 +113,41 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            parent, own = self._open_blocks[-2:]
-            marks = own.tag in _HEADINGS, own.furniture, own.in_article, own.in_core
-            self.blocks.append(Block(text, self._link_chars / len(text), *marks, parent.number))
+            self._blocks.append(Block(text, self._link_chars / len(text), self._open[-1].block))
         self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        is_block = tag in _BLOCK_TAGS
-        if is_block:
+        if tag in _BLOCK_TAGS:
             self.end_block()
-            around = self._open[-1].block_tag
+            around = self._open[-1].block.tag
             if around == "p" or tag in _SIBLINGS.get(around, ()):
                 self.close(around)
         elif tag == "a":
             self.close(tag)
         elif tag == "br":
             self._parts.append(" ")
-        if tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
-            return
-        element = self._describe(tag, attributes)
-        self._open.append(element)
-        self._n_open[tag] += 1
-        if is_block:
-            self._open_blocks.append(element)
-        if tag == "h1":
-            self._note_wrappers(element.furniture)
-
-    def _describe(self, tag: str, attributes: str) -> _Element:
-        parent, number = self._open[-1], 0 if tag == "body" else next(self._numbers)
-        marks, is_main, is_core = _hints(tag, "" if tag == "a" else attributes, parent.in_article)
-        furniture = 0 if tag == "main" else parent.furniture
-        if marks and (not furniture or furniture in self._doubtful):
-            if marks.isdisjoint(_FIRM_MARKS):
-                self._doubtful[number] = furniture
-            furniture = number
-        return _Element(
-            tag,
-            tag if tag in _BLOCK_TAGS else parent.block_tag,
-            furniture,
-            is_main or is_core or parent.in_article,
-            is_core or parent.in_core,
-            parent.in_link or (tag == "a" and "href" in attributes.lower()),
-            number,
-        )
-
-    def _note_wrappers(self, marked: int) -> None:
-        while marked in self._doubtful and marked not in self.wrappers:
-            self.wrappers.add(marked)
-            marked = self._doubtful[marked]
+        if tag not in _VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
+            self._open.append(self._enter(tag, attributes))
+            self._n_open[tag] += 1
+
+    def _enter(self, tag: str, attributes: str) -> _Open:
+        parent, block, in_link, in_code, is_cut_out = self._open[-1]
+        marks = marks_of(tag, "" if tag == "a" or in_code else attributes, parent.area is not None)
+        number, holder = len(self._elements), None if block.tag in ("", "body") else block
+        element = Element(tag, number, number, parent, holder, parent.area, parent.suspect, parent.hinted)
+        self._elements.append(element)
+        element.is_article, element.holds_title = marks.is_article, tag == "h1"
+        element.is_furniture = marks.doubt is Doubt.CERTAIN or (parent.is_furniture and tag != "main")
+        element.is_beside_the_point, element.n_suspects = marks.doubt is Doubt.TOPIC, parent.n_suspects
+        if marks.doubt is Doubt.HINT:
+            element.hinted = element
+        elif marks.doubt in (Doubt.REGION, Doubt.TOPIC):
+            element.suspect, element.n_suspects = element, parent.n_suspects + 1
+        if tag == "article" or ((marks.is_article or marks.is_main) and not (parent.area and parent.area.is_article)):
+            element.area = element
+        is_block, in_link = tag in _BLOCK_TAGS, in_link or (tag == "a" and "href" in attributes.lower())
+        is_cut_out = not is_block and (is_cut_out or marks.is_only_that)
+        return _Open(element, element if is_block else block, in_link, in_code or tag in _CODE_TAGS, is_cut_out)
 
     def close(self, tag: str) -> None:
         """End the innermost open ``tag`` and all that was left open inside it."""
@@ -177,24 +155,21 @@ class _Reader:
             self.end_block()
         n_left = self._n_open[tag] - 1
         while self._n_open[tag] > max(n_left, 0):
-            closed = self._open.pop().tag
-            self._n_open[closed] -= 1
-            if closed in _BLOCK_TAGS:
+            if self._open[-1].element.tag in _BLOCK_TAGS:
                 self.end_block()
-                self._open_blocks.pop()
-
-
-@functools.lru_cache(maxsize=256)
-def _hints(tag: str, attributes: str, in_article: bool) -> tuple[frozenset[str], bool, bool]:
-    """What marks an element as furniture, and whether its markup calls it the main area or the article."""
-    if tag in ("html", "body", "main"):
-        return frozenset(), tag == "main", False
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [name for key in ("class", "id", "role", "itemprop") for name in values.get(key, "").split()]
-    words = {word for name in names if not name.startswith(_LAYOUT_PREFIXES) for word in re.findall("[a-z]+", name)}
-    # A heading's id repeats its words, and an article's own header holds its title.
-    marks = ({tag} & _FURNITURE_TAGS) | (set() if tag in _HEADINGS else words & _FURNITURE_WORDS)
-    marks -= {"header"} if in_article else set()
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        marks.add("hidden")
-    return frozenset(marks), "main" in names, not _ARTICLE_NAMES.isdisjoint([tag, *names])
+            self._n_open[self._open.pop().element.tag] -= 1
+
+    def finish(self) -> list[Block]:
+        """Settle what depends on an element's descendants."""
+        self.end_block()
+        with_main = set()
+        for element in reversed(self._elements[1:]):
+            parent = element.parent
+            parent.last, parent.holds_title = max(parent.last, element.last), parent.holds_title or element.holds_title
+            if element.tag == "main" or element in with_main:
+                with_main.add(parent)
+        for element in self._elements[1:]:
+            is_wrapper = element.holds_title or element in with_main
+            element.is_beside_the_point &= not is_wrapper
+            element.is_beside_the_point |= element.parent.is_beside_the_point
+        return self._blocks

@@ -1,13 +1,16 @@
 """Extracting a page's main text by rules on its blocks, in two passes (after Pomikálek, 2011).
 
-The first pass decides the blocks whose length, stop-word density and link density are clear. The
-second gives the others the label of their nearest decided neighbours. Markup that names a block as
-furniture (a menu, an advert, a comment) or as part of the article is evidence in both passes, since a
-reader's comment is as good prose as the article, and the article may hold tables or code.
+The first pass labels each block by its length, stop-word density and link density alone. The second gives
+the ambiguous ones the label of their nearest decided neighbours.
+
+A reader's comment or a notice can be as good prose as the article, and no measure of a block tells them
+apart. So between the passes, the part of the page whose blocks the first pass rates highest is taken for
+the article. Tags and names only weigh in on that choice, and a name on an element around the article is ignored.
 """
 
 import enum
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,40 +18,46 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
 from reeltone.llm.batches import columns_of, map_chunks
-from reeltone.llm.html_blocks import Block, Layout, split_blocks
+from reeltone.llm.html_blocks import Block, Element, split_blocks
 from reeltone.llm.tables import readable
 
 
 class _Label(enum.Enum):
-    CONTENT, BOILERPLATE, LIKELY, UNDECIDED = range(4)
+    CONTENT, LIKELY, SHORT, UNLIKELY, BOILERPLATE = range(5)
 
 
-_Judged = list[tuple[Block, _Label]]
+# What a character of such a block counts for when the parts of a page compete.
+_WORTH = {_Label.CONTENT: 1, _Label.LIKELY: 0.25, _Label.SHORT: 0.05, _Label.UNLIKELY: 0.05, _Label.BOILERPLATE: 0}
+_PROSE = (_Label.CONTENT, _Label.LIKELY)
+# Each sign in the markup for or against a part multiplies or divides its worth by this.
+_SIGN = 4
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters, and stop words are Spark's lists for ``languages``.
+    """Lengths are in UTF-8 bytes, and stop words are Spark's lists for ``languages``.
 
-    A block under ``short_length`` is undecided. A longer one is content from ``long_length`` and
-    ``high_stop_density`` on, and likely content from ``low_stop_density`` on. A block with more than
-    the allowed share of its characters in links is boilerplate.
+    A block under ``short_length`` is ambiguous. A longer one is content from ``long_length`` and
+    ``high_stop_density`` on, likely content from ``low_stop_density`` on, and else unlikely. On a page
+    that no list fits, length and links alone decide. A block is unlikely if more than ``low_link_density``
+    of it lies in links, and boilerplate beyond ``high_link_density``.
     """
 
     short_length: int = 70
     long_length: int = 200
     low_stop_density: float = 0.15
     high_stop_density: float = 0.22
-    max_link_density: float = 0.33
-    max_article_link_density: float = 0.75
+    low_link_density: float = 0.33
+    high_link_density: float = 0.75
     languages: Sequence[str] = ("english", "french", "german", "spanish", "italian", "portuguese", "dutch", "russian")
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """One row per input row: ``page_id, url`` and ``text``, the content blocks of ``html`` joined by blank lines.
 
-    The text is empty for a null or empty page and for one without content. Pages of any length are
-    read whole, repeated rows are each extracted, and other columns are ignored. Nothing is shuffled.
+    The text is empty for a null or empty page and for one without content. Of two parts of a page that rate
+    the same, the first is the article. Pages of any length are read whole, repeated rows are each extracted,
+    and other columns are ignored. Nothing is shuffled.
     """
     stop_words = frozenset(word for name in rules.languages for word in StopWordsRemover.loadDefaultStopWords(name))
 
@@ -62,72 +71,101 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules, stop_words: Collection[str]) -> str:
     """The content blocks of one page."""
-    judged = _first_pass(split_blocks(page), rules, stop_words)
-    article = _marked_article(judged)
-    # A marked article is believed unless the page's only clear content lies outside it.
-    if article and (_has_content(article) or not _has_content(judged)):
-        return _with_inherited_labels(article, edge=_Label.CONTENT)
-    if not _has_content(judged):
-        judged = [(block, _Label.CONTENT if label is _Label.LIKELY else label) for block, label in judged]
-    # Without such a mark, the blocks that lie beside content in one element count as part of the article.
-    parents = {block.parent for block, label in judged if label is _Label.CONTENT and block.parent}
-    for place, (block, label) in enumerate(judged):
-        if block.parent in parents and label is not _Label.CONTENT:
-            member = block._replace(in_article=True)
-            judged[place] = member, _label_alone(member, rules, stop_words)
-    return _with_inherited_labels(judged, edge=_Label.BOILERPLATE)
-
-
-def _first_pass(layout: Layout, rules: BlockRules, stop_words: Collection[str]) -> _Judged:
-    """Label each block on its own. Wrappers count as furniture only if the page has clear content outside them."""
-
-    def judge(blocks: Iterable[Block]) -> _Judged:
-        return [(block, _label_alone(block, rules, stop_words)) for block in blocks]
-
-    judged = judge(layout.blocks)
-    if _has_content(judged) or not layout.wrappers:
-        return judged
-    return judge(block._replace(furniture=0) if block.furniture in layout.wrappers else block for block, _ in judged)
-
-
-def _marked_article(judged: _Judged) -> _Judged:
-    """The blocks of the main area, without what follows an article proper that has clear content, such as replies."""
-    area = [(block, label) for block, label in judged if block.in_article and not block.furniture]
-    core = [place for place, (block, _) in enumerate(area) if block.in_core]
-    return area[: core[-1] + 1] if _has_content([area[place] for place in core]) else area
-
-
-def _has_content(judged: _Judged) -> bool:
-    return any(label is _Label.CONTENT for _, label in judged)
-
-
-def _label_alone(block: Block, rules: BlockRules, stop_words: Collection[str]) -> _Label:
-    link_limit = rules.max_article_link_density if block.in_article else rules.max_link_density
-    if block.furniture or block.link_density > link_limit:
-        return _Label.BOILERPLATE
-    if len(block.text) < rules.short_length or block.is_heading:
-        return _Label.UNDECIDED
-    words = block.text.lower().replace(",", " ").replace(".", " ").split()
-    stop_density = sum(map(stop_words.__contains__, words)) / max(len(words), 1)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
-        return _Label.CONTENT
-    if stop_density >= rules.low_stop_density:
-        return _Label.LIKELY
-    return _Label.UNDECIDED if block.in_article else _Label.BOILERPLATE
-
-
-def _with_inherited_labels(judged: _Judged, edge: _Label) -> str:
-    """Settle the likely blocks and then the undecided ones; ``edge`` is the label beyond either end.
-
-    Content on one side is enough for a likely block and for one in the article. A heading needs content
-    after it, and any other block needs it on both sides.
+    blocks = split_blocks(page)
+    labels = _first_pass(blocks, rules, stop_words)
+    anchor = _best_part(blocks, labels, rules.long_length)
+    return _second_pass(*zip(*_narrowed_to(anchor, blocks, labels)), edges_count=bool(anchor.area)) if anchor else ""
+
+
+def _first_pass(blocks: list[Block], rules: BlockRules, stop_words: Collection[str]) -> list[_Label]:
+    labels, measures = [], {}
+    for place, block in enumerate(blocks):
+        length = len(block.text.encode())
+        if block.link_density > rules.low_link_density:
+            labels.append(_Label.BOILERPLATE if block.link_density > rules.high_link_density else _Label.UNLIKELY)
+            continue
+        labels.append(_Label.SHORT)
+        if length >= rules.short_length and not block.is_heading and not block.element.is_furniture:
+            words = block.text.lower().replace(",", " ").replace(".", " ").split()
+            measures[place] = length, sum(map(stop_words.__contains__, words)) / max(len(words), 1)
+    # A list fits if it finds stop words in at least a third of the running text.
+    no_list_fits = sum(size * (3 * (density >= rules.low_stop_density) - 1) for size, density in measures.values()) < 0
+    for place, (length, density) in measures.items():
+        if length >= rules.long_length and (no_list_fits or density >= rules.high_stop_density):
+            labels[place] = _Label.CONTENT
+        else:
+            labels[place] = _Label.LIKELY if no_list_fits or density >= rules.low_stop_density else _Label.UNLIKELY
+    return labels
+
+
+def _part_of(element: Element) -> tuple[Element | None, Element | None]:
+    return element.suspect, element.area
+
+
+def _best_part(blocks: list[Block], labels: list[_Label], enough: int) -> Element | None:
+    """An element of the part with the most and best text. Only a marked area can do without any prose.
+
+    Among parts that are worth ``enough``, markup decides before length does, since replies may outgrow an article.
+    """
+    worth, members, first_article = Counter(), {}, None
+    for (text, _, element), label in zip(blocks, labels):
+        if not element.is_furniture and not element.is_beside_the_point and (element.area or label in _PROSE):
+            worth[members.setdefault(_part_of(element), element)] += _WORTH[label] * len(text)
+            if label is _Label.CONTENT and element.area and element.area.is_article:
+                first_article = first_article or element.area
+
+    def rating(element: Element) -> tuple[float, float]:
+        area = element.area
+        n_signs = 1 + area.is_article * (1 + (area is first_article) + 4 * area.holds_title) if area else 0
+        return min(worth[element], enough) * float(_SIGN) ** (n_signs - element.n_suspects), worth[element]
+
+    return max(+worth, key=rating, default=None)
+
+
+def _narrowed_to(anchor: Element, blocks: list[Block], labels: list[_Label]) -> list[tuple[Block, _Label, bool]]:
+    """The blocks with all other parts as boilerplate, and whether each lies within the article.
+
+    The article is its marked area or, without one, the elements that hold its prose. Furniture within it is left
+    out altogether, so that it is nobody's neighbour. What precedes an area is kept if it introduces it.
+    """
+    area, with_prose = anchor.area, {block.element.hinted for block, label in zip(blocks, labels) if label in _PROSE}
+
+    def is_furniture(element: Element) -> bool:
+        named = (element.suspect, None if element.hinted in with_prose else element.hinted)
+        return element.is_furniture or any(one and not one.holds(anchor) for one in named)
+
+    if not area:
+        labels = [_Label.BOILERPLATE if is_furniture(block.element) else label for block, label in zip(blocks, labels)]
+        if _Label.CONTENT not in labels:
+            labels = [_Label.CONTENT if label is _Label.LIKELY else label for label in labels]
+        holders = {block.element.holder for block, label in zip(blocks, labels) if label is _Label.CONTENT} - {None}
+        judged = ((block, label, block.element.holder in holders) for block, label in zip(blocks, labels))
+        return [one for one in judged if not (one[2] and is_furniture(one[0].element))]
+
+    start = next(place for place, block in enumerate(blocks) if area.holds(block.element))
+    judged = [(block, label, True) for block, label in zip(blocks, labels) if block.element.area is area]
+    lead = []
+    for block, label in zip(reversed(blocks[:start]), reversed(labels[:start])):
+        is_beside = block.element.area and block.element.area.holds(area)
+        if area.holds_title or label is _Label.BOILERPLATE or not (is_beside or block.is_heading):
+            break
+        lead.append((block, label, True))
+    return [one for one in (*reversed(lead), *judged) if not is_furniture(one[0].element)]
+
+
+def _second_pass(blocks: Sequence[Block], labels: Sequence[_Label], within: Sequence[bool], edges_count: bool) -> str:
+    """Settle the likely blocks and then the others. With ``edges_count``, content lies beyond either end.
+
+    Content on one side is enough for a likely block and for any block within the article. Elsewhere an
+    unlikely block is boilerplate, a heading needs content after it, and another short block needs it on both sides.
     """
-    blocks, labels = [block for block, _ in judged], [label for _, label in judged]
-    for pending in (_Label.LIKELY, _Label.UNDECIDED):
-        follows, precedes = _follows_content(labels, edge), _follows_content(labels[::-1], edge)[::-1]
+    unlikely = {True: _Label.SHORT, False: _Label.BOILERPLATE}
+    labels = [unlikely[is_within] if label is _Label.UNLIKELY else label for label, is_within in zip(labels, within)]
+    for pending in (_Label.LIKELY, _Label.SHORT):
+        follows, precedes = _follows_content(labels, edges_count), _follows_content(labels[::-1], edges_count)[::-1]
         for place, block in enumerate(blocks):
             if labels[place] is pending:
-                if pending is _Label.LIKELY or block.in_article:
+                if pending is _Label.LIKELY or within[place]:
                     is_content = follows[place] or precedes[place]
                 else:
                     is_content = precedes[place] and (follows[place] or block.is_heading)
@@ -135,11 +173,11 @@ def _with_inherited_labels(judged: _Judged, edge: _Label) -> str:
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is _Label.CONTENT)
 
 
-def _follows_content(labels: list[_Label], edge: _Label) -> list[bool]:
+def _follows_content(labels: list[_Label], at_start: bool) -> list[bool]:
     """For each block, whether the nearest decided block before it is content."""
-    answers, nearest = [], edge
+    answers, is_content = [], at_start
     for label in labels:
-        answers.append(nearest is _Label.CONTENT)
+        answers.append(is_content)
         if label in (_Label.CONTENT, _Label.BOILERPLATE):
-            nearest = label
+            is_content = label is _Label.CONTENT
     return answers

@@ -1,6 +1,7 @@
 """The article is found with and without telling markup. The pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -58,6 +59,35 @@ CASES = {
         f"<main><h1>Title</h1><article><p>{PROSE}<p>End.</article><section><h2>2 replies</h2><p>{PROSE}</main>",
         ["Title", PROSE, "End."],
     ),
+    "sections whose ids have telling words": (
+        f'<article><p>{PROSE}<section id="related-work"><h2>Related work</h2><p>{PROSE}</section><section id="social">'
+        f'<p>Short.</section><div id="side-effects"><p>{SENTENCE}</div><div class="share-buttons">Mail it</div>',
+        [PROSE, "Related work", PROSE, "Short.", SENTENCE],
+    ),
+    "title before the article": (
+        f'<div>Menu</div><h1>Title</h1><article class="post comments-open"><p>{PROSE}</article>', ["Title", PROSE]
+    ),
+    "wrapper without a top heading": (
+        f'<div class="content-sidebar-wrap"><article><h2>Title</h2><p>{PROSE}</article><div id="sidebar">{PROSE}</div>'
+        f"</div><div>{SENTENCE}</div>",
+        ["Title", PROSE],
+    ),
+    **{
+        f"{language} prose": (f'<div>{LINKS}</div><div class="content"><p>{text}<p>1.</div><div>©</div>', [text, "1."])
+        for language, text in (("Polish", " ".join(["Był najlepszym filmem całego festiwalu."] * 6)), ("Chinese", "好电影。" * 9))
+    },
+    "highlighted code": (
+        f'<article><p>{PROSE}<pre><code>x = 1 <span class="hljs-comment"># one</span><b class="comment">!</b></pre>',
+        [PROSE, "x = 1 # one!"],
+    ),
+    "prose under compound names": (
+        f'<div id="cookieBanner"><p>{PROSE}</div><div><p>{SENTENCE}</div><ol class="commentlist"><li>{PROSE}<li>{PROSE}'
+        f'</ol><div class="siteFooter">{SENTENCE} All of it.</div>',
+        [SENTENCE],
+    ),
+    "longer reply as a second article": (
+        f"<main><article><p>{PROSE}</article><article><p>{PROSE} {SENTENCE}</article></main>", [PROSE]
+    ),
     "references and white space": (
         "<MAIN><P title='a>b'>a &lt;b&gt; &amp;amp; &#233;&#x1F600;&nbsp;\n <B>bo</B>ld<br/>1 < 2 &am</MAIN>",
         ["a <b> &amp; é😀 bold 1 < 2 &am"],
@@ -77,6 +107,59 @@ def test_main_text(case):
     assert main_text(page, BlockRules(), STOP_WORDS) == "\n\n".join(blocks)
 
 
+def plainly_kept(kinds):
+    """The two passes for blocks that are good, likely, short, a heading or bad."""
+
+    def nearest_is_good(labels):
+        return next((label for label in labels if label in ("good", "bad")), "bad") == "good"
+
+    def neighbours(labels, place):
+        return nearest_is_good(reversed(labels[:place])), nearest_is_good(labels[place + 1 :])
+
+    first = kinds if "good" in kinds else ["good" if kind == "likely" else kind for kind in kinds]
+    second = [("good" if any(neighbours(first, at)) else "bad") if one == "likely" else one for at, one in enumerate(first)]
+    rules = {"good": lambda _: True, "bad": lambda _: False, "short": all, "heading": lambda sides: sides[1]}
+    return [place for place, label in enumerate(second) if rules[label](neighbours(second, place))]
+
+
+def test_pages_without_markup_follow_the_two_passes():
+    chance = random.Random(0)
+    blocks = [("good", PROSE), ("likely", SENTENCE), ("short", "Hi"), ("heading", PROSE), ("bad", LINKS), ("bad", KEYWORDS)]
+    for _ in range(2000):
+        kinds, texts = zip(*chance.choices(blocks, [2, 3, 3, 1, 2, 1], k=chance.randint(1, 12)))
+        if 2 * (3 * kinds.count("good") + kinds.count("likely")) <= 1.3 * texts.count(KEYWORDS):
+            continue
+        tags = ["h2" if kind == "heading" else "div" for kind in kinds]
+        page = "".join(f"<{tag}>{text} {place}</{tag}>" for place, (tag, text) in enumerate(zip(tags, texts)))
+        expected = [f"{texts[place]} {place}" for place in plainly_kept(list(kinds))]
+        assert main_text(page, BlockRules(), STOP_WORDS) == "\n\n".join(expected), kinds
+
+
+# Page layouts, with the precision and the recall in blocks that each must reach.
+TEMPLATES = [
+    ("<header>{links}</header><main><article>{article}</article><section>{other}</section></main>", 1, 1),
+    ('<div id="topNav">{links}</div><div class="entry-content">{article}<ol class="commentlist">{other}</ol></div>', 1, 1),
+    ('<div class="page-sidebar-wrap"><div class="col">{article}</div><div class="sideBar">{other}</div></div>', 0.8, 0.95),
+    ('<table><tr><td>{links}<td>{article}<td><div id="comments">{other}</div></table><p>© Somebody', 1, 0.95),
+    ("<div>{links}</div><div>Today</div><div>{article}</div><div>{links}</div><div>© Somebody</div>", 1, 0.95),
+]
+
+
+@pytest.mark.parametrize(("template", "precision", "recall"), TEMPLATES)
+def test_known_articles_are_found_in_several_layouts(spark, sample_texts, template, precision, recall):
+    articles = [[" ".join(line.split()) for line in text.split("\n") if line.strip()] for text in sample_texts.values()]
+    marked_up = ["".join(f"<p>{html.escape(line)}</p>" for line in lines) for lines in articles]
+    pages = [
+        (key, "", template.format(links=LINKS, article=f"<h1>Title</h1>{article}", other=marked_up[key - 1]))
+        for key, article in enumerate(marked_up)
+    ]
+    texts = extract_main_text(table(spark, pages, PAGES)).collect()
+    found = {(row.page_id, block) for row in texts for block in row.text.split("\n\n") if block}
+    wanted = {(key, block) for key, lines in enumerate(articles) for block in ["Title", *lines]}
+    reached = len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+    assert reached[0] >= precision and reached[1] >= recall, reached
+
+
 @pytest.mark.parametrize(
     "fragment",
     ["<div>", "<b>", "</i>", "<!--", "<script>", '<a href="', "<p x=' ", "<", "&#", "<li><ul>", "<form><h1>"],
