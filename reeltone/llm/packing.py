@@ -75,6 +75,15 @@ class BestFit:
             self._refresh(room - length)
         return number, self._window - room
 
+    def retire(self, n_kept: int) -> list[int]:
+        """Close all but the ``n_kept`` windows with the most room, and return those."""
+        kept = []
+        for room, numbers in sorted(self._windows_by_room.items(), reverse=True):
+            del numbers[n_kept - len(kept) :]
+            kept += numbers
+            self._refresh(room)
+        return kept
+
     def _tightest_room(self, length: int) -> int:
         node = 1
         while node < self._first_leaf:
@@ -147,13 +156,9 @@ def _pack(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing, em
 
     def place(batches: Batches) -> Iterator[dict]:
         for shard, runs in itertools.groupby(_runs(batches, packing), lambda run: run["shard"][0].as_py()):
-            n_sequences = 0
-            for run in runs:
-                numbers, offsets = np.array(list(map(BestFit(packing.window).place, run["length"].to_pylist()))).T
-                added = {"sequence_id": (n_sequences + numbers) * n_shards + shard, "offset": offsets}
-                pieces = pa.record_batch(columns_of(run) | added).take(np.argsort(numbers, kind="stable"))
-                n_sequences += numbers.max() + 1
-                yield emit(pieces, *flatten(pieces["ids"], shuffled_type))
+            for pieces in _whole_sequences(runs, packing):
+                numbered = columns_of(pieces) | {"sequence_id": pieces["sequence_id"].to_numpy() * n_shards + shard}
+                yield emit(pa.record_batch(numbered), *flatten(pieces["ids"], shuffled_type))
 
     longest_first = (
         map_chunks(documents.select("doc_id", readable("text")), "text", cut, _PIECE_FIELDS)
@@ -164,11 +169,25 @@ def _pack(documents: DataFrame, tokenizer: SharedTokenizer, packing: Packing, em
     return map_batches(longest_first, place, fields)
 
 
+def _whole_sequences(runs: Batches, packing: Packing) -> Batches:
+    """Place a shard's runs of pieces. The pieces of windows that stay open are held back for the next run."""
+    windows, held = BestFit(packing.window), []
+    for run, following in itertools.pairwise(itertools.chain(runs, [None])):
+        numbers, offsets = np.array(list(map(windows.place, run["length"].to_pylist()))).T
+        placed = pa.record_batch(columns_of(run) | {"sequence_id": numbers, "offset": offsets})
+        pieces = pa.concat_batches([*held, placed]).sort_by("sequence_id")
+        still_open = [] if following is None else windows.retire(packing.documents_per_shard)
+        is_open = np.isin(pieces["sequence_id"].to_numpy(), still_open)
+        held = [pieces.filter(is_open)]
+        if not is_open.all():
+            yield pieces.filter(~is_open) if still_open else pieces
+
+
 def _runs(batches: Batches, packing: Packing) -> Batches:
     """The pieces that are packed together: some of a shard's full windows, or all its rests.
 
     Only a row that is repeated very often can give a shard more than twice its share of rests. These are
-    then packed in several runs, so that memory stays bounded.
+    then placed in several runs, with a bounded number of windows left open, so that memory stays bounded.
     """
 
     def parts() -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -63,6 +63,12 @@ def test_sequences_hold_their_pieces_and_then_padding(spark, tokenizer):
         assert_same_rows(pack_sequences(documents, tokenizer, packing), expected)
 
 
+def test_open_windows_carry_over_between_the_runs_of_a_crowded_shard(spark, tokenizer):
+    rows = [(1, "a" + " a" * (n_ids - 2)) for n_ids, count in ((60, 10), (50, 10), (40, 10)) for _ in range(count)]
+    pieces = pack_pieces(table(spark, rows), tokenizer, Packing(window=100, documents_per_shard=10)).collect()
+    assert len(pieces) == 30 and len(by_sequence(pieces, 100)) == 15
+
+
 def test_the_job_packs_all_documents_with_little_padding(spark, sample_source, sample_texts):
     pieces = packed_pieces(spark, sample_source)
     assert_same_rows(
