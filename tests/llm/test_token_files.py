@@ -13,6 +13,7 @@ from reeltone.llm.batches import bounds_of, owners
 from reeltone.llm.huffman import HuffmanCode, checkpoint_bounds
 from reeltone.llm.jobs import BYTE_TOKENIZER, huffman_token_files
 from reeltone.llm.token_files import read_token_files, write_token_files
+from reeltone.llm.tokens import tokenizer_file
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCUMENTS, table
 from tests.support.tables import assert_same_rows
@@ -84,3 +85,13 @@ def test_the_job_writes_ordered_blocks_close_to_the_entropy(spark, sample_source
 def test_empty_table(spark, tokenizer, output):
     write_token_files(table(spark, []), tokenizer, output, end_id=1)
     assert read_token_files(spark, output).collect() == []
+
+
+def test_a_rerun_notices_another_vocabulary_at_the_same_path(spark, tmp_path, output):
+    table(spark, [(1, "one")]).write.parquet(f"{tmp_path}/source/documents.parquet")
+    vocabulary = tmp_path / "vocabulary.json"
+    vocabulary.write_bytes(tokenizer_file(BYTE_TOKENIZER).read_bytes())
+    huffman_token_files(spark, f"{tmp_path}/source", output, str(vocabulary))
+    vocabulary.write_bytes(tokenizer_file("word_bpe_49k.json").read_bytes())
+    with pytest.raises(FileExistsError):
+        huffman_token_files(spark, f"{tmp_path}/source", output, str(vocabulary))
