@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reeltone import cli
+from reeltone.llm import tables
 from reeltone.llm.jobs import BYTE_TOKENIZER, quality_report
 from tests.llm import plain
 from tests.llm.rows import ODD_DOCUMENTS, prose, table
+from tests.support.tables import assert_same_rows
 
 
 def unpacked(sequences):
@@ -54,6 +56,17 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path, rows, packed):
     assert unpacked(corpus_pipeline.run(spark, str(tmp_path))).keys() == packed
 
 
+@pytest.mark.parametrize("broadcast_rows", [tables.BROADCAST_ROWS, -1])
+def test_extra_columns_and_a_hot_text_pass_through_either_kind_of_join(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    # The password is made up.
+    texts = [f"{prose(30)} password=madeup123"] * 300 + [prose(30, seed) for seed in range(1, 20)]
+    docs = table(spark, enumerate(texts)).withColumn("tags", F.create_map("doc_id", "text"))
+    redacted = docs.withColumn("text", F.replace("text", F.lit("madeup123"), F.lit("[REDACTED]")))
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [docs, docs.where("doc_id NOT BETWEEN 1 AND 299"), redacted]):
+        assert_same_rows(stage(spark, docs, ""), expected)
+
+
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
     # Deliberately corrupted text with a made-up password.
     text = F.concat(F.lit(prose(20)), F.unhex(F.lit("20FFC3")).cast("string"), F.lit(" password=madeup123"))
