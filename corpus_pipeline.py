@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is
 written as Parquet and read again, so a run that is given an output folder resumes after its last
-finished stage.
+finished stage. Every stage takes an empty table and texts of any length.
 """
 
 import functools
@@ -22,20 +22,26 @@ from reeltone.sources.outputs import open_output
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or full of symbols; null and empty texts go with them."""
+    """Drop the documents that are too short, repetitive or full of symbols; null and empty texts go with them.
+
+    Each row is judged on its own, and those that stay keep all their columns, whatever these are called.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its 5-word shingles, and one of any repeated rows.
 
-    Texts without words and rows without an id are linked with nothing and stay.
+    Texts without words and rows without an id are linked with nothing and stay. All columns are kept as they are.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark and keep all rows; ``n_chars``, if there is one, becomes the text's length."""
+    """Replace every secret by a mark and keep all rows; ``n_chars``, if there is one, becomes the text's length.
+
+    A null text stays null, repeated rows stay repeated, and all other columns are kept as they are.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +49,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of at most 1,024 ids, with its ``doc_ids``. Every row is packed; a null text is empty."""
+    """One row per sequence of at most 1,024 ids, with its ``doc_ids``. Every row is packed; a null text is empty.
+
+    Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return pack_sequences(docs, SharedTokenizer.load(spark, tokenizer_file(BYTE_TOKENIZER)))
 
 
