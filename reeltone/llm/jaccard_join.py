@@ -3,7 +3,8 @@
 It filters with several global orders (Rong et al., 2013): two linked documents share a prefix token
 under every one of them, while a chance overlap rarely does.
 
-1. The prefix tokens under the first order are the buckets in which documents meet (see ``buckets``).
+1. The prefix tokens under the first order are the buckets in which documents meet (see ``buckets``). These
+   prefixes are a little longer, so that a document with a link is in several shared buckets and not just one.
 2. Where a bucket stays unsettled, only its members' short prefixes under the other orders are shuffled.
    A member leaves unless it shares a token with another component under each of them.
 3. A pair of those that stay is verified on its full sets if it passes the filters of all orders.
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.llm import buckets
@@ -78,9 +79,15 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity(), n_
     return Joined(buckets.with_components(indexed, components), first_links.union(more_links).select(*ends).distinct())
 
 
+def _n_common(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """Rounded down, how many shared shingles the first prefix of a set is made to hold: a 32nd of those it needs."""
+    return 1 + size * percent / 3200
+
+
 def _index(similarity: Similarity, get_orders: Callable[[], ShingleOrders], rows: pa.RecordBatch) -> dict:
     shingles, bounds = shingle_sets(rows["text"], similarity.shingle_words)
-    tokens, token_bounds = get_orders().prefixes(0, shingles, bounds, similarity.percent)
+    n_common = _n_common(np.diff(bounds), similarity.percent).astype(int)
+    tokens, token_bounds = get_orders().prefixes(0, shingles, bounds, similarity.percent, n_common)
     return {
         "doc_id": rows["doc_id"],
         "n_shingles": np.diff(bounds),
@@ -90,10 +97,14 @@ def _index(similarity: Similarity, get_orders: Callable[[], ShingleOrders], rows
 
 
 def _in_shared_buckets(indexed: DataFrame, similarity: Similarity) -> DataFrame:
+    """``bucket, doc_id, n_shingles, first`` for the documents that share as many buckets as a link takes."""
     postings = indexed.where(buckets.can_differ(similarity.percent)).select(
         "doc_id", "n_shingles", F.explode("tokens").alias("bucket")
     )
-    return buckets.shared_keys(postings, "bucket").join_to_texts(postings, ["bucket"], uses="size").drop("size")
+    shared = buckets.shared_keys(postings, "bucket").join_to_texts(postings, ["bucket"], uses="size")
+    needed = F.floor(_n_common(F.floor(F.col("n_shingles") * similarity.percent / 100), similarity.percent))
+    counted = shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+    return buckets.sharing(materialize(counted.where(F.col("n_shared") >= needed).select(postings.columns)), "bucket")
 
 
 def _describe(

@@ -40,18 +40,19 @@ class ShingleOrders:
         return cls(np.frexp(np.floor(excess))[1].astype(np.uint8))
 
     def prefixes(
-        self, order: int, shingles: np.ndarray, bounds: np.ndarray, percent: int
+        self, order: int, shingles: np.ndarray, bounds: np.ndarray, percent: int, n_common: np.ndarray | int = 1
     ) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of each set's first shingles, and their bounds.
 
-        A prefix is one longer than the number of its shingles that a linked set may lack.
+        A prefix is ``n_common`` longer than the number of its shingles that a linked set may lack, so it holds
+        that many of the first shingles that the two have in common.
         """
         levels = self.levels.take(_counters_of(shingles, len(self.levels))).astype(np.uint64)
         keys = levels << np.uint64(64 - _LEVEL_BITS) | scramble(shingles + np.uint64(order)) >> np.uint64(_LEVEL_BITS)
         for first, end in itertools.pairwise(bounds.tolist()):
             keys[first:end].sort()
         sizes = np.diff(bounds)
-        lengths = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
+        lengths = np.minimum(sizes * (100 - percent) // 100 + n_common, sizes)
         return keys[ranges(bounds[:-1], lengths)], bounds_of(lengths)
 
 
