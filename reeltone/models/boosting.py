@@ -7,6 +7,7 @@ the next, so they are looked into in the same pass, and a further pass is needed
 """
 
 import functools
+from collections import Counter
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from reeltone.models.base import Model
 from reeltone.models.blocks import Block, ColumnSums, SortedColumns, run_lengths, run_starts, sigmoid
 from reeltone.models.cuts import ROUNDING, Cuts, Histogram, gain, narrow
 from reeltone.models.dataset import Dataset, rows_of_all
+from reeltone.models.passes import Passes
 from reeltone.models.solvers import solve_together
 
 # After so many stumps, they are added to the stored margins and no pass applies them again.
@@ -181,28 +183,27 @@ def _best_gains(cells: SortedColumns, weights: np.ndarray, totals: np.ndarray) -
 
 def boost_together(fits: Sequence[tuple[_Boosting, Dataset]]) -> list[StumpsModel]:
     """Fit each learner on its dataset; every pass serves them all."""
-    (learners, datasets), n_stored = zip(*fits), [0] * len(fits)
-    with rows_of_all(datasets, _ROWS_PER_BLOCK).passes(_by_column) as passes:
-
-        def ask(places: list[int], questions: list[_Question]) -> list[tuple]:
-            news = {place: question.model.stumps[n_stored[place] :] for place, question in zip(places, questions)}
-            if max(map(len, news.values())) >= STUMPS_PER_UPDATE:
-                passes.advance(_with_stumps, news)
-                for place in places:
-                    n_stored[place], news = n_stored[place] + len(news[place]), news | {place: ()}
-            steps = {
-                place: functools.partial(
-                    learners[place]._answer,
-                    question=question._replace(model=StumpsModel(question.model.base, news[place])),
-                    n_columns=datasets[place].n_columns,
-                )
-                for place, question in zip(places, questions)
-            }
-            return passes.sum_each(steps)
-
-        counting = (functools.partial(_count_cells, n_columns=data.n_columns) for data in datasets)
-        counts = (np.asarray(n_cells) for (n_cells,) in passes.sum_each(dict(enumerate(counting))))
-        return solve_together([one._boost(data.examples.class_sizes, n) for (one, data), n in zip(fits, counts)], ask)
+    shapes = [(learner, data.examples.class_sizes, data.n_columns) for learner, data in fits]
+    with rows_of_all([data for _, data in fits], _ROWS_PER_BLOCK).passes(_by_column) as passes:
+        return passes.drive(functools.partial(_boost_all, *zip(*shapes)))
+
+
+def _boost_all(learners: Sequence[_Boosting], class_sizes: Sequence, widths: Sequence[int], passes: Passes) -> list:
+    n_stored = Counter()
+
+    def ask(places: list[int], questions: list[_Question]) -> list[tuple]:
+        news, steps = {place: asked.model.stumps[n_stored[place] :] for place, asked in zip(places, questions)}, {}
+        if max(map(len, news.values())) >= STUMPS_PER_UPDATE:
+            passes.advance(_with_stumps, news)
+            n_stored.update({place: len(stumps) for place, stumps in news.items()})
+        for place, asked in zip(places, questions):
+            question = asked._replace(model=StumpsModel(asked.model.base, asked.model.stumps[n_stored[place] :]))
+            steps[place] = functools.partial(learners[place]._answer, question=question, n_columns=widths[place])
+        return passes.sum_each(steps)
+
+    counts = passes.sum_each({at: functools.partial(_count_cells, n_columns=width) for at, width in enumerate(widths)})
+    fits = (one._boost(sizes, np.asarray(n_cells)) for one, sizes, (n_cells,) in zip(learners, class_sizes, counts))
+    return solve_together(list(fits), ask)
 
 
 def _by_column(blocks: Sequence[Block]) -> list[_Margins]:

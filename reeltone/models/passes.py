@@ -99,6 +99,12 @@ class Passes:
         finally:
             release()
 
+    def drive(self, fit: Callable[["Passes | _PassesInTask"], Any]) -> Any:
+        """``fit(passes)``. If there is only one task, that runs in it, which spares each pass its round trip."""
+        if self.n_partitions > 1:
+            return fit(self)
+        return self.sum_partitions(lambda blocks, own: (own(_PassesInTask(list(blocks))),), fit)[0]
+
     def _reduce(self, per_partition: Callable, state: Any) -> Sums:
         get_state, release, state_bytes = share(self.spark, state)
         # Sums are about as large as the weights that they are for, and have at least a number per column.
@@ -117,6 +123,17 @@ class Passes:
         return self.blocks.mapPartitions(run)
 
 
+class _PassesInTask:
+    def __init__(self, blocks: list):
+        self._blocks = blocks
+
+    def advance(self, update: Callable[[Any, Any], Any], state: Any = None) -> None:
+        self._blocks = [update(block, state) for block in self._blocks]
+
+    def sum_each(self, steps: Mapping[int, Callable[[Any], Sums]]) -> list[Sums]:
+        return [functools.reduce(_add, (step(own[place]) for own in self._blocks)) for place, step in steps.items()]
+
+
 class TrainingRows:
     """A dataset's training rows, cached on the executors in each form that a running fit has asked for.
 
