@@ -20,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # How much of a stored table one task comfortably handles.
 TASK_BYTES = 128 * 2**20
 
+_FEW_FILES = 256
+
 _log = logging.getLogger(__name__)
 
 
@@ -201,6 +203,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def count_rows(stored: DataFrame) -> int:
+    """The rows of a result of ``materialize``. For a few mounted files, their footers say that without a job."""
+    files = stored.inputFiles()
+    if len(files) > _FEW_FILES or not all(uri.startswith("file:") for uri in files):
+        return stored.count()
+    return sum(pq.read_metadata(arrow_file_system(uri)[1]).num_rows for uri in files)
+
+
 def is_smaller_than(stored: DataFrame, limit: int) -> bool:
     """Whether the files behind a stored table add up to fewer than ``limit`` bytes."""
     total = 0
