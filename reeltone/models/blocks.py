@@ -160,7 +160,8 @@ class Block:
 
     def sorted(self) -> "Block":
         """This block with ``by_column`` at hand, also in the copies that are stored of it."""
-        return self.by_column and self
+        _ = self.by_column
+        return self
 
     def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every cell of the listed rows, after its row's place in the list."""

@@ -87,6 +87,8 @@ class _Boosting:
 
     n_stumps: int
 
+    _N_SUMS = 2
+
     def _initial_odds(self, class_sizes: tuple[int, int]) -> float:
         raise NotImplementedError
 
@@ -108,7 +110,8 @@ class _Boosting:
             cut, totals, bounds = yield from self._best_cut(model, _highest(bounds, WATCHED_COLUMNS), n_cells)
             if not len(cut.nodes):
                 break
-            left, right = (self._leaf(sums[:, 0], totals.sum() / sum(class_sizes)) for sums in (cut.left, totals - cut.left))
+            mean_weight = totals.sum() / sum(class_sizes)
+            left, right = (self._leaf(sums[:, 0], mean_weight) for sums in (cut.left, totals - cut.left))
             at_zero, otherwise = (left, right) if cut.at[0] >= 0 else (right, left)
             stump = Stump(int(cut.columns[0]), float(cut.at[0]), otherwise - at_zero)
             model = StumpsModel(model.base + at_zero, (*model.stumps, stump))
@@ -118,7 +121,7 @@ class _Boosting:
         """The best cut, if any gains, with the rows' totals and the bounds. Ties go to the first column, lowest cut."""
 
         def anywhere_in(columns: np.ndarray) -> Cuts:
-            return Cuts.anywhere_in(0 * columns, columns, len(self._weigh(np.zeros(0), np.zeros(0))))
+            return Cuts.anywhere_in(0 * columns, columns, self._N_SUMS)
 
         asked, bounds = anywhere_in(watched), None
         while bounds is None or len(asked.nodes):
@@ -244,6 +247,7 @@ class GradientBoosting(_Boosting):
 
     learning_rate: float = 0.1
 
+    _N_SUMS = 3
     _MAX_MARGIN = 20
     _PULL_SCALE = 1 / (1 + np.exp(_MAX_MARGIN))
 

@@ -24,7 +24,7 @@ from reeltone.operators.splits import FOLD_COLUMNS, FOLD_COUNTS
 from reeltone.session import ship_package
 from reeltone.sharing import share
 
-# A pass uses every core that it can give at least so many rows.
+# A pass uses every core that it can give at least so many rows, or in proportion more if its blocks are larger.
 MIN_ROWS_PER_TASK = 2**11
 
 _MAX_ROWS_PER_TASK = 200_000
@@ -101,13 +101,16 @@ class Dataset:
 
 def rows_of_all(datasets: Sequence[Dataset], block_rows: int = _ROWS_PER_BLOCK) -> TrainingRows:
     """The training rows of several datasets, for passes that serve them all: each block is a list of one of each."""
+    if len(datasets) == 1 and block_rows == _ROWS_PER_BLOCK:
+        return datasets[0].training.in_lists
     read = functools.partial(_training_blocks, datasets, block_rows, None)
     return TrainingRows(datasets[0].spark, read, sum(data.n_columns for data in datasets))
 
 
 def _training_blocks(datasets: Sequence[Dataset], block_rows: int, n_tasks: int | None) -> RDD:
     """Rows are dealt to blocks by their ids, and blocks to tasks by their numbers, in one shuffle."""
-    context, readers = datasets[0].spark.sparkContext, [(one._training_table.columns, one._get_reader) for one in datasets]
+    context = datasets[0].spark.sparkContext
+    readers = [(data._training_table.columns, data._get_reader) for data in datasets]
     rows = union_all((data._training_table.withColumn("member", F.lit(at)) for at, data in enumerate(datasets)), True)
 
     def read(table: pa.Table) -> list[Block]:

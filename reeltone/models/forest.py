@@ -148,8 +148,9 @@ class _Wave:
             top = small_frame(spark, [crown.without(unfinished).as_row()], PIECE_FIELDS)
             spark.createDataFrame(pieces, PIECE_FIELDS, verifySchema=False).union(top).write.parquet(table, "append")
 
+        n_groves = int(handover.groves.max(initial=0)) + 1
         with data.training.passes() as passes:
-            passes.shuffle(self._deal_rows, self._finish_grove, handover, int(handover.groves.max(initial=0)) + 1, store)
+            passes.shuffle(self._deal_rows, self._finish_grove, handover, n_groves, store)
         return int(counts.any(axis=0).sum())
 
     def _times(self, trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ _FITS_PER_LANE = 10
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """``weights`` has one entry per column and then the intercept. ``objective`` is at most ``gap`` above its minimum."""
+    """``weights`` has one per column and then the intercept. ``objective`` is at most ``gap`` above its minimum."""
 
     weights: np.ndarray
     loss: str
@@ -171,7 +171,8 @@ def _loss_sums(design: _Design, weights: np.ndarray, problems: Sequence[Problem]
     """For each model, the sums that make its weights a ``Point``."""
     scores = design.forward.times(np.ascontiguousarray(weights[:, design.used].T)).T.copy()
     counted = trains_on(design.folds, len(design.signs), [problem.left_out for problem in problems]).T.copy()
-    totals, slopes, in_class = np.empty((5, len(problems))), np.empty(scores.shape), [design.signs < 0, design.signs > 0]
+    totals, slopes = np.empty((5, len(problems))), np.empty(scores.shape)
+    in_class = np.array([design.signs < 0, design.signs > 0])
     for model, problem in enumerate(problems):
         values, slope, bends = np.array(LOSSES[problem.loss](design.signs * scores[model])) * counted[model]
         pulls, slopes[model] = -slope * (bends > 0), slope * design.signs
@@ -273,10 +274,11 @@ class _Fitter:
         by_matrix = defaultdict(dict)
         for place, weights in zip(places, requests):
             by_matrix[problems[place].matrix][place] = weights
-        sums = self._passes.sum_each({
-            matrix: functools.partial(_loss_sums, weights=np.array([*own.values()]), problems=[problems[i] for i in own])
-            for matrix, own in by_matrix.items()
-        })
+
+        def summing(own: dict[int, np.ndarray]) -> Callable:
+            return functools.partial(_loss_sums, weights=np.array([*own.values()]), problems=[problems[i] for i in own])
+
+        sums = self._passes.sum_each({matrix: summing(own) for matrix, own in by_matrix.items()})
         points = (map(Point, own.values(), *map(np.asarray, found)) for own, found in zip(by_matrix.values(), sums))
         return map(dict(zip(itertools.chain(*by_matrix.values()), itertools.chain(*points))).get, places)
 
@@ -288,7 +290,8 @@ class _Fitter:
         def run(some: list) -> Iterator[tuple]:
             return itertools.chain.from_iterable(map(work, some, itertools.repeat(get_profiles())))
 
-        return context.parallelize([items[task::n_tasks] for task in range(n_tasks)], n_tasks).flatMap(run).collectAsMap()
+        dealt = context.parallelize([items[task::n_tasks] for task in range(n_tasks)], n_tasks)
+        return dealt.flatMap(run).collectAsMap()
 
 
 def _find_step(asked: tuple[int, Step], profiles: Sequence[Profile]) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,6 +1,6 @@
 """Going over the training rows again and again.
 
-Rows stay on the executors. What travels is the model and sums over rows of at most the model's size.
+Rows stay on the executors. What travels is the model, sums over rows, and samples of bounded size.
 A fit takes up to hundreds of passes, each folding partitions into arrays and adding those up in a
 tree. As in Spark's own estimators they run on a cached RDD, which costs a third of planning a query
 per pass.
@@ -148,6 +148,16 @@ class TrainingRows:
         self._users = 0
         self._lock = threading.Lock()
 
+    @functools.cached_property
+    def in_lists(self) -> "TrainingRows":
+        """The same blocks, from the same shuffle, each in a list of its own."""
+
+        def read() -> RDD:
+            with self._lock:
+                return self._read().map(lambda block: [block])
+
+        return TrainingRows(self._spark, read, self._n_columns)
+
     @contextmanager
     def kept(self) -> Iterator[None]:
         """Whatever is cached stays so until the last such context ends."""

@@ -112,7 +112,8 @@ class Splitter:
             if len(cuts.nodes) < len(due) and self.n_drawn < self.n_columns:
                 cuts = Cuts.joined([cuts, find_cuts(Frontier(nodes, np.setdiff1d(due, cuts.nodes), any_column=True))])
             level, n_grown = Level.of_leaves(nodes.counts), n_grown + len(nodes.trees)
-            level.columns[cuts.nodes], level.cuts[cuts.nodes], level.gains[cuts.nodes] = cuts.columns, cuts.at, cuts.gains
+            level.columns[cuts.nodes], level.cuts[cuts.nodes] = cuts.columns, cuts.at
+            level.gains[cuts.nodes] = cuts.gains
             level.children[cuts.nodes] = np.arange(2 * len(cuts.nodes)).reshape(-1, 2)
             in_whole_tree = level.children + np.int32(n_grown) * (level.children != NOWHERE)
             grown.append((level._replace(children=in_whole_tree), nodes))
@@ -148,7 +149,8 @@ class Splitter:
         """The ``leading`` cuts, given complete results of ``count`` for some nodes' columns."""
         nodes, columns = np.divmod(histogram.groups[run_starts(histogram.groups)], self.n_columns)
         chances = uniform(frontier.nodes.keys[nodes], ~columns) if self.random_cuts else None
-        return self.leading(narrow(Cuts.anywhere_in(nodes, columns), histogram, frontier.nodes.counts, chances), frontier)
+        cuts = narrow(Cuts.anywhere_in(nodes, columns), histogram, frontier.nodes.counts, chances)
+        return self.leading(cuts, frontier)
 
     def leading(self, cuts: Cuts, frontier: Frontier) -> Cuts:
         """Each node's best known cut, and the open ones that could still beat it."""
@@ -193,7 +195,8 @@ class Splitter:
         """Pairs of a seat and a sorted cell. A large node looks through its columns, a small one through its rows."""
         block, (trees, keys, *_) = seats.block, frontier.nodes
         own_cells = np.bincount(seats.nodes, 1 + np.diff(block.row_starts)[seats.rows], len(keys))
-        due, takes_all = frontier.due[own_cells[frontier.due] > 0], frontier.any_column or self.n_drawn == self.n_columns
+        due = frontier.due[own_cells[frontier.due] > 0]
+        takes_all = frontier.any_column or self.n_drawn == self.n_columns
         cells_per_draw = self.n_drawn * (1 + len(block.rows) / self.n_columns)
         is_small = takes_all | (own_cells[due] < cells_per_draw)
 

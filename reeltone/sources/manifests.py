@@ -25,6 +25,8 @@ _ENTRY = "path string, is_file boolean, n_bytes bigint, modified_micros bigint"
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, n_bytes, modified_micros`` of every file at any depth, hidden and empty ones too; paths are relative."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     uri = storage.as_uri(spark, folder)
     entries = _list_in_tasks(spark, uri) if uri.startswith("file:") else _list_through_hadoop(spark, folder)
     return entries.where("is_file").drop("is_file")

@@ -95,12 +95,13 @@ def open_output(
     if not present:
         storage.write_bytes(spark, out.path(owner), b"")
     elif owner not in present:
-        raise FileExistsError(f"{location} holds something other than {job}'s output for this input{_why(out, manifest)}")
+        reasons = _changed_files(out, manifest)
+        raise FileExistsError(f"{location} holds something other than {job}'s output for this input{reasons}")
     storage.publish(spark, out.path(MANIFEST), manifest.write.parquet)
     return out
 
 
-def _why(out: OutputFolder, manifest: DataFrame) -> str:
+def _changed_files(out: OutputFolder, manifest: DataFrame) -> str:
     if not out.has(MANIFEST):
         return ""
     first = manifests.changes(out.read(MANIFEST), manifest).orderBy("path").take(_NAMED_CHANGES)

@@ -86,7 +86,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool, int, int]]:
-    """Everything under ``folder``, fetched in pages: relative path, whether it is a file, size, time in microseconds."""
+    """All that is under ``folder``, fetched in pages: its path, whether it is a file, size, time in microseconds."""
     system, location = _resolve(spark, folder)
     unfinished = [("", system.listStatusIterator(location))]
     while unfinished:

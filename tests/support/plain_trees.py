@@ -42,6 +42,5 @@ def boosted_odds(inputs: np.ndarray, labels: np.ndarray, n_stumps: int, rate: fl
         chosen.append(tests[best])
         for side in (is_above[best], ~is_above[best]):
             pull, weight, mean = pulls[side].sum(), weights[side].sum(), weights.mean()
-            smoothed = weight + mean
-            odds[side] += rate * pull / (weight + 1e-3 * mean) if rate else np.log((smoothed + pull) / (smoothed - pull))
+            odds[side] += rate * pull / (weight + 1e-3 * mean) if rate else 2 * np.arctanh(pull / (weight + mean))
     return chosen, odds

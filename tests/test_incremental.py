@@ -119,8 +119,8 @@ def test_only_new_deliveries_are_classified_until_the_model_changes(spark, outpu
 
         def score(rows):
             scored.extend(row.review_id for row in rows.collect())
-            length = "length(nvl(text, ''))"
-            return rows.selectExpr("review_id", "0L AS known_terms", "0.5D AS p1", f"({length} + {model}) % 2 prediction")
+            prediction = f"(length(nvl(text, '')) + {model}) % 2 AS prediction"
+            return rows.selectExpr("review_id", "0L AS known_terms", "0.5D AS p1", prediction)
 
         rows = [(key, "test", name, text, odd_rows.START + timedelta(day)) for key, name, text, day in files]
         store = Classifications(spark, output, str(model), score)
