@@ -13,28 +13,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.llm.tables import SideTable
+from reeltone.storage import count_rows, materialize
 
 # How many first documents of its buckets a document meets in step 2: those that it shares most buckets with.
 _PIVOTS = 2
 
 
-def shared_keys(rows: DataFrame, key: str) -> SideTable:
-    """The values of ``key`` that several documents have, with their number as ``size`` and the ``first`` of them."""
-    groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return SideTable.of(groups.where("size > 1"))
-
-
-def sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` another document has too, with the ``first`` document that has it."""
-    return shared_keys(rows, key).join_to(rows, [key], uses="size").drop("size")
-
-
 def find_copies(documents: DataFrame) -> SideTable:
     """``doc_id, first`` for the documents whose set is not empty and has the ``digest`` of an earlier one."""
-    equal = sharing(documents.where("n_shingles > 0").select("doc_id", "digest"), "digest")
+    digests = documents.where("n_shingles > 0").select("doc_id", "digest")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    equal = SideTable.of(groups.where("size > 1")).join_to(digests, ["digest"], uses="size")
     return SideTable.of(equal.where("doc_id <> first").select("doc_id", "first"))
 
 
+def members_of(postings: DataFrame) -> DataFrame:
+    """Those ``bucket, doc_id, n_shingles, weight`` whose bucket has several documents, with the ``first`` of these.
+
+    Near copies share many buckets. Of those with the same documents, one stands for all and gets their weight.
+    """
+    signature = F.min("doc_id").alias("first"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
+    shared = postings.groupBy("bucket", "weight").agg(*signature).where("size > 1")
+    merged = F.min("bucket").alias("bucket"), F.sum("weight").alias("weight")
+    distinct = SideTable.of(shared.groupBy("first", "size", "all").agg(*merged).drop("all"))
+    return distinct.join_to_texts(postings.drop("weight"), ["bucket"], uses="size").drop("size")
+
+
 def can_differ(percent: int) -> Column:
     """False for a set so small that one more shingle is too many; it is linked only with its copies."""
     return 100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)
@@ -42,7 +46,7 @@ def can_differ(percent: int) -> Column:
 
 def by_document(components: DataFrame) -> SideTable:
     """A result of ``connected_components`` as ``doc_id, component``."""
-    return SideTable(components.toDF("doc_id", "component"), components.count())
+    return SideTable(components.toDF("doc_id", "component"), count_rows(components))
 
 
 def with_components(documents: DataFrame, connected: SideTable) -> DataFrame:
@@ -54,10 +58,10 @@ def with_components(documents: DataFrame, connected: SideTable) -> DataFrame:
 def cells_of_pivots(members: DataFrame) -> DataFrame:
     """A cell for each first document of a bucket, whose core is the documents that chose to meet it.
 
-    ``members`` has ``bucket, doc_id, n_shingles, first``.
+    ``members`` is a stored result of ``members_of``.
     """
-    preference = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "first"))
-    meetings = members.where("doc_id <> first").groupBy("doc_id", "n_shingles", "first").count()
+    preference = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("weight"), "first"))
+    meetings = _weighed(members.where("doc_id <> first"), "doc_id", "n_shingles", "first")
     chosen = meetings.withColumn("preference", preference).where(F.col("preference") <= _PIVOTS)
     both = "stack(2, doc_id, n_shingles, true, first, 0L, false) AS (doc_id, n_shingles, is_core)"
     return chosen.selectExpr("first AS cell", both).distinct().withColumn("label", F.col("doc_id"))
@@ -67,9 +71,10 @@ def cells_of_unsettled_buckets(members: DataFrame, connected: SideTable) -> Data
     """A cell for each component that is the largest in an unsettled bucket, with all members of such buckets.
 
     Similar documents share many buckets; gathered like this, they are compared once and not once for each.
+    For the same reason, a cell whose own component has more buckets in another cell is merged into that one.
     """
     labelled = connected.join_to(members, ["doc_id"], "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label")
+        "bucket", "doc_id", "n_shingles", "weight", F.coalesce("component", "doc_id").alias("label")
     )
     unsettled = (
         labelled.groupBy("bucket", "label")
@@ -83,4 +88,13 @@ def cells_of_unsettled_buckets(members: DataFrame, connected: SideTable) -> Data
         .where("n_labels > 1")
     )
     in_cells = SideTable.of(unsettled).join_to(labelled, ["bucket"], uses="size")
-    return in_cells.selectExpr("cell", "doc_id", "n_shingles", "label", "label = cell AS is_core").distinct()
+    seats = materialize(_weighed(in_cells, "cell", "doc_id", "n_shingles", "label"))
+    heaviest = F.min(F.struct(-F.col("weight"), "cell"))["cell"]
+    homes = _weighed(seats, "label", "cell").groupBy("label").agg(heaviest.alias("home"))
+    moves = SideTable.of(homes.withColumnRenamed("label", "cell").join(seats.groupBy("cell").count(), "cell"))
+    merged = moves.join_to(seats, ["cell"], uses="count")
+    return merged.selectExpr("home AS cell", "doc_id", "n_shingles", "label", "label = home AS is_core").distinct()
+
+
+def _weighed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight"))

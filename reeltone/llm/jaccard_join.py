@@ -97,14 +97,21 @@ def _index(similarity: Similarity, get_orders: Callable[[], ShingleOrders], rows
 
 
 def _in_shared_buckets(indexed: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket, doc_id, n_shingles, first`` for the documents that share as many buckets as a link takes."""
-    postings = indexed.where(buckets.can_differ(similarity.percent)).select(
-        "doc_id", "n_shingles", F.explode("tokens").alias("bucket")
-    )
-    shared = buckets.shared_keys(postings, "bucket").join_to_texts(postings, ["bucket"], uses="size")
+    """The members of buckets, less most of those that are there by chance.
+
+    A document stays only if it shares as many buckets as a link takes. It may then still skip fewer than half
+    that number: a partner that does the same will meet it in one of the others. It skips those with whose first
+    documents it has least in common.
+    """
+    tokens = indexed.where(buckets.can_differ(similarity.percent))
+    postings = tokens.selectExpr("explode(tokens) AS bucket", "doc_id", "n_shingles", "1 AS weight")
+    own, weight = Window.partitionBy("doc_id"), F.sum("weight")
+    members = buckets.members_of(postings).withColumn("n_shared", weight.over(own))
+    members = members.withColumn("closeness", weight.over(Window.partitionBy("doc_id", "first")))
+    members = members.withColumn("n_so_far", weight.over(own.orderBy("closeness", "bucket")))
     needed = F.floor(_n_common(F.floor(F.col("n_shingles") * similarity.percent / 100), similarity.percent))
-    counted = shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
-    return buckets.sharing(materialize(counted.where(F.col("n_shared") >= needed).select(postings.columns)), "bucket")
+    kept = members.where((F.col("n_shared") >= needed) & (2 * F.col("n_so_far") >= needed))
+    return buckets.members_of(materialize(kept.select(postings.columns)))
 
 
 def _describe(
@@ -137,6 +144,8 @@ def _keep_sharers(rows: pa.RecordBatch, tile_bounds: np.ndarray) -> dict:
 
 
 class _PrefixedMembers(Members):
+    may_be_loners = False
+
     def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
         super().__init__(rows, similarity)
         self._prefixes = _prefixes_of(rows)

@@ -82,9 +82,8 @@ def _describe(similarity: Similarity, rows: pa.RecordBatch) -> dict:
 
 
 def _in_shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket, doc_id, n_shingles, first``."""
     banded = sketches.where(buckets.can_differ(similarity.percent))
-    return buckets.sharing(banded.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")), "bucket")
+    return buckets.members_of(banded.selectExpr("explode(bands) AS bucket", "doc_id", "n_shingles", "1 AS weight"))
 
 
 class _Sketched(Members):

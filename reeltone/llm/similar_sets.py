@@ -67,7 +67,7 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: Similarity, me
     large = _large_cells(cells)
     # The members of a crowded cell would be copied to several tiles even with the largest blocks.
     crowded = large.frame.where(F.col("outer_weight") > MAX_BLOCK_SHINGLES)
-    if large.n_rows and not crowded.isEmpty():
+    if members.may_be_loners and large.n_rows and not crowded.isEmpty():
         cells = materialize(_without_loners(cells, SideTable.of(crowded), sets, similarity))
         large = _large_cells(cells)
     return map_tiles(cells, sets, link, "node bigint, parent bigint", large)
@@ -80,7 +80,7 @@ def map_tiles(
     fields: str,
     large: SideTable | None = None,
 ) -> DataFrame:
-    """Run ``step(rows, bounds)`` on whole tiles of stored ``cells``; each row has its document's columns of ``sets``."""
+    """Run ``step(rows, bounds)`` on whole tiles of stored ``cells``; a row has its document's part of ``sets``."""
 
     def run(batches: Batches) -> Iterator[Mapping]:
         chunks = (batch[rows] for batch in batches for rows in chunk_ranges(batch[sized_by]))
@@ -172,6 +172,9 @@ def count_shared(content: np.ndarray, bounds: np.ndarray, row: int, others: np.n
 class Members:
     """The rows of some whole tiles. A subclass adds filters of its own to ``plausible`` or to ``linked``."""
 
+    # Whether a cell may be crowded with documents that only share a passage.
+    may_be_loners = True
+
     def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
         self.percent = similarity.percent
         self._shingles, self._bounds = flatten(rows["shingles"], np.uint64)

@@ -58,7 +58,7 @@ class SideTable(NamedTuple):
     @classmethod
     def of(cls, frame: DataFrame) -> "SideTable":
         stored = storage.materialize(frame)
-        return cls(stored, stored.count())
+        return cls(stored, storage.count_rows(stored))
 
     @property
     def is_small(self) -> bool:
