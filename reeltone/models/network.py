@@ -18,6 +18,8 @@ from reeltone.models.linear import MAX_WEIGHTS_PER_PASS, linear_scores
 from reeltone.models.sgd import PARTS
 
 _BATCH_ROWS = 16
+# Each part takes only its share of the steps, so a pass repeats some of the last one's move (Chen and Huo, 2016).
+_MAX_MOMENTUM = 0.6
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,14 @@ class Network:
         random = np.random.default_rng(self.seed)
         hidden = random.normal(0, 0.05, (data.n_columns + 1, self.n_units)).astype(np.float32)
         output = random.normal(0, 1.5 / np.sqrt(self.n_units), self.n_units + 1).astype(np.float32)
+        moves, momentum = (0, 0), min(1 - 1 / self.n_parts, _MAX_MOMENTUM)
         with data.training_in(self.n_parts).passes() as passes:
             for number in range(self.n_passes if data.examples.n_training else 0):
                 changes, rows_by_column, outputs = passes.sum_partitions(self._improve, (hidden, output, number))
-                hidden = hidden + (np.asarray(changes) / np.maximum(np.asarray(rows_by_column), 1)).T.astype(np.float32)
-                output = outputs / data.examples.n_training
+                averaged = (np.asarray(changes) / np.maximum(np.asarray(rows_by_column), 1)).T.astype(np.float32)
+                found = averaged, outputs / data.examples.n_training - output
+                moves = [momentum * move + change for move, change in zip(moves, found)]
+                hidden, output = hidden + moves[0], output + moves[1]
         return NetworkModel(hidden.astype(float), output.astype(float))
 
     def _improve(self, blocks: Iterable[Block], state: tuple) -> tuple[ColumnSums, ColumnSums, np.ndarray]:
