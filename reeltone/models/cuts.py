@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from reeltone.models.blocks import run_lengths, run_starts
 
@@ -47,6 +48,10 @@ class Cuts(NamedTuple):
         endless = np.full(len(nodes), np.inf)
         return cls(nodes, columns, -endless, endless, endless * np.nan, np.zeros((n_sums, len(nodes)), int), endless)
 
+    @classmethod
+    def none(cls) -> "Cuts":
+        return cls.anywhere_in(*np.zeros((2, 0), int))
+
     @classmethod
     def joined(cls, parts: Iterable["Cuts"]) -> "Cuts":
         return cls(*map(np.hstack, zip(*parts)))
@@ -101,6 +106,11 @@ class Histogram:
         for bins in np.split(order, run_starts(shards[order]))[1:]:
             yield int(shards[bins[0]]), self.take(bins)
 
+    def outline(self) -> "Outline":
+        lines = np.vstack([np.diff(self.groups, prepend=0), np.diff(self.codes, prepend=0), self.sums])
+        by_byte = np.ascontiguousarray(lines.view(np.uint8).reshape(-1, 8).T)
+        return Outline(lines.shape, pa.compress(by_byte, "zstd", asbytes=True))
+
     @classmethod
     def _add_up(cls, parts: list["Histogram"]) -> "Histogram":
         bins = cls(*map(np.hstack, zip(*(vars(part).values() for part in parts))))
@@ -110,6 +120,23 @@ class Histogram:
         return cls(bins.groups[starts], bins.codes[starts], lows, highs, np.add.reduceat(bins.sums, starts, axis=1))
 
 
+class Outline(NamedTuple):
+    """A coarse histogram of counts without its bins' exact ranges, in two or three bytes per bin.
+
+    That is enough to tell which columns could win, though not where their cuts lie.
+    """
+
+    shape: tuple[int, int]
+    packed: bytes
+
+    def unpack(self, shift: int) -> Histogram:
+        by_byte = np.frombuffer(pa.decompress(self.packed, 8 * self.shape[0] * self.shape[1], "zstd"), np.uint8)
+        lines = np.ascontiguousarray(by_byte.reshape(8, -1).T).view(np.int64).reshape(self.shape)
+        groups, codes = np.cumsum(lines[:2], axis=1)
+        ends = (codes << shift) + (codes == 0), (codes + 1 << shift) - 1
+        return Histogram(groups, codes, *(np.copysign(np.abs(end).view(float), end) for end in ends), lines[2:])
+
+
 def coarse_shift() -> int:
     return _MANTISSA_BITS - COARSE_BITS
 

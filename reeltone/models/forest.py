@@ -6,13 +6,13 @@ tasks finish the subtrees below it, a *grove* of them each.
 
 A subtree of sparse rows holds only rows that have the words on the way to it, and many trees ask for the
 same words. Such subtrees are put into one grove, to which a row is sent once for all of them. So the
-shuffle stops growing with the trees once the telling words have all been used.
+rows' shuffle stops growing with the trees once the telling words have all been used; only the histograms grow on.
 """
 
 import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -22,25 +22,28 @@ from pyspark import RDD
 from reeltone import storage
 from reeltone.frames import small_frame
 from reeltone.models.blocks import Block, ColumnSums, in_steps, mixed, run_lengths, run_starts, uniform
-from reeltone.models.cuts import Cuts, Histogram, coarse_shift, narrow
+from reeltone.models.cuts import Cuts, Histogram, Outline, coarse_shift, narrow
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes
 from reeltone.models.splitting import Frontier, Nodes, Seats, Splitter
 from reeltone.models.trees import NOWHERE, PIECE_FIELDS, ForestModel, Level, Trees
 
-# A node whose rows have about so many cells is finished within a task, and a grove's rows have a few times as many.
+# About how many cells the rows of a node have that is finished within a task, and the rows of a whole grove.
 SUBTREE_CELLS = 2**21
+GROVE_CELLS = 2**23
 # The trees are grown in waves of at most so many, and of fewer if their crowns could have more nodes than this.
 MAX_WAVE_TREES = 512
 MAX_CROWN_NODES = 2**21
 
-_SUBTREES_PER_GROVE = 4
 # Rows that would fit one task are still copied to so many, if there are the cores, to grow the trees side by side.
 _MIN_GROVES = 64
 _SEATS_PER_PIECE = 2**18
 # The distribution function of how often a bootstrap sample holds a row: Poisson with mean 1.
 _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
+# What a pass over the crown is given: the level, the open cuts if any, and the number of shards.
+_Question = tuple[Frontier, Cuts | None, int]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -77,7 +80,7 @@ class Forest:
         with data.training.kept():
             # The last entry, at NOWHERE, counts all rows.
             rows_by_column = np.append(data.training.sum(_rows_by_column)[0], n_rows)
-            subtree_rows = math.ceil(SUBTREE_CELLS * (n_rows + 1) / (rows_by_column.sum() + 1))
+            subtree_rows = _rows_with(SUBTREE_CELLS, rows_by_column)
             crown_nodes = 2 * (self.max_depth or Forest.max_depth) * (n_rows // subtree_rows) + 1
             wave_size = min(max(MAX_CROWN_NODES // crown_nodes, 1), MAX_WAVE_TREES)
             for trees in itertools.batched(range(self.n_trees), wave_size):
@@ -85,10 +88,20 @@ class Forest:
         return ForestModel(n_voters, table)
 
 
+def _rows_with(n_cells: int, rows_by_column: np.ndarray) -> int:
+    return math.ceil(n_cells * (rows_by_column[NOWHERE] + 1.0) / (rows_by_column.sum() + 1))
+
+
 def _rows_by_column(block: Block, _) -> tuple[ColumnSums]:
     return (ColumnSums.of(*np.unique(block.columns, return_counts=True), block.n_columns),)
 
 
+def _deal(parts: Iterable[Histogram], n_shards: int) -> Iterable[tuple[int, Histogram]]:
+    """Each column of a node has its own shard, so no root is a hot key."""
+    histogram = Histogram.merge(parts)
+    return histogram.deal((uniform(histogram.groups) * n_shards).astype(int)) if histogram else ()
+
+
 class _Handover(NamedTuple):
     """The ``leaves`` of the crown that go on as ``nodes`` in ``groves``; ``entries`` are as in ``Trees``."""
 
@@ -100,7 +113,7 @@ class _Handover(NamedTuple):
 
 
 def _plan_groves(
-    crown: Trees, nodes: Nodes, leaves: np.ndarray, rows_by_column: np.ndarray, grove_rows: int, min_groves: int
+    crown: Trees, nodes: Nodes, leaves: np.ndarray, rows_by_column: np.ndarray, min_groves: int
 ) -> _Handover:
     """Line the subtrees up by the columns that their rows must have, the rarest first, and cut the line."""
     entries, fingerprints = np.full(len(leaves), NOWHERE), np.zeros(len(leaves), np.uint64)
@@ -112,6 +125,7 @@ def _plan_groves(
     order = np.lexsort((fingerprints, entries))
     leaves, entries, starts = leaves[order], entries[order], run_starts(entries[order])
     sizes, reach = nodes.counts[:, leaves].sum(axis=0), rows_by_column[entries[starts]]
+    grove_rows = _rows_with(GROVE_CELLS, rows_by_column)
     # However many subtrees lie behind a column, they have no more rows than it has.
     distinct = np.where(reach <= grove_rows, np.minimum(reach / np.add.reduceat(sizes, starts), 1), 1)
     distinct = distinct.repeat(run_lengths(starts, len(sizes)))
@@ -141,8 +155,8 @@ class _Wave:
             move_on = functools.partial(passes.advance, Seats.moved_on)
             crown, nodes = self.splitter.grow(roots, find_cuts, move_on, self.subtree_rows)
         unfinished = np.flatnonzero(self.splitter.is_open(nodes) & (nodes.counts.sum(axis=0) <= self.subtree_rows))
-        sizes = _SUBTREES_PER_GROVE * self.subtree_rows, min(spark.sparkContext.defaultParallelism, _MIN_GROVES)
-        handover = _plan_groves(crown, nodes, unfinished, rows_by_column, *sizes)
+        min_groves = min(spark.sparkContext.defaultParallelism, _MIN_GROVES)
+        handover = _plan_groves(crown, nodes, unfinished, rows_by_column, min_groves)
 
         def store(pieces: RDD) -> None:
             top = small_frame(spark, [crown.without(unfinished).as_row()], PIECE_FIELDS)
@@ -171,34 +185,44 @@ class _Wave:
 
     def _find_cuts(self, passes: Passes, frontier: Frontier) -> Cuts:
         """One pass over the drawn columns, and more over the bins that could still hold a better cut."""
-        known, asked = Cuts.anywhere_in(frontier.due[:0], frontier.due[:0]), None
-        while asked is None or len(asked.nodes):
-            state = frontier, asked, coarse_shift() if asked is None else asked.shifts(), passes.n_partitions
-            found = passes.shuffle(self._deal_histogram, self._best_of_shard, state, passes.n_partitions)
-            cuts = self.splitter.leading(Cuts.joined([known, *found]), frontier)
-            known, asked = cuts.take(~cuts.is_open), cuts.take(cuts.is_open)
-        return known
-
-    def _deal_histogram(self, blocks: Iterable[Seats], state: tuple) -> Iterable[tuple[int, Histogram]]:
-        frontier, asked, shifts, n_shards = state
-
-        def count(seats: Seats) -> Iterator[Histogram]:
-            if asked is None:
-                return self.splitter.count(seats, frontier, shifts)
-            return seats.count_within(asked, shifts, frontier.nodes.trees)
-
-        histogram = Histogram.merge(part for seats in blocks for part in count(seats))
-        # Each column of a node has its own shard, so no root is a hot key.
-        return histogram.deal((uniform(histogram.groups) * n_shards).astype(int)) if histogram else ()
-
-    def _best_of_shard(self, pairs: Iterable[tuple[int, Histogram]], state: tuple) -> Iterator[Cuts]:
-        frontier, asked, *_ = state
-        if histogram := Histogram.merge(part for _, part in pairs):
-            if asked is None:
-                yield self.splitter.cuts_in_columns(histogram, frontier)
-            else:
-                answered = asked.take(np.unique(histogram.groups))
-                yield self.splitter.leading(narrow(answered, histogram, frontier.nodes.counts), frontier)
+
+        def leading(scatter: Callable, finish: Callable, asked: Cuts | None, *known: Cuts) -> Cuts:
+            found = passes.shuffle(scatter, finish, (frontier, asked, passes.n_partitions), passes.n_partitions)
+            return self.splitter.leading(Cuts.joined([Cuts.none(), *known, *found]), frontier)
+
+        cuts = leading(self._deal_columns, self._judge_columns, None)
+        if not self.splitter.random_cuts:
+            # Outlines say between which bins the best cut lies, but not where.
+            best = cuts.take(~cuts.is_open)
+            cuts = Cuts.joined([cuts.take(cuts.is_open), Cuts.anywhere_in(best.nodes, best.columns)])
+        while cuts.is_open.any():
+            cuts = leading(self._deal_bins, self._judge_bins, cuts.take(cuts.is_open), cuts.take(~cuts.is_open))
+        return cuts
+
+    def _deal_columns(self, blocks: Iterable[Seats], state: _Question) -> Iterator[tuple[int, Histogram | Outline]]:
+        """Only a random cut needs its column's exact range at once."""
+        frontier, _, n_shards = state
+        parts = (part for seats in blocks for part in self.splitter.count(seats, frontier, coarse_shift()))
+        return ((shard, own if self.splitter.random_cuts else own.outline()) for shard, own in _deal(parts, n_shards))
+
+    def _judge_columns(self, pairs: Iterable[tuple[int, Histogram | Outline]], state: _Question) -> Iterator[Cuts]:
+        parts = (part if self.splitter.random_cuts else part.unpack(coarse_shift()) for _, part in pairs)
+        if histogram := Histogram.merge(parts):
+            yield self.splitter.cuts_in_columns(histogram, state[0])
+
+    def _deal_bins(self, blocks: Iterable[Seats], state: _Question) -> Iterable[tuple[int, Histogram]]:
+        (nodes, *_), asked, n_shards = state
+        shifts = asked.shifts()
+        return _deal((part for seats in blocks for part in seats.count_within(asked, shifts, nodes.trees)), n_shards)
+
+    def _judge_bins(self, pairs: Iterable[tuple[int, Histogram]], state: _Question) -> Iterator[Cuts]:
+        """Of a whole column, the open bins have been asked about already."""
+        frontier, asked, _ = state
+        histogram = Histogram.merge(part for _, part in pairs)
+        for is_whole in (False, True) if histogram else ():
+            own = histogram.take(np.flatnonzero(np.isinf(asked.lows)[histogram.groups] == is_whole))
+            cuts = narrow(asked.take(np.unique(own.groups)), own, frontier.nodes.counts)
+            yield self.splitter.leading(cuts.take(~cuts.is_open) if is_whole else cuts, frontier)
 
     def _deal_rows(self, blocks: Iterable[Block], handover: _Handover) -> Iterator[tuple[int, Block]]:
         """A row is sent once to each grove that it reaches, and finds its subtrees again there."""

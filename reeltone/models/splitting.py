@@ -108,7 +108,7 @@ class Splitter:
         nodes, grown, n_grown = roots, [], 0
         while len(nodes.trees):
             due = np.flatnonzero(self.is_open(nodes) & (nodes.counts.sum(axis=0) > leave_rows))
-            cuts = find_cuts(Frontier(nodes, due)) if len(due) else Cuts.anywhere_in(due, due)
+            cuts = find_cuts(Frontier(nodes, due)) if len(due) else Cuts.none()
             if len(cuts.nodes) < len(due) and self.n_drawn < self.n_columns:
                 cuts = Cuts.joined([cuts, find_cuts(Frontier(nodes, np.setdiff1d(due, cuts.nodes), any_column=True))])
             level, n_grown = Level.of_leaves(nodes.counts), n_grown + len(nodes.trees)

@@ -110,6 +110,7 @@ def test_the_rows_that_are_shuffled_grow_far_slower_than_the_trees(spark, monkey
         return shuffle(self, scatter, finish, state, n_shards, *keep)
 
     monkeypatch.setattr(forest, "SUBTREE_CELLS", 1500)
+    monkeypatch.setattr(forest, "GROVE_CELLS", 2000)
     monkeypatch.setattr(Passes, "shuffle", count_rows)
     for n_trees in (20, 400):
         Forest(n_trees, max_depth=5).fit(data)
