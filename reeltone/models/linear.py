@@ -4,7 +4,8 @@ Spark ML offers neither the squared hinge nor an L1 support vector machine, and
 hundreds of fits of a grid search as separate sequences of jobs. Here they share their passes, even across
 matrices. Every fit is first tried on a sample of bounded size, many side by side on the executors and each
 from the solution for the next lower cost. From there, passes over all rows take it to its optimum (see
-``proximal``): about one if the sample holds all rows, and some dozens if it holds a hundredth of them.
+``proximal``): about one if the sample holds all rows, and else dozens, or hundreds where rows are fewer
+than columns and the cost is high.
 """
 
 import functools
@@ -32,6 +33,7 @@ NEGLIGIBLE_WEIGHT = 1e-5
 
 # So many fits of rising cost are tried on the sample in one go.
 _FITS_PER_LANE = 10
+_ROWS_PER_SAMPLED_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -167,6 +169,13 @@ def _profile_sums(block: Block, cells_per_row: float) -> tuple[list[Block], Colu
     return [block.take(chosen)], ColumnSums.of(used, sums, block.n_columns)
 
 
+def _thinned(parts: list[Block], n_rows: int) -> Block:
+    """A sample that lacks any rows saves few passes for being large, and would make steps dearer than passes."""
+    sample = Block.stacked(parts)
+    stride = 1 if len(sample) == n_rows else _ROWS_PER_SAMPLED_ROW * len(sample) // n_rows + 1
+    return sample.take(np.arange(0, len(sample), stride))
+
+
 def _loss_sums(design: _Design, weights: np.ndarray, problems: Sequence[Problem]) -> tuple:
     """For each model, the sums that make its weights a ``Point``."""
     scores = design.forward.times(np.ascontiguousarray(weights[:, design.used].T)).T.copy()
@@ -217,7 +226,7 @@ def _fitter(datasets: Sequence[Dataset]) -> Iterator["_Fitter"]:
     with rows.kept():
         with rows.passes() as passes:
             found = zip(passes.sum_each(dict(enumerate(steps))), sizes)
-        profiles = [Profile(Block.stacked(sample), size, *np.asarray(sums)) for (sample, sums), size in found]
+        profiles = [Profile(_thinned(sample, size), size, *np.asarray(sums)) for (sample, sums), size in found]
         with rows.passes(_designs) as passes:
             fitter = _Fitter(passes, datasets, profiles)
             try:

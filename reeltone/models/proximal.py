@@ -10,6 +10,7 @@ The last weight is the intercept and is not penalised.
 """
 
 import functools
+import itertools
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
@@ -126,16 +127,20 @@ def proximal_newton(problem: Problem, weights: np.ndarray, profile: Profile) ->
         free = np.flatnonzero(np.append(is_free[:-1], True)).astype(np.int32)
         start, gradient = here.weights[free], here.gradient[free]
         step = yield Step(problem, free, start, gradient, here.curvature, [pair[:, free] for pair in history])
-        promised = problem.penalty_of(start) - problem.penalty_of(start + step) - problem.cost * dot(gradient, step)
-        while True:
-            if is_negligible(promised, max(value, problem.cost)):
-                return here
+        saved = problem.penalty_of(start) - problem.penalty_of(start + step)
+        promised = (saved if problem.is_l1 else -dot(start[:-1], step[:-1])) - problem.cost * dot(gradient, step)
+        while not is_negligible(promised, max(value, problem.cost)):
             there = yield np.bincount(free, start + step, len(here.weights))
             if problem.objective(there) < value - SUFFICIENT_DECREASE * promised:
+                history.append(np.array([there.weights - here.weights, there.gradient - here.gradient], np.float32))
+                here = there
                 break
             step, promised = SHRINK * step, SHRINK * promised
-        history.append(np.array([there.weights - here.weights, there.gradient - here.gradient], np.float32))
-        here = there
+        else:
+            # Only a step that no earlier one has shaped may end the fit.
+            if not history:
+                return here
+            history.clear()
     return here
 
 
@@ -162,8 +167,9 @@ def find_step(asked: Step, profile: Profile) -> np.ndarray:
     def slope_at(point: np.ndarray, of_loss: np.ndarray) -> np.ndarray:
         return problem.cost * (of_loss - of_loss[-1] * means) + ridge * point
 
-    for moved, changed in history:
-        model.learn(np.append(moved[:-1], moved[-1] + dot(means, moved)).astype(float), slope_at(moved, changed))
+    if history:
+        centred = (np.append(moved[:-1], moved[-1] + dot(means, moved)).astype(float) for moved, _ in history)
+        model.learn(list(zip(centred, itertools.starmap(slope_at, history))))
     step = _minimise(model.times, model.scales, slope_at(weights, gradient), weights, is_penalised * problem.is_l1)
     step[-1] -= dot(means, step)
     changes = margins_of(step)
@@ -204,12 +210,18 @@ class _Curvature:
         product = self._by_column(self._bent_values * by_row.take(self._rows)) + self._diagonal * vector
         return product + (self._strengths * (self._directions @ vector)) @ self._directions
 
-    def learn(self, moved: np.ndarray, changed: np.ndarray) -> None:
-        """Correct the estimate by a BFGS update, so that this move brings about this change of the gradient."""
-        expected = self.times(moved)
-        if min(agreement := dot(moved, changed), own := dot(moved, expected)) > 1e-30:
-            self._directions = np.vstack([self._directions, changed, expected])
-            self._strengths = np.append(self._strengths, [1 / agreement, -1 / own])
+    def learn(self, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Scale the estimate and correct it as L-BFGS does, given moves and what they did to the gradient."""
+        moved, changed = history[-1]
+        if (agreement := dot(moved, changed)) > 1e-30:
+            predicted = _minimise(self.times, self.scales, -changed, 0 * moved, np.zeros(len(moved), bool))
+            for part in (self._bent_values, self._diagonal, self._strengths):
+                part *= dot(changed, predicted) / agreement
+        for moved, changed in history:
+            expected = self.times(moved)
+            if min(agreement := dot(moved, changed), own := dot(moved, expected)) > 1e-30:
+                self._directions = np.vstack([self._directions, changed, expected])
+                self._strengths = np.append(self._strengths, [1 / agreement, -1 / own])
 
     def _by_column(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self._places, values, len(self._diagonal))

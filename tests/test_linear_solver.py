@@ -51,6 +51,14 @@ def test_the_sample_changes_the_passes_but_not_the_optimum(rows, data, monkeypat
     assert one_pass.call_count <= most_passes
 
 
+def test_a_start_that_is_overfitted_to_the_sample_does_not_end_the_fit(spark, monkeypatch):
+    data = matrices.dataset(spark, *word_rows(200, 600, noise=0.7), folds=False)
+    learner = LinearClassifier(strength=1000)
+    minimum = learner.fit(data).objective
+    monkeypatch.setattr(linear, "SAMPLE_CELLS", 2000)
+    assert learner.fit(data).objective == pytest.approx(minimum, rel=1e-7)
+
+
 @pytest.mark.parametrize("problem", PROBLEMS)
 def test_the_gap_bounds_the_distance_from_the_minimum_and_closes_there(rows, problem):
     inputs, signs = rows[0], 2.0 * rows[1] - 1
