@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.llm.phrase_counts import count_extensions, count_pairs, count_words
+from reeltone.llm.phrase_counts import Bitmap, count_extensions, count_pairs, count_words
 from reeltone.llm.tables import SideTable, readable
 from reeltone.storage import materialize
 
@@ -53,7 +53,8 @@ def mine_collocations(documents: DataFrame, search: Search = Search()) -> DataFr
     """
     texts = documents.select("lang", "text").fillna(UNKNOWN_LANGUAGE, "lang").select(readable("lang"), readable("text"))
     words = count_words(texts, search.min_count)
-    known = _learn(words.frame, count_pairs(texts, words, search.min_count), search)
+    pairs = count_pairs(texts, words, search.min_count)
+    known, frequent = _learn(words.frame, pairs, search), Bitmap.of(pairs)
     is_open = F.col("bound").isNotNull() & ~F.col("is_closed")
     survives = F.col("score").isNotNull() & F.col("is_closed") & ~F.col("is_absorbed")
     for wave in itertools.count(1):
@@ -63,7 +64,7 @@ def mine_collocations(documents: DataFrame, search: Search = Search()) -> DataFr
         if not frontier.n_rows:
             return _ranked(_reaching(known.where(survives), "score", last_place), words.frame, search.top)
         closed = known.unionByName(frontier.frame.withColumn("is_closed", F.lit(True)), allowMissingColumns=True)
-        known = _learn(closed, count_extensions(texts, frontier, search.max_words, search.min_count), search)
+        known = _learn(closed, count_extensions(texts, frontier, frequent, search.max_words, search.min_count), search)
 
 
 def cohesion(count: Column, left: Column, right: Column) -> Column:
@@ -99,12 +100,10 @@ def _learn(known: DataFrame, found: SideTable, search: Search) -> DataFrame:
 
 def _cut(phrases: DataFrame) -> DataFrame:
     """Two rows for each cut after ``k`` words, with the ``part`` on its ``side``, which is l or r."""
-    cuts = phrases.selectExpr("*", "size(split(phrase, ' ')) AS n_words")
-    return cuts.selectExpr("*", "explode(sequence(1, n_words - 1)) AS k").selectExpr(
-        *phrases.columns,
-        "k",
-        "stack(2, 'l', substring_index(phrase, ' ', k), 'r', substring_index(phrase, ' ', k - n_words)) AS (side, part)",
-    )
+    sized = phrases.selectExpr("*", "size(split(phrase, ' ')) AS n_words")
+    sides = "stack(2, 'l', substring_index(phrase, ' ', k), 'r', substring_index(phrase, ' ', k - n_words))"
+    cuts = sized.selectExpr("*", "explode(sequence(1, n_words - 1)) AS k")
+    return cuts.selectExpr(*phrases.columns, "k", f"{sides} AS (side, part)")
 
 
 def _with_parts(phrases: DataFrame) -> DataFrame:

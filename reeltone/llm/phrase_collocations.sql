@@ -22,7 +22,8 @@ WITH pieces AS (
     JOIN counts AS rest ON rest.lang = cut.lang AND rest.words = cut.words[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY cut.lang, phrase ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT
+    lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
 FROM scored JOIN totals USING (lang)
 WHERE NOT EXISTS (
     SELECT 1 FROM candidates AS longer

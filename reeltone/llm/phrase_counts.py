@@ -1,8 +1,8 @@
 """Exact counts, by language, of the phrases that extend a given set of phrases.
 
 A text is lower-cased in A to Z and cut into pieces at ``PIECE_ENDS``; its words end at blanks and tabs,
-and a phrase never leaves its piece. A bitmap of bounded size tells the tasks which phrases to count.
-Whatever it lets through is counted by its spelling wherever it occurs, so a false hit costs some work
+and a phrase never leaves its piece. Bitmaps of bounded size tell the tasks which phrases to count.
+Whatever they let through is counted by its spelling wherever it occurs, so a false hit costs some work
 but never makes a count wrong.
 """
 
@@ -23,8 +23,8 @@ from reeltone.sharing import share
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
-# The bitmap has about so many bits per phrase, but no more than 2 ** MAX_BITMAP_POWER bits (16 MB).
-BITS_PER_PHRASE = 256
+# A bitmap has about so many bits per phrase, but no more than 2 ** MAX_BITMAP_POWER bits (16 MB).
+BITS_PER_PHRASE = 32
 MAX_BITMAP_POWER = 27
 
 _LETTER, _BLANK, _PIECE_END = range(3)
@@ -33,21 +33,22 @@ _KINDS = bytes(_PIECE_END if byte in PIECE_ENDS else _BLANK if byte in BLANKS el
 
 def count_words(texts: DataFrame, min_count: int) -> SideTable:
     """``lang, phrase, count`` for the frequent words of ``lang, text``. The empty phrase counts all words."""
-    return _count(texts, None, range(1, 2), min_count)
+    return _count(texts, range(1, 2), min_count)
 
 
 def count_pairs(texts: DataFrame, words: SideTable, min_count: int) -> SideTable:
     """The same for the frequent phrases that consist of two of ``words``."""
-    return _count(texts, _Bitmap.of(words), range(2, 3), min_count)
+    return _count(texts, range(2, 3), min_count, Bitmap.of(words))
 
 
-def count_extensions(texts: DataFrame, phrases: SideTable, max_words: int, min_count: int) -> SideTable:
+def count_extensions(texts: DataFrame, phrases: SideTable, pairs: "Bitmap", longest: int, min_count: int) -> SideTable:
     """The same for the frequent phrases that add a word before or after one of ``phrases``.
 
     With every phrase, ``phrases`` must list all its parts of two or more words. The result may have further
-    phrases, and with every phrase it has all its parts of three or more words.
+    phrases, and with every phrase it has all its parts of three or more words. ``pairs`` has the frequent pairs;
+    a phrase with any other pair in it cannot be frequent and is not counted.
     """
-    return _count(texts, _Bitmap.of(phrases), range(3, max_words + 1), min_count)
+    return _count(texts, range(3, longest + 1), min_count, pairs, Bitmap.of(phrases))
 
 
 class _Words:
@@ -91,14 +92,14 @@ class _Words:
 
 
 @dataclass(frozen=True)
-class _Bitmap:
+class Bitmap:
     """One of 2 ** ``power`` bits is set for each of some phrases."""
 
     power: int
     bits: np.ndarray
 
     @classmethod
-    def of(cls, phrases: SideTable) -> "_Bitmap":
+    def of(cls, phrases: SideTable) -> "Bitmap":
         power = min((BITS_PER_PHRASE * max(phrases.n_rows, 1)).bit_length(), MAX_BITMAP_POWER)
 
         def locate(rows: pa.RecordBatch) -> dict:
@@ -121,14 +122,14 @@ class _Bitmap:
         return (self.bits.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)
 
 
-def _count(texts: DataFrame, bitmap: _Bitmap | None, lengths: range, min_count: int) -> SideTable:
-    get_bitmap, release, _ = share(texts.sparkSession, bitmap)
+def _count(texts: DataFrame, lengths: range, min_count: int, *bitmaps: Bitmap) -> SideTable:
+    get_bitmaps, release, _ = share(texts.sparkSession, bitmaps)
 
     def tally(batches: Batches) -> Iterator[dict]:
-        wanted = get_bitmap()
+        own = get_bitmaps()
         for batch in batches:
             for rows in chunk_ranges(batch["text"]):
-                yield from _tally_chunk(_Words(batch[rows]), wanted, lengths)
+                yield from _tally_chunk(_Words(batch[rows]), lengths, *own)
 
     tallies = map_batches(_with_line_ends(texts, "text"), tally, "lang string, phrase string, count bigint")
     totals = tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
@@ -138,15 +139,21 @@ def _count(texts: DataFrame, bitmap: _Bitmap | None, lengths: range, min_count:
         release()
 
 
-def _tally_chunk(words: _Words, bitmap: _Bitmap | None, lengths: range) -> Iterator[dict]:
-    """A pair is counted if the bitmap has both its words, and a longer phrase if it has either of its longest parts."""
+def _tally_chunk(
+    words: _Words, lengths: range, frequent: Bitmap | None = None, extended: Bitmap | None = None
+) -> Iterator[dict]:
+    """Both longest parts of the shortest phrases must be ``frequent``, and one of those of any phrase ``extended``."""
     if 1 in lengths:
         yield from (words.tally(np.arange(words.bounds[-1]), n_words) for n_words in (0, 1))
     is_counted = words.joins_next
     for n_words, shorter in zip(range(2, lengths.stop), words.hashes()):
+        if n_words == lengths.start:
+            is_frequent = frequent.has(shorter)
+            is_counted = is_counted & is_frequent[:-1] & is_frequent[1:]
+        if n_words > 2:
+            is_extended = extended.has(shorter)
+            is_counted = is_counted & (is_extended[:-1] | is_extended[1:])
         if n_words in lengths:
-            is_listed, combine = bitmap.has(shorter), np.logical_and if n_words == 2 else np.logical_or
-            is_counted = is_counted & combine(is_listed[:-1], is_listed[1:])
             yield words.tally(np.flatnonzero(is_counted), n_words)
         is_counted = is_counted[:-1] & is_counted[1:]
 

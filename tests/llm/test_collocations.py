@@ -33,7 +33,8 @@ def exhaustive(rows, search):
         n, scored = sum(a for words, a in f.items() if len(words) == 1), []
         candidates = {words for words, a in f.items() if len(words) > 1 and a >= search.min_count}
         inner = ((part, words) for words in candidates for part in parts_of(words, len(words) - 1))
-        for words in candidates - {part for part, whole in inner if 100 * f[whole] >= search.absorbing_percent * f[part]}:
+        absorbed = {part for part, whole in inner if 100 * f[whole] >= search.absorbing_percent * f[part]}
+        for words in candidates - absorbed:
             cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
             score, _, *sides = min((2_000_000 * f[words] // (left + right), k, left, right) for k, left, right in cuts)
             scored.append((" ".join(words), f[words], *sides, n, score))
@@ -93,5 +94,6 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_the_job_equals_its_sql(spark, sample_source):
     result = phrase_collocations(spark, sample_source)
     expected = run_sql(sample_source, equivalent_sql(phrase_collocations), ["documents"])
-    assert result.dtypes == [(name, "string" if name in ("lang", "phrase") else "bigint") for name in expected.schema.names]
+    names = expected.schema.names
+    assert result.dtypes == [(name, "string" if name in ("lang", "phrase") else "bigint") for name in names]
     assert_same_rows(result, expected)

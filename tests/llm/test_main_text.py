@@ -16,6 +16,7 @@ PAGES = "page_id bigint, url string, html string"
 STOP_WORDS = {"the", "of", "and", "in", "it", "was"}
 SENTENCE = "It was the best of the films in the festival and the longest of them all."
 PROSE = " ".join([SENTENCE] * 3)
+WITHOUT_STOP_LIST = {"Polish": " ".join(["Był najlepszym filmem całego festiwalu."] * 6), "Chinese": "好电影。" * 9}
 KEYWORDS = "cheap tickets, popcorn deals, cinema vouchers, streaming offers, poster sales, merchandise"
 LINKS = '<a href="/">Home</a> <a href="/news">All the news of the day in the city</a>'
 
@@ -74,7 +75,7 @@ CASES = {
     ),
     **{
         f"{language} prose": (f'<div>{LINKS}</div><div class="content"><p>{text}<p>1.</div><div>©</div>', [text, "1."])
-        for language, text in (("Polish", " ".join(["Był najlepszym filmem całego festiwalu."] * 6)), ("Chinese", "好电影。" * 9))
+        for language, text in WITHOUT_STOP_LIST.items()
     },
     "highlighted code": (
         f'<article><p>{PROSE}<pre><code>x = 1 <span class="hljs-comment"># one</span><b class="comment">!</b></pre>',
@@ -117,14 +118,16 @@ def plainly_kept(kinds):
         return nearest_is_good(reversed(labels[:place])), nearest_is_good(labels[place + 1 :])
 
     first = kinds if "good" in kinds else ["good" if kind == "likely" else kind for kind in kinds]
-    second = [("good" if any(neighbours(first, at)) else "bad") if one == "likely" else one for at, one in enumerate(first)]
+    inherited = ("good" if any(neighbours(first, place)) else "bad" for place in range(len(first)))
+    second = [new if old == "likely" else old for old, new in zip(first, inherited)]
     rules = {"good": lambda _: True, "bad": lambda _: False, "short": all, "heading": lambda sides: sides[1]}
     return [place for place, label in enumerate(second) if rules[label](neighbours(second, place))]
 
 
 def test_pages_without_markup_follow_the_two_passes():
     chance = random.Random(0)
-    blocks = [("good", PROSE), ("likely", SENTENCE), ("short", "Hi"), ("heading", PROSE), ("bad", LINKS), ("bad", KEYWORDS)]
+    blocks = [("good", PROSE), ("likely", SENTENCE), ("short", "Hi"), ("heading", PROSE)]
+    blocks += [("bad", LINKS), ("bad", KEYWORDS)]
     for _ in range(2000):
         kinds, texts = zip(*chance.choices(blocks, [2, 3, 3, 1, 2, 1], k=chance.randint(1, 12)))
         if 2 * (3 * kinds.count("good") + kinds.count("likely")) <= 1.3 * texts.count(KEYWORDS):
@@ -138,8 +141,8 @@ def test_pages_without_markup_follow_the_two_passes():
 # Page layouts, with the precision and the recall in blocks that each must reach.
 TEMPLATES = [
     ("<header>{links}</header><main><article>{article}</article><section>{other}</section></main>", 1, 1),
-    ('<div id="topNav">{links}</div><div class="entry-content">{article}<ol class="commentlist">{other}</ol></div>', 1, 1),
-    ('<div class="page-sidebar-wrap"><div class="col">{article}</div><div class="sideBar">{other}</div></div>', 0.8, 0.95),
+    ('<p id="topNav">{links}</p><div class="entry-content">{article}<ol class="commentlist">{other}</ol></div>', 1, 1),
+    ('<div class="page-sidebar-wrap"><div>{article}</div><div class="sideBar">{other}</div></div>', 0.8, 0.95),
     ('<table><tr><td>{links}<td>{article}<td><div id="comments">{other}</div></table><p>© Somebody', 1, 0.95),
     ("<div>{links}</div><div>Today</div><div>{article}</div><div>{links}</div><div>© Somebody</div>", 1, 0.95),
 ]

@@ -55,8 +55,8 @@ def test_an_empty_table_has_an_empty_manifest(spark):
 def test_proofs_take_one_shuffle_per_tier_and_only_ranks_are_joined(spark, capsys):
     plan = plan_of(build_manifest(table(spark, sources_of([40, 3]), DOCUMENTS)), capsys)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
-    assert sorted(re.findall(r"Left keys \[1\]: \[(\w+)", plan)) == ["_range", "_range", "tree"] and "keys [2]" not in plan
-    assert not re.search("Python|Arrow|text", plan)
+    assert sorted(re.findall(r"Left keys \[1\]: \[(\w+)", plan)) == ["_range", "_range", "tree"]
+    assert not re.search(r"Python|Arrow|text#|Left keys \[2\]", plan)
 
 
 def test_only_the_original_leaf_folds_to_the_root(spark):

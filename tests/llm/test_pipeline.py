@@ -63,7 +63,8 @@ def test_extra_columns_and_a_hot_text_pass_through_either_kind_of_join(spark, mo
     texts = [f"{prose(30)} password=madeup123"] * 300 + [prose(30, seed) for seed in range(1, 20)]
     docs = table(spark, enumerate(texts)).withColumn("tags", F.create_map("doc_id", "text"))
     redacted = docs.withColumn("text", F.replace("text", F.lit("madeup123"), F.lit("[REDACTED]")))
-    for (_, stage), expected in zip(corpus_pipeline.STAGES, [docs, docs.where("doc_id NOT BETWEEN 1 AND 299"), redacted]):
+    results = [docs, docs.where("doc_id NOT BETWEEN 1 AND 299"), redacted]
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, results):
         assert_same_rows(stage(spark, docs, ""), expected)
 
 
