@@ -270,7 +270,7 @@ class _Fitter:
         longest = min(_FITS_PER_LANE, room)
         lanes = _plan_lanes(problems, longest)
         for wave in in_steps(np.array(lanes), np.array(list(map(len, lanes))), room - longest + 1):
-            starts = self._side_by_side(_try_on_sample, list(wave))
+            starts = self._side_by_side(_try_on_sample, list(wave), tasks_per_core=4)
             own = [problems[place] for place in starts]
             solvers = [proximal_newton(one, at, self._profiles[one.matrix]) for one, at in zip(own, starts.values())]
             kept.update(zip(starts, map(keep, own, solve_together(solvers, functools.partial(self._serve, own)))))
@@ -291,10 +291,10 @@ class _Fitter:
         points = (map(Point, own.values(), *map(np.asarray, found)) for own, found in zip(by_matrix.values(), sums))
         return map(dict(zip(itertools.chain(*by_matrix.values()), itertools.chain(*points))).get, places)
 
-    def _side_by_side(self, work: Callable, items: list) -> dict:
+    def _side_by_side(self, work: Callable, items: list, tasks_per_core: int = 1) -> dict:
         """The pairs that ``work(item, profiles)`` yields, computed on the executors."""
         context, get_profiles = self._passes.spark.sparkContext, self.shared_profiles.get
-        n_tasks = min(len(items), 2 * context.defaultParallelism)
+        n_tasks = min(len(items), tasks_per_core * context.defaultParallelism)
 
         def run(some: list) -> Iterator[tuple]:
             return itertools.chain.from_iterable(map(work, some, itertools.repeat(get_profiles())))
