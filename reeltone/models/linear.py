@@ -3,7 +3,7 @@
 Spark ML offers neither the squared hinge nor an L1 support vector machine, and it would run the
 hundreds of fits of a grid search as separate sequences of jobs. Here they share their passes, even across
 matrices. Every fit is first tried on a sample of bounded size, many side by side on the executors and each
-from the solution for the next lower cost. From there, passes over all rows take it to its optimum (see
+from the solutions for the next lower costs. From there, passes over all rows take it to its optimum (see
 ``proximal``): about one if the sample holds all rows, and else dozens, or hundreds where rows are fewer
 than columns and the cost is high.
 """
@@ -205,6 +205,7 @@ def _try_on_sample(lane: dict[int, Problem], profiles: Sequence[Profile]) -> Ite
     """The optimum of each problem as if its matrix had only the rows of its sample."""
     first = next(iter(lane.values()))
     sample = profiles[first.matrix].sample
+    sample = sample.take(np.flatnonzero(trains_on(sample.folds, len(sample), [first.left_out])))
     design, profile = _Design(sample), Profile(sample, len(sample), *np.asarray(_profile_sums(sample, 0)[1]))
 
     def serve(request: Step | np.ndarray) -> np.ndarray | Point:
@@ -212,13 +213,25 @@ def _try_on_sample(lane: dict[int, Problem], profiles: Sequence[Profile]) -> Ite
             return find_step(request, profile)
         return Point(request, *(np.asarray(sums)[0] for sums in _loss_sums(design, request[None], [first])))
 
-    weights = np.zeros(design.width)
+    path = []
     for place, problem in lane.items():
-        solver = proximal_newton(problem, weights, profile)
+        solver = proximal_newton(problem, _next_on(path, problem) if path else np.zeros(design.width), profile)
         weights = solve_together([solver], lambda _, requests: map(serve, requests))[0].weights
+        path = [*path[-1:], (problem.cost, weights)]
         yield place, weights
 
 
+def _next_on(path: Sequence[tuple[float, np.ndarray]], problem: Problem) -> np.ndarray:
+    """A guess at the optimum from those for one or two lower costs: it moves about in proportion to 1 / cost."""
+    (lower, earlier), (cost, latest) = path[0], path[-1]
+    if cost == lower:
+        return latest
+    guess = latest + min(lower * (problem.cost - cost) / (problem.cost * (cost - lower)), 1) * (latest - earlier)
+    if problem.is_l1:
+        guess[:-1] *= guess[:-1] * latest[:-1] > 0
+    return guess
+
+
 @contextmanager
 def _fitter(datasets: Sequence[Dataset]) -> Iterator["_Fitter"]:
     rows, sizes = rows_of_all(datasets), [data.examples.n_training for data in datasets]

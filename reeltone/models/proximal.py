@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reeltone.models.blocks import Block, Fold, trains_on
+from reeltone.models.blocks import Block, Fold, run_lengths, run_starts, trains_on
 from reeltone.models.solvers import LOSSES, SHRINK, SUFFICIENT_DECREASE, TOLERANCE, dot, is_negligible
 
 _MEMORY = 8
@@ -151,18 +151,18 @@ def find_step(asked: Step, profile: Profile) -> np.ndarray:
     """
     problem, free, weights, gradient, curvature, history = asked
     sample, n_free, scale = profile.sample, len(free), problem.cost / (profile.share or 1)
-    places = np.bincount(free, np.arange(1, n_free + 1)).astype(int)[sample.columns] - 1
-    rows, places, values = (cells.compress(places >= 0) for cells in (sample.rows, places, sample.values))
+    places = _gather(np.bincount(free, np.arange(1, n_free + 1)).astype(int) - 1, sample.columns)
+    cells = _Cells.among(sample, places, places >= 0)
     counted, loss = scale * trains_on(sample.folds, len(sample), [problem.left_out])[:, 0], LOSSES[problem.loss]
 
     def margins_of(vector: np.ndarray) -> np.ndarray:
-        return sample.signs * (np.bincount(rows, values * vector[places], len(sample)) + vector[-1])
+        return sample.signs * (np.bincount(cells.rows, cells.times(vector), len(sample)) + vector[-1])
 
     margins, (means, variances) = margins_of(weights), profile.moments[:, free]
     _, slopes, bends = loss(margins)
     is_penalised = np.arange(n_free) < n_free - 1
     ridge, spread = is_penalised * (not problem.is_l1), variances * problem.cost * max(curvature, 1e-3)
-    model = _Curvature(rows, places, values, counted * bends, means, spread, ridge, profile.share)
+    model = _Curvature(cells, counted * bends, means, spread, ridge, profile.share)
 
     def slope_at(point: np.ndarray, of_loss: np.ndarray) -> np.ndarray:
         return problem.cost * (of_loss - of_loss[-1] * means) + ridge * point
@@ -185,29 +185,62 @@ def find_step(asked: Step, profile: Profile) -> np.ndarray:
     return length * step
 
 
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return values.take(places, mode="clip")  # The places are in range, and checking that would double the time.
+
+
+class _Cells(NamedTuple):
+    """Sparse rows in the columns of a working set. Row ``rows[i]`` has ``lengths[i]`` cells from ``starts[i]`` on."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def among(cls, block: Block, places: np.ndarray, is_kept: np.ndarray) -> "_Cells":
+        kept = np.flatnonzero(is_kept)
+        rows, places, values = (_gather(cells, kept) for cells in (block.rows, places, block.values))
+        starts = run_starts(rows)
+        return cls(rows[starts], starts, run_lengths(starts, len(kept)), places, values)
+
+    def in_rows(self, is_kept: np.ndarray) -> "_Cells":
+        cells, lengths = np.flatnonzero(is_kept.repeat(self.lengths)), self.lengths[is_kept]
+        starts = np.cumsum(lengths) - lengths
+        return _Cells(self.rows[is_kept], starts, lengths, _gather(self.places, cells), _gather(self.values, cells))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        products = _gather(vector, self.places)
+        products *= self.values
+        return np.add.reduceat(products, self.starts)
+
+
 class _Curvature:
     """An estimate of the objective's second derivatives, from cells whose rows have the curvatures ``bends``."""
 
-    def __init__(self, rows, places, values, bends, means, spread, ridge, share: float):
-        is_bent = bends[rows] > 0
-        self._rows, self._places, self._total = rows[is_bent].astype(np.intp), places[is_bent], bends.sum()
-        n_cells = np.append(np.bincount(self._places, minlength=len(means) - 1), np.count_nonzero(bends))
-        trust = n_cells / (n_cells + _TRUSTED_CELLS * (1 - share)) if share < 1 else np.ones(len(means))
-        self._values = values[is_bent] * np.sqrt(trust)[self._places]
-        self._bent_values = self._values * bends[self._rows]
+    def __init__(self, cells: _Cells, bends, means, spread, ridge, share: float):
+        bent, trust = cells.in_rows(bends[cells.rows] > 0), np.ones(len(means))
+        if share < 1:
+            n_cells = np.append(np.bincount(bent.places, minlength=len(means) - 1), np.count_nonzero(bends))
+            trust = n_cells / (n_cells + _TRUSTED_CELLS * (1 - share))
+            bent = bent._replace(values=bent.values * np.sqrt(trust)[bent.places])
+        self._cells, self._total = bent, bends.sum()
+        self._bent_values = bent.values * bends[bent.rows].repeat(bent.lengths)
         self._diagonal = ridge + (1 - trust + 1e-9) * spread
         # Centring adds ``shift`` to every row, and so two terms of rank one to the curvature.
         shift, sums = np.append(-means[:-1], 1) * np.sqrt(trust), self._by_column(self._bent_values)
         total = self._total or 1.0
         self._directions = np.array([sums + self._total * shift, sums])
         self._strengths = np.array([1 / total, -1 / total])
-        own = self._by_column(self._bent_values * self._values) + self._diagonal + self._strengths @ self._directions**2
+        own = self._by_column(self._bent_values * bent.values) + self._diagonal + self._strengths @ self._directions**2
         own = np.maximum(own, self._diagonal)
         self.scales = own + np.median(own)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        by_row = np.bincount(self._rows, self._values * vector.take(self._places))
-        product = self._by_column(self._bent_values * by_row.take(self._rows)) + self._diagonal * vector
+        by_cell = self._cells.times(vector).repeat(self._cells.lengths)
+        by_cell *= self._bent_values
+        product = self._by_column(by_cell) + self._diagonal * vector
         return product + (self._strengths * (self._directions @ vector)) @ self._directions
 
     def learn(self, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
@@ -224,7 +257,7 @@ class _Curvature:
                 self._strengths = np.append(self._strengths, [1 / agreement, -1 / own])
 
     def _by_column(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._places, values, len(self._diagonal))
+        return np.bincount(self._cells.places, values, len(self._diagonal))
 
 
 def _minimise(
