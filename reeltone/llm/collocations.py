@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.llm.phrase_counts import Bitmap, count_extensions, count_pairs, count_words
+from reeltone.llm.phrase_counts import Bitmap, count_extensions, count_words_and_pairs
 from reeltone.llm.tables import SideTable, readable
 from reeltone.storage import materialize
 
@@ -52,9 +52,8 @@ def mine_collocations(documents: DataFrame, search: Search = Search()) -> DataFr
     counts each time, other columns are ignored, and a language without candidates has no rows.
     """
     texts = documents.select("lang", "text").fillna(UNKNOWN_LANGUAGE, "lang").select(readable("lang"), readable("text"))
-    words = count_words(texts, search.min_count)
-    pairs = count_pairs(texts, words, search.min_count)
-    known, frequent = _learn(words.frame, pairs, search), Bitmap.of(pairs)
+    words, pairs = count_words_and_pairs(texts, max(search.min_count, 1))
+    known, frequent = _learn(words, pairs, search), Bitmap.of(pairs)
     is_open = F.col("bound").isNotNull() & ~F.col("is_closed")
     survives = F.col("score").isNotNull() & F.col("is_closed") & ~F.col("is_absorbed")
     for wave in itertools.count(1):
@@ -62,7 +61,7 @@ def mine_collocations(documents: DataFrame, search: Search = Search()) -> DataFr
         end_of_wave = _value_at(known.where(is_open), "bound", search.top * WAVE_GROWTH**wave)
         frontier = SideTable.of(_with_parts(_reaching(known.where(is_open), "bound", last_place.union(end_of_wave))))
         if not frontier.n_rows:
-            return _ranked(_reaching(known.where(survives), "score", last_place), words.frame, search.top)
+            return _ranked(_reaching(known.where(survives), "score", last_place), words, search.top)
         closed = known.unionByName(frontier.frame.withColumn("is_closed", F.lit(True)), allowMissingColumns=True)
         known = _learn(closed, count_extensions(texts, frontier, frequent, search.max_words, search.min_count), search)
 

@@ -1,4 +1,4 @@
-"""Exact counts, by language, of the phrases that extend a given set of phrases.
+"""Exact counts, by language, of frequent words and pairs, and of the phrases that extend a given set of phrases.
 
 A text is lower-cased in A to Z and cut into pieces at ``PIECE_ENDS``; its words end at blanks and tabs,
 and a phrase never leaves its piece. Bitmaps of bounded size tell the tasks which phrases to count.
@@ -6,9 +6,11 @@ Whatever they let through is counted by its spelling wherever it occurs, so a fa
 but never makes a count wrong.
 """
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.llm.batches import Batches, as_binary, bounds_of, chunk_ranges, flatten, map_batches, map_chunks, owners
+from reeltone.llm.slot_counts import PAGE_POWER, crowded_slots
 from reeltone.llm.tables import SideTable
 from reeltone.llm.words import BASE, hash_words, roll
 from reeltone.sharing import share
@@ -26,29 +29,68 @@ BLANKS = b" \t"
 # A bitmap has about so many bits per phrase, but no more than 2 ** MAX_BITMAP_POWER bits (16 MB).
 BITS_PER_PHRASE = 32
 MAX_BITMAP_POWER = 27
+# A task hands its counts on after so many chunks of text, or as soon as it holds so many phrases.
+CHUNKS_PER_TALLY = 8
+PHRASES_PER_TALLY = 2**18
 
 _LETTER, _BLANK, _PIECE_END = range(3)
 _KINDS = bytes(_PIECE_END if byte in PIECE_ENDS else _BLANK if byte in BLANKS else _LETTER for byte in range(256))
 
 
-def count_words(texts: DataFrame, min_count: int) -> SideTable:
-    """``lang, phrase, count`` for the frequent words of ``lang, text``. The empty phrase counts all words."""
-    return _count(texts, range(1, 2), min_count)
+def count_words_and_pairs(texts: DataFrame, min_count: int) -> tuple[DataFrame, SideTable]:
+    """``lang, phrase, count`` for the frequent words of ``lang, text``, and the same for its frequent pairs.
 
-
-def count_pairs(texts: DataFrame, words: SideTable, min_count: int) -> SideTable:
-    """The same for the frequent phrases that consist of two of ``words``."""
-    return _count(texts, range(2, 3), min_count, Bitmap.of(words))
+    Among the words, the empty phrase counts them all. Most pairs are rare, so a first scan counts only hashes,
+    and the second spells out what these have not ruled out.
+    """
+    counts = _count(texts, min_count, functools.partial(_words_and_pairs, _likely_frequent(texts, min_count))).frame
+    is_pair = F.col("phrase").contains(" ")
+    return counts.where(~is_pair), SideTable.of(counts.where(is_pair))
 
 
 def count_extensions(texts: DataFrame, phrases: SideTable, pairs: "Bitmap", longest: int, min_count: int) -> SideTable:
-    """The same for the frequent phrases that add a word before or after one of ``phrases``.
+    """``lang, phrase, count`` for the frequent phrases that add a word before or after one of ``phrases``.
 
     With every phrase, ``phrases`` must list all its parts of two or more words. The result may have further
     phrases, and with every phrase it has all its parts of three or more words. ``pairs`` has the frequent pairs;
     a phrase with any other pair in it cannot be frequent and is not counted.
     """
-    return _count(texts, range(3, longest + 1), min_count, pairs, Bitmap.of(phrases))
+    return _count(texts, min_count, functools.partial(_extensions, pairs, Bitmap.of(phrases), longest))
+
+
+class _Tally(NamedTuple):
+    """Phrases of ``n_words`` words with their counts; ``words`` has those of one phrase after the other."""
+
+    n_words: int
+    langs: pa.DictionaryArray
+    words: pa.DictionaryArray
+    counts: np.ndarray
+
+    @classmethod
+    def merge(cls, parts: Sequence["_Tally"]) -> "_Tally":
+        (n_words, *_), langs, words, counts = zip(*parts)
+        return cls(n_words, pa.concat_arrays(langs), pa.concat_arrays(words), np.concatenate(counts)).added_up()
+
+    def added_up(self) -> "_Tally":
+        """Each distinct phrase once."""
+        spellings, codes = self.words.dictionary, self.words.indices.to_numpy().reshape(len(self.counts), self.n_words)
+        keys = self.langs.indices.to_numpy().astype(np.int64)
+        for next_words in codes.T:
+            if (int(keys.max(initial=0)) + 1) * len(spellings) >= 2**63:
+                keys = _numbered(keys)
+            keys = keys * len(spellings) + next_words
+        keys = _numbered(keys)
+        counts = np.bincount(keys, self.counts).astype(np.int64)
+        samples = np.empty(len(counts), np.int64)
+        samples[keys] = np.arange(len(keys))
+        words = pa.DictionaryArray.from_arrays(codes[samples].ravel(), spellings)
+        return _Tally(self.n_words, self.langs.take(samples), words, counts)
+
+    def spelt_out(self) -> dict:
+        words = self.words.dictionary_decode().view(pa.large_string())
+        listed = pa.LargeListArray.from_arrays(self.n_words * np.arange(len(self.counts) + 1), words)
+        phrases = pc.binary_join(listed, pa.scalar(" ", pa.large_string()))
+        return {"lang": self.langs.dictionary_decode(), "phrase": phrases, "count": self.counts}
 
 
 class _Words:
@@ -61,11 +103,16 @@ class _Words:
         starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T.copy()
         self._words = as_binary(content[is_letter], bounds_of(ends - starts)).dictionary_encode()
         self.bounds = np.searchsorted(starts, text_bounds)
-        self._langs = rows["lang"].dictionary_encode().take(owners(self.bounds))
+        self._text_langs = rows["lang"].dictionary_encode()
+        self._langs = self._text_langs.take(owners(self.bounds))
         opens_piece = np.zeros(len(starts) + 1, bool)
         opens_piece[np.searchsorted(starts, np.flatnonzero(kinds == _PIECE_END))] = True
         self.joins_next = ~opens_piece[1:-1]
 
+    @classmethod
+    def in_chunks(cls, batches: Batches) -> Iterator["_Words"]:
+        return (cls(batch[rows]) for batch in batches for rows in chunk_ranges(batch["text"]))
+
     def hashes(self) -> Iterator[np.ndarray]:
         """For 1, 2, 3 and more words: the hash of the language and the phrase that begins at each word."""
         rolled = single = hash_words(self._words) + BASE * hash_words(self._langs)
@@ -73,22 +120,16 @@ class _Words:
             yield rolled
             rolled = roll(rolled[:-1], single[n_words:])
 
-    def tally(self, starts: np.ndarray, n_words: int) -> dict:
-        """The distinct phrases of so many words at ``starts``, with their counts."""
-        spellings, codes = self._words.dictionary, self._words.indices.to_numpy()
-        keys = self._langs.indices.to_numpy()[starts].astype(np.int64)
-        for shift in range(n_words):
-            if (int(keys.max(initial=0)) + 1) * len(spellings) >= 2**63:
-                keys = _numbered(keys)
-            keys = keys * len(spellings) + codes[starts + shift]
-        keys = _numbered(keys)
-        counts = np.bincount(keys)
-        samples = np.empty(len(counts), np.int64)
-        samples[keys] = starts
-        words = spellings.take(codes[(samples[:, None] + np.arange(n_words)).ravel()])
-        listed = pa.LargeListArray.from_arrays(n_words * np.arange(len(counts) + 1), words.view(pa.large_string()))
-        phrases = pc.binary_join(listed, pa.scalar(" ", pa.large_string()))
-        return {"lang": self._langs.take(samples).dictionary_decode(), "phrase": phrases, "count": counts}
+    def totals(self) -> _Tally:
+        """The number of words in each language, as the count of the empty phrase."""
+        no_words = self._words.dictionary[:0].dictionary_encode()
+        return _Tally(0, self._text_langs, no_words, np.diff(self.bounds)).added_up()
+
+    def tally(self, is_counted: np.ndarray, n_words: int) -> _Tally:
+        """The phrases of so many words that begin at the marked ones."""
+        starts = np.flatnonzero(is_counted)
+        words = self._words.take((starts[:, None] + np.arange(n_words)).ravel())
+        return _Tally(n_words, self._langs.take(starts), words, np.ones(len(starts))).added_up()
 
 
 @dataclass(frozen=True)
@@ -100,18 +141,20 @@ class Bitmap:
 
     @classmethod
     def of(cls, phrases: SideTable) -> "Bitmap":
-        power = min((BITS_PER_PHRASE * max(phrases.n_rows, 1)).bit_length(), MAX_BITMAP_POWER)
+        power = _bitmap_power(phrases.n_rows)
 
         def locate(rows: pa.RecordBatch) -> dict:
             words, hashes = _Words(rows), np.zeros(len(rows), np.uint64)
             firsts, lengths = words.bounds[:-1], np.diff(words.bounds)
             for n_words, of_length in zip(range(1, lengths.max() + 1), words.hashes()):
                 hashes[lengths == n_words] = of_length[firsts[lengths == n_words]]
-            places, shifts = np.divmod(_slots(hashes, power), 64)
-            return {"place": places, "bit": 1 << shifts}
+            return {"slot": _slots(hashes, power)}
+
+        return cls.of_slots(map_chunks(_with_line_ends(phrases.frame, "phrase"), "text", locate, "slot bigint"), power)
 
-        texts = _with_line_ends(phrases.frame, "phrase")
-        located = map_chunks(texts, "text", locate, "place bigint, bit bigint")
+    @classmethod
+    def of_slots(cls, slots: DataFrame, power: int) -> "Bitmap":
+        located = slots.selectExpr("slot div 64 AS place", "shiftleft(1L, int(slot % 64)) AS bit")
         places, filled = located.groupBy("place").agg(F.bit_or("bit")).toArrow().columns
         bits = np.zeros(2**power // 64, "<i8")
         bits[places.to_numpy()] = filled.to_numpy()
@@ -122,14 +165,30 @@ class Bitmap:
         return (self.bits.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)
 
 
-def _count(texts: DataFrame, lengths: range, min_count: int, *bitmaps: Bitmap) -> SideTable:
-    get_bitmaps, release, _ = share(texts.sparkSession, bitmaps)
+def _likely_frequent(texts: DataFrame, min_count: int) -> Bitmap:
+    """Has every frequent word and pair. There are enough counters for chance to fill only a fraction of each."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    power = max((2 * n_bytes // min_count).bit_length(), PAGE_POWER)
+
+    def hits(words: _Words) -> np.ndarray:
+        singles, pairs = itertools.islice(words.hashes(), 2)
+        return _slots(np.append(singles, pairs[words.joins_next]), power).astype(np.min_scalar_type(2**power))
+
+    def slots_of(batches: Batches) -> Iterator[np.ndarray]:
+        return map(np.concatenate, itertools.batched(map(hits, _Words.in_chunks(batches)), CHUNKS_PER_TALLY))
+
+    crowded = SideTable.of(crowded_slots(_with_line_ends(texts, "text"), slots_of, min_count))
+    kept_power = min(_bitmap_power(crowded.n_rows), power)
+    return Bitmap.of_slots(crowded.frame.select(F.shiftright("slot", power - kept_power).alias("slot")), kept_power)
+
+
+def _count(texts: DataFrame, min_count: int, choose: Callable[[_Words], Iterator[_Tally]]) -> SideTable:
+    """The frequent ones among the phrases that ``choose`` tallies, with the same lengths in every chunk."""
+    get_choose, release, _ = share(texts.sparkSession, choose)
 
     def tally(batches: Batches) -> Iterator[dict]:
-        own = get_bitmaps()
-        for batch in batches:
-            for rows in chunk_ranges(batch["text"]):
-                yield from _tally_chunk(_Words(batch[rows]), lengths, *own)
+        for run in _in_runs(map(get_choose(), _Words.in_chunks(batches))):
+            yield from (_Tally.merge(of_length).spelt_out() for of_length in zip(*run))
 
     tallies = map_batches(_with_line_ends(texts, "text"), tally, "lang string, phrase string, count bigint")
     totals = tallies.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
@@ -139,29 +198,42 @@ def _count(texts: DataFrame, lengths: range, min_count: int, *bitmaps: Bitmap) -
         release()
 
 
-def _tally_chunk(
-    words: _Words, lengths: range, frequent: Bitmap | None = None, extended: Bitmap | None = None
-) -> Iterator[dict]:
-    """Both longest parts of the shortest phrases must be ``frequent``, and one of those of any phrase ``extended``."""
-    if 1 in lengths:
-        yield from (words.tally(np.arange(words.bounds[-1]), n_words) for n_words in (0, 1))
-    is_counted = words.joins_next
-    for n_words, shorter in zip(range(2, lengths.stop), words.hashes()):
-        if n_words == lengths.start:
-            is_frequent = frequent.has(shorter)
-            is_counted = is_counted & is_frequent[:-1] & is_frequent[1:]
-        if n_words > 2:
-            is_extended = extended.has(shorter)
-            is_counted = is_counted & (is_extended[:-1] | is_extended[1:])
-        if n_words in lengths:
-            yield words.tally(np.flatnonzero(is_counted), n_words)
+def _in_runs(by_chunk: Iterator[Iterator[_Tally]]) -> Iterator[list[list[_Tally]]]:
+    run = []
+    for tallies in by_chunk:
+        run.append(list(tallies))
+        if len(run) == CHUNKS_PER_TALLY or sum(len(one.counts) for own in run for one in own) >= PHRASES_PER_TALLY:
+            yield run
+            run = []
+    yield run
+
+
+def _words_and_pairs(likely: Bitmap, words: _Words) -> Iterator[_Tally]:
+    singles, pairs = map(likely.has, itertools.islice(words.hashes(), 2))
+    yield words.totals()
+    yield words.tally(singles, 1)
+    yield words.tally(pairs & words.joins_next & singles[:-1] & singles[1:], 2)
+
+
+def _extensions(frequent: Bitmap, extended: Bitmap, longest: int, words: _Words) -> Iterator[_Tally]:
+    """A pair counts if it is ``frequent``, a phrase if both its longest parts count and one is ``extended``."""
+    for n_words, shorter in zip(range(3, longest + 1), itertools.islice(words.hashes(), 1, None)):
+        if n_words == 3:
+            is_counted = words.joins_next & frequent.has(shorter)
         is_counted = is_counted[:-1] & is_counted[1:]
+        starts = np.flatnonzero(is_counted)
+        is_counted[starts] = extended.has(shorter[starts]) | extended.has(shorter[starts + 1])
+        yield words.tally(is_counted, n_words)
 
 
 def _with_line_ends(rows: DataFrame, text: str) -> DataFrame:
     return rows.select("lang", F.concat(text, F.lit("\n")).alias("text"))
 
 
+def _bitmap_power(n_phrases: int) -> int:
+    return min((BITS_PER_PHRASE * max(n_phrases, 1)).bit_length(), MAX_BITMAP_POWER)
+
+
 def _slots(hashes: np.ndarray, power: int) -> np.ndarray:
     return (hashes * BASE >> np.uint64(64 - power)).view(np.int64)
 

@@ -6,12 +6,14 @@ from collections import Counter
 from dataclasses import replace
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reeltone.llm import collocations, phrase_counts, tables
 from reeltone.llm.collocations import Search, cohesion, mine_collocations
 from reeltone.llm.jobs import phrase_collocations
+from reeltone.llm.slot_counts import crowded_slots
 from reeltone.registry import equivalent_sql
 from tests.llm.rows import ODD_DOCUMENTS, jumbles, table
 from tests.support.tables import assert_same_rows, run_sql
@@ -72,6 +74,23 @@ def test_a_crowded_bitmap_and_shuffled_joins_change_nothing(spark, idiomatic, mo
     assert_same_rows(mine_collocations(table(spark, idiomatic, TEXTS), search), exhaustive(idiomatic, search))
 
 
+def test_chunks_with_vocabularies_of_their_own_are_added_up_by_spelling(spark, idiomatic, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(lang or "und", text) for lang, text in idiomatic] + [("en", "")] * 40
+    words, pairs = phrase_counts.count_words_and_pairs(table(spark, rows, TEXTS), 4)
+    counts = Counter((lang, " ".join(part)) for lang, text in rows for part in parts_of(text.split(), 2))
+    counts.update((lang, "") for lang, text in rows for _ in text.split())
+    assert_same_rows(words.union(pairs.frame), [(*key, count) for key, count in counts.items() if count >= 4])
+
+
+@pytest.mark.parametrize("min_count", [3, 300])
+def test_crowded_slots_are_found_on_every_page_and_beside_a_hot_one(spark, min_count):
+    slots = np.random.default_rng(0).zipf(1.5, 20_000) % 400 * (2**32 + 30_001)
+    rows = table(spark, [(slot,) for slot in slots.tolist()], "slot bigint")
+    found = crowded_slots(rows, lambda batches: (np.array(batch["slot"]) for batch in batches), min_count)
+    assert_same_rows(found, [(slot,) for slot, count in Counter(slots.tolist()).items() if count >= min_count])
+
+
 def test_odd_rows(spark):
     fragments = ["A", "a ", "É ", "é\t", "￮ ", "😀 ", " ", "\x00", " ", *".,;:!?\n\x0b\x0c\r"]
     texts = [*(text for _, text in ODD_DOCUMENTS), *jumbles(fragments, 900, longest=30), "la " * 50_000]
