@@ -59,6 +59,18 @@ def test_a_start_that_is_overfitted_to_the_sample_does_not_end_the_fit(spark, mo
     assert learner.fit(data).objective == pytest.approx(minimum, rel=1e-7)
 
 
+@pytest.mark.parametrize("problem", PROBLEMS)
+def test_trial_fits_reach_every_optimum_of_a_path_with_repeated_and_uneven_costs(rows, problem):
+    inputs, signs, folds = rows[0] * (np.arange(400) % 9 > 0)[:, None], 2.0 * rows[1] - 1, np.arange(400) % 4
+    block = linear.Block(np.arange(400), signs, {4: folds}, *inputs.nonzero(), inputs[inputs != 0], 40)
+    profile = linear.Profile(block, 400, inputs.sum(axis=0), (inputs**2).sum(axis=0))
+    costs, seen = [0.01, 0.5, 0.5, 0.5001, 3.0, 4.0], (inputs[folds != 1], signs[folds != 1])
+    lane = {place: Problem(*problem, cost, (4, 1), 0) for place, cost in enumerate(costs)}
+    for cost, (_, weights) in zip(costs, linear._try_on_sample(lane, [profile]), strict=True):
+        minimum = plain.objective(*seen, plain.optimum(*seen, *problem, cost), *problem, cost)
+        assert plain.objective(*seen, weights, *problem, cost) == pytest.approx(minimum, rel=1e-8)
+
+
 @pytest.mark.parametrize("problem", PROBLEMS)
 def test_the_gap_bounds_the_distance_from_the_minimum_and_closes_there(rows, problem):
     inputs, signs = rows[0], 2.0 * rows[1] - 1
