@@ -72,9 +72,9 @@ def repeated_places(words: list[str], n: int) -> set[int]:
     return {start + step for start, ngram in enumerate(ngrams) if counts[ngram] > 1 for step in range(n)}
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in _SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
