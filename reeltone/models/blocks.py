@@ -60,23 +60,38 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 
 
+def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit numbers in ascending order, each packed into one number."""
+    pairs = high.astype(np.int64)
+    pairs <<= 32
+    pairs |= low
+    pairs.sort()
+    return pairs
+
+
 class KeyIndex:
     """Finds numbers among sorted keys. Most are not there, and a table of hashes says so without a search."""
 
+    _KEYS_PER_STEP = 2**16
+
     def __init__(self, keys: np.ndarray):
         self._keys, self._shift = keys, np.uint64(60 - len(keys).bit_length())
-        self._is_used = np.zeros(2 ** (64 - int(self._shift)), bool)
-        self._is_used[self._slots(keys)] = True
+        self._is_used = np.zeros(2 ** (61 - int(self._shift)), np.uint8)
+        for first in range(0, len(keys), self._KEYS_PER_STEP):
+            np.bitwise_or.at(self._is_used, *self._slots(keys[first : first + self._KEYS_PER_STEP]))
 
     def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of those numbers that are keys, and their places among the keys."""
-        likely = np.flatnonzero(self._is_used.take(self._slots(numbers)))
+        slots, bits = self._slots(numbers)
+        likely = np.flatnonzero(self._is_used.take(slots) & bits != 0)
         places = np.searchsorted(self._keys[:-1], numbers[likely])
         is_key = self._keys[places] == numbers[likely]
         return likely[is_key], places[is_key]
 
-    def _slots(self, numbers: np.ndarray) -> np.ndarray:
-        return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).view(np.int64)
+    def _slots(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each number's byte in the table, and its bit there."""
+        hashes = (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).view(np.int64)
+        return hashes >> 3, 1 << (hashes.astype(np.uint8) & 7)
 
 
 class SortedColumns(NamedTuple):
@@ -152,11 +167,22 @@ class Block:
 
     @functools.cached_property
     def by_column(self) -> SortedColumns:
-        by_value, places = np.argsort(self.values), np.empty(len(self.rows), np.int32)
-        order = by_value[np.sort(self.columns[by_value].astype(np.int64) << 32 | np.arange(len(places))) % 2**32]
-        places[order], starts = np.arange(len(order)), run_starts(self.columns[order])
-        used, starts = np.append(self.columns[order[starts]], self.n_columns), np.append(starts, [len(order)] * 2)
-        return SortedColumns(self.rows[order], self.columns[order], self.values[order], places, used, starts)
+        order, places = np.argsort(self.values).astype(np.int32), np.empty(len(self.rows), np.int32)
+        order = order[_sorted_pairs(self.columns[order], np.arange(len(order), dtype=np.int32)).astype(np.int32)]
+        places[order], columns = np.arange(len(order), dtype=np.int32), self.columns[order]
+        starts = run_starts(columns)
+        used, starts = np.append(columns[starts], self.n_columns), np.append(starts, [len(order)] * 2)
+        return SortedColumns(self.rows[order], columns, self.values[order], places, used, starts)
+
+    def rows_with(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every row that has a cell in one of the listed columns, after that column's place in the list."""
+        firsts, ends = (np.searchsorted(self._column_index, (columns + np.int64(on)) << 32) for on in (0, 1))
+        rows = self._column_index[ranges(firsts, ends - firsts)].astype(np.int32)
+        return np.repeat(np.arange(len(columns)), ends - firsts), rows
+
+    @functools.cached_property
+    def _column_index(self) -> np.ndarray:
+        return _sorted_pairs(self.columns, self.rows)
 
     def sorted(self) -> "Block":
         """This block with ``by_column`` at hand, also in the copies that are stored of it."""
@@ -179,7 +205,7 @@ class Block:
         return KeyIndex(self.rows * np.int64(self.n_columns) + self.columns)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_cell_index"}
+        return {name: value for name, value in vars(self).items() if name not in ("_cell_index", "_column_index")}
 
     def take(self, chosen: np.ndarray) -> "Block":
         """The rows at the places ``chosen``, in that order."""

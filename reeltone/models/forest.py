@@ -7,12 +7,16 @@ tasks finish the subtrees below it, a *grove* of them each.
 A subtree of sparse rows holds only rows that have the words on the way to it, and many trees ask for the
 same words. Such subtrees are put into one grove, to which a row is sent once for all of them. So the
 rows' shuffle stops growing with the trees once the telling words have all been used; only the histograms grow on.
+A task keeps its grove on its local disk, and in memory only the rows of the subtrees that it is growing.
 """
 
 import functools
 import itertools
 import math
+import pickle
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -24,7 +28,7 @@ from reeltone.frames import small_frame
 from reeltone.models.blocks import Block, ColumnSums, in_steps, mixed, run_lengths, run_starts, uniform
 from reeltone.models.cuts import Cuts, Histogram, Outline, coarse_shift, narrow
 from reeltone.models.dataset import Dataset
-from reeltone.models.passes import Passes
+from reeltone.models.passes import Passes, deal_one_by_one
 from reeltone.models.splitting import Frontier, Nodes, Seats, Splitter
 from reeltone.models.trees import NOWHERE, PIECE_FIELDS, ForestModel, Level, Trees
 
@@ -38,6 +42,8 @@ MAX_CROWN_NODES = 2**21
 # Rows that would fit one task are still copied to so many, if there are the cores, to grow the trees side by side.
 _MIN_GROVES = 64
 _SEATS_PER_PIECE = 2**18
+# A grove's rows are read back in blocks of about so many cells.
+_SPOOLED_CELLS = 2**18
 # The distribution function of how often a bootstrap sample holds a row: Poisson with mean 1.
 _BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
@@ -103,13 +109,17 @@ def _deal(parts: Iterable[Histogram], n_shards: int) -> Iterable[tuple[int, Hist
 
 
 class _Handover(NamedTuple):
-    """The ``leaves`` of the crown that go on as ``nodes`` in ``groves``; ``entries`` are as in ``Trees``."""
+    """The ``leaves`` of the crown that go on as ``nodes`` in ``groves``; ``entries`` are as in ``Trees``.
+
+    ``own_rows`` counts each one's rows, less its share of those that it has in common with its neighbours.
+    """
 
     crown: Trees
     leaves: np.ndarray
     nodes: Nodes
     entries: np.ndarray
     groves: np.ndarray
+    own_rows: np.ndarray
 
 
 def _plan_groves(
@@ -125,13 +135,43 @@ def _plan_groves(
     order = np.lexsort((fingerprints, entries))
     leaves, entries, starts = leaves[order], entries[order], run_starts(entries[order])
     sizes, reach = nodes.counts[:, leaves].sum(axis=0), rows_by_column[entries[starts]]
-    grove_rows = _rows_with(GROVE_CELLS, rows_by_column)
-    # However many subtrees lie behind a column, they have no more rows than it has.
-    distinct = np.where(reach <= grove_rows, np.minimum(reach / np.add.reduceat(sizes, starts), 1), 1)
-    distinct = distinct.repeat(run_lengths(starts, len(sizes)))
-    loads = sizes * np.maximum(distinct / grove_rows, min_groves / max(sizes.sum(), 1))
+    grove_rows, subtree_rows = (_rows_with(n_cells, rows_by_column) for n_cells in (GROVE_CELLS, SUBTREE_CELLS))
+
+    def distinct(room: int) -> np.ndarray:
+        """However many subtrees lie behind a column, they have no more rows than it has."""
+        shares = np.where(reach <= room, np.minimum(reach / np.add.reduceat(sizes, starts), 1), 1)
+        return shares.repeat(run_lengths(starts, len(sizes)))
+
+    loads = sizes * np.maximum(distinct(grove_rows) / grove_rows, min_groves / max(sizes.sum(), 1))
     _, groves = np.unique((np.cumsum(loads) - loads / 2).astype(int), return_inverse=True)
-    return _Handover(crown, leaves, nodes.take(leaves), entries, groves)
+    return _Handover(crown, leaves, nodes.take(leaves), entries, groves, sizes * distinct(subtree_rows))
+
+
+def _restacked(blocks: Iterable[Block]) -> Iterator[Block]:
+    held, n_cells = [], 0
+    for block in blocks:
+        held.append(block)
+        if (n_cells := n_cells + len(block) + len(block.values)) >= _SPOOLED_CELLS:
+            yield Block.stacked(held)
+            held, n_cells = [], 0
+    if held:
+        yield Block.stacked(held)
+
+
+@contextmanager
+def _spooled(blocks: Iterable[Block]) -> Iterator[tuple[Callable[[], Iterator[Block]], int]]:
+    """A function that reads the blocks' rows from a temporary file as often as it is called, and their number."""
+    with tempfile.TemporaryFile() as file:
+        sizes = []
+        for block in _restacked(blocks):
+            pickle.dump(block, file, pickle.HIGHEST_PROTOCOL)
+            sizes.append(len(block))
+
+        def read() -> Iterator[Block]:
+            file.seek(0)
+            return (pickle.load(file) for _ in sizes)
+
+        yield read, sum(sizes)
 
 
 @dataclass(frozen=True)
@@ -164,7 +204,7 @@ class _Wave:
 
         n_groves = int(handover.groves.max(initial=0)) + 1
         with data.training.passes() as passes:
-            passes.shuffle(self._deal_rows, self._finish_grove, handover, n_groves, store)
+            passes.shuffle(self._deal_rows, self._finish_grove, handover, n_groves, store, deal_one_by_one)
         return int(counts.any(axis=0).sum())
 
     def _times(self, trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
@@ -240,15 +280,23 @@ class _Wave:
     def _finish_grove(self, pairs: Iterable[tuple[int, Block]], handover: _Handover) -> Iterator[tuple]:
         """The pieces of a grove, grown a few subtrees at a time from all the rows that reach it."""
         for grove, arrivals in itertools.groupby(pairs, lambda pair: pair[0]):
-            block, own = Block.stacked([rows for _, rows in arrivals]), np.flatnonzero(handover.groves == grove)
-            # A chart of seats has a line of all rows for each tree, however small its subtree.
-            for some in in_steps(own, handover.nodes.counts[:, own].sum(axis=0) + len(block) / 64, _SEATS_PER_PIECE):
-                roots = handover.nodes.take(some)
-                in_place = functools.partial(handover.crown.leading_to, handover.leaves[some], handover.entries[some])
-                reached = in_place(Trees.of(len(some), Level.of_leaves(roots.counts))).leaves_of(block)
-                rows, nodes = map(np.concatenate, zip(*reached))
-                times = self._times(roots.trees[nodes], block.row_ids[rows])
-                needed, places = np.unique(rows[times > 0], return_inverse=True)
-                rows_of_piece = block if len(needed) == len(block) else block.take(needed)
-                seats = Seats(rows_of_piece, places, nodes[times > 0], times[times > 0])
-                yield in_place(self.splitter.grow_in_task(roots, seats)).as_row()
+            own = np.flatnonzero(handover.groves == grove)
+            with _spooled(rows for _, rows in arrivals) as (read, n_rows):
+                # A chart of seats has a line of all rows for each tree, however small its subtree.
+                n_seats = handover.nodes.counts[:, own].sum(axis=0) + min(n_rows, self.subtree_rows) / 64
+                loads = np.maximum(n_seats / _SEATS_PER_PIECE, handover.own_rows[own] / self.subtree_rows)
+                for some in in_steps(own, loads, 1):
+                    yield self._grow_piece(read(), handover, some).as_row()
+
+    def _grow_piece(self, blocks: Iterable[Block], handover: _Handover, subtrees: np.ndarray) -> Trees:
+        roots = handover.nodes.take(subtrees)
+        in_place = functools.partial(handover.crown.leading_to, handover.leaves[subtrees], handover.entries[subtrees])
+        ways = in_place(Trees.of(len(subtrees), Level.of_leaves(roots.counts)))
+
+        def seat(block: Block) -> Seats:
+            rows, nodes = map(np.concatenate, zip(np.zeros((2, 0), int), *ways.leaves_of(block)))
+            times = self._times(roots.trees[nodes], block.row_ids[rows])
+            needed, places = np.unique(rows[times > 0], return_inverse=True)
+            return Seats(block.take(needed), places, nodes[times > 0], times[times > 0])
+
+        return in_place(self.splitter.grow_in_task(roots, Seats.joined(map(seat, blocks))))

@@ -9,6 +9,7 @@ per pass.
 import functools
 import gc
 import math
+import pickle
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -83,6 +84,13 @@ def deal_in_bulk(pairs: RDD, n_shards: int) -> RDD:
     return pairs.partitionBy(n_shards, int)
 
 
+def deal_one_by_one(pairs: RDD, n_shards: int) -> RDD:
+    """For large parts, which thus wait in Spark's own buffers and can spill from there."""
+    packed = pairs.map(lambda pair: (pair[0], pickle.dumps(pair[1], pickle.HIGHEST_PROTOCOL)))
+    frame = SparkSession.active().createDataFrame(packed, "shard int, part binary", verifySchema=False)
+    return frame.repartitionById(n_shards, "shard").rdd.map(lambda row: (row.shard, pickle.loads(row.part)))
+
+
 class Passes:
     """Passes over prepared blocks. All that the executors hold can be computed again, so any task can be retried."""
 

@@ -5,7 +5,7 @@ A node is thus split in the same way wherever that happens.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -49,6 +49,12 @@ class Seats(NamedTuple):
     nodes: np.ndarray
     times: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Seats"]) -> "Seats":
+        blocks, rows, nodes, times = zip(*parts)
+        rows = [own + first for own, first in zip(rows, np.cumsum([0, *map(len, blocks)]))]
+        return cls(Block.stacked(blocks), *map(np.concatenate, (rows, nodes, times)))
+
     def moved_on(self, level: Level) -> "Seats":
         """The seats one level deeper."""
         kept = np.flatnonzero(level.columns[self.nodes] != NOWHERE)

@@ -72,8 +72,8 @@ class Trees(NamedTuple):
             free, gated = (some[(self.entries[some] == NOWHERE) == is_free] for is_free in (True, False))
             yield from self.walk(block, np.tile(np.arange(len(block)), len(free)), self.roots[free].repeat(len(block)))
             if len(gated):
-                owners, cells = block.by_column.cells_in(self.entries[gated])
-                yield from self.walk(block, block.by_column.rows[cells], self.roots[gated][owners])
+                owners, rows = block.rows_with(self.entries[gated])
+                yield from self.walk(block, rows, self.roots[gated][owners])
 
     def walk(self, block: Block, rows: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Like ``leaves_of``, for rows that start at the given nodes."""
