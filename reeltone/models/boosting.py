@@ -4,11 +4,12 @@ Each block of rows is kept sorted by column and value, together with its rows' r
 a block finds its own best cut in every column, and the sum of these bounds the column's true best. Only
 the columns whose bound could win are looked into (see ``cuts``). They are much the same from one stump to
 the next, so they are looked into in the same pass, and a further pass is needed only where a cut is still open.
+A task judges each pass's bounds and histograms, and the driver hears only of the cuts that can still win.
 """
 
 import functools
 from collections import Counter
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from reeltone.models.base import Model
 from reeltone.models.blocks import Block, ColumnSums, SortedColumns, run_lengths, run_starts, sigmoid
 from reeltone.models.cuts import ROUNDING, Cuts, Histogram, gain, narrow
 from reeltone.models.dataset import Dataset, rows_of_all
-from reeltone.models.passes import Passes
+from reeltone.models.passes import InTasks, Passes
 from reeltone.models.solvers import solve_together
 
 # After so many stumps, they are added to the stored margins and no pass applies them again.
@@ -105,9 +106,9 @@ class _Boosting:
     def _boost(self, class_sizes: tuple[int, int], n_cells: np.ndarray) -> Generator[_Question, tuple, StumpsModel]:
         if not all(class_sizes):
             return StumpsModel(float(np.log((class_sizes[1] + 1) / (class_sizes[0] + 1))))
-        model, bounds = StumpsModel(self._initial_odds(class_sizes)), n_cells
+        model, watched = StumpsModel(self._initial_odds(class_sizes)), _highest(n_cells, WATCHED_COLUMNS)
         while len(model.stumps) < self.n_stumps:
-            cut, totals, bounds = yield from self._best_cut(model, _highest(bounds, WATCHED_COLUMNS), n_cells)
+            cut, totals, watched = yield from self._best_cut(model, watched, n_cells)
             if not len(cut.nodes):
                 break
             mean_weight = totals.sum() / sum(class_sizes)
@@ -118,28 +119,34 @@ class _Boosting:
         return model
 
     def _best_cut(self, model: StumpsModel, watched: np.ndarray, n_cells: np.ndarray) -> Generator:
-        """The best cut, if any gains, with the rows' totals and the bounds. Ties go to the first column, lowest cut."""
+        """The best cut, if any gains, with the rows' totals and the columns to watch next.
 
-        def anywhere_in(columns: np.ndarray) -> Cuts:
-            return Cuts.anywhere_in(0 * columns, columns, self._N_SUMS)
-
-        asked, bounds = anywhere_in(watched), None
-        while bounds is None or len(asked.nodes):
+        Ties go to the first column, lowest cut.
+        """
+        asked, cuts, promising = self._anywhere_in(watched), self._anywhere_in(watched[:0]), None
+        while promising is None or len(asked.nodes):
             shifts = asked.shifts() * (n_cells[asked.columns] > LISTED_CELLS)
-            totals, histogram, *of_blocks = yield _Question(model, asked, shifts, bounds is None)
-            if of_blocks:
-                bounds, noise = np.asarray(of_blocks[0]), ROUNDING * totals[:2].sum() ** 2 / totals.sum()
-                bounds = (bounds + max(of_blocks[1] - _fit_of_one_leaf(totals), 0)) * (n_cells > 0)
-            found = narrow(asked.take(np.unique(histogram.groups)), histogram, totals)
-            if of_blocks:
-                rivals = np.flatnonzero(bounds >= found.gains[~found.is_open].max(initial=0) - noise)
-                rivals = np.setdiff1d(rivals, watched)
-                cuts = anywhere_in(rivals)._replace(gains=bounds[rivals])
-            cuts = Cuts.joined([cuts, found])
-            cuts = cuts.take(cuts.gains > max(cuts.gains[~cuts.is_open].max(initial=0) - noise, noise))
+            totals, found, highest = yield _Question(model, asked, shifts, promising is None)
+            promising = highest if promising is None else promising
+            cuts = _contenders(Cuts.joined([cuts, found]), totals)
             chosen = _highest(cuts.gains * cuts.is_open, CUTS_PER_PASS)
             asked, cuts = cuts.take(chosen), cuts.take(np.delete(np.arange(len(cuts.nodes)), chosen))
-        return cuts.take(np.lexsort((cuts.at, cuts.columns))[:1]), totals, bounds
+        return cuts.take(np.lexsort((cuts.at, cuts.columns))[:1]), totals, promising
+
+    def _anywhere_in(self, columns: np.ndarray) -> Cuts:
+        return Cuts.anywhere_in(0 * columns, columns, self._N_SUMS)
+
+    def _judge(self, asked: Cuts, has_cells: np.ndarray, sums: tuple) -> tuple[np.ndarray, Cuts, np.ndarray | None]:
+        """Of all blocks' answers: the totals, the cuts that can still win, and the columns with the highest bounds."""
+        totals, histogram, *of_blocks = sums
+        found = narrow(asked.take(np.unique(histogram.groups)), histogram, totals)
+        if not of_blocks:
+            return totals, _contenders(found, totals), None
+        bounds = (np.asarray(of_blocks[0]) + max(of_blocks[1] - _fit_of_one_leaf(totals), 0)) * has_cells
+        rivals = np.flatnonzero(bounds >= found.gains[~found.is_open].max(initial=0) - _noise(totals))
+        rivals = np.setdiff1d(rivals, asked.columns)
+        cuts = Cuts.joined([self._anywhere_in(rivals)._replace(gains=bounds[rivals]), found])
+        return totals, _contenders(cuts, totals), _highest(bounds, WATCHED_COLUMNS)
 
     def _answer(self, block: _Margins, question: _Question, n_columns: int) -> tuple:
         cells, (model, asked, shifts, wants_bounds) = block.cells, question
@@ -161,6 +168,15 @@ def _highest(values: np.ndarray, count: int) -> np.ndarray:
     return places if len(places) <= count else places[np.argpartition(-values[places], count)[:count]]
 
 
+def _noise(totals: np.ndarray) -> float:
+    return ROUNDING * totals[:2].sum() ** 2 / totals.sum()
+
+
+def _contenders(cuts: Cuts, totals: np.ndarray) -> Cuts:
+    noise = _noise(totals)
+    return cuts.take(cuts.gains > max(cuts.gains[~cuts.is_open].max(initial=0) - noise, noise))
+
+
 def _fit_of_one_leaf(totals: np.ndarray) -> float:
     return float((totals[1, 0] - totals[0, 0]) ** 2 / (totals.sum() or 1))
 
@@ -202,11 +218,24 @@ def _boost_all(learners: Sequence[_Boosting], class_sizes: Sequence, widths: Seq
         for place, asked in zip(places, questions):
             question = asked._replace(model=StumpsModel(asked.model.base, asked.model.stumps[n_stored[place] :]))
             steps[place] = functools.partial(learners[place]._answer, question=question, n_columns=widths[place])
-        return passes.sum_each(steps)
+        judges = [
+            functools.partial(learners[place]._judge, question.asked, n_cells[place] > 0)
+            for place, question in zip(places, questions)
+        ]
+        split, finish = functools.partial(_by_fit, places), functools.partial(_judged, judges)
+        return passes.sum_each(steps, InTasks(len(places), split, finish))
 
     counts = passes.sum_each({at: functools.partial(_count_cells, n_columns=width) for at, width in enumerate(widths)})
-    fits = (one._boost(sizes, np.asarray(n_cells)) for one, sizes, (n_cells,) in zip(learners, class_sizes, counts))
-    return solve_together(list(fits), ask)
+    n_cells = [np.asarray(of_fit) for (of_fit,) in counts]
+    return solve_together([one._boost(*shape) for one, *shape in zip(learners, class_sizes, n_cells)], ask)
+
+
+def _by_fit(places: list[int], place: int, sums: tuple) -> list[tuple[int, tuple]]:
+    return [(places.index(place), sums)]
+
+
+def _judged(judges: Sequence[Callable[[tuple], tuple]], key: int, sums: tuple) -> tuple:
+    return judges[key](sums)
 
 
 def _by_column(blocks: Sequence[Block]) -> list[_Margins]:

@@ -8,6 +8,7 @@ from pyspark import RDD
 
 from reeltone import storage
 from reeltone.models import dataset, linear, passes
+from reeltone.models.boosting import GradientBoosting
 from reeltone.models.linear import LinearClassifier
 from tests.support import matrices
 
@@ -53,3 +54,9 @@ def test_sums_that_meet_in_several_levels_give_the_same_fit(data, monkeypatch):
     at_once = LinearClassifier().fit(data)
     monkeypatch.setattr(passes, "_MAX_FAN_IN", 2)
     np.testing.assert_allclose(LinearClassifier().fit(data).weights, at_once.weights, atol=1e-9)
+
+
+def test_boosting_collects_no_bounds_or_histograms(data, collected_bytes):
+    assert len(GradientBoosting(3).fit(data).stumps) == 3
+    # The first pass counts each column's cells, once for all stumps.
+    assert max(collected_bytes[1:]) < 2 * N_COLUMNS
