@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltone.frames import TooLargeError, collect_at_most, small_frame
-from reeltone.operators import joins, ngrams, ordering, phrases
+from reeltone.operators import joins, matrix, ngrams, ordering, phrases
 from reeltone.operators.matrix import one_matrix, sum_entries, with_sparse_row
 from reeltone.operators.ordering import number_rows, top_rows, total_before
 from reeltone.operators.selection import anova_f, best_by_chi_square, with_labels
@@ -78,6 +78,16 @@ def test_cells_and_scorings_are_shuffled_once(spark, odd_source, settings, capsy
     assert plan_of(hard_vote(spark, odd_source), capsys).count(") Exchange") == 1
 
 
+def test_more_entries_are_added_up_in_more_tasks_and_still_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(matrix, "ENTRIES_PER_TASK", 500)
+    cells = sum_entries(spark.range(10_000).selectExpr("id % 1000 AS row_id", "id DIV 2000 AS col_id", "1D AS weight"))
+    loads = [row[1] for row in cells.groupBy(F.spark_partition_id()).sum("weight").collect()]
+    assert sum(loads) == 10_000 and max(loads) < 2 * 500
+    packed = with_sparse_row(spark.range(1000).toDF("row_id"), cells, "cells", summed=True)
+    assert plan_of(packed, capsys).count(") Exchange") == 2
+    assert_same_rows(packed.select("cells.weight").distinct(), [([2.0] * 5,)])
+
+
 def test_a_tie_at_the_chi_square_cut_goes_to_the_later_columns(spark):
     cells = [(col_id, 1, weight) for col_id, weight in enumerate([9.0, 0.1 + 0.2, 0.3, 0.3, 0.1])]
     best = best_by_chi_square(small_frame(spark, cells, "col_id bigint, label int, weight double"), (5, 5), 3)
