@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.operators.chunks import token_chunks
 from reeltone.operators.ngrams import TokenBatch
 from reeltone.session import ship_package
 from reeltone.storage import materialize
@@ -19,6 +20,8 @@ _HLL_PRECISION = 15
 _FREQUENT_SHARE = 1 / 5_000
 # A batch forgets the terms below this share of its own, which bounds the error of their sums.
 _FORGOTTEN_SHARE = 1 / 20_000
+# A batch's terms are first counted in 2**18 buckets by their hashes.
+_BUCKET_BITS = 18
 # Quantile ranks are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 10_000
 
@@ -50,19 +53,34 @@ def merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
 
 def _count_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's counts of its common terms and, under the null term, of all its terms."""
-    for batch in batches:
-        tokens = TokenBatch(batch["tokens"])
+    for batch in filter(len, batches):
+        chunks = [TokenBatch(chunk["tokens"]) for chunk in token_chunks([batch], "tokens")]
         for length in NGRAM_LENGTHS:
-            starts = tokens.starts(length)
-            terms, counts = tokens.terms(starts, length).value_counts().flatten()
-            common = np.flatnonzero(counts.to_numpy() > _FORGOTTEN_SHARE * len(starts))
+            terms, counts, total = _common_terms(chunks, length)
             yield pa.record_batch({
-                "term": pa.concat_arrays([terms.take(common), pa.nulls(1, terms.type)]),
-                "n_tokens": np.full(len(common) + 1, length, np.int32),
-                "occurrences": np.append(counts.to_numpy()[common], len(starts)),
+                "term": pa.concat_arrays([terms, pa.nulls(1, terms.type)]),
+                "n_tokens": np.full(len(terms) + 1, length, np.int32),
+                "occurrences": np.append(counts, total),
             })
 
 
+def _common_terms(chunks: Sequence[TokenBatch], length: int) -> tuple[pa.Array, np.ndarray, int]:
+    """No term is commoner than its bucket, so only those in busy buckets are spelt out and counted."""
+    loads, parts = np.zeros(2**_BUCKET_BITS, np.int64), []
+    for tokens in chunks:
+        np.add.at(loads, tokens.buckets(tokens.starts(length), length, _BUCKET_BITS), 1)
+    total = int(loads.sum())
+    for tokens in chunks:
+        starts = tokens.starts(length)
+        busy = starts[loads[tokens.buckets(starts, length, _BUCKET_BITS)] > _FORGOTTEN_SHARE * total]
+        parts.append(tokens.terms(busy, length).value_counts())
+    terms, partial_counts = pa.concat_arrays(parts).flatten()
+    encoded = terms.dictionary_encode()
+    counts = np.bincount(encoded.indices.to_numpy(), partial_counts.to_numpy()).astype(np.int64)
+    common = np.flatnonzero(counts > _FORGOTTEN_SHARE * total)
+    return encoded.dictionary.take(common), counts[common], total
+
+
 def frequent_ngrams(documents: DataFrame) -> DataFrame:
     """``term, n_tokens, estimate, total`` for every frequent n-gram, and for some that come close.
 

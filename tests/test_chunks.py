@@ -1,6 +1,7 @@
 """The work arrays for graphs and n-grams do not grow with the batch that Spark hands over."""
 
 import tracemalloc
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from reeltone.frames import small_frame
-from reeltone.operators import word_graph
+from reeltone.operators import sketches, tfidf, word_graph
 from reeltone.operators.chunks import token_chunks
 
 
@@ -28,6 +29,11 @@ def peak_bytes(step, batch):
         tracemalloc.stop()
 
 
+def weigh(documents):
+    vocabulary = small_frame(documents.sparkSession, [("1", 0, 1.0)], "term string, col_id bigint, idf double")
+    return tfidf.weigh(documents, vocabulary)
+
+
 def test_chunks_keep_every_row_whole():
     lists = [None, ["a"] * 3, [], ["b"] * 9, ["c"], None]
     batch = pa.record_batch({"words": lists})
@@ -36,7 +42,7 @@ def test_chunks_keep_every_row_whole():
 
 
 @pytest.mark.parametrize(
-    ("operator", "column"), [(word_graph.degrees, "words"), (word_graph.edges, "words")]
+    ("operator", "column"), [(word_graph.degrees, "words"), (word_graph.edges, "words"), (weigh, "tokens")]
 )
 def test_a_larger_batch_needs_no_more_memory(spark, operator, column):
     documents = small_frame(spark, [], f"review_id bigint, {column} array<string>")
@@ -44,3 +50,14 @@ def test_a_larger_batch_needs_no_more_memory(spark, operator, column):
         operator(documents)
     small, large = (peak_bytes(mapping.call_args.args[0], reviews(count, column)) for count in (1500, 6000))
     assert large < 1.5 * small
+
+
+def test_common_ngrams_are_counted_across_chunks_without_spelling_the_rare_ones():
+    batch, tokens = reviews(2000, "tokens"), sketches.TokenBatch
+    with patch.object(tokens, "terms", autospec=True, side_effect=tokens.terms) as spell:
+        *_, found = sketches._count_common_terms([batch])
+    counts = Counter(" ".join(words[at : at + 4]) for words in batch["tokens"].to_pylist() for at in range(97))
+    total = counts.total()
+    common = {term: count for term, count in counts.items() if count > total / 20_000}
+    assert dict(zip(found["term"].to_pylist(), found["occurrences"].to_pylist())) == common | {None: total}
+    assert sum(len(call.args[1]) for call in spell.call_args_list if call.args[2] == 4) < total / 4
