@@ -16,10 +16,11 @@ class Model:
     """A fitted classifier, whose scores are positive for class 1.
 
     A model that is sent to the rows gives ``score``. One that ``needs_join``, as it lies in the Parquet
-    folder ``table``, gives ``scores_by_join``.
+    folder ``table``, gives ``scores_by_join``. One that ``reads_table`` for each block is given large blocks.
     """
 
     needs_join = False
+    reads_table = False
 
     def score(self, block: Block) -> np.ndarray:
         raise NotImplementedError

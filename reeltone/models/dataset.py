@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reeltone.frames import union_all, with_fields
-from reeltone.models.blocks import Block, run_starts
+from reeltone.models.blocks import Block, in_steps, run_starts
 from reeltone.models.features import ROW_COLUMNS, CellTable, Examples, Features
 from reeltone.models.numbering import ColumnList, number_columns
 from reeltone.models.passes import TrainingRows
@@ -31,7 +31,9 @@ _MAX_ROWS_PER_TASK = 200_000
 _ROWS_PER_BLOCK = 2**13
 # A forest is read once for every block that it scores, so those blocks are large.
 _SCORED_ROWS = 2**16
-_SCORED_BYTES = 2**26
+_SCORED_CELLS = 2**21
+# So many cells are turned into a block in one go; the work arrays take about a hundred bytes for each.
+_CONVERTED_CELLS = 2**17
 
 # Called once in a task, it gives the function that turns an Arrow batch into a block.
 _GetReader = Callable[[], Callable[[pa.RecordBatch], Block]]
@@ -86,15 +88,22 @@ class Dataset:
         chosen = replace(self.examples, rows=self.examples.rows.where(condition))
         return replace(self, features=self.features.of(chosen), _table=self._table.where(condition))
 
-    def score(self, scorer: Callable[[Block], Iterable[dict]], fields: str, kept: tuple = ROW_COLUMNS) -> DataFrame:
+    def score(
+        self,
+        scorer: Callable[[Block], Iterable[dict]],
+        fields: str,
+        kept: tuple = ROW_COLUMNS,
+        large_blocks: bool = False,
+    ) -> DataFrame:
         """The ``kept`` columns and ``fields``, which each dict that ``scorer`` yields for a block has to fill."""
         get_scorer, get_reader = share(self.spark, scorer).get, self._get_reader
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score, as_block = get_scorer(), get_reader()
-            for batch in _enlarged(batches):
-                for scores in score(as_block(batch)):
-                    yield pa.record_batch({name: batch[name] for name in kept} | scores)
+            pairs = ((some.select(kept), as_block(some)) for batch in batches for some in _slices(batch))
+            for rows, block in _enlarged(pairs) if large_blocks else pairs:
+                for scores in score(block):
+                    yield pa.record_batch({name: rows[name] for name in kept} | scores)
 
         return self._table.mapInArrow(score_batches, with_fields(self._table.select(*kept), fields))
 
@@ -115,10 +124,11 @@ def _training_blocks(datasets: Sequence[Dataset], block_rows: int, n_tasks: int
 
     def read(table: pa.Table) -> list[Block]:
         parts = (table.filter(pc.equal(table["member"], place)).sort_by("row_id") for place in range(len(readers)))
-        return [
-            get_reader()(pa.record_batch({name: part[name].combine_chunks() for name in names}))
-            for part, (names, get_reader) in zip(parts, readers)
-        ]
+        blocks = []
+        for part, (names, get_reader) in zip(parts, readers):
+            batch = pa.record_batch({name: part[name].combine_chunks() for name in names})
+            blocks.append(Block.stacked(list(map(get_reader(), _slices(batch)))))
+        return blocks
 
     def pack(table: pa.Table) -> pa.Table:
         return pa.table({"blocks": [pickle.dumps(read(table))]})
@@ -133,15 +143,29 @@ def _training_blocks(datasets: Sequence[Dataset], block_rows: int, n_tasks: int
     return dealt.groupBy("block_no").applyInArrow(pack, "blocks binary").rdd.map(lambda row: pickle.loads(row.blocks))
 
 
-def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_rows, n_bytes = [], 0, 0
-    for batch in batches:
-        held, n_rows, n_bytes = [*held, batch], n_rows + len(batch), n_bytes + batch.nbytes
-        if n_rows >= _SCORED_ROWS or n_bytes >= _SCORED_BYTES:
-            yield pa.concat_batches(held)
-            held, n_rows, n_bytes = [], 0, 0
-    if held:
-        yield pa.concat_batches(held)
+def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """One or more runs of whole rows with about ``_CONVERTED_CELLS`` each."""
+    matrices = (batch[name] for name in batch.schema.names if name.startswith("matrix_"))
+    n_cells = sum(matrix.value_lengths().fill_null(0).to_numpy() for matrix in matrices)
+    runs = in_steps(np.arange(len(batch)), n_cells, _CONVERTED_CELLS)
+    return [batch.slice(rows[0], len(rows)) for rows in runs] or [batch]
+
+
+def _enlarged(pairs: Iterator[tuple[pa.RecordBatch, Block]]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    batches, blocks = [], []
+
+    def take_all() -> tuple[pa.RecordBatch, Block]:
+        joined = pa.concat_batches(batches), Block.stacked(blocks)
+        del batches[:], blocks[:]
+        return joined
+
+    for batch, block in pairs:
+        batches.append(batch)
+        blocks.append(block)
+        if sum(map(len, blocks)) >= _SCORED_ROWS or sum(len(one.values) for one in blocks) >= _SCORED_CELLS:
+            yield take_all()
+    if blocks:
+        yield take_all()
 
 
 def _as_block(listed: ColumnList | None, width: int, batch: pa.RecordBatch) -> Block:

@@ -84,7 +84,8 @@ def predict(models: Models, data: Dataset) -> DataFrame:
     sent = {name: model.fitted for name, model in models.items() if not model.fitted.needs_join}
     parts = [_predict_by_join(name, model.fitted, data) for name, model in models.items() if name not in sent]
     if sent or not parts:
-        parts.append(data.score(functools.partial(_predict_block, sent), _OUTPUT_FIELDS))
+        reads_table = any(model.reads_table for model in sent.values())
+        parts.append(data.score(functools.partial(_predict_block, sent), _OUTPUT_FIELDS, large_blocks=reads_table))
     return union_all(parts)
 
 

@@ -127,6 +127,8 @@ class ForestModel(Model):
     n_voters: int
     table: str
 
+    reads_table = True
+
     def pieces(self) -> Iterator[Trees]:
         return map(pickle.loads, storage.scan_in_task(self.table, "piece"))
 
@@ -159,7 +161,7 @@ class ForestModel(Model):
 
     def leaves(self, data: Dataset) -> DataFrame:
         """``row_id, split_name, label`` and the ``path`` of each row's leaf in a single tree."""
-        return data.score(self._paths_of, "path string")
+        return data.score(self._paths_of, "path string", large_blocks=True)
 
     def _paths_of(self, block: Block) -> list[dict]:
         found = np.empty(len(block), object)

@@ -1,9 +1,11 @@
 """A task works on a bounded number of cells at a time, however many rows it is given."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from reeltone.models import forest
+from reeltone.models import dataset, forest
 from reeltone.models.forest import Forest
 from tests.support import matrices
 
@@ -18,6 +20,22 @@ def data(spark, inputs):
     return matrices.dataset(spark, inputs, (inputs.sum(axis=1) > 13.5).astype(int), folds=False)
 
 
+def row_sums(block):
+    return [{"total": block.dense().sum(axis=1)}]
+
+
+@pytest.mark.parametrize(("large_blocks", "n_rows"), [(False, 10), (True, 50)])
+def test_rows_are_scored_in_blocks_of_bounded_cells(inputs, data, monkeypatch, large_blocks, n_rows):
+    monkeypatch.setattr(dataset, "_CONVERTED_CELLS", 90)
+    monkeypatch.setattr(dataset, "_SCORED_CELLS", 450)
+    with patch.object(type(data.columns), "mapInArrow", autospec=True) as mapping:
+        data.score(row_sums, "total double", large_blocks=large_blocks)
+    rows, score_batches, _ = mapping.call_args.args
+    scored = list(score_batches(rows.toArrow().sort_by("row_id").combine_chunks().to_batches()))
+    assert set(map(len, scored)) == {n_rows}
+    np.testing.assert_allclose(np.concatenate([batch["total"] for batch in scored]), inputs.sum(axis=1))
+
+
 def test_a_piece_of_a_grove_is_grown_from_few_of_its_rows(inputs, data, monkeypatch):
     monkeypatch.setattr(forest, "SUBTREE_CELLS", 700)
     block = forest.Block(np.arange(200), np.ones(200), {}, *inputs.nonzero(), inputs.ravel(), 9)
