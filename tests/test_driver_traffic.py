@@ -4,7 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from reeltone import storage
 from reeltone.models import dataset, linear, passes
@@ -60,3 +60,7 @@ def test_boosting_collects_no_bounds_or_histograms(data, collected_bytes):
     assert len(GradientBoosting(3).fit(data).stumps) == 3
     # The first pass counts each column's cells, once for all stumps.
     assert max(collected_bytes[1:]) < 2 * N_COLUMNS
+
+
+def test_the_list_of_columns_is_not_copied_into_every_pass(data):
+    assert len(cloudpickle.dumps(data._get_reader)) < 2 * N_COLUMNS
