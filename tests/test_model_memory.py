@@ -36,6 +36,13 @@ def test_rows_are_scored_in_blocks_of_bounded_cells(inputs, data, monkeypatch, l
     np.testing.assert_allclose(np.concatenate([batch["total"] for batch in scored]), inputs.sum(axis=1))
 
 
+def test_long_rows_are_trained_on_in_blocks_of_bounded_cells(spark):
+    long_rows = matrices.dataset(spark, np.ones((40, 1024)), np.arange(40) % 2, folds=False)
+    with dataset.rows_of_all([long_rows, long_rows], block_rows=64).passes() as passes:
+        sizes = passes.blocks.map(lambda blocks: sum(len(block.values) for block in blocks)).collect()
+    assert sum(sizes) == 2 * 40 * 1024 and max(sizes) <= 2 * 64 * 128
+
+
 def test_a_piece_of_a_grove_is_grown_from_few_of_its_rows(inputs, data, monkeypatch):
     monkeypatch.setattr(forest, "SUBTREE_CELLS", 700)
     block = forest.Block(np.arange(200), np.ones(200), {}, *inputs.nonzero(), inputs.ravel(), 9)
