@@ -25,7 +25,7 @@ from pyspark import RDD
 
 from reeltone import storage
 from reeltone.frames import small_frame
-from reeltone.models.blocks import Block, ColumnSums, in_steps, mixed, run_lengths, run_starts, uniform
+from reeltone.models.blocks import Block, ColumnSums, mixed, run_lengths, run_starts, uniform
 from reeltone.models.cuts import Cuts, Histogram, Outline, coarse_shift, narrow
 from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes, deal_one_by_one
@@ -147,6 +147,15 @@ def _plan_groves(
     return _Handover(crown, leaves, nodes.take(leaves), entries, groves, sizes * distinct(subtree_rows))
 
 
+def _packed(subtrees: np.ndarray, loads: np.ndarray) -> Iterator[np.ndarray]:
+    """Runs of ``subtrees`` whose ``loads`` add up to at most 1, unless a single one is larger."""
+    ends, first = np.cumulative_sum(loads, include_initial=True), 0
+    while first < len(subtrees):
+        end = max(np.searchsorted(ends, ends[first] + 1, side="right") - 1, first + 1)
+        yield subtrees[first:end]
+        first = end
+
+
 def _restacked(blocks: Iterable[Block]) -> Iterator[Block]:
     held, n_cells = [], 0
     for block in blocks:
@@ -285,7 +294,7 @@ class _Wave:
                 # A chart of seats has a line of all rows for each tree, however small its subtree.
                 n_seats = handover.nodes.counts[:, own].sum(axis=0) + min(n_rows, self.subtree_rows) / 64
                 loads = np.maximum(n_seats / _SEATS_PER_PIECE, handover.own_rows[own] / self.subtree_rows)
-                for some in in_steps(own, loads, 1):
+                for some in _packed(own, loads):
                     yield self._grow_piece(read(), handover, some).as_row()
 
     def _grow_piece(self, blocks: Iterable[Block], handover: _Handover, subtrees: np.ndarray) -> Trees:

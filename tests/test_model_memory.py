@@ -50,3 +50,11 @@ def test_a_piece_of_a_grove_is_grown_from_few_of_its_rows(inputs, data, monkeypa
     reached = sorted(len({row for rows, _ in piece.leaves_of(block) for row in rows}) for piece in pieces)
     # Only the crown may see all rows; a subtree has at most 71.
     assert len(reached) > 4 and reached[-2] <= 2 * 71
+
+
+def test_subtrees_that_nearly_fill_a_piece_do_not_share_one(inputs, data, monkeypatch):
+    monkeypatch.setattr(forest, "SUBTREE_CELLS", 700)
+    block = forest.Block(np.arange(200), np.ones(200), {}, *inputs.nonzero(), inputs.ravel(), 9)
+    pieces = Forest(24, bootstrap=False, max_depth=3).fit(data).pieces()
+    reached = sorted(sum(len(rows) for rows, _ in piece.leaves_of(block)) for piece in pieces)
+    assert sum(reached) == 24 * 200 and reached[-2] <= 71
