@@ -25,6 +25,12 @@ def column_key(cells: DataFrame) -> list[str]:
     return columns_except(cells, "row_id", "weight")
 
 
+def _tasks_for(entries: DataFrame) -> int | None:
+    """How many tasks should share the entries; None if one could take them all."""
+    n_tasks = math.ceil(entries.count() / ENTRIES_PER_TASK)
+    return max(n_tasks, entries.sparkSession.sparkContext.defaultParallelism) if n_tasks > 1 else None
+
+
 def sum_entries(entries: DataFrame, key: Sequence[str] = ("row_id",)) -> DataFrame:
     """Add up the entries that lie in the same cell.
 
@@ -32,9 +38,8 @@ def sum_entries(entries: DataFrame, key: Sequence[str] = ("row_id",)) -> DataFra
     row's ``key``, which then also serves to join or pack the rows. The entries are counted first and dealt
     to as many tasks as they need; Spark would go by their compressed size, a small part of what they take in a task.
     """
-    n_tasks = math.ceil(entries.count() / ENTRIES_PER_TASK)
-    n_cores = entries.sparkSession.sparkContext.defaultParallelism
-    dealt = entries.repartition(max(n_tasks, n_cores), *key) if n_tasks > 1 else entries.repartition(*key)
+    n_tasks = _tasks_for(entries)
+    dealt = entries.repartition(n_tasks, *key) if n_tasks else entries.repartition(*key)
     return dealt.groupBy(*columns_except(entries, "weight")).agg(F.sum("weight").alias("weight"))
 
 
@@ -136,7 +141,8 @@ def compress_rows(entries: DataFrame, rows: DataFrame, names: Sequence[tuple[str
     )
     packed = with_sparse_row(rows.select("*", F.inline(matrices)), cells, "cells", key, summed=True)
     compressed = packed.withColumns({"col_ids": F.col("cells.col_id"), "weights": F.col("cells.weight")})
-    return total_before(compressed.drop("cells"), ["row_id"], F.size("col_ids"), "row_start", MATRIX_KEY)
+    n_ranges = _tasks_for(entries)
+    return total_before(compressed.drop("cells"), ["row_id"], F.size("col_ids"), "row_start", MATRIX_KEY, n_ranges)
 
 
 def expand_rows(compressed: DataFrame) -> DataFrame:

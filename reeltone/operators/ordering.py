@@ -55,12 +55,20 @@ def number_rows(
     )
 
 
-def total_before(frame: DataFrame, order: Order, amount: Column, name: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the earlier rows of the group, as in ``number_rows``."""
-    ranged = materialize(frame.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+def total_before(
+    frame: DataFrame, order: Order, amount: Column, name: str, groups: Sequence[str] = (), n_ranges: int | None = None
+) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the earlier rows of the group, as in ``number_rows``.
+
+    Large rows should be given ``n_ranges``; each range is then sorted by a task of its own.
+    """
+    keys = [*groups, *order]
+    dealt = frame.repartitionByRange(n_ranges, *keys) if n_ranges else frame.repartitionByRange(*keys)
+    ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+    spans = _with_span_totals(ranged, groups, amount, F.lit(0))
     earlier = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within_range = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-    return _with_span_totals(ranged, groups, amount, F.lit(0)).select(
+    return (spans.repartitionById(n_ranges, "_range") if n_ranges else spans).select(
         *frame.columns, (F.col("_before") + within_range).alias(name)
     )
 

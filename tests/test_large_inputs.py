@@ -88,6 +88,18 @@ def test_more_entries_are_added_up_in_more_tasks_and_still_shuffled_once(spark,
     assert_same_rows(packed.select("cells.weight").distinct(), [([2.0] * 5,)])
 
 
+def test_more_entries_are_compressed_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(matrix, "ENTRIES_PER_TASK", 400)
+    entries = spark.range(10_000).selectExpr(
+        "'joint' AS fit_mode", "4 AS sliding_window", "id % 1000 AS row_id", "id DIV 1000 AS col_id", "1D AS weight"
+    )
+    compressed = matrix.compress_rows(entries, spark.range(1000).toDF("row_id"), [("joint", 4)])
+    assert plan_of(compressed, capsys).count(") Exchange") == 1
+    found = compressed.select("row_id", "row_start", F.spark_partition_id().alias("task")).toPandas()
+    assert list(found.sort_values("row_id").row_start) == list(range(0, 10_000, 10))
+    assert 10 * found.task.value_counts().max() < 2 * 400
+
+
 def test_a_tie_at_the_chi_square_cut_goes_to_the_later_columns(spark):
     cells = [(col_id, 1, weight) for col_id, weight in enumerate([9.0, 0.1 + 0.2, 0.3, 0.3, 0.1])]
     best = best_by_chi_square(small_frame(spark, cells, "col_id bigint, label int, weight double"), (5, 5), 3)
