@@ -25,7 +25,8 @@ FINER_BITS = 8
 ROUNDING = 1e-12
 
 _MANTISSA_BITS = 52
-_MERGE_AFTER_BINS = 2**21
+# So many bins wait to be added up, which takes about 200 bytes for each.
+_MERGE_AFTER_BINS = 2**17
 
 
 class Cuts(NamedTuple):
