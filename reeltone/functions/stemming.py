@@ -1,13 +1,15 @@
 """Stemming the words of a text.
 
-Each Arrow batch is split into words and dictionary-encoded, so Python sees a word once per batch, and
-a bounded cache carries stems from batch to batch. Joining a word-to-stem table instead would shuffle
+Each chunk of texts is split into words and dictionary-encoded, so Python sees a word once per chunk, and
+a bounded cache carries stems from chunk to chunk. Joining a word-to-stem table instead would shuffle
 every token of the corpus twice, with the commonest words as hot keys.
 """
 
 import functools
+import itertools
 from collections.abc import Callable, Collection
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -17,6 +19,8 @@ from reeltone.functions import porter, porter2
 from reeltone.session import ship_package
 
 _CACHED_WORDS = 2**18
+# Spark fills a batch with thousands of texts however long they are; about so much of it is split in one go.
+_CHUNK_BYTES = 2**20
 # Unicode white space other than the blank, in the syntax of Arrow's regular expressions.
 _OTHER_SPACE = r"[\t-\r\x{85}]|[^\P{Z} ]"
 
@@ -26,12 +30,18 @@ def _cached(stem: Callable[[str], str]) -> Callable[[str], str]:
     return functools.lru_cache(_CACHED_WORDS)(lambda word: f"{stem(word)} ")
 
 
+def _chunks(texts: pa.Array) -> list[pa.Array]:
+    """One or more runs of whole texts."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = 1 + np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _CHUNK_BYTES))
+    return [texts[start:end] for start, end in itertools.pairwise([0, *starts.tolist(), len(texts)])]
+
+
 def _stemmed(text: Column, stem: Callable[[str], str], stop_words: Collection[str]) -> Column:
     ship_package(SparkSession.active())
     dropped = {"", *stop_words}
 
-    @F.arrow_udf("string")
-    def stems(texts: pa.Array) -> pa.Array:
+    def stem_chunk(texts: pa.Array) -> pa.Array:
         words = pc.split_pattern(pc.replace_substring_regex(texts, _OTHER_SPACE, " "), " ")
         encoded, stem_and_blank = words.values.dictionary_encode(), _cached(stem)
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
@@ -39,6 +49,12 @@ def _stemmed(text: Column, stem: Callable[[str], str], stop_words: Collection[st
         lists = pa.ListArray.from_arrays(words.offsets, pieces.take(encoded.indices))
         return pc.ascii_rtrim(pc.binary_join(lists, pa.scalar("", texts.type)), " ")
 
+    @F.arrow_udf("string")
+    def stems(texts: pa.Array) -> pa.Array:
+        stemmed = pa.concat_arrays(map(stem_chunk, _chunks(texts)))
+        pa.default_memory_pool().release_unused()
+        return stemmed
+
     return stems(text)
 
 
