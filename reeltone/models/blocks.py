@@ -119,6 +119,12 @@ class SortedColumns(NamedTuple):
         for some in in_steps(listed, ends - firsts, 2**20) or [listed]:
             yield np.repeat(some, ends[some] - firsts[some]), ranges(firsts[some], ends[some] - firsts[some])
 
+    def in_runs(self, n_cells: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """The cells of whole columns, about ``n_cells`` at a time, and where each column begins among them."""
+        for some in in_steps(np.arange(len(self.used) - 1), np.diff(self.starts[:-1]), n_cells):
+            first = self.starts[some[0]]
+            yield slice(first, self.starts[some[-1] + 1]), self.starts[some] - first
+
     def _bounds(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(columns) > self.used[-1] / 16:
             starts = np.repeat(self.starts[:-1], np.diff(self.used, prepend=-1))

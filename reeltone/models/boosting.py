@@ -32,6 +32,8 @@ LISTED_CELLS = 2**12
 
 # Larger blocks give closer bounds.
 _ROWS_PER_BLOCK = 2**15
+# The gains of so many of a block's cells are worked out in one go, which takes about fifty bytes for each.
+_CELLS_PER_STEP = 2**15
 
 
 class Stump(NamedTuple):
@@ -183,10 +185,19 @@ def _fit_of_one_leaf(totals: np.ndarray) -> float:
 
 def _best_gains(cells: SortedColumns, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For each column, the best gain of parting a cell and those farther from 0 from the rest of the block."""
-    weight, total, is_positive = weights.sum(axis=0), totals.sum() or 1, cells.values > 0
+    weight, total = weights.sum(axis=0), totals.sum() or 1
     # As complex numbers, a row's surplus of class 1 and its share of the weight are added up in one go.
-    running = (weights[1] - weights[0] + weight / total * (totals[0] - totals[1] + 1j)).take(cells.rows)
-    sides = run_starts(cells.columns, is_positive)
+    by_row = weights[1] - weights[0] + weight / total * (totals[0] - totals[1] + 1j)
+    gains = (
+        np.maximum.reduceat(_gains(by_row.take(cells.rows[some]), cells.columns[some], cells.values[some] > 0), starts)
+        for some, starts in cells.in_runs(_CELLS_PER_STEP)
+    )
+    return np.concatenate([[], *gains]) / total
+
+
+def _gains(running: np.ndarray, columns: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
+    """The unscaled gain at each cell of some whole columns. ``running`` has their rows' sums and is overwritten."""
+    sides = run_starts(columns, is_positive)
     lengths = run_lengths(sides, len(running))
     lasts, is_positive = sides + lengths - 1, is_positive[sides]
     through = np.cumsum(running, out=running)[lasts]
@@ -197,7 +208,7 @@ def _best_gains(cells: SortedColumns, weights: np.ndarray, totals: np.ndarray) -
     shares *= 1 - shares
     gains = np.square(running.real)
     gains /= np.maximum(shares, ROUNDING, out=shares)
-    return np.maximum.reduceat(gains, cells.starts[:-2]) / total
+    return gains
 
 
 def boost_together(fits: Sequence[tuple[_Boosting, Dataset]]) -> list[StumpsModel]:
