@@ -4,7 +4,8 @@ import time
 
 import pytest
 
-from reeltone.session import MAX_CONCURRENT_STEPS, map_concurrently
+from reeltone import driver_memory
+from reeltone.session import MAX_CONCURRENT_STEPS, concurrently, map_concurrently
 
 
 def test_nested_steps_share_one_limit_and_keep_their_order(spark):
@@ -26,3 +27,28 @@ def test_the_error_of_a_nested_step_reaches_the_caller(spark):
     divisors = [[1, 0]] * (2 * MAX_CONCURRENT_STEPS)
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda own: map_concurrently(spark, lambda divisor: 1 / divisor, own), divisors)
+
+
+def test_the_driver_gives_up_the_heap_that_a_running_step_has_used(spark, monkeypatch):
+    runtime, held = spark._jvm.java.lang.Runtime.getRuntime(), []
+    runtime.gc()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    concurrently(spark, lambda: time.sleep(1))
+    grown = runtime.totalMemory() + 2**28
+    while runtime.totalMemory() < grown:
+        held.append(spark._jvm.java.nio.ByteBuffer.allocate(2**26))
+    for garbage in held:
+        spark.sparkContext._gateway.detach(garbage)
+    time.sleep(2)  # Py4J lets go of objects in the background.
+
+    def heap_once_shrunk():
+        deadline = time.monotonic() + 60
+        while runtime.totalMemory() >= grown and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return runtime.totalMemory()
+
+    assert concurrently(spark, heap_once_shrunk)[0] < grown
+
+
+def test_the_driver_can_hand_back_free_native_memory(spark):
+    assert driver_memory._native_trim(spark)().startswith("Trim native heap")
