@@ -4,7 +4,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 
 from reeltone import storage
 from reeltone.models import dataset, linear, passes
@@ -64,3 +64,13 @@ def test_boosting_collects_no_bounds_or_histograms(data, collected_bytes):
 
 def test_the_list_of_columns_is_not_copied_into_every_pass(data):
     assert len(cloudpickle.dumps(data._get_reader)) < 2 * N_COLUMNS
+
+
+def test_the_states_of_updates_are_dropped_with_their_passes(data, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: sent.append(broadcast(*given)) or sent[-1])
+    with data.training.passes() as running:
+        for _ in range(3):
+            running.advance(lambda block, _: block, np.zeros(10_000))
+        assert running.sum(lambda block, _: (len(block),)) == (120,)
+    assert [one._jbroadcast.isValid() for one in sent] == [False] * 3
