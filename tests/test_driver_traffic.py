@@ -74,3 +74,16 @@ def test_the_states_of_updates_are_dropped_with_their_passes(data, monkeypatch):
             running.advance(lambda block, _: block, np.zeros(10_000))
         assert running.sum(lambda block, _: (len(block),)) == (120,)
     assert [one._jbroadcast.isValid() for one in sent] == [False] * 3
+
+
+@pytest.mark.parametrize("deal", [passes.deal_in_bulk, passes.deal_one_by_one])
+def test_the_driver_stops_tracking_the_shuffle_of_a_finished_pass(spark, data, deal):
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    with data.training.passes() as running:
+        first = spark._jsc.sc().newShuffleId()
+        found = running.shuffle(
+            lambda blocks, _: ((0, len(block)) for block in blocks), lambda pairs, _: pairs, None, 2, deal=deal
+        )
+        made = range(first + 1, spark._jsc.sc().newShuffleId())
+        assert made and not any(map(tracker.containsShuffle, made))
+        assert running.sum(lambda block, _: (len(block),)) == (sum(size for _, size in found),) == (120,)
