@@ -159,3 +159,13 @@ def test_weighing_needs_no_shuffle(spark, capsys):
 def test_the_choice_of_models_reaches_the_scan_of_the_log(spark, odd_source, capsys):
     plan = plan_of(soft_vote(spark, odd_source), capsys)
     assert "In(model, [lr_tf,sgd_tf])" in plan and "prediction:int" not in plan
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast_whole(spark, settings, monkeypatch, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    stored = materialize(spark.range(5000).selectExpr("id", "1D AS idf", "1L AS uses"))
+    assert joins.is_smaller_than(stored, joins.BROADCAST_BYTES)
+    found = joins.look_up(spark.range(6000), stored, ["id"], ["idf"], uses="uses")
+    assert "Arguments: hashpartitioning(id" in plan_of(found, capsys)
+    assert_same_rows(found, stored.drop("uses"))
