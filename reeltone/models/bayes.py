@@ -127,8 +127,8 @@ class ClassSums:
         fold, bases = F.col(f"fold_{k}"), self._bases(smoothings)[:, 1:]
         # Only the sign of the odds matters here, so a finite number can stand in for an infinite one.
         base_odds = np.subtract(*np.maximum(bases[::-1], -1e300))
-        wanted = ["sums_0", "sums_1", "divisor"]
-        cells = look_up(data.cells.where("trains"), self.columns, COLUMN_KEY, wanted, uses="n_cells")
+        training, wanted = data.cells.where("trains"), ["sums_0", "sums_1", "divisor"]
+        cells = look_up(training, self.columns, COLUMN_KEY, wanted, uses="n_cells", n_elements=2 * (k + 1))
         cells = self._in_view(cells, fold + 1).withColumn("amount", _amount(self.on_presence) / F.col("divisor"))
         terms = [
             F.expr(f"amount * ln((sum_1 + {a}D) * (rest_0 + {b}D) / ((sum_0 + {a}D) * (rest_1 + {b}D)))")

@@ -24,16 +24,16 @@ _BYTES_PER_KEY = 64
 
 
 def look_up(
-    facts: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str], uses: str
+    facts: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str], uses: str, n_elements: int = 0
 ) -> DataFrame:
     """Inner-join ``values`` from a stored table with one row per key; ``uses`` says how busy a key is.
 
     A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one only the busiest keys are, and
     the other facts meet theirs in a shuffle. Words follow Zipf's law, so that shuffle is small, and
     none of its keys is busier than any of those that were broadcast. If even the busiest keys are too
-    large to broadcast, they are salted.
+    large to broadcast, they are salted. If some values are arrays, ``n_elements`` is their total length.
     """
-    keys, most_rows = list(keys), BROADCAST_BYTES // (_BYTES_PER_KEY + 8 * len(values))
+    keys, most_rows = list(keys), BROADCAST_BYTES // (_BYTES_PER_KEY + 8 * (len(values) + n_elements))
     lookup = stored.select(*keys, *values)
     if is_smaller_than(stored, BROADCAST_BYTES) and count_rows(stored) <= most_rows:
         return facts.join(F.broadcast(lookup), keys)

@@ -7,6 +7,7 @@ import pytest
 
 from reeltone.models import bayes
 from reeltone.models.base import GridSearch
+from reeltone.operators import joins
 from tests.support import matrices
 
 N_COLUMNS = 400
@@ -26,3 +27,13 @@ def test_a_search_adds_the_cells_up_once_and_equals_a_refit(data, kind):
     assert summing.call_count == 1
     refitted = bayes.NaiveBayes(kind, tuned.strength).fit(data)
     np.testing.assert_allclose(*(matrices.scored(data, only=model).score for model in (tuned, refitted)), atol=1e-9)
+
+
+def test_the_sums_of_all_folds_count_towards_the_size_of_a_broadcast(data, monkeypatch):
+    sums, limit = bayes.NaiveBayes("bernoulli").sums(data, 10), 100 * N_COLUMNS
+    expected = sums.cross_validate(data.as_cells(), [0.3])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    with patch.object(joins.F, "broadcast", wraps=joins.F.broadcast) as broadcast:
+        found = sums.cross_validate(data.as_cells(), [0.3])
+    assert max(call.args[0].count() for call in broadcast.call_args_list) * 22 * 8 <= limit
+    np.testing.assert_array_equal(found.correct, expected.correct)
