@@ -23,6 +23,7 @@ from reeltone.models.passes import TrainingRows
 from reeltone.operators.splits import FOLD_COLUMNS, FOLD_COUNTS
 from reeltone.session import ship_package
 from reeltone.sharing import share
+from reeltone.worker_memory import shrink, then_shrink
 
 # A pass uses every core that it can give at least so many rows, or in proportion more if its blocks are larger.
 MIN_ROWS_PER_TASK = 2**11
@@ -109,9 +110,10 @@ class Dataset:
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score, as_block = get_scorer(), get_reader()
             pairs = ((some.select(kept), as_block(some)) for batch in batches for some in _slices(batch))
-            for rows, block in _enlarged(pairs) if large_blocks else pairs:
+            for rows, block in then_shrink(_enlarged(pairs) if large_blocks else pairs):
                 for scores in score(block):
                     yield pa.record_batch({name: rows[name] for name in kept} | scores)
+                del block  # It would otherwise stay, with its indexes, while the next one is gathered.
 
         return self._table.mapInArrow(score_batches, with_fields(self._table.select(*kept), fields))
 
@@ -142,7 +144,9 @@ def _training_blocks(datasets: Sequence[Dataset], block_rows: int, n_tasks: int
         return blocks
 
     def pack(table: pa.Table) -> pa.Table:
-        return pa.table({"blocks": [pickle.dumps(read(table))]})
+        packed = pa.table({"blocks": [pickle.dumps(read(table), pickle.HIGHEST_PROTOCOL)]})
+        shrink()
+        return packed
 
     n_rows = max(data.examples.n_training for data in datasets)
     if not n_rows:  # One empty block gives every sum its shape.
@@ -169,6 +173,7 @@ def _enlarged(pairs: Iterator[tuple[pa.RecordBatch, Block]]) -> Iterator[tuple[p
     def take_all() -> tuple[pa.RecordBatch, Block]:
         joined = pa.concat_batches(batches), Block.stacked(blocks)
         del batches[:], blocks[:]
+        shrink()
         return joined
 
     for batch, block in pairs:

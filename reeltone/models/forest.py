@@ -31,6 +31,7 @@ from reeltone.models.dataset import Dataset
 from reeltone.models.passes import Passes, deal_one_by_one
 from reeltone.models.splitting import Frontier, Nodes, Seats, Splitter
 from reeltone.models.trees import NOWHERE, PIECE_FIELDS, ForestModel, Level, Trees
+from reeltone.worker_memory import shrink
 
 # About how many cells the rows of a node have that is finished within a task, and the rows of a whole grove.
 SUBTREE_CELLS = 2**21
@@ -308,4 +309,6 @@ class _Wave:
             needed, places = np.unique(rows[times > 0], return_inverse=True)
             return Seats(block.take(needed), places, nodes[times > 0], times[times > 0])
 
-        return in_place(self.splitter.grow_in_task(roots, Seats.joined(map(seat, blocks))))
+        seats = Seats.joined(map(seat, blocks))
+        shrink()  # The small blocks and the previous piece leave gaps that this piece's arrays would not fit.
+        return in_place(self.splitter.grow_in_task(roots, seats))

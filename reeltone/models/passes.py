@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 from reeltone import storage
 from reeltone.models.blocks import Block
 from reeltone.sharing import share
+from reeltone.worker_memory import then_shrink
 
 # How many fits may hold their state at once, however many threads have one to run.
 MAX_CONCURRENT_FITS = 12
@@ -156,7 +157,7 @@ class Passes:
         get_state, release, _ = share(self.spark, state)
         try:
             pairs = deal(self._map(scatter, get_state), n_shards)
-            kept = keep(pairs.mapPartitions(lambda of_shard: finish(of_shard, get_state())))
+            kept = keep(pairs.mapPartitions(lambda of_shard: then_shrink(finish(of_shard, get_state()))))
             pairs.cleanShuffleDependencies()
             return kept
         finally:

@@ -1,5 +1,6 @@
 """A task works on a bounded number of cells at a time, however many rows it is given."""
 
+import weakref
 from unittest.mock import patch
 
 import numpy as np
@@ -58,3 +59,20 @@ def test_subtrees_that_nearly_fill_a_piece_do_not_share_one(inputs, data, monkey
     pieces = Forest(24, bootstrap=False, max_depth=3).fit(data).pieces()
     reached = sorted(sum(len(rows) for rows, _ in piece.leaves_of(block)) for piece in pieces)
     assert sum(reached) == 24 * 200 and reached[-2] <= 71
+
+
+def test_a_scored_block_is_dropped_before_the_next_is_gathered(data, monkeypatch):
+    monkeypatch.setattr(dataset, "_CONVERTED_CELLS", 90)
+    monkeypatch.setattr(dataset, "_SCORED_CELLS", 450)
+    with patch.object(type(data.columns), "mapInArrow", autospec=True) as mapping:
+        data.score(row_sums, "total double", large_blocks=True)
+    (rows, score_batches, _), stacked, made, alive = mapping.call_args.args, dataset.Block.stacked, [], []
+
+    def watched(blocks):
+        alive.append(sum(earlier() is not None for earlier in made))
+        made.append(weakref.ref(block := stacked(blocks)))
+        return block
+
+    monkeypatch.setattr(dataset.Block, "stacked", watched)
+    assert sum(map(len, score_batches(rows.toArrow().combine_chunks().to_batches()))) == 200
+    assert alive == [0] * 4
